@@ -4,12 +4,13 @@ A document is parsed once, whatever its shape. After that, a value that doesn't
 null and anything that is not a list holds no items, so one odd field never costs a whole page.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ferrybook.functions.evaluation import bind
 from ferrybook.functions.parsing import parse_as
 from ferrybook.functions.text import TextProfile, clean_text
 
@@ -65,11 +66,6 @@ class XmlFormat:
         return F.when(text.rlike(_XML_SINGLE_ROOT), bind(F.from_xml(text, schema, _XML_OPTIONS), checked))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def json_path(path: str, root: str = "$") -> str:
     """The JSON path for a dotted path such as ``times[0].startTime``; an empty path is the value itself."""
     return root + path if path[:1] in ("", "[") else f"{root}.{path}"

@@ -9,9 +9,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 Key = Column | str
 
+BROADCAST_BYTES_SETTING = "spark.ferrybook.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 16
+
+
+def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Measure materialized rows. Returns them, marked for broadcast if they fit the limit, and their number.
+
+    Spark only has an estimate for such rows, and would shuffle the other side of a join before finding
+    out that it needn't have.
+    """
+    sizes = [F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))]
+    for column in rows.schema:
+        if not isinstance(column.dataType, (NumericType, DatetimeType, BooleanType)):
+            sizes.append(F.zeroifnull(F.octet_length(F.col(f"`{column.name}`").cast("string"))))
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(sum(sizes)))).first()
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (F.broadcast(rows) if size <= limit else rows), count
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup``, which has at most one row per key. Null keys match nothing."""

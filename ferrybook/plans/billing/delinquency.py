@@ -17,6 +17,9 @@ from ferrybook.sinks.table import Table
 
 T = TypeVar("T", DataFrame, Table)
 
+# The standard names of the tables in `Books`.
+BOOK_TABLES = ("billing_accounts", "payment_methods", "subscriptions", "invoices")
+
 # The order of an account's entries.
 _OPENING, _CANCELLING, _SETTLING, _CLOSING = range(4)
 

@@ -11,7 +11,7 @@ from ferrybook.functions.text import QUOTE
 from ferrybook.operators.joins import attach
 from ferrybook.plans import dry_run
 from ferrybook.plans.billing import bill_runs, delinquency, exports, ledger, notices, receivables, waterfall
-from ferrybook.plans.billing.delinquency import Books
+from ferrybook.plans.billing.delinquency import BOOK_TABLES, Books
 from ferrybook.plans.billing.requests import WRITE_OFF, deliver_actions
 from ferrybook.plans.billing.sync import sync_billing_object
 from ferrybook.session import concurrently
@@ -21,7 +21,6 @@ from ferrybook.sources.endpoints import INVOICE_QUERY, SUBSCRIPTION_FIELDS, SUBS
 from ferrybook.sources.pages import READING_ORDER, each_page_once
 from ferrybook.warehouse import Warehouse
 
-BOOK_TABLES = ("billing_accounts", "payment_methods", "subscriptions", "invoices")
 INVOICE_FIELDS = (
     "Id",
     "AccountId",

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrybook.functions.payloads import crm_fields, json_object
+from ferrybook.functions.payloads import crm_fields, json_object, keep_null
 from ferrybook.functions.text import path_segment
+from ferrybook.operators.ordering import assign_batches
 from ferrybook.service import Request, Transport, call
 from ferrybook.sinks.delivery import BATCH, SINGLE, judge_status, push_batches, push_each
 from ferrybook.sinks.outcomes import FAILED, OK, Outcome, OutcomeLog, idempotency_key, report_counts
@@ -16,6 +17,8 @@ from ferrybook.sources.stored_sql import StoredQuery
 
 BULK_BATCH_SIZE = 5_000
 
+_BATCH_COLUMNS = ("batch_no", "slot")
+
 
 @dataclass(frozen=True)
 class CrmObject:
@@ -53,40 +56,45 @@ def publish_bulk(
 ) -> DataFrame:
     """Upsert the rows in consecutive batches by ``keys``. A batch that fails is resent record by record."""
     rows = query.run(log.table.spark)
-    bulk_body = _body(rows, target, {name.lower() for name in keys} - {target.id_field.lower()})
-    requests = _single_requests(rows, target, keys, log.run_id, bulk_body.alias("bulk_body"))
-    columns = ["bulk_body", "path", "body", "idempotency_key"]
+    external_id = json_object({target.id_field.lower(): keep_null(F.col(target.id_field))})
+    batched = assign_batches(rows, keys, batch_size)
+    requests = _single_requests(batched, target, keys, log.run_id, *_BATCH_COLUMNS, external_id.alias("id_body"))
+    columns = ["id_body", "path", "body", "idempotency_key"]
     outcomes = push_batches(requests, keys, batch_size, columns, partial(_send_bulk, send, target.path), log)
     report_counts(outcomes, target.name)
     return outcomes
 
 
-def last_sent_body() -> Column:
-    """The body that a row of ``publish_bulk``'s outcomes last went out with."""
-    return F.when(F.col("route") == SINGLE, F.col("body")).otherwise(F.col("bulk_body"))
-
-
-def _body(rows: DataFrame, target: CrmObject, left_out: Collection[str]) -> Column:
-    sent = [column for column in rows.schema if column.name.lower() not in left_out]
-    return json_object(crm_fields(sent, target.protected, target.lookups))
+def last_sent_fields() -> Column:
+    """The names in the body that a row of ``publish_bulk``'s outcomes last went out with."""
+    own = F.json_object_keys("body")
+    return F.when(F.col("route") == SINGLE, own).otherwise(F.concat(F.json_object_keys("id_body"), own))
 
 
 def _single_requests(
-    rows: DataFrame, target: CrmObject, keys: Sequence[str], run_id: str, *more: Column
+    rows: DataFrame, target: CrmObject, keys: Sequence[str], run_id: str, *more: Column | str
 ) -> DataFrame:
+    left_out = {name.lower() for name in (*keys, *_BATCH_COLUMNS, target.id_field)}
+    sent = [column for column in rows.schema if column.name.lower() not in left_out]
     external_id = F.coalesce(path_segment(F.col(target.id_field).cast("string")), F.lit(""))
     requests = rows.select(
         *keys,
         F.lit("PATCH").alias("method"),
         F.concat(F.lit(f"{target.path}/"), external_id).alias("path"),
-        _body(rows, target, {name.lower() for name in (*keys, target.id_field)}).alias("body"),
+        json_object(crm_fields(sent, target.protected, target.lookups)).alias("body"),
         *more,
     )
     return requests.withColumn("idempotency_key", idempotency_key(F.lit(run_id), *keys, "path", "body"))
 
 
+def _merged(first: str, second: str) -> str:
+    """One JSON object with the members of two, of which the first isn't empty."""
+    return first if second == "{}" else f"{first[:-1]},{second[1:]}"
+
+
 def _send_bulk(send: Transport, path: str, records: list[tuple]) -> list[Outcome]:
-    response = call(send, Request("POST", path, f"[{','.join(record[0] for record in records)}]"))
+    bodies = ",".join(_merged(id_body, body) for id_body, _, body, _ in records)
+    response = call(send, Request("POST", path, f"[{bodies}]"))
     if not response.ok:
         singles = (Request("PATCH", own_path, body, idempotency_key=key) for _, own_path, body, key in records)
         return [judge_status(call(send, request)) for request in singles]

@@ -11,7 +11,7 @@ from ferrybook.plans import dry_run
 from ferrybook.plans.contacts.feed import TRACKED_FIELDS, newest_versions
 from ferrybook.plans.crm.changes import changed_payloads
 from ferrybook.plans.crm.export import export_object, field_catalog, object_records, to_epoch_seconds, with_fetch_time
-from ferrybook.plans.crm.publish import CrmObject, last_sent_body, publish_bulk, publish_records
+from ferrybook.plans.crm.publish import CrmObject, last_sent_fields, publish_bulk, publish_records
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sources.dataset import Dataset
 from ferrybook.sources.stored_sql import StoredQuery
@@ -51,7 +51,7 @@ def publish_objects_bulk(spark: SparkSession, sf_dir: str) -> DataFrame:
     Dataset(spark, sf_dir).expose("invoices", "billing_accounts")
     log = OutcomeLog(Warehouse.scratch(spark).table("invoice_outcomes"))
     outcomes = publish_bulk(StoredQuery(STORED / "invoices.sql"), INVOICE, ["invoice_id"], dry_run.crm, log)
-    fields = F.array_join(F.sort_array(F.json_object_keys(last_sent_body())), ",")
+    fields = F.array_join(F.sort_array(last_sent_fields()), ",")
     return outcomes.select("invoice_id", "batch_no", "route", "status", fields.alias("fields"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.functions.documents import item_count
+from ferrybook.functions.evaluation import computed_once
 from ferrybook.functions.times import month_of
 from ferrybook.operators.fields import union_by_name
 from ferrybook.sources.endpoints import LANDED_IN, SINGLE_RECORD
@@ -39,7 +40,7 @@ def _page_facts(pages: DataFrame, table_name: str, endpoints: Sequence[Endpoint]
         if endpoint.format != _ANY_JSON.format:
             document = F.when(F.col("endpoint") == endpoint.name, endpoint.value()).otherwise(document)
     counts = {_ANY_JSON: F.lit(0), **{endpoint: _record_count(endpoint) for endpoint in endpoints}}
-    return pages.withColumn("document", F.explode(F.array(document))).select(
+    return pages.withColumn("document", computed_once(document)).select(
         F.lit(table_name).alias("source_table"),
         "endpoint",
         month_of(F.col("fetched_at")).alias("fetch_month"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrybook.functions.documents import JsonFormat, XmlFormat, field, item_count
+from ferrybook.functions.evaluation import computed_once
 from ferrybook.operators.joins import attach
 from ferrybook.operators.running import OrderedGroups, total_before
 from ferrybook.service import Transport
@@ -88,7 +89,7 @@ def scan_locators(scans: DataFrame, endpoints: Sequence[Endpoint], fetch: Transp
         for endpoint in endpoints
     }
     document = by_endpoint({endpoint: endpoint.value() for endpoint in endpoints})
-    pages = follow_chains(scans, styles, fetch, landing).withColumn("document", F.explode(F.array(document)))
+    pages = follow_chains(scans, styles, fetch, landing).withColumn("document", computed_once(document))
     size = F.coalesce(field("document", "size", "bigint"), field("document", "totalSize", "bigint"))
     totals = pages.groupBy(*scans.columns).agg(
         F.count_if("answered").alias("pages_read"),

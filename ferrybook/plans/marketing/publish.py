@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.functions.payloads import contact_body
+from ferrybook.operators.ordering import assign_batches
 from ferrybook.service import Request, Response, Transport, call
 from ferrybook.sinks.delivery import BATCH, SINGLE, push_batches, push_each
 from ferrybook.sinks.outcomes import DELETED, FAILED, OK, Outcome, OutcomeLog, idempotency_key, report_counts
@@ -41,13 +42,16 @@ def upsert_contacts(
     """Send each row as its ``email`` with all other columns, except ``keys``, as properties.
 
     If the service lists invalid emails, those are dropped and the batch is retried once. A batch that
-    is still not accepted is sent contact by contact.
+    is still not accepted is sent contact by contact. ``consecutive`` batches follow the order of ``keys``.
     """
     properties = [column for column in rows.schema if column.name not in (*keys, "email")]
-    contacts = rows.select(*dict.fromkeys([*keys, "email"]), contact_body(F.col("email"), properties).alias("body"))
+    if consecutive:
+        rows = assign_batches(rows, keys, batch_size)
+    carried = rows.drop(*[column.name for column in properties]).columns
+    contacts = rows.select(*carried, contact_body(F.col("email"), properties).alias("body"))
     keyed = contacts.withColumn("idempotency_key", idempotency_key(F.lit(log.run_id), *keys, "body"))
     columns = ["email", "body", "idempotency_key"]
-    return push_batches(keyed, keys, batch_size, columns, partial(_send_contacts, send), log, consecutive)
+    return push_batches(keyed, keys, batch_size, columns, partial(_send_contacts, send), log)
 
 
 def delete_contacts(contacts: DataFrame, send: Transport, log: OutcomeLog) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrybook.functions.delimited import split_unquoted
+from ferrybook.functions.evaluation import computed_once
 from ferrybook.sinks.table import Table
 from ferrybook.sources.files import Files, open_files, parse_columns
 
@@ -30,13 +31,14 @@ class LineFormat:
         if self.csv:
             lines = files.records(self.delimiter).withColumn("line", F.array_join("fields", self.delimiter))
         else:
-            lines = files.lines().where("line <> ''").withColumn("fields", split_unquoted(F.col("line"), self.delimiter))
+            lines = files.lines().where("line <> ''")
+            lines = lines.withColumn("fields", split_unquoted(F.col("line"), self.delimiter))
         texts = {
             name: F.nullif(F.get("fields", place), F.lit(self.null_marker)) for place, name in enumerate(schema.names)
         }
         count = F.array_size("fields")
         wrong_count = F.when(count != len(schema), F.concat(count, F.lit(f" fields instead of {len(schema)}")))
-        parsed = parse_columns(lines.withColumns(texts), schema)
+        parsed = parse_columns(lines.withColumn("fields", computed_once(F.col("fields"))).withColumns(texts), schema)
         return parsed.select("object_key", "line", *schema.names, F.coalesce(wrong_count, "fault").alias("fault"))
 
 

@@ -5,7 +5,7 @@ per row in an ``OutcomeLog`` and returns the stored outcomes.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, tee
+from itertools import chain, groupby, islice, tee
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,9 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ferrybook.operators.batch_apply import arrow_rows, chunks
 from ferrybook.operators.joins import exclude_keys, keep_keys
-from ferrybook.operators.ordering import assign_batches
 from ferrybook.service import Request, Response, Transport, call
-from ferrybook.session import materialize, service_tasks
+from ferrybook.session import service_tasks
 from ferrybook.sinks.outcomes import FAILED, OK, SKIPPED, Outcome, OutcomeLog
 
 Judge = Callable[[Response], Outcome]
@@ -55,29 +54,28 @@ def push_batches(
     columns: Sequence[str],
     send_batch: Callable[[list[tuple]], Iterable[Outcome]],
     log: OutcomeLog,
-    consecutive: bool = True,
 ) -> DataFrame:
-    """Cut rows with an ``idempotency_key`` into batches and send those side by side.
+    """Send rows with an ``idempotency_key`` in batches, side by side.
 
-    ``send_batch`` gets the ``columns`` of one batch and gives one outcome per row. ``consecutive``
-    batches follow the order of ``keys`` and have a ``batch_no``, which a resumed run keeps. Otherwise
-    each task fills batches from the rows it has, which saves sorting the table.
+    ``send_batch`` gets the ``columns`` of one batch and gives one outcome per row. Rows that went through
+    ``assign_batches`` keep their batches, also in a resumed run. Otherwise each task fills batches from
+    the rows it has, which saves sorting the table.
     """
+    assigned = "batch_no" in rows.columns
 
-    def by_number(numbered: Iterator[tuple]) -> Iterator[Outcome]:
-        for _, batch in groupby(numbered, itemgetter(0)):
-            yield from send_batch([row[1:] for row in batch])
-
-    def as_they_come(unnumbered: Iterator[tuple]) -> Iterator[Outcome]:
-        for batch in chunks(unnumbered, batch_size):
-            yield from send_batch(batch)
+    def work(values: Iterator[tuple]) -> Iterator[Outcome]:
+        if assigned:
+            batches = ([row[1:] for row in batch] for _, batch in groupby(values, itemgetter(0)))
+        else:
+            batches = chunks(values, batch_size)
+        return chain.from_iterable(map(send_batch, batches))
 
     attempt = log.begin()
-    if consecutive:
-        batches = _in_order(attempt.unsent(assign_batches(rows, keys, batch_size)), "batch_no", "slot")
-        attempt.record(_with_outcomes(batches, ["batch_no", *columns], by_number))
+    unsent = attempt.unsent(rows)
+    if assigned:
+        attempt.record(_with_outcomes(_in_order(unsent, "batch_no", "slot"), ["batch_no", *columns], work))
     else:
-        attempt.record(_with_outcomes(_spread(attempt.unsent(rows)), columns, as_they_come))
+        attempt.record(_with_outcomes(_spread(unsent), columns, work))
     return attempt.outcomes(keys)
 
 
@@ -105,17 +103,26 @@ def push_in_order(
                 yield outcome
 
     attempt = log.begin()
-    pending = attempt.unsent(requests)
+    pending = unsent = attempt.unsent(requests)
+    first, last = _step_range(pending, step) or (0, 0)
     while True:
-        first, last = pending.agg(F.zeroifnull(F.min(step)), F.zeroifnull(F.max(step))).first()
         in_wave = F.col(step) < first + steps_per_wave
         attempt.record(_with_outcomes(_in_order(pending.where(in_wave), key, step), [key, *REQUEST_COLUMNS], work))
         if last < first + steps_per_wave:
-            return attempt.outcomes([key, step])
+            break
         halted = attempt.recorded().where(F.col("status") == FAILED)
         skipped = {name: F.lit(value) for name, value in _SKIPPED._asdict().items()}
         attempt.record(keep_keys(pending.where(~in_wave), halted, [key]).withColumns(skipped))
-        pending = materialize(exclude_keys(pending.where(~in_wave), halted, [key]))
+        pending = exclude_keys(unsent.where(~in_wave), halted, [key])
+        if not (remaining := _step_range(pending, step)):
+            break
+        first, last = remaining
+    return attempt.outcomes([key, step])
+
+
+def _step_range(requests: DataFrame, step: str) -> tuple[int, int] | None:
+    first, last = requests.agg(F.min(step), F.max(step)).first()
+    return None if first is None else (first, last)
 
 
 def _send(send: Transport, method: str, path: str, body: str | None, key: str) -> Response:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.operators.fields import conform, require_columns
-from ferrybook.operators.joins import attach, exclude_keys
+from ferrybook.operators.joins import Key, attach, broadcast_if_small, exclude_keys
 from ferrybook.operators.latest import lacks_key, last_batch_per_key
 from ferrybook.session import materialize
 from ferrybook.sinks.table import Table
@@ -21,10 +21,8 @@ def upsert(target: Table, batch: DataFrame, keys: Sequence[str]) -> int:
     Repeated keys in the batch all survive; reduce it with ``last_row_per_key`` first if they shouldn't.
     Null keys match nothing.
     """
-    batch, count = _prepare(target, batch)
-    if count:
-        target.merge(batch, keys)
-    return count
+    batch = _fitted(target, batch)
+    return _merge(target, batch, batch.select(*keys), keys)
 
 
 def upsert_batches(
@@ -41,13 +39,11 @@ def upsert_batches(
     target stores that column, a batch that comes again replaces its own rows with a null key, so a rerun
     changes nothing. ``rows`` is read more than once. Returns the number of rows that end up stored.
     """
-    survivors, count = _prepare(target, last_batch_per_key(rows, keys, [*order, batch_column]))
-    if count and batch_column in survivors.columns:
-        keyless_batch = F.when(lacks_key(keys), F.struct(batch_column))
-        target.merge(survivors, [*keys, keyless_batch], match_null=True, progress=progress)
-    elif count:
-        target.merge(survivors, keys, progress=progress)
-    return count
+    survivors = _fitted(target, last_batch_per_key(rows, keys, [*order, batch_column]))
+    if batch_column not in survivors.columns:
+        return _merge(target, survivors, survivors.select(*keys), keys, progress=progress)
+    on = [*keys, F.when(lacks_key(keys), F.struct(batch_column))]
+    return _merge(target, survivors, survivors.select(*keys, batch_column), on, match_null=True, progress=progress)
 
 
 def update(
@@ -64,19 +60,18 @@ def update(
     """
     stored = target.read()
     require_columns(stored, assignments)
+    changes, _ = broadcast_if_small(materialize(changes))
     matched = attach(stored, changes.select(*keys, F.struct("*").alias("change")), keys, "inner")
-    updated, count = _prepare(target, matched.withColumns(dict(assignments)))
-    if count:
-        target.merge(updated, keys, progress=progress)
-    elif progress is not None:
-        target.mark_progress(progress)
-    return count
+    updated = _fitted(target, matched.withColumns(dict(assignments)))
+    return _merge(target, updated, updated.select(*keys), keys, progress=progress)
 
 
 def refresh(target: Table, rows: DataFrame, allow_empty: bool = False) -> int:
     """Replace the whole content. No rows usually means a broken extract, so that needs ``allow_empty``."""
-    rows, count = _prepare(target, rows)
-    if count or allow_empty:
+    rows = _fitted(target, rows)
+    count = rows.count()
+    logger.info("Refreshing %s with %d rows", target.name, count)
+    if count or allow_empty or not target.exists():
         target.replace(rows)
     return count
 
@@ -86,13 +81,24 @@ def append_new(target: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     target.append(exclude_keys(rows, target.read(), keys, match_null=True) if target.exists() else rows)
 
 
-def _prepare(target: Table, batch: DataFrame) -> tuple[DataFrame, int]:
+def _fitted(target: Table, batch: DataFrame) -> DataFrame:
     """Fit the batch to the target's columns and types, and fix it before the target is touched."""
-    batch = materialize(conform(batch, target.read().schema) if target.exists() else batch)
-    count = batch.count()
-    if count:
-        logger.info("Loading %d rows into %s", count, target.name)
-    else:
-        target.create(batch.schema)
-        logger.info("No rows to load into %s", target.name)
-    return batch, count
+    return materialize(conform(batch, target.read().schema) if target.exists() else batch)
+
+
+def _merge(
+    target: Table,
+    batch: DataFrame,
+    batch_keys: DataFrame,
+    on: Sequence[Key],
+    match_null: bool = False,
+    progress: int | None = None,
+) -> int:
+    """A batch with few enough keys is broadcast, so the stored rows are copied without a shuffle."""
+    batch_keys, count = broadcast_if_small(batch_keys)
+    logger.info("Loading %d rows into %s", count, target.name)
+    if count or not target.exists():
+        target.merge(batch, on, batch_keys, match_null, progress)
+    elif progress is not None:
+        target.mark_progress(progress)
+    return count

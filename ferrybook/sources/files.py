@@ -26,7 +26,8 @@ from ferrybook.sources.dataset import SCHEMAS
 FILE_COLUMNS = ("object_key", "modified_at")
 
 # Delimited files up to this size are cut into records in one piece; larger ones are read in parallel splits.
-WHOLE_FILE_BYTES = 64 * 2**20
+WHOLE_FILE_BYTES_SETTING = "spark.ferrybook.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class FileFolder:
 
     whole_files: DataFrame
     split_lines: DataFrame
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    whole_file_bytes: int
 
     def is_empty(self) -> bool:
         return self.split_lines.isEmpty()
@@ -133,7 +134,7 @@ def open_files(spark: SparkSession, location: str, prefix: str = "", pattern: st
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return FileTable(spark.createDataFrame([], SCHEMAS["landed_files"]))
-    return FileFolder(whole_files, lines)
+    return FileFolder(whole_files, lines, int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))))
 
 
 def _scan(spark: SparkSession, folder: str, prefix: str, whole: bool) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.functions.documents import BARE_LIST, JsonFormat, XmlFormat, items
+from ferrybook.functions.evaluation import computed_once
 from ferrybook.operators.latest import last_row_per_key
 from ferrybook.session import materialize
 
@@ -54,8 +55,7 @@ class Endpoint:
 
     def documents(self, pages: DataFrame) -> DataFrame:
         """This endpoint's pages with their parsed ``document``, which is null unless the page is good."""
-        # A generator keeps later filters from being pushed below it, where they would parse the body again.
-        return self.own(pages).withColumn("document", F.explode(F.array(self.value())))
+        return self.own(pages).withColumn("document", computed_once(self.value()))
 
     def latest_documents(self, pages: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per non-null key, the ``document`` of the good page with the greatest run and page id."""

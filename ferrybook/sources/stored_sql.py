@@ -3,6 +3,7 @@
 import ast
 import json
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -18,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 Parameters = Mapping[str, Any] | str | None
 
+_LITERAL_OR_COMMENT = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`)|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+
 
 class ScriptError(RuntimeError):
     """A statement of a stored script failed. The statements before it have taken effect."""
@@ -41,9 +44,8 @@ def run_script(
     spark: SparkSession, location: str | Path, process_name: str, parameters: Parameters = None
 ) -> None:
     """Run the semicolon-separated statements of a file in order, labelling their jobs with ``process_name``."""
-    statements = _read_text(spark, location).rstrip()
-    code_lines = [line for line in statements.splitlines() if line.strip() and not line.lstrip().startswith("--")]
-    if code_lines and not code_lines[-1].split(" --")[0].rstrip().endswith(";") and not statements.endswith(";"):
+    statements = _read_text(spark, location)
+    if not _LITERAL_OR_COMMENT.sub(r"\1", statements).rstrip().endswith(";"):
         statements += "\n;"
     context = configure(spark).sparkContext
     outer_description = context.getLocalProperty("spark.job.description")

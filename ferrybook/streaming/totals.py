@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrybook.functions.times import month_of
+from ferrybook.operators.joins import broadcast_if_small
 from ferrybook.plans.reports.bulk_load import BARE_PIPES, USAGE_COLUMNS, set_aside
 from ferrybook.plans.surveys.answers import RESPONSE_KEY
 from ferrybook.plans.surveys.tallies import replies_by_question
@@ -68,7 +69,8 @@ def tally_answers(pages: DataFrame, target: Table, checkpoint: str) -> DataFrame
     def handle(rows: DataFrame, slice_no: int) -> None:
         arrived = materialize(replies_by_question(rows))
         place = F.struct(*READING_ORDER)
-        former = responses.lookup(arrived, slice_no).select(
+        wanted, _ = broadcast_if_small(arrived.select(*RESPONSE_KEY))
+        former = responses.lookup(wanted, slice_no).select(
             *RESPONSE_KEY, place.alias("former_place"), F.col("replies").alias("former_replies")
         )
         newer = materialize(

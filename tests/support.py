@@ -1,27 +1,71 @@
-"""Helpers that the tests share."""
+"""Helpers that the tests share. All people, addresses and responses in the tests are made up."""
 
+import json
 import math
+import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from ferrybook.service import Request, Response, Transport
 from ferrybook.sources.dataset import SCHEMAS
 
+Frame = Callable[..., DataFrame]
+
+at = datetime.fromisoformat
+
+
+def make_frame(spark: SparkSession, schema: str, *rows: tuple | Mapping[str, Any]) -> DataFrame:
+    """A frame from a DDL string or the name of a standard table. A mapping leaves its other columns null."""
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def landed(frame: Frame, table: str, *pages: tuple[str, Any] | tuple[str, Any, Mapping[str, Any]]) -> DataFrame:
+    """Landed pages from ``(endpoint, body, other columns)``. A body that is not text is written as JSON."""
+    rows = []
+    for page_id, (endpoint, body, *more) in enumerate(pages, start=1):
+        defaults = {"page_id": page_id, "run_id": 1, "http_status": 200, "fetched_at": at("2024-01-01")}
+        text = body if body is None or isinstance(body, str) else json.dumps(body)
+        rows.append({**defaults, "page_token": "0", "survey_id": 1, "endpoint": endpoint, "body": text, **dict(*more)})
+    return frame(table, *rows)
+
+
+def response(response_id: str, *answers: tuple) -> dict[str, Any]:
+    """A questionnaire response. Each answer is a question id followed by the ids of the chosen options."""
+    entries = [
+        {"id": question, "options": {str(place): {"id": option} for place, option in enumerate(options)}}
+        for question, *options in answers
+    ]
+    return {"id": response_id, "survey_data": dict(enumerate(entries))}
+
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows of a frame, or some of its columns, as a multiset of tuples."""
-    return bag(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return bag(*(frame.select(*columns) if columns else frame).collect())
+
 
+def values_of(frame: DataFrame, column: Any) -> list:
+    """One column or expression, in row order."""
+    return [row[0] for row in frame.select(column).collect()]
 
-def bag(rows: Iterable[tuple]) -> Counter:
+
+def bag(*rows: Iterable) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the standard tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -30,15 +74,58 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
     """The frame has exactly the columns and rows, in any order, that the SQL gives."""
     actual, expected = frame.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
-    got, wanted = (bag(zip(*(column.to_pylist() for column in table.columns))) for table in (actual, expected))
+    got, wanted = (bag(*zip(*(column.to_pylist() for column in table.columns))) for table in (actual, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan that adaptive execution ends with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Recorded:
+    """A transport that notes its requests in a folder, so that a test can see what the executors sent."""
+
+    def __init__(self, transport: Transport, folder: Path) -> None:
+        folder.mkdir(exist_ok=True)
+        self._transport = transport
+        self._folder = folder
+
+    def __call__(self, request: Request) -> Response:
+        with open(self._folder / f"{os.getpid()}.jsonl", "a") as log:
+            print(json.dumps(vars(request)), file=log)
+        return self._transport(request)
+
+    def requests(self) -> list[Request]:
+        lines = [line for path in self._folder.glob("*.jsonl") for line in path.read_text().splitlines()]
+        return [Request(**json.loads(line)) for line in lines]
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopped_at(owner: Any, method: str, when: Callable[..., bool] = lambda *_, **__: True) -> Iterator[None]:
+    """Expect the block to end because a call of ``owner.method`` for which ``when`` holds was cut off."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments: Any, **keywords: Any) -> Any:
+        if when(*arguments, **keywords):
+            raise Stop("stopped by the test")
+        return original(*arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
 def _comparable(value: Any) -> Any:
     if isinstance(value, list):
         return tuple(value)
