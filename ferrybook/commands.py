@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferrybook.functions.text import INTACT, LOSSY_PROFILES, TextProfile
 from ferrybook.plans.billing.bill_runs import run_billing
@@ -19,15 +20,16 @@ from ferrybook.plans.marketing.publish import publish_query
 from ferrybook.plans.prospects.sync import sync_resource_table
 from ferrybook.plans.reports import attachments
 from ferrybook.plans.reports.bulk_load import LineFormat, copy_into
+from ferrybook.plans.reports.unloading import unload_query
 from ferrybook.plans.scoring.service import score_query
 from ferrybook.plans.surveys.answers import sync_answers
 from ferrybook.plans.surveys.catalog import sync_catalog
 from ferrybook.plans.webinars import refresh
 from ferrybook.plans.webinars.sync import sync_webinar_tables
-from ferrybook.sinks import unload as unloading
 from ferrybook.sinks.outcomes import OutcomeLog, report_counts
 from ferrybook.sinks.snapshots import SnapshotHistory
 from ferrybook.sinks.table import Table
+from ferrybook.sinks.unload import TextFormat
 from ferrybook.sources import endpoints, stored_sql
 from ferrybook.sources.stored_sql import StoredQuery
 from ferrybook.warehouse import Warehouse
@@ -143,14 +145,11 @@ def unload(
     labels: Sequence[str] = (),
     delimiter: str = "|",
     compression: str = "none",
+    overwrite: bool = False,
 ) -> None:
     """Write a stored query's result as delimited parts, or with labels as one ordered body and a header."""
-    rows = StoredQuery(sql, parameters).run(spark)
-    text_format = unloading.TextFormat(delimiter, compression=compression)
-    if labels:
-        unloading.unload_with_header(rows, key, labels, text_format)
-    else:
-        unloading.unload(rows, key, text_format)
+    text_format = TextFormat(delimiter, compression=compression)
+    unload_query(spark, StoredQuery(sql, parameters), key, text_format, labels, overwrite)
 
 
 def assemble_reports(spark: SparkSession, location: str, destination: str, extension: str = "csv") -> None:
@@ -169,7 +168,8 @@ def export(
     fetched_at: str = "",
 ) -> None:
     """Export the landed records of a CRM object as csv, json or ndjson. Fields are DDL."""
-    export_object(spark.table(pages), object_name, fields, folder, format_name, times_as_epoch, fetched_at or None)
+    own_pages = spark.table(pages).where(F.col("request_key") == object_name)
+    export_object(own_pages, object_name, fields, folder, format_name, times_as_epoch, fetched_at or None)
 
 
 def publish_objects(
@@ -194,7 +194,13 @@ def publish_objects(
 
 
 def publish_contacts(
-    spark: SparkSession, sql: str, keys: Sequence[str], transport: str, outcomes: str, run_id: str, parameters: str = "{}"
+    spark: SparkSession,
+    sql: str,
+    keys: Sequence[str],
+    transport: str,
+    outcomes: str,
+    run_id: str,
+    parameters: str = "{}",
 ) -> None:
     """Upsert a stored query's rows to the marketing service by email."""
     log = OutcomeLog(Table(spark, outcomes), run_id)
@@ -209,12 +215,16 @@ def score(
     destination: str,
     parameters: str = "{}",
     batch_size: int = 100,
+    overwrite: bool = False,
 ) -> None:
     """Pass a stored query's rows through a scorer, given as module:function, into files. Results are DDL."""
-    score_query(spark, StoredQuery(sql, parameters), pkgutil.resolve_name(scorer), results, destination, batch_size)
+    function = pkgutil.resolve_name(scorer)
+    score_query(spark, StoredQuery(sql, parameters), function, results, destination, batch_size, overwrite)
 
 
-def snapshot(spark: SparkSession, table: str, history: str, name: str, created_at: str, tags: Sequence[str] = ()) -> None:
+def snapshot(
+    spark: SparkSession, table: str, history: str, name: str, created_at: str, tags: Sequence[str] = ()
+) -> None:
     """Store a named copy of a table in a history. Tags are given as name=value."""
     SnapshotHistory(Table(spark, history)).take(Table(spark, table).read(), table, name, created_at, _pairs(tags))
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ferrybook.functions.evaluation import bind
 from ferrybook.functions.parsing import parse_as
@@ -85,6 +86,12 @@ def field(value: Variant, path: str = "", type_name: str = "string") -> Column:
     return F.when(looks_nested & (F.schema_of_variant(part(value, path)) != "STRING"), None).otherwise(text)
 
 
+def declared_fields(value: Variant, fields: str, prefix: str = "") -> dict[str, Column]:
+    """The ``field`` for each name and type in a DDL string. ``prefix`` is put before each name's path."""
+    declared = StructType.fromDDL(fields)
+    return {each.name: field(value, prefix + each.name, each.dataType.simpleString()) for each in declared}
+
+
 def cleaned_field(value: Variant, path: str, type_name: str, profile: TextProfile) -> Column:
     """A ``field`` as a loader stores it: empty text is null and other text goes through the profile."""
     scalar = field(value, path, type_name)

@@ -41,8 +41,8 @@ def clean_text(text: Column, profile: TextProfile) -> Column:
 
 
 def join_list(texts: Column) -> Column:
-    """Join a list with commas, without escaping. An empty list is null."""
-    return F.when(F.array_size(texts) > 0, F.array_join(texts, ","))
+    """Join a list with commas, without escaping. A list without any text is null."""
+    return F.when(F.array_size(F.array_compact(texts)) > 0, F.array_join(texts, ","))
 
 
 def strip_newlines(text: Column) -> Column:

@@ -54,8 +54,10 @@ def push_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def apply_settlement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every account's position after settling copies of the billing tables."""
-    data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
-    books = Books(*concurrently(spark, *[partial(warehouse.table(name).replace, data[name]) for name in BOOK_TABLES]))
+    rows, warehouse = vars(read_books(spark, sf_dir)), Warehouse.scratch(spark)
+    room_to_grow = F.col("credit_balance").cast(waterfall.MONEY_TOTAL)
+    rows["accounts"] = rows["accounts"].withColumn("credit_balance", room_to_grow)
+    books = Books(*concurrently(spark, *[partial(warehouse.table(name).replace, rows[name]) for name in rows]))
     entries = warehouse.table("settlement_ledger")
     ledger.apply_settlement(books, entries)
     return ledger.account_positions(books, entries)
@@ -152,7 +154,8 @@ def cancellation_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 def open_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The open invoices of delinquent accounts, each with its account's credit."""
     books = read_books(spark, sf_dir)
-    owed = attach(waterfall.open_invoices(books.invoices), delinquency.delinquent_accounts(books), ["account_id"], "inner")
+    accounts = delinquency.delinquent_accounts(books)
+    owed = attach(waterfall.open_invoices(books.invoices), accounts, ["account_id"], "inner")
     return owed.select("account_id", "invoice_id", "invoice_number", "balance", "credit_balance")
 
 

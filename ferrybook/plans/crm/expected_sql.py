@@ -39,8 +39,7 @@ SELECT contact_id, 'full_name' AS field, full_name AS value FROM contacts
 UNION ALL SELECT contact_id, 'phone', phone FROM contacts WHERE phone IS NOT NULL"""
 
 LOOKUP_REFERENCES = """
-SELECT contact_id, if(account__r IS NULL, 'account__c', 'account__r') AS field,
-    if(account__r IS NULL, NULL, json_object('account_number__c', account__r)::TEXT) AS value
+SELECT contact_id, if(account__r IS NULL, 'account__c', 'account__r.account_number__c') AS field, account__r AS value
 FROM contacts"""
 
 PUBLISH_CHANGES_ONLY = f"""
@@ -77,7 +76,8 @@ STAMP_FETCH_TIME = f"SELECT *, CAST(1735689600 AS BIGINT) AS time_fetched_from_s
 
 _TIMES = ("closedate", "createddate", "legacydate__c")
 _ON_ONE_LINE = ", ".join(
-    rf"nullif(regexp_replace({name}, '\r?\n', '', 'g'), '') AS {name}" for name in ("id", "name", *_TIMES, "description")
+    rf"nullif(regexp_replace({name}, '\r?\n', '', 'g'), '') AS {name}"
+    for name in ("id", "name", *_TIMES, "description")
 )
 
 EXPORT_CSV = f"SELECT * REPLACE ({_ON_ONE_LINE}) FROM ({NORMALIZE_COLUMNS})"

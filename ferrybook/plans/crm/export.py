@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ferrybook.functions.documents import field, items
+from ferrybook.functions.documents import declared_fields, field, items
 from ferrybook.functions.times import Instant, epoch_seconds, parse_time, time_literal
 from ferrybook.operators.fields import lower_case_names
 from ferrybook.session import materialize
@@ -51,14 +51,10 @@ def field_catalog(pages: DataFrame) -> DataFrame:
     )
 
 
-def object_records(pages: DataFrame, object_name: str, fields: str) -> DataFrame:
-    """All landed records of an object, with the ``fields`` of a DDL string such as ``Id string, Amount double``.
-
-    Pages that name no object are taken to be of this one.
-    """
-    own = pages.where(F.coalesce("request_key", F.lit(object_name)) == object_name)
-    columns = [field("record", f.name, f.dataType.simpleString()).alias(f.name) for f in StructType.fromDDL(fields)]
-    return CRM_QUERY.records(each_page_once(own)).select(*columns)
+def object_records(pages: DataFrame, fields: str) -> DataFrame:
+    """All records on landed query pages, with the ``fields`` of a DDL string such as ``Id string, Amount double``."""
+    columns = declared_fields("record", fields)
+    return CRM_QUERY.records(each_page_once(pages)).select(*columns.values()).toDF(*columns)
 
 
 def to_epoch_seconds(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -88,13 +84,13 @@ def export_object(
     times_as_epoch: bool = False,
     fetched_at: Instant | None = None,
 ) -> Export:
-    """Write all records of an object with lower-case names, as ``csv``, ``json`` or ``ndjson``.
+    """Write the records on an object's query pages to a new folder, as ``csv``, ``json`` or ``ndjson``.
 
-    ``times_as_epoch`` converts the fields that the object's description calls dates or times.
-    ``fetched_at`` is stamped on every record, in epoch seconds.
+    Names are lower-cased. ``times_as_epoch`` converts the fields that the object's description calls
+    dates or times. ``fetched_at`` is stamped on every record, in epoch seconds.
     """
     format_name = format_named(format_name)
-    rows = lower_case_names(object_records(pages, object_name, fields))
+    rows = lower_case_names(object_records(pages, fields))
     unconverted: list[str] = []
     if times_as_epoch:
         rows, unconverted = to_epoch_seconds(materialize(rows), _described_times(pages, object_name, rows))

@@ -35,22 +35,15 @@ def publish_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = OutcomeLog(Warehouse.scratch(spark).table("contact_outcomes"))
     keys = ["contact_id", "external_id__c"]
     outcomes = publish_records(StoredQuery(STORED / "contacts.sql"), CONTACT, keys, dry_run.crm, log)
-    fields = outcomes.select(*keys, "status", F.explode(F.from_json("body", "map<string,string>")))
-    lookup = F.when(F.col("key").isin(*ACCOUNT_LOOKUP), F.from_json("value", "map<string,string>"))
-    return fields.select("*", F.explode_outer(lookup).alias("inner_key", "inner_value")).select(
-        "contact_id",
-        F.concat_ws(".", "key", "inner_key").alias("field"),
-        F.coalesce("inner_value", "value").alias("value"),
-        "external_id__c",
-        "status",
-    )
+    return _with_body_fields(outcomes).select("contact_id", "field", "value", "external_id__c", "status")
 
 
 def publish_objects_bulk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batch, route and outcome of every invoice in a bulk dry run, and the fields it was last sent with."""
     Dataset(spark, sf_dir).expose("invoices", "billing_accounts")
     log = OutcomeLog(Warehouse.scratch(spark).table("invoice_outcomes"))
-    outcomes = publish_bulk(StoredQuery(STORED / "invoices.sql"), INVOICE, ["invoice_id"], dry_run.crm, log)
+    query = StoredQuery(STORED / "invoices.sql")
+    outcomes = publish_bulk(query, INVOICE, ["invoice_id"], dry_run.crm_field_lengths, log)
     fields = F.array_join(F.sort_array(last_sent_fields()), ",")
     return outcomes.select("invoice_id", "batch_no", "route", "status", fields.alias("fields"))
 
@@ -113,7 +106,7 @@ def lookup_references(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def object_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All landed opportunities, with their declared fields."""
-    return object_records(Dataset(spark, sf_dir)["api_pages"], "Opportunity", OPPORTUNITY_FIELDS)
+    return object_records(Dataset(spark, sf_dir)["api_pages"], OPPORTUNITY_FIELDS)
 
 
 def normalize_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,7 +127,16 @@ def epoch_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _payload_fields(contacts: DataFrame, *names: str) -> DataFrame:
     body = json_object(crm_fields(contacts.select(*names).schema, CONTACT.protected, CONTACT.lookups))
-    return contacts.select("contact_id", F.explode(F.from_json(body, "map<string,string>")).alias("field", "value"))
+    return _with_body_fields(contacts.withColumn("body", body)).select("contact_id", "field", "value")
+
+
+def _with_body_fields(rows: DataFrame) -> DataFrame:
+    """One row per ``field`` and ``value`` in ``body``. A lookup is named by both of its names, with a dot."""
+    members = rows.select("*", F.explode(F.from_json("body", "map<string,string>")))
+    lookup = F.when(F.col("key").isin(*ACCOUNT_LOOKUP), F.from_json("value", "map<string,string>"))
+    return members.select("*", F.explode_outer(lookup).alias("inner_key", "inner_value")).withColumns(
+        {"field": F.concat_ws(".", "key", "inner_key"), "value": F.coalesce("inner_value", "value")}
+    )
 
 
 def _export_opportunities(spark: SparkSession, sf_dir: str, format_name: str, **time_options: object) -> DataFrame:

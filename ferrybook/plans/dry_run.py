@@ -27,10 +27,13 @@ def billing_system(request: Request) -> Response:
 
 
 def crm(request: Request) -> Response:
-    """Refuses a single upsert without an external id, and raises on any request with an overlong field."""
+    """Refuses a single upsert without an external id, and checks the lengths of fields."""
+    return Response(404, "The external id is missing") if request.path.endswith("/") else crm_field_lengths(request)
+
+
+def crm_field_lengths(request: Request) -> Response:
+    """Raises on any request that holds an overlong field."""
     body = json.loads(request.body)
-    if request.path.endswith("/"):
-        return Response(404, "The external id is missing")
     for record in body if isinstance(body, list) else [body]:
         for name, limit in MAX_LENGTHS.items():
             if len(record.get(name) or "") > limit:

@@ -1,6 +1,6 @@
 """What the extractions delivered."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ def audit_loads(page_tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each body is reduced to a count before copies are dropped, so no body is ever shuffled.
     """
-    rows = union_by_name(_page_facts(pages, name, LANDED_IN.get(name, ())) for name, pages in page_tables.items())
+    named = (pages.withColumn("source_table", F.lit(name)) for name, pages in page_tables.items())
+    rows = _page_facts(union_by_name(named))
     pages = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("copies"))
     return pages.groupBy(*_GROUP).agg(
         F.count_distinct("run_id").alias("runs"),
@@ -33,15 +34,16 @@ def audit_loads(page_tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _page_facts(pages: DataFrame, table_name: str, endpoints: Sequence[Endpoint]) -> DataFrame:
+def _page_facts(pages: DataFrame) -> DataFrame:
     """The number of ``records`` on each page; null unless the page is good."""
+    endpoints = [endpoint for known in LANDED_IN.values() for endpoint in known]
     document = _ANY_JSON.value()
     for endpoint in endpoints:
         if endpoint.format != _ANY_JSON.format:
             document = F.when(F.col("endpoint") == endpoint.name, endpoint.value()).otherwise(document)
-    counts = {_ANY_JSON: F.lit(0), **{endpoint: _record_count(endpoint) for endpoint in endpoints}}
+    counts = {endpoint: _record_count(endpoint) for endpoint in endpoints}
     return pages.withColumn("document", computed_once(document)).select(
-        F.lit(table_name).alias("source_table"),
+        "source_table",
         "endpoint",
         month_of(F.col("fetched_at")).alias("fetch_month"),
         "run_id",

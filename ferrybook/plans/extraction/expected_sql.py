@@ -1,6 +1,7 @@
 """The extraction queries in DuckDB SQL, with chains followed by recursion over the landed pages."""
 
-from ferrybook.plans.expected_sql import XML_IS_WHOLE, good_pages, latest_pages, text, typed, unnested, utc
+from ferrybook.plans.expected_sql import XML_IS_WHOLE, good_pages, latest_pages, names, text, typed, unnested, utc
+from ferrybook.sources.endpoints import LANDED_IN
 
 FETCH_NUMBERED_PAGES = f"""
 WITH scans AS (
@@ -91,6 +92,43 @@ SELECT contact_id, booking_key, page_id IS NOT NULL AS found, {text("profileId",
 FROM contacts LEFT JOIN {latest_pages("api_pages", "booking", "request_key")} ON request_key = booking_key
 WHERE booking_key IS NOT NULL"""
 
+
+def _answers(endpoint: str, path: str) -> str:
+    return unnested(latest_pages("whole", endpoint, "run_id, request_key"), path)
+
+
+FETCH_WEBINAR_TREE = f"""
+WITH whole AS (
+    SELECT * FROM webinar_pages WHERE session_key IS NULL
+), webinars AS (
+    SELECT run_id, {text("webinarKey")} AS request_key FROM {_answers("webinars", "$._embedded.webinars")}
+), requests AS (
+    SELECT run_id, endpoint, request_key, NULL AS session_key FROM webinar_pages WHERE endpoint = 'webinars'
+    UNION SELECT run_id, unnest(['sessions', 'registrants']), request_key, NULL FROM webinars
+    UNION SELECT run_id, 'attendees', request_key, {text("sessionKey")} AS listed
+    FROM {_answers("sessions", "$._embedded.sessionInfoResources")} SEMI JOIN webinars USING (run_id, request_key)
+    WHERE listed IS NOT NULL
+)
+SELECT *, EXISTS (
+    FROM {good_pages("webinar_pages", "webinars", "sessions", "registrants", "attendees")} p
+    WHERE p.run_id = r.run_id AND p.endpoint = r.endpoint AND p.request_key = r.request_key
+        AND p.session_key IS NOT DISTINCT FROM r.session_key) AS answered
+FROM requests r WHERE request_key IS NOT NULL"""
+
+FETCH_SURVEY_PAGES = f"""
+WITH requests AS (
+    SELECT run_id, unnest(['survey', 'questions', 'responses']) AS endpoint, survey_id,
+        unnest([NULL, NULL, 1]) AS page_number
+    FROM survey_pages
+    UNION SELECT run_id, endpoint, survey_id, unnest(generate_series(2, {typed("total_pages", "INT", "doc")}))::INT
+    FROM {latest_pages("survey_pages", "responses", "run_id, survey_id, page_number")} WHERE page_number = 1
+)
+SELECT *, EXISTS (
+    FROM {good_pages("survey_pages", "survey", "questions", "responses")} p
+    WHERE p.run_id = r.run_id AND p.endpoint = r.endpoint AND p.survey_id = r.survey_id
+        AND p.page_number IS NOT DISTINCT FROM r.page_number) AS answered
+FROM requests r"""
+
 LOAD_COUNTS = f"""
 WITH pages AS (
     SELECT source_table, endpoint, fetched_at, run_id, page_id, http_status, body, count(*) - 1 AS repeats
@@ -102,7 +140,8 @@ WITH pages AS (
 ), judged AS (
     SELECT *, coalesce(if(endpoint = 'subscription_soap', {XML_IS_WHOLE}, json_valid(body)), false) AS whole,
         CASE WHEN endpoint = 'subscription_soap' THEN {_XML_RECORDS} WHEN endpoint IN ('survey', 'booking') THEN 1
-            ELSE list_sum(json_array_length(TRY_CAST(body AS JSON), ['$', '$.data', '$.contacts', '$.records',
+            WHEN endpoint IN ({names(*[endpoint.name for known in LANDED_IN.values() for endpoint in known])})
+            THEN list_sum(json_array_length(TRY_CAST(body AS JSON), ['$', '$.data', '$.contacts', '$.records',
                 '$.fields', '$.webinars', '$._embedded.webinars', '$._embedded.sessionInfoResources',
                 '$.registrants', '$.participants'])) END AS listed
     FROM pages

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferrybook.functions.documents import field
 from ferrybook.operators.latest import last_row_per_key
-from ferrybook.plans.extraction import scans
+from ferrybook.plans.extraction import hierarchies, scans
 from ferrybook.plans.extraction.audit import audit_loads
 from ferrybook.plans.marketing.lists import EMAIL_PATH
 from ferrybook.service import Transport
@@ -20,13 +20,14 @@ from ferrybook.warehouse import Warehouse
 
 NUMBERED = (endpoints.HOST_WEBINARS, endpoints.HOST_REGISTRANTS, endpoints.HOST_PARTICIPANTS)
 LOCATED = (endpoints.INVOICE_QUERY, endpoints.SUBSCRIPTION_SOAP, endpoints.CRM_QUERY)
+WEBINAR_TREE = (endpoints.WEBINARS, endpoints.SESSIONS, endpoints.REGISTRANTS, endpoints.ATTENDEES)
 BOOKING_FIELDS = "profileId string, title string, startsAt timestamp_ntz, cancelled boolean"
 
 
 def fetch_numbered_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each numbered listing of webinars, registrants and participants ends when it is read."""
     pages = pages_of(Dataset(spark, sf_dir)["webinar_pages"], NUMBERED)
-    fetch, landing = _replay(pages, NUMBERED, {name: name for name in ("run_id", "request_key", "page_number")})
+    fetch, landing = _replay(pages, NUMBERED, _same("run_id", "request_key", "page_number"))
     return scans.scan_numbered(pages.select("run_id", "endpoint", "request_key").dropna(), NUMBERED, fetch, landing)
 
 
@@ -67,6 +68,22 @@ def fetch_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return booked.withColumnsRenamed({"profileId": "profile_key", "startsAt": "starts_at"})
 
 
+def fetch_webinar_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every request that walking from organizers to attendees makes, and whether it has an answer."""
+    pages = pages_of(Dataset(spark, sf_dir)["webinar_pages"], WEBINAR_TREE)
+    fetch, landing = _replay(pages, WEBINAR_TREE, _same("run_id", "request_key", "session_key"))
+    landed = hierarchies.extract_webinars(endpoints.WEBINARS.own(pages), "2024-01-01", "2025-01-01", fetch, landing)
+    return landed.select("run_id", "endpoint", "request_key", "session_key", "answered")
+
+
+def fetch_survey_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every request that extracting each run's questionnaires in full makes, and whether it has an answer."""
+    pages = Dataset(spark, sf_dir)["survey_pages"]
+    fetch, landing = _replay(pages, endpoints.LANDED_IN["survey_pages"], _same("run_id", "survey_id", "page_number"))
+    landed = hierarchies.extract_surveys(pages, fetch, landing)
+    return landed.select("run_id", "endpoint", "survey_id", "page_number", "answered")
+
+
 def load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored audit of all landed pages, per endpoint and month."""
     data = Dataset(spark, sf_dir)
@@ -74,6 +91,10 @@ def load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).table("load_audit").replace(audit).read()
 
 
+def _same(*names: str) -> dict[str, str]:
+    return dict(zip(names, names))
+
+
 def _replay(pages: DataFrame, kinds: Sequence[Endpoint], parameters: Mapping[str, str]) -> tuple[Transport, Table]:
     """A transport that gives each request its latest good page, else its most telling error; and a landing table.
 
@@ -81,7 +102,8 @@ def _replay(pages: DataFrame, kinds: Sequence[Endpoint], parameters: Mapping[str
     """
     is_good = by_endpoint({kind: kind.value() for kind in kinds}).isNotNull()
     merit = F.when(is_good, 2).when(scans.says_no_report(), 1).otherwise(0)
-    ranked = pages.select("endpoint", *parameters, "http_status", "body", F.struct(merit, "run_id", "page_id").alias("rank"))
+    rank = F.struct(merit, "run_id", "page_id").alias("rank")
+    ranked = pages.select("endpoint", *parameters, "http_status", "body", rank)
     best = last_row_per_key(ranked, ["endpoint", *parameters], ["rank"]).withColumnsRenamed(dict(parameters))
     warehouse = Warehouse.scratch(pages.sparkSession)
     return replay_responses(best, list(parameters.values()), warehouse.path("replay")), warehouse.table("landed")

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ferrybook.functions.documents import JsonFormat, XmlFormat, field, item_count
+from ferrybook.functions.documents import JsonFormat, XmlFormat, declared_fields, field, item_count
 from ferrybook.functions.evaluation import computed_once
 from ferrybook.operators.joins import attach
 from ferrybook.operators.running import OrderedGroups, total_before
@@ -107,11 +106,10 @@ def attach_documents(
 
     Only those fields are asked for. Rows without a key are left out.
     """
-    schema = StructType.fromDDL(fields)
-    keyed = rows.dropna(subset=key)
-    landed = fetch_each(_of(keyed.select(key), endpoint), fetch, landing, {"fields": ",".join(schema.names)})
-    values = [field("document", column.name, column.dataType.simpleString()).alias(column.name) for column in schema]
-    documents = endpoint.documents(landed.where("answered")).select(key, F.lit(True).alias("found"), *values)
+    values, keyed = declared_fields("document", fields), rows.dropna(subset=key)
+    landed = fetch_each(_of(keyed.select(key), endpoint), fetch, landing, {"fields": ",".join(values)})
+    answers = endpoint.documents(landed.where("answered"))
+    documents = answers.select(key, F.lit(True), *values.values()).toDF(key, "found", *values)
     return attach(keyed, documents, [key]).fillna({"found": False})
 
 

@@ -16,7 +16,9 @@ EMAIL_PATH = "properties.email.value"
 def unknown_members(pages: DataFrame, contacts: DataFrame) -> DataFrame:
     """The members none of whose emails belongs to a contact, with their number of ``lists``."""
     sightings = LIST_CONTACTS.records(pages).select(
-        field("record", "vid", "bigint").alias("vid"), "request_key", email_key(field("record", EMAIL_PATH)).alias("email")
+        field("record", "vid", "bigint").alias("vid"),
+        email_key(field("record", EMAIL_PATH)).alias("email"),
+        "request_key",
     )
     known = contacts.select(email_key(F.col("email")).alias("email"), F.lit(True).alias("known")).distinct()
     members = (

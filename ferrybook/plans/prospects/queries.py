@@ -45,5 +45,7 @@ def flatten_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The emails and tags of every landed copy of a prospect, as comma-separated text."""
     records = PROSPECTS.records(each_page_once(Dataset(spark, sf_dir)["api_pages"]))
-    lists = [text.join_list(part("record", f"attributes.{name}", "array<string>")).alias(name) for name in ("emails", "tags")]
+    lists = [
+        text.join_list(part("record", f"attributes.{name}", "array<string>")).alias(name) for name in ("emails", "tags")
+    ]
     return records.select("page_id", "record_no", *lists)

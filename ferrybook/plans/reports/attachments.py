@@ -10,7 +10,7 @@ from ferrybook.operators.latest import last_batch_per_key
 from ferrybook.operators.running import OrderedGroups, total_before
 from ferrybook.session import materialize
 from ferrybook.sinks.named_files import write_named_files
-from ferrybook.sinks.unload import BODY_SUFFIX, HEADER_SUFFIX
+from ferrybook.sinks.unload import BODY_SUFFIX, HEADER_SUFFIX, MAX_FILE_BYTES
 from ferrybook.sources.files import open_files
 
 # A part is numbered as a warehouse unload names it, or is a file in a folder that `unload` wrote.
@@ -19,12 +19,18 @@ BODY_PATTERN = BODY_SUFFIX + _PART
 
 
 def assemble_reports(
-    spark: SparkSession, location: str, destination: str, extension: str = "csv", prefix: str = ""
+    spark: SparkSession,
+    location: str,
+    destination: str,
+    extension: str = "csv",
+    prefix: str = "",
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Write ``<destination>/<report>.<extension>`` for each report, and return the numbered lines of all.
 
     An attachment is the report's last header followed by its bodies in key order. Only the ending of a
-    key tells the two apart, so a report may have ``_header_`` in its name.
+    key tells the two apart, so a report may have ``_header_`` in its name. A file is written by one task,
+    so a report beyond ``max_file_bytes`` goes on in ``<report>~2.<extension>`` and so forth.
     """
     key_pattern = rf"(?s)^{re.escape(prefix)}(.*)(?:{HEADER_SUFFIX}|{BODY_SUFFIX}){_PART}"
     pieces = open_files(spark, location, prefix, key_pattern).pieces()
@@ -32,12 +38,17 @@ def assemble_reports(
         {"report": F.regexp_extract("object_key", key_pattern, 1), "is_body": F.col("object_key").rlike(BODY_PATTERN)}
     )
     last_headers = last_batch_per_key(pieces.where("NOT is_body"), ["report"], ["object_key"])
+    used = pieces.where("is_body").unionByName(last_headers)
+    placed = used.select("report", F.struct("is_body", "object_key", "piece_no").alias("place"), "text")
+    size = F.octet_length("text")
     contents = materialize(
-        pieces.where("is_body")
-        .unionByName(last_headers)
-        .select("report", F.struct("is_body", "object_key", "piece_no").alias("place"), "text")
+        OrderedGroups.of(placed, ["report"], ["place"])
+        .with_columns(breaks=size - F.octet_length(F.replace("text", F.lit("\n"))))
+        .with_running(earlier_breaks=total_before(F.col("breaks")), earlier_bytes=total_before(size))
+        .rows
     )
-    file_name = F.concat(path_segment(F.col("report")), F.lit(f".{extension.removeprefix('.')}"))
+    volume = F.expr(f"IF(earlier_bytes < {max_file_bytes}, '', concat('~', earlier_bytes DIV {max_file_bytes} + 1))")
+    file_name = F.concat(path_segment(F.col("report")), volume, F.lit(f".{extension.removeprefix('.')}"))
     write_named_files(contents.withColumn("file_name", file_name), destination)
     return _numbered_lines(contents)
 
@@ -57,13 +68,8 @@ def recipients(reports: DataFrame, key: str, to: str, cc: str, bcc: str) -> Data
 
 def _numbered_lines(contents: DataFrame) -> DataFrame:
     """Split each piece on its own. Only its first and last fragment can share a line with another piece."""
-    pieces = (
-        OrderedGroups.of(contents, ["report"], ["place"])
-        .with_columns(breaks=F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))))
-        .with_running(earlier_breaks=total_before(F.col("breaks")))
-    )
     fragments = (
-        pieces.rows.select("*", F.posexplode(F.split("text", "\n")).alias("fragment_no", "line"))
+        contents.select("*", F.posexplode(F.split("text", "\n")).alias("fragment_no", "line"))
         .withColumn("line_no", F.expr("earlier_breaks + fragment_no + 1"))
         .withColumn("ends_line", F.expr("fragment_no < breaks"))
     )

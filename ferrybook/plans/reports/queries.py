@@ -10,8 +10,9 @@ from ferrybook.operators import ordering
 from ferrybook.operators.filters import FieldFilter, match_filters
 from ferrybook.plans.reports.attachments import BODY_PATTERN, assemble_reports, recipients
 from ferrybook.plans.reports.bulk_load import LOAD_COLUMN, USAGE_COLUMNS, copy_into
-from ferrybook.sinks import unload as unloading
+from ferrybook.plans.reports.unloading import unload_query
 from ferrybook.sinks.database import append_rows
+from ferrybook.sinks.unload import BODY_SUFFIX, HEADER_SUFFIX, read_unloaded
 from ferrybook.sources.database import read_query, scratch_database
 from ferrybook.sources.dataset import Dataset
 from ferrybook.sources.stored_sql import StoredQuery, run_script
@@ -49,26 +50,24 @@ def sql_script(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every invoice with its account's name, unloaded as delimited parts and read back."""
     Dataset(spark, sf_dir).expose("invoices", "billing_accounts")
-    rows = StoredQuery(STORED / "invoices_with_accounts.sql").run(spark)
     key = Warehouse.scratch(spark).path("invoices")
-    unloading.unload(rows, key)
-    return unloading.read_unloaded(spark, key, rows.schema)
+    schema = unload_query(spark, StoredQuery(STORED / "invoices_with_accounts.sql"), key, overwrite=True)
+    return read_unloaded(spark, key, schema)
 
 
 def unload_with_header(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written lines of the open-balance report: its header and its ordered body."""
-
-    def written_lines(suffix: str) -> DataFrame:
-        lines = spark.read.text(key + suffix, lineSep="\n")
-        placed = lines.withColumn("place", F.struct("_metadata.file_block_start", F.monotonically_increasing_id()))
-        numbered = ordering.number_rows(placed, ["place"], "line_no")
-        return numbered.select(F.lit(suffix.strip("_")).alias("part"), "line_no", F.col("value").alias("line"))
-
     Dataset(spark, sf_dir).expose("invoices")
     key = Warehouse.scratch(spark).path("open_balances")
-    rows = StoredQuery(STORED / "open_balances.sql").run(spark)
-    unloading.unload_with_header(rows, key, ["Account", "Open invoices", "Open balance"])
-    return written_lines(unloading.HEADER_SUFFIX).union(written_lines(unloading.BODY_SUFFIX))
+    labels = ["Account", "Open invoices", "Open balance"]
+    unload_query(spark, StoredQuery(STORED / "open_balances.sql"), key, labels=labels, overwrite=True)
+
+    header, body = (spark.read.text(key + suffix, lineSep="\n") for suffix in (HEADER_SUFFIX, BODY_SUFFIX))
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = ordering.number_rows(body.withColumn("place", place), ["place"])
+    return header.selectExpr("'header' AS part", "1L AS line_no", "value AS line").union(
+        numbered.selectExpr("'query'", "row_no", "value")
+    )
 
 
 def assemble_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,7 +121,8 @@ def page_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The notifications in batches of 100, by account and time."""
-    notifications = Dataset(spark, sf_dir)["notifications"].select("notification_id", "account_id", "sent_at").distinct()
+    columns = ("notification_id", "account_id", "sent_at")
+    notifications = Dataset(spark, sf_dir)["notifications"].select(*columns).distinct()
     order = ordering.sort_order(notifications, "account_id,sent_at", ["notification_id"])
     return ordering.assign_batches(notifications, order, 100).select("notification_id", "batch_no", "slot")
 

@@ -29,7 +29,7 @@ def feature_vector(features: Sequence[Column]) -> Column:
 
 
 def train(examples: DataFrame, label: str, features: Sequence[Column], model_path: str) -> None:
-    """Fit a logistic regression to the ``train`` fold alone and save it.
+    """Fit a logistic regression to the ``train`` fold alone and save it under a new path.
 
     One blank example of each label acts as a prior, so a model exists even for few or one-sided examples.
     """
@@ -38,12 +38,13 @@ def train(examples: DataFrame, label: str, features: Sequence[Column], model_pat
     )
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), blank)
-    LogisticRegression(regParam=0.01, tol=1e-4).fit(known.union(prior)).write().overwrite().save(model_path)
+    LogisticRegression(regParam=0.01, tol=1e-4).fit(known.union(prior)).save(model_path)
 
 
 def score(rows: DataFrame, features: Sequence[Column], model_path: str) -> DataFrame:
     """Add ``score``: the chance of a yes, by the saved model."""
-    predicted = LogisticRegressionModel.load(model_path).transform(rows.withColumn("features", feature_vector(features)))
+    model = LogisticRegressionModel.load(model_path)
+    predicted = model.transform(rows.withColumn("features", feature_vector(features)))
     chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
     return predicted.select(*rows.columns, chance.alias("score"))
 

@@ -38,7 +38,8 @@ def learn_conversion(contacts: DataFrame, first_test_day: str, model_path: str,
     features = [_magnitude(F.col("logins")), _magnitude(F.col("messages_sent")), _magnitude(ratio)]
     classifier.train(examples, "converted", features, model_path)
     scored = classifier.score(examples, features, model_path)
-    scores = scored.select("contact_id", "fold", "score")
+    scored = materialize(scored.select("contact_id", "converted", "fold", "score"))
+    scores = scored.drop("converted")
     write_results(scores, destination)
     return Scored(scores, classifier.report_quality(scored, "converted"))
 

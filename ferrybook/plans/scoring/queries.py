@@ -22,7 +22,7 @@ def score_to_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The engagement scores of all contacts, read back from the files they were written to."""
     Dataset(spark, sf_dir).expose("contacts")
     query, destination = StoredQuery(STORED / "contact_activity.sql"), Warehouse.scratch(spark).path("scores")
-    if not score_query(spark, query, rules.engagement, rules.ENGAGEMENT_RESULTS, destination):
+    if not score_query(spark, query, rules.engagement, rules.ENGAGEMENT_RESULTS, destination, overwrite=True):
         return spark.createDataFrame([], rules.ENGAGEMENT_RESULTS)
     return exports.read_results(spark, destination, rules.ENGAGEMENT_RESULTS)
 
@@ -34,8 +34,8 @@ def score_and_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = warehouse.table("account_scores").create(schema)
     for run_no, (from_day, before_day) in enumerate(pairwise([None, date(2024, 10, 1), None]), start=1):
         period = {"run_no": run_no, "from_day": from_day, "before_day": before_day}
-        query = StoredQuery(STORED / "unpaid_invoices.sql", period)
-        score_into_table(query, rules.unpaid_share, schema, warehouse.path(f"run_{run_no}"), scores, ["account_id"])
+        query, destination = StoredQuery(STORED / "unpaid_invoices.sql", period), warehouse.path(f"run_{run_no}")
+        score_into_table(query, rules.unpaid_share, schema, destination, scores, ["account_id"], overwrite=True)
     return scores.read()
 
 
@@ -62,4 +62,6 @@ def batch_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts' unpaid shares, written as pipe-delimited files with a header and read back."""
     shares, destination = batch_apply(spark, sf_dir), Warehouse.scratch(spark).path("shares")
-    return exports.read_results(spark, destination, shares.schema) if exports.write_results(shares, destination) else shares
+    if not exports.write_results(shares, destination):
+        return shares.limit(0)
+    return exports.read_results(spark, destination, shares.schema)

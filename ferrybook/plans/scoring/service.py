@@ -19,12 +19,14 @@ def score_query(
     result_schema: str,
     destination: str,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    overwrite: bool = False,
 ) -> int:
-    """Replace ``destination`` with the scorer's answers, pipe-delimited with a header, and return their number.
+    """Write the scorer's answers to ``destination``, pipe-delimited with a header, and return their number.
 
     The scorer is called as ``batch_apply`` describes, with 0 in place of infinite values.
     """
-    return write_results(batch_apply(finite_or_zero(query.run(spark)), scorer, result_schema, batch_size), destination)
+    answers = batch_apply(finite_or_zero(query.run(spark)), scorer, result_schema, batch_size)
+    return write_results(answers, destination, overwrite)
 
 
 def score_into_table(
@@ -35,11 +37,12 @@ def score_into_table(
     target: Table,
     keys: Sequence[str],
     batch_size: int = DEFAULT_BATCH_SIZE,
+    overwrite: bool = False,
 ) -> int:
-    """Score a query to files and upsert those into the target. Both stages are safe to repeat.
+    """Score a query to files and upsert those into the target. With ``overwrite``, both stages can be repeated.
 
     Without any answer nothing is upserted, so files of an earlier run are never loaded by mistake.
     """
-    if not score_query(target.spark, query, scorer, result_schema, destination, batch_size):
+    if not score_query(target.spark, query, scorer, result_schema, destination, batch_size, overwrite):
         return 0
     return upsert(target, read_results(target.spark, destination, result_schema), keys)

@@ -48,7 +48,11 @@ def sync_catalog(pages: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]
         warehouse.spark,
         *[partial(materialize, endpoint.latest_documents(pages, ["survey_id"])) for endpoint in (SURVEY, QUESTIONS)],
     )
-    loads = {"survey": (survey_rows, surveys), "question": (question_rows, questions), "option": (option_rows, questions)}
+    loads = {
+        "survey": (survey_rows, surveys),
+        "question": (question_rows, questions),
+        "option": (option_rows, questions),
+    }
     concurrently(
         warehouse.spark,
         *[

@@ -52,9 +52,10 @@ def host_records(pages: DataFrame, endpoint: Endpoint, hosts: Sequence[str] | No
 
 def allowed_fields(pages: DataFrame, allowed: Collection[str]) -> DataFrame:
     """Of each webinar's last copy, the allowed fields that it really has, in document order, as text."""
+    in_document_order = F.from_json("record_text", "map<string,string>")
     copies = HOST_WEBINARS.records(pages, with_text=True).select(
         field("record", "id", "bigint").alias("webinar_id"),
-        F.map_filter(F.from_json("record_text", "map<string,string>"), lambda name, _: name.isin(*allowed)).alias("kept"),
+        F.map_filter(in_document_order, lambda name, _: name.isin(*allowed)).alias("kept"),
         *READING_ORDER,
     )
     fields = last_copy(copies, ["webinar_id"]).select("webinar_id", F.posexplode("kept"))

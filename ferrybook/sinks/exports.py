@@ -38,7 +38,7 @@ def format_named(name: str) -> str:
 
 
 def write_export(rows: DataFrame, folder: str, format_name: str) -> None:
-    """Replace ``folder`` with files that each stand alone.
+    """Write a new folder of files that each stand alone.
 
     ``csv`` files have a header and no line feeds inside values. ``ndjson`` files hold one object per
     line and ``json`` files one array of objects; both keep null fields.
@@ -46,13 +46,13 @@ def write_export(rows: DataFrame, folder: str, format_name: str) -> None:
     kind = format_named(format_name)
     if kind == CSV:
         one_line_rows = map_columns(rows, StringType, strip_newlines)
-        one_line_rows.write.options(**_CSV_OPTIONS, quoteAll=True).csv(folder, mode="overwrite")
+        one_line_rows.write.options(**_CSV_OPTIONS, quoteAll=True).csv(folder)
     elif kind == JSON_LINES:
-        rows.write.options(**_JSON_OPTIONS).json(folder, mode="overwrite")
+        rows.write.options(**_JSON_OPTIONS).json(folder)
     else:
         configure(rows.sparkSession)
         arrays = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).mapInArrow(_as_arrays, "value string")
-        arrays.write.option("maxRecordsPerFile", 1).mode("overwrite").text(folder)
+        arrays.write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_export(spark: SparkSession, folder: str, format_name: str, schema: StructType) -> DataFrame:
@@ -62,15 +62,15 @@ def read_export(spark: SparkSession, folder: str, format_name: str, schema: Stru
     return spark.read.json(folder, schema)
 
 
-def write_results(rows: DataFrame, folder: str) -> int:
-    """Replace ``folder`` with pipe-delimited files with a header, and return the number of rows.
+def write_results(rows: DataFrame, folder: str, overwrite: bool = False) -> int:
+    """Write a folder of pipe-delimited files with a header, and return the number of rows.
 
-    The rows are computed once. If there are none, that is logged and nothing is written.
+    The rows are computed once. If there are none, that is logged and nothing is written or replaced.
     """
     rows = materialize(rows)
     count = rows.count()
     if count:
-        rows.write.options(**_RESULT_OPTIONS).csv(folder, mode="overwrite")
+        rows.write.options(**_RESULT_OPTIONS).csv(folder, mode="overwrite" if overwrite else "error")
         logger.info("Wrote %d results to %s", count, folder)
     else:
         logger.warning("No results; %s is left as it was", folder)

@@ -1,5 +1,6 @@
 """Query results as delimited text that reads back without loss."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ferrybook.functions.delimited import split_unquoted
+from ferrybook.session import materialize
 
 BODY_SUFFIX = "_query_"
 HEADER_SUFFIX = "_header_"
+MAX_FILE_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -79,25 +82,36 @@ def _octal(text: str) -> str:
 PIPE_DELIMITED = TextFormat()
 
 
-def unload(rows: DataFrame, key: str, text_format: TextFormat = PIPE_DELIMITED) -> None:
-    """Write the rows in parallel parts under ``<key>_query_``, replacing the parts of any earlier run."""
-    _write_lines(rows.select(text_format.line(rows.schema)), key + BODY_SUFFIX, text_format)
+def unload(rows: DataFrame, key: str, text_format: TextFormat = PIPE_DELIMITED, overwrite: bool = False) -> None:
+    """Write the rows in parallel parts under ``<key>_query_``.
+
+    Output of an earlier run is an error, or is replaced whole if ``overwrite``; parts never mix.
+    """
+    _write_lines(rows.select(text_format.line(rows.schema)), key + BODY_SUFFIX, text_format, overwrite)
 
 
 def unload_with_header(
-    rows: DataFrame, key: str, labels: Sequence[str], text_format: TextFormat = PIPE_DELIMITED
+    rows: DataFrame,
+    key: str,
+    labels: Sequence[str],
+    text_format: TextFormat = PIPE_DELIMITED,
+    overwrite: bool = False,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> None:
     """Write one body in the rows' own order under ``<key>_query_``, and the labels under ``<key>_header_``.
 
-    Lines are computed and formatted in parallel; a single file then needs a single task to stream them
-    out. That suits reports for people. Use ``unload`` for bulk data.
+    A file is written by one task. So a body beyond ``max_file_bytes`` is cut into files of about that
+    size, which continue each other in name order.
     """
     if len(labels) != len(rows.columns):
         raise ValueError(f"The labels {list(labels)} don't match the columns {rows.columns}")
-    lines = rows.select(F.monotonically_increasing_id().alias("place"), text_format.line(rows.schema).alias("line"))
-    _write_lines(lines.repartition(1).sortWithinPartitions("place").select("line"), key + BODY_SUFFIX, text_format)
+    placed = rows.select(F.monotonically_increasing_id(), text_format.line(rows.schema))
+    lines = materialize(placed.toDF("place", "line"))
+    body_bytes = lines.agg(F.zeroifnull(F.sum(F.octet_length("line") + 1))).first()[0]
+    body = lines.repartitionByRange(math.ceil(body_bytes / max_file_bytes) or 1, "place").sortWithinPartitions("place")
+    _write_lines(body.select("line"), key + BODY_SUFFIX, text_format, overwrite)
     header = rows.sparkSession.range(0, 1, 1, 1).select(*map(F.lit, labels)).toDF(*rows.columns)
-    _write_lines(header.select(text_format.line(header.schema)), key + HEADER_SUFFIX, text_format)
+    _write_lines(header.select(text_format.line(header.schema)), key + HEADER_SUFFIX, text_format, overwrite)
 
 
 def read_unloaded(
@@ -107,5 +121,5 @@ def read_unloaded(
     return text_format.parse(spark.read.text(key + BODY_SUFFIX, lineSep="\n"), schema)
 
 
-def _write_lines(lines: DataFrame, folder: str, text_format: TextFormat) -> None:
-    lines.write.mode("overwrite").text(folder, compression=text_format.compression)
+def _write_lines(lines: DataFrame, folder: str, text_format: TextFormat, overwrite: bool) -> None:
+    lines.write.mode("overwrite" if overwrite else "error").text(folder, compression=text_format.compression)

@@ -3,19 +3,25 @@
 The work is given as rows. A row's ``endpoint`` is the path to request and its other columns become
 request parameters. Every response is landed in a table, task by task, and a rerun with the same landing
 table only requests what has no answer there. An *answer* has status 200 and a well-formed body.
+Responses get a ``page_id``, which rises in reading order, and ``fetched_at``; with a ``run_id`` among the
+work's columns, the landing table is a table of pages that the sync jobs can read.
 """
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import UTC, datetime
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ferrybook.functions.documents import JsonFormat
+from ferrybook.functions.evaluation import computed_once
 from ferrybook.functions.parsing import parse_as
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.operators.joins import attach, exclude_keys, keep_keys
@@ -30,6 +36,8 @@ PAGES_PER_PASS = 5_000
 _PAGES_PER_TRANSFER = 200
 _PAGE_NUMBERS_PER_BLOCK = 1_000
 _RESPONSE_FIELDS = [
+    StructField("page_id", LongType()),
+    StructField("fetched_at", TimestampNTZType()),
     StructField("http_status", IntegerType()),
     StructField("body", StringType()),
     StructField("answered", BooleanType()),
@@ -52,7 +60,7 @@ def fetch_each(
     wanted = requests.distinct()
     if landing.exists():
         wanted = exclude_keys(wanted, landing.read().where("answered"), wanted.columns, match_null=True)
-    landing.append(_run(wanted, fetch_one, _RESPONSE_FIELDS), commit_each_task=True)
+    landing.append(_run(wanted, fetch_one, landing), commit_each_task=True)
     return landing.read()
 
 
@@ -69,8 +77,9 @@ def fetch_numbered(
     """
     is_first_answer = F.col("answered") & (F.col("page_number") == 1)
     page_count = F.when(is_first_answer, parse_as(JsonFormat().read(F.col("body"), count_field, "string"), "int"))
-    first_pages = fetch_each(scans.withColumn("page_number", F.lit(1)), fetch, landing, params)
-    longer = first_pages.select(*scans.columns, F.explode(F.array(page_count)).alias("last")).where("last > 1")
+    first_requests = materialize(scans.withColumn("page_number", F.lit(1)).distinct())
+    first_pages = keep_keys(fetch_each(first_requests, fetch, landing, params), first_requests, first_requests.columns)
+    longer = first_pages.select(*scans.columns, computed_once(page_count).alias("last")).where("last > 1")
     # Numbering block by block keeps a listing of millions of pages from becoming one huge array.
     blocks = longer.withColumn("block", F.expr(f"explode(sequence(2, last, {_PAGE_NUMBERS_PER_BLOCK}))"))
     numbers = F.expr(f"explode(sequence(block, block + least(last - block, {_PAGE_NUMBERS_PER_BLOCK - 1})))")
@@ -99,7 +108,7 @@ def follow_chains(
         landed = landing.read().where("answered") if landing.exists() else None
         pass_id = uuid.uuid4().hex
         walk = _chain_walker(paging, fetch, params, pages_per_pass, pass_id)
-        pages = _run(_next_requests(open_scans, landed, first_token), walk, _RESPONSE_FIELDS + _CHAIN_FIELDS)
+        pages = _run(_next_requests(open_scans, landed, first_token), walk, landing, _CHAIN_FIELDS)
         if landed is not None:
             pages = _until_first_repeat(materialize(pages), landed, keys).repartition(*keys)
         landing.append(pages, commit_each_task=True)
@@ -174,15 +183,20 @@ def _read_answer(response: Response, read: Callable[..., Any], *arguments: Any)
         return False, None
 
 
-def _run(work: DataFrame, expand: Callable[[Row], Iterator[Row]], added: list[StructField]) -> DataFrame:
+def _run(
+    work: DataFrame, expand: Callable[[Row], Iterator[Row]], landing: Table, added: Sequence[StructField] = ()
+) -> DataFrame:
     """Spread the rows over the service tasks and stream out the pages that ``expand`` fetches for each."""
-    schema = StructType([*work.schema, *added]).toNullable()
+    schema = StructType([*work.schema, *_RESPONSE_FIELDS, *added]).toNullable()
     arrow_schema = to_arrow_schema(schema)
+    tasks = service_tasks(configure(work.sparkSession))
+    last_id = landing.read().agg(F.zeroifnull(F.max("page_id"))).first()[0] if landing.exists() else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_ids = count(last_id + 1 + TaskContext.get().partitionId(), tasks)
         pages = (page for batch in batches for row in batch.to_pylist() for page in expand(row))
-        for chunk in chunks(pages, _PAGES_PER_TRANSFER):
+        stamped = ({**page, "page_id": next(own_ids), "fetched_at": datetime.now(UTC)} for page in pages)
+        for chunk in chunks(stamped, _PAGES_PER_TRANSFER):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    tasks = service_tasks(configure(work.sparkSession))
     return work.repartition(tasks, *work.columns).sortWithinPartitions(*work.columns).mapInArrow(run, schema)

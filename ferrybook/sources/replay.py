@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ferrybook.service import Request, Response, Transport
 from ferrybook.sinks.named_files import file_system
 
-_SEPARATOR = "\x1f"
+_SEPARATOR, _NULL = "\x1f", "\x1e"
 _ROW_GROUP_BYTES = 2**20
 _CACHED_ROW_GROUPS = 8
 
@@ -24,8 +24,8 @@ def replay_responses(responses: DataFrame, parameters: Sequence[str], folder: st
     There must be one row per request; any other request gets a 404. The rows are stored sorted in the
     new shared ``folder``, and each task reads only the row groups that its requests fall into.
     """
-    address = F.concat_ws(_SEPARATOR, "endpoint", *parameters).alias("address")
-    rows = responses.dropna(subset=list(parameters)).select(address, "http_status", "body")
+    values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL)) for name in parameters]
+    rows = responses.select(F.concat_ws(_SEPARATOR, "endpoint", *values).alias("address"), "http_status", "body")
     rows.orderBy("address").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return _Replay(folder, tuple(parameters))
 
@@ -39,7 +39,8 @@ class _Replay:
         self._row_groups: dict[tuple[str, int], dict[str, tuple[int, str]]] = {}
 
     def __call__(self, request: Request) -> Response:
-        address = _SEPARATOR.join([request.path, *[str(request.params[name]) for name in self._parameters]])
+        values = [request.params[name] for name in self._parameters]
+        address = _SEPARATOR.join([request.path, *[_NULL if value is None else str(value) for value in values]])
         paths = self._sorted_paths()
         file_no = bisect_left(paths, address, key=lambda path: max(self._row_group_ends(path)[-1:], default=""))
         if file_no == len(paths):

@@ -8,35 +8,35 @@ from pyspark.sql import functions as F
 
 from ferrybook.functions.times import epoch_seconds
 from ferrybook.operators.intervals import merge_intervals
-from ferrybook.operators.latest import last_row_per_key
 from ferrybook.sinks.table import Table
 from ferrybook.streaming.live_table import LiveTable
-from ferrybook.streaming.slices import process_available
+from ferrybook.streaming.slices import process_first_arrivals
 
 EPISODE_GAP = timedelta(hours=24)
 
 _DAY_KEY = ("window_start", "event_name")
+_RATES = """
+    window_start timestamp_ntz, event_name string, sent bigint, failures bigint, unreported bigint,
+    failure_rate double"""
 _EPISODES = "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, failures bigint"
 
 
 def daily_failure_rates(notifications: DataFrame, target: Table, checkpoint: str) -> DataFrame:
     """Keep the sent, failed and unreported emails per UTC day and kind, and return the target."""
-    day = F.col("sent_at").cast("date").cast("timestamp_ntz")
-    counts = (
-        notifications.dropna(subset="sent_at")
-        .select("notification_id", day.alias("window_start"), "event_name", "failed")
-        .dropDuplicates(["notification_id"])
-        .groupBy(*_DAY_KEY)
-        .agg(
-            F.count("*").alias("sent"),
-            F.count_if("failed").alias("failures"),
-            F.count_if(F.isnull("failed")).alias("unreported"),
+    live = LiveTable(target.create(_RATES), _DAY_KEY, _with_rates)
+
+    def handle(rows: DataFrame, slice_no: int) -> None:
+        counted = rows.selectExpr(
+            "CAST(CAST(sent_at AS DATE) AS TIMESTAMP_NTZ) AS window_start",
+            "event_name",
+            "1 AS sent",
+            "IF(failed, 1, 0) AS failures",
+            "IF(failed IS NULL, 1, 0) AS unreported",
         )
-        .withColumn("failure_rate", F.expr("try_divide(failures, sent - unreported)"))
-    )
-    # Counts only grow, so of two results for a day the one with more emails is the later.
-    live = LiveTable(target.create(counts.schema), _DAY_KEY, partial(last_row_per_key, keys=_DAY_KEY, order=["sent"]))
-    process_available(counts, checkpoint, live.upsert, output_mode="update")
+        live.upsert(_with_rates(counted), slice_no)
+
+    dated = notifications.dropna(subset="sent_at").select("notification_id", "sent_at", "event_name", "failed")
+    process_first_arrivals(dated, checkpoint, handle)
     return live.settle()
 
 
@@ -48,13 +48,10 @@ def failure_episodes(
     A late failure can join two episodes into one. Failures in the same ``gap``-long period always share
     an episode, so a slice keeps one row per account and period, however many emails the account gets.
     """
-    failures = (
-        notifications.where("failed")
-        .select("notification_id", "account_id", "sent_at")
-        .dropna()
-        .dropDuplicates(["notification_id"])
+    failures = notifications.where("failed").select("notification_id", "account_id", "sent_at").dropna()
+    merge = partial(
+        merge_intervals, keys=["account_id"], start="started_at", end="ended_at", gap=gap, sums=["failures"]
     )
-    merge = partial(merge_intervals, keys=["account_id"], start="started_at", end="ended_at", gap=gap, sums=["failures"])
     live = LiveTable(target.create(_EPISODES), ["account_id"], merge)
 
     def handle(rows: DataFrame, slice_no: int) -> None:
@@ -64,5 +61,10 @@ def failure_episodes(
         )
         live.upsert(bursts, slice_no)
 
-    process_available(failures, checkpoint, handle)
+    process_first_arrivals(failures, checkpoint, handle)
     return live.settle()
+
+
+def _with_rates(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_DAY_KEY).agg(*[F.sum(name).alias(name) for name in ("sent", "failures", "unreported")])
+    return totals.withColumn("failure_rate", F.expr("try_divide(failures, sent - unreported)"))

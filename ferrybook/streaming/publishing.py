@@ -8,15 +8,15 @@ from ferrybook.plans.marketing.publish import upsert_contacts
 from ferrybook.service import Transport
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sinks.table import Table
-from ferrybook.streaming.slices import process_available
+from ferrybook.streaming.slices import process_first_arrivals
 
 
 def publish_stream(
     updates: DataFrame, keys: Sequence[str], send: Transport, outcomes: Table, checkpoint: str
 ) -> DataFrame:
-    """Send each distinct key of the stream to the marketing service once, and return all stored outcomes.
+    """Send each distinct row of the stream to the marketing service once, and return all stored outcomes.
 
-    The stream's state drops keys that came in an earlier slice. Each slice is a run of its own in the
+    The stream's state drops rows that came in an earlier slice. Each slice is a run of its own in the
     outcome table, so a repeated slice sends only the rows whose outcome isn't stored yet.
     """
 
@@ -24,7 +24,7 @@ def publish_stream(
         log = OutcomeLog(outcomes, f"slice {slice_no}", resend_failures=False)
         upsert_contacts(rows, keys, send, log, consecutive=False)
 
-    process_available(updates.dropDuplicates(list(keys)), checkpoint, handle)
+    process_first_arrivals(updates, checkpoint, handle)
     if not outcomes.exists():
         handle(outcomes.spark.createDataFrame([], updates.schema), 0)
     return outcomes.read()

@@ -41,6 +41,18 @@ def process_available(stream: DataFrame, checkpoint: str, handle: SliceHandler,
         query.stop()
 
 
+def process_first_arrivals(stream: DataFrame, checkpoint: str, handle: SliceHandler) -> None:
+    """Like ``process_available``, but a row is handled only once, however late or often its copies come.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate reduces them in each
+    task first, and a row is new if the first and the last slice that held it began at the same time.
+    """
+    slice_began = F.col("_slice_began")
+    seen = stream.withColumn("_slice_began", F.current_timestamp()).groupBy(*stream.columns)
+    arrivals = seen.agg((F.min(slice_began) == F.max(slice_began)).alias("_is_new"))
+    process_available(arrivals.where("_is_new").drop("_is_new"), checkpoint, handle, output_mode="update")
+
+
 def backfill_stream(rows: DataFrame, arrival: str, folder: str, slices: int = 3) -> DataFrame:
     """Stored rows as a stream of about ``slices`` slices, roughly in the order of the time column ``arrival``.
 

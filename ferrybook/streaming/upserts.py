@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from ferrybook.functions.documents import field
+from ferrybook.functions.documents import declared_fields, field
 from ferrybook.operators.fields import conform
 from ferrybook.operators.latest import lacks_key, last_row_per_key
 from ferrybook.session import concurrently
@@ -45,10 +44,9 @@ def sync_resource_stream(
     ``attributes`` is a DDL string that includes ``updatedAt``; the columns get their names in lower case.
     Ties go to the later page and place. Bad pages go to ``<target>_rejects``.
     """
-    declared = StructType.fromDDL(attributes)
     values = {
         "id": field("record", "id", "bigint"),
-        **{each.name.lower(): field("record", f"attributes.{each.name}", each.dataType.simpleString()) for each in declared},
+        **{name.lower(): value for name, value in declared_fields("record", attributes, "attributes.").items()},
     }
     target.create(f"id bigint, {attributes.lower()}, page_id bigint, record_no int")
     newest = partial(last_row_per_key, keys=["id"], order=["updatedat", "page_id", "record_no"])

@@ -25,7 +25,7 @@ def test_what_a_csv_writer_wrote_is_read_back(frame, rows, delimiter):
 
 
 def test_line_ends_may_be_mixed_or_missing_and_blank_lines_are_skipped(frame):
-    assert parse(frame, '﻿a|b\r\n\n\r\nc\rd|5" disk\n|\n"e"') == [["a", "b"], ["c\rd", '5" disk'], ["", ""], ["e"]]
+    assert parse(frame, '\ufeffa|b\r\n\n\r\nc\rd|5" disk\n|\n"e"') == [["a", "b"], ["c\rd", '5" disk'], ["", ""], ["e"]]
 
 
 def test_a_very_long_field_is_read_whole(frame):

@@ -23,7 +23,7 @@ def test_numbers_run_on_across_partitions(spark):
 @pytest.mark.parametrize(("count", "sizes"), [(0, []), (100, [100]), (201, [100, 100, 1])])
 def test_every_batch_but_the_last_is_full(spark, count, sizes):
     batched = ordering.assign_batches(spark.range(count), ["id"], 100)
-    expected = [(100 * number + slot, number + 1, slot + 1) for number, size in enumerate(sizes) for slot in range(size)]
+    expected = [(100 * batch + slot, batch + 1, slot + 1) for batch, size in enumerate(sizes) for slot in range(size)]
     assert rows_of(batched) == bag(*expected)
 
 

@@ -55,7 +55,8 @@ def test_a_hot_key_is_spread_over_several_tasks(spark):
 @pytest.mark.usefixtures("any_key_size")
 def test_intervals_merge_and_peak_as_counting_each_minute_says(frame):
     generator = random.Random(2)
-    spans = [(key, start, start + generator.randint(1, 9)) for key in (1, 2) for start in generator.choices(range(200), k=50)]
+    starts = [(key, generator.randrange(200)) for key in (1, 2) for _ in range(50)]
+    spans = [(key, start, start + generator.randint(1, 9)) for key, start in starts]
     spans += [(2, 20, 120), (3, 0, 5), (3, 5, 9)]
     intervals = frame(INTERVALS, *[(key, minute(start), minute(end)) for key, start, end in spans])
     depth = defaultdict(lambda: [0] * 220)

@@ -39,7 +39,9 @@ def books(frame):
             "account_id bigint, customer_type string, credit_balance decimal(18,2), default_payment_method_id bigint",
             *accounts,
         ),
-        frame("payment_method_id bigint, status string, consecutive_failures int, last_transaction_at string", *methods),
+        frame(
+            "payment_method_id bigint, status string, consecutive_failures int, last_transaction_at string", *methods
+        ),
         frame("subscription_id bigint, account_id bigint, status string, contract_effective_date date", *subscriptions),
         frame("invoices", *balances, *ignored),
     )
@@ -78,7 +80,11 @@ def test_the_plan_cancels_then_settles_then_closes_and_is_stored_once(books, war
         (8, "close_payment_method", 11, None, None),
     ]
     cancel, increase, write_off, close = (json.loads(plan[place].body) for place in (0, 3, 6, 7))
-    assert cancel == {"cancellationPolicy": "SpecificDate", "cancellationEffectiveDate": "2024-03-05", "invoiceCollect": True}
+    assert cancel == {
+        "cancellationPolicy": "SpecificDate",
+        "cancellationEffectiveDate": "2024-03-05",
+        "invoiceCollect": True,
+    }
     assert list(increase.values()) == ["31", 20, "Increase", "Cancel - Nonpayment", "Customer Cash On Account"]
     assert list(write_off.values()) == ["33", 10, "Credit", "Write-off", "Financing Expenses:Bad Debt Expense"]
     assert close == {"PaymentMethodStatus": "Closed"}
@@ -175,7 +181,8 @@ def test_a_sync_leaves_out_incomplete_runs_and_can_be_repeated(frame, warehouse)
         synced = sync_billing_object(pages.union(pages), INVOICE_QUERY, target, "id", ["Id", "Memo", "At"], QUOTE)
         assert rows_of(synced) == bag((1, "its", at("2024-01-01"), 1), (None, None, None, 1), (2, "it's", None, None))
     assert rows_of(target.sibling("rejected_runs").read()) == bag((2, "missing_field Memo", 2), (3, "no_results", 1))
-    assert rows_of(target.sibling("rejects").read(), "reason", "raw_text") == bag(("unreadable_body", "{"), ("http_error", "{}"))
+    bad_pages = target.sibling("rejects").read()
+    assert rows_of(bad_pages, "reason", "raw_text") == bag(("unreadable_body", "{"), ("http_error", "{}"))
 
 
 def test_reconciling_finds_a_difference_in_any_line_and_takes_null_as_equal_to_null(frame):

@@ -50,7 +50,8 @@ def test_percentiles_are_balances_near_their_rank(spark, tables):
 
 def test_the_audience_is_estimated_within_five_percent(spark, tables):
     months, so_far = defaultdict(set), set()
-    for row in run_sql(f"SELECT registered_at, {email_key('email')} AS person FROM ({UNION_BATCHES})", tables).to_pylist():
+    registrations = run_sql(f"SELECT registered_at, {email_key('email')} AS person FROM ({UNION_BATCHES})", tables)
+    for row in registrations.to_pylist():
         if all(row.values()):
             months[row["registered_at"].date().replace(day=1)].add(row["person"])
     for month, people, people_to_date in sorted(approx_audience_reach(spark, tables).collect()):

@@ -4,10 +4,13 @@ from datetime import timedelta
 import pytest
 
 from ferrybook import Response
+from ferrybook.operators.filters import FieldFilter
 from ferrybook.plans.extraction.changing import IncompleteExtractError, extract_changing
+from ferrybook.plans.extraction.hierarchies import extract_hosts, extract_surveys
 from ferrybook.plans.extraction.scans import attach_documents, scan_offsets
-from ferrybook.sources.endpoints import BOOKING, PROSPECTS
-from tests.support import Recorded, at, bag, rows_of
+from ferrybook.plans.webinars.refresh import refresh_hosts
+from ferrybook.sources.endpoints import BOOKING, HOST_REGISTRANTS, PROSPECTS
+from tests.support import Recorded, at, bag, rows_of, values_of
 
 
 def test_page_size_filter_and_sort_go_with_every_request(frame, warehouse, tmp_path):
@@ -31,6 +34,33 @@ def test_each_distinct_key_is_requested_once_with_the_field_selection(frame, war
     assert [request.params["fields"] for request in fetch.requests()] == ["title,cancelled"] * 2
 
 
+def test_extracted_hosts_feed_a_refresh_run_after_run(frame, warehouse):
+    def service(request):
+        number, key = request.params["page_number"], request.params["request_key"]
+        if request.path == "host_participants":
+            return Response(404, '{"code": 3001}')
+        lists = {"webinars": [{"id": number}], "registrants": [{"id": f"{key}.{number}"}]}
+        return Response(200, json.dumps({"page_count": 3 - request.params["run_id"], **lists}))
+
+    for run_id, expected in [(1, ["1.1", "1.2", "2.1", "2.2"]), (2, ["1.1"])]:
+        hosts = frame("run_id bigint, request_key string", (run_id, "h"))
+        pages = extract_hosts(hosts, service, warehouse.table("pages"))
+        registrants = refresh_hosts(pages, HOST_REGISTRANTS, warehouse.table("t"), "id string")
+        assert sorted(values_of(registrants, "id")) == expected
+    page_ids = values_of(warehouse.table("pages").read().orderBy("run_id", "page_id"), "page_id")
+    assert page_ids == sorted(set(page_ids))
+
+
+def test_a_response_filter_goes_only_with_requests_for_responses(frame, warehouse, tmp_path):
+    fetch = Recorded(lambda request: Response(200, '{"total_pages": 2}'), tmp_path)
+    surveys = frame("run_id bigint, survey_id bigint", (1, 7))
+    recent = FieldFilter("date_submitted", ">=", "2024-01-01")
+    extract_surveys(surveys, fetch, warehouse.table("pages"), recent)
+    assert bag(*[(request.path, request.params.get("filter[operator][]")) for request in fetch.requests()]) == bag(
+        ("responses", ">="), ("responses", ">="), ("survey", None), ("questions", None)
+    )
+
+
 def test_no_record_is_lost_when_records_change_access_expires_and_the_extract_stops(warehouse, tmp_path):
     original = {key: f"2024-01-{key:02}T00:00:00.000Z" for key in range(1, 21)} | {21: "2020-01-01T00:00:00.000Z"}
     # Record 1 changes after it was read, which would shift an offset, and record 9 before it is.
@@ -61,7 +91,8 @@ def test_no_record_is_lost_when_records_change_access_expires_and_the_extract_st
         extract(service(original, outage=True))
     resumed = service(original | edits, outage=False)
     records = extract(resumed)
-    assert rows_of(records, "id", "updated_at") == bag(*[(key, at(time[:19])) for key, time in (original | edits).items()])
+    newest = [(key, at(time.removesuffix("Z"))) for key, time in (original | edits).items()]
+    assert rows_of(records, "id", "updated_at") == bag(*newest)
     assert rows_of(records.where("versions_read > 1"), "id") == bag((1,))
     restarted = {each.params["updated_from"] for each in resumed.requests() if each.params["page[after]"] == "0"}
     assert restarted == {"2024-02-01T00:00:00.000Z"}

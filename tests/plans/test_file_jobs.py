@@ -14,7 +14,11 @@ from tests.support import at, bag, rows_of, stopped_at
 
 
 def test_files_apply_by_modification_time_and_one_bad_value_rejects_its_file(frame, warehouse, tmp_path):
-    oldest_first = {"z.csv": "1;2024-01-01\n;2024-01-01\n", "a.csv": "1;2024-02-02\n1\n", "bad.csv": "2;\n1;2024-02-30\n"}
+    oldest_first = {
+        "z.csv": "1;2024-01-01\n;2024-01-01\n",
+        "a.csv": "1;2024-02-02\n1\n",
+        "bad.csv": "2;\n1;2024-02-30\n",
+    }
     for age, (name, text) in enumerate(oldest_first.items(), 1):
         (tmp_path / name).write_text(f"id;day\n{text}")
         os.utime(tmp_path / name, (age, age))
@@ -65,6 +69,14 @@ def test_lines_run_on_across_the_parts_of_a_report(spark, frame, tmp_path):
     assert written == {"a.txt": b"header\none\n\ntwo\r\nopen", "b%2Fx_header_1.txt": b"\n", "empty.txt": b""}
 
 
+def test_a_huge_report_goes_on_in_further_files(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"r_query_{number}").write_text(f"line {number}\n")
+    assert assemble_reports(spark, str(tmp_path), f"{tmp_path}/mail", max_file_bytes=14).count() == 3
+    written = {path.name: path.read_text() for path in (tmp_path / "mail").iterdir()}
+    assert written == {"r.csv": "line 0\nline 1\n", "r~2.csv": "line 2\n"}
+
+
 def test_a_backfill_resumes_without_losing_or_repeating_a_day(frame, warehouse):
     days = [at(f"2024-01-0{day} 23:00") for day in (1, 2, 3)]
     versions = [(1, "a", days[0]), (1, "b", days[1]), (None, "c", days[1]), (2, "d", days[2]), (2, "d", days[2])]
@@ -86,7 +98,9 @@ def test_scores_of_an_earlier_run_are_not_upserted_again(frame, warehouse, tmp_p
     def thirds(payload):
         return [{"id": key, "score": key / 3} for (key,) in payload["input"]]
 
-    assert score_into_table(query, thirds, schema, f"{tmp_path}/out", target, ["id"]) == 2
+    with stopped_at(Table, "merge"):
+        score_into_table(query, thirds, schema, f"{tmp_path}/out", target, ["id"])
+    assert score_into_table(query, thirds, schema, f"{tmp_path}/out", target, ["id"], overwrite=True) == 2
     assert rows_of(target.read()) == bag((0, 0.0), (1, 1 / 3))
     target.replace(frame(schema, (1, 9.0)))
     assert score_into_table(query, lambda payload: [], schema, f"{tmp_path}/out", target, ["id"]) == 0

@@ -1,7 +1,6 @@
 """Jobs over landed pages, on the odd cases that the standard tables don't hold."""
 
 import json
-from datetime import timedelta
 
 import pytest
 
@@ -18,7 +17,7 @@ from ferrybook.plans.surveys.tallies import crosstab
 from ferrybook.plans.webinars.refresh import refresh_hosts
 from ferrybook.plans.webinars.sync import ENTITIES, quarantine, sync_webinar_tables
 from ferrybook.sources.endpoints import HOST_WEBINARS
-from tests.support import at, bag, landed, response, rows_of, stopped_at, values_of
+from tests.support import bag, landed, response, rows_of, stopped_at, values_of
 
 NOON = "2024-06-01T12:00:00Z"
 
@@ -120,12 +119,14 @@ def test_an_edited_response_replaces_all_of_its_earlier_answers(frame, warehouse
 
 
 def test_answer_ids_collide_across_questionnaires(frame):
-    pages = [("responses", {"data": [response(key, (4,))]}, {"survey_id": n}) for key, n in [("1", 23), ("12", 3), ("1", 23)]]
+    copies = [("1", 23), ("12", 3), ("1", 23)]
+    pages = [("responses", {"data": [response(key, (4,))]}, {"survey_id": number}) for key, number in copies]
     assert rows_of(key_collisions(landed(frame, "survey_pages", *pages))) == bag(("12340", 2, "1-23-4-0", "12-3-4-0"))
 
 
 def test_a_response_counts_once_in_a_crosstab_however_it_repeats_itself(frame):
-    responses = [response("1", (2, 20, 20), (1, 10), (2, 21, None)), response("2", (1, 10), (2, 20)), response("3", (1, 10))]
+    repetitive = response("1", (2, 20, 20), (1, 10), (2, 21, None))
+    responses = [repetitive, response("2", (1, 10), (2, 20)), response("3", (1, 10))]
     assert rows_of(crosstab(landed(frame, "survey_pages", ("responses", {"data": responses})))) == bag(
         (1, 1, 10, 2, 20, 2, 1.0), (1, 1, 10, 2, 21, 1, 0.5)
     )
@@ -136,7 +137,8 @@ def test_questions_that_were_removed_leave_the_catalog(frame, warehouse):
     both = [("questions", {"data": [question]}, {"survey_id": number}) for number in (1, 2)]
     sync_catalog(landed(frame, "survey_pages", *both), warehouse)
     tables = sync_catalog(landed(frame, "survey_pages", ("questions", {"data": []})), warehouse)
-    assert {name: values_of(rows, "survey_id") for name, rows in tables.items()} == {"survey": [], "question": [2], "option": [2]}
+    left = {name: values_of(rows, "survey_id") for name, rows in tables.items()}
+    assert left == {"survey": [], "question": [2], "option": [2]}
 
 
 def test_an_empty_pull_is_a_departure_but_a_failed_one_is_not(frame):
@@ -147,18 +149,22 @@ def test_an_empty_pull_is_a_departure_but_a_failed_one_is_not(frame):
 
 
 def test_an_export_converts_whole_columns_or_reports_them(frame, tmp_path):
-    records = [{"At": "1970-01-01T01:00:01.5+0100", "Day": "1970-01-02", "Old": "1970-01-02"}, {"At": "", "Old": "soon"}]
+    records = [
+        {"At": "1970-01-01T01:00:01.5+0100", "Day": "1970-01-02", "Old": "1970-01-02"},
+        {"At": "", "Old": "soon"},
+    ]
     fields = [{"name": "At", "type": "datetime"}, {"name": "Day", "type": "string"}, {"name": "Old", "type": "date"}]
     pages = landed(
         frame,
         "api_pages",
         ("crm_query", {"records": records}, {"request_key": "Deal"}),
-        ("crm_query", {"records": records}, {"request_key": "Other"}),
+        ("crm_describe", {"fields": [{"name": "Day", "type": "date"}]}, {"request_key": "Other"}),
         ("crm_describe", {"fields": fields}, {"request_key": "Deal"}),
     )
-    fetched_at = at("1970-01-01") + timedelta(seconds=9)
-    export = export_object(pages, "Deal", "At string, Day string, Old string", str(tmp_path), "NDJSON", True, fetched_at)
-    lines = [json.loads(line).values() for path in tmp_path.glob("part-*") for line in path.read_text().splitlines()]
+    declared, fetched_at = "At string, Day string, Old string", "1970-01-01 00:00:09"
+    export = export_object(pages, "Deal", declared, f"{tmp_path}/out", "NDJSON", True, fetched_at)
+    files = tmp_path.glob("out/part-*")
+    lines = [json.loads(line).values() for path in files for line in path.read_text().splitlines()]
     assert bag(*lines) == bag((1.5, "1970-01-02", "1970-01-02", 9), (None, None, "soon", 9))
     assert export.unconverted == ["old"]
 

@@ -75,7 +75,11 @@ def test_sparse_payloads_hold_only_real_changes(frame):
     columns = "id int, name string, memo string, account__r string, updated_at int"
     published = frame(columns, *[(n, "old", "old", "A1", 5) for n in (1, 2, 3)])
     newest = frame(
-        columns, (1, None, None, None, 5), (2, "stale", "x", "A2", 4), (3, "old", None, "A1", 6), (4, None, "", "A4", None)
+        columns,
+        (1, None, None, None, 5),
+        (2, "stale", "x", "A2", 4),
+        (3, "old", None, "A1", 6),
+        (4, None, "", "A4", None),
     )
     payloads = changed_payloads(newest, published, "id", ["name", "memo", "account__r"], NOTE)
     assert {row.id: (row.is_new, json.loads(row.body)) for row in payloads.collect()} == {

@@ -17,7 +17,7 @@ def log(warehouse):
 
 def requests_for(frame, **step_counts):
     steps = [(account, step) for account, count in step_counts.items() for step in range(count, 0, -1)]
-    return frame(REQUESTS, *[(account, step, "POST", f"{account}{step}", "{}", f"{account}-{step}") for account, step in steps])
+    return frame(REQUESTS, *[(key, step, "POST", f"{key}{step}", "{}", f"{key}-{step}") for key, step in steps])
 
 
 def refusing(*paths):

@@ -5,13 +5,14 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ferrybook.sinks import exports
 from ferrybook.sinks.named_files import write_named_files
 from ferrybook.sinks.unload import TextFormat, read_unloaded, unload, unload_with_header
 from tests.support import at, bag, rows_of
 
-TRICKY = ["", "﻿", "|", ",", '"', "\\", "N", "n", "134", "NULL", "\r", "\n", " ", "\t", "#", "\0", "🌿", " "]
+TRICKY = ["", "\ufeff", "|", ",", '"', "\\", "N", "n", "134", "NULL", "\r", "\n", " ", "\t", "#", "\0", "🌿", "\u2028"]
 TEXTS = [None, *dict.fromkeys("".join(parts) for parts in product(TRICKY, repeat=3))]
 
 
@@ -21,38 +22,42 @@ def parts_in(folder):
 
 @pytest.mark.parametrize("text_format", [TextFormat(), TextFormat("\t", "NULL", "gzip")], ids=["pipes", "tabs"])
 def test_unloaded_text_reads_back_without_loss(spark, frame, tmp_path, text_format):
-    rows = frame("text string", ("﻿first",), *[(text,) for text in TEXTS])
+    rows = frame("text string", ("\ufefffirst",), *[(text,) for text in TEXTS])
     unload(rows, f"{tmp_path}/k", text_format)
     assert rows_of(read_unloaded(spark, f"{tmp_path}/k", rows.schema, text_format)) == rows_of(rows)
 
 
-def test_unloading_again_leaves_no_stale_parts(spark, frame, tmp_path):
+def test_unloading_again_needs_consent_and_leaves_no_stale_parts(spark, frame, tmp_path):
     unload(spark.range(0, 50, 1, 5), f"{tmp_path}/k")
     values = (Decimal("-0.75"), date(1, 1, 1), at("1969-12-31 23:59:59.000001"), False, 0.1)
     rows = frame("m decimal(18,2), d date, t timestamp_ntz, b boolean, x double", values, {})
-    unload(rows, f"{tmp_path}/k")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        unload(rows, f"{tmp_path}/k")
+    unload(rows, f"{tmp_path}/k", overwrite=True)
     assert rows_of(read_unloaded(spark, f"{tmp_path}/k", rows.schema)) == rows_of(rows)
 
 
-def test_a_report_has_one_ordered_body_and_a_header(spark, tmp_path):
+@pytest.mark.parametrize(("max_file_bytes", "files"), [(10_000, 1), (1_000, 4)])
+def test_a_report_has_one_ordered_body_and_a_header(spark, tmp_path, max_file_bytes, files):
     rows = spark.range(0, 500, 1, 7).selectExpr("id", "-id AS minus").repartitionByRange(5, "minus")
-    unload_with_header(rows.sortWithinPartitions("minus"), f"{tmp_path}/k", ["Plus", "Minus sign"])
-    [header], [body] = parts_in(tmp_path / "k_header_"), parts_in(tmp_path / "k_query_")
-    assert header.read_text() == "Plus|Minus sign\n"
-    assert body.read_text() == "".join(f"{n}|{-n}\n" for n in reversed(range(500)))
+    ordered = rows.sortWithinPartitions("minus")
+    unload_with_header(ordered, f"{tmp_path}/k", ["Plus", "Minus sign"], max_file_bytes=max_file_bytes)
+    [header], body = parts_in(tmp_path / "k_header_"), parts_in(tmp_path / "k_query_")
+    assert header.read_text() == "Plus|Minus sign\n" and len(body) == files
+    assert "".join(path.read_text() for path in body) == "".join(f"{n}|{-n}\n" for n in reversed(range(500)))
     with pytest.raises(ValueError, match="labels"):
         unload_with_header(rows, f"{tmp_path}/k", ["Only one"])
 
 
 def test_csv_exports_lose_only_line_feeds(spark, frame, tmp_path):
     rows = frame("text string, n bigint", *[(text, n or None) for n, text in enumerate(TEXTS)]).repartition(2)
-    exports.write_export(rows, str(tmp_path), "CSV")
+    exports.write_export(rows, f"{tmp_path}/out", "CSV")
     expected = [((text or "").replace("\r\n", "").replace("\n", ""), n) for n, text in enumerate(TEXTS)]
-    read = exports.read_export(spark, str(tmp_path), "csv", rows.schema)
+    read = exports.read_export(spark, f"{tmp_path}/out", "csv", rows.schema)
     assert rows_of(read) == bag(*[(text or None, n or None) for text, n in expected])
 
     by_another_tool = []
-    for path in parts_in(tmp_path):
+    for path in parts_in(tmp_path / "out"):
         with path.open(newline="") as file:
             by_another_tool += [(row["text"], int(row["n"] or 0)) for row in csv.DictReader(file)]
     assert bag(*by_another_tool) == bag(*expected)
@@ -61,10 +66,10 @@ def test_csv_exports_lose_only_line_feeds(spark, frame, tmp_path):
 @pytest.mark.parametrize("format_name", ["json", "NdJson"])
 def test_json_exports_keep_every_value_and_null_field(spark, frame, tmp_path, format_name):
     rows = frame("text string", *[(text,) for text in TEXTS]).repartition(3)
-    exports.write_export(rows, str(tmp_path), format_name)
-    assert rows_of(exports.read_export(spark, str(tmp_path), format_name, rows.schema)) == rows_of(rows)
+    exports.write_export(rows, f"{tmp_path}/out", format_name)
+    assert rows_of(exports.read_export(spark, f"{tmp_path}/out", format_name, rows.schema)) == rows_of(rows)
 
-    contents = [path.read_bytes() for path in parts_in(tmp_path)]
+    contents = [path.read_bytes() for path in parts_in(tmp_path / "out")]
     if format_name == "json":
         records = [record for content in contents for record in json.loads(content)]
     else:
@@ -74,17 +79,18 @@ def test_json_exports_keep_every_value_and_null_field(spark, frame, tmp_path, fo
 
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="xlsx"):
-        exports.write_export(spark.range(1), str(tmp_path), "xlsx")
+        exports.write_export(spark.range(1), f"{tmp_path}/out", "xlsx")
 
 
 def test_empty_results_write_nothing(spark, tmp_path, caplog):
-    assert exports.write_results(spark.range(0, 2, 1, 1).selectExpr("id", "'a|b' AS text"), str(tmp_path)) == 2
-    assert exports.write_results(spark.range(0), str(tmp_path)) == 0
-    assert [path.read_text() for path in parts_in(tmp_path)] == ['id|text\n0|"a|b"\n1|"a|b"\n']
+    assert exports.write_results(spark.range(0, 2, 1, 1).selectExpr("id", "'a|b' AS text"), f"{tmp_path}/out") == 2
+    assert exports.write_results(spark.range(0), f"{tmp_path}/out", overwrite=True) == 0
+    assert [path.read_text() for path in parts_in(tmp_path / "out")] == ['id|text\n0|"a|b"\n1|"a|b"\n']
     assert "No results" in caplog.text
 
 
 def test_named_files_hold_their_pieces_in_order(frame, tmp_path):
     pieces = frame("file_name string, place int, text string", ("a.gz", 2, "é"), ("b.txt", 1, ""), ("a.gz", 1, "x\r"))
     assert rows_of(write_named_files(pieces, str(tmp_path / "out"))) == bag(("a.gz", 4), ("b.txt", 0))
-    assert {path.name: path.read_bytes() for path in (tmp_path / "out").iterdir()} == {"a.gz": "x\ré".encode(), "b.txt": b""}
+    written = {path.name: path.read_bytes() for path in (tmp_path / "out").iterdir()}
+    assert written == {"a.gz": "x\ré".encode(), "b.txt": b""}

@@ -81,7 +81,7 @@ def test_a_stop_while_publishing_leaves_the_old_or_the_new_table(warehouse, fram
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, frame):
-    stored = [(1, "kept", "calm"), (2, "moves", "a/b 'c'"), (3, "moves", None), (4, "stays", "busy"), (5, "old", "busy")]
+    stored = [(1, "same", "calm"), (2, "old", "a/b 'c'"), (3, "old", None), (4, "same", "busy"), (5, "old", "busy")]
     table = warehouse.table("t").create(PARTED, ["part"]).replace(frame(PARTED, *stored))
     calm_files = {path for path in table.read().inputFiles() if "part=calm" in path}
     batch = [(2, "moved", "fresh"), (3, "moved", "busy"), (5, "new", "busy")]

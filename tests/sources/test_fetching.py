@@ -10,7 +10,11 @@ from ferrybook.sources.replay import replay_responses
 from tests.support import Recorded, bag, rows_of
 
 # The locator that follows each locator, per scan. The loop leads back to its second page.
-CHAINS = {"long": {"0": "a", "a": "b", "b": "c", "c": "d", "d": None}, "loop": {"0": "a", "a": "b", "b": "a"}, "one": {"0": ""}}
+CHAINS = {
+    "long": {"0": "a", "a": "b", "b": "c", "c": "d", "d": None},
+    "loop": {"0": "a", "a": "b", "b": "a"},
+    "one": {"0": ""},
+}
 
 
 def chained_service(down=()):
@@ -88,4 +92,5 @@ def test_a_replay_finds_each_response_across_files_and_row_groups(spark, warehou
     for number in [*range(0, 6100, 61), 999, 9999]:
         response = replay(Request("GET", "e", params={"id": number}))
         assert response.body.startswith(str(number)) if number % 2 and number < 6000 else response.status == 404
-    assert replay_responses(responses.limit(0), ["id"], warehouse.path("none"))(Request("GET", "e", params={"id": 1})).status == 404
+    empty = replay_responses(responses.limit(0), ["id"], warehouse.path("none"))
+    assert empty(Request("GET", "e", params={"id": 1})).status == 404

@@ -42,7 +42,9 @@ def test_quoted_records_are_read_as_a_csv_reader_reads_them(store):
 
 
 def test_columns_follow_the_labels_of_each_file(store):
-    files = store({"1.csv": "﻿id,name\n1,a\n\nx,b,surplus\n3\n", "2.csv": 'name,other,id\r\n"",z,4', "3.csv": "name\nc\n"})
+    files = store(
+        {"1.csv": "\ufeffid,name\n1,a\n\nx,b,surplus\n3\n", "2.csv": 'name,other,id\r\n"",z,4', "3.csv": "name\nc\n"}
+    )
     read = read_by_label(files, ",", {"id": ("key", "int"), "name": ("name", "string")})
     assert rows_of(read, "key", "name") == bag((1, "a"), (None, "b"), (3, None), (4, None), (None, "c"))
 

@@ -53,7 +53,8 @@ def interrupted(job):
 def test_late_rows_never_overwrite_newer_ones(frame, warehouse, stream_of):
     columns = "id int, at int, name string"
     target = warehouse.table("t").replace(frame(columns, (1, 5, "stored"), (2, 5, "stored")))
-    stream = stream_of(frame(columns, (1, 9, None), (3, 1, "new")), frame(columns, (1, 7, "late"), (2, None, "undated"), {}))
+    on_time, late = [(1, 9, None), (3, 1, "new")], [(1, 7, "late"), (2, None, "undated"), (None, 1, "keyless")]
+    stream = stream_of(frame(columns, *on_time), frame(columns, *late))
     result = interrupted(lambda: upserts.upsert_stream(stream, target, ["id"], ["at"], warehouse.path("checkpoint")))
     assert rows_of(result) == bag((1, 9, None), (2, 5, "stored"), (3, 1, "new"))
     assert target.sibling("rejects").read().count() == 1
@@ -112,7 +113,8 @@ def notifications(frame, stream_of):
 
 
 def test_a_late_failure_joins_two_episodes(warehouse, notifications):
-    result = interrupted(lambda: failures.failure_episodes(notifications, warehouse.table("t"), warehouse.path("checkpoint")))
+    target = warehouse.table("t")
+    result = interrupted(lambda: failures.failure_episodes(notifications, target, warehouse.path("checkpoint")))
     alone = at("2024-01-04 00:00:01")
     assert rows_of(result) == bag((1, at("2024-01-01"), at("2024-01-03"), 3), (1, alone, alone, 1))
 
@@ -147,7 +149,7 @@ def test_a_live_table_is_current_between_merges_and_refuses_a_foreign_checkpoint
     table = warehouse.table("t").create("key int, n bigint")
 
     def reopened():
-        return LiveTable(table, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), slices_per_merge=2)
+        return LiveTable(table, ["key"], lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"), slices_per_merge=2)
 
     for slice_no in (0, 1, 1):
         reopened().upsert(frame("key int, n bigint", (None, 1), (slice_no, 1)), slice_no)

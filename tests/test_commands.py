@@ -19,11 +19,14 @@ FILLING_A_TABLE = {
     f"sync-resource --pages {{src}}.api_pages --resource prospects {BY_ID} --fields id user": "id bigint, owner int",
     f"sync-billing --pages {{src}}.api_pages --endpoint subscription_soap --xml {BY_ID} --fields Id": "id bigint",
     "refresh-hosts --pages {src}.webinar_pages --kind webinars --target {db}.result --fields 'id bigint'": None,
-    "replay-days --updates {src}.contact_updates --target {db}.result --first-day 2024-01-01 --last-day 2024-12-31": None,
+    "replay-days --updates {src}.contact_updates --target {db}.result"
+    " --first-day 2024-01-01 --last-day 2024-12-31": None,
     f"publish-contacts --sql {{tmp}}/q.sql --keys contact_id {DRY_RUN}:marketing_service": None,
-    f"publish-objects --sql {{tmp}}/q.sql --object-name Lead --id-field email --keys contact_id --bulk {DRY_RUN}:crm": None,
+    "publish-objects --sql {tmp}/q.sql --object-name Lead --id-field email --keys contact_id --bulk"
+    f" {DRY_RUN}:crm": None,
     "snapshot --table {src}.bill_runs --history {db}.result --name n --created-at 2024-01-01 --tags a=b"
-    " && expire-snapshots --history {db}.result --source s --snapshot-type manual --start 2024-01-01 --end 2025-01-01": None,
+    " && expire-snapshots --history {db}.result --source other --snapshot-type manual"
+    " --start 2024-01-01 --end 2025-01-01": None,
 }
 
 
