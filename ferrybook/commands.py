@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrybook.functions.text import INTACT, LOSSY_PROFILES, TextProfile
-from ferrybook.plans.billing.bill_runs import run_billing
+from ferrybook.plans.billing.bill_runs import deliver_billing, run_billing
 from ferrybook.plans.billing.delinquency import BOOK_TABLES, DEFAULT_RULE, Books, DelinquencyRule, store_plan
 from ferrybook.plans.billing.requests import deliver_actions
 from ferrybook.plans.billing.sync import sync_billing_object
@@ -64,9 +64,11 @@ def deliver_plan(spark: SparkSession, plan: str, transport: str, outcomes: str,
     report_counts(deliver_actions(Table(spark, plan).read(), pkgutil.resolve_name(transport), log), plan)
 
 
-def bill_run(spark: SparkSession, schedules: str, invoices: str, actions: str) -> None:
-    """Add the requests of due bill runs, and the credits of finished ones, to a table of actions."""
+def bill_run(spark: SparkSession, schedules: str, invoices: str, actions: str, transport: str = "") -> None:
+    """Store the requests of due bill runs and the credits of finished ones; with a transport, also send them."""
     run_billing(spark.table(schedules), spark.table(invoices), Table(spark, actions))
+    if transport:
+        report_counts(deliver_billing(Table(spark, actions), pkgutil.resolve_name(transport)), actions)
 
 
 def sync_files(

@@ -1,14 +1,22 @@
 """Connected components, by the alternating star method.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
-grows, and the number of passes grows with the logarithm of the longest chain.
+grows, and the number of passes grows with the logarithm of the longest chain. Between passes, each task
+also flattens the chains that lie within a bounded chunk of its own edges, which needs no shuffle.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrybook.operators.batch_apply import chunks
 from ferrybook.operators.joins import attach
-from ferrybook.session import materialize
+from ferrybook.session import configure, materialize
+
+_BATCHES_PER_CONTRACTION = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +25,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least id of a component has no row of its own.
     """
     ends = links.dropna().select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(ends.where("high <> low").distinct())
+    edges = materialize(_contracted(ends.where("high <> low").distinct()))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "component")
+        edges = materialize(_contracted(_small_star(_large_star(edges))))
+    return edges.distinct().toDF("node", "component")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _BATCHES_PER_CONTRACTION):
+            table = pa.Table.from_batches(chunk)
+            yield pa.record_batch(list(_stars(table["high"].to_numpy(), table["low"].to_numpy())), table.schema)
+
+    configure(edges.sparkSession)
+    return edges.mapInArrow(contract, edges.schema)
+
+
+def _stars(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect the same nodes, each straight to the least node that it can reach."""
+    nodes, ends = np.unique(np.concatenate([high, low]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    is_leaf = root != np.arange(len(nodes))
+    return nodes[is_leaf], nodes[root[is_leaf]]
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -42,6 +72,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_smaller)")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("neighbours"), F.max("has_smaller").alias("has_smaller"))
-    return nodes.where("has_smaller AND neighbours > 1").isEmpty()
+    ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    nodes = ends.groupBy("node").agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest"))
+    return nodes.where("least < node AND least < greatest").isEmpty()

@@ -106,7 +106,7 @@ class OrderedGroups:
         window = Window.partitionBy(*group).orderBy(*self.order)
         frame = self.frame.withColumns({name: f.over(f.value, window) for name, f in functions.items()})
         if self.sliced:
-            inherited = F.broadcast(self._inheritances(functions))
+            inherited = F.broadcast(materialize(self._inheritances(functions)))
             frame = frame.join(inherited, F.struct(*group) == F.col("_heir"), "left")
         results = {
             name: f.combine(F.col(name), F.col(f"_inherited.{name}") if self.sliced else F.lit(None))

@@ -11,9 +11,11 @@ from ferrybook.functions.text import empty_to_null
 from ferrybook.operators.fields import union_by_name
 from ferrybook.operators.joins import attach
 from ferrybook.plans.billing import requests
+from ferrybook.service import Transport
 from ferrybook.session import concurrently
+from ferrybook.sinks.delivery import push_each
 from ferrybook.sinks.loads import append_new, refresh
-from ferrybook.sinks.outcomes import idempotency_key
+from ferrybook.sinks.outcomes import OutcomeLog, idempotency_key
 from ferrybook.sinks.table import Table
 
 logger = logging.getLogger(__name__)
@@ -25,6 +27,8 @@ EVERY_DAY = "*"
 LAST_DAY = "Last Day of Month"
 UNFINISHED = ("Pending", "PostInProgress")
 
+_ACTION_KEY = ("bill_run_id", "action", "invoice_id")
+
 # Files in the zone database that name no zone, and the one IANA name that Java only knows by its target.
 _NOT_ZONES = {"Factory", "localtime"}
 _ZONE_ALIASES = {"ROC": "Asia/Taipei"}
@@ -96,20 +100,26 @@ def negative_invoice_credits(runs: DataFrame, invoices: DataFrame) -> DataFrame:
 def run_billing(bill_runs: DataFrame, invoices: DataFrame, actions: Table) -> DataFrame:
     """Add the requests of due runs and the credits of finished ones to ``actions``, and return that table.
 
-    No action is ever added twice, so the job can simply run again once pending runs have finished. The
-    rows are ready for ``push_each``. Invalid schedules go to ``<actions>_invalid_schedules``.
+    No action is ever added twice, so the job can simply run again once pending runs have finished. Invalid
+    schedules go to ``<actions>_invalid_schedules``.
     """
     checked = check_schedules(bill_runs)
     due = checked.where("due")
-    key = ["bill_run_id", "action", "invoice_id"]
     planned = union_by_name([negative_invoice_credits(due, invoices), run_requests(due)])
+    planned = planned.withColumn("idempotency_key", idempotency_key(*_ACTION_KEY))
     invalid = checked.dropna(subset="problem").select("bill_run_id", "problem", "time_zone", "run_day", "run_keyword")
     report = actions.sibling("invalid_schedules")
     _, invalid_count = concurrently(
         actions.spark,
-        partial(append_new, actions, planned.withColumn("idempotency_key", idempotency_key(*key)), key),
+        partial(append_new, actions, planned, _ACTION_KEY),
         partial(refresh, report, invalid, allow_empty=True),
     )
     if invalid_count:
         logger.warning("%d schedules have an invalid rule or zone; see %s", invalid_count, report.name)
     return actions.read()
+
+
+def deliver_billing(actions: Table, send: Transport) -> DataFrame:
+    """Send the stored actions that the billing system has never accepted, and return the outcomes of all."""
+    log = OutcomeLog(actions.sibling("outcomes"))
+    return push_each(actions.read(), _ACTION_KEY, send, log, requests.judge_billing_response)

@@ -20,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed pages and payloads take few bytes but much work, so even small shuffles are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # JSON that repeats a key is still well-formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -45,10 +47,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session that was built elsewhere. Later calls for the same session do nothing."""
+    """Prepare a session that was built elsewhere. Settings that its owner has made are left as they are."""
     if spark not in _configured:
         for name, value in RUNTIME_SETTINGS.items():
-            spark.conf.set(name, value)
+            spark.conf.set(name, spark.conf.get(name, value))
         # The few helpers that run in Python workers travel with their tasks, so executors need no install.
         cloudpickle.register_pickle_by_value(sys.modules[__package__])
         _configured.add(spark)

@@ -155,13 +155,14 @@ def test_schedules_are_judged_on_their_local_day(frame):
     assert [(row.due, row.problem) for row in checked.collect()] == list(cases.values())
 
 
-def test_a_bill_run_is_requested_once_and_credited_once_it_has_finished(frame, warehouse):
+def test_a_bill_run_is_requested_once_and_credited_once_it_has_finished(frame, warehouse, tmp_path):
     invoices = frame("invoices", invoice(1, 1, -5, bill_run_id=7, status="Draft"), invoice(2, 1, 5, bill_run_id=7))
-    actions = warehouse.table("actions")
+    actions, send = warehouse.table("actions"), Recorded(dry_run.billing_system, tmp_path)
     for status, count in [("Pending", 1), ("Completed", 2), ("Posted", 2)]:
         due = {"bill_run_id": 7, "triggered_at": at("2024-01-01"), "run_keyword": "*", "status": status}
         runs = frame("bill_runs", due, {**due, "bill_run_id": 8, "time_zone": "Moon/Base"})
         assert bill_runs.run_billing(runs, invoices, actions).count() == count
+        assert bill_runs.deliver_billing(actions, send).count() == len(send.requests()) == count
     [credit] = values_of(actions.read().where("invoice_id = 1"), "body")
     assert list(json.loads(credit).values()) == ["1", 5, "Increase", "Standard Adjustment", "Customer Cash On Account"]
     assert rows_of(actions.sibling("invalid_schedules").read(), "bill_run_id", "problem") == bag((8, "unknown_zone"))
