@@ -16,7 +16,7 @@ from ferrybook.operators.batch_apply import chunks
 from ferrybook.operators.joins import attach
 from ferrybook.session import configure, materialize
 
-_BATCHES_PER_CONTRACTION = 100
+_BATCHES_PER_CHUNK = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,20 +25,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least id of a component has no row of its own.
     """
     ends = links.dropna().select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(_contracted(ends.where("high <> low").distinct()))
+    edges = materialize(_flattened(ends.where("high <> low").distinct()))
     while not _only_stars(edges):
-        edges = materialize(_contracted(_small_star(_large_star(edges))))
+        edges = materialize(_flattened(_small_star(_large_star(edges))))
     return edges.distinct().toDF("node", "component")
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _BATCHES_PER_CONTRACTION):
+def _flattened(edges: DataFrame) -> DataFrame:
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _BATCHES_PER_CHUNK):
             table = pa.Table.from_batches(chunk)
             yield pa.record_batch(list(_stars(table["high"].to_numpy(), table["low"].to_numpy())), table.schema)
 
     configure(edges.sparkSession)
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(flatten, edges.schema)
 
 
 def _stars(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

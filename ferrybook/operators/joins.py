@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-Key = Column | str
+from ferrybook.session import tunable
 
-BROADCAST_BYTES_SETTING = "spark.ferrybook.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+Key = Column | str
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 16
@@ -31,8 +30,7 @@ def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, int]:
         if not isinstance(column.dataType, (NumericType, DatetimeType, BooleanType)):
             sizes.append(F.zeroifnull(F.octet_length(F.col(f"`{column.name}`").cast("string"))))
     count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(sum(sizes)))).first()
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (F.broadcast(rows) if size <= limit else rows), count
+    return (F.broadcast(rows) if size <= tunable(rows.sparkSession, "broadcastBytes") else rows), count
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

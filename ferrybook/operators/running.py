@@ -11,10 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ferrybook.session import materialize, shuffle_partitions
-
-HOT_KEY_ROWS_SETTING = "spark.ferrybook.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+from ferrybook.session import materialize, shuffle_partitions, tunable
 
 _SLICE = "_slice"
 _UNSLICED = -1
@@ -146,8 +143,7 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     less than one task's fair share of the rows and is safe in a plain window.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*keys)
-    large = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > threshold)
+    large = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > tunable(spark, "hotKeyRows"))
     hottest = large.orderBy(F.desc("count")).take(shuffle_partitions(spark))
     return key_hash.isin([row.key_hash for row in hottest]) if hottest else None

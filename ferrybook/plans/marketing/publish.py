@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ferrybook.functions.payloads import contact_body
 from ferrybook.operators.ordering import assign_batches
 from ferrybook.service import Request, Response, Transport, call
+from ferrybook.session import materialize
 from ferrybook.sinks.delivery import BATCH, SINGLE, push_batches, push_each
 from ferrybook.sinks.outcomes import DELETED, FAILED, OK, Outcome, OutcomeLog, idempotency_key, report_counts
 from ferrybook.sources.stored_sql import StoredQuery
@@ -56,7 +57,7 @@ def upsert_contacts(
 
 def delete_contacts(contacts: DataFrame, send: Transport, log: OutcomeLog) -> DataFrame:
     """Delete each ``vid`` with a request of its own, whose body holds the row as the grounds for it."""
-    requests = contacts.select(
+    requests = materialize(contacts).select(
         "*",
         F.lit("DELETE").alias("method"),
         F.concat(F.lit("contact/vid/"), "vid").alias("path"),

@@ -13,7 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SERVICE_TASKS_SETTING = "spark.ferrybook.serviceTasks"
+
+# The library's own settings, `spark.ferrybook.<name>`, with their defaults.
+TUNABLES = {
+    # The most tasks that call a service at once; 0 leaves that to the size of the cluster.
+    "serviceTasks": 0,
+    # The rows that a task should send or fetch before its results are stored.
+    "rowsPerServiceTask": 20_000,
+    # The rows above which a key is cut into slices for running totals.
+    "hotKeyRows": 100_000,
+    # The measured size up to which the keys of a merge are broadcast.
+    "broadcastBytes": 64 * 2**20,
+    # The size above which a file with quoted fields is read in parallel splits.
+    "wholeFileBytes": 64 * 2**20,
+}
 
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -81,9 +94,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def service_tasks(spark: SparkSession) -> int:
-    """How many tasks call a remote service, which is also the most calls in flight. Default: all cores."""
-    return int(spark.conf.get(SERVICE_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)
+def tunable(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the ``TUNABLES``."""
+    return int(spark.conf.get(f"spark.ferrybook.{name}", str(TUNABLES[name])))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

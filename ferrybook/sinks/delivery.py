@@ -1,7 +1,8 @@
 """Sending rows to a service from the executors: singly, in batches, or in order per key.
 
 Payloads are built by Spark beforehand; Python only makes the calls. Every function stores one outcome
-per row in an ``OutcomeLog`` and returns the stored outcomes.
+per row in an ``OutcomeLog`` and returns the stored outcomes. The rows are counted before they are
+sent, so materialize them if they are costly.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,15 +16,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ferrybook.operators.batch_apply import arrow_rows, chunks
 from ferrybook.operators.joins import exclude_keys, keep_keys
+from ferrybook.operators.waves import service_waves
 from ferrybook.service import Request, Response, Transport, call
-from ferrybook.session import service_tasks
-from ferrybook.sinks.outcomes import FAILED, OK, SKIPPED, Outcome, OutcomeLog
+from ferrybook.sinks.outcomes import FAILED, OK, SKIPPED, Attempt, Outcome, OutcomeLog
 
 Judge = Callable[[Response], Outcome]
+Work = Callable[[Iterator[tuple]], Iterator[Outcome]]
 
 BATCH, SINGLE, UNSENT = "batch", "single", "unsent"
 REQUEST_COLUMNS = ("method", "path", "body", "idempotency_key")
-STEPS_PER_WAVE = 20_000
+STEPS_PER_PASS = 20_000
 
 _SENT_ALONE = Outcome(SINGLE, OK)
 _SKIPPED = Outcome(UNSENT, SKIPPED, "An earlier step failed")
@@ -43,7 +45,7 @@ def push_each(
         return (judge(_send(send, *row)) for row in rows)
 
     attempt = log.begin()
-    attempt.record(_with_outcomes(_spread(attempt.unsent(requests)), REQUEST_COLUMNS, work))
+    _deliver(attempt, attempt.unsent(requests), "idempotency_key", None, REQUEST_COLUMNS, work)
     return attempt.outcomes(keys)
 
 
@@ -73,9 +75,9 @@ def push_batches(
     attempt = log.begin()
     unsent = attempt.unsent(rows)
     if assigned:
-        attempt.record(_with_outcomes(_in_order(unsent, "batch_no", "slot"), ["batch_no", *columns], work))
+        _deliver(attempt, unsent, "batch_no", "slot", ["batch_no", *columns], work)
     else:
-        attempt.record(_with_outcomes(_spread(unsent), columns, work))
+        _deliver(attempt, unsent, "idempotency_key", None, columns, work)
     return attempt.outcomes(keys)
 
 
@@ -86,13 +88,13 @@ def push_in_order(
     send: Transport,
     log: OutcomeLog,
     judge: Judge = judge_status,
-    steps_per_wave: int = STEPS_PER_WAVE,
+    steps_per_pass: int = STEPS_PER_PASS,
 ) -> DataFrame:
     """Send each key's rows of ``REQUEST_COLUMNS`` one at a time by ``step``; after a failure, skip the rest.
 
-    Keys are independent. Steps go out in waves, so a task never takes more than ``steps_per_wave`` rows
-    of one key, progress on a huge key is stored wave by wave, and its skipped steps are marked in
-    parallel. ``requests`` is read once per wave and should be a stored table.
+    Keys are independent. Steps go out in passes, so a task never takes more than ``steps_per_pass`` rows
+    of one key, progress on a huge key is stored pass by pass, and its skipped steps are marked in
+    parallel. ``requests`` is read in every pass and should be a stored table.
     """
 
     def work(rows: Iterator[tuple]) -> Iterator[Outcome]:
@@ -106,14 +108,14 @@ def push_in_order(
     pending = unsent = attempt.unsent(requests)
     first, last = _step_range(pending, step) or (0, 0)
     while True:
-        in_wave = F.col(step) < first + steps_per_wave
-        attempt.record(_with_outcomes(_in_order(pending.where(in_wave), key, step), [key, *REQUEST_COLUMNS], work))
-        if last < first + steps_per_wave:
+        in_pass = F.col(step) < first + steps_per_pass
+        _deliver(attempt, pending.where(in_pass), key, step, [key, *REQUEST_COLUMNS], work)
+        if last < first + steps_per_pass:
             break
         halted = attempt.recorded().where(F.col("status") == FAILED)
         skipped = {name: F.lit(value) for name, value in _SKIPPED._asdict().items()}
-        attempt.record(keep_keys(pending.where(~in_wave), halted, [key]).withColumns(skipped))
-        pending = exclude_keys(unsent.where(~in_wave), halted, [key])
+        attempt.record(keep_keys(pending.where(~in_pass), halted, [key]).withColumns(skipped))
+        pending = exclude_keys(unsent.where(~in_pass), halted, [key])
         if not (remaining := _step_range(pending, step)):
             break
         first, last = remaining
@@ -129,17 +131,15 @@ def _send(send: Transport, method: str, path: str, body: str | None, key: str) -
     return call(send, Request(method, path, body, idempotency_key=key))
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    return rows.repartition(service_tasks(rows.sparkSession), "idempotency_key")
+def _deliver(
+    attempt: Attempt, rows: DataFrame, group: str, place: str | None, columns: Sequence[str], work: Work
+) -> None:
+    """Send and record the rows, with each ``group`` in one task and, if there is a ``place``, in that order."""
+    for wave in service_waves(rows, [group]):
+        attempt.record(_with_outcomes(wave.sortWithinPartitions(group, place) if place else wave, columns, work))
 
 
-def _in_order(rows: DataFrame, group: str, place: str) -> DataFrame:
-    return rows.repartition(service_tasks(rows.sparkSession), group).sortWithinPartitions(group, place)
-
-
-def _with_outcomes(
-    rows: DataFrame, columns: Sequence[str], work: Callable[[Iterator[tuple]], Iterator[Outcome]]
-) -> DataFrame:
+def _with_outcomes(rows: DataFrame, columns: Sequence[str], work: Work) -> DataFrame:
     """Stream each partition's ``columns`` through ``work`` and add its outcomes, one per row, as columns."""
     columns = list(columns)
 

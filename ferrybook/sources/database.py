@@ -6,21 +6,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferrybook.session import service_tasks
-
 URL_SETTING = "spark.ferrybook.jdbcUrl"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, and connection options such as ``user`` and ``password``."""
+    """A JDBC address, options such as ``user`` and ``password``, and the most connections to open at once."""
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
 
     def spark_options(self) -> dict[str, str]:
         defaults = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
-        return {**defaults, **self.options}
+        return {**defaults, "numPartitions": str(self.connections), **self.options}
 
 
 def scratch_database(spark: SparkSession) -> tuple[Database, str]:
@@ -35,13 +34,7 @@ def scratch_database(spark: SparkSession) -> tuple[Database, str]:
     return Database(url or "jdbc:derby:memory:ferrybook;create=true"), f"ferrybook_{uuid.uuid4().hex[:12]}"
 
 
-def read_query(
-    spark: SparkSession,
-    database: Database,
-    query: str,
-    split_column: str | None = None,
-    connections: int | None = None,
-) -> DataFrame:
+def read_query(spark: SparkSession, database: Database, query: str, split_column: str | None = None) -> DataFrame:
     """The rows of a query in the database's own SQL, each exactly once.
 
     With ``split_column``, a number, date or time column written as the database needs it, the read is
@@ -58,10 +51,4 @@ def read_query(
     low, high = load(bounds).first()
     if low is None:
         return load(source)
-    return load(
-        source,
-        partitionColumn=split_column,
-        lowerBound=low,
-        upperBound=high,
-        numPartitions=connections or service_tasks(spark),
-    )
+    return load(source, partitionColumn=split_column, lowerBound=low, upperBound=high)

@@ -26,8 +26,9 @@ from ferrybook.functions.parsing import parse_as
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.operators.joins import attach, exclude_keys, keep_keys
 from ferrybook.operators.latest import last_row_per_key
+from ferrybook.operators.waves import most_service_tasks, service_waves
 from ferrybook.service import Request, Response, Transport, call
-from ferrybook.session import configure, materialize, service_tasks
+from ferrybook.session import configure, materialize
 from ferrybook.sinks.table import Table
 from ferrybook.sources.paging import Paging, json_envelope
 
@@ -60,7 +61,8 @@ def fetch_each(
     wanted = requests.distinct()
     if landing.exists():
         wanted = exclude_keys(wanted, landing.read().where("answered"), wanted.columns, match_null=True)
-    landing.append(_run(wanted, fetch_one, landing), commit_each_task=True)
+    for wave in service_waves(materialize(wanted), wanted.columns):
+        landing.append(_run(wave, fetch_one, landing), commit_each_task=True)
     return landing.read()
 
 
@@ -77,7 +79,7 @@ def fetch_numbered(
     """
     is_first_answer = F.col("answered") & (F.col("page_number") == 1)
     page_count = F.when(is_first_answer, parse_as(JsonFormat().read(F.col("body"), count_field, "string"), "int"))
-    first_requests = materialize(scans.withColumn("page_number", F.lit(1)).distinct())
+    first_requests = scans.withColumn("page_number", F.lit(1))
     first_pages = keep_keys(fetch_each(first_requests, fetch, landing, params), first_requests, first_requests.columns)
     longer = first_pages.select(*scans.columns, computed_once(page_count).alias("last")).where("last > 1")
     # Numbering block by block keeps a listing of millions of pages from becoming one huge array.
@@ -108,10 +110,11 @@ def follow_chains(
         landed = landing.read().where("answered") if landing.exists() else None
         pass_id = uuid.uuid4().hex
         walk = _chain_walker(paging, fetch, params, pages_per_pass, pass_id)
-        pages = _run(_next_requests(open_scans, landed, first_token), walk, landing, _CHAIN_FIELDS)
-        if landed is not None:
-            pages = _until_first_repeat(materialize(pages), landed, keys).repartition(*keys)
-        landing.append(pages, commit_each_task=True)
+        for wave in service_waves(materialize(_next_requests(open_scans, landed, first_token)), keys):
+            pages = _run(wave, walk, landing, _CHAIN_FIELDS)
+            if landed is not None:
+                pages = _until_first_repeat(materialize(pages), landed, keys).repartition(*keys)
+            landing.append(pages, commit_each_task=True)
         open_scans = landing.read().where(F.col("paused_in") == pass_id).select(*keys)
         if open_scans.isEmpty():
             return landing.read()
@@ -186,10 +189,10 @@ def _read_answer(response: Response, read: Callable[..., Any], *arguments: Any)
 def _run(
     work: DataFrame, expand: Callable[[Row], Iterator[Row]], landing: Table, added: Sequence[StructField] = ()
 ) -> DataFrame:
-    """Spread the rows over the service tasks and stream out the pages that ``expand`` fetches for each."""
+    """Stream out the pages that ``expand`` fetches for each row. Tasks take turns in the series of page ids."""
     schema = StructType([*work.schema, *_RESPONSE_FIELDS, *added]).toNullable()
     arrow_schema = to_arrow_schema(schema)
-    tasks = service_tasks(configure(work.sparkSession))
+    tasks = most_service_tasks(configure(work.sparkSession))
     last_id = landing.read().agg(F.zeroifnull(F.max("page_id"))).first()[0] if landing.exists() else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,4 +202,4 @@ def _run(
         for chunk in chunks(stamped, _PAGES_PER_TRANSFER):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return work.repartition(tasks, *work.columns).sortWithinPartitions(*work.columns).mapInArrow(run, schema)
+    return work.sortWithinPartitions(*work.columns).mapInArrow(run, schema)

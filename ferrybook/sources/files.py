@@ -20,15 +20,11 @@ from ferrybook.functions.text import empty_to_null
 from ferrybook.functions.times import to_utc
 from ferrybook.operators.joins import attach
 from ferrybook.operators.running import OrderedGroups, highest_before, total_before
-from ferrybook.session import configure, materialize
+from ferrybook.session import configure, materialize, tunable
 from ferrybook.sources.dataset import SCHEMAS
 
 FILE_COLUMNS = ("object_key", "modified_at")
 
-# Delimited files up to this size are cut into records in one piece; larger ones are read in parallel splits.
-WHOLE_FILE_BYTES_SETTING = "spark.ferrybook.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
-
 
 @dataclass(frozen=True)
 class FileTable:
@@ -134,7 +130,7 @@ def open_files(spark: SparkSession, location: str, prefix: str = "", pattern: st
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return FileTable(spark.createDataFrame([], SCHEMAS["landed_files"]))
-    return FileFolder(whole_files, lines, int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))))
+    return FileFolder(whole_files, lines, tunable(spark, "wholeFileBytes"))
 
 
 def _scan(spark: SparkSession, folder: str, prefix: str, whole: bool) -> DataFrame:

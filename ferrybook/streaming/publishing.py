@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ferrybook.plans.marketing.publish import upsert_contacts
 from ferrybook.service import Transport
+from ferrybook.session import materialize
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sinks.table import Table
 from ferrybook.streaming.slices import process_first_arrivals
@@ -22,7 +23,7 @@ def publish_stream(
 
     def handle(rows: DataFrame, slice_no: int) -> None:
         log = OutcomeLog(outcomes, f"slice {slice_no}", resend_failures=False)
-        upsert_contacts(rows, keys, send, log, consecutive=False)
+        upsert_contacts(materialize(rows), keys, send, log, consecutive=False)
 
     process_first_arrivals(updates, checkpoint, handle)
     if not outcomes.exists():

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 import tests
 from ferrybook import Warehouse, build_session
-from ferrybook.operators.running import HOT_KEY_ROWS_SETTING
 from tests.support import Frame, make_frame
 
 
@@ -49,6 +48,6 @@ def warehouse(spark: SparkSession) -> Warehouse:
 def any_key_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test once as it is, and once with every key of more than three rows treated as hot."""
     if request.param == "sliced keys":
-        spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
+        spark.conf.set("spark.ferrybook.hotKeyRows", "3")
     yield
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    spark.conf.unset("spark.ferrybook.hotKeyRows")

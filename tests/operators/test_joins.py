@@ -35,7 +35,7 @@ def test_a_hot_key_is_split_even_against_an_aggregate(like_a_cluster, join):
 
 @pytest.mark.parametrize(("width", "broadcast"), [(1, True), (1000, False)])
 def test_only_rows_of_a_measured_small_size_are_broadcast(like_a_cluster, width, broadcast):
-    like_a_cluster.conf.set(joins.BROADCAST_BYTES_SETTING, "5000")
+    like_a_cluster.conf.set("spark.ferrybook.broadcastBytes", "5000")
     rows = like_a_cluster.range(10).select(F.repeat(F.col("id").cast("string"), width).alias("key"))
     measured, count = joins.broadcast_if_small(rows)
     assert count == 10

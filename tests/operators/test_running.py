@@ -43,7 +43,7 @@ def test_running_functions_equal_a_loop(frame):
 
 def test_a_hot_key_is_spread_over_several_tasks(spark):
     session = spark.newSession()
-    session.conf.set(running.HOT_KEY_ROWS_SETTING, "1000")
+    session.conf.set("spark.ferrybook.hotKeyRows", "1000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(30_000).withColumn("key", F.expr("IF(id % 3 = 0, -1, id)"))
     numbered = OrderedGroups.of(rows, ["key"], ["id"]).with_running(before=running.rows_before()).rows

@@ -1,8 +1,11 @@
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferrybook import OutcomeLog, Response
+from ferrybook.operators.waves import service_waves
 from ferrybook.sinks.delivery import push_each, push_in_order
 from ferrybook.sinks.outcomes import idempotency_key, report_counts
 from tests.support import Recorded, bag, rows_of, values_of
@@ -43,11 +46,12 @@ def test_another_run_in_the_same_table_sends_again(frame, log, tmp_path):
     assert len(send.requests()) == 4
 
 
-def test_outcomes_of_finished_tasks_outlive_a_lost_worker(spark, frame, log, warehouse, tmp_path):
+def test_outcomes_of_finished_tasks_outlive_a_lost_worker(frame, log, warehouse, tmp_path):
     requests, stored = requests_for(frame, a=30), f"{warehouse.folder.removeprefix('file:')}/tables/outcomes"
 
     def dies_once_another_task_has_finished(request):
-        while request.path == "a1":
+        deadline = time.monotonic() + 60
+        while request.path == "a1" and time.monotonic() < deadline:
             if any(name.startswith("part-") for name in os.listdir(stored)):
                 os._exit(1)
         return Response(200)
@@ -61,8 +65,8 @@ def test_outcomes_of_finished_tasks_outlive_a_lost_worker(spark, frame, log, war
     assert recorded and recorded.isdisjoint(request.path for request in send.requests())
 
 
-@pytest.mark.parametrize("steps_per_wave", [100, 3])
-def test_steps_go_in_order_stop_at_a_refusal_and_resume_there(frame, log, tmp_path, steps_per_wave):
+@pytest.mark.parametrize("steps_per_pass", [100, 3])
+def test_steps_go_in_order_stop_at_a_refusal_and_resume_there(frame, log, tmp_path, steps_per_pass):
     requests = requests_for(frame, a=7, b=5, c=1)
 
     def deliver(*refused):
@@ -71,7 +75,7 @@ def test_steps_go_in_order_stop_at_a_refusal_and_resume_there(frame, log, tmp_pa
                 sent.write(request.path[1:])
             return refusing(*refused)(request)
 
-        outcomes = push_in_order(requests, "account", "step", send, log, steps_per_wave=steps_per_wave)
+        outcomes = push_in_order(requests, "account", "step", send, log, steps_per_pass=steps_per_pass)
         return values_of(outcomes.orderBy("account", "step"), "status")
 
     assert deliver("a2") == ["ok", "failed", *["skipped"] * 5, *["ok"] * 6]
@@ -79,6 +83,15 @@ def test_steps_go_in_order_stop_at_a_refusal_and_resume_there(frame, log, tmp_pa
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a": "12234567", "b": "12345", "c": "1"}
 
 
+def test_a_limited_service_gets_its_rows_in_waves_of_few_short_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.ferrybook.serviceTasks", "2")
+    session.conf.set("spark.ferrybook.rowsPerServiceTask", "10")
+    waves = list(service_waves(session.range(60).withColumn("key", F.col("id") % 20), ["key"]))
+    assert [wave.rdd.getNumPartitions() for wave in waves] == [2, 2, 2]
+    assert sorted(row for wave in waves for row in wave.groupBy("key").count().collect()) == [(k, 3) for k in range(20)]
+
+
 def test_idempotency_keys_tell_shifted_and_null_parts_apart(frame):
     rows = frame("a string, b string", ("1", "23"), ("12", "3"), (None, "x"), ("x", None), ("", "x"), ("null", "x"))
     assert len(set(values_of(rows, idempotency_key("a", "b")))) == 6

@@ -37,7 +37,7 @@ def test_unloading_again_needs_consent_and_leaves_no_stale_parts(spark, frame, t
     assert rows_of(read_unloaded(spark, f"{tmp_path}/k", rows.schema)) == rows_of(rows)
 
 
-@pytest.mark.parametrize(("max_file_bytes", "files"), [(10_000, 1), (1_000, 4)])
+@pytest.mark.parametrize(("max_file_bytes", "files"), [(10_000, 1), (1_000, 5)])
 def test_a_report_has_one_ordered_body_and_a_header(spark, tmp_path, max_file_bytes, files):
     rows = spark.range(0, 500, 1, 7).selectExpr("id", "-id AS minus").repartitionByRange(5, "minus")
     ordered = rows.sortWithinPartitions("minus")

@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
@@ -13,6 +14,8 @@ from tests.support import assert_matches_sql
 
 AREAS = [f"ferrybook.plans.{area.name}" for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
 
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 SETTINGS = {
     "sf0.01": {},
     # The smallest tables take the routes of huge ones, in a session whose zone is not UTC.
@@ -41,7 +44,9 @@ def comparisons(request, spark, data_root) -> Iterator[dict[str, Future]]:
         session = spark.newSession()
         for name, value in SETTINGS[scale].items():
             session.conf.set(name, value)
-        assert_matches_sql(query(session, str(data_root / scale)), sql, data_root / scale)
+        result = query(session, str(data_root / scale))
+        assert_matches_sql(result, sql, data_root / scale)
+        assert not UNSCALABLE.findall(result._jdf.queryExecution().executedPlan().toString())
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
