@@ -62,7 +62,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was built elsewhere. Settings that its owner has made are left as they are."""
     if spark not in _configured:
-        for name, value in RUNTIME_SETTINGS.items():
+        defaults = dict(RUNTIME_SETTINGS)
+        if is_local(spark):
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        for name, value in defaults.items():
             spark.conf.set(name, spark.conf.get(name, value))
         # The few helpers that run in Python workers travel with their tasks, so executors need no install.
         cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -70,12 +73,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ferrybook-")
     if context.getCheckpointDir() is None:

@@ -5,8 +5,9 @@ per row in an ``OutcomeLog`` and returns the stored outcomes. The rows are count
 sent, so materialize them if they are costly.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice, tee
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -144,12 +145,18 @@ def _with_outcomes(rows: DataFrame, columns: Sequence[str], work: Work) -> DataF
     columns = list(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leading, trailing = tee(batches)
-        outcomes = work(row for batch in leading for row in arrow_rows(batch.select(columns)))
-        for batch in trailing:
-            finished = list(islice(outcomes, batch.num_rows))
-            for place, name in enumerate(Outcome._fields):
-                batch = batch.append_column(name, pa.array([each[place] for each in finished], pa.string()))
+        unanswered: deque[pa.RecordBatch] = deque()
+
+        def values() -> Iterator[tuple]:
+            for batch in filter(len, batches):
+                unanswered.append(batch)
+                yield from arrow_rows(batch.select(columns))
+
+        outcomes = work(values())
+        for first in outcomes:
+            batch = unanswered.popleft()
+            for name, column in zip(Outcome._fields, zip(first, *islice(outcomes, len(batch) - 1))):
+                batch = batch.append_column(name, pa.array(column, pa.string()))
             yield batch
 
     added = [StructField(name, StringType()) for name in Outcome._fields]

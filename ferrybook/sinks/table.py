@@ -8,13 +8,16 @@ publishing. A table has one writer at a time.
 import json
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched, chain
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ferrybook.functions.text import empty_to_null
+from ferrybook.operators.fields import conform
 from ferrybook.operators.joins import Key, exclude_keys, keep_keys
 from ferrybook.session import configure
 
@@ -94,15 +97,16 @@ class Table:
             return
         deleting = rows if deleting is None else deleting
         stored, layout = self.read(), self.partition_columns()
-        touched = None
-        if layout:
-            label = F.to_json(F.array(*[F.col(name).cast("string") for name in layout]))
-            losing = keep_keys(stored, deleting, on, match_null)
-            labels = [row[0] for row in losing.select(label).union(rows.select(label)).distinct().collect()]
-            stored = stored.where(label.isin(labels))
-            touched = [dict(zip(layout, json.loads(text))) for text in labels]
-        self._stage(exclude_keys(stored, deleting, on, match_null).unionByName(rows))
-        self._publish(progress, touched)
+        rows = conform(rows, stored.schema, strict=True)
+        if not layout:
+            self.replace(exclude_keys(stored, deleting, on, match_null).union(rows), progress)
+            return
+        label = F.to_json(F.array(*[empty_to_null(F.col(name).cast("string")) for name in layout]))
+        touched = _distinct_values(keep_keys(stored, deleting, on, match_null).union(rows), label)
+        self._stage(exclude_keys(stored.where(label.isin(touched)), deleting, on, match_null).union(rows))
+        self.spark.catalog.refreshTable(self._staging)
+        emptied = touched - _distinct_values(self.spark.table(self._staging), label)
+        self._publish(progress, [dict(zip(layout, json.loads(text))) for text in emptied])
 
     def append(self, rows: DataFrame, commit_each_task: bool = False) -> None:
         """Add rows. They appear when the whole job has succeeded, or else task by task if so asked.
@@ -112,7 +116,7 @@ class Table:
         self.create(rows.schema)
         description = self._describe(self.name)
         rows = _arranged(rows, description)
-        if description.get("partition_columns") or description.get("num_buckets"):
+        if description["provider"] != "parquet" or {"partition_columns", "num_buckets"} & description.keys():
             rows.write.insertInto(self.name)
             return
         commit = {
@@ -120,7 +124,7 @@ class Table:
             # With an attempt folder of its own, this job never commits files that a killed job left behind.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        rows.write.options(**commit).save(description["location"], description["provider"], "append")
+        rows.write.options(**commit).parquet(description["location"], mode="append")
 
     def put_partition(self, rows: DataFrame, partition: Partition) -> None:
         """Make ``rows``, which lack the partition columns, one partition. A new one appears only when complete."""
@@ -132,7 +136,8 @@ class Table:
 
     def partitions(self) -> list[dict[str, str | None]]:
         """The partitions that the catalog lists, with their values as text."""
-        return self._partitions(self.name) if self.exists() else []
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
+        return [dict(map(_partition_value, path.split("/"))) for (path,) in listed]
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Drop partitions with their rows. The rows go first, so after a stop the rest is still listed."""
@@ -152,12 +157,13 @@ class Table:
         rows.sparkSession.catalog.refreshTable(self._staging)
         _arranged(rows, self._describe(self._staging)).write.insertInto(self._staging)
 
-    def _publish(self, progress: int | None, touched: list[Partition] | None = None) -> None:
-        """Mark the staged rows as the whole table, or as the ``touched`` partitions, and move them in."""
-        marks = {_READY: "true", _PROGRESS: str(self.progress() if progress is None else progress)}
-        if touched is not None:
-            staged = {tuple(partition.values()) for partition in self._partitions(self._staging)}
-            marks[_EMPTIED] = json.dumps([each for each in touched if tuple(each.values()) not in staged])
+    def _publish(self, progress: int | None, emptied: list[Partition] | None = None) -> None:
+        """Mark the staged rows as ready and move them in. With ``emptied``, they replace only their partitions."""
+        marks = {_PROGRESS: "-1", **(self._properties(self.name) if self.exists() else {}), _READY: "true"}
+        if progress is not None:
+            marks[_PROGRESS] = str(progress)
+        if emptied is not None:
+            marks[_EMPTIED] = json.dumps(emptied)
         self._may_be_unpublished = True
         self._set_properties(self._staging, marks)
         self._finish_publishing()
@@ -209,12 +215,9 @@ class Table:
         return self._describe(name).get("table_properties", {})
 
     def _set_properties(self, name: str, properties: Mapping[str, str]) -> None:
-        pairs = ", ".join(f"'{key}' = ?" for key in properties)
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})", args=list(properties.values()))
-
-    def _partitions(self, name: str) -> list[dict[str, str | None]]:
-        paths = [row[0].split("/") for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()]
-        return [dict(map(_partition_value, steps)) for steps in paths]
+        texts = {f"text{place}": text for place, text in enumerate(chain(*properties.items()))}
+        pairs = ", ".join(f":{key} = :{value}" for key, value in batched(texts, 2))
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})", args=texts)
 
 
 def _arranged(rows: DataFrame, description: Mapping[str, Any]) -> DataFrame:
@@ -224,6 +227,11 @@ def _arranged(rows: DataFrame, description: Mapping[str, Any]) -> DataFrame:
     return rows.hint("rebalance", *layout) if layout else rows
 
 
+def _distinct_values(rows: DataFrame, partition_label: Column) -> set[str]:
+    """One value per partition, which is no more than the catalog itself lists."""
+    return {row[0] for row in rows.select(partition_label).distinct().collect()}
+
+
 def _partition_clause(partition: Partition) -> str:
     return f"PARTITION ({', '.join(f'{name} = :{name}' for name in partition)})"
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferrybook.session import is_local
+
 URL_SETTING = "spark.ferrybook.jdbcUrl"
 
 
@@ -29,7 +31,7 @@ def scratch_database(spark: SparkSession) -> tuple[Database, str]:
     embedded Derby, which needs no server but is seen only by its own process.
     """
     url = spark.conf.get(URL_SETTING, None)
-    if url is None and not spark.sparkContext.master.startswith("local"):
+    if url is None and not is_local(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     return Database(url or "jdbc:derby:memory:ferrybook;create=true"), f"ferrybook_{uuid.uuid4().hex[:12]}"
 

@@ -14,14 +14,14 @@ def readable(frame, text_format, texts):
 
 def test_json_must_be_well_formed_to_its_end(frame):
     assert all(readable(frame, JsonFormat(), ["{}", " [1]\n", "null", '{"a": 1, "a": 2}']))
-    # These texts are corrupted on purpose.
+    # These corrupted texts are made up for the test.
     broken = [None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "{}]", "1, 2", "{'a': 1}", "[1,]", "[NaN]", "<html/>"]
     assert not any(readable(frame, JsonFormat(), broken))
 
 
 def test_xml_must_be_well_formed_to_its_end(frame):
     assert all(readable(frame, XML, ["<q/>", '<?xml version="1.0"?>\n<q a="1"><done/></q>\n', "<html>Oops</html>"]))
-    # These texts are corrupted on purpose.
+    # These corrupted texts are made up for the test.
     broken = [None, "", "{}", "<q><done>", "<q></q", "<q></q>x", "<q></q><q></q>", "<q><a></b></q>", "<q>a&b</q>"]
     assert not any(readable(frame, XML, broken))
 

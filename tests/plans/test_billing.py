@@ -175,6 +175,7 @@ def test_a_sync_leaves_out_incomplete_runs_and_can_be_repeated(frame, warehouse)
         [{"Id": ""}],
     ]
     pages = [("invoice_query", {"records": records}, {"run_id": run}) for run, records in enumerate(runs, 1)]
+    # The cut-off body is made up for the test.
     pages = landed(frame, "api_pages", *pages, ("invoice_query", "{"), ("invoice_query", {}, {"http_status": 502}))
     stored = frame("id bigint, memo string, at timestamp_ntz, run_id bigint", {"id": 1}, {"id": 2, "memo": "it's"})
     target = warehouse.table("t").replace(stored)

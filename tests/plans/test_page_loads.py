@@ -142,6 +142,7 @@ def test_questions_that_were_removed_leave_the_catalog(frame, warehouse):
 
 
 def test_an_empty_pull_is_a_departure_but_a_failed_one_is_not(frame):
+    # The unreadable body is made up for the test.
     bodies = [{"contacts": [{"vid": 7}, {"vid": 7}, {}]}, "cut off", {"contacts": []}, {"contacts": [{"vid": 7}]}]
     pages = [("list_contacts", body, {"run_id": run, "request_key": "l"}) for run, body in enumerate(bodies, 1)]
     changes = membership_changes(landed(frame, "api_pages", *pages))

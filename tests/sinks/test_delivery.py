@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrybook import OutcomeLog, Response
+from ferrybook.operators.ordering import assign_batches
 from ferrybook.operators.waves import service_waves
-from ferrybook.sinks.delivery import push_each, push_in_order
-from ferrybook.sinks.outcomes import idempotency_key, report_counts
+from ferrybook.sinks.delivery import push_batches, push_each, push_in_order
+from ferrybook.sinks.outcomes import Outcome, idempotency_key, report_counts
 from tests.support import Recorded, bag, rows_of, values_of
 
 REQUESTS = "account string, step int, method string, path string, body string, idempotency_key string"
@@ -83,6 +84,20 @@ def test_steps_go_in_order_stop_at_a_refusal_and_resume_there(frame, log, tmp_pa
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a": "12234567", "b": "12345", "c": "1"}
 
 
+def test_outcomes_stay_with_their_rows_when_batches_straddle_arrow_transfers(spark, log):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    rows = assign_batches(session.range(95), ["id"], 10).withColumn("idempotency_key", idempotency_key("id"))
+
+    def echo(batch):
+        return [Outcome(f"batch of {len(batch)}", "ok", str(number)) for (number,) in batch]
+
+    outcomes = push_batches(rows, ["id"], 10, ["id"], echo, log)
+    assert rows_of(outcomes.where("error = string(id)").groupBy("route").count()) == bag(
+        ("batch of 10", 90), ("batch of 5", 5)
+    )
+
+
 def test_a_limited_service_gets_its_rows_in_waves_of_few_short_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.ferrybook.serviceTasks", "2")

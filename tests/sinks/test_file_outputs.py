@@ -12,6 +12,7 @@ from ferrybook.sinks.named_files import write_named_files
 from ferrybook.sinks.unload import TextFormat, read_unloaded, unload, unload_with_header
 from tests.support import at, bag, rows_of
 
+# Garbled text, made up for the test from the characters that file formats treat specially.
 TRICKY = ["", "\ufeff", "|", ",", '"', "\\", "N", "n", "134", "NULL", "\r", "\n", " ", "\t", "#", "\0", "🌿", "\u2028"]
 TEXTS = [None, *dict.fromkeys("".join(parts) for parts in product(TRICKY, repeat=3))]
 

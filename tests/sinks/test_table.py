@@ -91,11 +91,25 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, frame):
     assert sorted(each["part"] for each in table.partitions()) == ["busy", "calm", "fresh"]
 
 
+def test_empty_text_joins_the_null_partition_without_displacing_its_rows(warehouse, frame):
+    table = warehouse.table("t").create(PARTED, ["part"]).replace(frame(PARTED, (1, "a", None)))
+    table.merge(frame(PARTED, (2, "b", "")), ["k"])
+    assert rows_of(table.read()) == bag((1, "a", None), (2, "b", None))
+
+
+def test_a_rewritten_table_keeps_its_properties(spark, warehouse, frame):
+    table = warehouse.table("t").replace(frame(PAIRS), progress=7)
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('team' = 'billing')")
+    table.replace(frame(PAIRS, (1, "a")))
+    assert table.progress() == 7 and ("team", "billing") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
+
+
 def test_an_external_table_keeps_its_location(spark, warehouse, frame):
-    table, location = warehouse.table("t"), warehouse.path("elsewhere")
+    table, location = warehouse.table("t"), warehouse.path("some where%20else")
     frame(PAIRS, (1, "a"), (2, "b")).write.option("path", location).saveAsTable(table.name)
     loads.upsert(table, frame(PAIRS, (2, "c")), ["k"])
-    assert rows_of(spark.read.parquet(location)) == bag((1, "a"), (2, "c"))
+    table.append(frame(PAIRS, (3, "d")))
+    assert rows_of(spark.read.parquet(location)) == bag((1, "a"), (2, "c"), (3, "d"))
 
 
 def test_appending_new_rows_twice_stores_them_once(warehouse, frame):

@@ -21,6 +21,7 @@ def chained_service(down=()):
     def answer(request):
         scan, locator = request.params["scan"], request.params["queryLocator"]
         body = json.dumps({"queryLocator": CHAINS[scan][locator]})
+        # The cut-off body is made up for the test.
         return Response(200, body[:-1] if (scan, locator) in down else body)
 
     return answer

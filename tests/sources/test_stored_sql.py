@@ -3,6 +3,7 @@ import pytest
 from ferrybook.sources.stored_sql import ScriptError, StoredQuery, run_script
 from tests.support import bag, rows_of
 
+# An injection attempt, made up for the test.
 HOSTILE = "x'; DROP TABLE t; -- :other"
 
 

@@ -64,6 +64,7 @@ def test_resources_go_by_their_own_update_time_and_bad_pages_are_quarantined(fra
     def page(page_id, updated_at):
         return "prospects", {"data": [{"id": 1, "attributes": {"updatedAt": updated_at}}]}, {"page_id": page_id}
 
+    # The cut-off body is made up for the test.
     stream = stream_of(
         landed(frame, "api_pages", page(5, "2024-01-01T10:00:00Z")),
         landed(frame, "api_pages", page(6, "2024-01-01T11:00:00+05:00"), page(7, "soon"), ("prospects", "{")),
