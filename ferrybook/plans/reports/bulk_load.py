@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,12 +65,34 @@ def copy_into(
         return False
     schema = table.read().drop(LOAD_COLUMN).schema
     parsed = line_format.parse(files, schema)
-    writes = [(table.sibling("set_aside"), set_aside(parsed)), (table, parsed.where("fault IS NULL"))]
-    if table.partition_columns() == [LOAD_COLUMN]:
-        load_no = 1 + max((int(partition[LOAD_COLUMN]) for partition in table.partitions()), default=0)
-        for target, rows in writes:
-            target.put_partition(rows, {LOAD_COLUMN: load_no})
-    else:
-        for target, rows in writes:
-            target.append(rows)
+    load_no = _next_load(table)
+    _add(table.sibling("set_aside"), set_aside(parsed), load_no)
+    _add(table, parsed.where("fault IS NULL"), load_no)
+    return True
+
+
+def copy_formatted(table: Table, path: str, format_name: str, **options: str) -> bool:
+    """Like ``copy_into``, for a path or glob in any format that Spark reads. A misfit fails the whole load."""
+    reader = table.spark.read.schema(table.read().drop(LOAD_COLUMN).schema).option("mode", "FAILFAST")
+    try:
+        rows = reader.load(path, format_name, **options)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.warning("No file at %s; %s is unchanged", path, table.name)
+        return False
+    _add(table, rows, _next_load(table))
     return True
+
+
+def _next_load(table: Table) -> int | None:
+    if table.partition_columns() != [LOAD_COLUMN]:
+        return None
+    return 1 + max((int(partition[LOAD_COLUMN]) for partition in table.partitions()), default=0)
+
+
+def _add(table: Table, rows: DataFrame, load_no: int | None) -> None:
+    if load_no is None:
+        table.append(rows)
+    else:
+        table.put_partition(rows, {LOAD_COLUMN: load_no})

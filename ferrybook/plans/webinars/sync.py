@@ -1,17 +1,18 @@
 """Loading webinars with their sessions, registrants and attendees into four keyed tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ferrybook.functions.documents import field, item_count
 from ferrybook.functions.text import INTACT, TextProfile, clean_text
 from ferrybook.functions.times import Instant, in_range
-from ferrybook.operators.fields import union_by_name
+from ferrybook.operators.fields import map_columns, union_by_name
 from ferrybook.operators.joins import keep_keys
 from ferrybook.session import concurrently
 from ferrybook.sinks.loads import append_new, upsert_batches
@@ -55,6 +56,10 @@ class Entity:
     def screen(self, pages: DataFrame) -> Screened:
         return self.endpoint.screen(pages, lambda rows: rows.withColumns(self.values()), self.fault())
 
+    def cleaned(self, records: DataFrame, profile: TextProfile) -> DataFrame:
+        """Screened records as the table stores them."""
+        return map_columns(records.select(*self.columns, "run_id"), StringType, partial(clean_text, profile=profile))
+
 
 ENTITIES = {
     "webinar": Entity(
@@ -115,12 +120,20 @@ ENTITIES = {
 
 
 def sync_webinar_tables(
-    pages: DataFrame, start: Instant, end: Instant, warehouse: Warehouse, profile: TextProfile = INTACT
+    pages: DataFrame,
+    start: Instant,
+    end: Instant,
+    warehouse: Warehouse,
+    profile: TextProfile = INTACT,
+    keys: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, int]:
     """Upsert the webinars that start in ``[start, end)``, with their children, run after run.
 
     The tables are named as in ``ENTITIES``. Bad pages, error objects and skipped records go to
     ``webinar_rejects``. Returns the number of records loaded per table.
+
+    Attendees are keyed by registrant alone, so a later run drops a person's other sessions. To keep
+    those, override the table's key: ``keys={"attendee": ["registrantkey", "sessionkey"]}``.
     """
     spark = warehouse.spark
     screened = concurrently(spark, *[partial(entity.screen, pages) for entity in ENTITIES.values()])
@@ -135,9 +148,14 @@ def sync_webinar_tables(
         "attendee": _requested_for(attendees, sessions, request_key="webinarkey", session_key="sessionkey"),
     }
     rejects = union_by_name(each.rejects for each in screened)
+
+    def load(name: str) -> int:
+        rows, key = ENTITIES[name].cleaned(batches[name], profile), (keys or {}).get(name, [ENTITIES[name].key])
+        return upsert_batches(warehouse.table(name), rows, key, "run_id")
+
     *counts, _ = concurrently(
         spark,
-        *[partial(_load, warehouse.table(name), ENTITIES[name], rows, profile) for name, rows in batches.items()],
+        *[partial(load, name) for name in batches],
         partial(append_new, warehouse.table("webinar_rejects"), rejects, REJECT_KEY),
     )
     loaded = dict(zip(batches, counts))
@@ -166,11 +184,3 @@ def _requested_for(children: DataFrame, parents: DataFrame, **links: str) -> Dat
     """The children whose page was requested, in the same run, under the keys of one of the parents."""
     requested = parents.select("run_id", *[F.col(key).alias(request) for request, key in links.items()])
     return keep_keys(children, requested, ["run_id", *links])
-
-
-def _load(target: Table, entity: Entity, records: DataFrame, profile: TextProfile) -> int:
-    columns = [
-        clean_text(F.col(name), profile).alias(name) if type_name == TEXT else name
-        for name, (_, type_name) in entity.columns.items()
-    ]
-    return upsert_batches(target, records.select(*columns, "run_id"), [entity.key], "run_id")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,8 +19,9 @@ _FILES_PER_TRANSFER = 1_000
 
 
 def file_system(folder: str) -> tuple[FileSystem, str]:
-    """The file system and path by which a Python worker reaches a folder that is named as for Spark."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+    """The file system and path by which Python reaches a folder that is named as for Spark."""
+    uri = folder if urlparse(folder).scheme else f"file:{posixpath.abspath(folder)}"
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
 
 
 def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Parquet tables in Spark's catalog, changed through a staging table.
 
-New content is written in full to ``<name>__staging``, marked as ready and only then published. A
-failure before the mark leaves the table as it was; after it, the next use of the table finishes the
-publishing. A table has one writer at a time.
+New content is written in full to a new folder, as ``<name>__staging``, and marked as ready. The table,
+or each partition concerned, is then pointed at that folder, so no file is moved and readers are never
+cut off. A failure before the mark leaves the table as it was; after it, the next use of the table
+finishes the publishing. Superseded folders are left in place. A table has one writer at a time.
 """
 
 import json
+import posixpath
 import secrets
+import time
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched, chain
 from typing import Any
 from urllib.parse import unquote
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,12 +23,13 @@ from ferrybook.functions.text import empty_to_null
 from ferrybook.operators.fields import conform
 from ferrybook.operators.joins import Key, exclude_keys, keep_keys
 from ferrybook.session import configure
+from ferrybook.sinks.named_files import file_system
 
 Partition = Mapping[str, Any]
 
+_VERSIONS = "__versions"
 _READY = "ferrybook.ready"
 _PROGRESS = "ferrybook.progress"
-_EMPTIED = "ferrybook.emptied"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,7 +40,6 @@ class Table:
         self.spark = configure(spark)
         self.name = name
         self._staging = f"{name}__staging"
-        self._retired = f"{name}__retired"
         self._may_be_unpublished = True
 
     def __repr__(self) -> str:
@@ -51,32 +54,40 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        """The current rows. The frame is valid until the table is next rewritten."""
+        """The current rows. A later ``replace`` or ``merge`` needs a new read."""
         self._finish_publishing()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self._fresh(self.name)
 
     def progress(self) -> int:
-        """The number that the last ``replace`` or ``merge`` published together with its rows; -1 without one."""
-        return int(self._properties(self.name).get(_PROGRESS, -1)) if self.exists() else -1
+        """The number last published together with the rows of a ``replace`` or ``merge``; -1 without one."""
+        properties = self._describe(self.name).get("table_properties", {}) if self.exists() else {}
+        return int(properties.get(_PROGRESS, -1))
 
     def mark_progress(self, progress: int) -> None:
         """Set ``progress`` for a step that changed no row."""
-        self._set_properties(self.name, {_PROGRESS: str(progress)})
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PROGRESS}' = '{progress:d}')")
 
     def partition_columns(self) -> list[str]:
         return self._describe(self.name).get("partition_columns", [])
 
+    def partitions(self) -> list[dict[str, str | None]]:
+        """The partitions that the catalog lists, with their values as text."""
+        return list(self._partition_folders(self.name).values()) if self.exists() else []
+
     def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> "Table":
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._define(self.name, schema, partition_by)
+            layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {self.name} {_definition(schema)} {layout}")
         return self
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> "Table":
         """Make ``rows``, which may derive from the table itself, the whole content."""
-        self._stage(rows)
-        self._publish(progress)
+        emptied = []
+        if "partition_columns" in self._stage(rows):
+            staged = self._partition_folders(self._staging)
+            emptied = [each for folder, each in self._partition_folders(self.name).items() if folder not in staged]
+        self._publish(progress, emptied)
         return self
 
     def merge(
@@ -93,7 +104,7 @@ class Table:
         are read more than once, so materialize them if they are costly.
         """
         if not self.exists():
-            self.replace(rows, progress=progress)
+            self.replace(rows, progress)
             return
         deleting = rows if deleting is None else deleting
         stored, layout = self.read(), self.partition_columns()
@@ -104,8 +115,7 @@ class Table:
         label = F.to_json(F.array(*[empty_to_null(F.col(name).cast("string")) for name in layout]))
         touched = _distinct_values(keep_keys(stored, deleting, on, match_null).union(rows), label)
         self._stage(exclude_keys(stored.where(label.isin(touched)), deleting, on, match_null).union(rows))
-        self.spark.catalog.refreshTable(self._staging)
-        emptied = touched - _distinct_values(self.spark.table(self._staging), label)
+        emptied = touched - _distinct_values(self._fresh(self._staging), label)
         self._publish(progress, [dict(zip(layout, json.loads(text))) for text in emptied])
 
     def append(self, rows: DataFrame, commit_each_task: bool = False) -> None:
@@ -134,90 +144,93 @@ class Table:
         statement = f"INSERT OVERWRITE TABLE {self.name} {_partition_clause(partition)} SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, args=dict(partition), rows=rows)
 
-    def partitions(self) -> list[dict[str, str | None]]:
-        """The partitions that the catalog lists, with their values as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
-        return [dict(map(_partition_value, path.split("/"))) for (path,) in listed]
-
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Drop partitions with their rows. The rows go first, so after a stop the rest is still listed."""
         for partition in partitions:
-            clause = _partition_clause(partition)
-            self.spark.sql(f"TRUNCATE TABLE {self.name} {clause}", args=dict(partition))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {clause}", args=dict(partition))
-
-    def _stage(self, rows: DataFrame) -> None:
-        exists = self.exists()
+            self.spark.sql(f"TRUNCATE TABLE {self.name} {_partition_clause(partition)}", args=dict(partition))
+            self._alter(f"DROP {_partition_clause(partition)}", partition)
+
+    def superseded_folders(self) -> list[str]:
+        """The paths of the folders whose files the table no longer uses, for its owner to expire."""
+        in_use = {posixpath.dirname(unquote(uri)) for uri in self.read().inputFiles()}
+        system, home = file_system(self._home())
+        selectors = [FileSelector(root, allow_not_found=True, recursive=True) for root in (home, home + _VERSIONS)]
+        files = (info.path for selector in selectors for info in system.get_file_info(selector) if info.is_file)
+        with_data = {posixpath.dirname(path) for path in files if posixpath.basename(path)[0] not in "._"}
+        return sorted(with_data - {file_system(folder)[1] for folder in in_use})
+
+    def _stage(self, rows: DataFrame) -> dict[str, Any]:
+        """Write rows to a new folder, and describe the staging table. It is external, so it owns no files."""
+        definition = f"LIKE {self.name}" if self.exists() else _definition(rows.schema)
+        folder = f"{self._home()}{_VERSIONS}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{secrets.token_hex(4)}"
         if self.spark.catalog.tableExists(self._staging):
             self.spark.sql(f"DROP TABLE {self._staging}")
-        if exists:
-            self.spark.sql(f"CREATE TABLE {self._staging} LIKE {self.name}")
-        else:
-            self._define(self._staging, rows.schema)
+        self.spark.sql(f"CREATE TABLE {self._staging} {definition} LOCATION :folder", args={"folder": folder})
+        description = self._describe(self._staging)
         rows.sparkSession.catalog.refreshTable(self._staging)
-        _arranged(rows, self._describe(self._staging)).write.insertInto(self._staging)
+        _arranged(rows, description).write.insertInto(self._staging)
+        return description
 
-    def _publish(self, progress: int | None, emptied: list[Partition] | None = None) -> None:
-        """Mark the staged rows as ready and move them in. With ``emptied``, they replace only their partitions."""
-        marks = {_PROGRESS: "-1", **(self._properties(self.name) if self.exists() else {}), _READY: "true"}
-        if progress is not None:
-            marks[_PROGRESS] = str(progress)
-        if emptied is not None:
-            marks[_EMPTIED] = json.dumps(emptied)
+    def _publish(self, progress: int | None, emptied: list[Partition]) -> None:
         self._may_be_unpublished = True
-        self._set_properties(self._staging, marks)
+        mark = json.dumps({"progress": progress, "emptied": emptied})
+        self.spark.sql(f"ALTER TABLE {self._staging} SET TBLPROPERTIES ('{_READY}' = :mark)", args={"mark": mark})
         self._finish_publishing()
 
     def _finish_publishing(self) -> None:
-        if not self._may_be_unpublished:
-            return
-        catalog = self.spark.catalog
-        marks = self._properties(self._staging) if catalog.tableExists(self._staging) else {}
-        if _READY in marks:
-            if not catalog.tableExists(self.name):
-                self._rename_staging()
-            elif self._has_fixed_paths():
-                self._overwrite_from_staging(marks)
-            else:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._retired}")
-                self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._retired}")
-                self._rename_staging()
+        if self._may_be_unpublished and self.spark.catalog.tableExists(self._staging):
+            staged = self._describe(self._staging)
+            if mark := staged.get("table_properties", {}).get(_READY):
+                self._switch_to(staged, **json.loads(mark))
+                self.spark.sql(f"DROP TABLE {self._staging}")
         self._may_be_unpublished = False
 
-    def _has_fixed_paths(self) -> bool:
-        """Whether the catalog records locations, of the table or its partitions, that a rename would break."""
-        description = self._describe(self.name)
-        return description["type"] != "MANAGED" or "partition_columns" in description
-
-    def _rename_staging(self) -> None:
-        self.spark.sql(f"ALTER TABLE {self._staging} RENAME TO {self.name}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._retired}")
-
-    def _overwrite_from_staging(self, marks: Mapping[str, str]) -> None:
-        writer = self.spark.newSession()
-        writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if _EMPTIED in marks else "static")
-        writer.catalog.setCurrentDatabase(self.spark.catalog.currentDatabase())
-        writer.table(self._staging).write.insertInto(self.name, overwrite=True)
-        for partition in json.loads(marks.get(_EMPTIED, "[]")):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition_clause(partition)}", partition)
-        self.mark_progress(int(marks[_PROGRESS]))
-        self.spark.sql(f"DROP TABLE {self._staging}")
-
-    def _define(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
+    def _switch_to(self, staged: Mapping[str, Any], progress: int | None, emptied: list[Partition]) -> None:
+        """Point the table at the staged files. Every step can be repeated."""
+        folder = staged["location"]
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"CREATE TABLE {self.name} LIKE {self._staging} LOCATION :folder", args={"folder": folder})
+        elif "partition_columns" not in staged:
+            self._alter("SET LOCATION :_folder", {"_folder": folder})
+        else:
+            for subfolder, partition in self._partition_folders(self._staging).items():
+                self._point(partition, f"{folder}/{subfolder}")
+            for partition in emptied:
+                self._point(partition, f"{folder}/_emptied")
+                self._alter(f"DROP {_partition_clause(partition)}", partition)
+        if progress is not None:
+            self.mark_progress(progress)
+
+    def _point(self, partition: Partition, folder: str) -> None:
+        clause, values = _partition_clause(partition), {**partition, "_folder": folder}
+        self._alter(f"ADD IF NOT EXISTS {clause} LOCATION :_folder", values)
+        self._alter(f"{clause} SET LOCATION :_folder", values)
+
+    def _alter(self, change: str, values: Mapping[str, Any]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}", args=dict(values))
+
+    def _home(self) -> str:
+        """The table's original folder, beside which its later versions lie."""
+        if self.exists():
+            return self._describe(self.name)["location"].partition(f"{_VERSIONS}/")[0]
+        database, _, name = self.name.rpartition(".")
+        catalog = self.spark.catalog
+        return f"{catalog.getDatabase(database or catalog.currentDatabase()).locationUri}/{name}"
+
+    def _fresh(self, name: str) -> DataFrame:
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def _describe(self, name: str) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
 
-    def _properties(self, name: str) -> dict[str, str]:
-        return self._describe(name).get("table_properties", {})
+    def _partition_folders(self, name: str) -> dict[str, dict[str, str | None]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        return {folder: dict(map(_partition_value, folder.split("/"))) for (folder,) in listed}
+
 
-    def _set_properties(self, name: str, properties: Mapping[str, str]) -> None:
-        texts = {f"text{place}": text for place, text in enumerate(chain(*properties.items()))}
-        pairs = ", ".join(f":{key} = :{value}" for key, value in batched(texts, 2))
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})", args=texts)
+def _definition(schema: StructType | str) -> str:
+    return f"({schema if isinstance(schema, str) else schema.toNullable().toDDL()}) USING parquet"
 
 
 def _arranged(rows: DataFrame, description: Mapping[str, Any]) -> DataFrame:

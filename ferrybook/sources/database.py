@@ -20,7 +20,7 @@ class Database:
     connections: int = 8
 
     def spark_options(self) -> dict[str, str]:
-        defaults = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+        defaults = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         return {**defaults, "numPartitions": str(self.connections), **self.options}
 
 

@@ -7,7 +7,7 @@ from ferrybook import Table
 from ferrybook.plans.contacts.feed import applied_days, replay_days
 from ferrybook.plans.contacts.files import sync_files
 from ferrybook.plans.reports.attachments import assemble_reports
-from ferrybook.plans.reports.bulk_load import USAGE_COLUMNS, copy_into
+from ferrybook.plans.reports.bulk_load import USAGE_COLUMNS, copy_formatted, copy_into
 from ferrybook.plans.scoring.service import score_into_table
 from ferrybook.sources.stored_sql import StoredQuery
 from tests.support import at, bag, rows_of, stopped_at
@@ -47,6 +47,17 @@ def test_a_bulk_load_appends_whole_loads_and_sets_misfits_aside(warehouse, tmp_p
     )
 
 
+def test_other_formats_load_whole_or_not_at_all(warehouse, tmp_path):
+    (tmp_path / "good.json").write_text('[{"n": 1},\n {"other": 2}]')
+    (tmp_path / "misfit.json").write_text('{"n": "many"}')
+    table = warehouse.table("t").create("n int")
+    assert copy_formatted(table, f"{tmp_path}/good.json", "json", multiLine="true")
+    assert not copy_formatted(table, f"{tmp_path}/absent*", "json")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        copy_formatted(table, str(tmp_path), "json", multiLine="true")
+    assert rows_of(table.read()) == bag((1,), (None,))
+
+
 @pytest.mark.usefixtures("any_key_size")
 def test_lines_run_on_across_the_parts_of_a_report(spark, frame, tmp_path):
     texts = {

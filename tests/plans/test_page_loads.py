@@ -81,6 +81,21 @@ def test_a_webinar_sync_stopped_between_tables_ends_in_the_same_tables(webinar_p
     assert warehouse.table("webinar_rejects").read().count() == 3
 
 
+@pytest.mark.parametrize(
+    ("keys", "sessions"), [(None, ["t"]), ({"attendee": ["registrantkey", "sessionkey"]}, ["s", "t"])]
+)
+def test_a_later_run_keeps_earlier_sessions_only_under_a_wider_key(frame, warehouse, keys, sessions):
+    pages = []
+    for run_id, session in enumerate("st"):
+        record = {"webinarKey": "w", "sessionKey": session, "registrantKey": "r"}
+        record |= {"times": [{"startTime": NOON}], "attendance": [{}]}
+        asked = {"run_id": run_id, "request_key": "w", "session_key": session}
+        listing = {"_embedded": {"webinars": [record], "sessionInfoResources": [record]}}
+        pages += [("webinars", listing, asked), ("sessions", listing, asked), ("attendees", [record], asked)]
+    sync_webinar_tables(landed(frame, "webinar_pages", *pages), "2024-01-01", "2025-01-01", warehouse, keys=keys)
+    assert sorted(values_of(warehouse.table("attendee").read(), "sessionkey")) == sessions
+
+
 def test_every_record_is_either_kept_or_quarantined_with_its_text(webinar_pages, warehouse):
     rejects = quarantine(webinar_pages, warehouse.table("kept"), warehouse.table("rejects"))
     assert rows_of(rejects, "page_id", "record_no", "reason", "raw_text") == bag(

@@ -89,6 +89,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, frame):
     assert rows_of(table.read()) == bag(stored[0], stored[3], *batch)
     assert calm_files and calm_files < set(table.read().inputFiles())
     assert sorted(each["part"] for each in table.partitions()) == ["busy", "calm", "fresh"]
+    superseded = sorted(folder.rpartition("=")[2] for folder in table.superseded_folders())
+    assert superseded == ["__HIVE_DEFAULT_PARTITION__", "a%2Fb %27c%27", "busy"]
 
 
 def test_empty_text_joins_the_null_partition_without_displacing_its_rows(warehouse, frame):
@@ -104,12 +106,21 @@ def test_a_rewritten_table_keeps_its_properties(spark, warehouse, frame):
     assert table.progress() == 7 and ("team", "billing") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
 
 
-def test_an_external_table_keeps_its_location(spark, warehouse, frame):
-    table, location = warehouse.table("t"), warehouse.path("some where%20else")
+def test_a_rewrite_leaves_the_former_files_to_their_readers_and_lists_them(spark, warehouse, frame, tmp_path):
+    table, location = warehouse.table("t"), str(tmp_path / "some where%20else")
     frame(PAIRS, (1, "a"), (2, "b")).write.option("path", location).saveAsTable(table.name)
+    former = table.read()
+    assert table.superseded_folders() == []
     loads.upsert(table, frame(PAIRS, (2, "c")), ["k"])
     table.append(frame(PAIRS, (3, "d")))
-    assert rows_of(spark.read.parquet(location)) == bag((1, "a"), (2, "c"), (3, "d"))
+    assert rows_of(table.read()) == bag((1, "a"), (2, "c"), (3, "d"))
+    assert rows_of(former) == bag((1, "a"), (2, "b")) and table.superseded_folders() == [location]
+
+
+def test_replacing_a_partitioned_table_drops_the_partitions_that_are_gone(warehouse, frame):
+    table = warehouse.table("t").create("v string, k int", ["k"]).replace(frame(PAIRS, (1, "a"), (None, "b")))
+    assert rows_of(table.replace(frame(PAIRS, (2, "c"))).read()) == bag(("c", 2))
+    assert table.partitions() == [{"k": "2"}]
 
 
 def test_appending_new_rows_twice_stores_them_once(warehouse, frame):
