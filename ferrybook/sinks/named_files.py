@@ -1,29 +1,22 @@
 """Files with exact names and bytes, which Spark's own writers don't offer."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from ferrybook.operators.batch_apply import arrow_rows, chunks
+from ferrybook.paths import file_system
 from ferrybook.session import configure, materialize
 
 _FILES_PER_TRANSFER = 1_000
 
 
-def file_system(folder: str) -> tuple[FileSystem, str]:
-    """The file system and path by which Python reaches a folder that is named as for Spark."""
-    uri = folder if urlparse(folder).scheme else f"file:{posixpath.abspath(folder)}"
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
-
-
 def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:
     """Join rows of ``file_name``, ``place`` and ``text`` into files under a shared folder.
 

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from ferrybook.functions.text import empty_to_null
 from ferrybook.operators.fields import conform
 from ferrybook.operators.joins import Key, exclude_keys, keep_keys
+from ferrybook.paths import file_system
 from ferrybook.session import configure
-from ferrybook.sinks.named_files import file_system
 
 Partition = Mapping[str, Any]
 
@@ -83,11 +83,13 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> "Table":
         """Make ``rows``, which may derive from the table itself, the whole content."""
-        emptied = []
-        if "partition_columns" in self._stage(rows):
-            staged = self._partition_folders(self._staging)
-            emptied = [each for folder, each in self._partition_folders(self.name).items() if folder not in staged]
-        self._publish(progress, emptied)
+        if not self.exists():
+            self._create_from(rows, progress)
+        elif "partition_columns" in self._stage(rows):
+            stored, staged = self._partition_folders(self.name), self._partition_folders(self._staging)
+            self._publish(progress, emptied=[stored[folder] for folder in stored.keys() - staged.keys()])
+        else:
+            self._publish(progress, emptied=[])
         return self
 
     def merge(
@@ -159,13 +161,19 @@ class Table:
         with_data = {posixpath.dirname(path) for path in files if posixpath.basename(path)[0] not in "._"}
         return sorted(with_data - {file_system(folder)[1] for folder in in_use})
 
+    def _create_from(self, rows: DataFrame, progress: int | None) -> None:
+        """Write the first content, and only then make the table known."""
+        values = {"folder": self._new_folder(), "progress": str(-1 if progress is None else progress)}
+        rows.write.parquet(values["folder"])
+        placement = f"LOCATION :folder TBLPROPERTIES ('{_PROGRESS}' = :progress)"
+        self.spark.sql(f"CREATE TABLE {self.name} {_definition(rows.schema)} {placement}", args=values)
+
     def _stage(self, rows: DataFrame) -> dict[str, Any]:
         """Write rows to a new folder, and describe the staging table. It is external, so it owns no files."""
-        definition = f"LIKE {self.name}" if self.exists() else _definition(rows.schema)
-        folder = f"{self._home()}{_VERSIONS}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{secrets.token_hex(4)}"
         if self.spark.catalog.tableExists(self._staging):
             self.spark.sql(f"DROP TABLE {self._staging}")
-        self.spark.sql(f"CREATE TABLE {self._staging} {definition} LOCATION :folder", args={"folder": folder})
+        statement = f"CREATE TABLE {self._staging} LIKE {self.name} LOCATION :folder"
+        self.spark.sql(statement, args={"folder": self._new_folder()})
         description = self._describe(self._staging)
         rows.sparkSession.catalog.refreshTable(self._staging)
         _arranged(rows, description).write.insertInto(self._staging)
@@ -188,9 +196,7 @@ class Table:
     def _switch_to(self, staged: Mapping[str, Any], progress: int | None, emptied: list[Partition]) -> None:
         """Point the table at the staged files. Every step can be repeated."""
         folder = staged["location"]
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"CREATE TABLE {self.name} LIKE {self._staging} LOCATION :folder", args={"folder": folder})
-        elif "partition_columns" not in staged:
+        if "partition_columns" not in staged:
             self._alter("SET LOCATION :_folder", {"_folder": folder})
         else:
             for subfolder, partition in self._partition_folders(self._staging).items():
@@ -209,6 +215,9 @@ class Table:
     def _alter(self, change: str, values: Mapping[str, Any]) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}", args=dict(values))
 
+    def _new_folder(self) -> str:
+        return f"{self._home()}{_VERSIONS}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{secrets.token_hex(4)}"
+
     def _home(self) -> str:
         """The table's original folder, beside which its later versions lie."""
         if self.exists():

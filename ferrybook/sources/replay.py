@@ -10,8 +10,8 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrybook.paths import file_system
 from ferrybook.service import Request, Response, Transport
-from ferrybook.sinks.named_files import file_system
 
 _SEPARATOR, _NULL = "\x1f", "\x1e"
 _ROW_GROUP_BYTES = 2**20
