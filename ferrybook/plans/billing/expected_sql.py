@@ -7,6 +7,7 @@ from ferrybook.plans.expected_sql import (
     integer,
     iso_date,
     last_batch,
+    names,
     records,
     text,
     typed,
@@ -141,14 +142,25 @@ UNPIVOT (
     FROM {_DUE})
 ON COLUMNS(* EXCLUDE (bill_run_id)) INTO NAME field VALUE value"""
 
+
+def _accepted_invoices(fields: str) -> str:
+    return f"""(
+        SELECT * FROM {records("api_pages", "invoice_query", "$.records")}
+        WINDOW run AS (PARTITION BY run_id)
+        QUALIFY (count(*) OVER run > 1 OR {text("Id")} <> '')
+            AND bool_and(list_has_all(json_keys(rec), [{names(*fields.split())}])) OVER run)"""
+
+
+SYNC_BILLING_OBJECT = f"""
+SELECT invoice_id, memo, nullif(status, '') AS status FROM (
+    SELECT invoice_id, memo, status, NULL AS run_id FROM invoices
+    UNION ALL
+    SELECT {typed("Id")}, nullif({text("Memo")}, ''), {text("Status")}, run_id
+    FROM {_accepted_invoices("Id Memo Status")})
+{last_batch("invoice_id")}"""
+
 SYNC_BILLING_REST = f"""
-WITH accepted AS (
-    SELECT * FROM {records("api_pages", "invoice_query", "$.records")}
-    WINDOW run AS (PARTITION BY run_id)
-    QUALIFY (count(*) OVER run > 1 OR {text("Id")} <> '') AND bool_and(list_has_all(json_keys(rec),
-        ['Id', 'AccountId', 'InvoiceNumber', 'Status', 'Amount', 'Balance', 'InvoiceDate', 'Memo', 'UpdatedDate']
-    )) OVER run
-)
+WITH accepted AS {_accepted_invoices("Id AccountId InvoiceNumber Status Amount Balance InvoiceDate Memo UpdatedDate")}
 SELECT * FROM (
     SELECT * EXCLUDE (due_date, bill_run_id), CAST(NULL AS BIGINT) AS run_id FROM invoices
     UNION ALL

@@ -10,10 +10,9 @@ from ferrybook.functions.documents import field
 from ferrybook.functions.text import QUOTE
 from ferrybook.operators.joins import attach
 from ferrybook.plans import dry_run
-from ferrybook.plans.billing import bill_runs, delinquency, exports, ledger, notices, receivables, waterfall
+from ferrybook.plans.billing import bill_runs, delinquency, exports, ledger, notices, receivables, sync, waterfall
 from ferrybook.plans.billing.delinquency import BOOK_TABLES, Books
 from ferrybook.plans.billing.requests import WRITE_OFF, deliver_actions
-from ferrybook.plans.billing.sync import sync_billing_object
 from ferrybook.session import concurrently
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sources.dataset import Dataset
@@ -89,7 +88,7 @@ def sync_billing_rest(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     stored = data["invoices"].drop("due_date", "bill_run_id").withColumn("run_id", F.lit(None).cast("bigint"))
     target = Warehouse.scratch(spark).table("invoices").replace(stored)
-    return sync_billing_object(data["api_pages"], INVOICE_QUERY, target, "invoice_id", INVOICE_FIELDS, QUOTE)
+    return sync.sync_billing_object(data["api_pages"], INVOICE_QUERY, target, "invoice_id", INVOICE_FIELDS, QUOTE)
 
 
 def sync_billing_soap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,11 +96,23 @@ def sync_billing_soap(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     stored = data["subscriptions"].drop("monthly_amount").withColumn("run_id", F.lit(None).cast("bigint"))
     target = Warehouse.scratch(spark).table("subscriptions").replace(stored)
-    return sync_billing_object(
+    return sync.sync_billing_object(
         data["api_pages"], SUBSCRIPTION_SOAP, target, "subscription_id", SUBSCRIPTION_FIELDS, QUOTE
     )
 
 
+def sync_billing_object(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A narrow invoice table, partitioned by status, after the landed results were upserted with their text intact.
+
+    Only the partitions that an invoice leaves or enters are rewritten.
+    """
+    data = Dataset(spark, sf_dir)
+    stored = data["invoices"].select("invoice_id", "memo", "status")
+    target = Warehouse.scratch(spark).table("invoice_memos").create(stored.schema, ["status"])
+    target.append(stored)
+    return sync.sync_billing_object(data["api_pages"], INVOICE_QUERY, target, "invoice_id", ["Id", "Memo", "Status"])
+
+
 def read_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed bulk export of subscriptions as one typed table."""
     return exports.read_subscription_export(spark, Dataset(spark, sf_dir).path("landed_files"), "exports/")

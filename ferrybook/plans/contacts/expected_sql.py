@@ -17,6 +17,8 @@ EXCLUDE_KEYS = f"SELECT {FEED_COLUMNS} FROM contacts ANTI JOIN contact_updates U
 
 UPSERT_BY_KEY = f"SELECT {FEED_COLUMNS}, update_id FROM contact_updates UNION ALL BY NAME {EXCLUDE_KEYS}"
 
+JDBC_WRITE = f"SELECT {FEED_COLUMNS} FROM ({UPSERT_BY_KEY})"
+
 UPDATE_BY_KEY = f"""
 SELECT contact_id, c.email, if(update_id IS NULL, c.phone, u.phone) AS phone,
     if(update_id IS NULL, c.updated_at, TIMESTAMP '2025-01-01 06:30:00') AS updated_at,

@@ -10,9 +10,11 @@ from ferrybook.operators.sketches import profile_columns
 from ferrybook.plans.contacts import feed
 from ferrybook.plans.contacts.files import sync_files
 from ferrybook.plans.contacts.identity import identity_clusters
+from ferrybook.sinks.database import append_rows, upsert_rows
 from ferrybook.sinks.loads import refresh, upsert
 from ferrybook.sinks.snapshots import SnapshotHistory
 from ferrybook.sinks.table import Table
+from ferrybook.sources.database import read_query, scratch_database
 from ferrybook.sources.dataset import Dataset
 from ferrybook.sources.files import open_files, read_by_position
 from ferrybook.warehouse import Warehouse
@@ -47,6 +49,14 @@ def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read()
 
 
+def jdbc_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The contacts in a relational database, after the change feed was upserted there in one transaction."""
+    database, table = scratch_database(spark)
+    append_rows(Dataset(spark, sf_dir)["contacts"].select(*FEED_COLUMNS), database, table)
+    upsert_rows(read_updates(spark, sf_dir).select(*FEED_COLUMNS), database, table, feed.KEY)
+    return read_query(spark, database, f"SELECT * FROM {table}", '"contact_id"')
+
+
 def update_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts after their phone and access expiry were set from the change feed."""
     target = working_copy(spark, sf_dir, "contact_id", "email", "phone", "updated_at", expires_at="timestamp_ntz")
