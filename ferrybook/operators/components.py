@@ -5,6 +5,7 @@ grows, and the number of passes grows with the logarithm of the longest chain. B
 also flattens the chains that lie within a bounded chunk of its own edges, which needs no shuffle.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.operators.joins import attach
-from ferrybook.session import configure, materialize
+from ferrybook.session import configure, materialize, shuffle_partitions
 
-_BATCHES_PER_CHUNK = 100
+EDGES_PER_CHUNK = 500_000
+
+_EDGES_PER_BATCH = 10_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,20 +28,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least id of a component has no row of its own.
     """
     ends = links.dropna().select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(_flattened(ends.where("high <> low").distinct()))
+    edges = materialize(ends.where("high <> low").distinct())
+    tasks = min(math.ceil(edges.count() / EDGES_PER_CHUNK) or 1, shuffle_partitions(links.sparkSession))
+    edges = _flattened(edges, tasks)
     while not _only_stars(edges):
-        edges = materialize(_flattened(_small_star(_large_star(edges))))
+        edges = _flattened(_small_star(_large_star(edges)), tasks)
     return edges.distinct().toDF("node", "component")
 
 
-def _flattened(edges: DataFrame) -> DataFrame:
+def _flattened(edges: DataFrame, tasks: int) -> DataFrame:
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _BATCHES_PER_CHUNK):
+        for chunk in chunks(batches, math.ceil(EDGES_PER_CHUNK / _EDGES_PER_BATCH)):
             table = pa.Table.from_batches(chunk)
             yield pa.record_batch(list(_stars(table["high"].to_numpy(), table["low"].to_numpy())), table.schema)
 
     configure(edges.sparkSession)
-    return edges.mapInArrow(flatten, edges.schema)
+    return materialize(edges.repartition(tasks, "high", "low").mapInArrow(flatten, edges.schema))
 
 
 def _stars(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

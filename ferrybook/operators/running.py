@@ -15,6 +15,8 @@ from ferrybook.session import materialize, shuffle_partitions, tunable
 
 _SLICE = "_slice"
 _UNSLICED = -1
+# Slices reach their tasks by hash, so several small ones per task spread more evenly than one large one.
+_SLICES_PER_PARTITION = 3
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ class OrderedGroups:
         is_hot = _hot_key_test(rows, keys)
         if is_hot is None:
             return cls(rows, keys, order, sliced=False)
-        ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
         # Range bounds come from a sample, so the slices are stored before they are read more than once.
         hot = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         ordinary = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNSLICED))
@@ -115,7 +118,7 @@ class OrderedGroups:
         """What each slice takes over from the other slices of a key.
 
         Only the first and the last key of a slice can continue in another slice, so the result has at
-        most two rows per shuffle partition, whatever the size of the data.
+        most two rows per slice, and the number of slices doesn't depend on the data.
         """
         place = F.struct(*self.order)
         summaries = (

@@ -7,7 +7,7 @@ from ferrybook.operators.fields import union_by_name
 from ferrybook.plans.surveys import answers, catalog, tallies
 from ferrybook.sources.dataset import Dataset
 from ferrybook.sources.endpoints import QUESTIONS, SURVEY
-from ferrybook.sources.pages import each_page_once
+from ferrybook.sources.pages import each_page_once, last_copy
 from ferrybook.warehouse import Warehouse
 
 _STACKED_COLUMNS = "table_name survey_id question_id option_id title type value partial deleted complete"
@@ -72,4 +72,5 @@ def answer_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_wall_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wall clock at which each current response was submitted."""
-    return answers.current_responses(read_pages(spark, sf_dir)).select(*answers.RESPONSE_KEY, "submitted_at")
+    copies = answers.response_copies(read_pages(spark, sf_dir)).drop("entries")
+    return last_copy(copies, answers.RESPONSE_KEY).select(*answers.RESPONSE_KEY, "submitted_at")

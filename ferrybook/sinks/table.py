@@ -85,10 +85,12 @@ class Table:
         """Make ``rows``, which may derive from the table itself, the whole content."""
         if not self.exists():
             self._create_from(rows, progress)
-        elif "partition_columns" in self._stage(rows):
+        elif layout := self.partition_columns():
+            self._stage(_gathered(rows, layout))
             stored, staged = self._partition_folders(self.name), self._partition_folders(self._staging)
             self._publish(progress, emptied=[stored[folder] for folder in stored.keys() - staged.keys()])
         else:
+            self._stage(rows)
             self._publish(progress, emptied=[])
         return self
 
@@ -112,11 +114,13 @@ class Table:
         stored, layout = self.read(), self.partition_columns()
         rows = conform(rows, stored.schema, strict=True)
         if not layout:
-            self.replace(exclude_keys(stored, deleting, on, match_null).union(rows), progress)
+            self._stage(exclude_keys(stored, deleting, on, match_null).union(rows))
+            self._publish(progress, emptied=[])
             return
         label = F.to_json(F.array(*[empty_to_null(F.col(name).cast("string")) for name in layout]))
         touched = _distinct_values(keep_keys(stored, deleting, on, match_null).union(rows), label)
-        self._stage(exclude_keys(stored.where(label.isin(touched)), deleting, on, match_null).union(rows))
+        kept = exclude_keys(stored.where(label.isin(touched)), deleting, on, match_null)
+        self._stage(kept.union(_gathered(rows, layout)))
         emptied = touched - _distinct_values(self._fresh(self._staging), label)
         self._publish(progress, [dict(zip(layout, json.loads(text))) for text in emptied])
 
@@ -127,7 +131,7 @@ class Table:
         """
         self.create(rows.schema)
         description = self._describe(self.name)
-        rows = _arranged(rows, description)
+        rows = _gathered(_in_order_of(self.read(), rows), description.get("partition_columns", []))
         if description["provider"] != "parquet" or {"partition_columns", "num_buckets"} & description.keys():
             rows.write.insertInto(self.name)
             return
@@ -142,7 +146,7 @@ class Table:
         """Make ``rows``, which lack the partition columns, one partition. A new one appears only when complete."""
         constants = {name: F.lit(value) for name, value in partition.items()}
         self.create(rows.withColumns(constants).schema, list(partition))
-        rows = rows.select(*[name for name in self.read().columns if name not in partition])
+        rows = _in_order_of(self.read().drop(*partition), rows)
         statement = f"INSERT OVERWRITE TABLE {self.name} {_partition_clause(partition)} SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, args=dict(partition), rows=rows)
 
@@ -168,16 +172,14 @@ class Table:
         placement = f"LOCATION :folder TBLPROPERTIES ('{_PROGRESS}' = :progress)"
         self.spark.sql(f"CREATE TABLE {self.name} {_definition(rows.schema)} {placement}", args=values)
 
-    def _stage(self, rows: DataFrame) -> dict[str, Any]:
-        """Write rows to a new folder, and describe the staging table. It is external, so it owns no files."""
+    def _stage(self, rows: DataFrame) -> None:
+        """Write rows to a new folder. The staging table is external, so dropping it removes no file."""
         if self.spark.catalog.tableExists(self._staging):
             self.spark.sql(f"DROP TABLE {self._staging}")
         statement = f"CREATE TABLE {self._staging} LIKE {self.name} LOCATION :folder"
         self.spark.sql(statement, args={"folder": self._new_folder()})
-        description = self._describe(self._staging)
         rows.sparkSession.catalog.refreshTable(self._staging)
-        _arranged(rows, description).write.insertInto(self._staging)
-        return description
+        _in_order_of(self.spark.table(self.name), rows).write.insertInto(self._staging)
 
     def _publish(self, progress: int | None, emptied: list[Partition]) -> None:
         self._may_be_unpublished = True
@@ -242,10 +244,12 @@ def _definition(schema: StructType | str) -> str:
     return f"({schema if isinstance(schema, str) else schema.toNullable().toDDL()}) USING parquet"
 
 
-def _arranged(rows: DataFrame, description: Mapping[str, Any]) -> DataFrame:
-    """The rows in the table's column order, gathered by partition so that each gets few, large files."""
-    rows = rows.select(*[f"`{column['name']}`" for column in description["columns"]])
-    layout = description.get("partition_columns")
+def _in_order_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.select(*[f"`{name}`" for name in stored.columns])
+
+
+def _gathered(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """New rows by partition, so that each partition gets few, large files. A huge one is still split."""
     return rows.hint("rebalance", *layout) if layout else rows
 
 

@@ -4,13 +4,12 @@ from itertools import pairwise
 import pytest
 
 from ferrybook.operators.components import connected_components
-from tests.support import bag, make_frame, rows_of
+from tests.support import bag, rows_of
 
 
-@pytest.mark.parametrize("one_task", ["true", "false"])
-def test_long_chains_hubs_and_loops_equal_a_flood_fill(spark, one_task):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", one_task)
+@pytest.mark.parametrize("edges_per_chunk", [1_000, 50])
+def test_long_chains_hubs_and_loops_equal_a_flood_fill(frame, monkeypatch, edges_per_chunk):
+    monkeypatch.setattr("ferrybook.operators.components.EDGES_PER_CHUNK", edges_per_chunk)
     generator = random.Random(3)
     nodes = generator.sample(range(-500, 500), 500)
     links = [*pairwise(nodes[:200]), *[(nodes[200], node) for node in nodes[200:300]]]
@@ -21,7 +20,7 @@ def test_long_chains_hubs_and_loops_equal_a_flood_fill(spark, one_task):
         for a, b in unequal:
             least[a] = least[b] = min(least[a], least[b])
 
-    components = connected_components(make_frame(session, "a bigint, b bigint", *links, (nodes[0], None)))
+    components = connected_components(frame("a bigint, b bigint", *links, (nodes[0], None)))
     assert rows_of(components) == bag(*[pair for pair in least.items() if pair[0] != pair[1]])
 
 
