@@ -2,12 +2,37 @@
 
 import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, urlparse
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
 
-def file_system(folder: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path of a folder that is named as for Spark."""
-    uri = folder if urlparse(folder).scheme else f"file:{posixpath.abspath(folder)}"
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and folder that Spark gives it, so that it means the same on every machine."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(location).toString()
+
+
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a ``qualified`` path."""
+    if not urlparse(uri).scheme:
+        raise ValueError(f"{uri!r} names no file system; qualify it first")
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[NativeFile]:
+    """A stream into a file that appears only when it is complete, so that a repeated task does no harm."""
+    system, path = file_system(uri)
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}.part")
+    with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    system.move(unfinished, path)

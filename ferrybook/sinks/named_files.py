@@ -11,7 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from ferrybook.operators.batch_apply import arrow_rows, chunks
-from ferrybook.paths import file_system
+from ferrybook.paths import file_system, qualified
 from ferrybook.session import configure, materialize
 
 _FILES_PER_TRANSFER = 1_000
@@ -35,7 +35,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:
         for chunk in chunks(written, _FILES_PER_TRANSFER):
             yield pa.RecordBatch.from_pylist(chunk)
 
-    configure(pieces.sparkSession)
+    folder = qualified(configure(pieces.sparkSession), folder)
     ordered = pieces.repartition("file_name").sortWithinPartitions("file_name", "place")
     return materialize(ordered.select("file_name", "text").mapInArrow(write, "file_name string, bytes bigint"))
 

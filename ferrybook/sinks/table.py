@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from ferrybook.functions.text import empty_to_null
 from ferrybook.operators.fields import conform
 from ferrybook.operators.joins import Key, exclude_keys, keep_keys
-from ferrybook.paths import file_system
+from ferrybook.paths import file_system, qualified
 from ferrybook.session import configure
 
 Partition = Mapping[str, Any]
@@ -159,7 +159,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The paths of the folders whose files the table no longer uses, for its owner to expire."""
         in_use = {posixpath.dirname(unquote(uri)) for uri in self.read().inputFiles()}
-        system, home = file_system(self._home())
+        system, home = file_system(qualified(self.spark, self._home()))
         selectors = [FileSelector(root, allow_not_found=True, recursive=True) for root in (home, home + _VERSIONS)]
         files = (info.path for selector in selectors for info in system.get_file_info(selector) if info.is_file)
         with_data = {posixpath.dirname(path) for path in files if posixpath.basename(path)[0] not in "._"}

@@ -10,7 +10,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrybook.paths import file_system
+from ferrybook.paths import file_system, qualified
 from ferrybook.service import Request, Response, Transport
 
 _SEPARATOR, _NULL = "\x1f", "\x1e"
@@ -27,7 +27,7 @@ def replay_responses(responses: DataFrame, parameters: Sequence[str], folder: st
     values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL)) for name in parameters]
     rows = responses.select(F.concat_ws(_SEPARATOR, "endpoint", *values).alias("address"), "http_status", "body")
     rows.orderBy("address").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-    return _Replay(folder, tuple(parameters))
+    return _Replay(qualified(rows.sparkSession, folder), tuple(parameters))
 
 
 class _Replay:
