@@ -29,24 +29,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.dropna().select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(ends.where("high <> low").distinct())
-    tasks = min(math.ceil(edges.count() / EDGES_PER_CHUNK) or 1, shuffle_partitions(links.sparkSession))
-    edges = _flattened(edges, tasks)
     while not _only_stars(edges):
-        edges = _flattened(_small_star(_large_star(edges)), tasks)
+        edges = _flattened(_small_star(_large_star(edges)))
     return edges.distinct().toDF("node", "component")
 
 
-def _flattened(edges: DataFrame, tasks: int) -> DataFrame:
+def _flattened(edges: DataFrame) -> DataFrame:
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, math.ceil(EDGES_PER_CHUNK / _EDGES_PER_BATCH)):
             table = pa.Table.from_batches(chunk)
-            yield pa.record_batch(list(_stars(table["high"].to_numpy(), table["low"].to_numpy())), table.schema)
+            yield pa.record_batch(list(star_edges(table["high"].to_numpy(), table["low"].to_numpy())), table.schema)
 
-    configure(edges.sparkSession)
+    tasks = shuffle_partitions(configure(edges.sparkSession))
     return materialize(edges.repartition(tasks, "high", "low").mapInArrow(flatten, edges.schema))
 
 
-def _stars(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def star_edges(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges that connect the same nodes, each straight to the least node that it can reach."""
     nodes, ends = np.unique(np.concatenate([high, low]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))

@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from weakref import WeakSet
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +34,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed pages and payloads take few bytes but much work, so even small shuffles are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Rows can hold whole pages or documents, so batches for Python are bounded by their size as well.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # JSON that repeats a key is still well-formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -48,7 +49,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_configured: WeakSet[SparkSession] = WeakSet()
+_CONFIGURED = "spark.ferrybook.configured"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,7 +62,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was built elsewhere. Settings that its owner has made are left as they are."""
-    if spark not in _configured:
+    if not spark.conf.get(_CONFIGURED, None):
         defaults = dict(RUNTIME_SETTINGS)
         if is_local(spark):
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -69,7 +70,7 @@ def configure(spark: SparkSession) -> SparkSession:
             spark.conf.set(name, spark.conf.get(name, value))
         # The few helpers that run in Python workers travel with their tasks, so executors need no install.
         cloudpickle.register_pickle_by_value(sys.modules[__package__])
-        _configured.add(spark)
+        spark.conf.set(_CONFIGURED, "true")
     return spark
 
 
