@@ -40,5 +40,6 @@ def split_fields(record: Column, delimiter: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    bare = F.regexp_replace(field, rf'\A"({_BETWEEN_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Quotes are only doubled up to the closing one; any text after that stays as it is."""
+    quoted, rest = (F.regexp_extract(field, rf'(?s)\A"({_BETWEEN_QUOTES})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(field)

@@ -10,12 +10,12 @@ from ferrybook.operators.latest import last_batch_per_key
 from ferrybook.operators.running import OrderedGroups, total_before
 from ferrybook.session import materialize
 from ferrybook.sinks.named_files import write_named_files
-from ferrybook.sinks.unload import BODY_SUFFIX, HEADER_SUFFIX, MAX_FILE_BYTES
+from ferrybook.sinks.unload import BODY_SUFFIX, HEADER_SUFFIX
 from ferrybook.sources.files import open_files
 
-# A part is numbered as a warehouse unload names it, or is a file in a folder that `unload` wrote.
-_PART = r"(?:\d+|/part-[^/]+)\z"
-BODY_PATTERN = BODY_SUFFIX + _PART
+_NUMBERED_PART = r"\d+\z"
+_ANY_PART = r"(?:\d+|/part-[^/]+)\z"
+BODY_PATTERN = BODY_SUFFIX + _NUMBERED_PART
 
 
 def assemble_reports(
@@ -24,31 +24,29 @@ def assemble_reports(
     destination: str,
     extension: str = "csv",
     prefix: str = "",
-    max_file_bytes: int = MAX_FILE_BYTES,
+    part_folders: bool = False,
 ) -> DataFrame:
     """Write ``<destination>/<report>.<extension>`` for each report, and return the numbered lines of all.
 
     An attachment is the report's last header followed by its bodies in key order. Only the ending of a
-    key tells the two apart, so a report may have ``_header_`` in its name. A file is written by one task,
-    so a report beyond ``max_file_bytes`` goes on in ``<report>~2.<extension>`` and so forth.
+    key tells the two apart, so a report may have ``_header_`` in its name. That ending is a number, or with
+    ``part_folders`` also a part in a folder as ``unload`` writes it. A report is one file at any size.
     """
-    key_pattern = rf"(?s)^{re.escape(prefix)}(.*)(?:{HEADER_SUFFIX}|{BODY_SUFFIX}){_PART}"
+    part = _ANY_PART if part_folders else _NUMBERED_PART
+    key_pattern = rf"(?s)^{re.escape(prefix)}(.*)(?:{HEADER_SUFFIX}|{BODY_SUFFIX}){part}"
     pieces = open_files(spark, location, prefix, key_pattern).pieces()
-    pieces = pieces.withColumns(
-        {"report": F.regexp_extract("object_key", key_pattern, 1), "is_body": F.col("object_key").rlike(BODY_PATTERN)}
-    )
+    is_body = F.col("object_key").rlike(BODY_SUFFIX + part)
+    pieces = pieces.withColumns({"report": F.regexp_extract("object_key", key_pattern, 1), "is_body": is_body})
     last_headers = last_batch_per_key(pieces.where("NOT is_body"), ["report"], ["object_key"])
     used = pieces.where("is_body").unionByName(last_headers)
     placed = used.select("report", F.struct("is_body", "object_key", "piece_no").alias("place"), "text")
-    size = F.octet_length("text")
     contents = materialize(
         OrderedGroups.of(placed, ["report"], ["place"])
-        .with_columns(breaks=size - F.octet_length(F.replace("text", F.lit("\n"))))
-        .with_running(earlier_breaks=total_before(F.col("breaks")), earlier_bytes=total_before(size))
+        .with_columns(breaks=F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))))
+        .with_running(earlier_breaks=total_before(F.col("breaks")))
         .rows
     )
-    volume = F.expr(f"IF(earlier_bytes < {max_file_bytes}, '', concat('~', earlier_bytes DIV {max_file_bytes} + 1))")
-    file_name = F.concat(path_segment(F.col("report")), volume, F.lit(f".{extension.removeprefix('.')}"))
+    file_name = F.concat(path_segment(F.col("report")), F.lit(f".{extension.removeprefix('.')}"))
     write_named_files(contents.withColumn("file_name", file_name), destination)
     return _numbered_lines(contents)
 

@@ -32,8 +32,7 @@ class LineFormat:
         if self.csv:
             lines = files.records(self.delimiter).withColumn("line", F.array_join("fields", self.delimiter))
         else:
-            lines = files.lines().where("line <> ''")
-            lines = lines.withColumn("fields", split_unquoted(F.col("line"), self.delimiter))
+            lines = files.lines().withColumn("fields", split_unquoted(F.col("line"), self.delimiter))
         texts = {
             name: F.nullif(F.get("fields", place), F.lit(self.null_marker)) for place, name in enumerate(schema.names)
         }

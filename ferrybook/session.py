@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -23,8 +24,10 @@ TUNABLES = {
     "hotKeyRows": 100_000,
     # The measured size up to which the keys of a merge are broadcast.
     "broadcastBytes": 64 * 2**20,
-    # The size above which a file with quoted fields is read in parallel splits.
-    "wholeFileBytes": 64 * 2**20,
+    # The size of the pieces in which the files of a folder are read side by side.
+    "pieceBytes": 4 * 2**20,
+    # The rows in one partition of a table that is laid out by its merge key.
+    "rowsPerKeyRange": 20_000_000,
 }
 
 RUNTIME_SETTINGS = {
@@ -92,6 +95,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -1,21 +1,20 @@
 """Folders of CSV or JSON files for other tools to read."""
 
 import logging
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ferrybook.functions.text import strip_newlines
 from ferrybook.operators.fields import map_columns
-from ferrybook.session import configure, materialize
+from ferrybook.session import materialize
 
 logger = logging.getLogger(__name__)
 
 CSV, JSON_ARRAY, JSON_LINES = "csv", "json", "ndjson"
 FORMATS = (CSV, JSON_ARRAY, JSON_LINES)
+RECORDS_PER_ARRAY = 4_096
 
 _CSV_OPTIONS = {
     "header": True,
@@ -50,8 +49,9 @@ def write_export(rows: DataFrame, folder: str, format_name: str) -> None:
     elif kind == JSON_LINES:
         rows.write.options(**_JSON_OPTIONS).json(folder)
     else:
-        configure(rows.sparkSession)
-        arrays = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).mapInArrow(_as_arrays, "value string")
+        file_no = F.expr(f"monotonically_increasing_id() DIV {RECORDS_PER_ARRAY}").alias("file_no")
+        records = rows.select(file_no, F.struct("*").alias("record")).groupBy("file_no")
+        arrays = records.agg(F.to_json(F.collect_list("record"), _JSON_OPTIONS)).drop("file_no")
         arrays.write.option("maxRecordsPerFile", 1).text(folder)
 
 
@@ -80,9 +80,3 @@ def write_results(rows: DataFrame, folder: str, overwrite: bool = False) -> int:
 def read_results(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_results`` wrote."""
     return spark.read.options(**_RESULT_OPTIONS, multiLine=True).csv(folder, schema)
-
-
-def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One JSON array per Arrow batch, which bounds the size of a file without a shuffle."""
-    for batch in batches:
-        yield pa.record_batch({"value": [f"[{','.join(batch.column(0).to_pylist())}]"]})

@@ -1,4 +1,8 @@
-"""Files with exact names and bytes, which Spark's own writers don't offer."""
+"""Single files with exact names and bytes, which Spark's own writers don't offer.
+
+Sorting and formatting are done in parallel, into segments in the shared folder. Only the copying of a file's
+segments into that file is left to one task, which streams them whatever their size.
+"""
 
 import posixpath
 import uuid
@@ -7,44 +11,64 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ferrybook.operators.batch_apply import arrow_rows, chunks
-from ferrybook.paths import file_system, qualified
-from ferrybook.session import configure, materialize
+from ferrybook.paths import file_system, new_file, qualified
+from ferrybook.session import configure, materialize, scratch_path
+
+SEGMENTS = "file_name string, place bigint, uri string, start bigint, length bigint"
 
 _FILES_PER_TRANSFER = 1_000
+_BYTES_PER_COPY = 8 * 2**20
 
 
 def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:
     """Join rows of ``file_name``, ``place`` and ``text`` into files under a shared folder.
 
-    Different files are written side by side. The pieces of one file are streamed through in order and
-    never held together. Each file appears only when complete. Returns ``file_name`` and ``bytes``.
+    ``pieces`` is read twice. Each file appears only when complete. Returns ``file_name`` and ``bytes``.
     """
+    spark = configure(pieces.sparkSession)
+    scratch = qualified(spark, scratch_path(spark, "segments"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
         rows = (row for batch in batches for row in arrow_rows(batch))
-        written = (
-            {"file_name": name, "bytes": _write_file(system, root, name, (text for _, text in group))}
-            for name, group in groupby(rows, itemgetter(0))
-        )
-        system.create_dir(root)
-        for chunk in chunks(written, _FILES_PER_TRANSFER):
-            yield pa.RecordBatch.from_pylist(chunk)
+        segments = _write_segments(rows, f"{scratch}/{uuid.uuid4().hex}", TaskContext.get().partitionId())
+        return map(pa.RecordBatch.from_pylist, chunks(segments, _FILES_PER_TRANSFER))
+
+    ordered = pieces.orderBy("file_name", "place").select("file_name", "text")
+    return join_segments(materialize(ordered.mapInArrow(write, SEGMENTS)), folder)
+
+
+def join_segments(segments: DataFrame, folder: str) -> DataFrame:
+    """Copy the byte ranges in rows of ``SEGMENTS`` into their files by ``place``. Returns names and ``bytes``."""
+    folder = qualified(configure(segments.sparkSession), folder)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in arrow_rows(batch))
+        files = ({"file_name": name, "bytes": _copy(folder, name, own)} for name, own in groupby(rows, itemgetter(0)))
+        return map(pa.RecordBatch.from_pylist, chunks(files, _FILES_PER_TRANSFER))
+
+    ordered = segments.repartition("file_name").sortWithinPartitions("file_name", "place")
+    return materialize(ordered.drop("place").mapInArrow(join, "file_name string, bytes bigint"))
+
 
-    folder = qualified(configure(pieces.sparkSession), folder)
-    ordered = pieces.repartition("file_name").sortWithinPartitions("file_name", "place")
-    return materialize(ordered.select("file_name", "text").mapInArrow(write, "file_name string, bytes bigint"))
+def _write_segments(rows: Iterable[tuple[str, str]], uri: str, place: int) -> Iterator[dict]:
+    with new_file(uri) as stream:
+        for name, own in groupby(rows, itemgetter(0)):
+            start = stream.tell()
+            length = sum(stream.write(text.encode()) for _, text in own)
+            yield {"file_name": name, "place": place, "uri": uri, "start": start, "length": length}
 
 
-def _write_file(system: FileSystem, root: str, name: str, texts: Iterable[str]) -> int:
+def _copy(folder: str, name: str, segments: Iterable[tuple[str, str, int, int]]) -> int:
     if "/" in name or name in ("", ".", ".."):
-        raise ValueError(f"{name!r} is not the name of a file in {root}")
-    unfinished = posixpath.join(root, f".{uuid.uuid4().hex}.part")
-    with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
-        size = sum(stream.write(text.encode()) for text in texts)
-    system.move(unfinished, posixpath.join(root, name))
-    return size
+        raise ValueError(f"{name!r} is not the name of a file in {folder}")
+    with new_file(posixpath.join(folder, name)) as stream:
+        for _, uri, start, length in segments:
+            system, path = file_system(uri)
+            with system.open_input_file(path) as source:
+                for offset in range(start, start + length, _BYTES_PER_COPY):
+                    stream.write(source.read_at(min(_BYTES_PER_COPY, start + length - offset), offset))
+        return stream.tell()

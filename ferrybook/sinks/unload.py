@@ -1,6 +1,5 @@
 """Query results as delimited text that reads back without loss."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ferrybook.functions.delimited import split_unquoted
-from ferrybook.session import materialize
+from ferrybook.paths import qualified
+from ferrybook.session import scratch_path
+from ferrybook.sinks.named_files import join_segments
+from ferrybook.sources.folders import list_files
 
 BODY_SUFFIX = "_query_"
 HEADER_SUFFIX = "_header_"
-MAX_FILE_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -96,20 +97,15 @@ def unload_with_header(
     labels: Sequence[str],
     text_format: TextFormat = PIPE_DELIMITED,
     overwrite: bool = False,
-    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> None:
     """Write one body in the rows' own order under ``<key>_query_``, and the labels under ``<key>_header_``.
 
-    A file is written by one task. So a body beyond ``max_file_bytes`` is cut into files of about that
-    size, which continue each other in name order.
+    The body is one file at any size. Its parts are formatted and compressed in parallel, without a shuffle,
+    and their bytes are then copied end to end.
     """
     if len(labels) != len(rows.columns):
         raise ValueError(f"The labels {list(labels)} don't match the columns {rows.columns}")
-    placed = rows.select(F.monotonically_increasing_id(), text_format.line(rows.schema))
-    lines = materialize(placed.toDF("place", "line"))
-    body_bytes = lines.agg(F.zeroifnull(F.sum(F.octet_length("line") + 1))).first()[0]
-    body = lines.repartitionByRange(math.ceil(body_bytes / max_file_bytes) or 1, "place").sortWithinPartitions("place")
-    _write_lines(body.select("line"), key + BODY_SUFFIX, text_format, overwrite)
+    _write_one_file(rows.select(text_format.line(rows.schema)), key + BODY_SUFFIX, text_format, overwrite)
     header = rows.sparkSession.range(0, 1, 1, 1).select(*map(F.lit, labels)).toDF(*rows.columns)
     _write_lines(header.select(text_format.line(header.schema)), key + HEADER_SUFFIX, text_format, overwrite)
 
@@ -122,4 +118,25 @@ def read_unloaded(
 
 
 def _write_lines(lines: DataFrame, folder: str, text_format: TextFormat, overwrite: bool) -> None:
-    lines.write.mode("overwrite" if overwrite else "error").text(folder, compression=text_format.compression)
+    lines.write.mode(_mode(overwrite)).text(folder, compression=text_format.compression)
+
+
+def _write_one_file(lines: DataFrame, folder: str, text_format: TextFormat, overwrite: bool) -> None:
+    spark = lines.sparkSession
+    parts = qualified(spark, scratch_path(spark, "parts"))
+    lines.write.option("maxRecordsPerFile", 0).text(parts, compression=text_format.compression)
+    segments = list_files(spark, parts).select(
+        F.concat(F.lit("part-00000"), F.regexp_extract("object_key", r"\..*", 0)).alias("file_name"),
+        F.regexp_extract("object_key", r"\d+", 0).cast("bigint").alias("place"),
+        F.concat(F.lit(f"{parts}/"), "object_key").alias("uri"),
+        F.lit(0).alias("start"),
+        F.col("size").alias("length"),
+    )
+    # A partitioned write of no rows claims the folder under Spark's own rules and leaves it empty.
+    nothing = spark.range(0, 0, 1, 1).withColumn("line", F.lit("")).write.partitionBy("id")
+    nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).mode(_mode(overwrite)).text(folder)
+    join_segments(segments, folder)
+
+
+def _mode(overwrite: bool) -> str:
+    return "overwrite" if overwrite else "error"

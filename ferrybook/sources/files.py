@@ -2,29 +2,29 @@
 
 Files are named by ``object_key``: their path below the location. Delimited files follow RFC 4180:
 double-quoted fields may hold the delimiter, doubled quotes and line breaks; lines end in LF or CRLF.
+A quote opens a field only at the field's start, and a field that is never closed runs to the end of its file.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrybook.functions.delimited import split_fields, split_records
 from ferrybook.functions.parsing import parse_as
 from ferrybook.functions.text import empty_to_null
-from ferrybook.functions.times import to_utc
-from ferrybook.operators.joins import attach
-from ferrybook.operators.running import OrderedGroups, highest_before, total_before
-from ferrybook.session import configure, materialize, tunable
+from ferrybook.operators.joins import attach, broadcast_if_small
+from ferrybook.session import configure, materialize
 from ferrybook.sources.dataset import SCHEMAS
+from ferrybook.sources.folders import list_files, read_pieces
 
 FILE_COLUMNS = ("object_key", "modified_at")
 
+# A record must fit into one value of a row. A longer one is an error; it comes from a quote that is never closed.
+MAX_RECORD_BYTES = 2**30
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -40,8 +40,8 @@ class FileTable:
         return self.files.selectExpr("object_key", "0 AS piece_no", "file_text AS text")
 
     def lines(self) -> DataFrame:
-        """One row per ``line``, split at LF."""
-        return self.files.select(*FILE_COLUMNS, F.explode(F.split("file_text", "\n")).alias("line"))
+        """One row per non-empty ``line``, split at LF."""
+        return self.files.select(*FILE_COLUMNS, F.explode(F.split("file_text", "\n")).alias("line")).where("line <> ''")
 
     def records(self, delimiter: str) -> DataFrame:
         """One row per non-blank data record, with its ``fields`` and the ``labels`` of its file's header."""
@@ -53,61 +53,28 @@ class FileTable:
 
 @dataclass(frozen=True)
 class FileFolder:
-    """Files in any file system that Spark reads, with the methods of ``FileTable``.
-
-    Spark doesn't see files of no bytes, nor those whose name starts with an underscore or a dot.
-    """
+    """The listed files of a folder, with the methods of ``FileTable``. Files of all sizes are read in pieces."""
 
-    whole_files: DataFrame
-    split_lines: DataFrame
-    whole_file_bytes: int
+    files: DataFrame
+    folder: str
 
     def is_empty(self) -> bool:
-        return self.split_lines.isEmpty()
+        return self.files.isEmpty()
 
     def pieces(self) -> DataFrame:
-        lines = self._large_file_lines()
-        ends = lines.groupBy("object_key").agg(
-            F.max("place").alias("last_place"),
-            (F.sum(F.octet_length("value") + 1) > F.max("file_size")).alias("unterminated"),
-        )
-        text = F.expr("IF(unterminated AND place = last_place, value, concat(value, '\\n')) AS text")
-        large = attach(lines, ends, ["object_key"]).select("object_key", F.col("place").alias("piece_no"), text)
-        small = self._small_files().pieces().withColumn("piece_no", F.lit(None))
-        return large.unionByName(small)
+        return read_pieces(self.files, self.folder).drop("modified_at")
 
     def lines(self) -> DataFrame:
-        return self.split_lines.select(*FILE_COLUMNS, F.col("value").alias("line"))
+        return FileTable(read_pieces(self.files, self.folder).withColumnRenamed("text", "file_text")).lines()
 
     def records(self, delimiter: str) -> DataFrame:
-        large = self._large_file_records().withColumn("fields", split_fields(F.col("record"), delimiter))
-        headers = large.groupBy("object_key").agg(
-            F.min("place").alias("header_place"), F.min_by("fields", "place").alias("labels")
-        )
-        data = attach(large, headers, ["object_key"]).where("place > header_place")
-        return self._small_files().records(delimiter).union(data.select(*FILE_COLUMNS, "labels", "fields"))
-
-    def _small_files(self) -> FileTable:
-        small = self.whole_files.where(F.col("file_size") <= self.whole_file_bytes)
-        return FileTable(small.withColumnRenamed("value", "file_text"))
-
-    def _large_file_lines(self) -> DataFrame:
-        large = self.split_lines.where(F.col("file_size") > self.whole_file_bytes)
-        return materialize(large.withColumn("place", F.struct("split_start", F.monotonically_increasing_id())))
-
-    def _large_file_records(self) -> DataFrame:
-        """Join the lines of quoted fields: a line starts a record after an even number of quotes."""
-        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-        lines = (
-            OrderedGroups.of(self._large_file_lines(), ["object_key"], ["place"])
-            .with_running(quotes=total_before(quotes))
-            .with_columns(starts_at=F.when(F.col("quotes") % 2 == 0, F.col("place")))
-            .with_running(started_at=highest_before(F.col("starts_at")))
-        )
-        joined = F.array_join(F.array_sort(F.collect_list(F.struct("place", "value")))["value"], "\n")
-        records = lines.rows.groupBy(*FILE_COLUMNS, F.coalesce("starts_at", "started_at").alias("start"))
-        records = records.agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
-        return records.where("record <> ''").withColumnRenamed("start", "place")
+        blocks = _record_blocks(read_pieces(self.files, self.folder), delimiter)
+        first = F.min(F.struct("place", split_fields(F.get("records", 0), delimiter).alias("labels"))).alias("header")
+        headers, _ = broadcast_if_small(materialize(blocks.groupBy("object_key").agg(first)))
+        start = F.when(F.col("place") == F.col("header.place"), 2).otherwise(1)
+        record = F.explode(F.slice("records", start, F.array_size("records")))
+        data = attach(blocks, headers, ["object_key"]).withColumn("record", record)
+        return data.select(*FILE_COLUMNS, "header.labels", split_fields(F.col("record"), delimiter).alias("fields"))
 
 
 Files = FileTable | FileFolder
@@ -124,26 +91,7 @@ def open_files(spark: SparkSession, location: str, prefix: str = "", pattern: st
     location = location.rstrip("/")
     if location.endswith(".parquet"):
         return FileTable(spark.read.schema(SCHEMAS["landed_files"]).parquet(location).where(wanted))
-    try:
-        whole_files, lines = (_scan(spark, location, prefix, whole).where(wanted) for whole in (True, False))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return FileTable(spark.createDataFrame([], SCHEMAS["landed_files"]))
-    return FileFolder(whole_files, lines, tunable(spark, "wholeFileBytes"))
-
-
-def _scan(spark: SparkSession, folder: str, prefix: str, whole: bool) -> DataFrame:
-    glob = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{prefix}") + "*"
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    root = urlparse(folder).path or urlparse(folder).netloc
-    return spark.read.text(glob, wholetext=whole, lineSep="\n", recursiveFileLookup=True).select(
-        F.split(path, re.escape(f"{root}/"), 2)[1].alias("object_key"),
-        to_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        "value",
-    )
+    return FileFolder(list_files(spark, location, prefix).where(wanted), location)
 
 
 def read_by_position(files: Files, delimiter: str, names: Sequence[str]) -> DataFrame:
@@ -174,3 +122,59 @@ def parse_columns(texts: DataFrame, schema: StructType) -> DataFrame:
             misfit = text.isNotNull() & typed[column.name].isNull()
             faults.append(F.when(misfit, F.concat(F.lit(f"{column.name} is no {type_name}: "), text)))
     return texts.withColumns({**typed, "fault": F.coalesce(*faults)})
+
+
+def _record_blocks(pieces: DataFrame, delimiter: str) -> DataFrame:
+    """Non-empty lists of whole ``records`` that follow each other in a file by ``place``.
+
+    A piece that starts within quotes is parsed behind an opening quote, so one grammar serves all pieces. Only the
+    fragments of records that cross the end of a piece are shuffled.
+    """
+    states, _ = broadcast_if_small(materialize(_quote_states(pieces, delimiter)))
+    placed = attach(pieces, states, ["object_key", "piece_no"]).fillna(0, ["continues", "begins"])
+    lead = F.when(F.col("continues") == 1, '"').when(F.col("piece_no") > 0, "\n").otherwise("")
+    cut = materialize(placed.withColumn("records", split_records(F.concat(lead, "text"), delimiter)).drop("text"))
+
+    whole = cut.selectExpr(
+        *FILE_COLUMNS,
+        "2 * piece_no AS place",
+        "slice(records, 1 + continues, size(records) - continues - begins) AS records",
+    )
+    fragments = cut.where("begins = 1").selectExpr(
+        *FILE_COLUMNS, "piece_no AS begun_in", "piece_no", "element_at(records, -1) AS text"
+    )
+    later = cut.where("continues = 1").selectExpr(*FILE_COLUMNS, "begun_in", "piece_no", "substring(records[0], 2)")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("piece_no", "text")))["text"], "")
+    seams = fragments.union(later).groupBy(*FILE_COLUMNS, 2 * F.col("begun_in") + 1).agg(F.array(joined))
+    return whole.where("size(records) > 0").union(seams)
+
+
+def _quote_states(pieces: DataFrame, delimiter: str) -> DataFrame:
+    """The pieces of which the first record ``continues`` one ``begun_in`` an earlier piece, or the last ``begins`` one.
+
+    Each piece is tried from outside and from inside quotes. It then keeps the state, flips it, or sets it whatever it
+    was, so a running count over one small row per piece gives the state in which every piece starts.
+    """
+    leads = {"outside": F.when(F.col("piece_no") > 0, "\n").otherwise(""), "inside": F.lit('"')}
+    trials = {name: split_records(F.concat(lead, "text", F.lit("\nend")), delimiter) for name, lead in leads.items()}
+    effects = pieces.withColumns(trials).selectExpr(
+        "object_key",
+        "piece_no",
+        "octet_length(text) AS bytes",
+        "int(element_at(outside, -1) <> 'end') AS opens",
+        "int(element_at(inside, -1) <> 'end') AS stays_open",
+        "size(inside) = 1 AS is_one_record",
+    )
+    in_file = Window.partitionBy("object_key").orderBy("piece_no")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    last_set = F.last(F.expr("IF(opens = stays_open, opens + flips, NULL)"), ignorenulls=True).over(earlier)
+    states = (
+        effects.withColumn("flips", F.count_if(F.expr("opens > stays_open")).over(earlier))
+        .withColumn("continues", ((F.zeroifnull(last_set) + F.col("flips")) % 2).cast("int"))
+        .withColumn("begins", F.expr("IF(continues = 0, opens, IF(is_one_record, 0, stays_open))"))
+        .withColumn("begun_in", F.max(F.expr("IF(begins = 1, piece_no, NULL)")).over(earlier))
+    )
+    spanned = F.expr("sum(IF(continues = 1 AND is_one_record, bytes, 0)) OVER (PARTITION BY object_key, begun_in)")
+    unclosed = F.raise_error(F.concat("object_key", F.lit(f" has a record of over {MAX_RECORD_BYTES} bytes")))
+    checked = states.withColumn("begun_in", F.when(spanned > MAX_RECORD_BYTES, unclosed).otherwise(F.col("begun_in")))
+    return checked.where("continues + begins > 0").select("object_key", "piece_no", "continues", "begins", "begun_in")

@@ -80,12 +80,22 @@ def test_lines_run_on_across_the_parts_of_a_report(spark, frame, tmp_path):
     assert written == {"a.txt": b"header\none\n\ntwo\r\nopen", "b%2Fx_header_1.txt": b"\n", "empty.txt": b""}
 
 
-def test_a_huge_report_goes_on_in_further_files(spark, tmp_path):
-    for number in range(3):
-        (tmp_path / f"r_query_{number}").write_text(f"line {number}\n")
-    assert assemble_reports(spark, str(tmp_path), f"{tmp_path}/mail", max_file_bytes=14).count() == 3
-    written = {path.name: path.read_text() for path in (tmp_path / "mail").iterdir()}
-    assert written == {"r.csv": "line 0\nline 1\n", "r~2.csv": "line 2\n"}
+def test_a_report_is_one_file_however_many_tasks_sort_it(spark, tmp_path):
+    session, lines = spark.newSession(), [f"line {number}\n" for number in range(900)]
+    session.conf.set("spark.ferrybook.pieceBytes", "64")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for part in range(3):
+        (tmp_path / f"r_query_{part}").write_text("".join(lines[300 * part : 300 * part + 300]))
+    assert assemble_reports(session, str(tmp_path), f"{tmp_path}/mail").count() == 900
+    assert {path.name: path.read_text() for path in (tmp_path / "mail").iterdir()} == {"r.csv": "".join(lines)}
+
+
+def test_empty_and_hidden_parts_count_and_unnumbered_ones_do_not(spark, tmp_path):
+    (tmp_path / "a_query_").mkdir()
+    texts = {"a_header_1": "old\n", "a_header_2": "", "a_query_1": "one\n", "_s_query_1": "s"}
+    for key, text in {**texts, "a_query_/part-x.bak": "x"}.items():
+        (tmp_path / key).write_text(text)
+    assert rows_of(assemble_reports(spark, str(tmp_path), f"{tmp_path}/mail")) == bag(("a", 1, "one"), ("_s", 1, "s"))
 
 
 def test_a_backfill_resumes_without_losing_or_repeating_a_day(frame, warehouse):

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
@@ -38,14 +39,17 @@ def test_unloading_again_needs_consent_and_leaves_no_stale_parts(spark, frame, t
     assert rows_of(read_unloaded(spark, f"{tmp_path}/k", rows.schema)) == rows_of(rows)
 
 
-@pytest.mark.parametrize(("max_file_bytes", "files"), [(10_000, 1), (1_000, 5)])
-def test_a_report_has_one_ordered_body_and_a_header(spark, tmp_path, max_file_bytes, files):
+@pytest.mark.parametrize(("compression", "unpack"), [("none", bytes), ("gzip", gzip.decompress)])
+def test_a_report_has_one_ordered_body_and_a_header(spark, tmp_path, compression, unpack):
     rows = spark.range(0, 500, 1, 7).selectExpr("id", "-id AS minus").repartitionByRange(5, "minus")
     ordered = rows.sortWithinPartitions("minus")
-    unload_with_header(ordered, f"{tmp_path}/k", ["Plus", "Minus sign"], max_file_bytes=max_file_bytes)
-    [header], body = parts_in(tmp_path / "k_header_"), parts_in(tmp_path / "k_query_")
-    assert header.read_text() == "Plus|Minus sign\n" and len(body) == files
-    assert "".join(path.read_text() for path in body) == "".join(f"{n}|{-n}\n" for n in reversed(range(500)))
+    unload(rows, f"{tmp_path}/k")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        unload_with_header(ordered, f"{tmp_path}/k", ["Plus", "Minus sign"])
+    unload_with_header(ordered, f"{tmp_path}/k", ["Plus", "Minus sign"], TextFormat(compression=compression), True)
+    [header], [body] = parts_in(tmp_path / "k_header_"), parts_in(tmp_path / "k_query_")
+    assert unpack(header.read_bytes()) == b"Plus|Minus sign\n"
+    assert unpack(body.read_bytes()).decode() == "".join(f"{n}|{-n}\n" for n in reversed(range(500)))
     with pytest.raises(ValueError, match="labels"):
         unload_with_header(rows, f"{tmp_path}/k", ["Only one"])
 

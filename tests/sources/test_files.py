@@ -1,14 +1,16 @@
 import csv
+import gzip
 import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferrybook.sources.files import open_files, read_by_label, read_by_position
 from tests.support import at, bag, rows_of
 
 
-@pytest.fixture(params=["table", "folder", "folder of large files"])
+@pytest.fixture(params=["table", "folder", "small pieces", "small pieces of gzip"])
 def store(request, spark, frame, tmp_path):
     """Puts texts at a location of each kind and opens it."""
 
@@ -17,27 +19,53 @@ def store(request, spark, frame, tmp_path):
             rows = [(key, at("2024-01-01"), text) for key, text in texts.items()]
             frame("landed_files", *rows).write.parquet(f"{tmp_path}/files.parquet")
             return open_files(spark, f"{tmp_path}/files.parquet", prefix)
+        ending, pack = (".gz", gzip.compress) if "gzip" in request.param else ("", bytes)
         for key, text in texts.items():
             (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / key).write_bytes(text.encode())
+            (tmp_path / f"{key}{ending}").write_bytes(pack(text.encode()))
         if request.param == "folder":
             return open_files(spark, str(tmp_path), prefix)
-        session = spark.newSession()
-        session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-        session.conf.set("spark.ferrybook.hotKeyRows", "20")
-        session.conf.set("spark.ferrybook.wholeFileBytes", "10")
-        return open_files(session, tmp_path.as_uri(), prefix)
+        return open_files(in_small_pieces(spark), f"file:{tmp_path}", prefix)
 
     return put
 
 
+def in_small_pieces(spark):
+    session = spark.newSession()
+    session.conf.set("spark.ferrybook.pieceBytes", "5")
+    return session
+
+
+def named(rows):
+    return rows.withColumn("object_key", F.regexp_replace("object_key", r"\.gz$", ""))
+
+
+def test_garbled_files_give_the_records_of_a_csv_reader(store):
+    # Made up for the test: stray and unclosed quotes, blank lines, CRLF and byte order marks in any place.
+    generator, parts = random.Random(7), ["a", "é", "|", '"', '"', '""', "\n", "\n", "\r\n", "\ufeff"]
+    texts = {str(n): "".join(generator.choices(parts, k=generator.randint(0, 60))) for n in range(150)}
+    texts["disk"] = '\ufeffid|size\n1|a\n2|5" disk\n3|b\n4|"never closed\n5|c\n'
+    expected = []
+    for key, text in texts.items():
+        records = list(filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), delimiter="|")))
+        expected += [(key, records[0], fields) for fields in records[1:]]
+    assert rows_of(named(store(texts).records("|")), "object_key", "labels", "fields") == bag(*expected)
+
+
+def test_a_record_that_no_row_can_hold_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ferrybook.sources.files.MAX_RECORD_BYTES", 50)
+    (tmp_path / "open.csv").write_text('id\n"1\n' + "line\n" * 20)
+    with pytest.raises(Exception, match="open.csv has a record of over 50 bytes"):
+        open_files(in_small_pieces(spark), str(tmp_path)).records(",")
+
+
 def test_quoted_records_are_read_as_a_csv_reader_reads_them(store):
     generator = random.Random(4)
     rows = [(str(n), "".join(generator.choices('ab|"\r\né ', k=generator.randint(1, 12)))) for n in range(100)]
     text = io.StringIO()
     csv.writer(text, delimiter="|").writerows([("id", "notes"), *rows])
     files = store({"in/a b+c%.csv": text.getvalue(), "in/header only.csv": "id|notes\n", "out/x.csv": "a\nb\n"}, "in/")
-    read = read_by_position(files, "|", ["id", "notes"])
+    read = named(read_by_position(files, "|", ["id", "notes"]))
     assert rows_of(read, "object_key", "id", "notes") == bag(*[("in/a b+c%.csv", *row) for row in rows])
 
 
@@ -50,10 +78,10 @@ def test_columns_follow_the_labels_of_each_file(store):
 
 
 def test_pieces_add_up_to_the_exact_files(store):
-    texts = {"ended": "first line\r\n\n" * 60, "open": "first line\n" * 60 + "é", "tiny": "x"}
-    joined = dict.fromkeys(texts, "")
-    for key, _, text in store(texts).pieces().orderBy("piece_no").collect():
-        joined[key] += text
+    texts = {"ended": "first line\r\n\n" * 60, "open": "first line\n" * 60 + "é", "_hidden": "x", ".dot/empty": ""}
+    joined = {}
+    for key, _, text in named(store(texts).pieces()).orderBy("piece_no").collect():
+        joined[key] = joined.get(key, "") + text
     assert joined == texts
 
 
