@@ -28,7 +28,7 @@ def working_copy(spark: SparkSession, sf_dir: str, *columns: str, **added_types:
     """A new table with some columns of the contacts, and further empty columns, for a job to change."""
     added = [F.lit(None).cast(type_name).alias(name) for name, type_name in added_types.items()]
     contacts = Dataset(spark, sf_dir)["contacts"].select(*columns, *added)
-    return Warehouse.scratch(spark).table("contacts").replace(contacts)
+    return Warehouse.scratch(spark).table("contacts").lay_out(contacts, "contact_id")
 
 
 def read_updates(spark: SparkSession, sf_dir: str) -> DataFrame:

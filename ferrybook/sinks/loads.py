@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,14 @@ def upsert_batches(
 
     ``batch_column`` names each row's batch, and batches apply by ``order`` and then by that name. If the
     target stores that column, a batch that comes again replaces its own rows with a null key, so a rerun
-    changes nothing. ``rows`` is read more than once. Returns the number of rows that end up stored.
+    changes nothing. ``rows`` is read more than once, so it should come from stored rows.
     """
-    survivors = _fitted(target, last_batch_per_key(rows, keys, [*order, batch_column]))
+    fit = partial(conform, schema=target.read().schema if target.exists() else rows.schema)
+    survivors, fitted = fit(last_batch_per_key(rows, keys, [*order, batch_column])), fit(rows)
     if batch_column not in survivors.columns:
-        return _merge(target, survivors, survivors.select(*keys), keys, progress=progress)
+        return _merge(target, survivors, fitted.select(*keys), keys, progress=progress)
     on = [*keys, F.when(lacks_key(keys), F.struct(batch_column))]
-    return _merge(target, survivors, survivors.select(*keys, batch_column), on, match_null=True, progress=progress)
+    return _merge(target, survivors, fitted.select(*keys, batch_column), on, match_null=True, progress=progress)
 
 
 def update(
@@ -58,9 +60,9 @@ def update(
     Assignments see the stored row's columns by name and the change as the struct ``change``. Changes
     with a null or unknown key are ignored, so nothing is ever inserted.
     """
-    stored = target.read()
-    require_columns(stored, assignments)
     changes, _ = broadcast_if_small(materialize(changes))
+    stored = target.read_around(changes.select(*keys))
+    require_columns(stored, assignments)
     matched = attach(stored, changes.select(*keys, F.struct("*").alias("change")), keys, "inner")
     updated = _fitted(target, matched.withColumns(dict(assignments)))
     return _merge(target, updated, updated.select(*keys), keys, progress=progress)

@@ -24,6 +24,7 @@ from ferrybook.operators.fields import conform
 from ferrybook.operators.joins import Key, exclude_keys, keep_keys
 from ferrybook.paths import file_system, qualified
 from ferrybook.session import configure
+from ferrybook.sinks.key_ranges import RANGE_SUFFIX, KeyRanges
 
 Partition = Mapping[str, Any]
 
@@ -55,8 +56,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. A later ``replace`` or ``merge`` needs a new read."""
-        self._finish_publishing()
-        return self._fresh(self.name)
+        return _visible(self._stored())
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """At least the rows whose key occurs in ``keys``. Of a table laid out by that key, only their partitions."""
+        stored = self._stored()
+        ranges = self._key_ranges(stored)
+        if ranges and ranges.key in keys.columns:
+            stored = stored.where(F.col(ranges.column).isin(_distinct_values(keys, ranges.start())))
+        return _visible(stored)
+
+    def files(self) -> set[str]:
+        """The names of the current files; none if there is no table yet."""
+        return set(map(posixpath.basename, self.read().inputFiles())) if self.exists() else set()
+
+    def read_since(self, earlier_files: set[str]) -> DataFrame:
+        """The rows that were appended since ``files`` gave ``earlier_files``. No other file is opened."""
+        stored = self._stored()
+        added = set(map(posixpath.basename, stored.inputFiles())) - earlier_files
+        return _visible(stored.where(F.col("_metadata.file_name").isin(added)))
 
     def progress(self) -> int:
         """The number last published together with the rows of a ``replace`` or ``merge``; -1 without one."""
@@ -81,14 +99,25 @@ class Table:
             self.spark.sql(f"CREATE TABLE {self.name} {_definition(schema)} {layout}")
         return self
 
+    def lay_out(self, rows: DataFrame, key: str) -> "Table":
+        """Make ``rows`` the whole content, partitioned into even ranges of the merge key.
+
+        A merge on that key then reads and rewrites only the ranges of its batch. The table must be new or already be
+        laid out by the key; laying it out again with its own rows evens out ranges that have grown.
+        """
+        ranges = KeyRanges.of(rows, key)
+        placed = rows.withColumn(ranges.column, ranges.start())
+        if self.create(placed.schema, [ranges.column]).partition_columns() != [ranges.column]:
+            raise ValueError(f"{self.name} exists and is not laid out by {key}")
+        self._replace_partitions(placed, [ranges.column], None)
+        return self
+
     def replace(self, rows: DataFrame, progress: int | None = None) -> "Table":
         """Make ``rows``, which may derive from the table itself, the whole content."""
         if not self.exists():
             self._create_from(rows, progress)
         elif layout := self.partition_columns():
-            self._stage(_gathered(rows, layout))
-            stored, staged = self._partition_folders(self.name), self._partition_folders(self._staging)
-            self._publish(progress, emptied=[stored[folder] for folder in stored.keys() - staged.keys()])
+            self._replace_partitions(_placed(rows, self._key_ranges(self._stored())), layout, progress)
         else:
             self._stage(rows)
             self._publish(progress, emptied=[])
@@ -104,25 +133,35 @@ class Table:
     ) -> None:
         """Delete the stored rows whose key occurs in ``deleting`` (default: ``rows``) and insert ``rows``.
 
-        Of a partitioned table, only the partitions that lose or gain a row are rewritten. Both frames
-        are read more than once, so materialize them if they are costly.
+        ``deleting`` must hold at least the keys of ``rows``.
+
+        Of a partitioned table, only the partitions that lose or gain a row are rewritten. If it is laid out
+        by one of the keys, no others are read either. Both frames may be read more than once.
         """
         if not self.exists():
             self.replace(rows, progress)
             return
         deleting = rows if deleting is None else deleting
-        stored, layout = self.read(), self.partition_columns()
-        rows = conform(rows, stored.schema, strict=True)
+        stored, layout = self._stored(), self.partition_columns()
+        ranges = self._key_ranges(stored)
+        rows = _placed(conform(rows, _visible(stored).schema, strict=True), ranges)
         if not layout:
             self._stage(exclude_keys(stored, deleting, on, match_null).union(rows))
             self._publish(progress, emptied=[])
             return
-        label = F.to_json(F.array(*[empty_to_null(F.col(name).cast("string")) for name in layout]))
-        touched = _distinct_values(keep_keys(stored, deleting, on, match_null).union(rows), label)
-        kept = exclude_keys(stored.where(label.isin(touched)), deleting, on, match_null)
-        self._stage(kept.union(_gathered(rows, layout)))
-        emptied = touched - _distinct_values(self._fresh(self._staging), label)
-        self._publish(progress, [dict(zip(layout, json.loads(text))) for text in emptied])
+        if ranges and ranges.key in [key for key in on if isinstance(key, str)]:
+            starts = _distinct_values(deleting, ranges.start())
+            touched, is_touched = {(str(start),) for start in starts}, F.col(ranges.column).isin(starts)
+        else:
+            label = F.struct(*[empty_to_null(F.col(name).cast("string")).alias(name) for name in layout])
+            changed = keep_keys(stored, deleting, on, match_null).union(rows)
+            labels = dict(_distinct_values(changed, F.struct(F.to_json(label), label)))
+            touched, is_touched = set(map(tuple, labels.values())), F.to_json(label).isin(list(labels))
+        self._stage(exclude_keys(stored.where(is_touched), deleting, on, match_null).union(_gathered(rows, layout)))
+        staged = {tuple(partition.values()) for partition in self._partition_folders(self._staging).values()}
+        if staged - touched:
+            raise ValueError(f"Rows for {self.name} have keys that are not among those to delete")
+        self._publish(progress, [dict(zip(layout, values)) for values in touched - staged])
 
     def append(self, rows: DataFrame, commit_each_task: bool = False) -> None:
         """Add rows. They appear when the whole job has succeeded, or else task by task if so asked.
@@ -130,8 +169,9 @@ class Table:
         Committing each task suits the results of remote calls, which must outlive a failed job.
         """
         self.create(rows.schema)
-        description = self._describe(self.name)
-        rows = _gathered(_in_order_of(self.read(), rows), description.get("partition_columns", []))
+        description, stored = self._describe(self.name), self._stored()
+        rows = _in_order_of(stored, _placed(rows, self._key_ranges(stored)))
+        rows = _gathered(rows, description.get("partition_columns", []))
         if description["provider"] != "parquet" or {"partition_columns", "num_buckets"} & description.keys():
             rows.write.insertInto(self.name)
             return
@@ -165,6 +205,18 @@ class Table:
         with_data = {posixpath.dirname(path) for path in files if posixpath.basename(path)[0] not in "._"}
         return sorted(with_data - {file_system(folder)[1] for folder in in_use})
 
+    def _key_ranges(self, stored: DataFrame) -> KeyRanges | None:
+        column = stored.columns[-1]
+        if not column.endswith(RANGE_SUFFIX):
+            return None
+        key = stored.schema[column.removesuffix(RANGE_SUFFIX)]
+        return KeyRanges(key.name, key.dataType, [int(partition[column]) for partition in self.partitions()])
+
+    def _replace_partitions(self, rows: DataFrame, layout: Sequence[str], progress: int | None) -> None:
+        self._stage(_gathered(rows, layout))
+        stored, staged = self._partition_folders(self.name), self._partition_folders(self._staging)
+        self._publish(progress, emptied=[stored[folder] for folder in stored.keys() - staged.keys()])
+
     def _create_from(self, rows: DataFrame, progress: int | None) -> None:
         """Write the first content, and only then make the table known."""
         values = {"folder": self._new_folder(), "progress": str(-1 if progress is None else progress)}
@@ -201,18 +253,28 @@ class Table:
         if "partition_columns" not in staged:
             self._alter("SET LOCATION :_folder", {"_folder": folder})
         else:
-            for subfolder, partition in self._partition_folders(self._staging).items():
-                self._point(partition, f"{folder}/{subfolder}")
-            for partition in emptied:
-                self._point(partition, f"{folder}/_emptied")
-                self._alter(f"DROP {_partition_clause(partition)}", partition)
+            stored, fresh = self._partition_folders(self.name), self._partition_folders(self._staging)
+            self._add_partitions({f"{folder}/{name}": fresh[name] for name in fresh.keys() - stored.keys()})
+            for name, partition in stored.items():
+                if name in fresh:
+                    self._point(partition, f"{folder}/{name}")
+                elif partition in emptied:
+                    self._point(partition, f"{folder}/_emptied")
+                    self._alter(f"DROP {_partition_clause(partition)}", partition)
         if progress is not None:
             self.mark_progress(progress)
 
+    def _add_partitions(self, partitions: Mapping[str, Partition]) -> None:
+        """Add partitions, given by their folders, in one statement."""
+        clauses, values = [], {}
+        for number, (folder, partition) in enumerate(partitions.items()):
+            clauses.append(f"{_partition_clause(partition, f'_{number}')} LOCATION :_folder_{number}")
+            values |= {f"{name}_{number}": value for name, value in {**partition, "_folder": folder}.items()}
+        if clauses:
+            self._alter(f"ADD {' '.join(clauses)}", values)
+
     def _point(self, partition: Partition, folder: str) -> None:
-        clause, values = _partition_clause(partition), {**partition, "_folder": folder}
-        self._alter(f"ADD IF NOT EXISTS {clause} LOCATION :_folder", values)
-        self._alter(f"{clause} SET LOCATION :_folder", values)
+        self._alter(f"{_partition_clause(partition)} SET LOCATION :_folder", {**partition, "_folder": folder})
 
     def _alter(self, change: str, values: Mapping[str, Any]) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}", args=dict(values))
@@ -228,9 +290,10 @@ class Table:
         catalog = self.spark.catalog
         return f"{catalog.getDatabase(database or catalog.currentDatabase()).locationUri}/{name}"
 
-    def _fresh(self, name: str) -> DataFrame:
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+    def _stored(self) -> DataFrame:
+        self._finish_publishing()
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
     def _describe(self, name: str) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
@@ -244,6 +307,15 @@ def _definition(schema: StructType | str) -> str:
     return f"({schema if isinstance(schema, str) else schema.toNullable().toDDL()}) USING parquet"
 
 
+def _visible(stored: DataFrame) -> DataFrame:
+    last = stored.columns[-1]
+    return stored.drop(last) if last.endswith(RANGE_SUFFIX) else stored
+
+
+def _placed(rows: DataFrame, ranges: KeyRanges | None) -> DataFrame:
+    return rows.withColumn(ranges.column, ranges.start()) if ranges else rows
+
+
 def _in_order_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*[f"`{name}`" for name in stored.columns])
 
@@ -253,13 +325,13 @@ def _gathered(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *layout) if layout else rows
 
 
-def _distinct_values(rows: DataFrame, partition_label: Column) -> set[str]:
+def _distinct_values(rows: DataFrame, partition_label: Column) -> set:
     """One value per partition, which is no more than the catalog itself lists."""
     return {row[0] for row in rows.select(partition_label).distinct().collect()}
 
 
-def _partition_clause(partition: Partition) -> str:
-    return f"PARTITION ({', '.join(f'{name} = :{name}' for name in partition)})"
+def _partition_clause(partition: Partition, suffix: str = "") -> str:
+    return f"PARTITION ({', '.join(f'{name} = :{name}{suffix}' for name in partition)})"
 
 
 def _partition_value(step: str) -> tuple[str, str | None]:

@@ -69,7 +69,8 @@ class LiveTable:
         self._pending.drop_partitions(each for each in self._pending.partitions() if int(each["slice_no"]) <= slice_no)
 
     def _combined(self, wanted: DataFrame, pending: DataFrame) -> DataFrame:
-        return self._combine(keep_keys(self._table.read(), wanted, self._keys, match_null=True).unionByName(pending))
+        stored = self._table.read_around(wanted.select(*self._keys))
+        return self._combine(keep_keys(stored, wanted, self._keys, match_null=True).unionByName(pending))
 
     def _pending_rows(self, through: int | None = None) -> DataFrame:
         unmerged = self._pending.read().where(F.col("slice_no") > self._merged_through)

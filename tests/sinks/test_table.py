@@ -1,4 +1,6 @@
 import itertools
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
@@ -93,6 +95,46 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, frame):
     assert superseded == ["__HIVE_DEFAULT_PARTITION__", "a%2Fb %27c%27", "busy"]
 
 
+@pytest.mark.parametrize("key", ["id * id * id", "concat('k', id)"], ids=["uneven numbers", "text"])
+@pytest.mark.parametrize("load", [loads.upsert, lambda *given: loads.update(*given, {"v": F.col("change.v")})])
+def test_a_one_key_batch_reads_and_rewrites_one_range_of_a_laid_out_table(spark, warehouse, key, load):
+    rows = spark.range(100).selectExpr(f"{key} AS k", "'old' AS v")
+    table = warehouse.table("t").lay_out(rows, "k")
+    changed = rows.first().k
+    own = table.read().where(F.col("k") == changed).select("_metadata.file_path").first()[0]
+    others = {Path(urlparse(uri).path) for uri in table.read().inputFiles()} - {Path(urlparse(own).path)}
+    contents = {path: path.read_bytes() for path in others}
+    assert len(table.partitions()) == 4 and len(others) == 3
+
+    for path in others:
+        path.write_text("corrupted for the test, so that reading it would fail")
+    load(table, rows.where(F.col("k") == changed).withColumn("v", F.lit("new")), ["k"])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert len(table.superseded_folders()) == 1
+    assert rows_of(table.read()) == bag(*[(k, "new" if k == changed else v) for k, v in rows.collect()])
+
+
+def test_a_laid_out_table_takes_null_and_outlying_keys_and_can_be_evened_out(warehouse, frame):
+    stored, added = [(n, "old") for n in range(8)] + [(None, "old")], [(-5, "new"), (99, "new"), (None, "new")]
+    table = warehouse.table("t").lay_out(frame(PAIRS, *stored), "k")
+    loads.upsert(table, frame(PAIRS, *added), ["k"])
+    table.append(frame(PAIRS, (100, "more")))
+    table.merge(frame(PAIRS), ["k"], deleting=frame(PAIRS, *stored[:5]))
+    expected = bag(*stored[5:], *added, (100, "more"))
+    assert rows_of(table.read()) == expected and len(table.partitions()) == 2
+    assert rows_of(table.lay_out(table.read(), "k").read()) == expected and len(table.partitions()) == 4
+    with pytest.raises(ValueError, match="not laid out"):
+        table.lay_out(table.read(), "v")
+
+
+def test_only_what_was_appended_since_a_read_is_read_again(warehouse, frame):
+    table = warehouse.table("t").replace(frame(PAIRS, (1, "a")))
+    earlier = table.files()
+    table.append(frame(PAIRS, (2, "b")))
+    assert rows_of(table.read_since(earlier)) == bag((2, "b"))
+
+
 def test_empty_text_joins_the_null_partition_without_displacing_its_rows(warehouse, frame):
     table = warehouse.table("t").create(PARTED, ["part"]).replace(frame(PARTED, (1, "a", None)))
     table.merge(frame(PARTED, (2, "b", "")), ["k"])
