@@ -6,28 +6,40 @@ most calls in flight. Where a service needs that limited, the work goes out as s
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrybook.session import shuffle_partitions, tunable
+from ferrybook.session import scratch_path, tunable
 
 
-def most_service_tasks(spark: SparkSession) -> int:
-    return tunable(spark, "serviceTasks") or max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+class Wave(NamedTuple):
+    """Rows that go out in one job, and the number of partitions that they are in."""
 
+    rows: DataFrame
+    tasks: int
 
-def service_waves(rows: DataFrame, group: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows as one or more frames to run in turn, with each ``group`` in one partition of one of them.
 
-    ``rows`` is counted and then read once per wave, so materialize it if it is costly.
+def service_waves(rows: DataFrame, group: Sequence[str]) -> Iterator[Wave]:
+    """The rows as one or more waves to run in turn, with each ``group`` in one partition of one of them.
+
+    A partition gets about ``rowsPerServiceTask`` rows. ``rows`` is read twice, so materialize it if it is costly.
     """
     spark, count = rows.sparkSession, rows.count()
     short_tasks = math.ceil(count / tunable(spark, "rowsPerServiceTask"))
-    tasks = min(max(short_tasks, min(count, spark.sparkContext.defaultParallelism), 1), most_service_tasks(spark))
-    waves = math.ceil(short_tasks / tasks) if tunable(spark, "serviceTasks") else 1
-    if waves <= 1:
-        yield rows.repartition(tasks, *group)
-        return
-    for wave in range(waves):
-        yield rows.where(F.pmod(F.xxhash64(*group), waves) == wave).repartition(tasks, *group)
+    tasks = max(short_tasks, min(count, spark.sparkContext.defaultParallelism), 1)
+    tasks = min(tasks, tunable(spark, "serviceTasks") or tasks)
+    waves = math.ceil(short_tasks / tasks)
+    for wave in stored_turns(rows, F.pmod(F.xxhash64(*group), waves)) if waves > 1 else [rows]:
+        yield Wave(wave.repartition(tasks, *group), tasks)
+
+
+def stored_turns(rows: DataFrame, turn: Column) -> Iterator[DataFrame]:
+    """The rows of each value of the integer ``turn``, in order. All are stored once, so a turn reads only its own."""
+    spark = rows.sparkSession
+    folder, numbered = scratch_path(spark, "turns"), rows.withColumn("turn_no", turn.cast("bigint"))
+    numbered.hint("rebalance", "turn_no").write.partitionBy("turn_no").parquet(folder)
+    turns = spark.read.schema(numbered.schema).parquet(folder).select("turn_no").distinct()
+    for (number,) in sorted(turns.collect()):
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/turn_no={number}")

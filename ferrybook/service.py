@@ -55,10 +55,16 @@ class Response:
 Transport = Callable[[Request], Response]
 
 
+class TransportFault(RuntimeError):
+    """The transport itself is broken, so that no request can succeed. Raising this fails the job."""
+
+
 def call(transport: Transport, request: Request) -> Response:
-    """Make one call. An exception becomes a response, so that one bad request never fails its task."""
+    """Make one call. An exception becomes a response, unless it is a ``TransportFault``."""
     try:
         return transport(request)
+    except TransportFault:
+        raise
     except Exception as error:
         return Response(NO_RESPONSE, f"{type(error).__name__}: {error}")
 

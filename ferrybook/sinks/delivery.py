@@ -7,6 +7,7 @@ sent, so materialize them if they are costly.
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -17,8 +18,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ferrybook.operators.batch_apply import arrow_rows, chunks
 from ferrybook.operators.joins import exclude_keys, keep_keys
-from ferrybook.operators.waves import service_waves
+from ferrybook.operators.waves import service_waves, stored_turns
 from ferrybook.service import Request, Response, Transport, call
+from ferrybook.session import materialize
 from ferrybook.sinks.outcomes import FAILED, OK, SKIPPED, Attempt, Outcome, OutcomeLog
 
 Judge = Callable[[Response], Outcome]
@@ -94,8 +96,8 @@ def push_in_order(
     """Send each key's rows of ``REQUEST_COLUMNS`` one at a time by ``step``; after a failure, skip the rest.
 
     Keys are independent. Steps go out in passes, so a task never takes more than ``steps_per_pass`` rows
-    of one key, progress on a huge key is stored pass by pass, and its skipped steps are marked in
-    parallel. ``requests`` is read in every pass and should be a stored table.
+    of one key, and progress on a huge key is stored pass by pass. Each pass reads only its own steps
+    and outcomes. ``requests`` should be a stored table.
     """
 
     def work(rows: Iterator[tuple]) -> Iterator[Outcome]:
@@ -106,28 +108,25 @@ def push_in_order(
                 yield outcome
 
     attempt = log.begin()
-    pending = unsent = attempt.unsent(requests)
-    first, last = _step_range(pending, step) or (0, 0)
-    while True:
-        in_pass = F.col(step) < first + steps_per_pass
-        _deliver(attempt, pending.where(in_pass), key, step, [key, *REQUEST_COLUMNS], work)
-        if last < first + steps_per_pass:
-            break
-        halted = attempt.recorded().where(F.col("status") == FAILED)
-        skipped = {name: F.lit(value) for name, value in _SKIPPED._asdict().items()}
-        attempt.record(keep_keys(pending.where(~in_pass), halted, [key]).withColumns(skipped))
-        pending = exclude_keys(unsent.where(~in_pass), halted, [key])
-        if not (remaining := _step_range(pending, step)):
-            break
-        first, last = remaining
+    unsent = attempt.unsent(requests)
+    first, last = unsent.agg(F.zeroifnull(F.min(step)), F.zeroifnull(F.max(step))).first()
+    pass_no = F.expr(f"(`{step}` - {first}) DIV {steps_per_pass}")
+    deliver = partial(_deliver, attempt, group=key, place=step, columns=[key, *REQUEST_COLUMNS], work=work)
+    if last - first < steps_per_pass:
+        deliver(unsent)
+        return attempt.outcomes([key, step])
+
+    skipped = {name: F.lit(value) for name, value in _SKIPPED._asdict().items()}
+    halted = unsent.select(key).limit(0)
+    for steps in stored_turns(unsent, pass_no):
+        attempt.record(keep_keys(steps, halted, [key]).withColumns(skipped))
+        earlier = log.table.files()
+        deliver(exclude_keys(steps, halted, [key]))
+        failed = log.table.read_since(earlier).where(F.col("status") == FAILED)
+        halted = materialize(halted.union(failed.select(key)).distinct())
     return attempt.outcomes([key, step])
 
 
-def _step_range(requests: DataFrame, step: str) -> tuple[int, int] | None:
-    first, last = requests.agg(F.min(step), F.max(step)).first()
-    return None if first is None else (first, last)
-
-
 def _send(send: Transport, method: str, path: str, body: str | None, key: str) -> Response:
     return call(send, Request(method, path, body, idempotency_key=key))
 
@@ -136,7 +135,7 @@ def _deliver(
     attempt: Attempt, rows: DataFrame, group: str, place: str | None, columns: Sequence[str], work: Work
 ) -> None:
     """Send and record the rows, with each ``group`` in one task and, if there is a ``place``, in that order."""
-    for wave in service_waves(rows, [group]):
+    for wave, _ in service_waves(rows, [group]):
         attempt.record(_with_outcomes(wave.sortWithinPartitions(group, place) if place else wave, columns, work))
 
 

@@ -74,9 +74,6 @@ class Attempt:
         stamps = {"run_id": F.lit(self.log.run_id), "attempt": F.lit(self.started_ns)}
         self.log.table.append(outcomes.withColumns(stamps), commit_each_task=True)
 
-    def recorded(self) -> DataFrame:
-        return self.log.history().where(F.col("attempt") == self.started_ns)
-
     def outcomes(self, keys: Sequence[str]) -> DataFrame:
         """The run's latest stored outcome per key. Reading it sends nothing."""
         history = self.log.history()

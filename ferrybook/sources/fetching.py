@@ -7,7 +7,6 @@ Responses get a ``page_id``, which rises in reading order, and ``fetched_at``; w
 work's columns, the landing table is a table of pages that the sync jobs can read.
 """
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import count
@@ -24,9 +23,10 @@ from ferrybook.functions.documents import JsonFormat
 from ferrybook.functions.evaluation import computed_once
 from ferrybook.functions.parsing import parse_as
 from ferrybook.operators.batch_apply import chunks
+from ferrybook.operators.fields import union_by_name
 from ferrybook.operators.joins import attach, exclude_keys, keep_keys
 from ferrybook.operators.latest import last_row_per_key
-from ferrybook.operators.waves import most_service_tasks, service_waves
+from ferrybook.operators.waves import Wave, service_waves
 from ferrybook.service import Request, Response, Transport, call
 from ferrybook.session import configure, materialize
 from ferrybook.sinks.table import Table
@@ -43,7 +43,7 @@ _RESPONSE_FIELDS = [
     StructField("body", StringType()),
     StructField("answered", BooleanType()),
 ]
-_CHAIN_FIELDS = [StructField("next_token", StringType()), StructField("paused_in", StringType())]
+_CHAIN_FIELDS = [StructField("next_token", StringType()), StructField("paused", BooleanType())]
 
 Row = dict[str, Any]
 
@@ -61,8 +61,9 @@ def fetch_each(
     wanted = requests.distinct()
     if landing.exists():
         wanted = exclude_keys(wanted, landing.read().where("answered"), wanted.columns, match_null=True)
+    pages = _Landing(landing)
     for wave in service_waves(materialize(wanted), wanted.columns):
-        landing.append(_run(wave, fetch_one, landing), commit_each_task=True)
+        pages.add(_run(wave, fetch_one, pages.last_id()))
     return landing.read()
 
 
@@ -105,19 +106,46 @@ def follow_chains(
     by side. Long ones are followed in passes, so that a stop loses at most ``pages_per_pass`` of each.
     """
     keys = scans.columns
-    open_scans = scans.dropna().distinct()
+    walk, pages = _chain_walker(paging, fetch, params, pages_per_pass), _Landing(landing)
+    landed = landing.read().where("answered") if landing.exists() else None
+    cursors = materialize(_next_requests(scans.dropna().distinct(), landed, first_token))
     while True:
-        landed = landing.read().where("answered") if landing.exists() else None
-        pass_id = uuid.uuid4().hex
-        walk = _chain_walker(paging, fetch, params, pages_per_pass, pass_id)
-        for wave in service_waves(materialize(_next_requests(open_scans, landed, first_token)), keys):
-            pages = _run(wave, walk, landing, _CHAIN_FIELDS)
-            if landed is not None:
-                pages = _until_first_repeat(materialize(pages), landed, keys).repartition(*keys)
-            landing.append(pages, commit_each_task=True)
-        open_scans = landing.read().where(F.col("paused_in") == pass_id).select(*keys)
-        if open_scans.isEmpty():
+        paused = []
+        for wave in service_waves(cursors, keys):
+            fetched = _run(wave, walk, pages.last_id(), _CHAIN_FIELDS)
+            if landed is not None and not cursors.where("page_no > 1").isEmpty():
+                fetched = _until_first_repeat(materialize(fetched), landed, keys).repartition(*keys)
+            paused.append(pages.add(fetched).where("paused"))
+        if all(rows.isEmpty() for rows in paused):
             return landing.read()
+        cursors, landed = materialize(_after(union_by_name(paused), keys)), landing.read().where("answered")
+
+
+class _Landing:
+    """Appends to a landing table, and knows its greatest page id from reading each file only once."""
+
+    def __init__(self, table: Table) -> None:
+        self._table = table
+        self._last_id = 0
+        self._unread = table.read() if table.exists() else None
+
+    def last_id(self) -> int:
+        if self._unread is not None:
+            self._last_id = self._unread.agg(F.max("page_id")).first()[0] or self._last_id
+            self._unread = None
+        return self._last_id
+
+    def add(self, pages: DataFrame) -> DataFrame:
+        """Fetch and land the pages, and return them as stored."""
+        earlier = self._table.files()
+        self._table.append(pages, commit_each_task=True)
+        self._unread = self._table.read_since(earlier)
+        return self._unread
+
+
+def _after(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The request that follows each page."""
+    return pages.select(*keys, (F.col("page_no") + 1).alias("page_no"), F.col("next_token").alias("page_token"))
 
 
 def _next_requests(scans: DataFrame, landed: DataFrame | None, first_token: str) -> DataFrame:
@@ -127,9 +155,7 @@ def _next_requests(scans: DataFrame, landed: DataFrame | None, first_token: str)
     if landed is None:
         return scans.withColumns(start)
     last_pages = last_row_per_key(landed.select(*keys, "page_no", "next_token"), keys, ["page_no"])
-    resumed = keep_keys(last_pages.dropna(subset="next_token"), scans, keys).select(
-        *keys, (F.col("page_no") + 1).alias("page_no"), F.col("next_token").alias("page_token")
-    )
+    resumed = _after(keep_keys(last_pages.dropna(subset="next_token"), scans, keys), keys)
     unstarted = exclude_keys(scans, landed, keys).withColumns(start)
     return unstarted.unionByName(exclude_keys(resumed, landed, [*keys, "page_token"]))
 
@@ -145,7 +171,6 @@ def _chain_walker(
     fetch: Transport,
     params: Mapping[str, Any] | None,
     pages_per_pass: int,
-    pass_id: str,
 ) -> Callable[[Row], Iterator[Row]]:
     def walk(scan: Row) -> Iterator[Row]:
         style = paging[scan["endpoint"]] if isinstance(paging, Mapping) else paging
@@ -164,7 +189,7 @@ def _chain_walker(
                 "body": response.body,
                 "answered": answered,
                 "next_token": following,
-                "paused_in": pass_id if following and len(requested) == pages_per_pass else None,
+                "paused": following is not None and len(requested) == pages_per_pass,
             }
             page_no, token = page_no + 1, following
 
@@ -187,13 +212,13 @@ def _read_answer(response: Response, read: Callable[..., Any], *arguments: Any)
 
 
 def _run(
-    work: DataFrame, expand: Callable[[Row], Iterator[Row]], landing: Table, added: Sequence[StructField] = ()
+    wave: Wave, expand: Callable[[Row], Iterator[Row]], last_id: int, added: Sequence[StructField] = ()
 ) -> DataFrame:
     """Stream out the pages that ``expand`` fetches for each row. Tasks take turns in the series of page ids."""
+    work, tasks = wave
     schema = StructType([*work.schema, *_RESPONSE_FIELDS, *added]).toNullable()
     arrow_schema = to_arrow_schema(schema)
-    tasks = most_service_tasks(configure(work.sparkSession))
-    last_id = landing.read().agg(F.zeroifnull(F.max("page_id"))).first()[0] if landing.exists() else 0
+    configure(work.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_ids = count(last_id + 1 + TaskContext.get().partitionId(), tasks)

@@ -1,77 +1,60 @@
-"""Answering requests from landed responses, to run an extraction again without calling the service."""
+"""Answering requests from responses that were landed earlier, to repeat an extraction without its service."""
 
-import posixpath
-from bisect import bisect_left
+import math
+import zlib
 from collections.abc import Sequence
-from typing import Any
 
-from pyarrow import parquet
-from pyarrow.fs import FileSelector
+import pyarrow.parquet as parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.paths import file_system, qualified
-from ferrybook.service import Request, Response, Transport
+from ferrybook.service import Request, Response, Transport, TransportFault
+from ferrybook.session import materialize
 
-_SEPARATOR, _NULL = "\x1f", "\x1e"
-_ROW_GROUP_BYTES = 2**20
-_CACHED_ROW_GROUPS = 8
+_BUCKET_BYTES = 2**20
+_CACHED_BUCKETS = 32
 
 
 def replay_responses(responses: DataFrame, parameters: Sequence[str], folder: str) -> Transport:
     """A transport over rows of ``endpoint``, ``http_status``, ``body`` and the request's ``parameters``.
 
-    There must be one row per request; any other request gets a 404. The rows are stored sorted in the
-    new shared ``folder``, and each task reads only the row groups that its requests fall into.
+    There must be one row per request; any other request gets a 404. The rows are stored in the new shared
+    ``folder``, partitioned by a hash of the request. A partition that cannot be read fails the job.
     """
-    values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL)) for name in parameters]
-    rows = responses.select(F.concat_ws(_SEPARATOR, "endpoint", *values).alias("address"), "http_status", "body")
-    rows.orderBy("address").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-    return _Replay(qualified(rows.sparkSession, folder), tuple(parameters))
+    values = [F.col(name).cast("string") for name in ("endpoint", *parameters)]
+    address = F.concat(*[F.coalesce(F.concat(F.length(value), F.lit(":"), value), F.lit("-")) for value in values])
+    rows = materialize(responses.select(address.alias("address"), "http_status", "body"))
+    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", "address", "body")))).first()[0]
+    buckets = math.ceil((size or 1) / _BUCKET_BYTES)
+
+    # A row without address puts every bucket on disk, so that a missing one can only be a fault.
+    markers = rows.sparkSession.range(0, buckets, 1, 1).toDF("bucket")
+    dealt = rows.withColumn("bucket", F.crc32(F.col("address").cast("binary")) % buckets).unionByName(markers, True)
+    dealt.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+    return _Replay(qualified(rows.sparkSession, folder), tuple(parameters), buckets)
 
 
 class _Replay:
-    def __init__(self, folder: str, parameters: tuple[str, ...]) -> None:
+    def __init__(self, folder: str, parameters: tuple[str, ...], buckets: int) -> None:
         self._folder = folder
         self._parameters = parameters
-        self._paths: list[str] | None = None
-        self._last_addresses: dict[str, list[str]] = {}
-        self._row_groups: dict[tuple[str, int], dict[str, tuple[int, str]]] = {}
+        self._buckets = buckets
+        self._cached: dict[int, dict[str, Response]] = {}
 
     def __call__(self, request: Request) -> Response:
-        values = [request.params[name] for name in self._parameters]
-        address = _SEPARATOR.join([request.path, *[_NULL if value is None else str(value) for value in values]])
-        paths = self._sorted_paths()
-        file_no = bisect_left(paths, address, key=lambda path: max(self._row_group_ends(path)[-1:], default=""))
-        if file_no == len(paths):
-            return Response(404)
-        path = paths[file_no]
-        row_group = self._row_group(path, bisect_left(self._row_group_ends(path), address))
-        return Response(*row_group.get(address, (404, None)))
-
-    def _sorted_paths(self) -> list[str]:
-        if self._paths is None:
-            system, root = file_system(self._folder)
-            listed = (info.path for info in system.get_file_info(FileSelector(root)))
-            parts = [path for path in listed if posixpath.basename(path).startswith("part-")]
-            self._paths = sorted(parts, key=lambda path: (len(path), path))
-        return self._paths
-
-    def _row_group_ends(self, path: str) -> list[str]:
-        if path not in self._last_addresses:
-            footer = self._open(path).metadata
-            groups = map(footer.row_group, range(footer.num_row_groups))
-            self._last_addresses[path] = [group.column(0).statistics.max for group in groups]
-        return self._last_addresses[path]
-
-    def _row_group(self, path: str, number: int) -> dict[str, Any]:
-        if (path, number) not in self._row_groups:
-            if len(self._row_groups) == _CACHED_ROW_GROUPS:
-                del self._row_groups[next(iter(self._row_groups))]
-            columns = self._open(path).read_row_group(number, use_threads=False).to_pydict()
-            answers = zip(columns["http_status"], columns["body"])
-            self._row_groups[path, number] = dict(zip(columns["address"], answers))
-        return self._row_groups[path, number]
-
-    def _open(self, path: str) -> parquet.ParquetFile:
-        return parquet.ParquetFile(path, filesystem=file_system(self._folder)[0])
+        try:
+            values = [request.path, *[request.params[name] for name in self._parameters]]
+            address = "".join("-" if value is None else f"{len(str(value))}:{value}" for value in values)
+            return self._bucket(zlib.crc32(address.encode()) % self._buckets).get(address, Response(404))
+        except Exception as error:
+            raise TransportFault(f"The responses in {self._folder} cannot be replayed") from error
+
+    def _bucket(self, number: int) -> dict[str, Response]:
+        if number not in self._cached:
+            if len(self._cached) == _CACHED_BUCKETS:
+                self._cached.clear()
+            system, path = file_system(f"{self._folder}/bucket={number}")
+            rows = parquet.read_table(path, filesystem=system, partitioning=None, use_threads=False).to_pylist()
+            self._cached[number] = {row["address"]: Response(row["http_status"], row["body"]) for row in rows}
+        return self._cached[number]

@@ -3,29 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferrybook.plans.marketing.publish import upsert_contacts
 from ferrybook.service import Transport
 from ferrybook.session import materialize
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sinks.table import Table
-from ferrybook.streaming.slices import process_first_arrivals
+from ferrybook.streaming.slices import process_available
 
 
 def publish_stream(
     updates: DataFrame, keys: Sequence[str], send: Transport, outcomes: Table, checkpoint: str
 ) -> DataFrame:
-    """Send each distinct row of the stream to the marketing service once, and return all stored outcomes.
+    """Send each update of the stream to the marketing service once, and return all stored outcomes.
 
-    The stream's state drops rows that came in an earlier slice. Each slice is a run of its own in the
-    outcome table, so a repeated slice sends only the rows whose outcome isn't stored yet.
+    The first of the ``keys`` identifies an update, and is all that the stream's state remembers of it.
+    Each slice is a run of its own in the outcome table, so a repeated slice sends only the rows whose
+    outcome isn't stored yet.
     """
 
     def handle(rows: DataFrame, slice_no: int) -> None:
         log = OutcomeLog(outcomes, f"slice {slice_no}", resend_failures=False)
         upsert_contacts(materialize(rows), keys, send, log, consecutive=False)
 
-    process_first_arrivals(updates, checkpoint, handle)
+    # The salted step keeps the copies of one update from all meeting in one task.
+    salted = updates.withColumn("_salt", F.spark_partition_id()).dropDuplicates([keys[0], "_salt"])
+    process_available(salted.drop("_salt").dropDuplicates([keys[0]]), checkpoint, handle)
     if not outcomes.exists():
         handle(outcomes.spark.createDataFrame([], updates.schema), 0)
     return outcomes.read()

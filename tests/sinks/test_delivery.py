@@ -102,11 +102,20 @@ def test_a_limited_service_gets_its_rows_in_waves_of_few_short_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.ferrybook.serviceTasks", "2")
     session.conf.set("spark.ferrybook.rowsPerServiceTask", "10")
-    waves = list(service_waves(session.range(60).withColumn("key", F.col("id") % 20), ["key"]))
+    waves = [wave.rows for wave in service_waves(session.range(60).withColumn("key", F.col("id") % 20), ["key"])]
+    files = [path for wave in waves for path in wave.inputFiles()]
+    assert len(set(files)) == len(files) >= 3
     assert [wave.rdd.getNumPartitions() for wave in waves] == [2, 2, 2]
     assert sorted(row for wave in waves for row in wave.groupBy("key").count().collect()) == [(k, 3) for k in range(20)]
 
 
+def test_tasks_stay_short_where_a_service_has_no_limit(spark):
+    session = spark.newSession()
+    session.conf.set("spark.ferrybook.serviceTasks", "0")
+    [wave] = service_waves(session.range(2_000_000), ["id"])
+    assert max(values_of(wave.rows.groupBy(F.spark_partition_id()).count(), "count")) < 21_000
+
+
 def test_idempotency_keys_tell_shifted_and_null_parts_apart(frame):
     rows = frame("a string, b string", ("1", "23"), ("12", "3"), (None, "x"), ("x", None), ("", "x"), ("null", "x"))
     assert len(set(values_of(rows, idempotency_key("a", "b")))) == 6

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from ferrybook import Request, Response
+from ferrybook.service import TransportFault, call
 from ferrybook.sources import paging
 from ferrybook.sources.fetching import fetch_each, fetch_numbered, follow_chains
 from ferrybook.sources.replay import replay_responses
@@ -85,7 +86,7 @@ def test_each_style_knows_where_its_scan_ends(style, page_no, body, token):
     assert style.token_after(body if isinstance(body, str) else json.dumps(body), page_no) == token
 
 
-def test_a_replay_finds_each_response_across_files_and_row_groups(spark, warehouse):
+def test_a_replay_finds_each_response_in_its_partition(spark, warehouse):
     responses = spark.range(1, 6000, 2).selectExpr(
         "'e' AS endpoint", "id", "200 AS http_status", "concat(id, repeat(uuid(), 150)) AS body"
     )
@@ -95,3 +96,18 @@ def test_a_replay_finds_each_response_across_files_and_row_groups(spark, warehou
         assert response.body.startswith(str(number)) if number % 2 and number < 6000 else response.status == 404
     empty = replay_responses(responses.limit(0), ["id"], warehouse.path("none"))
     assert empty(Request("GET", "e", params={"id": 1})).status == 404
+
+
+def test_a_long_key_among_short_ones_is_replayed_and_a_broken_replay_fails_the_job(frame, warehouse, tmp_path):
+    keys = ["a", "é" * 5_000, "", None, "-", "z"]
+    responses = frame("endpoint string, key string, http_status int, body string", *[("e", k, 200, "1") for k in keys])
+    replay = replay_responses(responses, ["key"], f"{tmp_path}/replay")
+    requests = frame("endpoint string, key string", *[("e", key) for key in (*keys, "unknown")])
+    assert rows_of(fetch_each(requests, replay, warehouse.table("t")).where("answered"), "key") == bag(*zip(keys))
+
+    for path in tmp_path.glob("replay/*/part-*"):
+        path.write_text("corrupted for the test")
+    with pytest.raises(TransportFault):
+        call(replay, Request("GET", "e", params={"key": "a"}))
+    with pytest.raises(Exception, match="cannot be replayed"):
+        fetch_each(requests, replay, warehouse.table("other"))
