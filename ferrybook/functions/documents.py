@@ -25,7 +25,17 @@ _END_MARK = "end of document 5f0c9a"
 
 _XML_MISC = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
 _XML_SINGLE_ROOT = rf"(?s)^{_XML_MISC}<([^\s/>]++)(?>[^>]*/>|.*?</\1\s*>){_XML_MISC}\z"
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unreadable"}
+_XML_OPTIONS = {
+    "ignoreSurroundingSpaces": "false",
+    "ignoreNamespace": "true",
+    "excludeAttribute": "true",
+    "columnNameOfCorruptRecord": "_unreadable",
+}
+
+# Where a SOAP envelope keeps the result of a query's first and further pages.
+_SOAP_RESPONSES = ("queryResponse", "queryMoreResponse")
+_SOAP_RESULTS = ("result", "queryResult")
+SOAP_RESULT_PATHS = [("Body", response, result) for response in _SOAP_RESPONSES for result in _SOAP_RESULTS]
 
 
 @dataclass(frozen=True)
@@ -48,25 +58,38 @@ class JsonFormat:
 
 @dataclass(frozen=True)
 class XmlFormat:
-    """Reads XML whose root holds some ``scalars`` and one element ``list_name`` per record."""
+    """Reads an XML result that holds some ``scalars`` and one element ``list_name`` per record.
+
+    The result is the root, or lies in a SOAP envelope. Namespaces and attributes are ignored.
+    """
 
     scalars: Sequence[str]
     list_name: str
     record_fields: Sequence[str]
 
     def read(self, text: Column, path: str = "", type_name: str = "variant") -> Column:
-        """The value at a path below the root, or null unless the whole text is well-formed."""
+        """The value at a path below the result; null unless the whole text is well-formed and has a result."""
 
         def checked(root: Column) -> Column:
-            value = F.try_variant_get(F.to_variant_object(root), json_path(path), type_name)
+            enveloped = [root[body][response][result] for body, response, result in SOAP_RESULT_PATHS]
+            result = F.coalesce(F.when(root["Body"].isNull(), root.dropFields("Body", "_unreadable")), *enveloped)
+            value = F.try_variant_get(F.to_variant_object(result), json_path(path), type_name)
             return F.when(root["_unreadable"].isNull(), value)
 
         record = ", ".join(f"`{name}` string" for name in self.record_fields)
         scalars = ", ".join(f"`{name}` string" for name in self.scalars)
-        schema = f"{scalars}, `{self.list_name}` array<struct<{record}>>, _unreadable string"
+        content = f"{scalars}, `{self.list_name}` array<struct<{record}>>"
+        results = ", ".join(f"{name} struct<{content}>" for name in _SOAP_RESULTS)
+        responses = ", ".join(f"{name} struct<{results}>" for name in _SOAP_RESPONSES)
+        schema = f"{content}, Body struct<{responses}>, _unreadable string"
         return F.when(text.rlike(_XML_SINGLE_ROOT), bind(F.from_xml(text, schema, _XML_OPTIONS), checked))
 
 
+def soap_fault(text: Column) -> Column:
+    """The message of the fault in a SOAP envelope; null for any other text."""
+    return F.from_xml(text, "Body struct<Fault struct<faultstring string>>", _XML_OPTIONS)["Body"]["Fault"].faultstring
+
+
 def json_path(path: str, root: str = "$") -> str:
     """The JSON path for a dotted path such as ``times[0].startTime``; an empty path is the value itself."""
     return root + path if path[:1] in ("", "[") else f"{root}.{path}"

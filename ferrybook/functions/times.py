@@ -1,5 +1,6 @@
 """Reading, converting and printing times. Tables hold times as ``timestamp_ntz`` in UTC."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -54,10 +55,21 @@ def parse_time(text: Column) -> Column:
     )
 
 
-def parse_wall_time(text: Column) -> Column:
-    """The wall clock as written. A zone name or offset after it is ignored, not converted."""
+def parse_wall_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The wall clock as written. A zone name or offset after it is ignored, not converted.
+
+    Text that is not in ISO form is read by the first of Spark's datetime ``formats`` that fits, and is else null.
+    """
     written = rf"^{_DATE}(?:{_CLOCK}(?= ?(?:{_OFFSET}|{_ZONE_NAME})?\z)|\z)"
-    return F.regexp_substr(text, F.lit(written)).try_cast("timestamp_ntz")
+    unzoned = F.regexp_replace(text, rf"(?: ?{_OFFSET}| {_ZONE_NAME})\z", "")
+    declared = [_parse_formatted(each, pattern) for pattern in formats for each in (text, unzoned)]
+    return F.coalesce(F.regexp_substr(text, F.lit(written)).try_cast("timestamp_ntz"), *declared)
+
+
+def _parse_formatted(text: Column, pattern: str) -> Column:
+    """``to_timestamp_ntz`` raises on a misfit and ``try_to_timestamp`` uses the session's zone; JSON does neither."""
+    wrapped = F.to_json(F.struct(text.alias("time")))
+    return F.from_json(wrapped, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
 
 
 def whole_seconds(time: Column) -> Column:

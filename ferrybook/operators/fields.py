@@ -5,7 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StringType, StructType
+
+from ferrybook.functions.text import empty_to_null
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -63,6 +65,12 @@ def map_columns(
     return rows.withColumns({name: change(F.col(f"`{name}`")) for name in names})
 
 
+def empty_values_to_null(rows: DataFrame) -> DataFrame:
+    """Replace empty text, lists and maps by null. Zero and false stay."""
+    rows = map_columns(rows, (ArrayType, MapType), lambda value: F.when(F.size(value) > 0, value))
+    return map_columns(rows, StringType, empty_to_null)
+
+
 def finite_or_zero(rows: DataFrame) -> DataFrame:
     """Replace infinities, which JSON cannot carry, by 0. NaN and null stay."""
     return map_columns(

@@ -11,7 +11,7 @@ from ferrybook.sources.dataset import Dataset
 
 def empty_to_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts with null in place of empty text."""
-    return fields.map_columns(Dataset(spark, sf_dir)["billing_accounts"], StringType, text.empty_to_null)
+    return fields.empty_values_to_null(Dataset(spark, sf_dir)["billing_accounts"])
 
 
 def strip_newlines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from typing import Any, NoReturn
 from urllib.parse import parse_qs
 from xml.etree import ElementTree
 
+from ferrybook.functions.documents import SOAP_RESULT_PATHS
+
 Envelope = Mapping[str, Any]
 
 
@@ -21,11 +23,19 @@ def json_envelope(body: str) -> Envelope:
 
 
 def xml_envelope(body: str) -> Envelope:
-    """The text of the root's children in an XML page. Raises ``ValueError`` unless the body is well-formed."""
+    """The text of the children of an XML result, which may lie in a SOAP envelope, by their local names.
+
+    Raises ``ValueError`` unless the body is well-formed, and for an envelope without a result, such as a fault.
+    """
     try:
-        return {child.tag: child.text for child in ElementTree.fromstring(body)}
+        result = ElementTree.fromstring(body)
     except ElementTree.ParseError as error:
         raise ValueError(str(error)) from error
+    if result.find("{*}Body") is not None:
+        results = (result.find("/".join(f"{{*}}{step}" for step in path)) for path in SOAP_RESULT_PATHS)
+        if (result := next((found for found in results if found is not None), None)) is None:
+            raise ValueError("The envelope holds no result")
+    return {child.tag.rpartition("}")[2]: child.text for child in result}
 
 
 @dataclass(frozen=True)

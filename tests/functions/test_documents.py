@@ -32,6 +32,16 @@ def test_xml_records_keep_spaces_and_decode_entities(frame):
     assert values_of(records, F.array(field("col", "Id"), field("col", "Name"))) == [["1", " a & b's "], ["", None]]
 
 
+def test_a_soap_envelope_is_unwrapped_whatever_its_prefixes_and_a_fault_has_no_result(frame):
+    result = '<a:result><a:records x:type="o:T"><o:Id x:type="id">1</o:Id><o:Name>a:b</o:Name></a:records></a:result>'
+    response = f'<a:queryResponse xmlns:a="urn:a" xmlns:o="urn:o" xmlns:x="urn:x">{result}</a:queryResponse>'
+    contents = [response, response.replace("<a:", "<").replace("</a:", "</").replace("xmlns:a", "xmlns"), "<s:Fault/>"]
+    envelopes = [f'<s:Envelope xmlns:s="urn:s"><s:Header/><s:Body>{each}</s:Body></s:Envelope>' for each in contents]
+    record = XML.read(F.col("body"), "records[0]", "struct<Id: string, Name: string>")
+    assert values_of(frame("body string", *zip(envelopes)), record) == [("1", "a:b"), ("1", "a:b"), None]
+    assert readable(frame, XML, envelopes) == [True, True, False]
+
+
 def test_an_odd_value_reads_as_null_or_as_no_items(frame):
     values = ["[text]", 7, 7.5, True, [1, None], {"a": 1}, None]
     rows = frame("text string", *[(json.dumps(value),) for value in values]).select(F.parse_json("text").alias("v"))

@@ -85,3 +85,14 @@ def test_ranges_include_their_start_but_not_their_end(check):
 )
 def test_values_that_do_not_fit_their_type_are_null(check, type_name, fitting, misfits):
     check(lambda text: parse_as(text, type_name), "string", fitting | dict.fromkeys(misfits))
+
+
+def test_wall_times_are_also_read_in_declared_formats(check):
+    cases = {
+        "03/10/2024 2:30 AM": at("2024-03-10 02:30"),
+        "03/10/2024 2:30 PM EST": at("2024-03-10 14:30"),
+        "10.03.2024 02:30 +0100": at("2024-03-10 02:30"),
+        "2024-03-10 02:30:00": at("2024-03-10 02:30"),
+        **dict.fromkeys(["31.02.2024 02:30", "soon", None]),
+    }
+    check(lambda text: times.parse_wall_time(text, ["MM/dd/yyyy h:mm a", "dd.MM.yyyy HH:mm"]), "string", cases)

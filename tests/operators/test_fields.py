@@ -65,3 +65,9 @@ def test_profiles_are_exact_but_for_distinct_values_which_repeats_do_not_raise(s
     assert wide[:5] == ("id", 100_000, 0, 0, 5) and wide.distinct_values == pytest.approx(100_000, rel=0.05)
     assert (empty, nothing) == (("empty", 100_000, 0, 100_000, 0, 1), ("nothing", 100_000, 100_000, 0, None, 0))
     assert profile_columns(rows.union(rows).repartition(1), ["id"]).first().distinct_values == wide.distinct_values
+
+
+def test_empty_text_lists_and_maps_become_null_but_zero_and_false_stay(frame):
+    values = [("", [], [], 0, False), (" ", [0], [], 1, True)]
+    rows = frame("t string, l array<int>, m map<int,int>, n int, b boolean", *values)
+    assert rows_of(fields.empty_values_to_null(rows)) == bag((None, None, None, 0, False), (" ", [0], None, 1, True))
