@@ -41,7 +41,7 @@ def _flattened(edges: DataFrame) -> DataFrame:
             yield pa.record_batch(list(star_edges(table["high"].to_numpy(), table["low"].to_numpy())), table.schema)
 
     tasks = shuffle_partitions(configure(edges.sparkSession))
-    return materialize(edges.repartition(tasks, "high", "low").mapInArrow(flatten, edges.schema))
+    return materialize(edges.repartition(tasks).mapInArrow(flatten, edges.schema))
 
 
 def star_edges(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

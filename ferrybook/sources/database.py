@@ -3,8 +3,11 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
+from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferrybook.session import is_local
 
@@ -40,7 +43,9 @@ def read_query(spark: SparkSession, database: Database, query: str, split_column
     """The rows of a query in the database's own SQL, each exactly once.
 
     With ``split_column``, a number, date or time column written as the database needs it, the read is
-    cut into ranges of that column. The outer ranges are open and the first also takes the nulls.
+    cut into ranges that hold about equally many rows, by quantiles from a first read of that column alone.
+    The outer ranges are open, and the nulls are read on their own. A single value is never split, so prefer
+    a unique column.
     """
     source = f"({query}) source_rows"
 
@@ -53,4 +58,11 @@ def read_query(spark: SparkSession, database: Database, query: str, split_column
     low, high = load(bounds).first()
     if low is None:
         return load(source)
-    return load(source, partitionColumn=split_column, lowerBound=low, upperBound=high)
+    values = load(source, partitionColumn=split_column, lowerBound=low, upperBound=high)
+    shares = [number / database.connections for number in range(1, database.connections)] or [0.0]
+    quantiles = values.agg(F.percentile_approx(values[split_column.strip('"`[]')], shares)).first()[0]
+    cuts = [cut if isinstance(cut, Number) else f"'{cut}'" for cut in sorted(set(quantiles or [low]))]
+    ranges = [f"{split_column} > {start} AND {split_column} <= {end}" for start, end in pairwise(cuts)]
+    ranges += [f"{split_column} <= {cuts[0]}", f"{split_column} > {cuts[-1]}", f"{split_column} IS NULL"]
+    rows = spark.read.jdbc(database.url, source, predicates=ranges, properties=database.spark_options())
+    return rows.coalesce(database.connections)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ferrybook.functions.documents import BARE_LIST, JsonFormat, XmlFormat, items
 from ferrybook.functions.evaluation import computed_once
+from ferrybook.operators.joins import broadcast_if_small, exclude_keys, keep_keys
 from ferrybook.operators.latest import last_row_per_key
 from ferrybook.session import materialize
 
@@ -29,8 +30,12 @@ class Screened(NamedTuple):
 
 
 def each_page_once(pages: DataFrame) -> DataFrame:
-    """Drop copies of pages. This shuffles the bodies, so skip it where copies change nothing."""
-    return pages.dropDuplicates(["endpoint", "page_id"])
+    """Drop copies of pages. They are found from the ids alone, so only the bodies of repeated pages are shuffled."""
+    repeated, count = broadcast_if_small(pages.groupBy("page_id").count().where("count > 1").drop("count"))
+    if not count:
+        return pages
+    copied = keep_keys(pages, repeated, ["page_id"]).dropDuplicates(["endpoint", "page_id"])
+    return exclude_keys(pages, repeated, ["page_id"]).union(copied)
 
 
 def last_copy(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,7 +95,7 @@ class Endpoint:
         ``read`` adds the wanted columns to rows like those of ``records``. ``record_fault`` gives the
         reason to reject a single record, or null to keep it.
         """
-        parsed = self.documents(each_page_once(pages)).withColumn("_reason", self._page_fault())
+        parsed = self.documents(each_page_once(self.own(pages))).withColumn("_reason", self._page_fault())
         parsed = parsed.withColumn("_raw_text", F.expr("IF(_reason IS NULL, NULL, body)"))
         rows = self._unnest(parsed, items("document", self.records_path), with_text, outer=True)
         rows = rows.where("record_no IS NOT NULL OR _reason IS NOT NULL")
