@@ -94,3 +94,18 @@ EXPORT_NDJSON = f"""
 WITH times AS (SELECT column_name FROM ({DESCRIBE_FIELDS}) WHERE object_name = 'Opportunity' AND is_time)
 SELECT * REPLACE ({", ".join(_seconds(name, f"'{name}' IN (FROM times)") for name in _TIMES)})
 FROM ({STAMP_FETCH_TIME})"""
+
+EXPORT_DESCRIBED_OBJECTS = f"""
+WITH described AS (
+    SELECT * FROM ({DESCRIBE_FIELDS}) WHERE field_name <> ''
+    QUALIFY field_no = min(field_no) OVER (PARTITION BY object_name, column_name)
+), cells AS (
+    SELECT *, json_extract_string(rec, '/' || field_name) AS value,
+        field_type IN ('int', 'double', 'currency', 'percent') AS is_number
+    FROM {records("api_pages", "crm_query", "$.records")} JOIN described ON request_key = object_name
+)
+SELECT object_name, max(value) FILTER (column_name = 'id') OVER (PARTITION BY page_id, record_no) AS record_id,
+    field_no, column_name, field_type, if(is_number OR field_type = 'boolean', NULL, value) AS text_value,
+    if(is_number, TRY_CAST(value AS DOUBLE), NULL) AS number_value,
+    if(field_type = 'boolean' AND lower(value) IN ('true', 'false'), lower(value) = 'true', NULL) AS boolean_value
+FROM cells"""

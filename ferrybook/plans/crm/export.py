@@ -54,7 +54,7 @@ def field_catalog(pages: DataFrame) -> DataFrame:
 def object_records(pages: DataFrame, fields: str) -> DataFrame:
     """All records on landed query pages, with the ``fields`` of a DDL string such as ``Id string, Amount double``."""
     columns = declared_fields("record", fields)
-    return CRM_QUERY.records(each_page_once(pages)).select(*columns.values()).toDF(*columns)
+    return CRM_QUERY.records(each_page_once(CRM_QUERY.own(pages))).select(*columns.values()).toDF(*columns)
 
 
 def to_epoch_seconds(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -83,14 +83,17 @@ def export_object(
     format_name: str = "csv",
     times_as_epoch: bool = False,
     fetched_at: Instant | None = None,
+    all_pages: bool = False,
 ) -> Export:
     """Write the records on an object's query pages to a new folder, as ``csv``, ``json`` or ``ndjson``.
 
     Names are lower-cased. ``times_as_epoch`` converts the fields that the object's description calls
-    dates or times. ``fetched_at`` is stamped on every record, in epoch seconds.
+    dates or times. ``fetched_at`` is stamped on every record, in epoch seconds. The object's pages are
+    those requested under its name, or with ``all_pages`` every query page.
     """
     format_name = format_named(format_name)
-    rows = lower_case_names(object_records(pages, fields))
+    own_pages = pages if all_pages else pages.where(F.col("request_key") == object_name)
+    rows = lower_case_names(object_records(own_pages, fields))
     unconverted: list[str] = []
     if times_as_epoch:
         rows, unconverted = to_epoch_seconds(materialize(rows), _described_times(pages, object_name, rows))

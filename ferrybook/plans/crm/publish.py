@@ -1,4 +1,4 @@
-"""Upserting the rows of a stored query to a CRM object by external id."""
+"""Upserting a DataFrame, or the rows of a stored query, to a CRM object by external id."""
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ferrybook.functions.payloads import crm_fields, json_object, keep_null
 from ferrybook.functions.text import path_segment
 from ferrybook.operators.ordering import assign_batches
-from ferrybook.service import Request, Transport, call
+from ferrybook.service import Request, Response, Transport, call
 from ferrybook.sinks.delivery import BATCH, SINGLE, judge_status, push_batches, push_each
 from ferrybook.sinks.outcomes import FAILED, OK, Outcome, OutcomeLog, idempotency_key, report_counts
-from ferrybook.sources.stored_sql import StoredQuery
+from ferrybook.sources.stored_sql import RowSource, rows_from
 
 BULK_BATCH_SIZE = 5_000
 
@@ -35,27 +35,32 @@ class CrmObject:
 
 
 def publish_records(
-    query: StoredQuery, target: CrmObject, keys: Sequence[str], send: Transport, log: OutcomeLog
+    source: RowSource, target: CrmObject, keys: Sequence[str], send: Transport, log: OutcomeLog
 ) -> DataFrame:
     """Upsert each row alone, with its external id in the address, and return the stored outcomes.
 
     ``keys`` tell the rows apart in the outcomes and are not sent.
     """
-    outcomes = push_each(_single_requests(query.run(log.table.spark), target, keys, log.run_id), keys, send, log)
+    rows = rows_from(source, log.table.spark)
+    outcomes = push_each(_single_requests(rows, target, keys, log.run_id), keys, send, log, _judge_single)
     report_counts(outcomes, target.name)
     return outcomes
 
 
 def publish_bulk(
-    query: StoredQuery,
+    source: RowSource,
     target: CrmObject,
     keys: Sequence[str],
     send: Transport,
     log: OutcomeLog,
     batch_size: int = BULK_BATCH_SIZE,
 ) -> DataFrame:
-    """Upsert the rows in consecutive batches by ``keys``. A batch that fails is resent record by record."""
-    rows = query.run(log.table.spark)
+    """Upsert the rows in consecutive batches by ``keys``. A batch that fails is resent record by record.
+
+    It has failed if its status or its answer says so, or if the answer lists another number of results than it had
+    records. A record that is refused within an accepted batch is not resent.
+    """
+    rows = rows_from(source, log.table.spark)
     external_id = json_object({target.id_field.lower(): keep_null(F.col(target.id_field))})
     batched = assign_batches(rows, keys, batch_size)
     requests = _single_requests(batched, target, keys, log.run_id, *_BATCH_COLUMNS, external_id.alias("id_body"))
@@ -95,15 +100,22 @@ def _merged(first: str, second: str) -> str:
 def _send_bulk(send: Transport, path: str, records: list[tuple]) -> list[Outcome]:
     bodies = ",".join(_merged(id_body, body) for id_body, _, body, _ in records)
     response = call(send, Request("POST", path, f"[{bodies}]"))
-    if not response.ok:
+    results = response.json(object)
+    if not response.ok or _is_refusal(results) or (isinstance(results, list) and len(results) != len(records)):
         singles = (Request("PATCH", own_path, body, idempotency_key=key) for _, own_path, body, key in records)
-        return [judge_status(call(send, request)) for request in singles]
-    results = response.json(list)
-    if len(results) != len(records):
+        return [_judge_single(call(send, request)) for request in singles]
+    if not isinstance(results, list):
         return [Outcome(BATCH, OK)] * len(records)
-    # An accepted batch may still report on each record.
-    refusals = (isinstance(result, dict) and result.get("success") is False for result in results)
-    return [
-        Outcome(BATCH, FAILED, str(result.get("errors"))) if refused else Outcome(BATCH, OK)
-        for result, refused in zip(results, refusals)
-    ]
+    return [_outcome_of(BATCH, result) for result in results]
+
+
+def _judge_single(response: Response) -> Outcome:
+    return _outcome_of(SINGLE, response.json()) if response.ok and response.body else judge_status(response)
+
+
+def _outcome_of(route: str, result: object) -> Outcome:
+    return Outcome(route, FAILED, str(result.get("errors"))) if _is_refusal(result) else Outcome(route, OK)
+
+
+def _is_refusal(result: object) -> bool:
+    return isinstance(result, dict) and result.get("success") is False

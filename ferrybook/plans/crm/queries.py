@@ -1,15 +1,17 @@
 """The CRM jobs, run on a folder of the standard tables."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ferrybook.functions.payloads import crm_fields, json_object
-from ferrybook.operators.fields import lower_case_names
+from ferrybook.operators.fields import lower_case_names, union_by_name
 from ferrybook.plans import dry_run
 from ferrybook.plans.contacts.feed import TRACKED_FIELDS, newest_versions
 from ferrybook.plans.crm.changes import changed_payloads
+from ferrybook.plans.crm.described import export_described
 from ferrybook.plans.crm.export import export_object, field_catalog, object_records, to_epoch_seconds, with_fetch_time
 from ferrybook.plans.crm.publish import CrmObject, last_sent_fields, publish_bulk, publish_records
 from ferrybook.sinks.outcomes import OutcomeLog
@@ -27,6 +29,9 @@ OPPORTUNITY_FIELDS = """
     Id string, Name string, Amount decimal(18,2), Seats__c bigint, IsWon boolean, CloseDate string,
     CreatedDate string, LegacyDate__c string, Description string"""
 TIME_COLUMNS = ("closedate", "createddate", "legacydate__c")
+VALUE_COLUMNS = """
+    object_name string, record_id string, field_no int, column_name string, field_type string, text_value string,
+    number_value double, boolean_value boolean"""
 
 
 def publish_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,6 +83,13 @@ def export_ndjson(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.withColumns({name: F.col(name).cast("string") for name in TIME_COLUMNS})
 
 
+def export_described_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every described field of every CRM record, exported as JSON lines and read back as one row per value."""
+    written = export_described(Dataset(spark, sf_dir)["api_pages"], Warehouse.scratch(spark).path("objects"))
+    values = [_as_values(export.read(spark), written.fields[name]) for name, export in written.exports.items()]
+    return union_by_name([spark.createDataFrame([], VALUE_COLUMNS), *values])
+
+
 def push_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The address and outcome of every account in a dry run that upserts them one by one."""
     Dataset(spark, sf_dir).expose("billing_accounts")
@@ -125,6 +137,18 @@ def epoch_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return converted.select("id", *[F.col(name).cast("string") for name in TIME_COLUMNS])
 
 
+def _as_values(records: DataFrame, fields: Sequence[Row]) -> DataFrame:
+    records = records.toDF(*[f"field_{each.field_no}" for each in fields])
+    cells, record_id = [], F.lit(None)
+    for each, (name, type_name) in zip(fields, records.dtypes):
+        record_id = F.col(name) if each.column_name == "id" else record_id
+        kinds = (["string"], ["bigint", "double"], ["boolean"])
+        values = [F.col(name) if type_name in kind else F.lit(None) for kind in kinds]
+        cells.append([*map(F.lit, (each.field_no, each.column_name, each.field_type)), *values])
+    rows = [F.struct(F.lit(fields[0].object_name), record_id, *cell).cast(f"struct<{VALUE_COLUMNS}>") for cell in cells]
+    return records.select(F.inline(F.array(*rows)))
+
+
 def _payload_fields(contacts: DataFrame, *names: str) -> DataFrame:
     body = json_object(crm_fields(contacts.select(*names).schema, CONTACT.protected, CONTACT.lookups))
     return _with_body_fields(contacts.withColumn("body", body)).select("contact_id", "field", "value")
@@ -141,4 +165,5 @@ def _with_body_fields(rows: DataFrame) -> DataFrame:
 
 def _export_opportunities(spark: SparkSession, sf_dir: str, format_name: str, **time_options: object) -> DataFrame:
     pages, folder = Dataset(spark, sf_dir)["api_pages"], Warehouse.scratch(spark).path("opportunities")
-    return export_object(pages, "Opportunity", OPPORTUNITY_FIELDS, folder, format_name, **time_options).read(spark)
+    options = {"all_pages": True, **time_options}
+    return export_object(pages, "Opportunity", OPPORTUNITY_FIELDS, folder, format_name, **options).read(spark)

@@ -6,6 +6,7 @@ fall back to single requests, without touching the service.
 
 import json
 import re
+from collections import Counter
 from decimal import Decimal
 from typing import Any
 
@@ -41,6 +42,14 @@ def crm_field_lengths(request: Request) -> Response:
     return Response(200)
 
 
+def crm_unique_contacts(request: Request) -> Response:
+    """Takes every batch, but refuses each contact whose external id is missing or not unique in the batch."""
+    external_ids = [record["external_id__c"] for record in json.loads(request.body)]
+    counts = Counter(external_ids)
+    errors = (["MISSING_ID"] if not each else ["DUPLICATE_ID"] if counts[each] > 1 else [] for each in external_ids)
+    return Response(200, json.dumps([{"success": not found, "errors": found} for found in errors]))
+
+
 def marketing_service(request: Request) -> Response:
     """Lists the invalid emails of a request, and fails on an overlong name."""
     body = json.loads(request.body)

@@ -1,5 +1,7 @@
 """The rule-based scoring queries in DuckDB SQL."""
 
+from ferrybook.plans.marketing.expected_sql import CONTACT_ENGAGEMENT
+
 SCORE_TO_FILE = """
 SELECT * FROM (
     SELECT contact_id, unnest(['activity', 'reply']) AS model,
@@ -17,3 +19,11 @@ QUALIFY run_no = max(run_no) OVER (PARTITION BY account_id)"""
 BATCH_APPLY = f"SELECT account_id, 1 AS run_no, {_UNPAID_SHARE} FROM invoices WHERE status = 'Posted' GROUP BY 1"
 
 WRITE_RESULTS = BATCH_APPLY
+
+SCORE_AND_PUBLISH_ENGAGEMENT = f"""
+SELECT *,
+    if(external_id__c <> '' AND count(*) OVER (PARTITION BY batch_no, external_id__c) = 1, 'ok', 'failed') AS status
+FROM (
+    SELECT contact_id, external_id__c, webinars_registered + 3 * webinars_attended + lists AS score,
+        (row_number() OVER (ORDER BY contact_id) - 1) // 5000 + 1 AS batch_no
+    FROM ({CONTACT_ENGAGEMENT}) JOIN contacts USING (contact_id))"""

@@ -7,10 +7,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrybook.operators import batch_apply as batching
+from ferrybook.plans import dry_run
+from ferrybook.plans.crm.publish import CrmObject
+from ferrybook.plans.marketing.engagement import count_engagement
 from ferrybook.plans.scoring import rules
 from ferrybook.plans.scoring.models import learn_conversion, learn_payment_risk
-from ferrybook.plans.scoring.service import score_into_table, score_query
+from ferrybook.plans.scoring.service import score_and_publish, score_into_table, score_query
 from ferrybook.sinks import exports
+from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sources.dataset import Dataset
 from ferrybook.sources.stored_sql import StoredQuery
 from ferrybook.warehouse import Warehouse
@@ -39,6 +43,21 @@ def score_and_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.read()
 
 
+def score_and_publish_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every contact's lead score from its webinars and lists, as a dry run sent it to the CRM, with the outcome."""
+    data, log = Dataset(spark, sf_dir), OutcomeLog(Warehouse.scratch(spark).table("outcomes"), resend_failures=False)
+    contacts, target = data["contacts"], CrmObject("Contact", "external_id__c")
+    counts, send = count_engagement(contacts, data["webinar_pages"], data["api_pages"]), dry_run.crm_unique_contacts
+    sent = score_and_publish(counts, rules.lead_points, rules.LEAD_RESULTS, contacts, target, ["contact_id"], send, log)
+    return sent.selectExpr(
+        "contact_id",
+        "from_json(id_body, 'external_id__c string').external_id__c AS external_id__c",
+        "from_json(body, 'score bigint').score AS score",
+        "batch_no",
+        "status",
+    )
+
+
 def learn_lead_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every contact's chance of converting, learned from the signups before September 2024."""
     warehouse, contacts = Warehouse.scratch(spark), Dataset(spark, sf_dir)["contacts"]

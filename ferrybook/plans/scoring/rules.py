@@ -7,6 +7,7 @@ from typing import Any
 Payload = Mapping[str, list[list[Any]]]
 
 ENGAGEMENT_RESULTS = "contact_id bigint, model string, score double"
+LEAD_RESULTS = "contact_id bigint, score bigint"
 UNPAID_SHARE_RESULTS = "account_id bigint, run_no int, invoices bigint, unpaid bigint, score double"
 
 
@@ -19,6 +20,12 @@ def engagement(payload: Payload) -> Iterator[dict[str, Any]]:
             yield {"contact_id": contact_id, "model": "reply", "score": 100 * reply_ratio}
 
 
+def lead_points(payload: Payload) -> Iterator[dict[str, Any]]:
+    """One point per registration and per list, and three per attended webinar."""
+    for contact_id, registered, attended, lists in payload["input"]:
+        yield {"contact_id": contact_id, "score": registered + 3 * attended + lists}
+
+
 def unpaid_share(payload: Payload) -> Iterator[dict[str, Any]]:
     """The share of each account's invoices that is unpaid."""
     for account_id, run_no, invoices, unpaid in payload["input"]:

@@ -1,36 +1,48 @@
-"""Scoring the rows of a stored query with a caller's service."""
+"""Scoring a DataFrame, or the rows of a stored query, with a caller's service."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ferrybook.operators.batch_apply import DEFAULT_BATCH_SIZE, BatchFunction, batch_apply
 from ferrybook.operators.fields import finite_or_zero
+from ferrybook.operators.joins import attach
+from ferrybook.plans.crm.publish import CrmObject, publish_bulk
+from ferrybook.service import Transport
+from ferrybook.session import materialize
 from ferrybook.sinks.exports import read_results, write_results
 from ferrybook.sinks.loads import upsert
+from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sinks.table import Table
-from ferrybook.sources.stored_sql import StoredQuery
+from ferrybook.sources.stored_sql import RowSource, rows_from
+
+
+def score_rows(
+    spark: SparkSession,
+    source: RowSource,
+    scorer: BatchFunction,
+    result_schema: str,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
+    """The scorer's answers. It is called as ``batch_apply`` describes, with 0 in place of infinite values."""
+    return batch_apply(finite_or_zero(rows_from(source, spark)), scorer, result_schema, batch_size)
 
 
 def score_query(
     spark: SparkSession,
-    query: StoredQuery,
+    source: RowSource,
     scorer: BatchFunction,
     result_schema: str,
     destination: str,
     batch_size: int = DEFAULT_BATCH_SIZE,
     overwrite: bool = False,
 ) -> int:
-    """Write the scorer's answers to ``destination``, pipe-delimited with a header, and return their number.
-
-    The scorer is called as ``batch_apply`` describes, with 0 in place of infinite values.
-    """
-    answers = batch_apply(finite_or_zero(query.run(spark)), scorer, result_schema, batch_size)
-    return write_results(answers, destination, overwrite)
+    """Write the scorer's answers to ``destination``, pipe-delimited with a header, and return their number."""
+    return write_results(score_rows(spark, source, scorer, result_schema, batch_size), destination, overwrite)
 
 
 def score_into_table(
-    query: StoredQuery,
+    source: RowSource,
     scorer: BatchFunction,
     result_schema: str,
     destination: str,
@@ -43,6 +55,24 @@ def score_into_table(
 
     Without any answer nothing is upserted, so files of an earlier run are never loaded by mistake.
     """
-    if not score_query(target.spark, query, scorer, result_schema, destination, batch_size, overwrite):
+    if not score_query(target.spark, source, scorer, result_schema, destination, batch_size, overwrite):
         return 0
     return upsert(target, read_results(target.spark, destination, result_schema), keys)
+
+
+def score_and_publish(
+    source: RowSource,
+    scorer: BatchFunction,
+    result_schema: str,
+    external_ids: DataFrame,
+    target: CrmObject,
+    keys: Sequence[str],
+    send: Transport,
+    log: OutcomeLog,
+) -> DataFrame:
+    """Score rows once and upsert the answers to a CRM object in bulk. Returns the stored outcomes.
+
+    The answers must hold the ``keys``, by which ``external_ids`` gives each of them the target's id field.
+    """
+    scores = materialize(score_rows(log.table.spark, source, scorer, result_schema))
+    return publish_bulk(attach(scores, external_ids.select(*keys, target.id_field), keys), target, keys, send, log)

@@ -40,6 +40,14 @@ class StoredQuery:
         return configure(spark).sql(_read_text(spark, self.location), args=_as_mapping(self.parameters))
 
 
+RowSource = StoredQuery | DataFrame
+
+
+def rows_from(source: RowSource, spark: SparkSession) -> DataFrame:
+    """The rows of a stored query, or rows that were computed in any other way."""
+    return source.run(spark) if isinstance(source, StoredQuery) else source
+
+
 def run_script(
     spark: SparkSession, location: str | Path, process_name: str, parameters: Parameters = None
 ) -> None:

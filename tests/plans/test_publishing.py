@@ -7,6 +7,8 @@ from ferrybook.plans import dry_run
 from ferrybook.plans.crm.changes import changed_payloads
 from ferrybook.plans.crm.publish import CrmObject, publish_bulk
 from ferrybook.plans.marketing.publish import delete_contacts, upsert_contacts
+from ferrybook.plans.scoring.rules import LEAD_RESULTS, lead_points
+from ferrybook.plans.scoring.service import score_and_publish
 from ferrybook.sources.stored_sql import StoredQuery
 from tests.support import Recorded, bag, rows_of, values_of
 
@@ -47,6 +49,28 @@ def test_an_accepted_bulk_batch_may_still_refuse_single_records(notes, log):
     assert values_of(outcomes.orderBy("id"), "error") == [None, None, None, "['locked']"]
 
 
+@pytest.mark.parametrize("answer", ['{"success": false}', '[{"success": false}]', "[]"])
+def test_a_refused_or_half_answered_batch_is_never_stored_as_a_success(frame, log, answer):
+    def send(request):
+        return Response(200, answer if request.method == "POST" else json.dumps({"success": request.path[-1] == "a"}))
+
+    rows = frame("id int, code string, memo string", (1, "a", ""), (2, "b", ""))
+    outcomes = publish_bulk(rows, NOTE, ["id"], send, log)
+    assert rows_of(outcomes, "id", "route", "status") == bag((1, "single", "ok"), (2, "single", "failed"))
+
+
+def test_computed_rows_are_scored_and_published_once(frame, log, tmp_path):
+    counts = frame("contact_id bigint, a int, b int, c int", *[(n, n, 1, 0) for n in range(4)])
+    external_ids = frame("contact_id bigint, external_id__c string", (0, "x"), (1, "y"), (2, "y"))
+    send, log = Recorded(dry_run.crm_unique_contacts, tmp_path), OutcomeLog(log.table, resend_failures=False)
+    target = CrmObject("Contact", "external_id__c")
+    for _ in range(2):
+        outcomes = score_and_publish(counts, lead_points, LEAD_RESULTS, external_ids, target, ["contact_id"], send, log)
+    errors = values_of(outcomes.orderBy("contact_id"), "error")
+    assert errors == [None, "['DUPLICATE_ID']", "['DUPLICATE_ID']", "['MISSING_ID']"]
+    assert [[record["score"] for record in json.loads(request.body)] for request in send.requests()] == [[3, 4, 5, 6]]
+
+
 def test_contacts_take_each_fallback_route(frame, log, tmp_path):
     batches = [
         [("a@x.example", "A", "batch", "ok"), ("b@x.example", None, "batch", "ok")],
