@@ -14,8 +14,10 @@ from ferrybook.plans.billing.delinquency import BOOK_TABLES, DEFAULT_RULE, Books
 from ferrybook.plans.billing.requests import deliver_actions
 from ferrybook.plans.billing.sync import sync_billing_object
 from ferrybook.plans.contacts import feed, files
+from ferrybook.plans.crm.described import export_described
 from ferrybook.plans.crm.export import export_object
 from ferrybook.plans.crm.publish import CrmObject, publish_bulk, publish_records
+from ferrybook.plans.extraction.incremental import fetch_and_sync_billing, fetch_and_sync_resource
 from ferrybook.plans.marketing.publish import publish_query
 from ferrybook.plans.prospects.sync import sync_resource_table
 from ferrybook.plans.reports import attachments
@@ -78,11 +80,56 @@ def sync_files(
     files.sync_files(location, delimiter, Table(spark, target), key, prefix, _profile(profile))
 
 
+def lay_out(spark: SparkSession, source: str, target: str, key: str) -> None:
+    """Fill a table with a source's rows in ranges of its merge key, so that a load rewrites only what it touches."""
+    Table(spark, target).lay_out(Table(spark, source).read(), key)
+
+
+def fetch_resource(
+    spark: SparkSession,
+    resource: str,
+    runs: str,
+    transport: str,
+    target: str,
+    key: str,
+    fields: Sequence[str],
+    links: Sequence[str] = (),
+    profile: str = "",
+) -> None:
+    """Fetch a JSON:API resource for each new run_id in the table of runs, and upsert it into a table."""
+    fetch, table = pkgutil.resolve_name(transport), Table(spark, target)
+    fetch_and_sync_resource(resource, spark.table(runs), fetch, table, key, fields, links, _profile(profile))
+
+
+def fetch_billing(
+    spark: SparkSession,
+    query: str,
+    runs: str,
+    transport: str,
+    target: str,
+    key: str,
+    fields: Sequence[str],
+    profile: str = "",
+) -> None:
+    """Send a query to the billing system's SOAP service for each new run_id, and upsert whole results into a table."""
+    fetch, table = pkgutil.resolve_name(transport), Table(spark, target)
+    fetch_and_sync_billing(query, spark.table(runs), fetch, table, key, fields, _profile(profile))
+
+
 def sync_resource(
-    spark: SparkSession, pages: str, resource: str, target: str, key: str, fields: Sequence[str], profile: str = ""
+    spark: SparkSession,
+    pages: str,
+    resource: str,
+    target: str,
+    key: str,
+    fields: Sequence[str],
+    links: Sequence[str] = (),
+    profile: str = "",
+    runs: Sequence[str] = (),
 ) -> None:
-    """Flatten the landed pages of a JSON:API resource and upsert them into a table."""
-    sync_resource_table(spark.table(pages), resource, Table(spark, target), key, fields, _profile(profile))
+    """Flatten the landed pages of a JSON:API resource, of some or all runs, and upsert them into a table."""
+    landed = _landed(spark, pages, runs)
+    sync_resource_table(landed, resource, Table(spark, target), key, fields, _profile(profile), links)
 
 
 def sync_billing(
@@ -94,17 +141,26 @@ def sync_billing(
     fields: Sequence[str],
     xml: bool = False,
     profile: str = "",
+    runs: Sequence[str] = (),
 ) -> None:
-    """Upsert the landed JSON or XML results of a billing query into a table."""
+    """Upsert the landed JSON or XML results of a billing query, of some or all runs, into a table."""
     source = endpoints.soap_query(endpoint, tuple(fields)) if xml else replace(endpoints.INVOICE_QUERY, name=endpoint)
-    sync_billing_object(spark.table(pages), source, Table(spark, target), key, fields, _profile(profile))
+    sync_billing_object(_landed(spark, pages, runs), source, Table(spark, target), key, fields, _profile(profile))
 
 
 def sync_webinars(
-    spark: SparkSession, pages: str, start: str, end: str, database: str, folder: str, profile: str = ""
+    spark: SparkSession,
+    pages: str,
+    start: str,
+    end: str,
+    database: str,
+    folder: str,
+    profile: str = "",
+    runs: Sequence[str] = (),
 ) -> None:
     """Upsert the webinars of a time range, with sessions, registrants and attendees, into four tables."""
-    sync_webinar_tables(spark.table(pages), start, end, Warehouse.open(spark, database, folder), _profile(profile))
+    warehouse = Warehouse.open(spark, database, folder)
+    sync_webinar_tables(_landed(spark, pages, runs), start, end, warehouse, _profile(profile))
 
 
 def refresh_hosts(
@@ -154,9 +210,11 @@ def unload(
     unload_query(spark, StoredQuery(sql, parameters), key, text_format, labels, overwrite)
 
 
-def assemble_reports(spark: SparkSession, location: str, destination: str, extension: str = "csv") -> None:
-    """Join the unloaded parts of each report at a location into one attachment."""
-    attachments.assemble_reports(spark, location, destination, extension)
+def assemble_reports(
+    spark: SparkSession, location: str, destination: str, extension: str = "csv", part_folders: bool = False
+) -> None:
+    """Join the numbered parts of each report, or also the part folders that unload writes, into one attachment."""
+    attachments.assemble_reports(spark, location, destination, extension, part_folders=part_folders)
 
 
 def export(
@@ -170,8 +228,14 @@ def export(
     fetched_at: str = "",
 ) -> None:
     """Export the landed records of a CRM object as csv, json or ndjson. Fields are DDL."""
-    own_pages = spark.table(pages).where(F.col("request_key") == object_name)
-    export_object(own_pages, object_name, fields, folder, format_name, times_as_epoch, fetched_at or None)
+    export_object(spark.table(pages), object_name, fields, folder, format_name, times_as_epoch, fetched_at or None)
+
+
+def export_objects(
+    spark: SparkSession, pages: str, destination: str, format_name: str = "ndjson", objects: Sequence[str] = ()
+) -> None:
+    """Export some or all CRM objects, each with all the fields that its latest description lists."""
+    export_described(spark.table(pages), destination, format_name, objects or None)
 
 
 def publish_objects(
@@ -236,6 +300,10 @@ def expire_snapshots(spark: SparkSession, history: str, source: str, snapshot_ty
     SnapshotHistory(Table(spark, history)).expire(source, snapshot_type, start, end)
 
 
+def _landed(spark: SparkSession, pages: str, runs: Sequence[str]) -> DataFrame:
+    return spark.table(pages).where(F.col("run_id").isin(*map(int, runs))) if runs else spark.table(pages)
+
+
 def _profile(name: str) -> TextProfile:
     if name and name not in LOSSY_PROFILES:
         raise ValueError(f"Unknown profile {name!r}; use one of {list(LOSSY_PROFILES)}")

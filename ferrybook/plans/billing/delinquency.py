@@ -75,7 +75,9 @@ def delinquent_subscriptions(books: Books[DataFrame], rule: DelinquencyRule = DE
 
 def plan_actions(books: Books[DataFrame], rule: DelinquencyRule = DEFAULT_RULE) -> DataFrame:
     """All actions against the delinquent accounts, as ``settlement_steps`` orders them."""
-    return settlement_steps(delinquent_subscriptions(books, rule), delinquent_accounts(books, rule), books.invoices)
+    cancellations = materialize(delinquent_subscriptions(books, rule))
+    accounts = cancellations.select("account_id", "credit_balance", "payment_method_id").distinct()
+    return settlement_steps(cancellations, accounts, books.invoices)
 
 
 def store_plan(books: Books[DataFrame], plan: Table, rule: DelinquencyRule = DEFAULT_RULE) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrybook.operators.fields import union_by_name
 from ferrybook.operators.joins import attach, exclude_keys
 from ferrybook.operators.running import OrderedGroups, rows_before
 from ferrybook.plans.billing.delinquency import (
@@ -61,6 +62,15 @@ def cancel_then_settle(
     return deliver_actions(_rows_of_run(plans, run_id).drop("plan_no"), send, log)
 
 
+def with_bookings(books: Books[DataFrame], bookings: DataFrame, cancelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``Reload`` from a table of the invoices, each with its ``credit_change``, that cancelling would book."""
+    booked = attach(bookings, cancelled.select("subscription_id", "account_id"), ["subscription_id"], "inner")
+    changes = booked.groupBy("account_id").agg(F.sum("credit_change").alias("credit_change"))
+    credit = F.zeroifnull("credit_balance") + F.zeroifnull("credit_change")
+    accounts = attach(books.accounts, changes, ["account_id"]).withColumn("credit_balance", credit)
+    return accounts, union_by_name([books.invoices, booked])
+
+
 def _cancellations(books: Books[DataFrame], rule: DelinquencyRule) -> DataFrame:
     groups = OrderedGroups.of(materialize(delinquent_subscriptions(books, rule)), ["account_id"], ["subscription_id"])
     return groups.with_running(step=rows_before()).rows.withColumn("step", F.col("step") + 1)

@@ -12,9 +12,11 @@ from ferrybook.operators.joins import attach
 from ferrybook.plans import dry_run
 from ferrybook.plans.billing import bill_runs, delinquency, exports, ledger, notices, receivables, sync, waterfall
 from ferrybook.plans.billing.delinquency import BOOK_TABLES, Books
+from ferrybook.plans.billing.live_settlement import cancel_then_settle, with_bookings
 from ferrybook.plans.billing.requests import WRITE_OFF, deliver_actions
 from ferrybook.session import concurrently
 from ferrybook.sinks.outcomes import OutcomeLog
+from ferrybook.sinks.table import Table
 from ferrybook.sources.dataset import Dataset
 from ferrybook.sources.endpoints import INVOICE_QUERY, SUBSCRIPTION_FIELDS, SUBSCRIPTION_SOAP
 from ferrybook.sources.pages import READING_ORDER, each_page_once
@@ -37,6 +39,13 @@ def read_books(spark: SparkSession, sf_dir: str) -> Books[DataFrame]:
     return Books(*[Dataset(spark, sf_dir)[name] for name in BOOK_TABLES])
 
 
+def subscription_copy(spark: SparkSession, sf_dir: str) -> Table:
+    """A new table of the subscriptions with an empty ``run_id``, for a sync to change."""
+    subscriptions = Dataset(spark, sf_dir)["subscriptions"].drop("monthly_amount")
+    stored = subscriptions.withColumn("run_id", F.lit(None).cast("bigint"))
+    return Warehouse.scratch(spark).table("subscriptions").lay_out(stored, "subscription_id")
+
+
 def delinquency_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored plan of cancellations, credit adjustments, write-offs and closures for non-payment."""
     plan = delinquency.store_plan(read_books(spark, sf_dir), Warehouse.scratch(spark).table("planned_actions"))
@@ -51,12 +60,24 @@ def push_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outcomes.select("account_id", "step", "action", "object_id", "status", "idempotency_key")
 
 
+def settle_after_cancellation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outcome of every action in a dry run of the live job, which settles only after cancelling.
+
+    What the cancellations book on the accounts is reloaded from ``cancellation_invoices``.
+    """
+    books, bookings = read_books(spark, sf_dir), Dataset(spark, sf_dir)["cancellation_invoices"]
+    reload = partial(with_bookings, books, bookings)
+    outcomes = cancel_then_settle(books, dry_run.billing_system, reload, Warehouse.scratch(spark), "2025-01-01")
+    return outcomes.select("account_id", "step", "action", "object_id", "amount", "effective_date", "status")
+
+
 def apply_settlement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every account's position after settling copies of the billing tables."""
     rows, warehouse = vars(read_books(spark, sf_dir)), Warehouse.scratch(spark)
     room_to_grow = F.col("credit_balance").cast(waterfall.MONEY_TOTAL)
     rows["accounts"] = rows["accounts"].withColumn("credit_balance", room_to_grow)
-    books = Books(*concurrently(spark, *[partial(warehouse.table(name).replace, rows[name]) for name in rows]))
+    copies = [partial(warehouse.table(name).lay_out, book, book.columns[0]) for name, book in rows.items()]
+    books = Books(*concurrently(spark, *copies))
     entries = warehouse.table("settlement_ledger")
     ledger.apply_settlement(books, entries)
     return ledger.account_positions(books, entries)
@@ -87,18 +108,14 @@ def sync_billing_rest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A copy of the invoice table after all landed JSON query results were upserted."""
     data = Dataset(spark, sf_dir)
     stored = data["invoices"].drop("due_date", "bill_run_id").withColumn("run_id", F.lit(None).cast("bigint"))
-    target = Warehouse.scratch(spark).table("invoices").replace(stored)
+    target = Warehouse.scratch(spark).table("invoices").lay_out(stored, "invoice_id")
     return sync.sync_billing_object(data["api_pages"], INVOICE_QUERY, target, "invoice_id", INVOICE_FIELDS, QUOTE)
 
 
 def sync_billing_soap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A copy of the subscription table after all landed XML query results were upserted."""
-    data = Dataset(spark, sf_dir)
-    stored = data["subscriptions"].drop("monthly_amount").withColumn("run_id", F.lit(None).cast("bigint"))
-    target = Warehouse.scratch(spark).table("subscriptions").replace(stored)
-    return sync.sync_billing_object(
-        data["api_pages"], SUBSCRIPTION_SOAP, target, "subscription_id", SUBSCRIPTION_FIELDS, QUOTE
-    )
+    pages, target = Dataset(spark, sf_dir)["api_pages"], subscription_copy(spark, sf_dir)
+    return sync.sync_billing_object(pages, SUBSCRIPTION_SOAP, target, "subscription_id", SUBSCRIPTION_FIELDS, QUOTE)
 
 
 def sync_billing_object(spark: SparkSession, sf_dir: str) -> DataFrame:

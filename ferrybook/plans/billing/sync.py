@@ -24,12 +24,14 @@ def sync_billing_object(
     key: str,
     fields: Sequence[str],
     profile: TextProfile = INTACT,
+    progress: int | None = None,
 ) -> DataFrame:
     """Upsert the records of each run as one batch, in run order, and return the target.
 
     ``fields`` fill the target's first columns by position, with times cut to whole seconds; a ``run_id``
     column gets the run. A run is left out whole if any record lacks a field, or if it only holds the
     "no results" placeholder. Such runs go to ``<target>_rejected_runs`` and bad pages to ``<target>_rejects``.
+    ``progress`` is published together with the rows.
     """
     columns = target.read().schema
     if len(fields) > len(columns):
@@ -41,11 +43,12 @@ def sync_billing_object(
     }
     records, bad_pages = endpoint.screen(pages, lambda rows: rows.withColumns({**values, **checks}))
     rejected_runs = materialize(_rejected_runs(records))
+    accepted = attach(records, rejected_runs, ["run_id"], "left_anti")
     concurrently(
         target.spark,
         partial(append_new, target.sibling("rejects"), bad_pages, REJECT_KEY),
         partial(append_new, target.sibling("rejected_runs"), rejected_runs, ["run_id"]),
-        partial(upsert_batches, target, attach(records, rejected_runs, ["run_id"], "left_anti"), [key], "run_id"),
+        partial(upsert_batches, target, accepted, [key], "run_id", progress=progress),
     )
     return target.read()
 

@@ -1,6 +1,7 @@
 """The extraction queries in DuckDB SQL, with chains followed by recursion over the landed pages."""
 
 from ferrybook.plans.expected_sql import XML_IS_WHOLE, good_pages, latest_pages, names, text, typed, unnested, utc
+from ferrybook.plans.prospects.expected_sql import SYNC_RESOURCE
 from ferrybook.sources.endpoints import LANDED_IN
 
 FETCH_NUMBERED_PAGES = f"""
@@ -50,12 +51,38 @@ SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY page_no, r.record
     {typed("id")} AS id
 FROM {unnested(_reached(_OFFSET_PAGES, "run_id"), "$.data")} r"""
 
+FETCH_AND_SYNC_RESOURCE = f"""
+WITH landed AS (SELECT * FROM api_pages), reached AS MATERIALIZED {_reached(_OFFSET_PAGES, "run_id")}, broken AS (
+    SELECT run_id FROM reached page
+    WHERE next_token IS NOT NULL
+        AND NOT EXISTS (FROM reached WHERE reached.run_id = page.run_id AND reached.page_token = page.next_token)
+)
+SELECT *, if(
+    run_id <= (SELECT max(run_id) FROM landed WHERE endpoint = 'prospects' AND fetched_at < '2024-10-01'), 1, 2
+) AS call_no
+FROM (
+    WITH api_pages AS (FROM landed SEMI JOIN reached USING (page_id) ANTI JOIN broken USING (run_id))
+    {SYNC_RESOURCE})"""
+
 _CURSOR_PAGES = f"""
     SELECT *, if(page_token <> '0' OR json_array_length(doc, '$.contacts') > 0, {text("vid-offset", "doc")}, NULL)
         AS next_token
     FROM {latest_pages("api_pages", "list_contacts", "run_id, request_key, page_token")}"""
 
-FETCH_CURSOR_PAGES = f"""
+FETCHFETCH_AND_SYNC_RESOURCE = f"""
+WITH landed AS (SELECT * FROM api_pages), reached AS MATERIALIZED {_reached(_OFFSET_PAGES, "run_id")}, broken AS (
+    SELECT run_id FROM reached page
+    WHERE next_token IS NOT NULL
+        AND NOT EXISTS (FROM reached WHERE reached.run_id = page.run_id AND reached.page_token = page.next_token)
+)
+SELECT *, if(
+    run_id <= (SELECT max(run_id) FROM landed WHERE endpoint = 'prospects' AND fetched_at < '2024-10-01'), 1, 2
+) AS call_no
+FROM (
+    WITH api_pages AS (FROM landed SEMI JOIN reached USING (page_id) ANTI JOIN broken USING (run_id))
+    {SYNC_RESOURCE})"""
+
+_CURSOR_PAGES = f"""
 SELECT run_id, request_key AS list_key,
     row_number() OVER (PARTITION BY run_id, request_key ORDER BY page_no, r.record_no) AS record_no,
     {typed("vid")} AS vid, {text("properties.email.value")} AS email
@@ -76,13 +103,15 @@ _LOCATOR_PAGES = f"""
         FROM api_pages WHERE endpoint = 'subscription_soap' AND http_status = 200 AND {XML_IS_WHOLE})
     QUALIFY page_id = max(page_id) OVER (PARTITION BY run_id, endpoint, page_token)"""
 
+REACHED_LOCATOR_PAGES = _reached(_LOCATOR_PAGES, "run_id, endpoint")
+
 FETCH_LOCATOR_PAGES = f"""
 SELECT run_id, endpoint, count(page_no) AS pages_read, CAST(coalesce(sum(listed), 0) AS BIGINT) AS records,
     max(size) FILTER (page_no = 1) AS announced, coalesce(bool_or(done) AND records = announced, false) AS complete
 FROM (
     SELECT DISTINCT run_id, endpoint FROM api_pages
     WHERE endpoint IN ('invoice_query', 'subscription_soap', 'crm_query'))
-LEFT JOIN {_reached(_LOCATOR_PAGES, "run_id, endpoint")} USING (run_id, endpoint)
+LEFT JOIN {REACHED_LOCATOR_PAGES} USING (run_id, endpoint)
 GROUP BY run_id, endpoint"""
 
 FETCH_BY_KEY = f"""

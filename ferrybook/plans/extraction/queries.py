@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrybook.functions.documents import field
+from ferrybook.functions.text import STRICT_300
+from ferrybook.functions.times import time_literal
 from ferrybook.operators.latest import last_row_per_key
-from ferrybook.plans.extraction import hierarchies, scans
+from ferrybook.plans.extraction import hierarchies, incremental, scans
 from ferrybook.plans.extraction.audit import audit_loads
 from ferrybook.plans.marketing.lists import EMAIL_PATH
+from ferrybook.plans.prospects import queries as prospects
 from ferrybook.service import Transport
 from ferrybook.sinks.table import Table
 from ferrybook.sources import endpoints, paging
@@ -21,6 +24,7 @@ from ferrybook.warehouse import Warehouse
 NUMBERED = (endpoints.HOST_WEBINARS, endpoints.HOST_REGISTRANTS, endpoints.HOST_PARTICIPANTS)
 LOCATED = (endpoints.INVOICE_QUERY, endpoints.SUBSCRIPTION_SOAP, endpoints.CRM_QUERY)
 WEBINAR_TREE = (endpoints.WEBINARS, endpoints.SESSIONS, endpoints.REGISTRANTS, endpoints.ATTENDEES)
+OFFSET_PARAMETERS = {"run_id": "run_id", "page_token": paging.OFFSET_LINKS.token_parameter}
 BOOKING_FIELDS = "profileId string, title string, startsAt timestamp_ntz, cancelled boolean"
 
 
@@ -34,8 +38,7 @@ def fetch_numbered_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fetch_offset_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prospects of each run, in the order in which following its next links reads them."""
     pages = endpoints.PROSPECTS.own(Dataset(spark, sf_dir)["api_pages"])
-    parameters = {"run_id": "run_id", "page_token": paging.OFFSET_LINKS.token_parameter}
-    fetch, landing = _replay(pages, [endpoints.PROSPECTS], parameters)
+    fetch, landing = _replay(pages, [endpoints.PROSPECTS], OFFSET_PARAMETERS)
     options = {"page_size": 100, "field_filter": ("updatedAt", "neginf..inf"), "sort": "id"}
     records = scans.scan_offsets(pages.select("run_id"), endpoints.PROSPECTS, fetch, landing, **options)
     return records.withColumn("id", field("record", "id", "bigint")).drop("record")
@@ -84,6 +87,20 @@ def fetch_survey_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landed.select("run_id", "endpoint", "survey_id", "page_number", "answered")
 
 
+def fetch_and_sync_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A prospect table after one call fetched and loaded the runs begun before October 2024, and a second the rest."""
+    pages = endpoints.PROSPECTS.own(Dataset(spark, sf_dir)["api_pages"])
+    fetch, _ = _replay(pages, [endpoints.PROSPECTS], OFFSET_PARAMETERS)
+    target = Warehouse.scratch(spark).table("prospects").create(f"{prospects.COLUMNS}, call_no int")
+    last_early = pages.where(F.col("fetched_at") < time_literal("2024-10-01")).agg(F.max("run_id")).first()[0]
+    runs = pages.select("run_id")
+    for offered in (runs.where(F.col("run_id") <= F.lit(last_early)), runs):
+        incremental.fetch_and_sync_resource(
+            endpoints.PROSPECTS.name, offered, fetch, target, "id", prospects.FIELDS, prospects.LINKS, STRICT_300
+        )
+    return target.read()
+
+
 def load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored audit of all landed pages, per endpoint and month."""
     data = Dataset(spark, sf_dir)

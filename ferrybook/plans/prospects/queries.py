@@ -13,7 +13,8 @@ from ferrybook.sources.pages import each_page_once
 from ferrybook.warehouse import Warehouse
 
 ATTRIBUTES = ("name", "title", "emails", "tags", "score", "optedOut", "updatedAt")
-FIELDS = ("id", *ATTRIBUTES, "account", "user", "task", "stage")
+LINKS = ("account", "user", "task", "stage")
+FIELDS = ("id", *ATTRIBUTES, *LINKS)
 COLUMNS = """
     id bigint, name string, title string, emails string, tags string, score double, optedout boolean,
     updatedat timestamp_ntz, account_id bigint, user_id bigint, task_id bigint, stage_id bigint, run_id bigint"""
@@ -21,8 +22,8 @@ COLUMNS = """
 
 def sync_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A prospect table after all landed runs were flattened and upserted."""
-    target = Warehouse.scratch(spark).table("prospects").create(COLUMNS)
-    return sync_resource_table(Dataset(spark, sf_dir)["api_pages"], "prospects", target, "id", FIELDS, text.STRICT_300)
+    pages, target = Dataset(spark, sf_dir)["api_pages"], Warehouse.scratch(spark).table("prospects").create(COLUMNS)
+    return sync_resource_table(pages, "prospects", target, "id", FIELDS, text.STRICT_300, LINKS)
 
 
 def flatten_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def flatten_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed copy of a prospect as a flat row, with its text intact."""
     records = PROSPECTS.records(each_page_once(Dataset(spark, sf_dir)["api_pages"]), with_text=True)
     columns = StructType.fromDDL(COLUMNS)
-    return flatten_resources(records, FIELDS, columns).select(*columns.names)
+    return flatten_resources(records, FIELDS, columns, links=LINKS).select(*columns.names)
 
 
 def join_list(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Flattening JSON:API resources into a keyed table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,43 +22,54 @@ def sync_resource_table(
     key: str,
     fields: Sequence[str],
     profile: TextProfile = INTACT,
+    links: Collection[str] = (),
+    progress: int | None = None,
 ) -> DataFrame:
     """Upsert the records of each run of a resource as one batch, in run order, and return the target.
 
     ``fields`` fill the target's first columns by position, as ``flatten_resources`` reads them; a
-    ``run_id`` column gets the run. Bad pages go to ``<target>_rejects``.
+    ``run_id`` column gets the run. Bad pages go to ``<target>_rejects``. ``progress`` is published
+    together with the rows.
     """
-    flatten = partial(flatten_resources, fields=fields, columns=target.read().schema, profile=profile)
+    flatten = partial(flatten_resources, fields=fields, columns=target.read().schema, profile=profile, links=links)
     records, bad_pages = Endpoint(resource, "data").screen(pages, flatten, with_text=True)
     concurrently(
         target.spark,
         partial(append_new, target.sibling("rejects"), bad_pages, REJECT_KEY),
-        partial(upsert_batches, target, records, [key], "run_id"),
+        partial(upsert_batches, target, records, [key], "run_id", progress=progress),
     )
     return target.read()
 
 
 def flatten_resources(
-    records: DataFrame, fields: Sequence[str], columns: StructType, profile: TextProfile = INTACT
+    records: DataFrame,
+    fields: Sequence[str],
+    columns: StructType,
+    profile: TextProfile = INTACT,
+    links: Collection[str] = (),
 ) -> DataFrame:
-    """Add ``columns`` with the values of ``fields``, whose names match in any case.
+    """Add ``columns`` with the values of ``fields``.
 
-    A field is the id of the last relationship to that *type*, else the attribute of that name, else,
-    for ``id``, the record's own id. Lists of text are joined by commas; empty text and lists are null.
+    A field is the attribute of that name in any case, else, for ``id``, the record's own id. A field that is
+    among the ``links`` is first of all the id of the last relationship to exactly that *type*. Lists of text
+    are joined by commas; empty text and lists are null.
     """
     if len(fields) > len(columns):
         raise ValueError(f"The columns {columns.names} cannot hold the fields {list(fields)}")
     attributes = F.map_entries(F.coalesce(members("record", "attributes"), F.expr("map()")))
     own_id = F.array(F.struct(F.lit("id").alias("key"), part("record", "id").alias("value")))
-    candidates = records.withColumn("_candidates", F.concat(F.reverse(_related_ids()), attributes, own_id))
-    named = candidates.withColumn("_names", F.transform("_candidates.key", lambda name: F.lower(name)))
+    candidates = records.withColumns({"_own": F.concat(attributes, own_id), "_related": F.reverse(_related_ids())})
+    named = candidates.withColumn("_names", F.transform("_own.key", lambda name: F.lower(name)))
+
+    def first(entries: str, names: str, name: str) -> Column:
+        return F.get(entries, F.array_position(names, name).cast("int") - 1)
 
     found, typed = {}, {}
     for name, column in zip(fields, columns):
-        place = F.array_position("_names", name.lower()).cast("int") - 1
-        found[column.name] = F.get("_candidates", place)["value"]
+        related = [first("_related", "_related.key", name)] if name in links else []
+        found[column.name] = F.coalesce(*related, first("_own", "_names", name.lower()))["value"]
         typed[column.name] = _typed(F.col(column.name), column.dataType.simpleString(), profile)
-    return named.withColumns(found).drop("_candidates", "_names").withColumns(typed)
+    return named.withColumns(found).drop("_own", "_related", "_names").withColumns(typed)
 
 
 def _related_ids() -> Column:

@@ -28,6 +28,9 @@ SCHEMAS = {
         invoice_id bigint, account_id bigint, invoice_number string, status string, amount decimal(18,2),
         balance decimal(18,2), invoice_date date, due_date date, bill_run_id bigint, memo string,
         updated_at timestamp_ntz""",
+    "cancellation_invoices": """
+        invoice_id bigint, subscription_id bigint, invoice_number string, status string, balance decimal(18,2),
+        credit_change decimal(18,2)""",
     "notifications": """
         notification_id bigint, account_id bigint, event_name string, to_email string,
         sent_at timestamp_ntz, landed_at timestamp_ntz, failed boolean, error_text string""",

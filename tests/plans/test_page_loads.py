@@ -7,6 +7,7 @@ import pytest
 from ferrybook import Table
 from ferrybook.functions.text import STRICT_300
 from ferrybook.operators.filters import FieldFilter
+from ferrybook.plans.crm.described import export_described
 from ferrybook.plans.crm.export import export_object
 from ferrybook.plans.extraction.audit import audit_loads
 from ferrybook.plans.marketing.lists import membership_changes
@@ -22,7 +23,7 @@ from tests.support import bag, landed, response, rows_of, stopped_at, values_of
 NOON = "2024-06-01T12:00:00Z"
 
 
-def test_relationships_override_attributes_which_override_the_own_id(frame, warehouse):
+def test_declared_links_override_attributes_which_override_the_own_id(frame, warehouse):
     def link(kind, number):
         return {"type": kind, "id": number}
 
@@ -34,6 +35,8 @@ def test_relationships_override_attributes_which_override_the_own_id(frame, ware
                 "owner": {"data": link("user", 7)},
                 "creator": {"data": link("user", 9)},
                 "tasks": {"data": [link("task", 3), link("task", 4)]},
+                "other case": {"data": link("User", 5)},
+                "no link": {"data": link("tags", 6)},
             },
         },
         {
@@ -44,10 +47,11 @@ def test_relationships_override_attributes_which_override_the_own_id(frame, ware
         {"id": 3, "attributes": None, "relationships": []},
         "not a resource",
     ]
+    links = ["user", "task"]
     target = warehouse.table("t").create("id bigint, tags string, score double, user_id int, task_id int, run_id int")
     pages = landed(frame, "api_pages", ("things", {"data": resources}), ("things", {"data": {"id": 4}}))
     for _ in range(2):
-        synced = sync_resource_table(pages, "things", target, "id", ["id", "tags", "score", "user", "task"], STRICT_300)
+        synced = sync_resource_table(pages, "things", target, "id", ["id", "tags", "score", *links], STRICT_300, links)
     assert rows_of(synced.drop("run_id")) == bag(
         (1, "a,b,c", 0, 9, 3), (20, None, None, None, 8), (3, None, None, None, None), (None,) * 5
     )
@@ -185,6 +189,34 @@ def test_an_export_converts_whole_columns_or_reports_them(frame, tmp_path):
     assert export.unconverted == ["old"]
 
 
+def test_an_export_holds_only_the_records_of_its_object(spark, frame, tmp_path):
+    queries = [("crm_query", {"records": [{"Id": name}]}, {"request_key": name}) for name in ("Deal", "Lead")]
+    export = export_object(landed(frame, "api_pages", *queries), "Deal", "Id string", f"{tmp_path}/out")
+    assert rows_of(export.read(spark)) == bag(("Deal",))
+
+
+def test_described_objects_are_exported_with_exactly_their_described_fields(frame, tmp_path):
+    described = {"Id": "id", "ID": "int", "": "int", "A.b": "currency", "N": "int", "Won": "boolean", "Day": "date"}
+    fields = [{"name": name, "type": kind} for name, kind in described.items()]
+    deals = [{"Id": "", "ID": 5, "A.b": 1.5, "N": 2, "Won": True, "Day": "a\nb", "X": 1}, {"id": "no", "N": "many"}]
+    pages = landed(
+        frame,
+        "api_pages",
+        *[("crm_describe", {"fields": fields}, {"request_key": name}) for name in ("Deal", "Idle")],
+        ("crm_describe", {"fields": fields[:1]}, {"request_key": "../up"}),
+        ("crm_query", {"records": deals}, {"request_key": "Deal"}),
+        *[("crm_query", {"records": [{"Id": name}]}, {"request_key": name}) for name in ("../up", "deal")],
+    )
+    written = export_described(pages.union(pages), f"{tmp_path}/out")
+    assert list(written.exports) == ["../up", "Deal"] and written.undescribed == {"deal": 1}
+    assert sorted(line for path in tmp_path.glob("out/*/part-*") for line in path.read_text().splitlines()) == [
+        '{"id":"","a.b":1.5,"n":2,"won":true,"day":"a\\nb"}',
+        '{"id":"../up"}',
+        '{"id":null,"a.b":null,"n":null,"won":null,"day":null}',
+    ]
+    assert not export_described(pages, f"{tmp_path}/none", objects=["Idle"]).exports
+
+
 def test_the_audit_counts_no_records_for_unknown_endpoints(frame):
     pages = landed(frame, "api_pages", ("novel", [1, 2]), ("novel", None), ("novel", [], {"http_status": 500}))
     assert [row[3:] for row in audit_loads({"api_pages": pages.union(pages)}).collect()] == [(1, 3, 3, 1, 1, 0)]

@@ -2,12 +2,14 @@ import shlex
 
 import pytest
 
+from ferrybook import Response
 from ferrybook.__main__ import main
 from ferrybook.sources.dataset import SCHEMAS
 from ferrybook.warehouse import Warehouse
 
 DRY_RUN = "--run-id 1 --outcomes {db}.result --transport ferrybook.plans.dry_run"
 BY_ID = "--target {db}.result --key id"
+FETCHED = "--runs {src}.runs --transport tests.test_commands"
 
 # Command lines, and the columns that the table `result` must be given beforehand.
 FILLING_A_TABLE = {
@@ -16,7 +18,12 @@ FILLING_A_TABLE = {
     "bill-run --schedules {src}.bill_runs --invoices {src}.invoices --actions {db}.result": None,
     f"sync-files --location {{tmp}} --prefix in {BY_ID} --profile quote": "id int, name string",
     "copy --table {db}.result --location {tmp} --prefix in --delimiter , --csv": "id int, name string",
-    f"sync-resource --pages {{src}}.api_pages --resource prospects {BY_ID} --fields id user": "id bigint, owner int",
+    f"sync-resource --pages {{src}}.api_pages --resource prospects {BY_ID} --fields id user --links user": (
+        "id bigint, owner int"
+    ),
+    "lay-out --source {src}.contacts --target {db}.result --key contact_id": None,
+    f"fetch-resource --resource things {FETCHED}:one_prospect {BY_ID} --fields id": "id bigint",
+    f"fetch-billing --query 'select Id from Thing' {FETCHED}:one_soap_record {BY_ID} --fields Id": "id bigint",
     f"sync-billing --pages {{src}}.api_pages --endpoint subscription_soap --xml {BY_ID} --fields Id": "id bigint",
     "refresh-hosts --pages {src}.webinar_pages --kind webinars --target {db}.result --fields 'id bigint'": None,
     "replay-days --updates {src}.contact_updates --target {db}.result"
@@ -30,12 +37,21 @@ FILLING_A_TABLE = {
 }
 
 
+def one_prospect(request):
+    return Response(200, '{"data": [{"id": 1}]}')
+
+
+def one_soap_record(request):
+    return Response(200, "<result><done>true</done><records><Id>1</Id></records></result>")
+
+
 @pytest.fixture(scope="module")
 def source(spark, data_root):
     warehouse = Warehouse.scratch(spark)
     for name in SCHEMAS:
         location = data_root / "sf0.001" / f"{name}.parquet"
         spark.sql(f"CREATE VIEW {warehouse.table(name).name} AS SELECT * FROM parquet.`{location}`")
+    spark.sql(f"CREATE VIEW {warehouse.database}.runs AS SELECT 1L AS run_id")
     return warehouse.database
 
 
@@ -61,11 +77,22 @@ def test_a_command_fills_its_table(run, warehouse, lines):
 
 def test_an_unloaded_report_can_be_assembled(run, tmp_path):
     run("unload --sql {tmp}/q.sql --key {tmp}/out/people --labels Id Email")
-    run("assemble-reports --location {tmp}/out --destination {tmp}/mail --extension txt")
+    run("assemble-reports --location {tmp}/out --destination {tmp}/mail --extension txt --part-folders")
     header, *body = (tmp_path / "mail" / "people.txt").read_text().splitlines()
     assert header == "Id|Email" and len(body) > 100 and body == sorted(body)
 
 
+def test_described_objects_are_exported_without_a_field_list(run, tmp_path):
+    run("export-objects --pages {src}.api_pages --destination {tmp}/out --format-name csv")
+    assert list(tmp_path.glob("out/Opportunity/*.csv"))
+
+
+def test_a_sync_takes_only_the_named_runs(run, warehouse):
+    target = warehouse.table("result").create("id bigint")
+    run(f"sync-resource --pages {{src}}.api_pages --resource prospects {BY_ID} --fields id --runs -7")
+    assert target.read().isEmpty()
+
+
 def test_a_query_is_run_by_name(run, data_root, capsys):
     run(f"query --name billing.receivables_aging --data {data_root}/sf0.001")
     assert "over 90" in capsys.readouterr().out
