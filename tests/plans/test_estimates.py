@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ferrybook.plans.billing.queries import approx_balance_percentiles
 from ferrybook.plans.contacts.queries import approx_column_profile
 from ferrybook.plans.expected_sql import email_key
-from ferrybook.plans.scoring.models import learn_conversion
+from ferrybook.plans.scoring.models import learn_conversion, learn_payment_risk
 from ferrybook.plans.scoring.queries import learn_delinquency_risk, learn_lead_score
 from ferrybook.plans.webinars.expected_sql import UNION_BATCHES
 from ferrybook.plans.webinars.queries import approx_audience_reach
@@ -81,11 +81,28 @@ def test_lead_scores_rank_held_out_contacts_and_ignore_their_labels(spark, table
     assert relearned.test_auc == pytest.approx(1 - area, abs=0.001)
 
 
-def test_risk_scores_rank_held_out_accounts(spark, tables):
+def test_risk_scores_rank_held_out_accounts_and_ignore_their_labels(spark, frame, tables, warehouse):
     scores = learn_delinquency_risk(spark, tables)
     assert area_under_curve(*zip(*scores.where("fold = 'test'").select("failing", "score").collect())) >= 0.70
     assert scores.where("score BETWEEN 0 AND 1").count() == Dataset(spark, tables)["billing_accounts"].count()
 
+    data = Dataset(spark, tables)
+    opposites = scores.where("fold = 'test'").selectExpr("account_id", "IF(failing, -1, -9) AS opposite")
+    method = F.coalesce("opposite", "default_payment_method_id")
+    accounts = data["billing_accounts"].join(opposites, "account_id", "left")
+    methods = frame("payment_methods", *[{"payment_method_id": -n, "consecutive_failures": n} for n in (1, 9)])
+    relearned = learn_payment_risk(
+        accounts.withColumn("default_payment_method_id", method),
+        data["payment_methods"].union(methods),
+        data["invoices"],
+        data["notifications"],
+        "2023-01-01",
+        warehouse.path("model"),
+        warehouse.table("scores"),
+    )
+    assert rows_of(relearned.scores, "account_id", "score") == rows_of(scores, "account_id", "score")
+    assert relearned.test_auc <= 0.30
+
 
 @pytest.mark.parametrize("label", [None, True])
 def test_odd_rows_are_scored_even_without_two_labels_to_learn_from(frame, warehouse, label):

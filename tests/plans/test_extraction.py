@@ -6,7 +6,7 @@ import pytest
 from ferrybook import Response
 from ferrybook.operators.filters import FieldFilter
 from ferrybook.plans.extraction.changing import IncompleteExtractError, extract_changing
-from ferrybook.plans.extraction.hierarchies import extract_hosts, extract_surveys
+from ferrybook.plans.extraction.hierarchies import extract_hosts, extract_surveys, extract_webinars
 from ferrybook.plans.extraction.scans import attach_documents, scan_offsets
 from ferrybook.plans.webinars.refresh import refresh_hosts
 from ferrybook.sources.endpoints import BOOKING, HOST_REGISTRANTS, PROSPECTS
@@ -51,6 +51,23 @@ def test_extracted_hosts_feed_a_refresh_run_after_run(frame, warehouse):
     assert page_ids == sorted(set(page_ids))
 
 
+def test_attendees_are_requested_only_under_their_own_webinar(frame, warehouse):
+    def service(request):
+        key = request.params["request_key"]
+        webinars = [{"webinarKey": name} for name in ("a", "b", "b", None)]
+        listing = {"_embedded": {"webinars": webinars, "sessionInfoResources": [{"sessionKey": f"{key}1"}, {}]}}
+        return Response(500 if (request.path, key) == ("sessions", "b") else 200, json.dumps(listing))
+
+    organizers = frame("run_id bigint, request_key string", (1, "o"))
+    pages = extract_webinars(organizers, "2024-01-01", "2025-01-01", service, warehouse.table("pages"))
+    assert rows_of(pages, "endpoint", "request_key", "session_key", "answered") == bag(
+        ("webinars", "o", None, True),
+        *[("registrants", key, None, True) for key in "ab"],
+        *[("sessions", key, None, key == "a") for key in "ab"],
+        ("attendees", "a", "a1", True),
+    )
+
+
 def test_a_response_filter_goes_only_with_requests_for_responses(frame, warehouse, tmp_path):
     fetch = Recorded(lambda request: Response(200, '{"total_pages": 2}'), tmp_path)
     surveys = frame("run_id bigint, survey_id bigint", (1, 7))

@@ -66,11 +66,12 @@ def bag(*rows: Iterable) -> Counter:
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
-    """The result of DuckDB SQL over the standard tables in a folder."""
+    """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -89,6 +90,14 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plans_labelled(spark: SparkSession, description: str) -> list[str]:
+    """The plans of all recent actions, writes and checkpoints that ran under a job description."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    recent = store.executionsList(max(store.executionsCount() - 400, 0), 500)
+    executions = (recent.apply(place) for place in range(recent.size()))
+    return [each.physicalPlanDescription() for each in executions if each.description() == description]
+
+
 class Recorded:
     """A transport that notes its requests in a folder, so that a test can see what the executors sent."""
 

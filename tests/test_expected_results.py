@@ -10,7 +10,7 @@ from importlib import import_module
 import pytest
 
 from ferrybook import plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plans_labelled
 
 AREAS = [f"ferrybook.plans.{area.name}" for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
 
@@ -22,6 +22,7 @@ SETTINGS = {
     "sf0.001": {
         "spark.ferrybook.hotKeyRows": "5",
         "spark.ferrybook.broadcastBytes": "0",
+        "spark.ferrybook.rowsPerKeyRange": "100",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     },
@@ -44,9 +45,11 @@ def comparisons(request, spark, data_root) -> Iterator[dict[str, Future]]:
         session = spark.newSession()
         for name, value in SETTINGS[scale].items():
             session.conf.set(name, value)
-        result = query(session, str(data_root / scale))
-        assert_matches_sql(result, sql, data_root / scale)
-        assert not UNSCALABLE.findall(result._jdf.queryExecution().executedPlan().toString())
+        label = f"{query.__name__} on {scale}"
+        session.sparkContext.setJobDescription(label)
+        assert_matches_sql(query(session, str(data_root / scale)), sql, data_root / scale)
+        executed = plans_labelled(session, label)
+        assert executed and not UNSCALABLE.findall("".join(executed))
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
