@@ -1,7 +1,7 @@
 """Groups of near duplicates: the connected components of an exact Jaccard self-join.
 
 Equal sets are represented by their least id. Signatures put the others into neighbourhoods, which are verified in two
-steps, so that a large group of near copies costs linear work. First, each document is compared only within one slice
+steps, so that a large group of near copies costs linear work. First, each document is compared only within slices
 of its first neighbourhood, together with the pivot. That connects nearly everything that is linked. Then documents that
 share a neighbourhood but not yet a component are compared in bounded tiles, which finds every remaining link that
 could change a component. Tiles return spanning edges, never all their pairs.
@@ -32,7 +32,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, for every row.
 
     Null and wordless texts are linked with nothing. A null id is linked with nothing and has a null component.
-    Rows with the same id each get a row, and are in one component.
+    Rows with the same id each get a row, and are in one component. ``docs`` is read three times and should be a
+    stored table, so that a repeated task sees the same rows.
     """
     configure(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
@@ -95,19 +96,25 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str
     return attach(rows, components.toDF(node, name), [node]).withColumn(name, F.coalesce(name, node))
 
 
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+def _block(blocks: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), blocks)
 
 
 def _first_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links within slices of the neighbourhood of each document's least pivot. The pivot is in all its slices."""
+    """Links within the neighbourhood of each document's least pivot.
+
+    A large one is dealt into slices that each get the pivot. It is dealt twice, so that its slices overlap and
+    connect even if the pivot is linked with nothing.
+    """
     homes = members.where("pivot < doc_id").groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
     weighed = homes.join(sets.select("doc_id", "weight"), "doc_id")
     slices = materialize(weighed.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("slices")))
-    followers = attach(homes, slices, ["pivot"]).select("doc_id", "pivot", _block("slices").alias("slice"))
-    pivots = slices.selectExpr("pivot AS doc_id", "pivot", "explode(sequence(0L, slices - 1)) AS slice")
-    tiled = followers.union(pivots).join(sets, "doc_id").withColumn("node", F.col("doc_id"))
-    return _links_within(tiled, ["pivot", "slice"], similarity)
+    again = F.when(F.col("slices") > 1, F.col("slices")).otherwise(0)
+    own_slices = F.array_distinct(F.array(_block("slices"), again + _block("slices", deal=1)))
+    all_slices = F.sequence(F.lit(0), again + F.col("slices") - 1)
+    followers = attach(homes, slices, ["pivot"]).select("doc_id", "pivot", F.explode(own_slices).alias("slice"))
+    tiled = followers.union(slices.select("pivot", "pivot", F.explode(all_slices))).join(sets, "doc_id")
+    return _links_within(tiled.withColumn("node", F.col("doc_id")), ["pivot", "slice"], similarity)
 
 
 def _remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

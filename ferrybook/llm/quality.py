@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ferrybook.llm.arrays import binaries, bytes_of, lists, offsets_of, ranges, run_starts
 from ferrybook.llm.batches import batched, broadcast_model, readable

@@ -67,6 +67,16 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, frame, monkeypatch,
         assert by_id(groups) == brute_force_groups(docs, width, percent)
 
 
+def test_a_large_group_is_connected_by_linear_work_even_if_its_pivot_is_an_outsider(frame, monkeypatch):
+    generator = random.Random(8)
+    base = prose(generator, 200)
+    texts = [base + prose(generator, 52), *[[*base, f"x{number}"] for number in range(600)]]
+    monkeypatch.setattr("ferrybook.llm.jaccard.join.DOCUMENTS_PER_BLOCK", 30)
+    monkeypatch.setattr("ferrybook.llm.jaccard.join._remaining_links", lambda members, *_: members.limit(0))
+    groups = near_duplicate_groups(frame(DOCS, *enumerate(map(" ".join, texts))))
+    assert rows_of(groups.groupBy("component_id").count()) == bag((0, 1), (1, 600))
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(frame):
     words = [f"w{number}" for number in range(200_000)]
     other = [f"v{number}" for number in range(200_000)]
