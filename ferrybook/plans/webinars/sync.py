@@ -13,7 +13,7 @@ from ferrybook.functions.documents import field, item_count
 from ferrybook.functions.text import INTACT, TextProfile, clean_text
 from ferrybook.functions.times import Instant, in_range
 from ferrybook.operators.fields import map_columns, union_by_name
-from ferrybook.operators.joins import keep_keys
+from ferrybook.operators.joins import attach, broadcast_if_small, keep_keys
 from ferrybook.session import concurrently
 from ferrybook.sinks.loads import append_new, upsert_batches
 from ferrybook.sinks.table import Table
@@ -53,8 +53,8 @@ class Entity:
         usable = records if self.required_list is None else records.where(self.fault().isNull())
         return usable.withColumns(self.values()).select("run_id", *self.columns)
 
-    def screen(self, pages: DataFrame) -> Screened:
-        return self.endpoint.screen(pages, lambda rows: rows.withColumns(self.values()), self.fault())
+    def screen(self, pages: DataFrame, wanted: Column | None = None) -> Screened:
+        return self.endpoint.screen(pages, lambda rows: rows.withColumns(self.values()), self.fault(), wanted=wanted)
 
     def cleaned(self, records: DataFrame, profile: TextProfile) -> DataFrame:
         """Screened records as the table stores them."""
@@ -136,18 +136,20 @@ def sync_webinar_tables(
     those, override the table's key: ``keys={"attendee": ["registrantkey", "sessionkey"]}``.
     """
     spark = warehouse.spark
-    screened = concurrently(spark, *[partial(entity.screen, pages) for entity in ENTITIES.values()])
-    webinars, sessions, registrants, attendees = (each.records for each in screened)
-
-    webinars = webinars.where(in_range(F.col("starttime"), start, end))
-    sessions = _requested_for(sessions, webinars, request_key="webinarkey")
+    parent, *children = ENTITIES.values()
+    listed = parent.screen(pages)
+    webinars = listed.records.where(in_range(F.col("starttime"), start, end))
+    taken = webinars.selectExpr("run_id", "webinarkey AS request_key", "true AS taken").distinct()
+    marked = attach(pages, broadcast_if_small(taken)[0], ["run_id", "request_key"])
+    screened = concurrently(spark, *[partial(child.screen, marked, F.col("taken")) for child in children])
+    sessions, registrants, attendees = (each.records for each in screened)
     batches = {
         "webinar": webinars,
         "session": sessions,
-        "registrant": _requested_for(registrants, webinars, request_key="webinarkey"),
+        "registrant": registrants,
         "attendee": _requested_for(attendees, sessions, request_key="webinarkey", session_key="sessionkey"),
     }
-    rejects = union_by_name(each.rejects for each in screened)
+    rejects = union_by_name(each.rejects for each in (listed, *screened))
 
     def load(name: str) -> int:
         rows, key = ENTITIES[name].cleaned(batches[name], profile), (keys or {}).get(name, [ENTITIES[name].key])

@@ -89,11 +89,12 @@ class Endpoint:
         read: Callable[[DataFrame], DataFrame],
         record_fault: Column | None = None,
         with_text: bool = False,
+        wanted: Column | None = None,
     ) -> Screened:
         """Split landed pages, each taken once, into records and rejects. All is parsed and stored once.
 
         ``read`` adds the wanted columns to rows like those of ``records``. ``record_fault`` gives the
-        reason to reject a single record, or null to keep it.
+        reason to reject a single record, or null to keep it. Pages that are not ``wanted`` only give rejects.
         """
         parsed = self.documents(each_page_once(self.own(pages))).withColumn("_reason", self._page_fault())
         parsed = parsed.withColumn("_raw_text", F.expr("IF(_reason IS NULL, NULL, body)"))
@@ -104,6 +105,8 @@ class Endpoint:
             is_rejected_record = F.expr("record_no IS NOT NULL AND _reason IS NOT NULL")
             rows = rows.withColumn("_reason", F.coalesce("_reason", record_fault))
             rows = rows.withColumn("_raw_text", F.when(is_rejected_record, text).otherwise(F.col("_raw_text")))
+        if wanted is not None:
+            rows = rows.where(wanted | F.isnotnull("_reason"))
         stored = materialize(read(rows).drop("record", "record_text"))
         rejects = stored.where("_reason IS NOT NULL").selectExpr(
             "page_id",

@@ -16,6 +16,9 @@ AREAS = [f"ferrybook.plans.{area.name}" for area in pkgutil.iter_modules(plans._
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
+# Helpers, and the queries whose results other tests check because SQL cannot state them.
+WITHOUT_SQL = re.compile("_|read_(books|pages|updates)$|.*_copy$|approx_|learn_|stream_push")
+
 SETTINGS = {
     "sf0.01": {},
     # The smallest tables take the routes of huge ones, in a session whose zone is not UTC.
@@ -33,7 +36,7 @@ def _cases() -> Iterator:
     for area in [*AREAS, "ferrybook.streaming"]:
         queries, expected = import_module(f"{area}.queries"), import_module(f"{area}.expected_sql")
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(expected, name.upper()):
+            if query.__module__ == queries.__name__ and not WITHOUT_SQL.match(name):
                 yield pytest.param(query, getattr(expected, name.upper()), id=name)
 
 
