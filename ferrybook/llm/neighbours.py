@@ -7,9 +7,10 @@ for its rows. So a crowded bucket is spread over all shards, and no vector is co
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from ferrybook.llm.samples import bounded_sample
 from ferrybook.operators.joins import exclude_keys
 from ferrybook.session import configure, materialize
 
+Trial = tuple[np.ndarray, np.ndarray]
+
 _FOUND = "query_id bigint, vec_id bigint, score double"
-_TRIAL_QUERIES = 200
 _WIDENING = 1.15
 
 
@@ -32,9 +34,9 @@ class Search:
 
     tables: int = 16
     functions: int = 12
-    # The slot width and the number of probes are chosen to find this share of the true neighbours in a sample.
+    # The slot width and the number of probes are chosen to find this share of the true neighbours of a sample of rows.
     recall: float = 0.98
-    sample_rows: int = 4_000
+    sample_rows: int = 100
     max_probes: int = 2_000
     # The most bytes of vectors and keys in one shard of rows, and in one block of queries.
     block_bytes: int = 64 * 2**20
@@ -122,11 +124,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, search:
     if commonest is None:
         return _best(spark.createDataFrame([], _FOUND), k)
     dimension, row_count = commonest
-    rows = rows.where(F.size("vector") == dimension).distinct()
+    rows = materialize(rows.where(F.size("vector") == dimension).distinct())
     queries = materialize(queries.where(F.size("vector") == dimension).distinct())
-
-    sample = _matrix(bounded_sample(rows, search.sample_rows, "id").toArrow())
-    tables = _tuned(HashTables.draw(dimension, search), sample, k, search.recall)
     per_block = max(search.block_bytes // (8 * dimension + 16 * search.tables), 1)
     shards = max(math.ceil(row_count / per_block), spark.sparkContext.defaultParallelism)
 
@@ -138,6 +137,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, search:
         sent = asked.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)}).groupBy("shard", "block")
         return _best(held.cogroup(sent).applyInArrow(lambda left, right: _search(left, right, index, k), _FOUND), k)
 
+    sample = materialize(bounded_sample(rows, search.sample_rows, "id"))
+    tables = _tuned(HashTables.draw(dimension, search), _trials(sample, answer(sample, None), rows), search.recall)
     probed = materialize(answer(queries, tables))
     unfilled = materialize(exclude_keys(queries, probed.where(F.col("rank") == k).selectExpr("query_id AS id"), ["id"]))
     filled = exclude_keys(probed, unfilled.selectExpr("id AS query_id"), ["query_id"])
@@ -169,16 +170,21 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(differences, out=differences).sum(axis=1))
 
 
-def _tuned(tables: HashTables, sample: np.ndarray, k: int, recall: float) -> HashTables:
-    """The narrowest slots, and then the fewest probes, that reach the recall within the sample.
+def _trials(sample: DataFrame, nearest: DataFrame, rows: DataFrame) -> list[Trial]:
+    """Each sampled vector with the vectors of its ``nearest`` rows."""
+    pairs = nearest.join(sample.toDF("query_id", "query"), "query_id").selectExpr("query_id", "query", "vec_id AS id")
+    found = rows.join(F.broadcast(pairs), "id").dropDuplicates(["query_id", "id"])
+    by_query = groupby(sorted(found.select("query_id", "query", "vector").collect()), itemgetter(0, 1))
+    return [(np.array(query), np.array([row.vector for row in own])) for (_, query), own in by_query]
+
+
+def _tuned(tables: HashTables, trials: Sequence[Trial], recall: float) -> HashTables:
+    """The narrowest slots, and then the fewest probes, that reach the recall in the trials.
 
-    Neighbours among all rows are at least as near as those within a sample, and so at least as easy to find.
+    The more rows there are, the nearer their neighbours lie, so the share of rows that a query visits shrinks.
     """
-    sample = np.random.default_rng(0).permutation(np.unique(sample, axis=0))
-    trials = []
-    for query in sample[:_TRIAL_QUERIES]:
-        trials.append((query, sample[np.argsort(_distances(sample, query), kind="stable")[1 : k + 1]]))
-    width = np.median([_distances(nearest, query).max(initial=0) for query, nearest in trials])
+    radii = [radius for query, nearest in trials if (radius := _distances(nearest, query).max())]
+    width = np.median(radii or [0])
     while 0 < width < math.inf:
         tables = replace(tables, width=float(width))
         needed = np.concatenate([_probes_needed(tables, *trial) for trial in trials])
