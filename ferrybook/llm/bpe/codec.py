@@ -5,7 +5,6 @@ which every executor maps into memory. Any other word is merged when it is met,
 """
 
 import posixpath
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,7 @@ from ferrybook.llm.bpe.transducer import Transducer, compile_transducer
 from ferrybook.llm.bpe.vocabulary import SHORT_WORD_BYTES, Vocabulary
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.paths import new_file, qualified
-from ferrybook.session import shared_folder
+from ferrybook.session import scratch_path
 
 # How many batches of word counts a task adds up before it hands them to Spark.
 _BATCHES_PER_COUNT = 16
@@ -40,9 +39,7 @@ class Codec:
 
         Null and empty texts have no tokens. No special token is added, but one that is spelled out gets its id.
         """
-        encode = batched(lambda: self._encoder(packed), "binary" if packed else "array<int>")
-        # Otherwise the optimizer would repeat the encoding inside each function that is applied to the ids.
-        return encode.asNondeterministic()(readable(text))
+        return batched(lambda: self._encoder(packed), "binary" if packed else "array<int>")(readable(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text for ids in either form, special tokens included.
@@ -51,6 +48,15 @@ class Codec:
         """
         return batched(self._decoder, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the packed ``ids`` and the text that they are ``decoded`` to, from a single Python worker."""
+
+        def prepare() -> BatchFunction:
+            encode, decode = self._encoder(packed=True), self._decoder()
+            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
+
+        return batched(prepare, "ids binary, decoded string")(readable(text))
+
     def _encoder(self, packed: bool) -> BatchFunction:
         vocabulary = self.vocabulary()
         splitter, lexicon = Splitter(vocabulary.special_ids), Transducer.map_file(SparkFiles.get(self.lexicon))
@@ -100,7 +106,7 @@ def build_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 150_0
     words = counts.orderBy(F.desc("occurrences"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
     entries = zip(words.to_pylist(), lists(*vocabulary.merge(words)).to_pylist())
 
-    lexicon = qualified(spark, f"{shared_folder(spark)}/lexicon-{uuid.uuid4().hex}.bin")
+    lexicon = qualified(spark, scratch_path(spark, "lexicon"))
     with new_file(lexicon) as stream:
         stream.write(compile_transducer(entries).astype("<i8").tobytes())
     spark.sparkContext.addFile(lexicon)

@@ -63,12 +63,12 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
     codec = build_codec(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return docs.select("doc_id", codec.encode("text", packed=True).alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.expr("length(ids) DIV 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        F.expr("length(coded.ids) DIV 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        "coded.ids",
     )
 
 
