@@ -1,10 +1,9 @@
-"""Groups of near duplicates: the connected components of an exact Jaccard self-join.
+"""An exact Jaccard self-join, and the groups of near duplicates that its links form.
 
-Equal sets are represented by their least id. Signatures put the others into neighbourhoods, which are verified in two
-steps, so that a large group of near copies costs linear work. First, each document is compared only within slices
-of its first neighbourhood, together with the pivot. That connects nearly everything that is linked. Then documents that
-share a neighbourhood but not yet a component are compared in bounded tiles, which finds every remaining link that
-could change a component. Tiles return spanning edges, never all their pairs.
+Equal sets are represented by their least id, and signatures put the representatives into neighbourhoods. Groups are
+then found in two steps, so that thousands of near copies cost linear work. Comparing each document within slices of
+one neighbourhood connects nearly everything that is linked. After that, only documents that share a neighbourhood
+but not yet a component are compared, which finds every remaining link that could change a component.
 """
 
 from itertools import pairwise
@@ -15,42 +14,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ferrybook.llm.arrays import lists, unnest
+from ferrybook.llm.arrays import lists
 from ferrybook.llm.batches import batched, readable
 from ferrybook.llm.jaccard.candidates import neighbourhoods
 from ferrybook.llm.jaccard.sets import Similarity
-from ferrybook.operators.components import connected_components, star_edges
-from ferrybook.operators.joins import attach, broadcast_if_small, keep_keys
+from ferrybook.llm.jaccard.tiles import all_links, block_weight, covering_tiles, home_slices, spanning_links
+from ferrybook.operators.components import connected_components
+from ferrybook.operators.joins import attach, broadcast_if_small
 from ferrybook.session import configure, materialize
 
-# A block holds about this many shingles, and at most about this many documents. A tile is one or two blocks.
-SHINGLES_PER_BLOCK = 500_000
-DOCUMENTS_PER_BLOCK = 500
 
+class JaccardJoin:
+    """The join of ``docs`` (``doc_id``, ``text``) with itself. Making it finds and stores the candidates.
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, for every row.
-
-    Null and wordless texts are linked with nothing. A null id is linked with nothing and has a null component.
-    Rows with the same id each get a row, and are in one component. ``docs`` is read three times and should be a
-    stored table, so that a repeated task sees the same rows.
+    Null and wordless texts, and rows with a null id, are linked with nothing. An id with several rows is linked
+    through any of its texts. ``docs`` is read three times and should be a stored table, so that a repeated task
+    sees the same rows.
     """
-    configure(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    profiles = materialize(texts.select("doc_id", _profile(similarity).alias("set")).select("doc_id", "set.*"))
-    texts, filled = texts.dropna(subset="doc_id"), profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-    by_set = filled.groupBy("fingerprint", "n_shingles")
-    originals = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    copied = originals.where("copies > 1").selectExpr("fingerprint", "doc_id AS original")
-    copy_links = attach(filled, copied, ["fingerprint"], "inner").select("doc_id", "original")
-
-    members = neighbourhoods(texts, originals, similarity)
-    sets = _sets_of(members, texts, similarity)
-    components = materialize(connected_components(copy_links.union(_first_links(members, sets, similarity))))
-    mergers = connected_components(_remaining_links(members, components, sets, similarity))
 
-    first = _with_component(profiles.drop("fingerprint"), components, "doc_id", "first_component")
-    return _with_component(first, mergers, "first_component", "component_id").drop("first_component")
+    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
+        configure(docs.sparkSession)
+        texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
+        profiled = texts.select("doc_id", _profile(similarity).alias("set"))
+        self._similarity = similarity
+        self._profiles = materialize(profiled.select("doc_id", "set.*"))
+        by_set = self._profiles.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("fingerprint", "n_shingles")
+        self._originals = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        self._members = neighbourhoods(texts.dropna(subset="doc_id"), self._originals, similarity)
+        self._sets = _sets_of(self._members, texts, similarity)
+        first_links = spanning_links(home_slices(self._members, self._sets), similarity)
+        self._first_components = materialize(connected_components(self.copies().union(first_links)))
+
+    def copies(self) -> DataFrame:
+        """Each ``doc_id`` whose set equals that of a lesser id, and the least such id as its ``representative``."""
+        copied = self._originals.where("copies > 1").selectExpr("fingerprint", "doc_id AS representative")
+        equals = attach(self._profiles, copied, ["fingerprint"], "inner")
+        return equals.where("representative < doc_id").select("doc_id", "representative")
+
+    def pairs(self) -> DataFrame:
+        """Every link between different sets, once: ``left_id``, the greater ``right_id`` and their ``jaccard``.
+
+        A group of n near copies can have n² / 2 of these. ``groups`` never forms them.
+        """
+        entrants = self._arenas().withColumn("node", F.col("doc_id"))
+        return all_links(covering_tiles(entrants, self._sets, self._similarity.percent), self._similarity)
+
+    def groups(self) -> DataFrame:
+        """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, for every row."""
+        entrants = _with_component(self._arenas(), self._first_components, "doc_id", "node")
+        tiles = covering_tiles(entrants, self._sets, self._similarity.percent)
+        mergers = connected_components(spanning_links(tiles, self._similarity))
+        first = _with_component(self._profiles.drop("fingerprint"), self._first_components, "doc_id", "node")
+        return _with_component(first, mergers, "node", "component_id").drop("node")
+
+    def _arenas(self) -> DataFrame:
+        """The neighbourhoods of connected pivots mostly hold the same documents, so they form one ``arena``."""
+        merged = _with_component(self._members, self._first_components, "pivot", "arena")
+        return merged.select("arena", "doc_id").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -58,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with the same id and text, one stays. Rows with a null id all stay.
     """
-    groups = near_duplicate_groups(docs, similarity).dropna(subset="doc_id")
+    groups = JaccardJoin(docs, similarity).groups().dropna(subset="doc_id")
     fates = groups.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.min("component_id").alias("component_id"))
     special = fates.where("n_rows > 1 OR component_id < doc_id").selectExpr("doc_id", "component_id = doc_id AS stays")
     special, _ = broadcast_if_small(materialize(special))
@@ -78,105 +98,17 @@ def _profile(similarity: Similarity) -> Column:
 
 
 def _sets_of(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and ``shingles`` of the documents in any neighbourhood, with the ``weight`` they have in a block."""
+    """``doc_id``, ``shingles`` and ``weight`` of the documents in any neighbourhood."""
 
     def shingle(batch: pa.Array) -> pa.Array:
         shingles, offsets = similarity.sets(batch)
         return lists(shingles.view(np.int64), offsets)
 
     wanted, _ = broadcast_if_small(materialize(members.select("doc_id").distinct()))
-    # Marked so that the filter on its size doesn't compute it a second time.
-    shingles = batched(lambda: shingle, "array<bigint>").asNondeterministic()("text").alias("shingles")
-    sets = texts.join(wanted, "doc_id", "left_semi").distinct().select("doc_id", shingles).where("size(shingles) > 0")
-    weight = F.greatest(F.size("shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK))
-    return materialize(sets.withColumn("weight", weight))
+    worded = texts.where(F.col("text").rlike(r"\S")).join(wanted, "doc_id", "left_semi").distinct()
+    sets = worded.select("doc_id", batched(lambda: shingle, "array<bigint>")("text").alias("shingles"))
+    return materialize(sets.withColumn("weight", block_weight("shingles")))
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     return attach(rows, components.toDF(node, name), [node]).withColumn(name, F.coalesce(name, node))
-
-
-def _block(blocks: str, deal: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), blocks)
-
-
-def _first_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links within the neighbourhood of each document's least pivot.
-
-    A large one is dealt into slices that each get the pivot. It is dealt twice, so that its slices overlap and
-    connect even if the pivot is linked with nothing.
-    """
-    homes = members.where("pivot < doc_id").groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
-    weighed = homes.join(sets.select("doc_id", "weight"), "doc_id")
-    slices = materialize(weighed.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("slices")))
-    again = F.when(F.col("slices") > 1, F.col("slices")).otherwise(0)
-    own_slices = F.array_distinct(F.array(_block("slices"), again + _block("slices", deal=1)))
-    all_slices = F.sequence(F.lit(0), again + F.col("slices") - 1)
-    followers = attach(homes, slices, ["pivot"]).select("doc_id", "pivot", F.explode(own_slices).alias("slice"))
-    tiled = followers.union(slices.select("pivot", "pivot", F.explode(all_slices))).join(sets, "doc_id")
-    return _links_within(tiled.withColumn("node", F.col("doc_id")), ["pivot", "slice"], similarity)
-
-
-def _remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components whose documents share a neighbourhood.
-
-    The neighbourhoods of all pivots of one component form one arena. The documents of an arena's heaviest component
-    need no comparison with each other, so its blocks only meet the blocks of the rest.
-    """
-    placed = _with_component(members, components, "pivot", "arena").select("arena", "doc_id").distinct()
-    mixed = _mixed_arenas(_with_component(placed, components, "doc_id", "node"))
-    if mixed.isEmpty():
-        return mixed.select("arena", "node")
-    contenders = _contenders(sets.join(mixed.select("doc_id", "node").distinct(), "doc_id"), similarity.percent)
-    entrants = mixed.join(contenders, "doc_id")
-    smallest = entrants.groupBy("arena").agg(F.min("size").alias("smallest"))
-    entrants = _mixed_arenas(attach(entrants, smallest, ["arena"]).where("smallest <= largest_partner"))
-
-    weights = entrants.groupBy("arena", "node").agg(F.sum("weight").alias("weight"))
-    layouts = weights.groupBy("arena").agg(
-        F.max(F.struct("weight", "node"))["node"].alias("heaviest"),
-        F.ceil(F.max("weight")).alias("inner"),
-        F.ceil(F.sum("weight") - F.max("weight")).alias("outer"),
-    )
-    is_inner, inner, outer = F.col("node") == F.col("heaviest"), F.col("inner"), F.col("outer")
-    blocked = attach(entrants, materialize(layouts), ["arena"]).select(
-        "arena",
-        "doc_id",
-        "node",
-        F.when(is_inner, outer + _block("inner")).otherwise(_block("outer")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)).alias("other"),
-    )
-    tiled = blocked.where("block <> other").withColumn("tile", F.sort_array(F.array("block", "other")))
-    return _links_within(tiled.join(sets, "doc_id"), ["arena", "tile"], similarity)
-
-
-def _mixed_arenas(rows: DataFrame) -> DataFrame:
-    """The rows of the arenas that hold more than one component."""
-    rows = materialize(rows)
-    mixed = rows.groupBy("arena").agg((F.min("node") < F.max("node")).alias("is_mixed")).where("is_mixed")
-    return materialize(keep_keys(rows, mixed, ["arena"]))
-
-
-def _contenders(sets: DataFrame, percent: int) -> DataFrame:
-    """The documents that have enough shingles in common with other components to be linked with one.
-
-    That count also bounds the size of a document's ``largest_partner``.
-    """
-    entries = sets.select("doc_id", "node", F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg((F.min("node") < F.max("node")).alias("is_common")).where("is_common")
-    common = keep_keys(entries, spread, ["shingle"]).groupBy("doc_id").agg(F.count("*").alias("common"))
-    sizes = sets.groupBy("doc_id").agg(F.min(F.size("shingles")).alias("size"), F.sum("weight").alias("weight"))
-    hopeful = sizes.join(common, "doc_id").where(f"100 * common >= {percent}L * size")
-    return materialize(hopeful.withColumn("largest_partner", F.expr(f"common * {100 + percent} DIV {percent} - size")))
-
-
-def _links_within(tiled: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
-    """Edges between the values of ``node`` that connect whatever is linked within each tile."""
-
-    def connect(table: pa.Table) -> pa.Table:
-        shingles, offsets = unnest(table["shingles"].combine_chunks())
-        nodes = table["node"].to_numpy()
-        ones, others = similarity.linked_pairs(shingles.to_numpy(), offsets)
-        return pa.table(list(star_edges(nodes[ones], nodes[others])), ["node", "linked"])
-
-    return tiled.select(*tile, "node", "shingles").groupBy(*tile).applyInArrow(connect, "node bigint, linked bigint")

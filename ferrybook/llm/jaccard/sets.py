@@ -41,8 +41,11 @@ class Similarity:
         kept[offsets[:-1][counts > 0]] = True
         return shingles[kept], offsets_of(kept)[offsets]
 
-    def linked_pairs(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the non-empty sets that are linked. Overlaps are products of the incidence matrix."""
+    def linked_pairs(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers of the non-empty sets that are linked, and their similarities.
+
+        All overlaps come from one product of the incidence matrix, taken a few thousand columns at a time.
+        """
         sizes, order = np.diff(offsets), np.argsort(shingles)
         is_first = run_starts(shingles[order])
         is_shared = ~(is_first & np.append(is_first[1:], True))
@@ -53,4 +56,6 @@ class Similarity:
             incidence = np.zeros((len(sizes), columns[end - 1] - columns[start] + 1), np.float32)
             incidence[rows[start:end], columns[start:end] - columns[start]] = 1
             overlaps += incidence @ incidence.T
-        return np.nonzero(np.triu(100 * overlaps >= self.percent * (sizes[:, None] + sizes - overlaps), 1))
+        unions = sizes[:, None] + sizes - overlaps
+        linked = np.nonzero(np.triu(100 * overlaps >= self.percent * unions, 1))
+        return *linked, overlaps[linked] / unions[linked]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ferrybook.llm.bpe.codec import build_codec
 from ferrybook.llm.decontamination import find_contamination
-from ferrybook.llm.jaccard.join import near_duplicate_groups
+from ferrybook.llm.jaccard.join import JaccardJoin
 from ferrybook.llm.jaccard.sets import Similarity
 from ferrybook.llm.language import fit_languages
 from ferrybook.llm.neighbours import nearest_neighbours
@@ -122,7 +122,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group, where documents link if they share 85% of their four-word shingles."""
-    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), Similarity(words=4, percent=85))
+    return JaccardJoin(read_table(spark, sf_dir, "documents"), Similarity(words=4, percent=85)).groups()
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

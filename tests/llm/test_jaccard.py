@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,11 +9,11 @@ from hypothesis import strategies as st
 
 from ferrybook.llm.arrays import bytes_of, offsets_of
 from ferrybook.llm.jaccard import candidates
-from ferrybook.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from ferrybook.llm.jaccard.join import JaccardJoin, drop_near_duplicates
 from ferrybook.llm.jaccard.partenum import signatures
 from ferrybook.llm.jaccard.sets import Similarity
 from ferrybook.llm.queries import jaccard_components, read_table
-from tests.llm.support import DOCS, brute_force_groups, by_id, edited, prose, session_with
+from tests.llm.support import DOCS, brute_force_groups, by_id, edited, prose, session_with, shingle_set
 from tests.support import bag, rows_of
 
 
@@ -60,20 +61,33 @@ def _tangled_corpus() -> dict[int, str | None]:
 
 @pytest.mark.parametrize(("width", "percent", "block"), [(4, 85, 500), (5, 80, 12), (2, 50, 12)])
 def test_groups_equal_those_from_comparing_all_pairs(spark, frame, monkeypatch, width, percent, block):
-    monkeypatch.setattr("ferrybook.llm.jaccard.join.DOCUMENTS_PER_BLOCK", block)
+    monkeypatch.setattr("ferrybook.llm.jaccard.tiles.DOCUMENTS_PER_BLOCK", block)
     docs = _tangled_corpus()
     with session_with(spark, {"spark.ferrybook.broadcastBytes": "0"} if percent == 80 else {}):
-        groups = near_duplicate_groups(frame(DOCS, *docs.items()).repartition(5), Similarity(width, percent))
+        groups = JaccardJoin(frame(DOCS, *docs.items()).repartition(5), Similarity(width, percent)).groups()
         assert by_id(groups) == brute_force_groups(docs, width, percent)
 
 
+def test_pairs_and_copies_hold_every_link(frame, monkeypatch):
+    monkeypatch.setattr("ferrybook.llm.jaccard.tiles.DOCUMENTS_PER_BLOCK", 25)
+    docs, first_with, copies = _tangled_corpus(), {}, []
+    for number, text in sorted(docs.items()):
+        if (shingles := shingle_set(text, 5)) and first_with.setdefault(shingles, number) != number:
+            copies.append((number, first_with[shingles]))
+    pairs = [(first_with[a], first_with[b], len(a & b) / len(a | b)) for a, b in combinations(first_with, 2)]
+
+    join = JaccardJoin(frame(DOCS, *docs.items()))
+    assert rows_of(join.copies()) == bag(*copies)
+    assert rows_of(join.pairs()) == bag(*[pair for pair in pairs if pair[2] >= 0.8])
+
+
 def test_a_large_group_is_connected_by_linear_work_even_if_its_pivot_is_an_outsider(frame, monkeypatch):
     generator = random.Random(8)
     base = prose(generator, 200)
     texts = [base + prose(generator, 52), *[[*base, f"x{number}"] for number in range(600)]]
-    monkeypatch.setattr("ferrybook.llm.jaccard.join.DOCUMENTS_PER_BLOCK", 30)
-    monkeypatch.setattr("ferrybook.llm.jaccard.join._remaining_links", lambda members, *_: members.limit(0))
-    groups = near_duplicate_groups(frame(DOCS, *enumerate(map(" ".join, texts))))
+    monkeypatch.setattr("ferrybook.llm.jaccard.tiles.DOCUMENTS_PER_BLOCK", 30)
+    monkeypatch.setattr("ferrybook.llm.jaccard.tiles._mixed_arenas", lambda rows: rows.limit(0))
+    groups = JaccardJoin(frame(DOCS, *enumerate(map(" ".join, texts)))).groups()
     assert rows_of(groups.groupBy("component_id").count()) == bag((0, 1), (1, 600))
 
 
@@ -81,7 +95,7 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(frame):
     words = [f"w{number}" for number in range(200_000)]
     other = [f"v{number}" for number in range(200_000)]
     texts = [words, words[:160_000], other, other[:159_999]]
-    groups = near_duplicate_groups(frame(DOCS, *enumerate(map(" ".join, texts))), Similarity(1, 80))
+    groups = JaccardJoin(frame(DOCS, *enumerate(map(" ".join, texts))), Similarity(1, 80)).groups()
     assert rows_of(groups) == bag((0, 200_000, 0), (1, 160_000, 0), (2, 200_000, 2), (3, 159_999, 3))
 
 
