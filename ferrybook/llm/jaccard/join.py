@@ -42,7 +42,7 @@ class JaccardJoin:
         self._originals = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         self._members = neighbourhoods(texts.dropna(subset="doc_id"), self._originals, similarity)
         self._sets = _sets_of(self._members, texts, similarity)
-        first_links = spanning_links(home_slices(self._members, self._sets), similarity)
+        first_links = spanning_links(home_slices(self._members, self._sets, similarity), similarity)
         self._first_components = materialize(connected_components(self.copies().union(first_links)))
 
     def copies(self) -> DataFrame:

@@ -5,6 +5,7 @@ the share of a block that a set takes. Tiles are rows of ``tile``, ``node`` and
 document or the component that a set stands for.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +25,24 @@ def block_weight(shingles: str) -> Column:
     return F.greatest(F.size(shingles) / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK))
 
 
-def home_slices(members: DataFrame, sets: DataFrame) -> DataFrame:
+def home_slices(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of linear total size, in which each document meets only the neighbourhood of its least pivot.
 
-    A large one is dealt into slices that each get the pivot. It is dealt twice, so that its slices overlap and
-    connect even if the pivot is linked with nothing.
+    A large one is dealt into slices twice, so that they overlap and connect. Each slice also gets the pivot and the
+    best-linked document, which ties together copies that resemble their original more than each other.
     """
     homes = members.where("pivot < doc_id").groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
     weighed = homes.join(sets.select("doc_id", "weight"), "doc_id")
     slices = materialize(weighed.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("slices")))
+    followers, leaders = attach(homes, slices, ["pivot"]), slices.withColumn("doc_id", F.col("pivot"))
+    if not slices.where("slices > 1").isEmpty():
+        leaders = leaders.unionByName(_best_linked(followers.where("slices > 1").join(sets, "doc_id"), similarity))
+
     again = F.when(F.col("slices") > 1, F.col("slices")).otherwise(0)
-    own_slices = F.array_distinct(F.array(_block("slices"), again + _block("slices", deal=1)))
-    all_slices = F.sequence(F.lit(0), again + F.col("slices") - 1)
-    followers = attach(homes, slices, ["pivot"]).select("doc_id", "pivot", F.explode(own_slices).alias("slice"))
-    tiled = followers.union(slices.select("pivot", "pivot", F.explode(all_slices))).join(sets, "doc_id")
-    return tiled.selectExpr("array(pivot, slice) AS tile", "doc_id AS node", "shingles")
+    own_slices = F.explode(F.array_distinct(F.array(_block("slices"), again + _block("slices", deal=1))))
+    all_slices = F.explode(F.sequence(F.lit(0), again + F.col("slices") - 1))
+    tiled = followers.withColumn("slice", own_slices).unionByName(leaders.withColumn("slice", all_slices))
+    return tiled.join(sets, "doc_id").selectExpr("array(pivot, slice) AS tile", "doc_id AS node", "shingles")
 
 
 def covering_tiles(entrants: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -98,6 +102,19 @@ def _links_in(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"one": tile["node"].take(ones), "other": tile["node"].take(others), "jaccard": jaccard})
 
 
+def _best_linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``pivot`` and its number of ``slices``, the ``doc_id`` that has the most links within its slice."""
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        shingles, offsets = unnest(tile["shingles"].combine_chunks())
+        links = np.bincount(np.concatenate(similarity.linked_pairs(shingles.to_numpy(), offsets)[:2]), minlength=1)
+        return tile.select(["pivot", "slices", "doc_id"]).take([links.argmax()]).append_column("links", [[links.max()]])
+
+    sliced = sets.withColumn("slice", _block("slices")).groupBy("pivot", "slice")
+    counted = sliced.applyInArrow(count_links, "pivot bigint, slices bigint, doc_id bigint, links bigint")
+    return counted.groupBy("pivot", "slices").agg(F.max(F.struct("links", "doc_id"))["doc_id"].alias("doc_id"))
+
+
 def _block(blocks: str, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), blocks)
 

@@ -81,10 +81,11 @@ def test_pairs_and_copies_hold_every_link(frame, monkeypatch):
     assert rows_of(join.pairs()) == bag(*[pair for pair in pairs if pair[2] >= 0.8])
 
 
-def test_a_large_group_is_connected_by_linear_work_even_if_its_pivot_is_an_outsider(frame, monkeypatch):
+@pytest.mark.parametrize("added", [1, 40], ids=["like each other", "only like their original"])
+def test_many_near_copies_are_connected_by_linear_work_even_if_their_pivot_is_an_outsider(frame, monkeypatch, added):
     generator = random.Random(8)
     base = prose(generator, 200)
-    texts = [base + prose(generator, 52), *[[*base, f"x{number}"] for number in range(600)]]
+    texts = [base + prose(generator, 52), *[base + prose(generator, added) for _ in range(599)], base]
     monkeypatch.setattr("ferrybook.llm.jaccard.tiles.DOCUMENTS_PER_BLOCK", 30)
     monkeypatch.setattr("ferrybook.llm.jaccard.tiles._mixed_arenas", lambda rows: rows.limit(0))
     groups = JaccardJoin(frame(DOCS, *enumerate(map(" ".join, texts)))).groups()
