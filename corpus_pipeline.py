@@ -5,7 +5,7 @@ which it takes its labelled examples or its benchmark. The filters return their
 An empty input gives an empty output.
 """
 
-import uuid
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from ferrybook.llm.decontamination import drop_contaminated
 from ferrybook.llm.jaccard.join import drop_near_duplicates
 from ferrybook.llm.jaccard.sets import Similarity
 from ferrybook.llm.queries import GOOD_FROM, TOXIC_FROM, quality_model, read_table, round_trip, toxicity_model
-from ferrybook.session import shared_folder
+from ferrybook.session import build_session, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to a new shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
-    folder = f"{shared_folder(spark)}/corpus_{uuid.uuid4().hex}"
+    folder = scratch_path(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder of the standard tables")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
