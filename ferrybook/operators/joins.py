@@ -33,6 +33,12 @@ def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, int]:
     return (F.broadcast(rows) if size <= tunable(rows.sparkSession, "broadcastBytes") else rows), count
 
 
+def seems_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which takes no job, is within the broadcast limit. Use it only to choose a plan."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= tunable(rows.sparkSession, "broadcastBytes")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup``, which has at most one row per key. Null keys match nothing."""
     aliases = {key: f"_lookup_{key}" for key in keys}

@@ -13,7 +13,7 @@ from ferrybook.functions.documents import field, item_count
 from ferrybook.functions.text import INTACT, TextProfile, clean_text
 from ferrybook.functions.times import Instant, in_range
 from ferrybook.operators.fields import map_columns, union_by_name
-from ferrybook.operators.joins import attach, broadcast_if_small, keep_keys
+from ferrybook.operators.joins import broadcast_if_small, keep_keys
 from ferrybook.session import concurrently
 from ferrybook.sinks.loads import append_new, upsert_batches
 from ferrybook.sinks.table import Table
@@ -53,7 +53,7 @@ class Entity:
         usable = records if self.required_list is None else records.where(self.fault().isNull())
         return usable.withColumns(self.values()).select("run_id", *self.columns)
 
-    def screen(self, pages: DataFrame, wanted: Column | None = None) -> Screened:
+    def screen(self, pages: DataFrame, wanted: DataFrame | None = None) -> Screened:
         return self.endpoint.screen(pages, lambda rows: rows.withColumns(self.values()), self.fault(), wanted=wanted)
 
     def cleaned(self, records: DataFrame, profile: TextProfile) -> DataFrame:
@@ -139,9 +139,8 @@ def sync_webinar_tables(
     parent, *children = ENTITIES.values()
     listed = parent.screen(pages)
     webinars = listed.records.where(in_range(F.col("starttime"), start, end))
-    taken = webinars.selectExpr("run_id", "webinarkey AS request_key", "true AS taken").distinct()
-    marked = attach(pages, broadcast_if_small(taken)[0], ["run_id", "request_key"])
-    screened = concurrently(spark, *[partial(child.screen, marked, F.col("taken")) for child in children])
+    taken, _ = broadcast_if_small(webinars.selectExpr("run_id", "webinarkey AS request_key").distinct())
+    screened = concurrently(spark, *[partial(child.screen, pages, taken) for child in children])
     sessions, registrants, attendees = (each.records for each in screened)
     batches = {
         "webinar": webinars,

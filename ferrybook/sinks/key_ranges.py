@@ -34,8 +34,8 @@ class KeyRanges:
         """Ranges that hold about equally many of the rows, and no more than ``rowsPerKeyRange`` each."""
         whole = cls(key, rows.schema[key].dataType)
         count = max(math.ceil(rows.count() / tunable(rows.sparkSession, "rowsPerKeyRange")), _LEAST_RANGES)
-        shares = F.expr(f"array({', '.join(f'{number / count}D' for number in range(1, count))})")
-        starts = rows.agg(F.percentile_approx(whole._position(), shares, 20 * count)).first()[0]
+        shares = ", ".join(f"{number / count}D" for number in range(1, count))
+        starts = rows.selectExpr(f"percentile_approx({whole._position()}, array({shares}), {20 * count})").first()[0]
         return cls(key, whole.key_type, starts or ())
 
     @property
@@ -45,14 +45,11 @@ class KeyRanges:
     def start(self) -> Column:
         """The start of the range that holds a row's key, found by binary search."""
         starts = sorted({_FIRST, *self.starts})
-        listed, position = F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), self._position()
-        steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
-
-        def advance(place: Column, step: Column) -> Column:
-            return F.when(F.get(listed, place + step) <= position, place + step).otherwise(place)
-
-        return F.get(listed, F.aggregate(steps, F.lit(0), advance))
-
-    def _position(self) -> Column:
-        key = F.col(self.key).cast(self.key_type)
-        return key.cast("bigint") if isinstance(self.key_type, IntegralType) else F.xxhash64(key)
+        listed = f"array({', '.join(f'{start}L' for start in starts)})"
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(starts).bit_length())))
+        advance = f"(_at, _step) -> IF(get({listed}, _at + _step) <= {self._position()}, _at + _step, _at)"
+        return F.expr(f"get({listed}, aggregate(array({steps}), 0, {advance}))")
+
+    def _position(self) -> str:
+        key = f"CAST(`{self.key}` AS {self.key_type.simpleString()})"
+        return key if isinstance(self.key_type, IntegralType) else f"xxhash64({key})"

@@ -107,9 +107,13 @@ class Table:
         """
         ranges = KeyRanges.of(rows, key)
         placed = rows.withColumn(ranges.column, ranges.start())
-        if self.create(placed.schema, [ranges.column]).partition_columns() != [ranges.column]:
+        if not self.exists():
+            self.create(placed.schema, [ranges.column])
+            _gathered(placed, [ranges.column]).write.insertInto(self.name)
+        elif self.partition_columns() == [ranges.column]:
+            self._replace_partitions(placed, [ranges.column], None)
+        else:
             raise ValueError(f"{self.name} exists and is not laid out by {key}")
-        self._replace_partitions(placed, [ranges.column], None)
         return self
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> "Table":
@@ -142,8 +146,9 @@ class Table:
             self.replace(rows, progress)
             return
         deleting = rows if deleting is None else deleting
-        stored, layout = self._stored(), self.partition_columns()
+        stored = self._stored()
         ranges = self._key_ranges(stored)
+        layout = [ranges.column] if ranges else self.partition_columns()
         rows = _placed(conform(rows, _visible(stored).schema, strict=True), ranges)
         if not layout:
             self._stage(exclude_keys(stored, deleting, on, match_null).union(rows))
@@ -210,7 +215,8 @@ class Table:
         if not column.endswith(RANGE_SUFFIX):
             return None
         key = stored.schema[column.removesuffix(RANGE_SUFFIX)]
-        return KeyRanges(key.name, key.dataType, [int(partition[column]) for partition in self.partitions()])
+        starts = [int(partition[column]) for partition in self._partition_folders(self.name).values()]
+        return KeyRanges(key.name, key.dataType, starts)
 
     def _replace_partitions(self, rows: DataFrame, layout: Sequence[str], progress: int | None) -> None:
         self._stage(_gathered(rows, layout))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ferrybook.functions.documents import BARE_LIST, JsonFormat, XmlFormat, items
 from ferrybook.functions.evaluation import computed_once
-from ferrybook.operators.joins import broadcast_if_small, exclude_keys, keep_keys
+from ferrybook.operators.joins import attach, broadcast_if_small, exclude_keys, keep_keys, seems_small
 from ferrybook.operators.latest import last_row_per_key
 from ferrybook.session import materialize
 
@@ -30,7 +30,12 @@ class Screened(NamedTuple):
 
 
 def each_page_once(pages: DataFrame) -> DataFrame:
-    """Drop copies of pages. They are found from the ids alone, so only the bodies of repeated pages are shuffled."""
+    """Drop copies of pages. They are found from the ids alone, so only the bodies of repeated pages are shuffled.
+
+    A few pages are simply all shuffled, which takes one job less and spreads their parsing over all cores.
+    """
+    if seems_small(pages):
+        return pages.dropDuplicates(["endpoint", "page_id"])
     repeated, count = broadcast_if_small(pages.groupBy("page_id").count().where("count > 1").drop("count"))
     if not count:
         return pages
@@ -89,14 +94,18 @@ class Endpoint:
         read: Callable[[DataFrame], DataFrame],
         record_fault: Column | None = None,
         with_text: bool = False,
-        wanted: Column | None = None,
+        wanted: DataFrame | None = None,
     ) -> Screened:
         """Split landed pages, each taken once, into records and rejects. All is parsed and stored once.
 
         ``read`` adds the wanted columns to rows like those of ``records``. ``record_fault`` gives the
-        reason to reject a single record, or null to keep it. Pages that are not ``wanted`` only give rejects.
+        reason to reject a single record, or null to keep it. ``wanted`` has distinct values of some page columns;
+        pages with other values only give rejects.
         """
-        parsed = self.documents(each_page_once(self.own(pages))).withColumn("_reason", self._page_fault())
+        pages = each_page_once(self.own(pages))
+        if wanted is not None:
+            pages = attach(pages, wanted.withColumn("_wanted", F.lit(True)), wanted.columns)
+        parsed = self.documents(pages).withColumn("_reason", self._page_fault())
         parsed = parsed.withColumn("_raw_text", F.expr("IF(_reason IS NULL, NULL, body)"))
         rows = self._unnest(parsed, items("document", self.records_path), with_text, outer=True)
         rows = rows.where("record_no IS NOT NULL OR _reason IS NOT NULL")
@@ -106,7 +115,7 @@ class Endpoint:
             rows = rows.withColumn("_reason", F.coalesce("_reason", record_fault))
             rows = rows.withColumn("_raw_text", F.when(is_rejected_record, text).otherwise(F.col("_raw_text")))
         if wanted is not None:
-            rows = rows.where(wanted | F.isnotnull("_reason"))
+            rows = rows.where("_wanted OR _reason IS NOT NULL").drop("_wanted")
         stored = materialize(read(rows).drop("record", "record_text"))
         rejects = stored.where("_reason IS NOT NULL").selectExpr(
             "page_id",

@@ -1,6 +1,7 @@
 """Jobs over landed pages, on the odd cases that the standard tables don't hold."""
 
 import json
+import re
 
 import pytest
 
@@ -18,7 +19,8 @@ from ferrybook.plans.surveys.tallies import crosstab
 from ferrybook.plans.webinars.refresh import refresh_hosts
 from ferrybook.plans.webinars.sync import ENTITIES, quarantine, sync_webinar_tables
 from ferrybook.sources.endpoints import HOST_WEBINARS
-from tests.support import bag, landed, response, rows_of, stopped_at, values_of
+from ferrybook.sources.pages import each_page_once
+from tests.support import bag, executed_plan, landed, response, rows_of, stopped_at, values_of
 
 NOON = "2024-06-01T12:00:00Z"
 
@@ -220,3 +222,12 @@ def test_described_objects_are_exported_with_exactly_their_described_fields(fram
 def test_the_audit_counts_no_records_for_unknown_endpoints(frame):
     pages = landed(frame, "api_pages", ("novel", [1, 2]), ("novel", None), ("novel", [], {"http_status": 500}))
     assert [row[3:] for row in audit_loads({"api_pages": pages.union(pages)}).collect()] == [(1, 3, 3, 1, 1, 0)]
+
+
+def test_only_the_bodies_of_repeated_pages_are_shuffled(spark):
+    session = spark.newSession()
+    pages = session.range(400).selectExpr("least(id, 395) AS page_id", "'e' AS endpoint", "string(id < 395) AS body")
+    session.conf.set("spark.ferrybook.broadcastBytes", "1000")
+    once = each_page_once(pages)
+    assert sorted(values_of(once, "page_id")) == list(range(396))
+    assert re.search("BroadcastHashJoin .*LeftAnti", executed_plan(once))
