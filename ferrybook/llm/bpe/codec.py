@@ -21,7 +21,7 @@ from ferrybook.llm.bpe.transducer import Transducer, compile_transducer
 from ferrybook.llm.bpe.vocabulary import SHORT_WORD_BYTES, Vocabulary
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.paths import new_file, qualified
-from ferrybook.session import scratch_path
+from ferrybook.session import materialize, scratch_path
 
 # How many batches of word counts a task adds up before it hands them to Spark.
 _BATCHES_PER_COUNT = 16
@@ -102,8 +102,7 @@ def build_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 150_0
     spark = docs.sparkSession
     vocabulary = Vocabulary.read(tokenizer_file)
     shared = broadcast_model(spark, vocabulary)
-    counts = _word_counts(docs, list(vocabulary.special_ids)).where("occurrences > 1")
-    words = counts.orderBy(F.desc("occurrences"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
+    words = _most_frequent(_word_counts(docs, list(vocabulary.special_ids)), lexicon_words)
     entries = zip(words.to_pylist(), lists(*vocabulary.merge(words)).to_pylist())
 
     lexicon = qualified(spark, scratch_path(spark, "lexicon"))
@@ -113,6 +112,17 @@ def build_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 150_0
     return Codec(shared, posixpath.basename(lexicon))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Array:
+    """A histogram first shows how frequent these words are, or every partition would send in its own top list."""
+    repeated = materialize(counts.where("occurrences > 1").withColumn("level", F.floor(4 * F.log2("occurrences"))))
+    least_level = words = 0
+    for least_level, count in sorted(repeated.groupBy("level").count().collect(), reverse=True):
+        if (words := words + count) >= limit:
+            break
+    frequent = repeated.where(F.col("level") >= least_level).orderBy(F.desc("occurrences"), "word")
+    return frequent.limit(limit).toArrow()["word"].combine_chunks()
+
+
 def _word_counts(docs: DataFrame, special_tokens: list[bytes]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(special_tokens)
