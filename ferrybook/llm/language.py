@@ -52,7 +52,7 @@ def fit_languages(docs: DataFrame, dictionary_bytes: int = 2**16, max_languages:
 
     ``dictionary_bytes`` times ``max_languages`` bounds what is collected and broadcast; more languages are an error.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = docs.dropna(subset="lang")
     counts = known.groupBy("lang").count().take(max_languages + 1)
     if len(counts) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
@@ -62,9 +62,8 @@ def fit_languages(docs: DataFrame, dictionary_bytes: int = 2**16, max_languages:
     drawn = known.select("lang", "text", draw("doc_id").alias("draw")).join(sizes, "lang")
     length = (_EXCERPT_CHARACTERS * F.greatest(wanted / F.col("documents"), F.lit(1))).cast("int")
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
-    excerpts = drawn.where(F.col("draw") * F.col("documents") < 2 * wanted).select(
-        "lang", "draw", readable(F.substring("text", start, length)).alias("excerpt")
-    )
+    usable = drawn.where((F.col("draw") * F.col("documents") < 2 * wanted) & F.col("text").rlike(r"\p{L}"))
+    excerpts = usable.select("lang", "draw", readable(F.substring("text", start, length)).alias("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     chosen = excerpts.distinct().select("lang", place.alias("place"), "excerpt").where(F.col("place") <= wanted)
 
