@@ -32,14 +32,14 @@ _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The broadcast dictionaries, by language."""
+    """The broadcast dictionaries, by language, the commonest first."""
 
     dictionaries: Callable[[], Mapping[str, bytes]]
 
     def identify(self, text: Column | str, min_margin: float = 0.02) -> Column:
         """A struct that judges the whole text.
 
-        ``closest`` compresses it best; a tie goes to the first name. ``margin`` is the share of bytes that this
+        ``closest`` compresses it best; a tie goes to the commonest. ``margin`` is the share of bytes that this
         saves against the runner-up, or 1 if only one language is known. ``language`` is ``closest``, or ``und``
         if the margin is below ``min_margin``. ``score`` is the winner's share when each surplus byte halves a
         language's odds. Null, a text without letters and a model without languages give ``und`` twice and zeros.
@@ -70,7 +70,8 @@ def fit_languages(docs: DataFrame, dictionary_bytes: int = 2**16, max_languages:
     content = defaultdict(list)
     for language, _, excerpt in sorted(chosen.collect()):
         content[language].append(_letters(excerpt))
-    dictionaries = {name: b" ".join(dict.fromkeys(parts))[:dictionary_bytes] for name, parts in content.items()}
+    names = [name for name, _ in sorted(counts, key=lambda row: (-row["count"], row.lang)) if name in content]
+    dictionaries = {name: b" ".join(dict.fromkeys(content[name]))[:dictionary_bytes] for name in names}
     return LanguageModel(broadcast_model(docs.sparkSession, dictionaries))
 
 
@@ -86,7 +87,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _judge(dictionaries: Mapping[str, bytes], min_margin: float) -> BatchFunction:
-    names = np.array([*sorted(dictionaries), UNDETERMINED], object)
+    names = np.array([*dictionaries, UNDETERMINED], object)
     compressors = [_compressor(dictionaries[name]) for name in names[:-1]]
 
     def size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:

@@ -21,7 +21,7 @@ def _identify(frame, model, *texts):
 
 @pytest.fixture(scope="module")
 def model(frame):
-    rows = [(n, _text(n, language, 80), language) for n, language in enumerate([*SYLLABLES] * 40 + ["aa"] * 2000)]
+    rows = [(n, _text(n, language, 80), language) for n, language in enumerate([*SYLLABLES] * 40 + ["bb"] * 2000)]
     return fit_languages(frame(KNOWN, *rows, rows[0], (None, None, "aa"), (-1, "123", "dd"), (-2, "ba ko", None)))
 
 
@@ -38,7 +38,7 @@ def test_a_long_text_is_judged_by_all_of_it(frame, model):
 def test_texts_without_letters_are_undetermined_and_foreign_ones_are_rejected(frame, model):
     *letterless, foreign = _identify(frame, model, None, "", "12 ?! 😀", "これは別の言語で書かれた文です")
     assert letterless == [("und", "und", 0, 0)] * 3
-    assert foreign == ("und", "aa", 0, pytest.approx(1 / 3))
+    assert foreign == ("und", "bb", 0, pytest.approx(1 / 3))
 
 
 def test_models_of_no_language_one_language_or_too_many(frame):
