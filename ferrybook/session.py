@@ -37,6 +37,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed pages and payloads take few bytes but much work, so even small shuffles are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs of many stored steps would otherwise keep the shuffle files of all steps until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows can hold whole pages or documents, so batches for Python are bounded by their size as well.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # JSON that repeats a key is still well-formed; the last value counts.
