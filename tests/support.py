@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -91,11 +92,14 @@ def executed_plan(frame: DataFrame) -> str:
 
 
 def plans_labelled(spark: SparkSession, description: str) -> list[str]:
-    """The plans of all recent actions, writes and checkpoints that ran under a job description."""
-    store = spark._jsparkSession.sharedState().statusStore()
-    recent = store.executionsList(max(store.executionsCount() - 400, 0), 500)
-    executions = (recent.apply(place) for place in range(recent.size()))
-    return [each.physicalPlanDescription() for each in executions if each.description() == description]
+    """The plans of the recent actions, writes and checkpoints under a job description, once Spark has noted any."""
+    store, deadline = spark._jsparkSession.sharedState().statusStore(), time.monotonic() + 30
+    while True:
+        recent = store.executionsList(max(store.executionsCount() - 400, 0), 500)
+        executions = (recent.apply(place) for place in range(recent.size()))
+        plans = [each.physicalPlanDescription() for each in executions if each.description() == description]
+        if plans or time.monotonic() > deadline:
+            return plans
 
 
 class Recorded:
