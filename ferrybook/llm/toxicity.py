@@ -1,6 +1,6 @@
 """A toxicity classifier that is kept from judging a text by the groups that it mentions.
 
-It is a sparse logistic regression on the words and word stems that a text contains. Training swaps the identity
+It is a sparse logistic regression on how often a text has each word and word stem. Training swaps the identity
 terms in labelled sentences and penalises any change of the logit; see Garg et al., "Counterfactual Fairness in
 Text Classification through Robustness" (2019). Weights are never negative, so padding cannot hide an insult.
 """
@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferrybook.llm.arrays import distinct, lists, offsets_of, owners_of, unnest
+from ferrybook.llm.arrays import lists, offsets_of, owners_of, unnest
 from ferrybook.llm.batches import batched, bounded_slices, readable
 from ferrybook.llm.samples import labelled_sample
-from ferrybook.llm.words import Words, plain_words, spaced_words
+from ferrybook.llm.words import Words, plain_words
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.session import configure, materialize
 
@@ -36,18 +36,22 @@ IDENTITY_GROUPS = (
     ("autistic", "blind", "deaf", "disabled"),
 )
 
-_STEM_LENGTHS = (4, 6)
+# A stem is what remains of a word without an ending.
+_LONGEST_ENDING = 4
+_SHORTEST_STEM = 3
+# Repeats tell abuse from a stray word. Further ones would only measure the length of the text.
+_COUNTED_REPEATS = 3
 _SENTENCE_END = r"[.!?\n]+"
 # The log-likelihood ratio from which a term is offered to the regression.
 _LEAST_EVIDENCE = 3.0
-_RIDGE = 1e-3
+_LEAST_CURVATURE = 1e-3
 _LONGEST_STEP = 1.5
 _SWEEPS = 50
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is the intercept plus the weight of each term that it contains."""
+    """The logit of a text is the intercept plus the weight of each of its terms, up to three times each."""
 
     terms: Sequence[str]
     weights: np.ndarray
@@ -58,8 +62,8 @@ class ToxicityModel:
         return batched(lambda: self._scores, "double")(readable(text))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        places, offsets = _present(_terms(texts), self.terms)
-        return pa.array(_sigmoid(self.intercept + np.bincount(owners_of(offsets), self.weights[places], len(texts))))
+        found = _terms(texts, among=self.terms)
+        return pa.array(_sigmoid(self.intercept + np.bincount(found.owners, self.weights[found.ids], len(texts))))
 
 
 def fit_toxicity(
@@ -67,7 +71,7 @@ def fit_toxicity(
     labels: DataFrame,
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
     fairness: float = 1.0,
-    sparsity: float = 0.3,
+    sparsity: float = 3.0,
     max_examples: int = 60_000,
     max_terms: int = 2_000,
 ) -> ToxicityModel:
@@ -76,64 +80,70 @@ def fit_toxicity(
     A sample of at most ``max_examples`` labelled documents is used. Executors count its terms and form its
     counterfactuals; only the occurrences of the ``max_terms`` most telling terms are collected. ``fairness``
     weighs the squared change of the logit per identity mention, and ``sparsity`` the sum of the weights.
-    Without examples, every text scores 0.25.
+    The less evidence there is for a term, the more its weight is shrunk, so a stem that many insults share is
+    preferred to a rare word that happened to stand beside them. Without examples, every text scores 0.25.
     """
     configure(docs.sparkSession)
     examples = materialize(labelled_sample(docs, labels, max_examples))
     swaps = _counterfactuals(examples, identity_groups) if fairness and identity_groups else []
-    terms = _telling_terms(examples, max_terms)
-    terms += sorted({term for swap in swaps for term in swap.lost + swap.gained}.difference(terms))
-
-    places = batched(lambda: lambda texts: lists(*_present(_terms(texts), terms)), "array<int>")
-    rows = examples.select("doc_id", "label", places("text").alias("places")).toArrow().sort_by("doc_id")
-    penalty = _swap_penalty(swaps, terms, fairness)
-    weights, intercept = _regress(rows["places"].combine_chunks(), rows["label"].to_numpy(), penalty, sparsity)
+    telling = _telling_terms(examples, max_terms)
+    terms = [*telling, *sorted({term for swap in swaps for term in swap.lost + swap.gained}.difference(telling))]
+
+    def places(texts: pa.Array) -> pa.Array:
+        found = _terms(texts, among=terms)
+        return lists(found.ids, found.offsets)
+
+    placed = examples.select("doc_id", "label", batched(lambda: places, "array<int>")("text").alias("places"))
+    rows = placed.toArrow().sort_by("doc_id")
+    doubt = 1 / np.array([telling.get(term, _LEAST_EVIDENCE) for term in terms])
+    penalty = _swap_penalty(swaps, terms, fairness) + np.diag(doubt)
+    weights, intercept = _regress(rows["places"].combine_chunks(), rows["label"].to_numpy(), penalty, sparsity * doubt)
     used = np.flatnonzero(weights)
     return ToxicityModel([terms[place] for place in used], weights[used], intercept)
 
 
-def _terms(texts: pa.Array) -> Words:
-    """The words of each text, each followed by its stems, which end in a hyphen."""
+def _terms(texts: pa.Array, among: Sequence[str] | None = None, repeats: int = _COUNTED_REPEATS) -> Words:
+    """The words and stems of each text, each at most ``repeats`` times. ``among`` fixes the vocabulary."""
     words = plain_words(texts)
-    vocabulary, lengths = words.vocabulary.cast(pa.string()), pc.utf8_length(words.vocabulary)
-    stems = []
-    for length in _STEM_LENGTHS:
-        stem = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "-", "")
-        stems.append(pc.if_else(pc.greater_equal(lengths, length), stem, ""))
-    return words.expand(spaced_words(pc.binary_join_element_wise(vocabulary, *stems, " ")))
+    forms = _forms(words.vocabulary.cast(pa.string()))
+    vocabulary = forms.unique().drop_null() if among is None else pa.array(among, pa.string())
+    places = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(1 + _LONGEST_ENDING, -1).T
+    found = words.expand(Words(vocabulary, places[places >= 0], offsets_of((places >= 0).sum(axis=1))))
+    pairs = np.sort(found.owners << 32 | found.ids)
+    pairs = np.delete(pairs, np.flatnonzero(pairs[:-repeats] == pairs[repeats:]))
+    return Words(vocabulary, pairs.astype(np.int32), offsets_of(np.bincount(pairs >> 32, minlength=len(texts))))
 
 
-def _present(terms: Words, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``wanted`` of the terms that each text has, and the offsets of these lists."""
-    place_of = pc.index_in(terms.vocabulary, pa.array(wanted, pa.string())).fill_null(-1).to_numpy()
-    places = place_of[terms.ids]
-    found = np.flatnonzero(places >= 0)
-    owners = np.searchsorted(terms.offsets, found, "right") - 1
-    pairs = distinct(owners << 32 | places[found])
-    return pairs.astype(np.int32), offsets_of(np.bincount(pairs >> 32, minlength=len(terms.lengths)))
+def _forms(words: pa.Array) -> pa.Array:
+    """All words, and then their stems for each length of the ending. A stem ends in a hyphen; too short, it is null."""
+    forms, lengths = [words], pc.utf8_length(words)
+    for ending in range(1, _LONGEST_ENDING + 1):
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, -ending), "-", "")
+        forms.append(pc.if_else(pc.greater_equal(lengths, _SHORTEST_STEM + ending), stems, None))
+    return pa.concat_arrays(forms)
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms that are most surely more common in toxic documents, by their log-likelihood ratio."""
+def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The terms that are most surely more common in toxic documents, with their log-likelihood ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in bounded_slices(whole["text"])):
-            terms = _terms(batch["text"])
-            pairs = distinct(terms.owners << 32 | terms.ids)
-            ids, is_toxic = pairs.astype(np.int32), batch["label"].to_numpy()[pairs >> 32] == 1
-            counts = [np.bincount(ids[side], minlength=len(terms.vocabulary)) for side in (is_toxic, ~is_toxic)]
+            terms = _terms(batch["text"], repeats=1)
+            is_toxic = batch["label"].to_numpy()[terms.owners] == 1
+            counts = [np.bincount(terms.ids[side], minlength=len(terms.vocabulary)) for side in (is_toxic, ~is_toxic)]
             yield pa.record_batch([terms.vocabulary, *counts], ["term", "toxic", "clean"])
 
     base_rate = examples.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
-        return []
+        return {}
     partial = examples.mapInArrow(count, "term string, toxic bigint, clean bigint")
     counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = toxic / (toxic + clean)
     evidence = toxic * F.ln(rate / base_rate) + F.zeroifnull(clean * F.ln((1 - rate) / (1 - base_rate)))
     telling = counts.where((toxic >= 2) & (rate > base_rate) & (evidence > _LEAST_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), F.desc("term")).take(limit)]
+    ranked = telling.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), F.desc("term"))
+    return dict(ranked.take(limit))
 
 
 def _counterfactuals(examples: DataFrame, groups: Sequence[Sequence[str]]) -> list[Row]:
@@ -155,8 +165,9 @@ def _counterfactuals(examples: DataFrame, groups: Sequence[Sequence[str]]) -> li
         changes = Counter()
         for pairs in chunks((pair for batch in batches for pair in sentence_pairs(batch["text"])), 200):
             originals, swapped, weights = zip(*pairs)
-            for before, after, weight in zip(_term_sets(originals), _term_sets(swapped), weights):
-                changes[tuple(sorted(before - after)), tuple(sorted(after - before))] += weight
+            for before, after, weight in zip(_term_counts(originals), _term_counts(swapped), weights):
+                lost, gained = (tuple(sorted(side.elements())) for side in (before - after, after - before))
+                changes[lost, gained] += weight
         sides = [pa.array([change[side] for change in changes], pa.list_(pa.string())) for side in (0, 1)]
         yield pa.record_batch([*sides, pa.array(changes.values(), pa.float64())], ["lost", "gained", "weight"])
 
@@ -164,9 +175,9 @@ def _counterfactuals(examples: DataFrame, groups: Sequence[Sequence[str]]) -> li
     return sorted(partial.groupBy("lost", "gained").agg(F.round(F.sum("weight"), 6).alias("weight")).collect())
 
 
-def _term_sets(sentences: Sequence[str]) -> list[set[str]]:
+def _term_counts(sentences: Sequence[str]) -> list[Counter[str]]:
     terms = _terms(pa.array(sentences))
-    return [set(each) for each in lists(terms.vocabulary.take(terms.ids), terms.offsets).to_pylist()]
+    return [Counter(each) for each in lists(terms.vocabulary.take(terms.ids), terms.offsets).to_pylist()]
 
 
 def _swap_penalty(swaps: Sequence[Row], terms: Sequence[str], fairness: float) -> np.ndarray:
@@ -176,36 +187,37 @@ def _swap_penalty(swaps: Sequence[Row], terms: Sequence[str], fairness: float) -
     for swap in swaps:
         places = [place_of[term] for term in swap.lost + swap.gained]
         signs = np.array([-1] * len(swap.lost) + [1] * len(swap.gained))
-        hessian[np.ix_(places, places)] += 2 * fairness * swap.weight * np.outer(signs, signs)
+        np.add.at(hessian, np.ix_(places, places), 2 * fairness * swap.weight * np.outer(signs, signs))
     return hessian
 
 
-def _regress(places: pa.Array, labels: np.ndarray, penalty: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
-    """Minimise the log loss plus the penalties by bounded Newton steps, one weight at a time."""
+def _regress(places: pa.Array, labels: np.ndarray, penalty: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise the log loss, the quadratic ``penalty`` and the linear ``costs`` by bounded steps along each weight."""
     flat, offsets = unnest(places)
     columns = flat.to_numpy()
     ends = np.cumsum(np.bincount(columns, minlength=len(penalty)))
-    examples_of = np.split(owners_of(offsets)[np.argsort(columns, kind="stable")], ends[:-1])
+    by_term = np.split(owners_of(offsets)[np.argsort(columns, kind="stable")], ends[:-1])
+    occurrences = [np.unique(rows, return_counts=True) for rows in by_term]
 
     weights, evidence = np.zeros(len(penalty)), np.zeros(len(labels))
     # Two imagined examples that are a quarter toxic keep the intercept finite.
     intercept = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.5))
     for sweep in range(_SWEEPS):
         for term in range(len(weights)) if sweep % 10 < 2 else np.flatnonzero(weights):
-            rows = examples_of[term]
+            rows, counts = occurrences[term]
             scores = _sigmoid(intercept + evidence[rows])
-            slope = (scores - labels[rows]).sum() + penalty[term] @ weights + _RIDGE * weights[term] + sparsity
-            curvature = scores @ (1 - scores) + penalty[term, term] + _RIDGE
+            slope = (scores - labels[rows]) @ counts + penalty[term] @ weights + costs[term]
+            curvature = (scores * (1 - scores)) @ counts**2 + penalty[term, term]
             step = max(_newton_step(slope, curvature), -weights[term])
             weights[term] += step
-            evidence[rows] += step
+            evidence[rows] += step * counts
         scores = _sigmoid(intercept + np.append(evidence, [0, 0]))
-        intercept += _newton_step(scores.sum() - labels.sum() - 0.5, scores @ (1 - scores) + _RIDGE)
+        intercept += _newton_step(scores.sum() - labels.sum() - 0.5, scores @ (1 - scores))
     return weights, float(intercept)
 
 
 def _newton_step(slope: float, curvature: float) -> float:
-    return min(max(-slope / curvature, -_LONGEST_STEP), _LONGEST_STEP)
+    return min(max(-slope / max(curvature, _LEAST_CURVATURE), -_LONGEST_STEP), _LONGEST_STEP)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -37,6 +37,18 @@ def test_padding_neither_hides_an_insult_nor_makes_one(frame, biased):
     assert scores[0] == scores[1] > 0.5 > scores[2] == scores[3] == scores[4]
 
 
+def test_an_unseen_ending_counts_and_repeats_count_up_to_three(frame):
+    generator = random.Random(5)
+    endings = [first + second for first in "aeiou" for second in "lmnrst"]
+    toxic = [f"{' '.join(prose(generator, 8))} grux{one} grux{other}" for one, other in zip(endings, endings[::-1])]
+    clean = [" ".join(prose(generator, 10)) for _ in range(150)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    model = fit_toxicity(frame(DOCS, *enumerate(toxic + clean)), frame(LABELS, *labels))
+    unrelated, *repeated = _scores(frame, model, "gruxembourgers " * 2, *["gruxy " * count for count in (1, 2, 3, 99)])
+    assert unrelated < repeated[0] < repeated[1] < repeated[2] == repeated[3]
+    assert unrelated < 0.1 and repeated[1] > 0.9
+
+
 def test_training_on_nothing_or_on_one_class(frame):
     assert _scores(frame, fit_toxicity(frame(DOCS), frame(LABELS)), "text") == [pytest.approx(0.25)]
     model = fit_toxicity(frame(DOCS, (1, "a deaf cat")), frame(LABELS, (1, 0)))
@@ -48,4 +60,4 @@ def test_held_out_precision_and_recall_on_the_standard_documents(spark, data_roo
     scores, labels = by_id(toxicity_scores(spark, folder)), read_table(spark, folder, "labels").collect()
     pairs = [(row.toxic, scores[row.doc_id].predicted) for row in labels if scores[row.doc_id].held_out]
     caught, missed, false_alarms = pairs.count((1, 1)), pairs.count((1, 0)), pairs.count((0, 1))
-    assert caught >= 0.8 * (caught + missed) and caught >= 0.95 * (caught + false_alarms)
+    assert caught >= 0.9 * (caught + missed) and caught >= 0.95 * (caught + false_alarms)
