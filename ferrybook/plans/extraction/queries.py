@@ -91,7 +91,7 @@ def fetch_and_sync_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A prospect table after one call fetched and loaded the runs begun before October 2024, and a second the rest."""
     pages = endpoints.PROSPECTS.own(Dataset(spark, sf_dir)["api_pages"])
     fetch, _ = _replay(pages, [endpoints.PROSPECTS], OFFSET_PARAMETERS)
-    target = Warehouse.scratch(spark).table("prospects").create(f"{prospects.COLUMNS}, call_no int")
+    target = Warehouse.scratch(spark).table("prospects").create_keyed(f"{prospects.COLUMNS}, call_no int", "id")
     last_early = pages.where(F.col("fetched_at") < time_literal("2024-10-01")).agg(F.max("run_id")).first()[0]
     runs = pages.select("run_id")
     for offered in (runs.where(F.col("run_id") <= F.lit(last_early)), runs):

@@ -22,7 +22,8 @@ COLUMNS = """
 
 def sync_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A prospect table after all landed runs were flattened and upserted."""
-    pages, target = Dataset(spark, sf_dir)["api_pages"], Warehouse.scratch(spark).table("prospects").create(COLUMNS)
+    pages = Dataset(spark, sf_dir)["api_pages"]
+    target = Warehouse.scratch(spark).table("prospects").create_keyed(COLUMNS, "id")
     return sync_resource_table(pages, "prospects", target, "id", FIELDS, text.STRICT_300, LINKS)
 
 

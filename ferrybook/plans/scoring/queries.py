@@ -35,7 +35,7 @@ def score_and_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts' unpaid shares after scoring the invoices before October 2024 and then the later ones."""
     Dataset(spark, sf_dir).expose("invoices")
     warehouse, schema = Warehouse.scratch(spark), rules.UNPAID_SHARE_RESULTS
-    scores = warehouse.table("account_scores").create(schema)
+    scores = warehouse.table("account_scores").create_keyed(schema, "account_id")
     for run_no, (from_day, before_day) in enumerate(pairwise([None, date(2024, 10, 1), None]), start=1):
         period = {"run_no": run_no, "from_day": from_day, "before_day": before_day}
         query, destination = StoredQuery(STORED / "unpaid_invoices.sql", period), warehouse.path(f"run_{run_no}")

@@ -9,6 +9,7 @@ from ferrybook.functions.documents import field, part
 from ferrybook.functions.parsing import parse_as
 from ferrybook.functions.times import parse_wall_time
 from ferrybook.operators.filters import FieldFilter
+from ferrybook.operators.joins import seems_small
 from ferrybook.session import materialize
 from ferrybook.sinks.table import Table
 from ferrybook.sources.endpoints import RESPONSES
@@ -83,7 +84,7 @@ def sync_answers(
     responses = current_responses(pages if surveys is None else pages.where(F.col("survey_id").isin(*surveys)))
     if response_filter is not None:
         responses = response_filter.apply(responses)
-    if target.exists():
+    if target.exists() or not seems_small(responses):
         responses = materialize(responses)
     target.merge(answer_rows(responses), RESPONSE_KEY, deleting=responses)
     return target.read()

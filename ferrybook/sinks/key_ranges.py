@@ -2,16 +2,19 @@
 
 The partition column is ``<key>__from`` and holds the start of the range. So the catalog's list of partitions is
 also the list of ranges, and nothing else has to be stored. Keys that are not integers are ranged by their hash.
+A range that outgrows ``rowsPerKeyRange`` is split by the merge that rewrites it.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
+from ferrybook.operators.joins import seems_small
 from ferrybook.session import tunable
 
 RANGE_SUFFIX = "__from"
@@ -19,6 +22,7 @@ RANGE_SUFFIX = "__from"
 # The start of the first range, which also holds the null keys.
 _FIRST = -(2**63)
 _LEAST_RANGES = 4
+_PLAIN_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,37 @@ class KeyRanges:
         """Ranges that hold about equally many of the rows, and no more than ``rowsPerKeyRange`` each."""
         whole = cls(key, rows.schema[key].dataType)
         count = max(math.ceil(rows.count() / tunable(rows.sparkSession, "rowsPerKeyRange")), _LEAST_RANGES)
-        shares = ", ".join(f"{number / count}D" for number in range(1, count))
-        starts = rows.selectExpr(f"percentile_approx({whole._position()}, array({shares}), {20 * count})").first()[0]
-        return cls(key, whole.key_type, starts or ())
+        return whole.split_at(whole._quantiles(rows, count))
+
+    @classmethod
+    def for_new_table(cls, schema: StructType, keys: Sequence[str]) -> "KeyRanges | None":
+        """A single range of the first key that is a plainly named integer or text column, if there is one."""
+        for key in filter(_PLAIN_NAME.fullmatch, keys):
+            key_type = schema[key].dataType if key in schema.names else None
+            if isinstance(key_type, IntegralType) or key_type == StringType():
+                return cls(key, key_type)
+        return None
 
     @property
     def column(self) -> str:
         return self.key + RANGE_SUFFIX
 
+    def cuts_for(self, rows: DataFrame) -> list[int]:
+        """Where to split the ranges that hold too many of the rows, so that the parts are half full at most.
+
+        The rows of one key stay together. Rows that are evidently few are not even counted.
+        """
+        if seems_small(rows):
+            return []
+        limit = tunable(rows.sparkSession, "rowsPerKeyRange")
+        outgrown = dict(rows.groupBy(self.start()).count().where(F.col("count") > limit).collect())
+        if not outgrown:
+            return []
+        return self._quantiles(rows.where(self.start().isin(*outgrown)), math.ceil(2 * sum(outgrown.values()) / limit))
+
+    def split_at(self, cuts: Sequence[int]) -> "KeyRanges":
+        return KeyRanges(self.key, self.key_type, [*self.starts, *cuts])
+
     def start(self) -> Column:
         """The start of the range that holds a row's key, found by binary search."""
         starts = sorted({_FIRST, *self.starts})
@@ -50,6 +77,10 @@ class KeyRanges:
         advance = f"(_at, _step) -> IF(get({listed}, _at + _step) <= {self._position()}, _at + _step, _at)"
         return F.expr(f"get({listed}, aggregate(array({steps}), 0, {advance}))")
 
+    def _quantiles(self, rows: DataFrame, parts: int) -> list[int]:
+        shares = ", ".join(f"{number / parts}D" for number in range(1, parts))
+        return rows.selectExpr(f"percentile_approx({self._position()}, array({shares}), {20 * parts})").first()[0] or []
+
     def _position(self) -> str:
         key = f"CAST(`{self.key}` AS {self.key_type.simpleString()})"
         return key if isinstance(self.key_type, IntegralType) else f"xxhash64({key})"

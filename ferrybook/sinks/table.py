@@ -99,11 +99,15 @@ class Table:
             self.spark.sql(f"CREATE TABLE {self.name} {_definition(schema)} {layout}")
         return self
 
+    def create_keyed(self, columns: str, key: str) -> "Table":
+        """Create the table, empty and laid out by its merge key, unless it exists."""
+        return self.create(f"{columns}, {key}{RANGE_SUFFIX} bigint", [key + RANGE_SUFFIX])
+
     def lay_out(self, rows: DataFrame, key: str) -> "Table":
         """Make ``rows`` the whole content, partitioned into even ranges of the merge key.
 
         A merge on that key then reads and rewrites only the ranges of its batch. The table must be new or already be
-        laid out by the key; laying it out again with its own rows evens out ranges that have grown.
+        laid out by the key; laying it out again with its own rows evens out its ranges.
         """
         ranges = KeyRanges.of(rows, key)
         placed = rows.withColumn(ranges.column, ranges.start())
@@ -140,10 +144,12 @@ class Table:
         ``deleting`` must hold at least the keys of ``rows``.
 
         Of a partitioned table, only the partitions that lose or gain a row are rewritten. If it is laid out
-        by one of the keys, no others are read either. Both frames may be read more than once.
+        by one of the keys, no others are read either, and ranges that have grown too large are split. A new
+        table is laid out by its first integer or text key. Both frames may be read more than once.
         """
+        key_columns = [key for key in on if isinstance(key, str)]
         if not self.exists():
-            self.replace(rows, progress)
+            self._create_from(rows, progress, KeyRanges.for_new_table(rows.schema, key_columns))
             return
         deleting = rows if deleting is None else deleting
         stored = self._stored()
@@ -154,15 +160,20 @@ class Table:
             self._stage(exclude_keys(stored, deleting, on, match_null).union(rows))
             self._publish(progress, emptied=[])
             return
-        if ranges and ranges.key in [key for key in on if isinstance(key, str)]:
+        if ranges and ranges.key in key_columns:
             starts = _distinct_values(deleting, ranges.start())
-            touched, is_touched = {(str(start),) for start in starts}, F.col(ranges.column).isin(starts)
+            is_touched = F.col(ranges.column).isin(starts)
+            kept = exclude_keys(stored.where(is_touched), deleting, on, match_null)
+            if cuts := ranges.cuts_for(kept.union(rows).where(is_touched)):
+                kept, rows = (_placed(each, ranges.split_at(cuts)) for each in (kept, rows))
+            touched = {(str(start),) for start in starts.union(cuts)}
         else:
             label = F.struct(*[empty_to_null(F.col(name).cast("string")).alias(name) for name in layout])
             changed = keep_keys(stored, deleting, on, match_null).union(rows)
             labels = dict(_distinct_values(changed, F.struct(F.to_json(label), label)))
-            touched, is_touched = set(map(tuple, labels.values())), F.to_json(label).isin(list(labels))
-        self._stage(exclude_keys(stored.where(is_touched), deleting, on, match_null).union(_gathered(rows, layout)))
+            kept = exclude_keys(stored.where(F.to_json(label).isin(list(labels))), deleting, on, match_null)
+            touched = set(map(tuple, labels.values()))
+        self._stage(kept.union(_gathered(rows, layout)))
         staged = {tuple(partition.values()) for partition in self._partition_folders(self._staging).values()}
         if staged - touched:
             raise ValueError(f"Rows for {self.name} have keys that are not among those to delete")
@@ -223,17 +234,32 @@ class Table:
         stored, staged = self._partition_folders(self.name), self._partition_folders(self._staging)
         self._publish(progress, emptied=[stored[folder] for folder in stored.keys() - staged.keys()])
 
-    def _create_from(self, rows: DataFrame, progress: int | None) -> None:
-        """Write the first content, and only then make the table known."""
+    def _create_from(self, rows: DataFrame, progress: int | None, ranges: KeyRanges | None = None) -> None:
+        """Write the first content, and only then make the table known, with all its partitions at once."""
         values = {"folder": self._new_folder(), "progress": str(-1 if progress is None else progress)}
-        rows.write.parquet(values["folder"])
         placement = f"LOCATION :folder TBLPROPERTIES ('{_PROGRESS}' = :progress)"
-        self.spark.sql(f"CREATE TABLE {self.name} {_definition(rows.schema)} {placement}", args=values)
-
-    def _stage(self, rows: DataFrame) -> None:
-        """Write rows to a new folder. The staging table is external, so dropping it removes no file."""
+        if not ranges:
+            rows.write.parquet(values["folder"])
+            self.spark.sql(f"CREATE TABLE {self.name} {_definition(rows.schema)} {placement}", args=values)
+            return
+        cuts = ranges.cuts_for(rows)
+        rows = _gathered(_placed(rows, ranges.split_at(cuts)), [ranges.column] if cuts else [])
+        rows.write.parquet(values["folder"], partitionBy=ranges.column)
+        self._drop_staging()
+        definition = f"{_definition(rows.schema)} PARTITIONED BY ({ranges.column})"
+        self.spark.sql(f"CREATE TABLE {self._staging} {definition} {placement}", args=values)
+        self.spark.sql(f"ALTER TABLE {self._staging} RECOVER PARTITIONS")
+        # The table is external, so no file is moved.
+        self.spark.sql(f"ALTER TABLE {self._staging} RENAME TO {self.name.rpartition('.')[2]}")
+
+    def _drop_staging(self) -> None:
+        """Forget what a stopped write left. The staging table is external, so this removes no file."""
         if self.spark.catalog.tableExists(self._staging):
             self.spark.sql(f"DROP TABLE {self._staging}")
+
+    def _stage(self, rows: DataFrame) -> None:
+        """Write rows to a new folder, as the staging table."""
+        self._drop_staging()
         statement = f"CREATE TABLE {self._staging} LIKE {self.name} LOCATION :folder"
         self.spark.sql(statement, args={"folder": self._new_folder()})
         rows.sparkSession.catalog.refreshTable(self._staging)

@@ -52,7 +52,7 @@ def failure_episodes(
     merge = partial(
         merge_intervals, keys=["account_id"], start="started_at", end="ended_at", gap=gap, sums=["failures"]
     )
-    live = LiveTable(target.create(_EPISODES), ["account_id"], merge)
+    live = LiveTable(target.create_keyed(_EPISODES, "account_id"), ["account_id"], merge)
 
     def handle(rows: DataFrame, slice_no: int) -> None:
         period = F.floor(epoch_seconds(F.col("sent_at")) / gap.total_seconds())

@@ -31,7 +31,8 @@ def total_usage(files: DataFrame, target: Table, checkpoint: str) -> DataFrame:
     ``files`` has the columns of a ``FileTable``. Lines that don't fit go to ``<target>_set_aside``.
     """
     add_up = partial(_add_up, keys=_USAGE_KEY)
-    live, unfit = LiveTable(target.create(_USAGE_TOTALS), _USAGE_KEY, add_up), target.sibling("set_aside")
+    live = LiveTable(target.create_keyed(_USAGE_TOTALS, "account_id"), _USAGE_KEY, add_up)
+    unfit = target.sibling("set_aside")
     schema = StructType.fromDDL(USAGE_COLUMNS)
 
     def handle(rows: DataFrame, slice_no: int) -> None:

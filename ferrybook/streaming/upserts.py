@@ -48,7 +48,7 @@ def sync_resource_stream(
         "id": field("record", "id", "bigint"),
         **{name.lower(): value for name, value in declared_fields("record", attributes, "attributes.").items()},
     }
-    target.create(f"id bigint, {attributes.lower()}, page_id bigint, record_no int")
+    target.create_keyed(f"id bigint, {attributes.lower()}, page_id bigint, record_no int", "id")
     newest = partial(last_row_per_key, keys=["id"], order=["updatedat", "page_id", "record_no"])
     live, rejects = LiveTable(target, ["id"], newest), target.sibling("rejects")
 

@@ -128,6 +128,53 @@ def test_a_laid_out_table_takes_null_and_outlying_keys_and_can_be_evened_out(war
         table.lay_out(table.read(), "v")
 
 
+@pytest.fixture
+def ranges_of_twenty(spark):
+    settings = {"spark.ferrybook.rowsPerKeyRange": "20", "spark.ferrybook.broadcastBytes": "0"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.usefixtures("ranges_of_twenty")
+@pytest.mark.parametrize(("key_type", "declared"), [("int", False), ("string", True)])
+def test_a_table_that_starts_from_nothing_splits_its_ranges_as_it_grows(spark, warehouse, key_type, declared):
+    def numbered(start, end, value):
+        return spark.range(start, end).selectExpr(f"{key_type}(id) AS k", f"'{value}' AS v")
+
+    table = warehouse.table("t").create_keyed(f"k {key_type}, v string", "k") if declared else warehouse.table("t")
+    for batch in (numbered(0, 50, "first"), numbered(40, 150, "second")):
+        loads.upsert(table, batch, ["k"])
+        assert spark.table(table.name).groupBy("k__from").count().where("count > 20").isEmpty()
+
+    superseded = len(table.superseded_folders())
+    loads.upsert(table, numbered(0, 1, "third"), ["k"])
+    assert len(table.superseded_folders()) == superseded + 1
+    expected = numbered(0, 1, "third").union(numbered(1, 40, "first")).union(numbered(40, 150, "second"))
+    assert rows_of(table.read()) == rows_of(expected)
+
+
+@pytest.mark.usefixtures("ranges_of_twenty")
+def test_splitting_keeps_hot_and_null_keys_whole(warehouse, frame):
+    table, calm = warehouse.table("t"), [(None, "old")] * 30 + [(n, "old") for n in range(10)]
+    loads.upsert(table, frame(PAIRS, *calm[:30]), ["k"])
+    loads.upsert(table, frame(PAIRS, *calm[30:], *[(10, "old")] * 50), ["k"])
+    loads.upsert(table, frame(PAIRS, *[(10, "new")] * 40), ["k"])
+    assert rows_of(table.read()) == bag(*calm, *[(10, "new")] * 40)
+
+
+@pytest.mark.parametrize("step", ["CREATE", "RECOVER", "RENAME"])
+def test_a_stop_in_the_first_load_leaves_no_table(warehouse, frame, step):
+    with stopped_at(SparkSession, "sql", lambda session, sql, *_, **__: step in sql):
+        warehouse.table("t").merge(frame(PAIRS, (1, "lost")), ["k"], progress=1)
+    table = warehouse.table("t")
+    assert not table.exists()
+    table.merge(frame(PAIRS, (2, "b")), ["k"], progress=1)
+    assert (rows_of(table.read()), table.progress()) == (bag((2, "b")), 1)
+
+
 def test_only_what_was_appended_since_a_read_is_read_again(warehouse, frame):
     table = warehouse.table("t").replace(frame(PAIRS, (1, "a")))
     earlier = table.files()
