@@ -10,6 +10,11 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapTyp
 from ferrybook.functions.text import empty_to_null
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark parses it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Refuse names that aren't columns of ``rows``."""
     known = rows.columns
@@ -23,7 +28,7 @@ def conform(rows: DataFrame, schema: StructType, strict: bool = False) -> DataFr
 
     A column that the rows lack is null, or an error if ``strict``.
     """
-    present = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
+    present = {name.lower(): F.col(quoted(name)) for name in rows.columns}
     missing = [name for name in schema.names if name.lower() not in present]
     if missing and strict:
         raise ValueError(f"The rows lack the fields {missing}")
@@ -62,7 +67,7 @@ def map_columns(
 ) -> DataFrame:
     """Apply ``change`` to every column of the given types."""
     names = [column.name for column in rows.schema if isinstance(column.dataType, types)]
-    return rows.withColumns({name: change(F.col(f"`{name}`")) for name in names})
+    return rows.withColumns({name: change(F.col(quoted(name))) for name in names})
 
 
 def empty_values_to_null(rows: DataFrame) -> DataFrame:

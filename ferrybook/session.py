@@ -3,12 +3,13 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -24,6 +25,8 @@ TUNABLES = {
     "hotKeyRows": 100_000,
     # The measured size up to which the keys of a merge are broadcast.
     "broadcastBytes": 64 * 2**20,
+    # The most that a Bloom filter over keys beyond that size may take in its own broadcast.
+    "bloomFilterBytes": 256 * 2**20,
     # The size of the pieces in which the files of a folder are read side by side.
     "pieceBytes": 4 * 2**20,
     # The rows in one partition of a table that is laid out by its merge key.
@@ -112,6 +115,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, action: Callable[[DataFrame], T], **metrics: Column) -> tuple[T, dict[str, Any]]:
+    """Run an action that consumes all rows, and get some aggregates of them from the same job.
+
+    They are exact even if tasks are repeated, provided that the action doesn't shuffle the rows itself.
+    """
+    observation, named = Observation(), [metric.alias(name) for name, metric in metrics.items()]
+    result = action(rows.observe(observation, *named))
+    return result, observation.get
+
+
+def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` the rows, and get some aggregates of them without a further job."""
+    return observed(rows, materialize, **metrics)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -122,6 +140,22 @@ def tunable(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.ferrybook.{name}", str(TUNABLES[name])))
 
 
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold within the block."""
+    former = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

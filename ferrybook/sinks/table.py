@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrybook.functions.text import empty_to_null
-from ferrybook.operators.fields import conform
+from ferrybook.operators.fields import conform, quoted
 from ferrybook.operators.joins import Key, exclude_keys, keep_keys
 from ferrybook.paths import file_system, qualified
 from ferrybook.session import configure
@@ -349,7 +349,7 @@ def _placed(rows: DataFrame, ranges: KeyRanges | None) -> DataFrame:
 
 
 def _in_order_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.select(*[f"`{name}`" for name in stored.columns])
+    return rows.select(*map(quoted, stored.columns))
 
 
 def _gathered(rows: DataFrame, layout: Sequence[str]) -> DataFrame:

@@ -1,14 +1,13 @@
 """Running a stream slice by slice."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.functions.times import epoch_seconds
-from ferrybook.session import configure
+from ferrybook.session import configure, temporarily
 
 SliceHandler = Callable[[DataFrame, int], None]
 
@@ -29,11 +28,11 @@ def process_available(stream: DataFrame, checkpoint: str, handle: SliceHandler,
 
     def handle_adaptively(rows: DataFrame, slice_no: int) -> None:
         # Stateful streams switch adaptive execution off, but the handler's own joins need it against skew.
-        with _settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with temporarily(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(rows, slice_no)
 
     writer = stream.writeStream.foreachBatch(handle_adaptively).outputMode(output_mode)
-    with _settings(configure(stream.sparkSession), _STATE_SETTINGS):
+    with temporarily(configure(stream.sparkSession), _STATE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -68,18 +67,3 @@ def backfill_stream(rows: DataFrame, arrival: str, folder: str, slices: int = 3)
     files = len(spark.read.schema(rows.schema).options(**options).parquet(folder).inputFiles())
     reader = spark.readStream.schema(rows.schema).options(**options, maxFilesPerTrigger=math.ceil(files / slices) or 1)
     return reader.parquet(folder)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    former = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in former.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
