@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferrybook.llm.arrays import lists, offsets_of, owners_of, unnest
-from ferrybook.llm.batches import batched, bounded_slices, readable
+from ferrybook.llm.arrays import lists, offsets_of
+from ferrybook.llm.batches import BatchFunction, batched, bounded_slices, broadcast_model, readable
+from ferrybook.llm.regression import Penalty, regress, sigmoid
 from ferrybook.llm.samples import labelled_sample
 from ferrybook.llm.words import Words, plain_words
 from ferrybook.operators.batch_apply import chunks
@@ -44,9 +45,6 @@ _COUNTED_REPEATS = 3
 _SENTENCE_END = r"[.!?\n]+"
 # The log-likelihood ratio from which a term is offered to the regression.
 _LEAST_EVIDENCE = 3.0
-_LEAST_CURVATURE = 1e-3
-_LONGEST_STEP = 1.5
-_SWEEPS = 50
 
 
 @dataclass(frozen=True)
@@ -58,12 +56,15 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """How likely the whole text is toxic, from 0 to 1. Null and empty texts get the intercept's score."""
+        """How likely the whole text is toxic, from 0 to 1. Null and empty texts get the intercept's score.
+
+        A text of any length is judged by itself, so repeated rows get the same score.
+        """
         return batched(lambda: self._scores, "double")(readable(text))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        found = _terms(texts, among=self.terms)
-        return pa.array(_sigmoid(self.intercept + np.bincount(found.owners, self.weights[found.ids], len(texts))))
+        found = _terms(texts, among=pa.array(self.terms, pa.string()))
+        return pa.array(sigmoid(self.intercept + np.bincount(found.owners, self.weights[found.ids], len(texts))))
 
 
 def fit_toxicity(
@@ -73,40 +74,40 @@ def fit_toxicity(
     fairness: float = 1.0,
     sparsity: float = 3.0,
     max_examples: int = 60_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
-    A sample of at most ``max_examples`` labelled documents is used. Executors count its terms and form its
-    counterfactuals; only the occurrences of the ``max_terms`` most telling terms are collected. ``fairness``
-    weighs the squared change of the logit per identity mention, and ``sparsity`` the sum of the weights.
+    A sample of at most ``max_examples`` labelled documents is used, each id once; other columns are ignored. Every
+    term that is surely more common in toxic ones is offered to the regression, whose examples stay on the executors.
+    ``fairness`` weighs the squared change of the logit per identity mention, and ``sparsity`` the sum of the weights.
     The less evidence there is for a term, the more its weight is shrunk, so a stem that many insults share is
-    preferred to a rare word that happened to stand beside them. Without examples, every text scores 0.25.
+    preferred to a rare word that happened to stand beside them, and terms that tie in everything share their weight.
+    Without examples, every text scores 0.25.
     """
-    configure(docs.sparkSession)
+    spark = configure(docs.sparkSession)
     examples = materialize(labelled_sample(docs, labels, max_examples))
     swaps = _counterfactuals(examples, identity_groups) if fairness and identity_groups else []
-    telling = _telling_terms(examples, max_terms)
-    terms = [*telling, *sorted({term for swap in swaps for term in swap.lost + swap.gained}.difference(telling))]
-
-    def places(texts: pa.Array) -> pa.Array:
-        found = _terms(texts, among=terms)
-        return lists(found.ids, found.offsets)
-
-    placed = examples.select("doc_id", "label", batched(lambda: places, "array<int>")("text").alias("places"))
-    rows = placed.toArrow().sort_by("doc_id")
-    doubt = 1 / np.array([telling.get(term, _LEAST_EVIDENCE) for term in terms])
-    penalty = _swap_penalty(swaps, terms, fairness) + np.diag(doubt)
-    weights, intercept = _regress(rows["places"].combine_chunks(), rows["label"].to_numpy(), penalty, sparsity * doubt)
+    swapped = sorted({term for swap in swaps for term in swap.lost + swap.gained})
+    evidence = dict.fromkeys(swapped, _LEAST_EVIDENCE) | _telling_terms(examples)
+    terms = pa.array(list(evidence), pa.string())
+    shared_terms = broadcast_model(spark, terms)
+
+    def prepare() -> BatchFunction:
+        among = shared_terms()
+        return lambda texts: lists((found := _terms(texts, among)).ids, found.offsets)
+
+    placed = materialize(examples.select("label", batched(prepare, "array<int>")("text").alias("features")))
+    doubt = 1 / np.fromiter(evidence.values(), float)
+    weights, intercept = regress(placed, Penalty(sparsity * doubt, doubt, _swap_penalty(swaps, swapped, fairness)))
     used = np.flatnonzero(weights)
-    return ToxicityModel([terms[place] for place in used], weights[used], intercept)
+    return ToxicityModel(terms.take(used).to_pylist(), weights[used], intercept)
 
 
-def _terms(texts: pa.Array, among: Sequence[str] | None = None, repeats: int = _COUNTED_REPEATS) -> Words:
+def _terms(texts: pa.Array, among: pa.Array | None = None, repeats: int = _COUNTED_REPEATS) -> Words:
     """The words and stems of each text, each at most ``repeats`` times. ``among`` fixes the vocabulary."""
     words = plain_words(texts)
     forms = _forms(words.vocabulary.cast(pa.string()))
-    vocabulary = forms.unique().drop_null() if among is None else pa.array(among, pa.string())
+    vocabulary = forms.unique().drop_null() if among is None else among
     places = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(1 + _LONGEST_ENDING, -1).T
     found = words.expand(Words(vocabulary, places[places >= 0], offsets_of((places >= 0).sum(axis=1))))
     pairs = np.sort(found.owners << 32 | found.ids)
@@ -123,8 +124,8 @@ def _forms(words: pa.Array) -> pa.Array:
     return pa.concat_arrays(forms)
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The terms that are most surely more common in toxic documents, with their log-likelihood ratios."""
+def _telling_terms(examples: DataFrame) -> dict[str, float]:
+    """The terms that are surely more common in toxic documents, with their log-likelihood ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in bounded_slices(whole["text"])):
@@ -142,8 +143,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     rate = toxic / (toxic + clean)
     evidence = toxic * F.ln(rate / base_rate) + F.zeroifnull(clean * F.ln((1 - rate) / (1 - base_rate)))
     telling = counts.where((toxic >= 2) & (rate > base_rate) & (evidence > _LEAST_EVIDENCE))
-    ranked = telling.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), F.desc("term"))
-    return dict(ranked.take(limit))
+    found = telling.select("term", evidence.alias("evidence")).toArrow().sort_by("term")
+    return dict(zip(found["term"].to_pylist(), found["evidence"].to_pylist()))
 
 
 def _counterfactuals(examples: DataFrame, groups: Sequence[Sequence[str]]) -> list[Row]:
@@ -189,36 +190,3 @@ def _swap_penalty(swaps: Sequence[Row], terms: Sequence[str], fairness: float) -
         signs = np.array([-1] * len(swap.lost) + [1] * len(swap.gained))
         np.add.at(hessian, np.ix_(places, places), 2 * fairness * swap.weight * np.outer(signs, signs))
     return hessian
-
-
-def _regress(places: pa.Array, labels: np.ndarray, penalty: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimise the log loss, the quadratic ``penalty`` and the linear ``costs`` by bounded steps along each weight."""
-    flat, offsets = unnest(places)
-    columns = flat.to_numpy()
-    ends = np.cumsum(np.bincount(columns, minlength=len(penalty)))
-    by_term = np.split(owners_of(offsets)[np.argsort(columns, kind="stable")], ends[:-1])
-    occurrences = [np.unique(rows, return_counts=True) for rows in by_term]
-
-    weights, evidence = np.zeros(len(penalty)), np.zeros(len(labels))
-    # Two imagined examples that are a quarter toxic keep the intercept finite.
-    intercept = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.5))
-    for sweep in range(_SWEEPS):
-        for term in range(len(weights)) if sweep % 10 < 2 else np.flatnonzero(weights):
-            rows, counts = occurrences[term]
-            scores = _sigmoid(intercept + evidence[rows])
-            slope = (scores - labels[rows]) @ counts + penalty[term] @ weights + costs[term]
-            curvature = (scores * (1 - scores)) @ counts**2 + penalty[term, term]
-            step = max(_newton_step(slope, curvature), -weights[term])
-            weights[term] += step
-            evidence[rows] += step * counts
-        scores = _sigmoid(intercept + np.append(evidence, [0, 0]))
-        intercept += _newton_step(scores.sum() - labels.sum() - 0.5, scores @ (1 - scores))
-    return weights, float(intercept)
-
-
-def _newton_step(slope: float, curvature: float) -> float:
-    return min(max(-slope / max(curvature, _LEAST_CURVATURE), -_LONGEST_STEP), _LONGEST_STEP)
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-logits))

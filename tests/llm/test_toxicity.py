@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from ferrybook.llm import regression
 from ferrybook.llm.queries import read_table, toxicity_scores
 from ferrybook.llm.toxicity import fit_toxicity
 from tests.llm.support import DOCS, LABELS, by_id, prose
@@ -49,6 +51,45 @@ def test_an_unseen_ending_counts_and_repeats_count_up_to_three(frame):
     assert unrelated < 0.1 and repeated[1] > 0.9
 
 
+def test_the_regression_finds_the_optimum_of_plain_gradient_descent(frame, monkeypatch):
+    monkeypatch.setattr(regression, "FEATURES_PER_PASS", 3)
+    generator = np.random.default_rng(1)
+    counts = generator.poisson(0.15, (400, 30))
+    labels = (generator.random(400) < regression.sigmoid(counts[:, :8].sum(axis=1) * 1.5 - 2)).astype(int)
+    coupling, costs = np.zeros((30, 30)), generator.uniform(0.2, 2, 30)
+    coupling[:2, :2] = [[4, -4], [-4, 4]]
+
+    dense, offset = np.zeros(30), 0.0
+    for _ in range(20_000):
+        errors = regression.sigmoid(counts @ dense + offset) - labels
+        dense = np.maximum(dense - 0.004 * (errors @ counts + costs + costs * dense + coupling @ dense), 0)
+        offset -= 0.004 * (errors.sum() + 2 * (regression.sigmoid(offset) - 0.25))
+
+    rows = [(int(label), np.repeat(np.arange(30), row).tolist()) for label, row in zip(labels, counts)]
+    examples = frame("label int, features array<int>", *rows).repartition(3)
+    weights, intercept = regression.regress(examples, regression.Penalty(costs, costs, coupling[:2, :2]))
+    assert 8 <= np.count_nonzero(dense) < 30
+    assert [*weights, intercept] == pytest.approx([*dense, offset], abs=0.02)
+
+
+def test_scores_equal_a_plain_sum_over_words_and_stems(frame, biased):
+    model, texts = fit_toxicity(*biased), ["you idiots, IDIOTS and more idiots, idiots", "a jerky moron", "calm"]
+    weight_of = dict(zip(model.terms, model.weights))
+    for text, score in zip(texts, _scores(frame, model, *texts)):
+        words = text.lower().replace(",", "").split()
+        terms = words + [f"{word[:-ending]}-" for word in words for ending in (1, 2, 3, 4) if len(word) - ending >= 3]
+        logit = model.intercept + sum(weight_of.get(term, 0) * min(terms.count(term), 3) for term in set(terms))
+        assert score == pytest.approx(regression.sigmoid(logit))
+
+
+def test_thousands_of_equally_telling_terms_all_count(frame):
+    insults = [f"{chr(0x430 + number % 30)}{chr(0xAC00 + number // 30)}" for number in range(2_400)]
+    texts = [f"{insult} {insult} {insult}" for insult in insults * 2] + ["calm"] * 40_000
+    labels = [(number, int(text != "calm")) for number, text in enumerate(texts)]
+    model = fit_toxicity(frame(DOCS, *enumerate(texts)), frame(LABELS, *labels))
+    assert sorted(model.terms) == sorted(insults) and np.ptp(model.weights) < 0.01
+
+
 def test_training_on_nothing_or_on_one_class(frame):
     assert _scores(frame, fit_toxicity(frame(DOCS), frame(LABELS)), "text") == [pytest.approx(0.25)]
     model = fit_toxicity(frame(DOCS, (1, "a deaf cat")), frame(LABELS, (1, 0)))
