@@ -5,18 +5,22 @@ long it is. Latent semantic analysis (Deerwester et al., 1990) reduces profiles
 vectors are broadcast, and every text is compared with all of them, a block of texts at a time.
 """
 
+import math
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ferrybook.llm.arrays import binaries, bytes_of, lists, offsets_of, ranges, run_starts
 from ferrybook.llm.batches import batched, broadcast_model, readable
 from ferrybook.llm.samples import labelled_sample
 from ferrybook.llm.words import hash_strings, spaced_words, window_hashes
+from ferrybook.session import materialize
 
 _WORD_BUCKETS = 512
 _SHAPE_BUCKETS = 256
@@ -26,6 +30,7 @@ _LENGTH_BUCKETS = 16
 _LENGTH_WEIGHT = 0.4
 _PROFILE_SIZE = _WORD_BUCKETS + _SHAPE_BUCKETS + len(_PHRASE_WIDTHS) * _REPEAT_BUCKETS + _LENGTH_BUCKETS
 
+_EXAMPLES_PER_PRODUCT = 1_000
 _TEXTS_PER_BLOCK = 128
 # Similarities that differ by less are tied, whatever the rounding of a matrix product.
 _TIE = 1e-10
@@ -88,23 +93,50 @@ def fit_quality(
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is good).
 
     A sample of at most ``max_examples`` labelled documents votes, which bounds the broadcast to 8 bytes per example
-    and dimension. A neighbour's vote weighs its cosine to the power of ``sharpness``.
+    and dimension. A neighbour's vote weighs its cosine to the power of ``sharpness``. Other columns are ignored.
     """
 
     def profile(texts: pa.Array) -> pa.Array:
-        return lists(_profiles(texts).ravel(), np.arange(len(texts) + 1) * _PROFILE_SIZE)
+        return _packed(_profiles(texts))
 
-    profiled = batched(lambda: profile, "array<float>")("text").alias("profile")
-    examples = labelled_sample(docs, labels, max_examples).select("doc_id", "label", profiled).toArrow()
-    order = np.argsort(examples["doc_id"].to_numpy())
-    profiles = examples["profile"].combine_chunks().flatten().to_numpy().reshape(-1, _PROFILE_SIZE)[order]
+    def project(profiles: pa.Array) -> pa.Array:
+        return _packed(_unit(_matrix(profiles, _PROFILE_SIZE) @ basis))
 
-    strengths, directions = np.linalg.eigh((profiles.T @ profiles).astype(np.float64))
-    basis = directions[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:]
-    electorate = Electorate(basis, _unit(profiles @ basis), examples["label"].to_numpy()[order], neighbours, sharpness)
+    profiled = batched(lambda: profile, "array<float>")("text").alias("profile")
+    examples = materialize(labelled_sample(docs, labels, max_examples).select("doc_id", "label", profiled))
+    strengths, directions = np.linalg.eigh(_gram_matrix(examples, math.ceil(max_examples / _EXAMPLES_PER_PRODUCT)))
+    basis = directions[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:].copy()
+
+    projected = batched(lambda: project, "array<double>")("profile").alias("vector")
+    voters = examples.select("doc_id", "label", projected).toArrow().sort_by("doc_id")
+    vectors = _matrix(voters["vector"], basis.shape[1])
+    electorate = Electorate(basis, vectors, voters["label"].to_numpy(), neighbours, sharpness)
     return QualityModel(broadcast_model(docs.sparkSession, electorate))
 
 
+def _gram_matrix(examples: DataFrame, parts: int) -> np.ndarray:
+    """The sum of the outer products of all profiles. Executors add it up, in an order that the ids alone decide."""
+
+    def product(part: pa.Table) -> pa.Table:
+        profiles = _matrix(part.sort_by("doc_id")["profile"], _PROFILE_SIZE)
+        return pa.table({"row": np.arange(_PROFILE_SIZE), "sums": _packed(profiles.T @ profiles)})
+
+    dealt = examples.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    products = dealt.groupBy("part").applyInArrow(product, "row bigint, sums array<float>")
+    zeros, terms = F.array_repeat(F.lit(0.0), _PROFILE_SIZE), F.sort_array(F.collect_list("sums"))
+    total = F.aggregate(terms, zeros, lambda so_far, term: F.zip_with(so_far, term, lambda one, other: one + other))
+    rows = products.groupBy("row").agg(total.alias("sums")).toArrow().sort_by("row")
+    return _matrix(rows["sums"], _PROFILE_SIZE) if len(rows) else np.zeros((_PROFILE_SIZE, _PROFILE_SIZE))
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _matrix(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(packed).to_numpy().reshape(len(packed), width)
+
+
 def _profiles(texts: pa.Array) -> np.ndarray:
     """One unit row per text; all zeros for a text without words."""
     words = spaced_words(texts)
