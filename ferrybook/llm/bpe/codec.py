@@ -25,6 +25,7 @@ from ferrybook.session import materialize, scratch_path
 
 # How many batches of word counts a task adds up before it hands them to Spark.
 _BATCHES_PER_COUNT = 16
+_WORDS_PER_MERGE = 5_000
 
 
 @dataclass(frozen=True)
@@ -102,12 +103,13 @@ def build_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 150_0
     spark = docs.sparkSession
     vocabulary = Vocabulary.read(tokenizer_file)
     shared = broadcast_model(spark, vocabulary)
-    words = _most_frequent(_word_counts(docs, list(vocabulary.special_ids)), lexicon_words)
-    entries = zip(words.to_pylist(), lists(*vocabulary.merge(words)).to_pylist())
+    words = _most_frequent(_word_counts(docs, list(vocabulary.special_ids)), lexicon_words).sort()
+    parts = (words[start : start + _WORDS_PER_MERGE] for start in range(0, len(words), _WORDS_PER_MERGE))
+    entries = (entry for part in parts for entry in zip(part.to_pylist(), lists(*vocabulary.merge(part)).to_pylist()))
 
     lexicon = qualified(spark, scratch_path(spark, "lexicon"))
     with new_file(lexicon) as stream:
-        stream.write(compile_transducer(entries).astype("<i8").tobytes())
+        stream.write(compile_transducer(entries).astype("<i8", copy=False).data)
     spark.sparkContext.addFile(lexicon)
     return Codec(shared, posixpath.basename(lexicon))
 

@@ -5,6 +5,7 @@ share their suffixes as well as their prefixes. See Mihov and Maurel, "Direct Co
 Subsequential Transducers" (2001).
 """
 
+from array import array
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 from os.path import commonprefix
@@ -22,36 +23,45 @@ Entry = tuple[bytes, Sequence[int]]
 
 
 def compile_transducer(entries: Iterable[Entry]) -> np.ndarray:
-    """The array for some different words and their ids.
+    """The array for some different words, in ascending order, and their ids.
 
     It holds the start state and the number of arcs; the arcs' sorted keys, targets and output offsets; and the outputs.
+    The entries are read once, and a state is stored as soon as its last word has passed, so no trie is ever held.
     """
-    states: dict[tuple, int] = {}
-
-    def state_for(group: list[Entry], depth: int, emitted: int) -> int:
+    states: dict[bytes, int] = {}
+    keys, targets, offsets, outputs = array("q"), array("q"), array("q", [0]), array("q")
+
+    def stored(arcs: list[tuple[int, int, Sequence[int]]]) -> int:
+        future = b"".join(array("i", [symbol, target, len(ids), *ids]) for symbol, target, ids in arcs)
+        if future not in states:
+            states[future] = len(states)
+            for symbol, target, ids in arcs:
+                keys.append(states[future] * _SYMBOLS + symbol)
+                targets.append(target)
+                outputs.extend(ids)
+                offsets.append(len(outputs))
+        return states[future]
+
+    def state_for(group: Iterable[Entry], depth: int) -> tuple[int, Sequence[int]]:
+        """The state after the bytes that the group's words share, and the ids that they all begin with."""
         arcs = []
         for symbol, members in groupby(group, lambda entry: entry[0][depth] if depth < len(entry[0]) else _END):
-            members = list(members)
-            agreed = members[0][1] if len(members) == 1 else commonprefix([ids for _, ids in members])
-            target = 0 if symbol == _END else state_for(members, depth + 1, len(agreed))
-            arcs.append((symbol, target, agreed[emitted:]))
-        return states.setdefault(tuple(sorted(arcs)), len(states))
+            arcs.append((symbol, *((0, next(members)[1]) if symbol == _END else state_for(members, depth + 1))))
+        if len({symbol for symbol, _, _ in arcs}) < len(arcs):
+            raise ValueError("The words are not in ascending order")
+        agreed = commonprefix([ids for _, _, ids in arcs]) if depth else []
+        return stored(sorted((symbol, target, ids[len(agreed) :]) for symbol, target, ids in arcs)), agreed
 
-    start = state_for(sorted((word, tuple(ids)) for word, ids in entries), 0, 0)
-    keys = [state * _SYMBOLS + symbol for arcs, state in states.items() for symbol, _, _ in arcs]
-    targets = [target for arcs in states for _, target, _ in arcs]
-    outputs = [ids for arcs in states for _, _, ids in arcs]
-    flat_outputs = [number for ids in outputs for number in ids]
-    parts = [[start, len(keys)], keys, targets, offsets_of(list(map(len, outputs))), flat_outputs]
-    return np.concatenate([np.asarray(part, np.int64) for part in parts])
+    start, _ = state_for(entries, 0)
+    return np.concatenate([[start, len(keys)], keys, targets, offsets, outputs], dtype=np.int64)
 
 
 class Transducer:
     """Looks up many words at once in a compiled array, which it never copies."""
 
-    def __init__(self, array: np.ndarray) -> None:
-        self._start, arcs = array[:2]
-        self._keys, self._targets, self._offsets, self._outputs = np.split(array[2:], [arcs, 2 * arcs, 3 * arcs + 1])
+    def __init__(self, table: np.ndarray) -> None:
+        self._start, arcs = table[:2]
+        self._keys, self._targets, self._offsets, self._outputs = np.split(table[2:], [arcs, 2 * arcs, 3 * arcs + 1])
 
     @classmethod
     def map_file(cls, path: str) -> "Transducer":

@@ -58,7 +58,7 @@ WORDS = st.lists(st.sampled_from(b"ab\0\xff"), max_size=6).map(bytes)
 @given(st.dictionaries(WORDS, st.lists(st.integers(0, 2), min_size=1, max_size=4)), st.lists(WORDS))
 def test_the_transducer_knows_exactly_its_words(lexicon, others):
     words = [*lexicon, *others]
-    found = Transducer(compile_transducer(lexicon.items())).look_up(pa.array(words, pa.binary()))
+    found = Transducer(compile_transducer(sorted(lexicon.items()))).look_up(pa.array(words, pa.binary()))
     assert lists(*found).to_pylist() == [lexicon.get(word, []) for word in words]
 
 
@@ -66,7 +66,9 @@ def test_words_with_the_same_endings_share_their_states():
     stems, endings = {b"w": 1, b"t": 2, b"b": 3}, {b"alked": 7, b"alking": 8}
     entries = [(stem + ending, [stems[stem], endings[ending]]) for stem in stems for ending in endings]
     # The start, one state before each of "alk", the fork, one after "e", two within "ing", and the end.
-    assert Transducer(compile_transducer(entries)).states == 9
+    assert Transducer(compile_transducer(sorted(entries))).states == 9
+    with pytest.raises(ValueError, match="ascending"):
+        compile_transducer([(b"ab", [1]), (b"b", [2]), (b"ac", [3])])
 
 
 @pytest.mark.parametrize("lexicon_words", [0, 300])
