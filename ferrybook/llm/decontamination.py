@@ -23,8 +23,10 @@ from ferrybook.llm.batches import batched, broadcast_model, readable
 from ferrybook.llm.words import plain_words
 from ferrybook.session import materialize
 
-_MATCHES = "array<struct<item_id: bigint, distance: int, start_word: int, end_word: int>>"
-_MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start_word": pa.int32(), "end_word": pa.int32()})
+_MATCHES = "array<struct<item_id: bigint, distance: int, start_word: int, end_word: int, item_words: int>>"
+_MATCH = pa.struct(
+    {"item_id": pa.int64(), **dict.fromkeys(["distance", "start_word", "end_word", "item_words"], pa.int32())}
+)
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,8 @@ class Matching:
 
     # An item of n words may have ``floor(n * error_rate)`` errors.
     error_rate: float = 0.25
-    # Shorter items, such as the answer "yes", occur in clean text by chance and match nothing.
-    min_words: int = 5
+    # Matches of shorter items are still listed, but contaminate nothing. Raise it for answers such as "yes".
+    min_words: int = 1
     # A benchmark with more text is broadcast in parts of about this size, with one pass over the documents each.
     bytes_per_pass: int = 8 * 2**20
 
@@ -45,22 +47,26 @@ class Matching:
     def budget(self, words: int) -> int:
         return math.floor(words * self.error_rate)
 
+    def contaminates(self, matches: str) -> Column:
+        return F.exists(matches, lambda match: match["item_words"] >= self.min_words)
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Search each whole ``text`` for the items of ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``contaminated``, ``n_items`` and ``matches`` for every row, repeated ones included. A match is
-    an item's closest occurrence, the first if several tie, with its distance and its half-open range of words.
-    Null and empty texts match nothing, on either side. Repeated items count once.
+    an item's closest occurrence, the first if several tie, with its distance, its half-open range of words and
+    the item's own number of words. Items and texts of any length are matched. Null and wordless texts match nothing, on
+    either side, and neither does an empty table. Repeated items count once, and other columns are ignored.
     """
-    found = F.size("matches")
+    verdict = [matching.contaminates("matches").alias("contaminated"), F.size("matches").alias("n_items")]
     searched = _searched(docs.select("doc_id", "text"), benchmark, matching)
-    return searched.select("doc.doc_id", (found > 0).alias("contaminated"), found.alias("n_items"), "matches")
+    return searched.select("doc.doc_id", *verdict, "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns. Nothing is shuffled."""
-    return _searched(docs, benchmark, matching).where(F.size("matches") == 0).select("doc.*")
+    """The rows that ``find_contamination`` calls clean, with all their columns. Nothing is shuffled."""
+    return _searched(docs, benchmark, matching).where(~matching.contaminates("matches")).select("doc.*")
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -88,7 +94,7 @@ class _PieceIndex:
         self._words = plain_words(items["text"].combine_chunks())
         self._pieces_at = defaultdict(list)
         children = {}
-        for item in np.flatnonzero(self._words.lengths >= matching.min_words).tolist():
+        for item in np.flatnonzero(self._words.lengths).tolist():
             pattern = self._pattern(item)
             pieces = matching.budget(len(pattern)) + 1
             for start, end in pairwise(len(pattern) * cut // pieces for cut in range(pieces + 1)):
@@ -121,7 +127,7 @@ class _PieceIndex:
                     end += low - words.offsets[text]
                     closest[text] = distance, end - length, end
             for text, match in closest.items():
-                matches[text].append((self._item_ids[item], *match))
+                matches[text].append((self._item_ids[item], *match, len(pattern)))
         return pa.array(matches, pa.list_(_MATCH))
 
     def _pattern(self, item: int) -> list[int]:

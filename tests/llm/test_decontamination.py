@@ -32,7 +32,7 @@ def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
 @pytest.mark.parametrize("matching", [Matching(), Matching(0.0), Matching(0.4, bytes_per_pass=250)])
 def test_matches_equal_a_full_search_for_every_item_in_every_text(frame, matching):
     generator = random.Random(2)
-    items = [prose(generator, length, "a b") for length in (4, 5, 8, 13, 20, 31, 70)]
+    items = [prose(generator, length, "a b") for length in (1, 3, 4, 5, 8, 13, 20, 31, 70)]
     texts = [
         prose(generator, generator.choice([0, 15]), "a b")
         + edited(generator, item, generator.randint(0, len(item) // 2))
@@ -42,7 +42,7 @@ def test_matches_equal_a_full_search_for_every_item_in_every_text(frame, matchin
         (number, item_id, distance)
         for number, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if len(item) >= 5 and (distance := _closest_by_table(item, text)[0]) <= int(len(item) * matching.error_rate)
+        if (distance := _closest_by_table(item, text)[0]) <= int(len(item) * matching.error_rate)
     ]
     docs, benchmark = frame(DOCS, *enumerate(map(" ".join, texts))), frame(ITEMS, *enumerate(map(" ".join, items)))
     found = find_contamination(docs, benchmark, matching).selectExpr("doc_id", "inline(matches)")
@@ -54,9 +54,16 @@ def test_case_and_punctuation_do_not_hide_an_item_at_the_end_of_a_long_text(fram
     halves = [(2, "Which of the seven rivers"), (3, "flows past the old mill?")]
     docs = frame(DOCS, (1, long_text), *halves, (4, f"{QUESTION} {QUESTION}"))
     found = by_id(find_contamination(docs, frame(ITEMS, (9, QUESTION), (9, QUESTION), (8, None), (7, "?"))))
-    assert found[1] == (1, True, 1, [(9, 1, 400_000, 400_011)])
+    assert found[1] == (1, True, 1, [(9, 1, 400_000, 400_011, 10)])
     assert found[2] == (2, False, 0, []) and not found[3].contaminated
-    assert found[4].matches == [(9, 0, 0, 10)]
+    assert found[4].matches == [(9, 0, 0, 10, 10)]
+
+
+def test_short_items_match_and_the_caller_decides_whether_they_count(frame):
+    docs, benchmark = frame(DOCS, (1, "Name the capital city"), (2, "other")), frame(ITEMS, (7, "name the capital city"))
+    assert by_id(find_contamination(docs, benchmark))[1] == (1, True, 1, [(7, 0, 0, 4, 4)])
+    assert by_id(find_contamination(docs, benchmark, Matching(min_words=5)))[1] == (1, False, 1, [(7, 0, 0, 4, 4)])
+    assert [drop_contaminated(docs, benchmark, Matching(min_words=least)).count() for least in (4, 5)] == [1, 2]
 
 
 def test_rows_are_dropped_by_their_own_text_and_keep_their_columns(frame):
