@@ -51,8 +51,10 @@ def fit_languages(docs: DataFrame, dictionary_bytes: int = 2**16, max_languages:
     """Fill a dictionary for each non-null ``lang`` with excerpts of ``text`` from documents drawn by ``doc_id``.
 
     ``dictionary_bytes`` times ``max_languages`` bounds what is collected and broadcast; more languages are an error.
+    Texts without letters take no part. A repeated excerpt is used once, other columns are ignored, and an empty table
+    gives a model without languages.
     """
-    known = docs.dropna(subset="lang")
+    known = docs.dropna(subset="lang").where(F.col("text").rlike(r"\p{L}"))
     counts = known.groupBy("lang").count().take(max_languages + 1)
     if len(counts) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
@@ -62,7 +64,7 @@ def fit_languages(docs: DataFrame, dictionary_bytes: int = 2**16, max_languages:
     drawn = known.select("lang", "text", draw("doc_id").alias("draw")).join(sizes, "lang")
     length = (_EXCERPT_CHARACTERS * F.greatest(wanted / F.col("documents"), F.lit(1))).cast("int")
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
-    usable = drawn.where((F.col("draw") * F.col("documents") < 2 * wanted) & F.col("text").rlike(r"\p{L}"))
+    usable = drawn.where(F.col("draw") * F.col("documents") < 2 * wanted)
     excerpts = usable.select("lang", "draw", readable(F.substring("text", start, length)).alias("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     chosen = excerpts.distinct().select("lang", place.alias("place"), "excerpt").where(F.col("place") <= wanted)

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+import zstandard
 
 from ferrybook.llm.language import fit_languages
 from ferrybook.llm.queries import document_languages, read_table
@@ -53,3 +54,31 @@ def test_held_out_accuracy_on_the_standard_documents(spark, data_root):
     docs, verdicts = by_id(read_table(spark, folder, "documents")), document_languages(spark, folder).collect()
     right = [row.lang_pred == docs[row.doc_id].lang for row in verdicts if row.held_out]
     assert sum(right) / len(right) >= 0.95
+
+
+def test_a_language_is_learned_from_its_few_texts_with_letters(spark, frame):
+    numeric = spark.range(100, 30_000).selectExpr("id AS doc_id", "string(id) AS text", "'xx' AS lang")
+    worded = [(number, " ".join(prose(random.Random(number), 60, "zu qi xa")), "xx") for number in range(10)]
+    other = (10, " ".join(prose(random.Random(0), 600)), "yy")
+    model = fit_languages(numeric.union(frame("doc_id bigint, text string, lang string", *worded, other)))
+    assert values_of(frame("text string", ("zuqi xaxa qizuxa zuzu",)), model.identify("text")["closest"]) == ["xx"]
+    assert values_of(frame("text string"), model.identify("text")) == []
+
+
+def test_the_winner_and_margin_follow_from_plainly_compressed_sizes(frame):
+    generator, syllables = random.Random(3), {"aa": "ba ko mi", "bb": "zu qi xa", "cc": "ba qi lo"}
+    docs = [(n, " ".join(prose(generator, 50, syllables[lang])), lang) for n, lang in enumerate([*syllables] * 9)]
+    model = fit_languages(frame("doc_id bigint, text string, lang string", *docs))
+    texts = [" ".join(prose(generator, length, each)) for each in syllables.values() for length in (5, 60)]
+    settings = zstandard.ZstdCompressionParameters.from_level(6, source_size=4096, dict_size=2**16)
+
+    def size(text: str, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(text.encode()))
+
+    verdicts = values_of(frame("text string", *zip(texts)), model.identify("text"))
+    for text, verdict in zip(texts, verdicts):
+        sizes = {lang: size(text, content) for lang, content in model.dictionaries().items()}
+        best, second = sorted(sizes, key=sizes.get)[:2]
+        assert (verdict.closest, verdict.margin) == (best, pytest.approx(1 - sizes[best] / sizes[second]))
