@@ -20,6 +20,7 @@ from ferrybook.llm.jaccard.candidates import neighbourhoods
 from ferrybook.llm.jaccard.sets import Similarity
 from ferrybook.llm.jaccard.tiles import all_links, block_weight, covering_tiles, home_slices, spanning_links
 from ferrybook.operators.components import connected_components
+from ferrybook.operators.fields import quoted
 from ferrybook.operators.joins import attach, broadcast_if_small
 from ferrybook.session import configure, materialize
 
@@ -28,8 +29,8 @@ class JaccardJoin:
     """The join of ``docs`` (``doc_id``, ``text``) with itself. Making it finds and stores the candidates.
 
     Null and wordless texts, and rows with a null id, are linked with nothing. An id with several rows is linked
-    through any of its texts. ``docs`` is read three times and should be a stored table, so that a repeated task
-    sees the same rows.
+    through any of its texts. Texts may have any length, other columns are ignored, and an empty table gives empty
+    results. ``docs`` is read three times and should be a stored table, so that a repeated task sees the same rows.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
@@ -85,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = docs.join(special, "doc_id", "left_anti")
     if not special.where("stays").isEmpty():
         kept = kept.union(docs.join(special.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return kept.select(*[f"`{name}`" for name in docs.columns])
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _profile(similarity: Similarity) -> Column:

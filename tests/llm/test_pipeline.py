@@ -9,6 +9,7 @@ from tests.llm.support import prose
 from tests.support import bag, rows_of
 
 COLUMNS = "doc_id bigint, text string, lang string, score string, matches string, component_id string, stays string"
+QUOTED = "doc_id bigint, text string, `odd``name.x` string"
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +22,7 @@ def corpus(frame, tmp_path_factory) -> str:
     docs += [(n, texts[n].replace(" ", " | ").upper()) for n in range(130, 160)]
     labels = [(n, int(n < 130), int(100 <= n < 130)) for n in range(160)]
     docs += [(200, texts[0]), (201, f"{texts[1]} ba"), (202, f"{texts[160]} {item}"), (203, f"idiot {texts[161]}")]
+    docs += [(207, f"{'ba ko mi ' * 100_000}idiot")]
     docs += [(204, None), (205, ""), (206, texts[162]), (206, texts[162]), (None, texts[163])]
     frame(COLUMNS, *[(*doc, None, "a", "b", "c", "d") for doc in docs]).write.parquet(f"{folder}/documents.parquet")
     frame("doc_id bigint, quality int, toxic int", *labels).write.parquet(f"{folder}/labels.parquet")
@@ -40,6 +42,21 @@ def test_a_filter_keeps_the_columns_and_takes_an_empty_input(spark, frame, corpu
     assert kept.isEmpty() and kept.dtypes == frame(COLUMNS).dtypes
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_a_long_text_and_a_name_that_needs_quoting(spark, frame, corpus, name, stage):
+    text = " ".join(prose(random.Random(1), 100_000))
+    result = stage(spark, frame(QUOTED, (1, text, "extra")), corpus)
+    assert rows_of(result, "doc_id") == bag((1,)) and ("odd`name.x" in result.columns) == (name != "tokens")
+
+
+def test_empty_tables_give_no_tokens(spark, frame, tmp_path):
+    labels, items = "doc_id bigint, quality int, toxic int", "item_id bigint, text string"
+    for name, columns in {"documents": COLUMNS, "labels": labels, "benchmark": items}.items():
+        frame(columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert encoded.isEmpty() and "ids" in encoded.columns
+
+
 @pytest.mark.parametrize(
     ("query", "table", "column", "fold"),
     [
