@@ -2,10 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the standard tables, from
 which it takes its labelled examples or its benchmark. The filters return their input's columns, extra ones included.
-An empty input gives an empty output.
+Every stage reads whole texts of any length, and an empty input gives an empty output.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,31 +15,62 @@ from ferrybook.llm.decontamination import drop_contaminated
 from ferrybook.llm.jaccard.join import drop_near_duplicates
 from ferrybook.llm.jaccard.sets import Similarity
 from ferrybook.llm.queries import GOOD_FROM, TOXIC_FROM, quality_model, read_table, round_trip, toxicity_model
+from ferrybook.memory import release_memory
 from ferrybook.session import build_session, scratch_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def starts_lean(stage: Stage) -> Stage:
+    """Free the models and intermediate results of the stage before, so that no two stages' add up."""
+
+    @wraps(stage)
+    def lean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_memory(spark)
+        return stage(spark, docs, sf_dir)
+
+    return lean
+
+
+@starts_lean
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the toxicity classifier accepts. Each is judged by its text alone; null counts as empty."""
+    """Keep the rows that the toxicity classifier accepts.
+
+    Each is judged by its text alone, so repeated rows fare alike. Null counts as empty. A score on the threshold goes.
+    """
     return docs.where(toxicity_model(spark, sf_dir).score("text") < TOXIC_FROM)
 
 
+@starts_lean
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that their labelled neighbours vote good. Each is judged by its text alone; wordless ones go."""
+    """Keep the rows that their labelled neighbours vote good.
+
+    Each is judged by its text alone, so repeated rows fare alike. Wordless ones go. A score on the threshold stays.
+    """
     return docs.where(quality_model(spark, sf_dir).score("text") >= GOOD_FROM)
 
 
+@starts_lean
 def remove_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates, once. Rows without an id or without words are in no group."""
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
+@starts_lean
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that hold no benchmark item. Each is judged by its text alone; null and empty ones stay."""
+    """Keep the rows that hold no benchmark item.
+
+    Each is judged by its text alone; null and empty ones stay. A match with exactly the allowed errors counts.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@starts_lean
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The packed token ids of every row, with their count and digests. Null and empty texts have no tokens."""
+    """``doc_id`` and the packed token ids of every row, with their count and digests; other columns are dropped.
+
+    Null and empty texts have no tokens, and repeated rows are all encoded.
+    """
     return round_trip(docs)
 
 
