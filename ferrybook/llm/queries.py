@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrybook.llm.bpe.codec import build_codec
+from ferrybook.llm.conversations.repair import ConversationRepair, transcript_digests
 from ferrybook.llm.decontamination import find_contamination
 from ferrybook.llm.jaccard.join import JaccardJoin
 from ferrybook.llm.jaccard.sets import Similarity
 from ferrybook.llm.language import fit_languages
 from ferrybook.llm.neighbours import nearest_neighbours
+from ferrybook.llm.pieces.codec import load_piece_codec
 from ferrybook.llm.quality import QualityModel, fit_quality
 from ferrybook.llm.sharding import assign_shards
 from ferrybook.llm.toxicity import ToxicityModel, fit_toxicity
 from ferrybook.llm.urls import Rule, filter_urls
+from ferrybook.operators.fields import union_by_name
 from ferrybook.session import configure
 
 GOOD_FROM = 0.7
@@ -62,7 +65,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
-    codec = build_codec(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    codec = build_codec(docs, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
         F.expr("length(coded.ids) DIV 4").alias("n_tokens"),
@@ -136,6 +139,37 @@ def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
+def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of SentencePiece ids of every document, its end id included, with digests of them and their text."""
+    codec = load_piece_codec(spark, _tokenizer_file("piece_bpe_32k.model"))
+    coded = codec.round_trip("text", add_end=True).alias("coded")
+    return read_table(spark, sf_dir, "documents").select("doc_id", coded).select(
+        "doc_id",
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repair_summary(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The repair report of each ``conv_id`` in ``expected``, with a digest of its repaired transcript.
+
+    A conversation without turns has zeros, an empty audit and the digest of an empty text.
+    """
+    repair = ConversationRepair(turns)
+    parts = [expected.select("conv_id"), repair.report(), transcript_digests(repair.turns())]
+    counts = [F.zeroifnull(F.max(name)).alias(name) for name in parts[1].columns[1:-1]]
+    return union_by_name(parts).groupBy("conv_id").agg(
+        *counts,
+        F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+        F.coalesce(F.max("sha256"), F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def _tokenizer_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

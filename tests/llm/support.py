@@ -1,12 +1,16 @@
-"""Helpers for the corpus tests. All texts, URLs and archives in these tests are made up."""
+"""Helpers for the corpus tests. All texts, chat turns, URLs and archives in these tests are made up."""
 
+import heapq
 import random
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from ferrybook.llm.conversations.weights import Costs
+
 DOCS = "doc_id bigint, text string"
 LABELS = "doc_id bigint, label int"
 
@@ -64,3 +68,35 @@ def session_with(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name in values:
             spark.conf.unset(name)
+
+
+def plain_repair(rows: list[tuple[int | None, str, str]], costs: Costs = Costs()) -> tuple[tuple, list[tuple]]:
+    """The report and the repaired turns for rows of turn, role and text, by a best-first search over all edits."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row))
+    numbers, said = {turn for turn, _, _ in rows} - {None}, [row[1:] for row in rows]
+    endings = [text.rstrip(" \t\n\v\f\r")[-1:] for _, text in said]
+    faults = [
+        "blank" if not end else "duplicate" if said.index(row) < place else "truncated" if end not in ".!?" else None
+        for place, (row, end) in enumerate(zip(said, endings))
+    ]
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(one[:1] + other[:1] not in ("su", "ua", "au") for (one, _), (other, _) in pairwise(said))
+
+    agenda, seen = [(0, "", 0, [])], set()
+    while True:
+        cost, audit, place, turns = heapq.heappop(agenda)
+        initials = "".join(role[:1] or "?" for role, _ in turns)
+        if not re.fullmatch("s?(ua)*u?", initials) or (place, initials[-1:]) in seen:
+            continue
+        seen.add((place, initials[-1:]))
+        if place == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit), turns
+        moves = [(costs.insert, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if place < len(rows):
+            moves.append((costs.delete, "D", 1, []))
+            if faults[place] in (None, "truncated"):
+                extra = costs.truncated * (faults[place] == "truncated")
+                moves.append((extra, "K", 1, [said[place]]))
+                moves += [(extra + costs.rerole, "R", 1, [(role, said[place][1])]) for role in ("user", "assistant")]
+        for price, letter, step, added in moves:
+            heapq.heappush(agenda, (cost + price, audit + letter, place + step, turns + added))
