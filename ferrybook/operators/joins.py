@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
+from ferrybook.operators.fields import quoted
 from ferrybook.session import tunable
 
 Key = Column | str
@@ -19,17 +20,23 @@ _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 16
 
 
+def broadcast_size(rows: DataFrame, columns: Sequence[Key]) -> Column:
+    """An aggregate for the bytes that some columns of the rows would take in a broadcast."""
+    sizes = [F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(columns))]
+    for column, field in zip(columns, rows.select(*columns).schema):
+        if not isinstance(field.dataType, (NumericType, DatetimeType, BooleanType)):
+            value = F.col(column) if isinstance(column, str) else column
+            sizes.append(F.zeroifnull(F.octet_length(value.cast("string"))))
+    return F.zeroifnull(F.sum(sum(sizes)))
+
+
 def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, int]:
     """Measure materialized rows. Returns them, marked for broadcast if they fit the limit, and their number.
 
     Spark only has an estimate for such rows, and would shuffle the other side of a join before finding
     out that it needn't have.
     """
-    sizes = [F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))]
-    for column in rows.schema:
-        if not isinstance(column.dataType, (NumericType, DatetimeType, BooleanType)):
-            sizes.append(F.zeroifnull(F.octet_length(F.col(f"`{column.name}`").cast("string"))))
-    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(sum(sizes)))).first()
+    count, size = rows.agg(F.count("*"), broadcast_size(rows, list(map(quoted, rows.columns)))).first()
     return (F.broadcast(rows) if size <= tunable(rows.sparkSession, "broadcastBytes") else rows), count
 
 

@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 
 from ferrybook.operators.fields import conform, require_columns
 from ferrybook.operators.joins import Key, attach, broadcast_if_small, exclude_keys
+from ferrybook.operators.key_set import KeySet
 from ferrybook.operators.latest import lacks_key, last_batch_per_key
 from ferrybook.session import materialize
+from ferrybook.sinks.gathered import GatheredTable
 from ferrybook.sinks.table import Table
 
 logger = logging.getLogger(__name__)
 
+Target = Table | GatheredTable
 
-def upsert(target: Table, batch: DataFrame, keys: Sequence[str]) -> int:
+
+def upsert(target: Target, batch: DataFrame, keys: Sequence[str]) -> int:
     """Delete the stored rows with the batch's keys, then insert the whole batch.
 
     Repeated keys in the batch all survive; reduce it with ``last_row_per_key`` first if they shouldn't.
     Null keys match nothing.
     """
-    batch = _fitted(target, batch)
-    return _merge(target, batch, batch.select(*keys), keys)
+    loaded = KeySet.storing(_fitted(target, batch), keys)
+    return _merge(target, loaded.batch, keys, loaded)
 
 
 def upsert_batches(
-    target: Table,
+    target: Target,
     rows: DataFrame,
     keys: Sequence[str],
     batch_column: str,
@@ -43,13 +47,13 @@ def upsert_batches(
     fit = partial(conform, schema=target.read().schema if target.exists() else rows.schema)
     survivors, fitted = fit(last_batch_per_key(rows, keys, [*order, batch_column])), fit(rows)
     if batch_column not in survivors.columns:
-        return _merge(target, survivors, fitted.select(*keys), keys, progress=progress)
+        return _merge(target, survivors, keys, KeySet.of(fitted, keys), progress)
     on = [*keys, F.when(lacks_key(keys), F.struct(batch_column))]
-    return _merge(target, survivors, fitted.select(*keys, batch_column), on, match_null=True, progress=progress)
+    return _merge(target, survivors, on, KeySet.of(fitted, on, match_null=True), progress)
 
 
 def update(
-    target: Table,
+    target: Target,
     changes: DataFrame,
     keys: Sequence[str],
     assignments: Mapping[str, Column],
@@ -64,17 +68,14 @@ def update(
     stored = target.read_around(changes.select(*keys))
     require_columns(stored, assignments)
     matched = attach(stored, changes.select(*keys, F.struct("*").alias("change")), keys, "inner")
-    updated = _fitted(target, matched.withColumns(dict(assignments)))
-    return _merge(target, updated, updated.select(*keys), keys, progress=progress)
+    updated = KeySet.storing(_fitted(target, matched.withColumns(dict(assignments))), keys)
+    return _merge(target, updated.batch, keys, updated, progress)
 
 
 def refresh(target: Table, rows: DataFrame, allow_empty: bool = False) -> int:
     """Replace the whole content. No rows usually means a broken extract, so that needs ``allow_empty``."""
-    rows = _fitted(target, rows)
-    count = rows.count()
-    logger.info("Refreshing %s with %d rows", target.name, count)
-    if count or allow_empty or not target.exists():
-        target.replace(rows)
+    count = target.refill(_fitted(target, rows), allow_empty)
+    logger.info("%s %s with %d rows", "Refreshed" if count or allow_empty else "Did not refresh", target.name, count)
     return count
 
 
@@ -83,24 +84,14 @@ def append_new(target: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     target.append(exclude_keys(rows, target.read(), keys, match_null=True) if target.exists() else rows)
 
 
-def _fitted(target: Table, batch: DataFrame) -> DataFrame:
-    """Fit the batch to the target's columns and types, and fix it before the target is touched."""
-    return materialize(conform(batch, target.read().schema) if target.exists() else batch)
+def _fitted(target: Target, batch: DataFrame) -> DataFrame:
+    return conform(batch, target.read().schema) if target.exists() else batch
 
 
-def _merge(
-    target: Table,
-    batch: DataFrame,
-    batch_keys: DataFrame,
-    on: Sequence[Key],
-    match_null: bool = False,
-    progress: int | None = None,
-) -> int:
-    """A batch with few enough keys is broadcast, so the stored rows are copied without a shuffle."""
-    batch_keys, count = broadcast_if_small(batch_keys)
-    logger.info("Loading %d rows into %s", count, target.name)
-    if count or not target.exists():
-        target.merge(batch, on, batch_keys, match_null, progress)
+def _merge(target: Target, batch: DataFrame, on: Sequence[Key], replaced: KeySet, progress: int | None = None) -> int:
+    logger.info("Loading %d rows into %s", replaced.count, target.name)
+    if replaced.count or not target.exists():
+        target.merge(batch, on, replaced, progress=progress)
     elif progress is not None:
         target.mark_progress(progress)
-    return count
+    return replaced.count

@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from ferrybook.functions.text import empty_to_null
 from ferrybook.operators.fields import conform, quoted
-from ferrybook.operators.joins import Key, exclude_keys, keep_keys
+from ferrybook.operators.joins import Key
+from ferrybook.operators.key_set import KeySet
 from ferrybook.paths import file_system, qualified
-from ferrybook.session import configure
+from ferrybook.session import configure, observed
 from ferrybook.sinks.key_ranges import RANGE_SUFFIX, KeyRanges
 
 Partition = Mapping[str, Any]
@@ -131,17 +132,30 @@ class Table:
             self._publish(progress, emptied=[])
         return self
 
+    def refill(self, rows: DataFrame, allow_empty: bool = False) -> int:
+        """Like ``replace``, but returns the number of rows, and changes nothing for none unless ``allow_empty``.
+
+        The rows are computed once, and counted by the job that writes them.
+        """
+        layout = self.create(rows.schema).partition_columns()
+        gathered = _gathered(_placed(rows, self._key_ranges(self._stored())), layout)
+        _, written = observed(gathered, self._stage, rows=F.count("*"))
+        if written["rows"] or allow_empty:
+            self._publish(None, self._unstaged_partitions() if layout else [])
+        return written["rows"]
+
     def merge(
         self,
         rows: DataFrame,
         on: Sequence[Key],
-        deleting: DataFrame | None = None,
+        deleting: DataFrame | KeySet | None = None,
         match_null: bool = False,
         progress: int | None = None,
     ) -> None:
         """Delete the stored rows whose key occurs in ``deleting`` (default: ``rows``) and insert ``rows``.
 
-        ``deleting`` must hold at least the keys of ``rows``.
+        ``deleting`` must hold at least the keys of ``rows``. They are measured, unless they come as a ``KeySet``, and
+        the stored rows that stay are copied without a shuffle as far as that set allows.
 
         Of a partitioned table, only the partitions that lose or gain a row are rewritten. If it is laid out
         by one of the keys, no others are read either, and ranges that have grown too large are split. A new
@@ -151,27 +165,28 @@ class Table:
         if not self.exists():
             self._create_from(rows, progress, KeyRanges.for_new_table(rows.schema, key_columns))
             return
-        deleting = rows if deleting is None else deleting
+        if not isinstance(deleting, KeySet):
+            deleting = KeySet.of(rows if deleting is None else deleting, on, match_null)
         stored = self._stored()
         ranges = self._key_ranges(stored)
         layout = [ranges.column] if ranges else self.partition_columns()
         rows = _placed(conform(rows, _visible(stored).schema, strict=True), ranges)
         if not layout:
-            self._stage(exclude_keys(stored, deleting, on, match_null).union(rows))
+            self._stage(deleting.exclude(stored).union(rows))
             self._publish(progress, emptied=[])
             return
         if ranges and ranges.key in key_columns:
-            starts = _distinct_values(deleting, ranges.start())
+            starts = _distinct_values(deleting.batch, ranges.start())
             is_touched = F.col(ranges.column).isin(starts)
-            kept = exclude_keys(stored.where(is_touched), deleting, on, match_null)
+            kept = deleting.exclude(stored.where(is_touched))
             if cuts := ranges.cuts_for(kept.union(rows).where(is_touched)):
                 kept, rows = (_placed(each, ranges.split_at(cuts)) for each in (kept, rows))
             touched = {(str(start),) for start in starts.union(cuts)}
         else:
             label = F.struct(*[empty_to_null(F.col(name).cast("string")).alias(name) for name in layout])
-            changed = keep_keys(stored, deleting, on, match_null).union(rows)
+            changed = deleting.keep(stored).union(rows)
             labels = dict(_distinct_values(changed, F.struct(F.to_json(label), label)))
-            kept = exclude_keys(stored.where(F.to_json(label).isin(list(labels))), deleting, on, match_null)
+            kept = deleting.exclude(stored.where(F.to_json(label).isin(list(labels))))
             touched = set(map(tuple, labels.values()))
         self._stage(kept.union(_gathered(rows, layout)))
         staged = {tuple(partition.values()) for partition in self._partition_folders(self._staging).values()}
@@ -219,7 +234,7 @@ class Table:
         selectors = [FileSelector(root, allow_not_found=True, recursive=True) for root in (home, home + _VERSIONS)]
         files = (info.path for selector in selectors for info in system.get_file_info(selector) if info.is_file)
         with_data = {posixpath.dirname(path) for path in files if posixpath.basename(path)[0] not in "._"}
-        return sorted(with_data - {file_system(folder)[1] for folder in in_use})
+        return sorted(with_data - {file_system(qualified(self.spark, folder))[1] for folder in in_use})
 
     def _key_ranges(self, stored: DataFrame) -> KeyRanges | None:
         column = stored.columns[-1]
@@ -231,8 +246,11 @@ class Table:
 
     def _replace_partitions(self, rows: DataFrame, layout: Sequence[str], progress: int | None) -> None:
         self._stage(_gathered(rows, layout))
+        self._publish(progress, self._unstaged_partitions())
+
+    def _unstaged_partitions(self) -> list[Partition]:
         stored, staged = self._partition_folders(self.name), self._partition_folders(self._staging)
-        self._publish(progress, emptied=[stored[folder] for folder in stored.keys() - staged.keys()])
+        return [stored[folder] for folder in stored.keys() - staged.keys()]
 
     def _create_from(self, rows: DataFrame, progress: int | None, ranges: KeyRanges | None = None) -> None:
         """Write the first content, and only then make the table known, with all its partitions at once."""

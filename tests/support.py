@@ -4,10 +4,13 @@ import json
 import math
 import os
 import time
-from collections import Counter
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -85,12 +88,57 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
+def assert_even_slices(extracted: DataFrame, size: int, least_mean: int) -> None:
+    """Slice 0 holds the undated rows, and the others follow in time, neither too large nor on average too small."""
+    slices = defaultdict(list)
+    for number, announced, updated_at in extracted.select("slice_no", "announced", "updated_at").collect():
+        slices[number, announced].append(updated_at)
+        assert (number == 0) == (updated_at is None)
+    assert all(announced == len(times) for (_, announced), times in slices.items())
+    dated = {number: times for (number, _), times in sorted(slices.items()) if number}
+    assert list(dated) == list(range(1, len(dated) + 1)) and least_mean * len(dated) <= sum(map(len, dated.values()))
+    assert all(len(times) <= size or len(set(times)) == 1 for times in dated.values())
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(dated.values()))
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution ends with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows all shuffles carry when the frame is computed."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return total
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """The result of an action, and how many Spark jobs it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def mounted(spark: SparkSession, folder: Path) -> tuple[SparkSession, str]:
+    """A new session, and a path to the folder that only its Hadoop settings can open."""
+    session, store = spark.newSession(), uuid.uuid4().hex
+    session.conf.set(f"fs.viewfs.mounttable.{store}.link./data", folder.as_uri())
+    return session, f"viewfs://{store}/data"
+
+
 def plans_labelled(spark: SparkSession, description: str) -> list[str]:
     """The plans of the recent actions, writes and checkpoints under a job description, once Spark has noted any."""
     store, deadline = spark._jsparkSession.sharedState().statusStore(), time.monotonic() + 30
@@ -120,6 +168,33 @@ class Recorded:
         return [Request(**json.loads(line)) for line in lines]
 
 
+@dataclass
+class FakeListing:
+    """A service that lists some records in the form that ``sources.listing`` describes."""
+
+    records: list[dict[str, Any]]
+    now: str | None = None
+    longest_page: int = 1_000
+    refuses: Callable[[Request], bool] = lambda _: False
+
+    def __call__(self, request: Request) -> Response:
+        if self.refuses(request):
+            return Response(503, "Try again later")
+        matching = self.records
+        for name, statement in request.params.items():
+            if name.startswith("filter["):
+                matching = [record for record in matching if self._passes(record.get(name[7:-1]), statement)]
+        page = matching[request.params["page[offset]"] :][: min(request.params["page[limit]"], self.longest_page)]
+        return Response(200, json.dumps({"data": page, "meta": {"count": len(matching), "now": self.now}}))
+
+    @staticmethod
+    def _passes(value: Any, statement: str) -> bool:
+        if value is None or statement == "null":
+            return value is None and statement == "null"
+        read, (start, end) = int if isinstance(value, int) else at, statement.split("..")
+        return (not start or read(start) <= read(value)) and (not end or read(value) < read(end))
+
+
 class Stop(Exception):
     """Stands for the process being killed."""
 
