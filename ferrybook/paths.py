@@ -7,16 +7,31 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote, urlparse
 
+from py4j.java_gateway import JavaObject
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and folder that Spark gives it, so that it means the same on every machine."""
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that the session's settings give a path, and the path in full."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return system.makeQualified(location).toString()
+    return system, system.makeQualified(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and folder that Spark gives it, so that it means the same on every machine.
+
+    Only Spark knows its mount tables, so a mounted path, which need not exist yet, becomes the path behind it.
+    """
+    system, location = hadoop_location(spark, path)
+    if location.toUri().getScheme() != "viewfs":
+        return location.toString()
+    missing = []
+    while not system.exists(location):
+        location, missing = location.getParent(), [location.getName(), *missing]
+    return posixpath.join(system.resolvePath(location).toString(), *missing)
 
 
 def file_system(uri: str) -> tuple[FileSystem, str]:

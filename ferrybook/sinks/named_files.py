@@ -4,6 +4,7 @@ Sorting and formatting are done in parallel, into segments in the shared folder.
 segments into that file is left to one task, which streams them whatever their size.
 """
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -27,7 +28,7 @@ _BYTES_PER_COPY = 8 * 2**20
 def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:
     """Join rows of ``file_name``, ``place`` and ``text`` into files under a shared folder.
 
-    ``pieces`` is read twice. Each file appears only when complete. Returns ``file_name`` and ``bytes``.
+    ``pieces`` is read twice. Each file appears only when complete. Returns what ``join_segments`` does.
     """
     spark = configure(pieces.sparkSession)
     scratch = qualified(spark, scratch_path(spark, "segments"))
@@ -42,16 +43,19 @@ def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:
 
 
 def join_segments(segments: DataFrame, folder: str) -> DataFrame:
-    """Copy the byte ranges in rows of ``SEGMENTS`` into their files by ``place``. Returns names and ``bytes``."""
+    """Copy the byte ranges in rows of ``SEGMENTS`` into their files by ``place``; a null length means to the end.
+
+    Returns each ``file_name`` with the number of its ``bytes`` and their ``sha256``.
+    """
     folder = qualified(configure(segments.sparkSession), folder)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in arrow_rows(batch))
-        files = ({"file_name": name, "bytes": _copy(folder, name, own)} for name, own in groupby(rows, itemgetter(0)))
+        files = (_copy(folder, name, own) for name, own in groupby(rows, itemgetter(0)))
         return map(pa.RecordBatch.from_pylist, chunks(files, _FILES_PER_TRANSFER))
 
     ordered = segments.repartition("file_name").sortWithinPartitions("file_name", "place")
-    return materialize(ordered.drop("place").mapInArrow(join, "file_name string, bytes bigint"))
+    return materialize(ordered.drop("place").mapInArrow(join, "file_name string, bytes bigint, sha256 string"))
 
 
 def _write_segments(rows: Iterable[tuple[str, str]], uri: str, place: int) -> Iterator[dict]:
@@ -62,13 +66,17 @@ def _write_segments(rows: Iterable[tuple[str, str]], uri: str, place: int) -> It
             yield {"file_name": name, "place": place, "uri": uri, "start": start, "length": length}
 
 
-def _copy(folder: str, name: str, segments: Iterable[tuple[str, str, int, int]]) -> int:
+def _copy(folder: str, name: str, segments: Iterable[tuple[str, str, int, int | None]]) -> dict:
     if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"{name!r} is not the name of a file in {folder}")
+    digest = hashlib.sha256()
     with new_file(posixpath.join(folder, name)) as stream:
         for _, uri, start, length in segments:
             system, path = file_system(uri)
             with system.open_input_file(path) as source:
-                for offset in range(start, start + length, _BYTES_PER_COPY):
-                    stream.write(source.read_at(min(_BYTES_PER_COPY, start + length - offset), offset))
-        return stream.tell()
+                end = source.size() if length is None else start + length
+                for offset in range(start, end, _BYTES_PER_COPY):
+                    content = source.read_at(min(_BYTES_PER_COPY, end - offset), offset)
+                    digest.update(content)
+                    stream.write(content)
+        return {"file_name": name, "bytes": stream.tell(), "sha256": digest.hexdigest()}

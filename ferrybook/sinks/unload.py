@@ -11,7 +11,7 @@ from ferrybook.functions.delimited import split_unquoted
 from ferrybook.paths import qualified
 from ferrybook.session import scratch_path
 from ferrybook.sinks.named_files import join_segments
-from ferrybook.sources.folders import list_files
+from ferrybook.sources.folders import Folder
 
 BODY_SUFFIX = "_query_"
 HEADER_SUFFIX = "_header_"
@@ -125,12 +125,12 @@ def _write_one_file(lines: DataFrame, folder: str, text_format: TextFormat, over
     spark = lines.sparkSession
     parts = qualified(spark, scratch_path(spark, "parts"))
     lines.write.option("maxRecordsPerFile", 0).text(parts, compression=text_format.compression)
-    segments = list_files(spark, parts).select(
+    segments = Folder(spark, parts).keys().select(
         F.concat(F.lit("part-00000"), F.regexp_extract("object_key", r"\..*", 0)).alias("file_name"),
         F.regexp_extract("object_key", r"\d+", 0).cast("bigint").alias("place"),
         F.concat(F.lit(f"{parts}/"), "object_key").alias("uri"),
         F.lit(0).alias("start"),
-        F.col("size").alias("length"),
+        F.lit(None).cast("bigint").alias("length"),
     )
     # A partitioned write of no rows claims the folder under Spark's own rules and leaves it empty.
     nothing = spark.range(0, 0, 1, 1).withColumn("line", F.lit("")).write.partitionBy("id")

@@ -18,7 +18,7 @@ from ferrybook.functions.text import empty_to_null
 from ferrybook.operators.joins import attach, broadcast_if_small
 from ferrybook.session import configure, materialize
 from ferrybook.sources.dataset import SCHEMAS
-from ferrybook.sources.folders import list_files, read_pieces
+from ferrybook.sources.folders import Folder
 
 FILE_COLUMNS = ("object_key", "modified_at")
 
@@ -40,8 +40,10 @@ class FileTable:
         return self.files.selectExpr("object_key", "0 AS piece_no", "file_text AS text")
 
     def lines(self) -> DataFrame:
-        """One row per non-empty ``line``, split at LF."""
-        return self.files.select(*FILE_COLUMNS, F.explode(F.split("file_text", "\n")).alias("line")).where("line <> ''")
+        """One row per non-empty ``line``, split at LF. A byte order mark is no part of the first."""
+        text = F.col("file_text")
+        unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+        return self.files.select(*FILE_COLUMNS, F.explode(F.split(unmarked, "\n")).alias("line")).where("line <> ''")
 
     def records(self, delimiter: str) -> DataFrame:
         """One row per non-blank data record, with its ``fields`` and the ``labels`` of its file's header."""
@@ -53,22 +55,21 @@ class FileTable:
 
 @dataclass(frozen=True)
 class FileFolder:
-    """The listed files of a folder, with the methods of ``FileTable``. Files of all sizes are read in pieces."""
+    """The files of a folder, with the methods of ``FileTable``. Files of all sizes are read in pieces."""
 
-    files: DataFrame
-    folder: str
+    folder: Folder
 
     def is_empty(self) -> bool:
-        return self.files.isEmpty()
+        return self.folder.keys().isEmpty()
 
     def pieces(self) -> DataFrame:
-        return read_pieces(self.files, self.folder).drop("modified_at")
+        return self.folder.pieces_of_all()
 
     def lines(self) -> DataFrame:
-        return FileTable(read_pieces(self.files, self.folder).withColumnRenamed("text", "file_text")).lines()
+        return self.folder.lines().select(*FILE_COLUMNS, F.make_valid_utf8("line").alias("line")).where("line <> ''")
 
     def records(self, delimiter: str) -> DataFrame:
-        blocks = _record_blocks(read_pieces(self.files, self.folder), delimiter)
+        blocks = _record_blocks(self.folder.pieces(), delimiter)
         first = F.min(F.struct("place", split_fields(F.get("records", 0), delimiter).alias("labels"))).alias("header")
         headers, _ = broadcast_if_small(materialize(blocks.groupBy("object_key").agg(first)))
         start = F.when(F.col("place") == F.col("header.place"), 2).otherwise(1)
@@ -91,7 +92,7 @@ def open_files(spark: SparkSession, location: str, prefix: str = "", pattern: st
     location = location.rstrip("/")
     if location.endswith(".parquet"):
         return FileTable(spark.read.schema(SCHEMAS["landed_files"]).parquet(location).where(wanted))
-    return FileFolder(list_files(spark, location, prefix).where(wanted), location)
+    return FileFolder(Folder(spark, location, prefix, wanted))
 
 
 def read_by_position(files: Files, delimiter: str, names: Sequence[str]) -> DataFrame:

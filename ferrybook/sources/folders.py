@@ -1,89 +1,191 @@
-"""The text files under a folder, read in parallel pieces that end at line ends.
+"""The text files under a folder, read by Spark's own scan from any file system that the session is set up for.
 
-Spark's own readers pass over empty files and names that start with an underscore or a dot, and they don't tell
-whether a file's last line is ended. Here the files are listed explicitly and their bytes are kept exactly.
+That scan splits large files, decompresses the others, and tells each line's file and split. It has three habits that
+a load cannot live with, and each is made up for here: it passes over names that start with an underscore or a dot, it
+gives no row for an empty file, and it drops the byte order mark and hides whether the last line was ended.
 """
 
-import io
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
-from itertools import count
-from typing import BinaryIO
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrybook.paths import file_system, qualified
-from ferrybook.session import shuffle_partitions, tunable
-
-# What Spark and this library leave beside their output: markers, checksums and unfinished files.
-_BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS\Z|\.[^/]+\.(?:crc|part)\Z|_temporary/)")
-_COMPRESSED = r"\.(gz|bz2|zst)\z"
-_HADOOP_COMPRESSED = (".deflate", ".lz4", ".snappy")
-
-
-def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """``object_key``, ``modified_at`` and ``size`` of the files whose key starts with ``prefix``."""
-    system, root = file_system(qualified(spark, folder))
-    searched = FileSelector(posixpath.dirname(posixpath.join(root, prefix)), allow_not_found=True, recursive=True)
-    files = ((posixpath.relpath(info.path, root), info) for info in system.get_file_info(searched) if info.is_file)
-    rows = [
-        {"object_key": key, "modified_at": info.mtime, "size": info.size}
-        for key, info in files
-        if key.startswith(prefix) and not _BOOKKEEPING.search(key)
-    ]
-    columns = pa.schema({"object_key": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
-    listing = pa.Table.from_pylist(rows, columns)
-    return spark.createDataFrame(listing, "object_key string, modified_at timestamp_ntz, size bigint")
-
-
-def read_pieces(files: DataFrame, folder: str) -> DataFrame:
-    """The listed files as ``text`` pieces that give each file when joined in the order of ``piece_no``.
-
-    Every file has a piece 0, and every piece but its last ends in LF. The pieces of one file are read side by side,
-    unless it is compressed with gzip, bzip2 or Zstandard; then one task streams through it.
+from ferrybook.functions.times import to_utc
+from ferrybook.operators.joins import attach, broadcast_if_small, exclude_keys
+from ferrybook.paths import hadoop_location
+from ferrybook.session import materialize, materialize_observed, tunable
+
+# What Spark and this library leave beside their output: markers, logs, checksums and unfinished files.
+_BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS\Z|\.[^/]+\.(?:crc|part)\Z|_(?:temporary|spark_metadata)(?:/|\Z))")
+_PASSED_OVER = re.compile(r"(?:^|/)(?:\.[^/]*|_[^/=]*)\Z")
+_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)$"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_BYTE_ORDER_MARK = "﻿"
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """Paths for Spark's reader, the options that it needs for them, and the ``object_key`` of a file ``path``."""
+
+    spark: SparkSession
+    paths: list[str]
+    options: dict[str, str]
+    object_key: Column
+
+    def read(self, separator: str = "\n") -> DataFrame:
+        return self.spark.read.options(**self.options, recursiveFileLookup=True).text(self.paths, lineSep=separator)
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """Replace the column ``uri`` by the file's ``object_key``."""
+        encoded = F.replace(F.regexp_replace("uri", "^[^/]*(?://[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+        decoded = rows.withColumn("path", F.url_decode(encoded))
+        return decoded.withColumn("object_key", self.object_key).drop("uri", "path")
+
+
+class Folder:
+    """The files under a location whose ``object_key`` starts with ``prefix`` and passes ``wanted``."""
+
+    def __init__(self, spark: SparkSession, location: str, prefix: str = "", wanted: Column | None = None) -> None:
+        system, root = hadoop_location(spark, location)
+        _, start = hadoop_location(spark, posixpath.join(location, posixpath.dirname(prefix)))
+        root_length, pattern = len(root.toUri().getPath().rstrip("/")) + 1, _GLOB_SIGN.sub(r"\\\g<0>", start.toString())
+        self._spark = spark
+        self._wanted = F.col("object_key").startswith(prefix) & (F.lit(True) if wanted is None else wanted)
+        self._scans = [_Scan(spark, [pattern] * system.exists(start), {}, F.substr("path", F.lit(root_length + 1)))]
+        if hidden := dict(_hidden_entries(spark, pattern, root_length)):
+            self._scans.append(_under_plain_names(spark, hidden))
+
+    def keys(self) -> DataFrame:
+        """The ``object_key`` of every file, empty ones included. Spark's own list of files never leaves the JVM."""
+        jvm, listed = self._spark._jvm, []
+        for scan in self._scans:
+            uris = jvm.scala.Predef.genericWrapArray(scan.read()._jdf.inputFiles()).toSeq()
+            dataset = self._spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+            listed.append(scan.keyed(DataFrame(dataset.toDF(), self._spark).toDF("uri")))
+        return reduce(DataFrame.union, listed).where(self._wanted)
+
+    def lines(self, separator: str = "\n") -> DataFrame:
+        """Every ``line`` in reading order, with its file's key, time and ``size``, and its split's ``start``.
+
+        No file is opened that is not wanted, since Spark applies tests of a path to its list of files.
+        """
+        columns = [
+            "_metadata.file_path",
+            to_utc(F.col("_metadata.file_modification_time")),
+            "_metadata.file_size",
+            "_metadata.file_block_start",
+            "value",
+        ]
+        names = ("uri", "modified_at", "size", "start", "line")
+        scanned = (scan.keyed(scan.read(separator).select(*columns).toDF(*names)) for scan in self._scans)
+        return reduce(DataFrame.union, scanned).where(self._wanted)
+
+    def pieces(self) -> DataFrame:
+        """The files that hold any line, as ``text`` pieces that give each file when joined by ``piece_no``.
+
+        A file starts with its piece 0, and every piece but its last ends in LF. The text is not shuffled. The pieces
+        are stored, because splits depend on the size of the cluster and could differ between two reads.
+        """
+        is_compressed = F.col("object_key").rlike(_COMPRESSED)
+        glued = _glued(self.lines(), tunable(self._spark, "pieceBytes"))
+        pieces, seen = materialize_observed(glued, compressed=F.count_if(is_compressed))
+        files = pieces.groupBy("object_key").agg(
+            F.max("piece_no").alias("last_no"),
+            F.sum(F.length("content")).alias("bytes"),
+            F.max(F.when(~is_compressed, F.col("size"))).alias("size"),
+        )
+        if seen["compressed"]:
+            files = self._with_unpacked_sizes(files, pieces.where(is_compressed))
+        files, _ = broadcast_if_small(materialize(files.selectExpr("object_key", "last_no", "size - bytes AS unread")))
+
+        # Against the file's size, a byte order mark leaves three bytes unread, and an LF that was added is one too many.
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        was_marked = (F.col("piece_no") == 0) & ((F.col("unread") > 0) | text.startswith(_BYTE_ORDER_MARK))
+        was_open = F.expr("piece_no = last_no AND unread IN (-1, 2)")
+        trimmed = F.substr("content", F.lit(1), F.length("content") - was_open.cast("int"))
+        restored = attach(pieces, files, ["object_key"]).withColumn("content", trimmed)
+        exact = F.concat_ws("", F.when(was_marked, _BYTE_ORDER_MARK), text).alias("text")
+        return restored.select("object_key", "modified_at", "piece_no", exact)
+
+    def pieces_of_all(self) -> DataFrame:
+        """``pieces`` without their times, and an empty one for each empty file."""
+        filled = self.pieces().drop("modified_at")
+        empty = exclude_keys(self.keys().distinct(), filled.where("piece_no = 0"), ["object_key"])
+        return filled.union(empty.selectExpr("object_key", "0", "''"))
+
+    def _with_unpacked_sizes(self, files: DataFrame, compressed_pieces: DataFrame) -> DataFrame:
+        """Fill in the ``size`` of compressed files, without any byte order mark, from a second scan.
+
+        The reader hides whether a file ends in its separator. Cut at a common character in place of LF, a file comes
+        out longer than before exactly if it ends in LF.
+        """
+        openings = F.regexp_extract_all(F.expr("string(substr(content, 1, 100))"), F.lit("[ -~]"), 0)
+        common = compressed_pieces.select(F.explode(openings)).agg(F.mode("col", deterministic=True)).first()[0]
+        recut = self.lines(common or " ").where(F.col("object_key").rlike(_COMPRESSED))
+        lengths = recut.groupBy("object_key").agg(F.sum(F.octet_length("line") + 1).alias("recut_bytes"))
+        size = F.expr("coalesce(size, IF(recut_bytes > bytes, bytes, bytes - 1))")
+        return files.join(lengths, "object_key", "left").withColumn("size", size)
+
+
+def _hidden_entries(spark: SparkSession, pattern: str, root_length: int) -> Iterator[tuple[str, str]]:
+    """The key and URI of each file or folder that Spark would pass over. The store is searched a level at a time."""
+    for depth in count():
+        system, level = hadoop_location(spark, pattern + "/*" * (depth + 1))
+        if not system.globStatus(level):
+            return
+        for status in system.globStatus(hadoop_location(spark, f"{pattern}{'/*' * depth}/[._]*")[1]):
+            uri = status.getPath().toUri()
+            key = uri.getPath()[root_length:]
+            if _PASSED_OVER.search(key) and not _BOOKKEEPING.search(key):
+                yield key, uri.toString()
+
+
+def _under_plain_names(spark: SparkSession, hidden: dict[str, str]) -> _Scan:
+    """Mount hidden files and folders under numbers, in a view file system that exists only for this scan."""
+    view = uuid.uuid4().hex
+    names = [f"{number}{''.join(re.findall(_COMPRESSED, key))}" for number, key in enumerate(hidden)]
+    links = {f"fs.viewfs.mounttable.{view}.link./{name}": uri for name, uri in zip(names, hidden.values())}
+    mounted, rest = (F.regexp_extract("path", r"(?s)^/(\d+)[^/]*(.*)", group) for group in (1, 2))
+    object_key = F.concat(F.lit(list(hidden))[mounted.cast("int")], rest)
+    paths = [f"viewfs://{view}/{name}" for name in names]
+    return _Scan(spark, paths, {**links, "fs.viewfs.impl.disable.cache": "true"}, object_key)
+
+
+def _glued(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    """Join the consecutive lines of each split into pieces of binary ``content``, with an LF after every line.
+
+    A ``piece_no`` is the split's start plus the bytes read in it so far. A later split skips at least one byte before
+    its first line, so the numbers rise through a file.
     """
-    spark = files.sparkSession
-    folder, piece_bytes = qualified(spark, folder), tunable(spark, "pieceBytes")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
-        for split in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            path, number = posixpath.join(root, split["object_key"][0].as_py()), split["split_no"][0].as_py()
-            for piece_no, content in _pieces(system, path, number, piece_bytes):
-                piece = split.drop_columns("split_no").append_column("piece_no", pa.array([piece_no]))
-                yield piece.append_column("text", pa.array([content.decode(errors="replace")]))
-
-    splits = files.select("object_key", "modified_at", F.explode_outer(_split_numbers(piece_bytes)).alias("split_no"))
-    spread = splits.repartition(shuffle_partitions(spark))
-    return spread.mapInArrow(read, "object_key string, modified_at timestamp_ntz, piece_no bigint, text string")
-
-
-def _split_numbers(piece_bytes: int) -> Column:
-    numbers = F.expr(f"sequence(0L, greatest(size - 1, 0) DIV {piece_bytes})")
-    return F.when(~F.col("object_key").rlike(_COMPRESSED), numbers)
-
-
-def _pieces(system: FileSystem, path: str, split_no: int | None, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """The lines that start within one split, or without a split all pieces of the file."""
-    if path.endswith(_HADOOP_COMPRESSED):
-        raise ValueError(f"{path} must be plain, or compressed with gzip, bzip2 or Zstandard")
-    if split_no is None:
-        with io.BufferedReader(system.open_input_stream(path, compression="detect")) as stream:
-            yield 0, _whole_lines(stream, piece_bytes)
-            yield from zip(count(1), iter(lambda: _whole_lines(stream, piece_bytes), b""))
-        return
-    with io.BufferedReader(system.open_input_file(path)) as stream:
-        left = piece_bytes
-        if split_no:
-            stream.seek(split_no * piece_bytes - 1)
-            left -= len(stream.readline(piece_bytes + 1)) - 1
-        if left:
-            yield split_no, _whole_lines(stream, left)
-
-
-def _whole_lines(stream: BinaryIO, size: int) -> bytes:
-    return stream.read(size - 1) + stream.readline()
+
+    def glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in _runs(batch, "object_key", "start"))
+        for (_, start), own in groupby(runs, lambda run: (run["object_key"][0], run["start"][0].as_py())):
+            position = start + (start > 0)
+            for run in own:
+                sizes = pc.binary_length(run["line"]).to_numpy().astype(np.int64) + 1
+                numbered = run.append_column("piece", pa.array((np.cumsum(sizes) - sizes) // piece_bytes))
+                for piece in _runs(numbered, "piece"):
+                    content = pc.binary_join(pa.ListArray.from_arrays([0, len(piece)], piece["line"]), b"\n")
+                    content = pc.binary_join_element_wise(content, b"", b"\n")
+                    head = piece.select(["object_key", "modified_at", "size"])[:1]
+                    yield head.append_column("piece_no", pa.array([position])).append_column("content", content)
+                    position += pc.binary_length(content)[0].as_py()
+
+    schema = "object_key string, modified_at timestamp_ntz, size bigint, piece_no bigint, content binary"
+    return lines.withColumn("line", F.col("line").cast("binary")).mapInArrow(glue, schema)
+
+
+def _runs(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
+    """The stretches of a batch in which the columns keep their values."""
+    ends = np.unique(np.concatenate([pc.run_end_encode(batch[name]).run_ends for name in columns]))
+    return (batch[start:end] for start, end in pairwise([0, *ends.tolist()]))

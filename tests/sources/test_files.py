@@ -3,14 +3,15 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ferrybook.sources.files import open_files, read_by_label, read_by_position
-from tests.support import at, bag, rows_of
+from tests.support import at, bag, executed_plan, mounted, rows_of
 
 
-@pytest.fixture(params=["table", "folder", "small pieces", "small pieces of gzip"])
+@pytest.fixture(params=["table", "folder", "small pieces", "small pieces of gzip", "small splits of a mount"])
 def store(request, spark, frame, tmp_path):
     """Puts texts at a location of each kind and opens it."""
 
@@ -25,6 +26,11 @@ def store(request, spark, frame, tmp_path):
             (tmp_path / f"{key}{ending}").write_bytes(pack(text.encode()))
         if request.param == "folder":
             return open_files(spark, str(tmp_path), prefix)
+        if "mount" in request.param:
+            session, location = mounted(spark, tmp_path)
+            session.conf.set("spark.sql.files.maxPartitionBytes", "23")
+            session.conf.set("spark.sql.files.maxPartitionNum", "8")
+            return open_files(session, location, prefix)
         return open_files(in_small_pieces(spark), f"file:{tmp_path}", prefix)
 
     return put
@@ -88,3 +94,28 @@ def test_pieces_add_up_to_the_exact_files(store):
 def test_finding_no_file_is_no_error(store):
     files = store({"present": "text"}, prefix="absent/")
     assert files.is_empty() and files.lines().isEmpty() and files.records(",").isEmpty()
+
+
+def test_lines_are_the_same_from_every_store(store):
+    files = store({"a[1]{x}/b*": "\ufeffone\r\n\ntwo", "a[1]{x}/_c=d": "three\n", "a1x/b": "unwanted\n"}, "a[1]{x}/")
+    expected = bag(("a[1]{x}/b*", "one\r"), ("a[1]{x}/b*", "two"), ("a[1]{x}/_c=d", "three"))
+    assert rows_of(named(files.lines()), "object_key", "line") == expected
+    assert "Arrow" not in executed_plan(files.lines())
+
+
+def test_marks_codecs_and_nested_hidden_names_are_read_exactly_and_bookkeeping_is_not(spark, tmp_path):
+    texts = {"marked": "\ufeffa\n", "twice": "\ufeff\ufeffa", "_a/.b/_c d%+": "deep\n", "_a/e": "\n", "f.zst": "1\n2"}
+    texts["g.bz2"] = "1\n2\n"
+    for key, text in {**texts, "_SUCCESS": "", "_temporary/0/part": "unfinished"}.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        with pa.output_stream(tmp_path / key, compression="detect") as stream:
+            stream.write(text.encode())
+    (tmp_path / "latin").write_bytes(b"caf\xe9\n")
+    pieces = open_files(*mounted(spark, tmp_path)).pieces()
+    assert rows_of(pieces, "object_key", "text") == bag(*texts.items(), ("latin", "caf\ufffd\n"))
+
+
+def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path):
+    (tmp_path / "wanted.csv").write_text("id\n1\n")
+    (tmp_path / "other.csv.gz").write_text("corrupted for the test, so that reading it would fail")
+    assert rows_of(open_files(spark, str(tmp_path), "wanted").records(","), "fields") == bag((["1"],))
