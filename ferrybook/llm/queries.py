@@ -34,8 +34,10 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-# Words that label a URL as unwanted where no rule speaks.
-SPAM_WORDS = ("ads", "bets", "betting", "casino", "pills", "poker", "porn", "viagra")
+# Where no rule speaks, a page that declares another language labels its URL as unwanted.
+WANTED_LANGUAGES = ("en",)
+
+_DECLARED_LANGUAGE = r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,9 +84,13 @@ def multiprobe_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by the longest rule or else by its path template."""
-    is_spam = F.when(F.col("url").rlike(rf"(?i)\b({'|'.join(SPAM_WORDS)})\b"), True)
-    return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES, is_spam)
+    """Whether each page's URL is allowed, by the longest rule or else by its path template.
+
+    The templates learn from the pages' content which parts of a site are in unwanted languages. They then also judge
+    the URLs whose page declares no language, or has not been fetched.
+    """
+    language = F.nullif(F.lower(F.regexp_extract("html", _DECLARED_LANGUAGE, 1)), F.lit(""))
+    return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES, is_bad=~language.isin(*WANTED_LANGUAGES))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +100,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in 16 shards that have equally many rows and the same mixture of sources."""
+    """Every document's place in 16 shards that have equally many rows and the same mixture of sources.
+
+    A null text has the size and checksum of an empty one. Each row is placed on its own, so equal texts may part.
+    """
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + 1
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     docs = read_table(spark, sf_dir, "documents")

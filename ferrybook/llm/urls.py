@@ -1,7 +1,8 @@
 """URL filters: explicit rules, and a tree of path templates that extends labels to similar URLs.
 
-Everything here is built from Spark's own functions. The tree grows on one row per host and path shape, a level at a
-time, and each level only aggregates and joins. So no task ever holds all URLs or all branches of a host.
+Everything here is built from Spark's own functions. The tree grows on one row per host and path shape, from one fork
+to the next, and each pass only aggregates and joins the shapes that have not ended. So it covers paths of any depth, and
+no task ever holds all URLs or all branches of a host.
 """
 
 import string
@@ -11,14 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrybook.operators.fields import union_by_name
 from ferrybook.operators.joins import attach, broadcast_if_small
-from ferrybook.session import configure, materialize
+from ferrybook.session import configure, materialize, materialize_observed
 
 # Parts of a path that are variable by their very form, with their wildcards.
 _VARIABLE_FORMS = (
     (r"\b\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\b|\b\p{XDigit}{16,}\b", "{id}"),
     (r"\b\d+\b", "{n}"),
 )
+_PARENT = ("host", "template")
 _COUNTS = ("urls", "labelled", "bad")
 _RATE_BINS = 20
 _RARE_BIN = -1
@@ -51,12 +54,14 @@ class TemplateTree:
     # Siblings with this many labels each are merged unless their shares of bad ones differ by more than ``max_z``.
     min_labels: int = 5
     max_z: float = 1.96
-    # Segments below this depth are summed up as ``**``.
-    depth: int = 6
     # A template's purity is its share of bad labels after adding this many labels, half of them bad.
     smoothing: float = 2.0
     min_purity: float = 0.8
 
+    def __post_init__(self) -> None:
+        if self.min_variants < 2:
+            raise ValueError("A wildcard must stand for at least two segments")
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """The host, with A to Z in lower case, and the path. Both are empty for null and for text without ``://``."""
@@ -81,15 +86,14 @@ def filter_urls(
     A rule's verdict also labels its URLs. The others are labelled by ``is_bad``, which is null where nothing is known.
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and the template's ``purity``, one row
     per input row. Repeated rows count as often as they occur. A null or malformed URL has an empty host and path.
-    A template without labels is allowed.
+    A template without labels is allowed. Other columns only serve ``is_bad``, and no rows give no rows.
     """
     configure(pages.sparkSession)
     host, path = url_parts(F.col("url"))
     label = F.lit(None).cast("boolean") if is_bad is None else is_bad
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("is_bad"))
-    urls = parsed.withColumns(
-        {"rule": matching_rule(F.col("host"), F.col("path"), rules), "shape": _shape(F.col("path"), tree.depth)}
-    )
+    host, path = F.col("host"), F.col("path")
+    urls = parsed.withColumns({"rule": matching_rule(host, path, rules), "shape": _shape(path)})
     label = F.coalesce(F.col("rule.verdict") == "block", "is_bad")
     shapes = urls.groupBy("host", "shape").agg(F.count("*"), F.count(label), F.count_if(label))
     templates, _ = broadcast_if_small(materialize(_templates(shapes.toDF("host", "shape", *_COUNTS), tree)))
@@ -99,12 +103,11 @@ def filter_urls(
     return attach(urls, templates, ["host", "shape"]).select("page_id", "host", "path", *decision, "template", "purity")
 
 
-def _shape(path: Column, depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The segments of a path, with wildcards for numbers and ids."""
     for form, wildcard in _VARIABLE_FORMS:
         path = F.regexp_replace(path, form, wildcard)
-    shortened = F.regexp_replace(path, f"(?s)^((?:/++[^/]++){{{depth}}})/++[^/].*", "$1/**")
-    return F.array_remove(F.split(shortened, "/"), "")
+    return F.array_remove(F.split(path, "/"), "")
 
 
 def _totals() -> list[Column]:
@@ -113,20 +116,38 @@ def _totals() -> list[Column]:
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each host and shape, its ``template`` with that template's number of labels and its purity."""
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        shapes = shapes.withColumn("segment", F.get("shape", level))
-        nodes = shapes.dropna(subset="segment").groupBy("host", "template", "segment").agg(*_totals())
-        grown = attach(shapes, _branches(nodes, tree), ["host", "template", "segment"])
-        template = F.concat_ws("/", "template", "branch").alias("template")
-        shapes = materialize(grown.select("host", "shape", *_COUNTS, template))
-
-    shapes = shapes.replace("", "/", "template")
+    growing, ended = shapes.withColumns({"template": F.lit(""), "rest": F.col("shape")}), []
+    while True:
+        growing, seen = materialize_observed(growing, unfinished=F.count_if(F.size("rest") > 0))
+        ended.append(growing.where(F.size("rest") == 0).drop("rest"))
+        if not seen["unfinished"]:
+            break
+        forked = materialize(_at_next_fork(growing.where(F.size("rest") > 0))).withColumn("segment", F.get("rest", 0))
+        nodes = forked.dropna(subset="segment").groupBy(*_PARENT, "segment").agg(*_totals())
+        grown = attach(forked, _branches(nodes, tree), [*_PARENT, "segment"])
+        growing = _advanced(grown, F.col("branch"), F.lit(1))
+
+    shapes = union_by_name(ended).replace("", "/", "template")
     purity = F.try_divide(F.col("bad") + tree.smoothing / 2, F.col("labelled") + tree.smoothing).alias("purity")
     judged = shapes.groupBy("host", "template").agg(*_totals()).select("host", "template", "labelled", purity)
     return attach(shapes.drop(*_COUNTS), judged, ["host", "template"])
 
 
+def _at_next_fork(shapes: DataFrame) -> DataFrame:
+    """Move the segments on which all shapes of a template agree into it. A segment without siblings stays as it is."""
+    longest = shapes.groupBy(*_PARENT).agg(F.max_by("rest", F.size("rest")).alias("longest"))
+    differs = F.transform("rest", lambda segment, place: segment != F.get("longest", place))
+    agreed = F.min(F.nullif(F.array_position(differs, True), F.lit(0)).cast("int") - 1)
+    forks = attach(shapes, longest, _PARENT).groupBy(*_PARENT).agg(agreed.alias("agreed"))
+    steps = F.coalesce("agreed", F.size("rest"))
+    return _advanced(attach(shapes, forks, _PARENT), F.slice("rest", 1, steps), steps)
+
+
+def _advanced(shapes: DataFrame, added: Column, steps: Column) -> DataFrame:
+    template, rest = F.concat_ws("/", "template", added), F.slice("rest", steps + 1, F.size("rest"))
+    return shapes.select("host", "shape", *_COUNTS, template.alias("template"), rest.alias("rest"))
+
+
 def _branches(nodes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``branch`` that each segment under a template joins: ``*``, a merger such as ``{de,...}``, or its own.
 

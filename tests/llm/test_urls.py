@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,68 @@ from tests.support import bag, executed_plan, rows_of
 PAGES = "page_id bigint, url string"
 
 
+def _plain_tree(urls: list[tuple[int, list[str], bool | None]], tree: TemplateTree, template: str = "") -> dict:
+    """The template and verdict of each id among one host's ids, remaining segments and labels, by recursion."""
+
+    def labels(members: list[tuple]) -> list[bool]:
+        return [label for _, _, label in members if label is not None]
+
+    def alike(one: list[bool], other: list[bool]) -> bool:
+        pooled = sum(one + other) / len(one + other)
+        error = math.sqrt(pooled * (1 - pooled) * (1 / len(one) + 1 / len(other)))
+        return abs(sum(one) / len(one) - sum(other) / len(other)) <= tree.max_z * error
+
+    children, bins, merged = defaultdict(list), defaultdict(list), defaultdict(list)
+    for number, segments, label in urls:
+        children[segments[0] if segments else None].append((number, segments[1:], label))
+    known = labels(ended := children.pop(None, []))
+    is_blocked = known and (sum(known) + tree.smoothing / 2) / (len(known) + tree.smoothing) >= tree.min_purity
+    verdicts = {number: (template or "/", "block" if is_blocked else "allow") for number, _, _ in ended}
+
+    rare = [segment for segment, members in children.items() if len(members) < tree.min_urls]
+    for segment, members in children.items():
+        if segment not in rare and len(known := labels(members)) >= tree.min_labels:
+            bins[20 * sum(known) // len(known)].append(segment)
+    pooled = {rate: [label for name in names for label in labels(children[name])] for rate, names in bins.items()}
+    for rate, names in bins.items():
+        merged[max((len(other), at) for at, other in pooled.items() if alike(pooled[rate], other))] += names
+    branches = {f"{{{min(names)},...}}": names for names in merged.values() if len(names) > 1}
+    branches |= {"*": rare} if len(rare) >= tree.min_variants else {}
+    branches |= {name: [name] for name in children.keys() - {name for names in branches.values() for name in names}}
+    for branch, names in branches.items():
+        verdicts |= _plain_tree([url for name in names for url in children[name]], tree, f"{template}/{branch}")
+    return verdicts
+
+
+def test_templates_and_verdicts_equal_those_of_a_plain_tree(frame):
+    generator, tree, by_host = random.Random(1), TemplateTree(), defaultdict(list)
+    for number in range(1_500):
+        steps = [["en", "de", "fr"], ["a/b/c/d/e/f", "a/b/x", f"u{number % 300}x"], ["ads", "news", "news", "blog"]]
+        path = "/".join(map(generator.choice, steps[: generator.choice([0, 2, 3, 3, 3])]))
+        label = generator.choice([None, generator.random() < (0.97 if "ads" in path else 0.6 if "fr" in path else 0.1)])
+        by_host[generator.choice("aaab")].append((number, path.split("/") if path else [], label))
+    rows = [(n, f"http://{host}/{'/'.join(path)}", bad) for host, urls in by_host.items() for n, path, bad in urls]
+    judged = by_id(filter_urls(frame(f"{PAGES}, bad boolean", *rows), [], F.col("bad"), tree))
+    expected = _plain_tree(by_host["a"], tree) | _plain_tree(by_host["b"], tree)
+    assert {number: (row.template, row.verdict) for number, row in judged.items()} == expected
+    assert any(template.endswith("/e/f/ads") and verdict == "block" for template, verdict in expected.values())
+
+
+def test_of_equally_long_rules_the_first_wins(frame):
+    rules = [Rule("block", "a.org", "/"), Rule("allow", "org", "/xy")]
+    pages = frame(PAGES, (1, "http://a.org/xy"))
+    assert [filter_urls(pages, ordered).first().verdict for ordered in (rules, rules[::-1])] == ["block", "allow"]
+
+
+def test_the_pages_content_teaches_a_template_to_block_a_page_without_any(spark, frame, tmp_path):
+    fetched = [(lang, f"<!DOCTYPE html><HTML dir=ltr LANG='{lang}-CH'>") for lang in ["de", "en"] * 8]
+    pages = [("de", None), ("en", "<html>"), *fetched]
+    rows = [(number, f"http://a.org/{lang}/{number}", html) for number, (lang, html) in enumerate(pages)]
+    frame(f"{PAGES}, html string", *rows).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = by_id(url_verdicts(spark, str(tmp_path)))
+    assert [(judged[n].rule, judged[n].verdict) for n in (0, 1)] == [(None, "block"), (None, "allow")]
+
+
 def test_hosts_paths_and_the_longest_rule(frame):
     cases = {
         "https://Example.COM/en/A?x=/1#y": ("example.com", "/en/A", "example.com/en/", "block"),
@@ -45,12 +110,12 @@ def test_templates_generalise_merge_and_reject(frame):
         "a.org/docs/123e4567-e89b-12d3-a456-426614174000": ("/docs/{id}", 0.5, "allow"),
         "b.org/user/namea/ads/1.html": ("/user/namea/ads/{n}.html", 0.5, "allow"),
         "b.org/once/2": ("/once/{n}", 2 / 3, "allow"),
-        "b.org" + "/x" * 50_000: ("/x/x/x/x/**", 0.5, "allow"),
+        "b.org" + "/x" * 50_000: ("/x" * 50_000, 0.5, "allow"),
         "b.org": ("/", 0.5, "allow"),
     }
     urls = [*[(url, None) for url in unlabelled], *labelled]
     pages = frame(f"{PAGES}, spam boolean", *[(n, f"http://{url}", spam) for n, (url, spam) in enumerate(urls)])
-    judged = by_id(filter_urls(pages, [], F.col("spam"), TemplateTree(depth=4)))
+    judged = by_id(filter_urls(pages, [], F.col("spam")))
     assert [(judged[n].template, judged[n].purity, judged[n].verdict) for n in range(9)] == list(unlabelled.values())
 
 
@@ -72,4 +137,5 @@ def test_every_standard_page_gets_a_verdict(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = by_id(url_verdicts(spark, folder))
     assert len(judged) == read_table(spark, folder, "pages").count()
-    assert {row.verdict for row in judged.values()} == {"allow", "block"}
+    assert {row.verdict for row in judged.values() if row.rule} == {"allow", "block"}
+    assert {row.verdict for row in judged.values() if not row.rule} == {"allow", "block"}
