@@ -45,7 +45,8 @@ _BYTES_PER_ROW = 1_000
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.{arc,arc.gz}") -> DataFrame:
     """The qualified ``path`` of every file under a folder whose name fits the pattern. No file is opened."""
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True).select("path")
+    files = spark.read.load(qualified(spark, folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select("path")
 
 
 def convert_archives(
@@ -109,6 +110,22 @@ def read_warc(archives: DataFrame) -> DataFrame:
     return _spread_paths(archives).mapInArrow(read, _RECORDS)
 
 
+def summarize_captures(records: DataFrame, label: Column) -> DataFrame:
+    """Each response and revisit among the rows of ``read_warc``, named by ``label``, with its full payload's measures.
+
+    Returns ``label``, ``payload_bytes``, the hexadecimal ``payload_digest``, ``record_type`` and, as ``refers_to``, the
+    label of the response that a revisit stands for. The measures are taken from that response's stored bytes, and are
+    null if it is not among the records. No payload is shuffled.
+    """
+    measures = ["bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest"]
+    captures = records.where(F.col("record_type").isin("response", "revisit")).withColumn("label", label)
+    measured = materialize(captures.selectExpr("label", *measures, "record_type", "record_id", "refers_to AS wanted"))
+    responses, revisits = measured.where("record_type = 'response'"), measured.where("record_type = 'revisit'")
+    originals = responses.selectExpr("record_id AS wanted", "label AS refers_to", "payload_bytes", "payload_digest")
+    resolved = attach(revisits.select("label", "record_type", "wanted"), originals, ["wanted"])
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id", "wanted")
+
+
 def _spread_paths(archives: DataFrame) -> DataFrame:
     return archives.select("path").dropna().distinct().repartition(shuffle_partitions(configure(archives.sparkSession)))
 

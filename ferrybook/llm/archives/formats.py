@@ -4,6 +4,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import BinaryIO
@@ -21,6 +22,8 @@ _FILE_HEADER = re.compile(rf"(?=filedesc://){_CAPTURE} (?P<length>\d+)")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _READ_BYTES = 2**20
+# The window setting with which zlib reads and writes the gzip format.
+_GZIP = 31
 _GZIP_LEVEL = 3
 
 
@@ -41,7 +44,8 @@ class ArcReader:
     """The records of an ARC file, beginning with the file's own description.
 
     Lines that are no header of the file's version are skipped and counted in ``skipped_bytes``. A record that the
-    file ends in is kept and marked. An empty file has no records; any other without a known version is an error.
+    file or its gzip stream ends in is kept and marked. A file that is empty, or ends before it has told its version,
+    has no records; any other without a known version is an error.
     """
 
     def __init__(self, uri: str) -> None:
@@ -50,21 +54,23 @@ class ArcReader:
 
     def __iter__(self) -> Iterator[ArcRecord]:
         header, offset = _FILE_HEADER, 0
-        with _opened(self._uri) as stream:
+        with _opened(self._uri, may_be_cut=True) as stream:
             while line := stream.readline():
                 fields = header.fullmatch(line.decode(errors="replace").rstrip("\r\n"))
                 if not fields or not (date := _warc_date(fields["date"])):
-                    if header is _FILE_HEADER:
+                    if header is _FILE_HEADER and (line.endswith(b"\n") or not b"filedesc:".startswith(line[:9])):
                         raise ValueError(f"{self._uri} is not an ARC file")
                     self.skipped_bytes += len(line) if line.strip() else 0
                     offset += len(line)
                     continue
                 content, content_type = _read(stream, int(fields["length"])), fields["content_type"]
+                truncated = len(content) < int(fields["length"])
                 if header is _FILE_HEADER:
+                    if not content and (truncated or not line.endswith(b"\n")):
+                        return
                     header, content_type = _ARC_HEADERS.get(content.partition(b" ")[0]), "text/plain"
                     if header is None:
                         raise ValueError(f"{self._uri} has an unknown ARC version")
-                truncated = len(content) < int(fields["length"])
                 yield ArcRecord(offset, fields["url"], fields["ip"], date, content_type, content, truncated)
                 offset += len(line) + len(content)
 
@@ -73,7 +79,7 @@ def warc_member(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A WARC record as a gzip member of its own, so that readers can seek to it. Null fields are left out."""
     lines = [f"{name}: {_CONTROL.sub(' ', value)}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
-    return zlib.compress(b"".join([head.encode(), block, b"\r\n\r\n"]), _GZIP_LEVEL, wbits=31)
+    return zlib.compress(b"".join([head.encode(), block, b"\r\n\r\n"]), _GZIP_LEVEL, wbits=_GZIP)
 
 
 def warc_records(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -105,9 +111,33 @@ def header_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in fields if colon}
 
 
-def _opened(uri: str) -> BinaryIO:
+@contextmanager
+def _opened(uri: str, may_be_cut: bool = False) -> Iterator[BinaryIO]:
     system, path = file_system(uri)
-    return io.BufferedReader(system.open_input_stream(path, compression="detect"), _READ_BYTES)
+    is_lenient = may_be_cut and path.endswith(".gz")
+    with system.open_input_stream(path, compression=None if is_lenient else "detect") as stream:
+        buffered = io.BufferedReader(stream, _READ_BYTES)
+        yield io.BufferedReader(_GzipUntilCut(buffered), _READ_BYTES) if is_lenient else buffered
+
+
+class _GzipUntilCut(io.RawIOBase):
+    """The content of consecutive gzip members, which simply ends where they were cut off."""
+
+    def __init__(self, compressed: BinaryIO) -> None:
+        self._compressed, self._member, self._unread = compressed, zlib.decompressobj(_GZIP), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            if self._member.eof:
+                self._member, self._unread = zlib.decompressobj(_GZIP), self._member.unused_data
+            given = self._unread or self._compressed.read(io.DEFAULT_BUFFER_SIZE)
+            part, self._unread = self._member.decompress(given, len(buffer)), self._member.unconsumed_tail
+            if part or not given:
+                buffer[: len(part)] = part
+                return len(part)
 
 
 def _read(stream: BinaryIO, length: int) -> bytes:

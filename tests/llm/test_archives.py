@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ferrybook.llm.archives.conversion import convert_archives, list_archives, read_warc
+from ferrybook.llm.archives.conversion import convert_archives, list_archives, read_warc, summarize_captures
 from ferrybook.llm.archives.formats import ArcReader, warc_records
-from tests.support import bag, rows_of
+from tests.support import bag, mounted, rows_of
 
 # Made-up archives. The page holds text that looks like ARC and WARC headers, which only declared lengths get past.
 HEAD = b"HTTP/1.0 200 OK\r\nServer: made-up\r\n\r\n"
@@ -100,6 +100,31 @@ def test_damage_is_skipped_or_marked(tmp_path):
     assert reader.skipped_bytes == len(damage)
 
 
+def test_a_gzip_file_that_is_cut_anywhere_keeps_what_came_before(tmp_path):
+    packed = b"".join(map(gzip.compress, VERSION_2[:4]))
+    contents = [record.partition(b"\n")[2][:-1] for record in VERSION_2[:4]]
+    for length in range(len(packed) + 1):
+        (tmp_path / "cut.arc.gz").write_bytes(packed[:length])
+        records = list(ArcReader(f"file:{tmp_path}/cut.arc.gz"))
+        assert len(records) >= packed[:length].count(packed[:4]) - 1
+        for record, content in zip(records, contents):
+            assert content.startswith(record.content) and record.truncated == (record.content != content)
+    assert len(records) == 4
+
+
+def test_archives_on_a_mount_convert_and_their_revisits_resolve_to_the_plain_digests(spark, legacy, tmp_path):
+    session, root = mounted(spark, tmp_path)
+    written = convert_archives(list_archives(session, f"{root}/old crawl"), f"{root}/new/crawl")
+    payloads = {"a.example/a%20b": PAGE, "a.example/short": PAGE[:99], "b.example/": PAGE, "b.example/short": PAGE[:99]}
+    payloads |= {"b.example/empty": b"", "b.example/long": PAGE * 40_000}
+    expected = [
+        (f"http://{url}", len(payload), hashlib.sha256(payload).hexdigest())
+        + (("revisit", "http://b.example/") if "%20" in url else ("response", None))
+        for url, payload in payloads.items()
+    ]
+    assert rows_of(summarize_captures(read_warc(written), F.col("url"))) == bag(*expected)
+
+
 @pytest.mark.parametrize("content", [b"plain text\n", VERSION_1[0].replace(b"1 0 Ex", b"3 0 Ex")])
 def test_other_files_are_refused(tmp_path, content):
     (tmp_path / "other").write_bytes(content)
