@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ferrybook.llm.arrays import ranges
 from ferrybook.llm.samples import bounded_sample
-from ferrybook.operators.joins import exclude_keys
+from ferrybook.operators.fields import union_by_name
+from ferrybook.operators.joins import exclude_keys, keep_keys
 from ferrybook.session import configure, materialize
 
 Trial = tuple[np.ndarray, np.ndarray]
@@ -113,17 +114,27 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, search:
     Ties go to the smaller id, and a query never finds its own id. A query whose buckets hold fewer than ``k`` rows
     is compared with all rows, so it has fewer results only if there are no more.
 
-    Null ids take no part, nor do vectors that are null, zero, not finite throughout, or of another length than most
-    rows have. An id with several vectors counts once, at its least distance.
+    Null ids take no part, nor do vectors that are null, zero or not finite throughout. Only vectors of one length have
+    a distance, so each length is searched on its own. An id with several vectors counts once, at its least distance.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for")
     spark = configure(rows.sparkSession)
     rows, queries = _usable(rows), _usable(queries)
-    commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return _best(spark.createDataFrame([], _FOUND), k)
-    dimension, row_count = commonest
+    lengths = keep_keys(_lengths(rows).groupBy("length").count(), _lengths(queries), ["length"]).collect()
+    found = [_nearest_of_length(rows, queries, *counted, k, search).drop("rank") for counted in lengths]
+    return _best(union_by_name(found or [spark.createDataFrame([], _FOUND)]), k)
+
+
+def _lengths(rows: DataFrame) -> DataFrame:
+    return rows.select(F.size("vector").alias("length"))
+
+
+def _nearest_of_length(
+    rows: DataFrame, queries: DataFrame, dimension: int, row_count: int, k: int, search: Search
+) -> DataFrame:
+    spark = rows.sparkSession
     rows = materialize(rows.where(F.size("vector") == dimension).distinct())
     queries = materialize(queries.where(F.size("vector") == dimension).distinct())
     per_block = max(search.block_bytes // (8 * dimension + 16 * search.tables), 1)

@@ -65,6 +65,12 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_found(frame):
     assert rows_of(found) == bag((1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 4, 2.0**100))
 
 
+def test_vectors_of_a_rarer_length_find_each_other(frame):
+    rows = frame(VECTORS, (1, [1.0]), (2, [2.0]), (3, [4.0]), (4, [1.0, 1.0]), (5, [4.0, 5.0]))
+    found = nearest_neighbours(rows, rows.where("vec_id IN (1, 4)"))
+    assert rows_of(found) == bag((1, 1, 2, 1.0), (1, 2, 3, 3.0), (4, 1, 5, 5.0))
+
+
 def test_no_rows_or_a_single_row_give_no_neighbours(frame):
     for rows in (frame(VECTORS), frame(VECTORS, (1, [1.0]))):
         found = nearest_neighbours(rows, rows)
