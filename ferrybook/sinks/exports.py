@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from ferrybook.functions.text import strip_newlines
 from ferrybook.operators.fields import map_columns
-from ferrybook.session import materialize
+from ferrybook.session import materialize_observed
 
 logger = logging.getLogger(__name__)
 
@@ -65,11 +65,10 @@ def read_export(spark: SparkSession, folder: str, format_name: str, schema: Stru
 def write_results(rows: DataFrame, folder: str, overwrite: bool = False) -> int:
     """Write a folder of pipe-delimited files with a header, and return the number of rows.
 
-    The rows are computed once. If there are none, that is logged and nothing is written or replaced.
+    The rows are computed and counted in one job. If there are none, that is logged and nothing is written or replaced.
     """
-    rows = materialize(rows)
-    count = rows.count()
-    if count:
+    rows, seen = materialize_observed(rows, count=F.count("*"))
+    if count := seen["count"]:
         rows.write.options(**_RESULT_OPTIONS).csv(folder, mode="overwrite" if overwrite else "error")
         logger.info("Wrote %d results to %s", count, folder)
     else:

@@ -1,5 +1,6 @@
 import csv
 import gzip
+import hashlib
 import json
 from datetime import date
 from decimal import Decimal
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 from ferrybook.sinks import exports
 from ferrybook.sinks.named_files import write_named_files
 from ferrybook.sinks.unload import TextFormat, read_unloaded, unload, unload_with_header
-from tests.support import at, bag, rows_of
+from tests.support import at, bag, jobs_of, rows_of
 
 # Garbled text, made up for the test from the characters that file formats treat specially.
 TRICKY = ["", "\ufeff", "|", ",", '"', "\\", "N", "n", "134", "NULL", "\r", "\n", " ", "\t", "#", "\0", "🌿", "\u2028"]
@@ -94,8 +95,13 @@ def test_empty_results_write_nothing(spark, tmp_path, caplog):
     assert "No results" in caplog.text
 
 
+def test_results_are_counted_without_a_job_of_their_own(spark, tmp_path):
+    assert jobs_of(spark, lambda: exports.write_results(spark.range(500), f"{tmp_path}/out")) == (500, 2)
+
+
 def test_named_files_hold_their_pieces_in_order(frame, tmp_path):
     pieces = frame("file_name string, place int, text string", ("a.gz", 2, "é"), ("b.txt", 1, ""), ("a.gz", 1, "x\r"))
-    assert rows_of(write_named_files(pieces, str(tmp_path / "out"))) == bag(("a.gz", 4), ("b.txt", 0))
+    described = [("a.gz", 4, hashlib.sha256("x\ré".encode()).hexdigest()), ("b.txt", 0, hashlib.sha256().hexdigest())]
+    assert rows_of(write_named_files(pieces, str(tmp_path / "out"))) == bag(*described)
     written = {path.name: path.read_bytes() for path in (tmp_path / "out").iterdir()}
     assert written == {"a.gz": "x\ré".encode(), "b.txt": b""}

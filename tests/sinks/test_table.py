@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ferrybook import Table
 from ferrybook.sinks import loads
-from tests.support import bag, rows_of, stopped_at
+from tests.support import bag, jobs_of, rows_of, stopped_at
 
 PAIRS = "k int, v string"
 PARTED = "k int, v string, part string"
@@ -217,3 +217,17 @@ def test_appending_new_rows_twice_stores_them_once(warehouse, frame):
     for rows in ([(1, "a"), (None, "b")], [(1, "changed"), (None, "b"), (2, "c")]):
         loads.append_new(table, frame(PAIRS, *rows), ["k"])
     assert rows_of(table.read()) == bag((1, "a"), (None, "b"), (2, "c"))
+
+
+@pytest.mark.parametrize("is_new", [True, False])
+def test_a_refresh_counts_its_rows_in_the_one_job_that_writes_them(spark, warehouse, frame, is_new):
+    table = warehouse.table("t") if is_new else warehouse.table("t").replace(frame("id bigint", (1,)))
+    assert jobs_of(spark, lambda: loads.refresh(table, spark.range(1000).where("id % 4 > 0"))) == (750, 1)
+    assert table.read().count() == 750
+
+
+def test_a_refresh_of_a_laid_out_table_drops_the_ranges_that_are_gone(spark, warehouse):
+    table = warehouse.table("t").lay_out(spark.range(100), "id")
+    assert loads.refresh(table, spark.range(100).where("id < 0")) == 0 and len(table.partitions()) == 4
+    assert loads.refresh(table, spark.range(5)) == 5 and len(table.partitions()) == 1
+    assert rows_of(table.read()) == rows_of(spark.range(5))
