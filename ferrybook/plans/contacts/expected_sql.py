@@ -17,6 +17,8 @@ EXCLUDE_KEYS = f"SELECT {FEED_COLUMNS} FROM contacts ANTI JOIN contact_updates U
 
 UPSERT_BY_KEY = f"SELECT {FEED_COLUMNS}, update_id FROM contact_updates UNION ALL BY NAME {EXCLUDE_KEYS}"
 
+UPSERT_LARGE_BATCH = UPSERT_BY_KEY
+
 JDBC_WRITE = f"SELECT {FEED_COLUMNS} FROM ({UPSERT_BY_KEY})"
 
 UPDATE_BY_KEY = f"""
@@ -32,6 +34,23 @@ SELECT * FROM (
     UNION ALL BY NAME SELECT {FEED_COLUMNS} FROM contacts)
 {last_batch("contact_id", "load_date DESC")}"""
 
+LOAD_LEDGER = """
+WITH sent AS (
+    SELECT contact_id, CAST(landed_at AS DATE) AS load_date, count(*) AS n FROM (SELECT DISTINCT * FROM contact_updates)
+    GROUP BY ALL
+), states AS (
+    FROM sent UNION ALL SELECT contact_id, DATE '-infinity', count(*) FROM contacts GROUP BY contact_id
+)
+SELECT *, CAST((SELECT count(*) FROM contacts) + sum(rows_sent - rows_deleted) OVER (ORDER BY load_date) AS BIGINT)
+    AS rows_after
+FROM (
+    SELECT sent.load_date, CAST(sum(sent.n) AS BIGINT) AS rows_sent,
+        CAST(sum(if(sent.contact_id IS NULL, sent.n, 0)) AS BIGINT) AS keyless_rows,
+        count(sent.contact_id) - count(former.n) AS new_keys, count(former.n) AS replaced_keys,
+        CAST(coalesce(sum(former.n), 0) AS BIGINT) AS rows_deleted
+    FROM sent ASOF LEFT JOIN states former ON sent.contact_id = former.contact_id AND sent.load_date > former.load_date
+    GROUP BY sent.load_date)"""
+
 SNAPSHOT_TABLE = f"""
 SELECT snapshot_id, 'contacts' AS source, 'manual' AS snapshot_type, created_at, 'load' AS tag_reason,
     contact_id, email, full_name, phone

@@ -11,6 +11,7 @@ from ferrybook.operators.joins import exclude_keys
 from ferrybook.operators.latest import last_row_per_key
 from ferrybook.operators.running import OrderedGroups, following, previous, rows_before
 from ferrybook.session import materialize
+from ferrybook.sinks.ledger import upsert_with_ledger
 from ferrybook.sinks.loads import update, upsert_batches
 from ferrybook.sinks.table import Table
 
@@ -82,6 +83,12 @@ def replay_days(
     return target.read()
 
 
+def load_days(target: Table, updates: DataFrame) -> DataFrame:
+    """Upsert each day that the target's ledger doesn't list yet, as ``replay_days`` would, and return that ledger."""
+    landed = updates.distinct().withColumn("load_date", F.col("landed_at").cast("date"))
+    return upsert_with_ledger(target, landed, KEY, "load_date")
+
+
 def applied_days(target: Table) -> DataFrame:
     """The days that ``replay_days`` has applied to the target, with their number of updates."""
     return target.sibling("days").read().where(F.col("load_no") <= target.progress())

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from ferrybook.functions.text import INTACT, TextProfile, apply_profile
 from ferrybook.operators.joins import attach
 from ferrybook.session import concurrently, materialize
-from ferrybook.sinks.loads import append_new, upsert_batches
-from ferrybook.sinks.table import Table
+from ferrybook.sinks.loads import Target, append_new, upsert_batches
 from ferrybook.sources.files import FILE_COLUMNS, open_files, parse_columns, read_by_position
 
 
 def sync_files(
-    location: str, delimiter: str, target: Table, key: str, prefix: str = "", profile: TextProfile = INTACT
+    location: str, delimiter: str, target: Target, key: str, prefix: str = "", profile: TextProfile = INTACT
 ) -> DataFrame:
     """Upsert each file as one batch, by modification time and then name, and return the target.
 

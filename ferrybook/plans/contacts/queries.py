@@ -10,7 +10,9 @@ from ferrybook.operators.sketches import profile_columns
 from ferrybook.plans.contacts import feed
 from ferrybook.plans.contacts.files import sync_files
 from ferrybook.plans.contacts.identity import identity_clusters
+from ferrybook.session import temporarily
 from ferrybook.sinks.database import append_rows, upsert_rows
+from ferrybook.sinks.ledger import LEDGER_COUNTS
 from ferrybook.sinks.loads import refresh, upsert
 from ferrybook.sinks.snapshots import SnapshotHistory
 from ferrybook.sinks.table import Table
@@ -49,6 +51,12 @@ def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read()
 
 
+def upsert_large_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``upsert_by_key`` as it runs when the batch's keys are too many to broadcast, through a Bloom filter of them."""
+    with temporarily(spark, {"spark.ferrybook.broadcastBytes": "0"}):
+        return upsert_by_key(spark, sf_dir)
+
+
 def jdbc_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts in a relational database, after the change feed was upserted there in one transaction."""
     database, table = scratch_database(spark)
@@ -69,6 +77,12 @@ def replay_daily_upserts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed.replay_days(target, read_updates(spark, sf_dir))
 
 
+def load_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each day's load of the change feed did to the contacts, as the load itself recorded it."""
+    target = working_copy(spark, sf_dir, *FEED_COLUMNS, update_id="bigint", load_date="date")
+    return feed.load_days(target, read_updates(spark, sf_dir)).select("load_date", *LEDGER_COUNTS)
+
+
 def snapshot_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored snapshots of the contacts before and after loading the change feed."""
     columns = ("contact_id", "email", "full_name", "phone")
