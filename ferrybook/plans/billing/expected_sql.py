@@ -268,3 +268,7 @@ WITH booked AS (
 SELECT account_id, step, action, object_id, amount, effective_date,
     CASE WHEN step = refused_step THEN 'failed' WHEN step > refused_step THEN 'skipped' ELSE 'ok' END AS status
 FROM judged WHERE action = 'cancel' OR NOT cancel_refused"""
+
+SYNC_BILLING_GATHERED = SYNC_BILLING_REST
+
+UNNOTIFIED_INVOICES = "FROM invoices ANTI JOIN (FROM notifications WHERE NOT failed) USING (account_id)"

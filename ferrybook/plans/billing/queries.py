@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from ferrybook.functions.documents import field
 from ferrybook.functions.text import QUOTE
 from ferrybook.operators.joins import attach
+from ferrybook.operators.key_set import KeySet
 from ferrybook.plans import dry_run
 from ferrybook.plans.billing import bill_runs, delinquency, exports, ledger, notices, receivables, sync, waterfall
 from ferrybook.plans.billing.delinquency import BOOK_TABLES, Books
 from ferrybook.plans.billing.live_settlement import cancel_then_settle, with_bookings
 from ferrybook.plans.billing.requests import WRITE_OFF, deliver_actions
-from ferrybook.session import concurrently
+from ferrybook.session import concurrently, temporarily
+from ferrybook.sinks.gathered import GatheredTable
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sinks.table import Table
 from ferrybook.sources.dataset import Dataset
@@ -39,6 +41,13 @@ def read_books(spark: SparkSession, sf_dir: str) -> Books[DataFrame]:
     return Books(*[Dataset(spark, sf_dir)[name] for name in BOOK_TABLES])
 
 
+def invoice_copy(spark: SparkSession, sf_dir: str) -> Table:
+    """A new table of the invoices, with an empty ``run_id``, for a sync to change."""
+    invoices = Dataset(spark, sf_dir)["invoices"].drop("due_date", "bill_run_id")
+    stored = invoices.withColumn("run_id", F.lit(None).cast("bigint"))
+    return Warehouse.scratch(spark).table("invoices").lay_out(stored, "invoice_id")
+
+
 def subscription_copy(spark: SparkSession, sf_dir: str) -> Table:
     """A new table of the subscriptions with an empty ``run_id``, for a sync to change."""
     subscriptions = Dataset(spark, sf_dir)["subscriptions"].drop("monthly_amount")
@@ -106,10 +115,22 @@ def bill_run_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sync_billing_rest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A copy of the invoice table after all landed JSON query results were upserted."""
+    pages, target = Dataset(spark, sf_dir)["api_pages"], invoice_copy(spark, sf_dir)
+    return sync.sync_billing_object(pages, INVOICE_QUERY, target, "invoice_id", INVOICE_FIELDS, QUOTE)
+
+
+def sync_billing_gathered(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of ``sync_billing_rest``, from a load that is kept beside the table until it amounts to half of it."""
+    pages = Dataset(spark, sf_dir)["api_pages"]
+    target = GatheredTable(invoice_copy(spark, sf_dir), ["invoice_id"], settle_share=0.5)
+    return sync.sync_billing_object(pages, INVOICE_QUERY, target, "invoice_id", INVOICE_FIELDS, QUOTE)
+
+
+def unnotified_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The invoices of accounts that no billing email has reached, found as for more accounts than can be broadcast."""
     data = Dataset(spark, sf_dir)
-    stored = data["invoices"].drop("due_date", "bill_run_id").withColumn("run_id", F.lit(None).cast("bigint"))
-    target = Warehouse.scratch(spark).table("invoices").lay_out(stored, "invoice_id")
-    return sync.sync_billing_object(data["api_pages"], INVOICE_QUERY, target, "invoice_id", INVOICE_FIELDS, QUOTE)
+    with temporarily(spark, {"spark.ferrybook.broadcastBytes": "0"}):
+        return KeySet.of(data["notifications"].where("NOT failed"), ["account_id"]).exclude(data["invoices"])
 
 
 def sync_billing_soap(spark: SparkSession, sf_dir: str) -> DataFrame:

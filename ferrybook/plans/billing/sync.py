@@ -12,15 +12,14 @@ from ferrybook.functions.text import INTACT, TextProfile, empty_to_null
 from ferrybook.functions.times import whole_seconds
 from ferrybook.operators.joins import attach
 from ferrybook.session import concurrently, materialize
-from ferrybook.sinks.loads import append_new, upsert_batches
-from ferrybook.sinks.table import Table
+from ferrybook.sinks.loads import Target, append_new, upsert_batches
 from ferrybook.sources.pages import REJECT_KEY, Endpoint
 
 
 def sync_billing_object(
     pages: DataFrame,
     endpoint: Endpoint,
-    target: Table,
+    target: Target,
     key: str,
     fields: Sequence[str],
     profile: TextProfile = INTACT,

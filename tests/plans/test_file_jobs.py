@@ -3,14 +3,17 @@ from datetime import date
 
 import pytest
 
-from ferrybook import Table
+from ferrybook import Table, Warehouse
+from ferrybook.plans.billing.exports import read_subscription_export
 from ferrybook.plans.contacts.feed import applied_days, replay_days
 from ferrybook.plans.contacts.files import sync_files
 from ferrybook.plans.reports.attachments import assemble_reports
-from ferrybook.plans.reports.bulk_load import USAGE_COLUMNS, copy_formatted, copy_into
+from ferrybook.plans.reports.bulk_load import USAGE_COLUMNS, LineFormat, copy_formatted, copy_into
 from ferrybook.plans.scoring.service import score_into_table
+from ferrybook.sinks.gathered import GatheredTable
+from ferrybook.sinks.unload import TextFormat, unload_with_header
 from ferrybook.sources.stored_sql import StoredQuery
-from tests.support import at, bag, rows_of, stopped_at
+from tests.support import at, bag, mounted, rows_of, stopped_at
 
 
 def test_files_apply_by_modification_time_and_one_bad_value_rejects_its_file(frame, warehouse, tmp_path):
@@ -98,6 +101,20 @@ def test_empty_and_hidden_parts_count_and_unnumbered_ones_do_not(spark, tmp_path
     assert rows_of(assemble_reports(spark, str(tmp_path), f"{tmp_path}/mail")) == bag(("a", 1, "one"), ("_s", 1, "s"))
 
 
+def test_every_file_job_works_on_a_store_that_only_spark_can_open(spark, tmp_path):
+    session, root = mounted(spark, tmp_path)
+    warehouse, rows = Warehouse.scratch(session), session.range(1, 4).selectExpr("id", "'Active' AS status")
+    unload_with_header(rows, f"{root}/parts/plans", ["id", "status"], TextFormat(",", compression="gzip"))
+    assert assemble_reports(session, f"{root}/parts", f"{root}/mail", part_folders=True).count() == 4
+    assert (tmp_path / "mail" / "plans.csv").read_text() == "id,status\n1,Active\n2,Active\n3,Active\n"
+
+    assert rows_of(read_subscription_export(session, f"{root}/mail"), "subscription_id", "status") == rows_of(rows)
+    copied, synced = (warehouse.table(name).create(rows.schema) for name in ("copied", "synced"))
+    assert copy_into(copied, root, "mail/", line_format=LineFormat(",", csv=True))
+    gathered = sync_files(f"{root}/mail", ",", GatheredTable(synced, ["id"]), "id")
+    assert rows_of(copied.read()) == rows_of(gathered) == rows_of(rows)
+
+
 def test_a_backfill_resumes_without_losing_or_repeating_a_day(frame, warehouse):
     days = [at(f"2024-01-0{day} 23:00") for day in (1, 2, 3)]
     versions = [(1, "a", days[0]), (1, "b", days[1]), (None, "c", days[1]), (2, "d", days[2]), (2, "d", days[2])]
