@@ -44,6 +44,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows can hold whole pages or documents, so batches for Python are bounded by their size as well.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A service that is read as a table takes a query's conditions into its requests.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # JSON that repeats a key is still well-formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -42,6 +42,9 @@ SCHEMAS = {
         update_id bigint, contact_id bigint, email string, external_id__c string, full_name string,
         phone string, account__r string, expires_in bigint, updated_at timestamp_ntz,
         landed_at timestamp_ntz""",
+    "prospect_changes": """
+        change_id bigint, prospect_id bigint, updated_at timestamp_ntz, name string, title string, email string,
+        opted_out boolean""",
     "landed_files": "object_key string, modified_at timestamp_ntz, file_text string",
     "api_pages": f"""
         page_id bigint, run_id bigint, endpoint string, request_key string, page_token string, {_RESPONSE}""",
