@@ -32,12 +32,17 @@ def process_available(stream: DataFrame, checkpoint: str, handle: SliceHandler,
             handle(rows, slice_no)
 
     writer = stream.writeStream.foreachBatch(handle_adaptively).outputMode(output_mode)
-    with temporarily(configure(stream.sparkSession), _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    while True:
+        with temporarily(configure(stream.sparkSession), _STATE_SETTINGS):
+            query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        # A run over a Python source has one slice only. If that was handled but not planned, it was a repeated one.
+        steps = query.lastProgress.durationMs if query.lastProgress else {}
+        if "addBatch" not in steps or "walCommit" in steps:
+            return
 
 
 def process_first_arrivals(stream: DataFrame, checkpoint: str, handle: SliceHandler) -> None:
