@@ -94,3 +94,20 @@ XML_LOCATOR = Paging("queryLocator", _next_locator, xml_envelope)
 # Asks for the records after the last one read, by update time and id. Unlike an offset, this position
 # doesn't shift when earlier records are changed or deleted during the scan.
 AFTER_LAST_RECORD = Paging("page[after]", _next_position)
+
+
+def after_last_of(time_field: str, key: str) -> Paging:
+    """Like ``AFTER_LAST_RECORD``, for flat records. The position of an undated record has an empty time."""
+
+    def next_position(page: Envelope, page_no: int) -> str | None:
+        if not _has_items(page.get("data")):
+            return None
+        if not isinstance(last := page["data"][-1], dict) or last.get(key) is None:
+            raise ValueError("The last record of the page has no position")
+        return f"{last.get(time_field) or ''},{last[key]}"
+
+    return Paging(AFTER_LAST_RECORD.token_parameter, next_position)
+
+
+# The parameters that tell the pages of one chain apart.
+TOKEN_PARAMETERS = {style.token_parameter for style in (OFFSET_LINKS, LIST_CURSOR, JSON_LOCATOR, AFTER_LAST_RECORD)}
