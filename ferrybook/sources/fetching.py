@@ -62,7 +62,7 @@ def fetch_each(
     if landing.exists():
         wanted = exclude_keys(wanted, landing.read().where("answered"), wanted.columns, match_null=True)
     pages = _Landing(landing)
-    for wave in service_waves(materialize(wanted), wanted.columns):
+    for wave in _waves(materialize(wanted), wanted.columns, fetch):
         pages.add(_run(wave, fetch_one, pages.last_id()))
     return landing.read()
 
@@ -111,7 +111,7 @@ def follow_chains(
     cursors = materialize(_next_requests(scans.dropna().distinct(), landed, first_token))
     while True:
         paused = []
-        for wave in service_waves(cursors, keys):
+        for wave in _waves(cursors, keys, fetch):
             fetched = _run(wave, walk, pages.last_id(), _CHAIN_FIELDS)
             if landed is not None and not cursors.where("page_no > 1").isEmpty():
                 fetched = _until_first_repeat(materialize(fetched), landed, keys).repartition(*keys)
@@ -143,6 +143,14 @@ class _Landing:
         return self._unread
 
 
+def _waves(work: DataFrame, keys: Sequence[str], fetch: Transport) -> Iterator[Wave]:
+    """The work, dealt to tasks and sorted there. A transport with a ``locality`` says which rows belong together."""
+    locality = fetch.locality(work) if hasattr(fetch, "locality") else None
+    lane, turn = locality or (F.xxhash64(*keys), F.lit(False))
+    for rows, tasks in service_waves(work.withColumn("_lane", lane), ["_lane"]):
+        yield Wave(rows.drop("_lane").sortWithinPartitions(turn, *work.columns), tasks)
+
+
 def _after(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The request that follows each page."""
     return pages.select(*keys, (F.col("page_no") + 1).alias("page_no"), F.col("next_token").alias("page_token"))
@@ -227,4 +235,4 @@ def _run(
         for chunk in chunks(stamped, _PAGES_PER_TRANSFER):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return work.sortWithinPartitions(*work.columns).mapInArrow(run, schema)
+    return work.mapInArrow(run, schema)

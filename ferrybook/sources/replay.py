@@ -1,60 +1,111 @@
-"""Answering requests from responses that were landed earlier, to repeat an extraction without its service."""
+"""Answering requests from responses that were landed earlier, to repeat an extraction without its service.
+
+Responses are stored in buckets by a hash of their scan, and in the order of their requests within a bucket. The
+fetching jobs deal out and sort their work by that same hash, so a task reads a bucket once, from front to back.
+"""
 
 import math
 import zlib
 from collections.abc import Sequence
+from functools import lru_cache
 
+import pyarrow as pa
 import pyarrow.parquet as parquet
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.paths import file_system, qualified
-from ferrybook.service import Request, Response, Transport, TransportFault
-from ferrybook.session import materialize
+from ferrybook.service import Request, Response, TransportFault
+from ferrybook.session import materialize_observed
+from ferrybook.sources.paging import TOKEN_PARAMETERS
+
+BUCKET_BYTES = 16 * 2**20
 
-_BUCKET_BYTES = 2**20
-_CACHED_BUCKETS = 32
+_GROUP_BYTES = 2**19
+_CACHED_GROUPS = 8
+# Few buckets are each shared among several lanes, so that every core has about this many lanes to take from.
+_LANES_PER_CORE = 16
 
 
-def replay_responses(responses: DataFrame, parameters: Sequence[str], folder: str) -> Transport:
+def replay_responses(responses: DataFrame, parameters: Sequence[str], folder: str) -> "Replay":
     """A transport over rows of ``endpoint``, ``http_status``, ``body`` and the request's ``parameters``.
 
     There must be one row per request; any other request gets a 404. The rows are stored in the new shared
-    ``folder``, partitioned by a hash of the request. A partition that cannot be read fails the job.
+    ``folder``. A bucket that cannot be read fails the job.
     """
-    values = [F.col(name).cast("string") for name in ("endpoint", *parameters)]
-    address = F.concat(*[F.coalesce(F.concat(F.length(value), F.lit(":"), value), F.lit("-")) for value in values])
-    rows = materialize(responses.select(address.alias("address"), "http_status", "body"))
-    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", "address", "body")))).first()[0]
-    buckets = math.ceil((size or 1) / _BUCKET_BYTES)
+    scan = [name for name in parameters if name not in TOKEN_PARAMETERS]
+    tokens = [name for name in parameters if name in TOKEN_PARAMETERS]
+    addressed = responses.select(_address(scan), _address(scan + tokens), "http_status", "body")
+    size = F.sum(F.octet_length(F.concat_ws("", "address", "body")))
+    rows, seen = materialize_observed(addressed.toDF("scan", "address", "http_status", "body"), size=size)
+    buckets = math.ceil((seen["size"] or 1) / BUCKET_BYTES)
 
     # A row without address puts every bucket on disk, so that a missing one can only be a fault.
     markers = rows.sparkSession.range(0, buckets, 1, 1).toDF("bucket")
-    dealt = rows.withColumn("bucket", F.crc32(F.col("address").cast("binary")) % buckets).unionByName(markers, True)
-    dealt.repartition("bucket").write.partitionBy("bucket").parquet(folder)
-    return _Replay(qualified(rows.sparkSession, folder), tuple(parameters), buckets)
+    dealt = rows.withColumn("bucket", F.crc32("scan") % buckets).drop("scan").unionByName(markers, True)
+    ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", "address")
+    ordered.write.option("parquet.block.size", _GROUP_BYTES).partitionBy("bucket").parquet(folder)
+    return Replay(qualified(rows.sparkSession, folder), scan, tokens, buckets)
+
 
+class Replay:
+    """The transport. A task holds the addresses of one bucket and the bodies of a few of its row groups."""
 
-class _Replay:
-    def __init__(self, folder: str, parameters: tuple[str, ...], buckets: int) -> None:
-        self._folder = folder
-        self._parameters = parameters
-        self._buckets = buckets
-        self._cached: dict[int, dict[str, Response]] = {}
+    def __init__(self, folder: str, scan: Sequence[str], tokens: Sequence[str], buckets: int) -> None:
+        self._folder, self._scan, self._tokens, self._buckets = folder, scan, tokens, buckets
+        self._open: dict[int, _Bucket] = {}
+
+    def locality(self, work: DataFrame) -> tuple[Column, Column] | None:
+        """What to deal the rows of some work to tasks by, and what to sort them by there."""
+        if not set(self._scan) <= set(work.columns):
+            return None
+        cores, scan = work.sparkSession.sparkContext.defaultParallelism, _address(self._scan)
+        lanes = self._buckets * math.ceil(_LANES_PER_CORE * cores / self._buckets)
+        return F.crc32(scan) % lanes, F.struct(F.crc32(scan) % self._buckets, scan)
 
     def __call__(self, request: Request) -> Response:
         try:
-            values = [request.path, *[request.params[name] for name in self._parameters]]
-            address = "".join("-" if value is None else f"{len(str(value))}:{value}" for value in values)
-            return self._bucket(zlib.crc32(address.encode()) % self._buckets).get(address, Response(404))
+            scan = _spelled([request.path, *[request.params[name] for name in self._scan]])
+            number = zlib.crc32(scan.encode()) % self._buckets
+            if number not in self._open:
+                self._open = {number: _Bucket(f"{self._folder}/bucket={number}")}
+            return self._open[number].answer(scan + _spelled([request.params[name] for name in self._tokens]))
         except Exception as error:
             raise TransportFault(f"The responses in {self._folder} cannot be replayed") from error
 
-    def _bucket(self, number: int) -> dict[str, Response]:
-        if number not in self._cached:
-            if len(self._cached) == _CACHED_BUCKETS:
-                self._cached.clear()
-            system, path = file_system(f"{self._folder}/bucket={number}")
-            rows = parquet.read_table(path, filesystem=system, partitioning=None, use_threads=False).to_pylist()
-            self._cached[number] = {row["address"]: Response(row["http_status"], row["body"]) for row in rows}
-        return self._cached[number]
+
+class _Bucket:
+    def __init__(self, folder: str) -> None:
+        system, path = file_system(folder)
+        paths = [info.path for info in system.get_file_info(FileSelector(path)) if info.extension == "parquet"]
+        if not paths:
+            raise FileNotFoundError(folder)
+        self._places = {
+            address: (file, group, row)
+            for file in (parquet.ParquetFile(each, filesystem=system) for each in paths)
+            for group in range(file.num_row_groups)
+            for row, address in enumerate(file.read_row_group(group, ["address"], use_threads=False)[0].to_pylist())
+        }
+        self._group = lru_cache(_CACHED_GROUPS)(self._read_group)
+
+    def answer(self, address: str) -> Response:
+        if address not in self._places:
+            return Response(404)
+        file, group, row = self._places[address]
+        stored = self._group(file, group)
+        return Response(stored["http_status"][row].as_py(), stored["body"][row].as_py())
+
+    @staticmethod
+    def _read_group(file: parquet.ParquetFile, group: int) -> pa.Table:
+        return file.read_row_group(group, ["http_status", "body"], use_threads=False)
+
+
+def _address(parameters: Sequence[str]) -> Column:
+    """The endpoint and some parameters of a row, as ``_spelled`` writes them."""
+    values = [F.col(name).cast("string") for name in ("endpoint", *parameters)]
+    return F.concat(*[F.coalesce(F.concat(F.length(value), F.lit(":"), value), F.lit("-")) for value in values])
+
+
+def _spelled(values: Sequence[object]) -> str:
+    return "".join("-" if value is None else f"{len(str(value))}:{value}" for value in values)

@@ -1,11 +1,13 @@
 import json
 from collections import Counter
 
+import pyarrow.parquet as parquet
 import pytest
 
 from ferrybook import Request, Response
 from ferrybook.service import TransportFault, call
 from ferrybook.sources import paging
+from ferrybook.sources import replay as replay_module
 from ferrybook.sources.fetching import fetch_each, fetch_numbered, follow_chains
 from ferrybook.sources.replay import replay_responses
 from tests.support import Recorded, bag, rows_of
@@ -86,7 +88,29 @@ def test_each_style_knows_where_its_scan_ends(style, page_no, body, token):
     assert style.token_after(body if isinstance(body, str) else json.dumps(body), page_no) == token
 
 
-def test_a_replay_finds_each_response_in_its_partition(spark, warehouse):
+def test_tasks_read_each_part_of_a_replay_about_once_even_for_a_hot_chain(spark, warehouse, monkeypatch, tmp_path):
+    class NotingBucket(replay_module._Bucket):
+        def _read_group(self, file, group):
+            with open(tmp_path / "reads", "a") as reads:
+                print(file=reads)
+            return file.read_row_group(group)
+
+    monkeypatch.setattr(replay_module, "_Bucket", NotingBucket)
+    monkeypatch.setattr(replay_module, "BUCKET_BYTES", 200_000)
+    monkeypatch.setattr(replay_module, "_GROUP_BYTES", 20_000)
+    pages = spark.range(30_000).selectExpr("IF(id < 10000, 0, id DIV 4) AS scan", "IF(id < 10000, id, id % 4) AS n")
+    body = "to_json(struct(string(n + 1) AS queryLocator, n = IF(scan = 0, 9999, 3) AS done, repeat(uuid(), 10) AS data))"
+    responses = pages.selectExpr("'e' AS endpoint", "scan", "n AS queryLocator", "200 AS http_status", f"{body} AS body")
+    fetch = replay_responses(responses, ["scan", "queryLocator"], f"{tmp_path}/replay")
+    scans, landing = responses.select("endpoint", "scan"), warehouse.table("t")
+    assert follow_chains(scans, paging.JSON_LOCATOR, fetch, landing).where("answered").count() == 30_000
+
+    groups = sum(parquet.ParquetFile(path).num_row_groups for path in tmp_path.glob("replay/*/*.parquet"))
+    assert 200 < groups and len((tmp_path / "reads").read_text()) <= 1.1 * groups
+
+
+def test_a_replay_finds_each_response_in_its_partition(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(replay_module, "BUCKET_BYTES", 2**20)
     responses = spark.range(1, 6000, 2).selectExpr(
         "'e' AS endpoint", "id", "200 AS http_status", "concat(id, repeat(uuid(), 150)) AS body"
     )
