@@ -7,22 +7,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrybook.operators.fields import require_columns
+from ferrybook.operators.selection import SortKey, rows_around
 from ferrybook.session import materialize
 
-Order = Sequence[Column | str]
+Order = Sequence[Column | SortKey | str]
 
-# Pages that end within this many rows are found with a top-k scan; deeper ones need the full sort.
-TOP_K_ROWS = 100_000
+# Pages that end within this many rows are found with a top-k scan. For deeper ones, the rows are narrowed down first.
+TOP_K_ROWS = 5_000
 
 # `monotonically_increasing_id` holds the partition above this many bits and the place within it below.
 _PLACE_BITS = 33
 
 
-def sort_order(rows: DataFrame, statement: str, tie_breakers: Sequence[str] = ()) -> list[Column]:
+def sort_order(rows: DataFrame, statement: str, tie_breakers: Sequence[str] = ()) -> list[SortKey]:
     """The order that a statement such as ``-balance,due_date`` asks for: a minus descends, nulls go last."""
     terms = [term.strip() for term in statement.split(",")] + list(tie_breakers)
     require_columns(rows, [term.removeprefix("-") for term in terms])
-    return [F.desc_nulls_last(term[1:]) if term.startswith("-") else F.asc_nulls_last(term) for term in terms]
+    return [SortKey(term.removeprefix("-"), descending=term.startswith("-")) for term in terms]
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
@@ -31,6 +32,7 @@ def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFram
     The rows are sorted in parallel ranges. Each range numbers its own rows and adds the sizes of the
     ranges before it, so only one count per range is collected.
     """
+    order = [key.ordering() if isinstance(key, SortKey) else key for key in order]
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
@@ -39,14 +41,22 @@ def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFram
     return placed.withColumn(name, first_row_no + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
 
 
-def page_slice(rows: DataFrame, order: Order, offset: int, size: int) -> DataFrame:
-    """The ``size`` rows after the first ``offset``, each with its ``row_no`` in the whole order."""
+def page_slice(rows: DataFrame, order: Sequence[SortKey | str], offset: int, size: int) -> DataFrame:
+    """The ``size`` rows after the first ``offset``, each with its ``row_no`` in the whole order.
+
+    A plain name ascends with nulls last. However deep the page lies, only the rows close to it are sorted.
+    """
     if offset < 0 or size < 1:
         raise ValueError("A page needs an offset of at least 0 and a size of at least 1")
+    keys, skipped = [SortKey(key) if isinstance(key, str) else key for key in order], 0
     if offset + size > TOP_K_ROWS:
-        return number_rows(rows, order).where(F.col("row_no").between(offset + 1, offset + size))
-    page = rows.orderBy(*order).offset(offset).limit(size)
-    return page.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset)
+        rows, skipped = rows_around(rows, keys, offset, offset + size, enough=TOP_K_ROWS // 2)
+    if offset - skipped + size > TOP_K_ROWS:
+        numbered = number_rows(rows, keys).withColumn("row_no", F.col("row_no") + skipped)
+        return numbered.where(F.col("row_no").between(offset + 1, offset + size))
+    orderings = [key.ordering() for key in keys]
+    page = rows.orderBy(*orderings).offset(offset - skipped).limit(size)
+    return page.withColumn("row_no", F.row_number().over(Window.orderBy(*orderings)).cast("bigint") + offset)
 
 
 def assign_batches(rows: DataFrame, order: Order, size: int) -> DataFrame:
