@@ -27,3 +27,15 @@ FROM (
     SELECT contact_id, external_id__c, webinars_registered + 3 * webinars_attended + lists AS score,
         (row_number() OVER (ORDER BY contact_id) - 1) // 5000 + 1 AS batch_no
     FROM ({CONTACT_ENGAGEMENT}) JOIN contacts USING (contact_id))"""
+
+SCORE_IN_QUERY = """
+SELECT invoice_id, account_id, customer_type, first_invoice_id, slot, share
+FROM (
+    SELECT *, CAST(earlier % 100 + 1 AS INT) AS slot, arg_min(invoice_id, earlier) OVER batch AS first_invoice_id,
+        CAST(balance AS DOUBLE) / CAST(sum(greatest(balance, 0)) OVER batch AS DOUBLE) AS share
+    FROM (
+        SELECT *, row_number() OVER (ORDER BY account_id, invoice_date, invoice_id) - 1 AS earlier
+        FROM invoices WHERE status = 'Posted' AND balance IS NOT NULL)
+    WINDOW batch AS (PARTITION BY earlier // 100))
+LEFT JOIN billing_accounts USING (account_id)
+WHERE balance > 0"""

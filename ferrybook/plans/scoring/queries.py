@@ -12,7 +12,7 @@ from ferrybook.plans.crm.publish import CrmObject
 from ferrybook.plans.marketing.engagement import count_engagement
 from ferrybook.plans.scoring import rules
 from ferrybook.plans.scoring.models import learn_conversion, learn_payment_risk
-from ferrybook.plans.scoring.service import score_and_publish, score_into_table, score_query
+from ferrybook.plans.scoring.service import query_with_scorer, score_and_publish, score_into_table, score_query
 from ferrybook.sinks import exports
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sources.dataset import Dataset
@@ -31,6 +31,13 @@ def score_to_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports.read_results(spark, destination, rules.ENGAGEMENT_RESULTS)
 
 
+def score_in_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each owed invoice's share of its batch of 100, from a stored query that calls the scorer itself."""
+    Dataset(spark, sf_dir).expose("invoices", "billing_accounts")
+    query = StoredQuery(STORED / "balance_shares.sql")
+    return query_with_scorer(spark, query, rules.balance_shares, rules.BALANCE_SHARE_RESULTS, batch_size=100)
+
+
 def score_and_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts' unpaid shares after scoring the invoices before October 2024 and then the later ones."""
     Dataset(spark, sf_dir).expose("invoices")

@@ -6,11 +6,22 @@ from typing import Any
 
 Payload = Mapping[str, list[list[Any]]]
 
+BALANCE_SHARE_RESULTS = "invoice_id bigint, account_id bigint, slot int, first_invoice_id bigint, share double"
 ENGAGEMENT_RESULTS = "contact_id bigint, model string, score double"
 LEAD_RESULTS = "contact_id bigint, score bigint"
 UNPAID_SHARE_RESULTS = "account_id bigint, run_no int, invoices bigint, unpaid bigint, score double"
 
 
+def balance_shares(payload: Payload) -> Iterator[dict[str, Any]]:
+    """Each positive balance as a share of all positive balances in its batch, with its place there."""
+    rows = payload["input"]
+    owed = float(sum(balance for _, _, balance in rows if balance > 0))
+    for slot, (invoice_id, account_id, balance) in enumerate(rows, start=1):
+        if balance > 0:
+            place = {"slot": slot, "first_invoice_id": rows[0][0]}
+            yield {"invoice_id": invoice_id, "account_id": account_id, **place, "share": float(balance) / owed}
+
+
 def engagement(payload: Payload) -> Iterator[dict[str, Any]]:
     """An ``activity`` and a ``reply`` score per contact, each only if its inputs are known."""
     for contact_id, logins, messages_sent, reply_ratio in payload["input"]:

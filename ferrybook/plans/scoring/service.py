@@ -1,12 +1,14 @@
 """Scoring a DataFrame, or the rows of a stored query, with a caller's service."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrybook.operators.batch_apply import DEFAULT_BATCH_SIZE, BatchFunction, batch_apply
 from ferrybook.operators.fields import finite_or_zero
 from ferrybook.operators.joins import attach
+from ferrybook.operators.table_function import register_batch_function, with_batches
 from ferrybook.plans.crm.publish import CrmObject, publish_bulk
 from ferrybook.service import Transport
 from ferrybook.session import materialize
@@ -14,7 +16,7 @@ from ferrybook.sinks.exports import read_results, write_results
 from ferrybook.sinks.loads import upsert
 from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sinks.table import Table
-from ferrybook.sources.stored_sql import RowSource, rows_from
+from ferrybook.sources.stored_sql import RowSource, StoredQuery, rows_from
 
 
 def score_rows(
@@ -28,6 +30,22 @@ def score_rows(
     return batch_apply(finite_or_zero(rows_from(source, spark)), scorer, result_schema, batch_size)
 
 
+def query_with_scorer(
+    spark: SparkSession,
+    query: StoredQuery,
+    scorer: BatchFunction,
+    result_schema: str,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    name: str = "score",
+) -> DataFrame:
+    """Run a stored query that calls the scorer as the table function ``name``, and goes on with its answers.
+
+    ``operators.table_function`` shows the calls. The result is stored, so reading it doesn't call the scorer again.
+    """
+    register_batch_function(spark, name, scorer, result_schema, batch_size)
+    return materialize(query.run(spark, partial(with_batches, spark, batch_size=batch_size)))
+
+
 def score_query(
     spark: SparkSession,
     source: RowSource,

@@ -4,7 +4,7 @@ import ast
 import json
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
@@ -36,8 +36,9 @@ class StoredQuery:
     location: str | Path
     parameters: Parameters = None
 
-    def run(self, spark: SparkSession) -> DataFrame:
-        return configure(spark).sql(_read_text(spark, self.location), args=_as_mapping(self.parameters))
+    def run(self, spark: SparkSession, expand: Callable[[str], str] = str) -> DataFrame:
+        """The query's result. ``expand`` may first replace shorthands in its text."""
+        return configure(spark).sql(expand(_read_text(spark, self.location)), args=_as_mapping(self.parameters))
 
 
 RowSource = StoredQuery | DataFrame
