@@ -14,6 +14,7 @@ from ferrybook.service import Request, Response
 
 MAX_ADJUSTMENT = Decimal("500.00")
 MAX_LENGTHS = {"full_name": 80, "memo": 1000}
+MAX_RECIPIENTS = 5
 VALID_EMAIL = re.compile(r"[^ @]+@[^ @]+")
 
 
@@ -70,5 +71,12 @@ def marketing_deletions(request: Request) -> Response:
     return Response(200, json.dumps({"deleted": contact["lists"] <= 1}))
 
 
+def mail_server(request: Request) -> Response:
+    """Refuses a message with too many recipients."""
+    if len(json.loads(request.body)["recipients"]) > MAX_RECIPIENTS:
+        return Response(400, f"A message may have {MAX_RECIPIENTS} recipients")
+    return Response(202)
+
+
 def _is_overlong_name(pair: dict[str, Any]) -> bool:
     return pair["property"] == "full_name" and len(pair["value"] or "") > MAX_LENGTHS["full_name"]

@@ -53,6 +53,22 @@ FROM (
         FROM billing_accounts))
 WHERE address <> ''"""
 
+MAIL_REPORTS = f"""
+WITH attachments AS (
+    SELECT account_id, 'Invoice|Due|Balance' || chr(10)
+        || string_agg(concat(invoice_id, '|', due_date, '|', balance, chr(10)), '' ORDER BY invoice_id) AS content
+    FROM invoices WHERE status = 'Posted' AND balance <> 0 GROUP BY account_id
+), addressed AS (
+    SELECT account_id, count(*) AS addresses,
+        string_agg(address, ', ' ORDER BY recipient_no) FILTER (kind = 'to') AS shown_to,
+        string_agg(address, ', ' ORDER BY recipient_no) FILTER (kind = 'cc') AS shown_cc
+    FROM ({RECIPIENT_LIST}) GROUP BY account_id
+)
+SELECT account_id, account_number || '.csv' AS filename, strlen(content) AS attachment_bytes,
+    sha256(content) AS attachment_sha256, coalesce(addresses, 0) AS recipients, shown_to, shown_cc,
+    CASE WHEN addresses IS NULL THEN 'skipped' WHEN addresses > 5 THEN 'failed' ELSE 'ok' END AS status
+FROM attachments JOIN billing_accounts USING (account_id) LEFT JOIN addressed USING (account_id)"""
+
 COPY_LOAD = rf"""
 SELECT {integer("f[1]")} AS account_id, {iso_date("f[2]")} AS usage_date, nullif(f[3], '') AS metric,
     {integer("f[4]")} AS quantity
@@ -84,6 +100,11 @@ PAGE_SLICE = """
 SELECT row_number() OVER (ORDER BY updated_at DESC, invoice_id) AS row_no, invoice_id, invoice_number, updated_at
 FROM invoices QUALIFY row_no BETWEEN 1001 AND 1100"""
 
+MIDDLE_PAGE = """
+SELECT row_number() OVER (ORDER BY balance DESC NULLS LAST, due_date NULLS LAST, invoice_id) AS row_no,
+    invoice_id, invoice_number, balance, due_date
+FROM invoices QUALIFY row_no - count(*) OVER () // 2 BETWEEN 1 AND 100"""
+
 ASSIGN_BATCHES = """
 SELECT notification_id, earlier // 100 + 1 AS batch_no, CAST(earlier % 100 + 1 AS INT) AS slot
 FROM (

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ferrybook.functions.times import in_range, time_literal
 from ferrybook.operators import ordering
 from ferrybook.operators.filters import FieldFilter, match_filters
+from ferrybook.plans import dry_run
 from ferrybook.plans.reports.attachments import BODY_PATTERN, assemble_reports, recipients
 from ferrybook.plans.reports.bulk_load import LOAD_COLUMN, USAGE_COLUMNS, copy_into
+from ferrybook.plans.reports.mailing import Mailing, mail_query
 from ferrybook.plans.reports.unloading import unload_query
 from ferrybook.sinks.database import append_rows
+from ferrybook.sinks.outcomes import OutcomeLog
 from ferrybook.sinks.unload import BODY_SUFFIX, HEADER_SUFFIX, read_unloaded
 from ferrybook.sources.database import read_query, scratch_database
 from ferrybook.sources.dataset import Dataset
@@ -29,6 +32,13 @@ INVOICE_FILTERS = {
     "annotated": FieldFilter("memo", "<>", ""),
     "stale": FieldFilter("updated_at", "<", "2024-02-01 00:00:00"),
 }
+OPEN_INVOICE_MAILING = Mailing(
+    key="account_id",
+    order=["invoice_id"],
+    labels=["Invoice", "Due", "Balance"],
+    subject="Your open invoices",
+    text="The attached report lists the invoices of your account that are not settled.",
+)
 
 
 def sql_file_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,6 +91,19 @@ def recipient_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recipients(Dataset(spark, sf_dir)["billing_accounts"], "account_id", "email_to", "email_cc", "email_bcc")
 
 
+def mail_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each account's report of open invoices, and how a dry run of mailing it to the account's recipients went."""
+    data, warehouse = Dataset(spark, sf_dir), Warehouse.scratch(spark)
+    data.expose("invoices")
+    addressed = data["billing_accounts"].selectExpr(
+        "account_id", "account_number AS name", "email_to AS to", "email_cc AS cc", "email_bcc AS bcc"
+    )
+    query, log = StoredQuery(STORED / "open_invoices_by_account.sql"), OutcomeLog(warehouse.table("outcomes"))
+    sent = mail_query(query, addressed, OPEN_INVOICE_MAILING, dry_run.mail_server, log, warehouse.path("attachments"))
+    described = ("filename", "attachment_bytes", "attachment_sha256", "recipients", "shown_to", "shown_cc")
+    return sent.select("account_id", *described, "status")
+
+
 def copy_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A usage table after loading all report bodies, and then a report that never arrived."""
     location = Dataset(spark, sf_dir).path("landed_files")
@@ -119,6 +142,13 @@ def page_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ordering.page_slice(invoices, order, offset=1000, size=100).select("row_no", *invoices.columns)
 
 
+def middle_page(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The page of 100 invoices that starts halfway down their order by balance and due date, found without a sort."""
+    invoices = Dataset(spark, sf_dir)["invoices"].select("invoice_id", "invoice_number", "balance", "due_date")
+    order = ordering.sort_order(invoices, "-balance,due_date", ["invoice_id"])
+    return ordering.page_slice(invoices, order, invoices.count() // 2, size=100).select("row_no", *invoices.columns)
+
+
 def assign_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The notifications in batches of 100, by account and time."""
     columns = ("notification_id", "account_id", "sent_at")
