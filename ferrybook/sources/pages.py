@@ -32,10 +32,12 @@ class Screened(NamedTuple):
 def each_page_once(pages: DataFrame) -> DataFrame:
     """Drop copies of pages. They are found from the ids alone, so only the bodies of repeated pages are shuffled.
 
-    A few pages are simply all shuffled, which takes one job less and spreads their parsing over all cores.
+    A few pages are simply all shuffled, which takes one job less and spreads their parsing over all cores. Either way,
+    a page without an id is nobody's copy.
     """
     if seems_small(pages):
-        return pages.dropDuplicates(["endpoint", "page_id"])
+        own_id = F.when(F.isnull("page_id"), F.monotonically_increasing_id())
+        return pages.withColumn("_own_id", own_id).dropDuplicates(["endpoint", "page_id", "_own_id"]).drop("_own_id")
     repeated, count = broadcast_if_small(pages.groupBy("page_id").count().where("count > 1").drop("count"))
     if not count:
         return pages

@@ -57,11 +57,12 @@ def total_usage(files: DataFrame, target: Table, checkpoint: str) -> DataFrame:
 def tally_answers(pages: DataFrame, target: Table, checkpoint: str) -> DataFrame:
     """Keep the numbers of responses, answers and choices per question, and return the target.
 
-    ``<target>_responses`` remembers the counted copy of each response. When a later copy arrives, what
-    the former one added is taken back; an earlier copy changes nothing.
+    ``<target>_responses`` remembers the counted copy of each response, laid out by its id so that a slice reads only
+    its own ranges. When a later copy arrives, what the former one added is taken back; an earlier one changes nothing.
     """
     no_pages = target.spark.createDataFrame([], pages.schema)
-    counted = target.sibling("responses").create(replies_by_question(no_pages).schema)
+    columns = replies_by_question(no_pages).schema.toNullable().toDDL()
+    counted = target.sibling("responses").create_keyed(columns, "response_id")
     responses = LiveTable(counted, RESPONSE_KEY, partial(last_copy, keys=RESPONSE_KEY))
     tallies = LiveTable(
         target.create(_TALLIES), _QUESTION_KEY, lambda rows: _add_up(rows, _QUESTION_KEY).where("responses > 0")

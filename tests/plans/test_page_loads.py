@@ -18,6 +18,7 @@ from ferrybook.plans.surveys.catalog import sync_catalog
 from ferrybook.plans.surveys.tallies import crosstab
 from ferrybook.plans.webinars.refresh import refresh_hosts
 from ferrybook.plans.webinars.sync import ENTITIES, quarantine, sync_webinar_tables
+from ferrybook.session import temporarily
 from ferrybook.sources.endpoints import HOST_WEBINARS
 from ferrybook.sources.pages import each_page_once
 from tests.support import bag, executed_plan, landed, response, rows_of, stopped_at, values_of
@@ -231,3 +232,10 @@ def test_only_the_bodies_of_repeated_pages_are_shuffled(spark):
     once = each_page_once(pages)
     assert sorted(values_of(once, "page_id")) == list(range(396))
     assert re.search("BroadcastHashJoin .*LeftAnti", executed_plan(once))
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"], ids=["many pages", "few pages"])
+def test_pages_without_an_id_are_no_copies_of_each_other(spark, frame, limit):
+    pages = landed(frame, "api_pages", *[("e", body, {"page_id": n}) for n, body in zip([1, 1, None, None], "aabc")])
+    with temporarily(spark, {"spark.ferrybook.broadcastBytes": limit}):
+        assert rows_of(each_page_once(pages), "body") == bag(*"abc")
