@@ -3,7 +3,7 @@
 import pkgutil
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +17,30 @@ from ferrybook.plans.contacts import feed, files
 from ferrybook.plans.crm.described import export_described
 from ferrybook.plans.crm.export import export_object
 from ferrybook.plans.crm.publish import CrmObject, publish_bulk, publish_records
+from ferrybook.plans.extraction.balanced import extract_balanced
 from ferrybook.plans.extraction.incremental import fetch_and_sync_billing, fetch_and_sync_resource
 from ferrybook.plans.marketing.publish import publish_query
 from ferrybook.plans.prospects.sync import sync_resource_table
 from ferrybook.plans.reports import attachments
 from ferrybook.plans.reports.bulk_load import LineFormat, copy_into
+from ferrybook.plans.reports.mailing import Mailing, mail_query
 from ferrybook.plans.reports.unloading import unload_query
-from ferrybook.plans.scoring.service import score_query
+from ferrybook.plans.scoring.service import query_with_scorer, score_query
 from ferrybook.plans.surveys.answers import sync_answers
 from ferrybook.plans.surveys.catalog import sync_catalog
 from ferrybook.plans.webinars import refresh
 from ferrybook.plans.webinars.sync import sync_webinar_tables
+from ferrybook.sinks import loads
+from ferrybook.sinks.ledger import upsert_with_ledger
 from ferrybook.sinks.outcomes import OutcomeLog, report_counts
 from ferrybook.sinks.snapshots import SnapshotHistory
 from ferrybook.sinks.table import Table
 from ferrybook.sinks.unload import TextFormat
 from ferrybook.sources import endpoints, stored_sql
+from ferrybook.sources.listing import Listing
+from ferrybook.sources.service_table import ServiceTable
 from ferrybook.sources.stored_sql import StoredQuery
+from ferrybook.streaming.history import sync_history
 from ferrybook.warehouse import Warehouse
 
 
@@ -288,6 +295,87 @@ def score(
     score_query(spark, StoredQuery(sql, parameters), function, results, destination, batch_size, overwrite)
 
 
+def score_in_query(
+    spark: SparkSession, sql: str, scorer: str, results: str, target: str, parameters: str = "{}", batch_size: int = 100
+) -> None:
+    """Fill a table from a stored query that calls a scorer, given as module:function, as the table function score."""
+    scored = query_with_scorer(spark, StoredQuery(sql, parameters), pkgutil.resolve_name(scorer), results, batch_size)
+    loads.refresh(Table(spark, target), scored)
+
+
+def mail_reports(
+    spark: SparkSession,
+    sql: str,
+    key: str,
+    order: Sequence[str],
+    labels: Sequence[str],
+    recipients: str,
+    subject: str,
+    text: str,
+    folder: str,
+    transport: str,
+    outcomes: str,
+    run_id: str,
+    parameters: str = "{}",
+    extension: str = "csv",
+) -> None:
+    """Mail each key's rows of a stored query as an attachment. The recipients table has the key, name, to, cc, bcc."""
+    mailing, log = Mailing(key, order, labels, subject, text, extension), OutcomeLog(Table(spark, outcomes), run_id)
+    send = pkgutil.resolve_name(transport)
+    report_counts(mail_query(StoredQuery(sql, parameters), spark.table(recipients), mailing, send, log, folder), sql)
+
+
+def query_service(
+    spark: SparkSession,
+    sql: str,
+    resource: str,
+    fields: str,
+    transport: str,
+    target: str,
+    filterable: Sequence[str] = (),
+    parameters: str = "{}",
+) -> None:
+    """Fill a table from a stored query that reads a paged service as the table service. Fields are DDL."""
+    ServiceTable(spark, Listing(resource, pkgutil.resolve_name(transport)), fields, filterable).expose("service")
+    loads.refresh(Table(spark, target), StoredQuery(sql, parameters).run(spark))
+
+
+def extract_slices(
+    spark: SparkSession,
+    resource: str,
+    fields: str,
+    time_field: str,
+    transport: str,
+    landing: str,
+    target: str,
+    slice_size: int = 10_000,
+) -> None:
+    """Fill a table with all records of a paged service, read in even slices of time. Fields are DDL."""
+    listing = Listing(resource, pkgutil.resolve_name(transport))
+    loads.refresh(Table(spark, target), extract_balanced(listing, fields, time_field, slice_size, Table(spark, landing)))
+
+
+def stream_history(
+    spark: SparkSession,
+    resource: str,
+    fields: str,
+    arrival: str,
+    transport: str,
+    target: str,
+    key: str,
+    checkpoint: str,
+    lag_seconds: int = 0,
+) -> None:
+    """Upsert what has arrived at a paged service since the position in the checkpoint. Fields are DDL."""
+    service = ServiceTable(spark, Listing(resource, pkgutil.resolve_name(transport)), fields, [arrival])
+    sync_history(service, arrival, Table(spark, target), [key], checkpoint, lag=timedelta(seconds=lag_seconds))
+
+
+def load_batches(spark: SparkSession, source: str, target: str, keys: Sequence[str], batch_column: str) -> None:
+    """Upsert the batches of a table that the target's ledger doesn't list yet, and record what each one did."""
+    upsert_with_ledger(Table(spark, target), spark.table(source), keys, batch_column)
+
+
 def snapshot(
     spark: SparkSession, table: str, history: str, name: str, created_at: str, tags: Sequence[str] = ()
 ) -> None:

@@ -6,10 +6,13 @@ from ferrybook import Response
 from ferrybook.__main__ import main
 from ferrybook.sources.dataset import SCHEMAS
 from ferrybook.warehouse import Warehouse
+from tests.support import FakeListing
 
 DRY_RUN = "--run-id 1 --outcomes {db}.result --transport ferrybook.plans.dry_run"
 BY_ID = "--target {db}.result --key id"
 FETCHED = "--runs {src}.runs --transport tests.test_commands"
+LISTED = "--resource things --fields 'id int, seen timestamp_ntz' --transport tests.test_commands:ONE_THING"
+ONE_THING = FakeListing([{"id": 1, "seen": "2024-01-01T00:00:00"}], now="2024-01-02T00:00:00")
 
 # Command lines, and the columns that the table `result` must be given beforehand.
 FILLING_A_TABLE = {
@@ -31,6 +34,16 @@ FILLING_A_TABLE = {
     f"publish-contacts --sql {{tmp}}/q.sql --keys contact_id {DRY_RUN}:marketing_service": None,
     "publish-objects --sql {tmp}/q.sql --object-name Lead --id-field email --keys contact_id --bulk"
     f" {DRY_RUN}:crm": None,
+    f"query-service --sql {{tmp}}/service.sql {LISTED} --filterable id --target {{db}}.result": None,
+    f"extract-slices {LISTED} --time-field seen --landing {{db}}.landed --target {{db}}.result": None,
+    f"stream-history {LISTED} --arrival seen {BY_ID} --checkpoint {{tmp}}/position": None,
+    "load-batches --source {src}.contacts --target {db}.result --keys contact_id --batch-column signup_date": (
+        "contact_id bigint"
+    ),
+    "score-in-query --sql {tmp}/scoring.sql --scorer ferrybook.plans.scoring.rules:lead_points"
+    " --results 'contact_id int, score int' --target {db}.result": None,
+    "mail-reports --sql {tmp}/lines.sql --key run_id --order line --labels Line --recipients {src}.readers"
+    f" --subject s --text t --folder {{tmp}}/mail {DRY_RUN}:mail_server": None,
     "snapshot --table {src}.bill_runs --history {db}.result --name n --created-at 2024-01-01 --tags a=b"
     " && expire-snapshots --history {db}.result --source other --snapshot-type manual"
     " --start 2024-01-01 --end 2025-01-01": None,
@@ -52,12 +65,16 @@ def source(spark, data_root):
         location = data_root / "sf0.001" / f"{name}.parquet"
         spark.sql(f"CREATE VIEW {warehouse.table(name).name} AS SELECT * FROM parquet.`{location}`")
     spark.sql(f"CREATE VIEW {warehouse.database}.runs AS SELECT 1L AS run_id")
+    spark.sql(f"CREATE VIEW {warehouse.database}.readers (run_id, name, to, cc, bcc) AS VALUES (1, 'r', 'a@b', '', '')")
     return warehouse.database
 
 
 @pytest.fixture
 def run(source, warehouse, tmp_path):
     (tmp_path / "in.csv").write_text("id,name\n1,it's\n")
+    (tmp_path / "service.sql").write_text("SELECT id FROM service WHERE id > 0")
+    (tmp_path / "scoring.sql").write_text("SELECT * FROM score(TABLE(VALUES (1, 2, 3, 4)))")
+    (tmp_path / "lines.sql").write_text("SELECT 1 AS run_id, 'text' AS line")
     (tmp_path / "q.sql").write_text(f"SELECT contact_id, email FROM {source}.contacts ORDER BY contact_id")
 
     def run_lines(lines):
