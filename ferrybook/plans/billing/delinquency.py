@@ -20,6 +20,9 @@ T = TypeVar("T", DataFrame, Table)
 # The standard names of the tables in `Books`.
 BOOK_TABLES = ("billing_accounts", "payment_methods", "subscriptions", "invoices")
 
+# An optional column of invoices. One that has it set follows any other with the same number and id.
+NEWLY_BOOKED = "newly_booked"
+
 # The order of an account's entries.
 _OPENING, _CANCELLING, _SETTLING, _CLOSING = range(4)
 
@@ -90,19 +93,20 @@ def settlement_steps(cancellations: DataFrame, accounts: DataFrame, invoices: Da
 
     ``accounts`` has one row per account to settle, with its ``credit_balance`` and ``payment_method_id``.
     """
+    last_tie = [NEWLY_BOOKED] if NEWLY_BOOKED in invoices.columns else []
     kinds = [
         accounts.selectExpr("account_id", f"{_OPENING} AS phase", "credit_balance AS opening_credit"),
         cancellations.selectExpr(
             "account_id", f"{_CANCELLING} AS phase", "subscription_id AS object_id", "effective_date"
         ),
         attach(open_invoices(invoices), accounts, ["account_id"], "left_semi").selectExpr(
-            "account_id", f"{_SETTLING} AS phase", "invoice_id AS object_id", "invoice_number", "balance"
+            "account_id", f"{_SETTLING} AS phase", "invoice_id AS object_id", "invoice_number", "balance", *last_tie
         ),
         accounts.selectExpr("account_id", f"{_CLOSING} AS phase", "payment_method_id AS object_id"),
     ]
     entries = materialize(union_by_name(kinds))
     numbered = (
-        spend_credit(OrderedGroups.of(entries, ["account_id"], ["phase", "invoice_number", "object_id"]))
+        spend_credit(OrderedGroups.of(entries, ["account_id"], ["phase", "invoice_number", "object_id", *last_tie]))
         .with_columns(actions=_actions_of_entry())
         .with_running(earlier_steps=total_before(F.array_size("actions")))
     )

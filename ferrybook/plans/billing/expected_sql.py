@@ -252,8 +252,11 @@ LEFT JOIN {_ACCOUNTS} USING (account_id)
 WHERE status = 'Posted' AND balance > 0 GROUP BY ALL"""
 
 SETTLE_AFTER_CANCELLATION = f"""
-WITH booked AS (
-    SELECT c.*, account_id FROM cancellation_invoices c JOIN ({DELINQUENT_SUBSCRIPTIONS}) USING (subscription_id)
+WITH cancelled AS (
+    FROM ({DELINQUENT_SUBSCRIPTIONS})
+    QUALIFY bool_and({_EFFECTIVE_DATE} IS NOT NULL) OVER (PARTITION BY account_id ORDER BY subscription_id)
+), booked AS (
+    SELECT c.*, account_id FROM cancellation_invoices c JOIN cancelled USING (subscription_id)
 ), invoices AS (
     SELECT * FROM main.invoices UNION ALL BY NAME SELECT * EXCLUDE (subscription_id, credit_change) FROM booked
 ), billing_accounts AS (
@@ -261,13 +264,13 @@ WITH booked AS (
     FROM main.billing_accounts
     LEFT JOIN (SELECT account_id, sum(credit_change) AS moved FROM booked GROUP BY 1) USING (account_id)
 ), judged AS (
-    SELECT *, bool_or(action = 'cancel' AND effective_date IS NULL) OVER account AS cancel_refused,
+    SELECT *,
         min(step) FILTER (amount > 500 OR action = 'cancel' AND effective_date IS NULL) OVER account AS refused_step
     FROM ({DELINQUENCY_ACTIONS}) WINDOW account AS (PARTITION BY account_id)
 )
 SELECT account_id, step, action, object_id, amount, effective_date,
     CASE WHEN step = refused_step THEN 'failed' WHEN step > refused_step THEN 'skipped' ELSE 'ok' END AS status
-FROM judged WHERE action = 'cancel' OR NOT cancel_refused"""
+FROM judged"""
 
 SYNC_BILLING_GATHERED = SYNC_BILLING_REST
 

@@ -10,6 +10,7 @@ from ferrybook.operators.joins import attach, exclude_keys
 from ferrybook.operators.running import OrderedGroups, rows_before
 from ferrybook.plans.billing.delinquency import (
     DEFAULT_RULE,
+    NEWLY_BOOKED,
     Books,
     DelinquencyRule,
     delinquent_subscriptions,
@@ -19,7 +20,8 @@ from ferrybook.plans.billing.requests import CANCEL, deliver_actions, with_reque
 from ferrybook.plans.billing.waterfall import MONEY
 from ferrybook.service import Transport
 from ferrybook.session import materialize
-from ferrybook.sinks.outcomes import OK, OutcomeLog
+from ferrybook.sinks.delivery import UNSENT
+from ferrybook.sinks.outcomes import OK, SKIPPED, OutcomeLog
 from ferrybook.sinks.table import Table
 from ferrybook.warehouse import Warehouse
 
@@ -37,11 +39,11 @@ def cancel_then_settle(
     """Cancel the delinquent subscriptions, then settle their accounts from freshly loaded books.
 
     A cancellation collects a final invoice, which a plan made beforehand cannot see. So ``reload`` gets
-    the cancelled subscriptions of the accounts that are ready and returns current accounts and invoices.
-    An account with a refused cancellation is not settled.
+    the subscriptions that were cancelled and returns current accounts and invoices. The settlement of an
+    account with a refused cancellation is held back: its actions are skipped, and a later call plans them anew.
 
     Every decision is stored before it is carried out. Calling again with the same ``run_id`` goes on
-    with the same subscriptions, though they are no longer active, and never plans an account twice.
+    with the same subscriptions, though they are no longer active, and never settles an account twice.
     Returns the latest outcome of every action of the run.
     """
     if not run_id:
@@ -52,14 +54,19 @@ def cancel_then_settle(
     if not _stored_parts(cohorts, run_id):
         cohorts.put_partition(_cancellations(books, rule), {"run_id": run_id})
     cohort = _rows_of_run(cohorts, run_id)
-    cancelled = deliver_actions(_cancel_requests(cohort), send, log)
+    outcomes = deliver_actions(_cancel_requests(cohort), send, log)
 
-    ready = exclude_keys(cohort, cancelled.where(F.col("status") != OK), ["account_id"])
-    earlier_plans = _stored_parts(plans, run_id)
-    if earlier_plans:
-        ready = exclude_keys(ready, _rows_of_run(plans, run_id), ["account_id"])
-    plans.put_partition(_settlements(materialize(ready), reload), {"run_id": run_id, "plan_no": earlier_plans})
-    return deliver_actions(_rows_of_run(plans, run_id).drop("plan_no"), send, log)
+    plan_no = _stored_parts(plans, run_id)
+    if plan_no:
+        cohort = exclude_keys(cohort, _rows_of_run(plans, run_id).where("NOT held"), ["account_id"])
+    verdicts = outcomes.select("account_id", "step", (F.col("status") == OK).alias("cancelled"))
+    settlements = _settlements(materialize(attach(cohort, verdicts, ["account_id", "step"])), reload)
+    plans.put_partition(settlements, {"run_id": run_id, "plan_no": plan_no})
+
+    planned = _rows_of_run(plans, run_id)
+    held = planned.where(F.col("held") & (F.col("plan_no") == plan_no)).drop("held", "plan_no")
+    skipped = held.withColumns({"route": F.lit(UNSENT), "status": F.lit(SKIPPED), "run_id": F.lit(run_id)})
+    return union_by_name([deliver_actions(planned.where("NOT held").drop("held", "plan_no"), send, log), skipped])
 
 
 def with_bookings(books: Books[DataFrame], bookings: DataFrame, cancelled: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +75,7 @@ def with_bookings(books: Books[DataFrame], bookings: DataFrame, cancelled: DataF
     changes = booked.groupBy("account_id").agg(F.sum("credit_change").alias("credit_change"))
     credit = F.zeroifnull("credit_balance") + F.zeroifnull("credit_change")
     accounts = attach(books.accounts, changes, ["account_id"]).withColumn("credit_balance", credit)
-    return accounts, union_by_name([books.invoices, booked])
+    return accounts, union_by_name([books.invoices, booked.withColumn(NEWLY_BOOKED, F.lit(True))])
 
 
 def _cancellations(books: Books[DataFrame], rule: DelinquencyRule) -> DataFrame:
@@ -88,11 +95,13 @@ def _cancel_requests(cohort: DataFrame) -> DataFrame:
     return with_requests(actions)
 
 
-def _settlements(cancelled: DataFrame, reload: Reload) -> DataFrame:
-    accounts, invoices = reload(cancelled)
-    methods = cancelled.select("account_id", "payment_method_id").distinct()
-    to_settle = attach(methods, accounts.select("account_id", "credit_balance"), ["account_id"], "inner")
-    return with_requests(settlement_steps(cancelled, to_settle, invoices).where(F.col("action") != CANCEL))
+def _settlements(cohort: DataFrame, reload: Reload) -> DataFrame:
+    """The requests that follow the cancellations, and whether they are ``held`` back by a refusal."""
+    accounts, invoices = reload(cohort.where("cancelled"))
+    chosen = cohort.groupBy("account_id", "payment_method_id").agg((~F.bool_and("cancelled")).alias("held"))
+    to_settle = attach(chosen, accounts.select("account_id", "credit_balance"), ["account_id"], "inner")
+    steps = settlement_steps(cohort, to_settle, invoices).where(F.col("action") != CANCEL)
+    return attach(with_requests(steps), chosen.drop("payment_method_id"), ["account_id"])
 
 
 def _stored_parts(table: Table, run_id: str) -> int:

@@ -3,6 +3,7 @@ import random
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -12,7 +13,7 @@ from ferrybook.plans import dry_run
 from ferrybook.plans.billing import bill_runs, ledger
 from ferrybook.plans.billing.delinquency import Books, DelinquencyRule, plan_actions, store_plan
 from ferrybook.plans.billing.exports import reconcile
-from ferrybook.plans.billing.live_settlement import cancel_then_settle
+from ferrybook.plans.billing.live_settlement import cancel_then_settle, with_bookings
 from ferrybook.plans.billing.requests import deliver_actions
 from ferrybook.plans.billing.sync import sync_billing_object
 from ferrybook.plans.billing.waterfall import preview_waterfall
@@ -120,11 +121,18 @@ def test_the_live_job_settles_the_final_invoice_and_resumes_without_repeating_a_
     assert len(send.requests()) == len({request.idempotency_key for request in send.requests()}) == 9
 
 
-def test_an_account_whose_cancellation_is_refused_is_not_settled(books, warehouse):
-    outcomes = cancel_then_settle(
-        books, lambda request: Response(500), lambda cancelled: (books.accounts, books.invoices), warehouse, "run"
-    )
-    assert rows_of(outcomes, "action", "status") == bag(("cancel", "failed"), ("cancel", "skipped"))
+def test_a_refused_cancellation_holds_the_settlement_back_until_it_is_planned_anew(books, frame, warehouse, tmp_path):
+    finals = [(40, 21, "N40", "Posted", Decimal(7), None), (41, 22, "N41", "Posted", Decimal(8), Decimal(1))]
+    reload = partial(with_bookings, books, frame("cancellation_invoices", *finals))
+    send = Recorded(lambda request: Response(500 if "/22/" in request.path else 200), tmp_path)
+    outcomes = cancel_then_settle(books, send, reload, warehouse, "run")
+    assert values_of(outcomes.orderBy("step"), "status") == ["ok", "failed", *["skipped"] * 7]
+    assert rows_of(outcomes.where("action = 'write_off'"), "object_id", "amount") == bag((32, 20), (33, 10), (40, 7))
+    assert len(send.requests()) == 2
+
+    outcomes = cancel_then_settle(books, dry_run.billing_system, reload, warehouse, "run")
+    assert rows_of(outcomes, "step", "status") == bag(*[(step, "ok") for step in range(1, 11)])
+    assert values_of(outcomes.where("action = 'write_off'").orderBy("step"), "amount") == [19, 10, 7, 8]
 
 
 def test_a_settlement_stopped_between_tables_is_finished_and_never_repeated(books, warehouse):
