@@ -117,10 +117,11 @@ def fetch_billing(
     key: str,
     fields: Sequence[str],
     profile: str = "",
+    rest: bool = False,
 ) -> None:
-    """Send a query to the billing system's SOAP service for each new run_id, and upsert whole results into a table."""
+    """Send a query to the billing system's SOAP or REST service for each new run_id, and upsert the whole results."""
     fetch, table = pkgutil.resolve_name(transport), Table(spark, target)
-    fetch_and_sync_billing(query, spark.table(runs), fetch, table, key, fields, _profile(profile))
+    fetch_and_sync_billing(query, spark.table(runs), fetch, table, key, fields, _profile(profile), rest=rest)
 
 
 def sync_resource(

@@ -1,7 +1,9 @@
 """The extraction queries in DuckDB SQL, with chains followed by recursion over the landed pages."""
 
+from ferrybook.plans.billing.expected_sql import SYNC_BILLING_REST
 from ferrybook.plans.expected_sql import XML_IS_WHOLE, good_pages, latest_pages, names, text, typed, unnested, utc
 from ferrybook.plans.prospects.expected_sql import SYNC_RESOURCE
+from ferrybook.plans.webinars.expected_sql import REFRESH_REGISTRANT_TABLE, SYNC_WEBINARS
 from ferrybook.sources.endpoints import LANDED_IN
 
 FETCH_NUMBERED_PAGES = f"""
@@ -101,6 +103,12 @@ FROM (
 LEFT JOIN {REACHED_LOCATOR_PAGES} USING (run_id, endpoint)
 GROUP BY run_id, endpoint"""
 
+FETCH_AND_SYNC_INVOICES = f"""
+WITH landed AS (SELECT * FROM api_pages), whole AS (
+    SELECT page_id FROM {REACHED_LOCATOR_PAGES} QUALIFY bool_or(done) OVER (PARTITION BY run_id, endpoint)
+)
+SELECT * FROM (WITH api_pages AS (FROM landed SEMI JOIN whole USING (page_id)) FROM ({SYNC_BILLING_REST}))"""
+
 FETCH_BY_KEY = f"""
 SELECT contact_id, booking_key, page_id IS NOT NULL AS found, {text("profileId", "doc")} AS profile_key,
     {text("title", "doc")} AS title, {utc(text("startsAt", "doc"))} AS starts_at,
@@ -131,6 +139,34 @@ SELECT *, EXISTS (
         AND p.session_key IS NOT DISTINCT FROM r.session_key) AS answered
 FROM requests r WHERE request_key IS NOT NULL"""
 
+FETCH_AND_SYNC_WEBINARS = f"""
+WITH fetched AS MATERIALIZED (
+    SELECT p.* EXCLUDE (doc) FROM {good_pages("webinar_pages", "webinars", "sessions", "registrants", "attendees")} p
+    SEMI JOIN ({FETCH_WEBINAR_TREE}) r ON p.run_id = r.run_id AND p.endpoint = r.endpoint
+        AND p.request_key = r.request_key AND p.session_key IS NOT DISTINCT FROM r.session_key
+    QUALIFY page_id = max(page_id) OVER (PARTITION BY run_id, endpoint, request_key, session_key)
+)
+SELECT * FROM (WITH webinar_pages AS (FROM fetched) SELECT * FROM ({SYNC_WEBINARS}))"""
+
+FETCH_AND_REFRESH_REGISTRANTS = f"""
+WITH fetched AS MATERIALIZED (
+    FROM (
+        FROM {good_pages("webinar_pages", "host_webinars", "host_registrants")}
+        QUALIFY page_id = max(page_id) OVER (PARTITION BY run_id, endpoint, request_key, page_number))
+    QUALIFY page_number BETWEEN 1 AND max(greatest({typed("page_count", source="doc")}, 1)) FILTER (page_number = 1)
+        OVER (PARTITION BY run_id, endpoint, request_key)
+), scans AS (
+    SELECT run_id, endpoint, request_key FROM webinar_pages WHERE endpoint = 'host_webinars'
+    UNION SELECT run_id, 'host_registrants', {text("id")}
+    FROM {unnested("(FROM fetched WHERE request_key IS NOT NULL)", "$.webinars")}
+), gaps AS MATERIALIZED (
+    FROM scans ANTI JOIN (FROM ({FETCH_NUMBERED_PAGES}) WHERE outcome = 'complete') USING (run_id, endpoint, request_key)
+    WHERE request_key IS NOT NULL
+)
+SELECT * FROM (
+    WITH webinar_pages AS (SELECT * EXCLUDE (doc) FROM fetched ANTI JOIN gaps USING (run_id))
+    SELECT * FROM ({REFRESH_REGISTRANT_TABLE}))"""
+
 FETCH_SURVEY_PAGES = f"""
 WITH requests AS (
     SELECT run_id, unnest(['survey', 'questions', 'responses']) AS endpoint, survey_id,

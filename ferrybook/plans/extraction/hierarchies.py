@@ -4,6 +4,8 @@ Each level is fetched in parallel once the level above has landed. The landing t
 that the sync jobs read, and a rerun only requests what has no answer yet.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ferrybook.sources.fetching import fetch_each, fetch_numbered
 from ferrybook.sources.pages import Endpoint
 
 HOST_PAGE_SIZE = 300
+HOST_CHILDREN = (endpoints.HOST_REGISTRANTS, endpoints.HOST_PARTICIPANTS)
 
 
 def extract_webinars(
@@ -43,8 +46,10 @@ def extract_webinars(
     return land(sessions.dropna(), endpoints.ATTENDEES)
 
 
-def extract_hosts(hosts: DataFrame, fetch: Transport, landing: Table) -> DataFrame:
-    """Land all pages of each host's webinars, and of the registrants and participants of each webinar.
+def extract_hosts(
+    hosts: DataFrame, fetch: Transport, landing: Table, children: Sequence[Endpoint] = HOST_CHILDREN
+) -> DataFrame:
+    """Land all pages of each host's webinars, and of the ``children`` of each webinar.
 
     ``hosts`` has a ``run_id`` and a host as ``request_key``. Returns the pages of those runs.
     """
@@ -55,7 +60,7 @@ def extract_hosts(hosts: DataFrame, fetch: Transport, landing: Table) -> DataFra
 
     listings = land(hosts.select("run_id", "request_key"), endpoints.HOST_WEBINARS)
     webinars = endpoints.HOST_WEBINARS.records(listings).select("run_id", field("record", "id").alias("request_key"))
-    return land(webinars, endpoints.HOST_REGISTRANTS, endpoints.HOST_PARTICIPANTS)
+    return land(webinars, *children) if children else listings
 
 
 def extract_surveys(

@@ -23,7 +23,7 @@ from ferrybook.sinks.table import Table
 from ferrybook.sources.endpoints import soap_query
 from ferrybook.sources.fetching import follow_chains
 from ferrybook.sources.pages import Endpoint
-from ferrybook.sources.paging import OFFSET_LINKS, XML_LOCATOR, Paging
+from ferrybook.sources.paging import JSON_LOCATOR, OFFSET_LINKS, XML_LOCATOR, Paging
 
 LOADED, EMPTY, BROKEN = "loaded", "empty", "broken"
 
@@ -59,14 +59,16 @@ def fetch_and_sync_billing(
     fields: Sequence[str],
     profile: TextProfile = INTACT,
     path: str = "query",
+    rest: bool = False,
 ) -> DataFrame:
-    """Follow a SOAP query's locators for each new run, upsert as ``sync_billing_object`` does, and return the target.
+    """Follow a query's locators for each new run, upsert as ``sync_billing_object`` does, and return the target.
 
-    A run that meets a fault, or that ends without a page that says it is done, is broken. ``runs`` is as for
-    ``fetch_and_sync_resource``.
+    The service answers in SOAP, or with ``rest`` in JSON. A run that meets a fault, or that ends without a page that
+    says it is done, is broken. ``runs`` is as for ``fetch_and_sync_resource``.
     """
-    call_no, endpoint = _next_call(target), soap_query(path, tuple(fields))
-    pages = _fetch_new_runs(runs, endpoint, XML_LOCATOR, fetch, target, {"queryString": query})
+    call_no, paging = _next_call(target), JSON_LOCATOR if rest else XML_LOCATOR
+    endpoint = Endpoint(path, "records") if rest else soap_query(path, tuple(fields))
+    pages = _fetch_new_runs(runs, endpoint, paging, fetch, target, {"queryString": query})
     is_done = field("document", "done", "boolean")
     lacks_id = F.coalesce(field(F.get(items("document", "records"), 0), "Id"), F.lit("")) == ""
     whole = _note_runs(pages, endpoint, target, call_no, may_end=is_done, is_placeholder=lacks_id)

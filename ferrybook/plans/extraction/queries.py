@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrybook.functions.documents import field
-from ferrybook.functions.text import STRICT_300
+from ferrybook.functions.text import QUOTE, STRICT, STRICT_300
 from ferrybook.functions.times import time_literal
 from ferrybook.operators.latest import last_row_per_key
-from ferrybook.plans.extraction import hierarchies, incremental, scans
+from ferrybook.plans.billing import queries as billing
+from ferrybook.plans.extraction import hierarchies, incremental, scans, webinar_loads
 from ferrybook.plans.extraction.audit import audit_loads
 from ferrybook.plans.marketing.lists import EMAIL_PATH
 from ferrybook.plans.prospects import queries as prospects
+from ferrybook.plans.webinars import queries as webinars
 from ferrybook.service import Transport
 from ferrybook.sinks.table import Table
 from ferrybook.sources import endpoints, paging
@@ -25,6 +27,7 @@ NUMBERED = (endpoints.HOST_WEBINARS, endpoints.HOST_REGISTRANTS, endpoints.HOST_
 LOCATED = (endpoints.INVOICE_QUERY, endpoints.SUBSCRIPTION_SOAP, endpoints.CRM_QUERY)
 WEBINAR_TREE = (endpoints.WEBINARS, endpoints.SESSIONS, endpoints.REGISTRANTS, endpoints.ATTENDEES)
 OFFSET_PARAMETERS = {"run_id": "run_id", "page_token": paging.OFFSET_LINKS.token_parameter}
+LOCATOR_PARAMETERS = {"run_id": "run_id", "page_token": paging.JSON_LOCATOR.token_parameter}
 BOOKING_FIELDS = "profileId string, title string, startsAt timestamp_ntz, cancelled boolean"
 
 
@@ -57,7 +60,7 @@ def fetch_cursor_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fetch_locator_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each billing and CRM query delivers all the records that it announces."""
     pages = pages_of(Dataset(spark, sf_dir)["api_pages"], LOCATED)
-    fetch, landing = _replay(pages, LOCATED, {"run_id": "run_id", "page_token": paging.JSON_LOCATOR.token_parameter})
+    fetch, landing = _replay(pages, LOCATED, LOCATOR_PARAMETERS)
     return scans.scan_locators(pages.select("run_id", "endpoint"), LOCATED, fetch, landing)
 
 
@@ -101,6 +104,36 @@ def fetch_and_sync_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read()
 
 
+def fetch_and_sync_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A copy of the invoice table after every run of the JSON billing query was fetched to its end and upserted."""
+    endpoint, fields = endpoints.INVOICE_QUERY, billing.INVOICE_FIELDS
+    pages, target = endpoint.own(Dataset(spark, sf_dir)["api_pages"]), billing.invoice_copy(spark, sf_dir)
+    fetch, _ = _replay(pages, [endpoint], LOCATOR_PARAMETERS)
+    query, runs = f"select {', '.join(fields)} from Invoice", pages.select("run_id")
+    return incremental.fetch_and_sync_billing(
+        query, runs, fetch, target, "invoice_id", fields, QUOTE, endpoint.name, rest=True
+    )
+
+
+def fetch_and_sync_webinars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four webinar tables, stacked, after the webinars of February to November 2024 were fetched and loaded."""
+    pages, warehouse = pages_of(Dataset(spark, sf_dir)["webinar_pages"], WEBINAR_TREE), Warehouse.scratch(spark)
+    fetch, _ = _replay(pages, WEBINAR_TREE, _same("run_id", "request_key", "session_key"))
+    organizers = endpoints.WEBINARS.own(pages)
+    webinar_loads.fetch_and_sync_webinars(organizers, "2024-02-01", "2024-12-01", fetch, warehouse, STRICT)
+    return webinars.read_stacked(warehouse)
+
+
+def fetch_and_refresh_registrants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each host's registrants as of its last run that could be fetched without a gap."""
+    pages = pages_of(Dataset(spark, sf_dir)["webinar_pages"], NUMBERED[:2])
+    fetch, _ = _replay(pages, NUMBERED[:2], _same("run_id", "request_key", "page_number"))
+    hosts, target = endpoints.HOST_WEBINARS.own(pages), Warehouse.scratch(spark).table("registrants")
+    return webinar_loads.fetch_and_refresh_hosts(
+        hosts, endpoints.HOST_REGISTRANTS, fetch, target, webinars.REGISTRANT_FIELDS, STRICT_300
+    )
+
+
 def load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored audit of all landed pages, per endpoint and month."""
     data = Dataset(spark, sf_dir)

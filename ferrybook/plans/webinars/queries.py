@@ -33,12 +33,17 @@ def read_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Dataset(spark, sf_dir)["webinar_pages"]
 
 
+def read_stacked(warehouse: Warehouse) -> DataFrame:
+    """The four webinar tables as one, with each row's ``table_name``."""
+    tables = (warehouse.table(name).read().withColumn("table_name", F.lit(name)) for name in ENTITIES)
+    return union_by_name(tables).select(*_STACKED_COLUMNS.split())
+
+
 def sync_webinars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four webinar tables, stacked, after loading the webinars of February to November 2024."""
     warehouse = Warehouse.scratch(spark)
-    loaded = sync_webinar_tables(read_pages(spark, sf_dir), "2024-02-01", "2024-12-01", warehouse, STRICT)
-    tables = (warehouse.table(name).read().withColumn("table_name", F.lit(name)) for name in loaded)
-    return union_by_name(tables).select(*_STACKED_COLUMNS.split())
+    sync_webinar_tables(read_pages(spark, sf_dir), "2024-02-01", "2024-12-01", warehouse, STRICT)
+    return read_stacked(warehouse)
 
 
 def refresh_webinar_table(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from ferrybook.operators.filters import FieldFilter
 from ferrybook.plans.extraction.changing import IncompleteExtractError, extract_changing
 from ferrybook.plans.extraction.hierarchies import extract_hosts, extract_surveys, extract_webinars
 from ferrybook.plans.extraction.scans import attach_documents, scan_offsets
+from ferrybook.plans.extraction.webinar_loads import fetch_and_refresh_hosts
 from ferrybook.plans.webinars.refresh import refresh_hosts
-from ferrybook.sources.endpoints import BOOKING, HOST_REGISTRANTS, PROSPECTS
+from ferrybook.sources.endpoints import BOOKING, HOST_PARTICIPANTS, HOST_REGISTRANTS, PROSPECTS
 from tests.support import Recorded, at, bag, rows_of, values_of
 
 
@@ -51,6 +52,25 @@ def test_extracted_hosts_feed_a_refresh_run_after_run(frame, warehouse):
     assert page_ids == sorted(set(page_ids))
 
 
+def test_a_run_with_a_gap_refreshes_nothing_until_the_gap_is_filled(frame, warehouse):
+    def service(is_down):
+        def answer(request):
+            run_id, key, number = (request.params[name] for name in ("run_id", "request_key", "page_number"))
+            if key == "2" or is_down and (key, number) == ("1", 2):
+                return Response(404, '{"code": 3001}') if key == "2" else Response(500)
+            lists = {"webinars": [{"id": number}], "participants": [{"id": f"{run_id}.{number}"}]}
+            return Response(200, json.dumps({"page_count": 2, **lists}))
+
+        return answer
+
+    target = warehouse.table("t").replace(frame("host string, run_id bigint, id string", ("h", 1, "old")))
+    hosts = frame("run_id bigint, request_key string", (2, "h"))
+    for is_down, expected, gaps in [(True, ["old"], [("1", 2)]), (False, ["2.1", "2.2"], [])]:
+        stored = fetch_and_refresh_hosts(hosts, HOST_PARTICIPANTS, service(is_down), target, "id string")
+        assert sorted(values_of(stored, "id")) == expected
+        assert rows_of(target.sibling("gaps").read(), "request_key", "page_number") == bag(*gaps)
+
+
 def test_attendees_are_requested_only_under_their_own_webinar(frame, warehouse):
     def service(request):
         key = request.params["request_key"]

@@ -17,7 +17,7 @@ AREAS = [f"ferrybook.plans.{area.name}" for area in pkgutil.iter_modules(plans._
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 # Helpers, and the queries whose results other tests check because SQL cannot state them.
-WITHOUT_SQL = re.compile("_|read_(books|pages|updates)$|.*_copy$|approx_|learn_|stream_push")
+WITHOUT_SQL = re.compile("_|read_(books|pages|stacked|updates)$|.*_copy$|approx_|learn_|stream_push")
 
 SETTINGS = {
     "sf0.01": {},
