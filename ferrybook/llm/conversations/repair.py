@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,7 +70,7 @@ class ConversationRepair:
         return self._plans.select("conversation.conv_id", *counts, "cost", "audit")
 
     def turns(self) -> DataFrame:
-        """The repaired conversations: ``conv_id``, ``turn`` from 0, ``role``, ``text`` and the ``edit`` that made it."""
+        """The repaired conversations: ``conv_id``, ``turn`` from 0, ``role``, ``text`` and the ``edit`` behind it."""
         plans = self._plans.select("conversation", "audit")
         edits = _per_row(plans, _edits, "place bigint, turn bigint, edit string, due_role string")
         sources = self._rows.select("conversation", "place", "role", "text")

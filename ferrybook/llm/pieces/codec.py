@@ -14,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -170,7 +169,7 @@ def _text_of(raw: bytes) -> str:
     try:
         return raw.strip(bytes([_NOTHING])).decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", raw.decode(errors="surrogateescape").replace(chr(0xDC00 + _NOTHING), ""))
+        return _ESCAPED_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape").replace(chr(0xDC00 + _NOTHING), ""))
 
 
 def _check(library: SentencePieceProcessor, texts: list[str], encoded: pa.Array) -> None:

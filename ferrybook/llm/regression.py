@@ -122,7 +122,8 @@ def _descend(table: pa.Table, working: np.ndarray, weights: np.ndarray, intercep
         gain = 0.0
         intercept += advance(everyone, np.ones(len(labels)), 0, 0, -np.inf)
         for feature, rows, counts in columns:
-            slope, curvature = penalty.linear[feature] + penalty.ridge[feature] * weights[feature], penalty.ridge[feature]
+            curvature = penalty.ridge[feature]
+            slope = penalty.linear[feature] + curvature * weights[feature]
             if feature < coupled:
                 slope += penalty.coupling[feature] @ weights[:coupled]
                 curvature += penalty.coupling[feature, feature]

@@ -1,7 +1,7 @@
 """URL filters: explicit rules, and a tree of path templates that extends labels to similar URLs.
 
-Everything here is built from Spark's own functions. The tree grows on one row per host and path shape, from one fork
-to the next, and each pass only aggregates and joins the shapes that have not ended. So it covers paths of any depth, and
+Everything here is built from Spark's own functions. The tree grows on one row per host and path shape, from one fork to
+the next, and each pass only aggregates and joins the shapes that have not ended. So it covers paths of any depth, and
 no task ever holds all URLs or all branches of a host.
 """
 

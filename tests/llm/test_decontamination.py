@@ -60,7 +60,8 @@ def test_case_and_punctuation_do_not_hide_an_item_at_the_end_of_a_long_text(fram
 
 
 def test_short_items_match_and_the_caller_decides_whether_they_count(frame):
-    docs, benchmark = frame(DOCS, (1, "Name the capital city"), (2, "other")), frame(ITEMS, (7, "name the capital city"))
+    docs = frame(DOCS, (1, "Name the capital city"), (2, "other"))
+    benchmark = frame(ITEMS, (7, "name the capital city"))
     assert by_id(find_contamination(docs, benchmark))[1] == (1, True, 1, [(7, 0, 0, 4, 4)])
     assert by_id(find_contamination(docs, benchmark, Matching(min_words=5)))[1] == (1, False, 1, [(7, 0, 0, 4, 4)])
     assert [drop_contaminated(docs, benchmark, Matching(min_words=least)).count() for least in (4, 5)] == [1, 2]

@@ -19,7 +19,8 @@ from ferrybook.llm.queries import piece_digests, read_table
 from tests.llm.support import DOCS, by_id, prose
 from tests.support import bag, executed_plan, rows_of, values_of
 
-TRICKY = [*" ▁\n\t\r\xa0\0aehrst19.é語😀�﻿", "  ", " " * 17, "the", "ing", "<s>", "</s>", "<unk>", "<0x41>"]
+TRICKY = [*" ▁\n\t\r\xa0\0aehrst19.é語😀\ufffd\ufeff", "  ", " " * 17, "the", "ing"]
+TRICKY += ["<s>", "</s>", "<unk>", "<0x41>"]
 
 
 def _field(number: int, value: int | bytes) -> bytes:

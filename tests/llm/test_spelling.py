@@ -68,9 +68,9 @@ def test_forms_are_followed_to_the_end_of_a_long_chain(frame):
 
 
 def test_ties_go_to_the_least_code_point_and_the_dominance_is_inclusive(frame):
-    counts = {"spellinx": 2, "spellin￿": 20, "spellin😀": 20, "writtenx": 2, "writteny": 19, "writtenz": 1}
+    counts = {"spellinx": 2, "spellin\uffff": 20, "spellin😀": 20, "writtenx": 2, "writteny": 19, "writtenz": 1}
     groups = by_id(group_variants(_occurrences(frame, {**counts, "short": 5, "": 5, None: 5})))
-    assert groups["spellinx"] == ("spellinx", "spellin￿", "spellin￿", 2, 2, 20)
+    assert groups["spellinx"] == ("spellinx", "spellin\uffff", "spellin\uffff", 2, 2, 20)
     assert groups["writtenx"] == ("writtenx", None, "writtenx", 2, 1, None) and len(groups) == 5
 
 
