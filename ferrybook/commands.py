@@ -353,7 +353,8 @@ def extract_slices(
 ) -> None:
     """Fill a table with all records of a paged service, read in even slices of time. Fields are DDL."""
     listing = Listing(resource, pkgutil.resolve_name(transport))
-    loads.refresh(Table(spark, target), extract_balanced(listing, fields, time_field, slice_size, Table(spark, landing)))
+    records = extract_balanced(listing, fields, time_field, slice_size, Table(spark, landing))
+    loads.refresh(Table(spark, target), records)
 
 
 def stream_history(

@@ -23,7 +23,7 @@ def release_memory(spark: SparkSession) -> None:
 
 
 def _diagnostic_command(spark: SparkSession, name: str) -> None:
-    """What ``jcmd`` does from outside. The platform's bean is hidden in its module, so it is called by its interface."""
+    """What ``jcmd`` does from outside. The bean server's class is hidden, so it is called by its interface."""
     java, management = spark._jvm.java, spark._jvm.javax.management
     methods = java.lang.Class.forName("javax.management.MBeanServer").getMethods()
     arguments = spark.sparkContext._gateway.new_array(java.lang.Object, 4)

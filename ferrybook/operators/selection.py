@@ -1,8 +1,8 @@
 """Finding the rows around some places of an order without sorting or shuffling the table.
 
 A sample suggests pivots just before and after the places, and one scan counts the rows before each pivot exactly. Only
-the rows between the two nearest pivots go on, about one in a hundred or fewer, so a trillion rows take a few such steps.
-See Floyd and Rivest, "Expected Time Bounds for Selection" (1975).
+the rows between the two nearest pivots go on, about one in a hundred or fewer, so a trillion rows take a few such
+steps. See Floyd and Rivest, "Expected Time Bounds for Selection" (1975).
 """
 
 import math

@@ -1,9 +1,9 @@
 """Extracting a service in even slices of time, however unevenly its records lie in time.
 
-Slices of a fixed width leave a bulk edit or a busy day to a single reader. Here the service's own counts decide: a range
-that announces too many records is halved until its parts are small, and small neighbours are joined again. One task
-cuts a range into a bounded number of parts, and those that are still too large are cut further side by side, so the
-number of passes grows with the logarithm of the number of records.
+Slices of a fixed width leave a bulk edit or a busy day to a single reader. Here the service's own counts decide: a
+range that announces too many records is halved until its parts are small, and small neighbours are joined again. One
+task cuts a range into a bounded number of parts, and those that are still too large are cut further side by side, so
+the number of passes grows with the logarithm of the number of records.
 """
 
 from collections.abc import Iterable, Iterator

@@ -160,7 +160,8 @@ WITH fetched AS MATERIALIZED (
     UNION SELECT run_id, 'host_registrants', {text("id")}
     FROM {unnested("(FROM fetched WHERE request_key IS NOT NULL)", "$.webinars")}
 ), gaps AS MATERIALIZED (
-    FROM scans ANTI JOIN (FROM ({FETCH_NUMBERED_PAGES}) WHERE outcome = 'complete') USING (run_id, endpoint, request_key)
+    FROM scans
+    ANTI JOIN (FROM ({FETCH_NUMBERED_PAGES}) WHERE outcome = 'complete') USING (run_id, endpoint, request_key)
     WHERE request_key IS NOT NULL
 )
 SELECT * FROM (

@@ -61,7 +61,7 @@ def sync_time_range(
 
 
 def cut_evenly(span: Span, slices: int, open_width: timedelta) -> list[Span]:
-    """Adjoining parts of equal width. A span that is open on one side is cut at steps of ``open_width`` from the other."""
+    """Adjoining parts of equal width. A span with one open side is cut at steps of ``open_width`` from the other."""
     start, end = span.sides()
     if slices < 1 or span.is_empty() or not (start or end):
         raise ValueError("There must be at least one slice, of a span that has a start or an end and is not empty")

@@ -28,8 +28,9 @@ def fetch_and_sync_webinars(
 ) -> dict[str, int]:
     """Land the webinars of a time range with all their children in ``webinar_pages``, and upsert the four tables.
 
-    ``organizers`` has a ``run_id`` and an organizer as ``request_key``. An upsert removes nothing, so what has an answer
-    is loaded even if other requests have none; those are in ``webinar_rejects``. Returns the records loaded per table.
+    ``organizers`` has a ``run_id`` and an organizer as ``request_key``. An upsert removes nothing, so what has an
+    answer is loaded even if other requests have none; those are in ``webinar_rejects``. Returns the records loaded per
+    table.
     """
     pages = extract_webinars(organizers, start, end, fetch, warehouse.table("webinar_pages"))
     return sync_webinar_tables(pages, start, end, warehouse, profile)
@@ -40,9 +41,9 @@ def fetch_and_refresh_hosts(
 ) -> DataFrame:
     """Land each host's webinars, or one kind of their children, in ``<target>_pages``; refresh and return the target.
 
-    ``hosts`` has a ``run_id`` and a host as ``request_key``. A refresh from a partial listing would delete rows, so a run
-    with any gap changes nothing. The gaps of the latest call are in ``<target>_gaps``: requests without an answer, and
-    first pages without a page count. A webinar that has no participant report is no gap.
+    ``hosts`` has a ``run_id`` and a host as ``request_key``. A refresh from a partial listing would delete rows, so a
+    run with any gap changes nothing. The gaps of the latest call are in ``<target>_gaps``: requests without an answer,
+    and first pages without a page count. A webinar that has no participant report is no gap.
     """
     children = [] if endpoint == HOST_WEBINARS else [endpoint]
     pages = extract_hosts(hosts, fetch, target.sibling("pages"), children)

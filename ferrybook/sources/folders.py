@@ -29,7 +29,7 @@ _BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS\Z|\.[^/]+\.(?:crc|part)\Z|_(?:tem
 _PASSED_OVER = re.compile(r"(?:^|/)(?:\.[^/]*|_[^/=]*)\Z")
 _COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)$"
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class Folder:
             files = self._with_unpacked_sizes(files, pieces.where(is_compressed))
         files, _ = broadcast_if_small(materialize(files.selectExpr("object_key", "last_no", "size - bytes AS unread")))
 
-        # Against the file's size, a byte order mark leaves three bytes unread, and an LF that was added is one too many.
+        # Against the file's size, a byte order mark leaves three bytes unread, and an added LF is one too many.
         text = F.make_valid_utf8(F.col("content").cast("string"))
         was_marked = (F.col("piece_no") == 0) & ((F.col("unread") > 0) | text.startswith(_BYTE_ORDER_MARK))
         was_open = F.expr("piece_no = last_no AND unread IN (-1, 2)")

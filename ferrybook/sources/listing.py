@@ -1,7 +1,7 @@
 """A paged listing whose requests may carry one range filter, and whose answers announce how many records match.
 
-A request has ``page[offset]``, ``page[limit]`` and at most one ``filter[<field>]``. That is ``<start>..<end>``, with the
-end excluded and an open side left empty, or ``null`` for the records without a value. An answer is the JSON object
+A request has ``page[offset]``, ``page[limit]`` and at most one ``filter[<field>]``. That is ``<start>..<end>``, with
+the end excluded and an open side left empty, or ``null`` for the records without a value. An answer is the JSON object
 ``{"data": [<record>, ...], "meta": {"count": <all that match>, "now": <the service's time>}}``. The caller's transport
 translates both where a service spells them differently.
 """
@@ -67,7 +67,7 @@ class Page(NamedTuple):
 
 @dataclass(frozen=True)
 class Stretch:
-    """Consecutive pages of one request, for one task. The last stretch has no ``end`` and goes on while any are left."""
+    """Consecutive pages of one request, for one task. The last has no ``end``, and goes on while any are left."""
 
     span: Span | None
     offset: int

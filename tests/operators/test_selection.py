@@ -3,7 +3,7 @@ import pytest
 from ferrybook.operators import ordering, selection
 from ferrybook.operators.ordering import number_rows, page_slice, sort_order
 from ferrybook.operators.selection import rows_around
-from tests.support import executed_plan, rows_of, shuffled_rows
+from tests.support import bag, executed_plan, rows_of, shuffled_rows
 
 COLUMNS = {
     "money": "CAST(nullif(id * 7919 % 13, 4) / 3 AS DECIMAL(18,2))",
@@ -40,14 +40,14 @@ def test_a_deep_page_equals_that_of_a_full_sort(mixed, monkeypatch, statement, o
 
 
 def test_only_the_rows_near_a_deep_page_leave_the_scan(spark, tmp_path):
-    spark.range(1_000_003).selectExpr("id * 7919 % 1000003 AS value", "id % 3 = 0 AS hot").write.parquet(f"{tmp_path}/t")
+    spark.range(1_000_003).selectExpr("id * 7919 % 1000003 AS value", "id").write.parquet(f"{tmp_path}/t")
     rows = spark.read.parquet(f"{tmp_path}/t")
     order = sort_order(rows, "-value")
     near, skipped = rows_around(rows, order, 700_000, 700_100, enough=20_000)
     assert skipped <= 700_000 and 700_100 <= skipped + near.count() <= skipped + 20_100
     assert "GreaterThan(value," in near._jdf.queryExecution().explainString(_formatted(spark))
     page = page_slice(rows, order, 700_000, 100)
-    assert [(row.row_no, row.value) for row in page.collect()] == [(n + 1, 1_000_002 - n) for n in range(700_000, 700_100)]
+    assert rows_of(page, "row_no", "value") == bag(*[(n + 1, 1_000_002 - n) for n in range(700_000, 700_100)])
     assert shuffled_rows(page) == 0 and "TakeOrderedAndProject" in executed_plan(page)
 
 

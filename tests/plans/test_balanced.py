@@ -34,7 +34,8 @@ def test_skewed_times_give_even_slices_and_every_record_once(warehouse, monkeypa
     assert rows_of(extracted, "id", "updated_at") == bag(*enumerate(skewed_times()))
     assert_even_slices(extracted, size=10, least_mean=4)
     plan = landing.sibling("slices").read().orderBy("start").collect()
-    assert (plan[0].start, plan[-1].end) == (None, None) and all(one.end == other.start for one, other in pairwise(plan))
+    assert (plan[0].start, plan[-1].end) == (None, None)
+    assert all(one.end == other.start for one, other in pairwise(plan))
 
 
 def test_a_restart_keeps_the_slices_requests_only_what_is_missing_and_reads_a_grown_slice_whole(warehouse, tmp_path):
@@ -50,7 +51,8 @@ def test_a_restart_keeps_the_slices_requests_only_what_is_missing_and_reads_a_gr
     fetch = Recorded(FakeListing(records_at([*times, *[None] * 4])), tmp_path)
     extracted = extract_balanced(Listing("items", fetch, 4), COLUMNS, "updated_at", 10, landing)
     assert rows_of(extracted, "id") == bag(*zip(range(len(times) + 4)))
-    assert Counter(request.params["filter[updated_at]"] == "null" for request in fetch.requests()) == {True: 6, False: 1}
+    are_undated = [request.params["filter[updated_at]"] == "null" for request in fetch.requests()]
+    assert Counter(are_undated) == {True: 6, False: 1}
 
 
 def test_an_empty_service_has_one_open_slice_and_no_records(spark, warehouse):

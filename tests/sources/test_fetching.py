@@ -99,8 +99,9 @@ def test_tasks_read_each_part_of_a_replay_about_once_even_for_a_hot_chain(spark,
     monkeypatch.setattr(replay_module, "BUCKET_BYTES", 200_000)
     monkeypatch.setattr(replay_module, "_GROUP_BYTES", 20_000)
     pages = spark.range(30_000).selectExpr("IF(id < 10000, 0, id DIV 4) AS scan", "IF(id < 10000, id, id % 4) AS n")
-    body = "to_json(struct(string(n + 1) AS queryLocator, n = IF(scan = 0, 9999, 3) AS done, repeat(uuid(), 10) AS data))"
-    responses = pages.selectExpr("'e' AS endpoint", "scan", "n AS queryLocator", "200 AS http_status", f"{body} AS body")
+    members = "string(n + 1) AS queryLocator, n = IF(scan = 0, 9999, 3) AS done, repeat(uuid(), 10) AS data"
+    body = f"to_json(struct({members})) AS body"
+    responses = pages.selectExpr("'e' AS endpoint", "scan", "n AS queryLocator", "200 AS http_status", body)
     fetch = replay_responses(responses, ["scan", "queryLocator"], f"{tmp_path}/replay")
     scans, landing = responses.select("endpoint", "scan"), warehouse.table("t")
     assert follow_chains(scans, paging.JSON_LOCATOR, fetch, landing).where("answered").count() == 30_000

@@ -63,7 +63,8 @@ def test_every_page_is_requested_once_by_no_more_tasks_than_allowed(service):
 def test_queries_that_share_one_read_never_lose_rows_to_each_others_filters(service):
     table, _, session = service
     shared = table.read()
-    assert [rows.count() for rows in (shared.where("id < 10"), shared, shared.where("name = 'name 0'"))] == [10, 120, 30]
+    queries = shared.where("id < 10"), shared, shared.where("name = 'name 0'")
+    assert [rows.count() for rows in queries] == [10, 120, 30]
     table.expose("people")
     both = session.sql("SELECT id FROM people WHERE id < 2 UNION ALL SELECT id FROM people WHERE id BETWEEN 50 AND 51")
     assert rows_of(both) == bag((0,), (1,), (50,), (51,))
@@ -90,7 +91,7 @@ def test_stretches_hold_every_record_once_even_if_pages_come_short(tasks):
     assert [record for each in stretches for page in listing.pages(each) for record in page.records] == RECORDS[11:]
 
 
-@pytest.mark.parametrize("body", [None, "<html>", "[]", '{"data": {}, "meta": {"count": 1}}', '{"data": [], "meta": 1}'])
+@pytest.mark.parametrize("body", [None, "<html>", "[]", '{"data": {}, "meta": {"count": 1}}', '{"data": []}'])
 def test_a_malformed_answer_is_an_error(body):
     with pytest.raises(ListingError, match="people answered"):
         Listing("people", lambda _: Response(200, body)).count(None)

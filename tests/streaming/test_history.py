@@ -9,6 +9,7 @@ from ferrybook.streaming.history import sync_history
 from ferrybook.streaming.live_table import LiveTable
 from tests.support import FakeListing, Recorded, bag, rows_of, stopped_at
 
+COLUMNS = "id bigint, landed timestamp_ntz, text string"
 HISTORY = [(1, "01", "first"), (1, "01", "first"), (2, "02", None), (3, "10", "on the border"), (1, "15", "changed")]
 RECORDS = [{"id": number, "landed": f"2024-01-{day}T00:00:00", "text": text} for number, day, text in HISTORY]
 
@@ -21,7 +22,7 @@ def start(spark, warehouse, tmp_path):
     def started(day, lag=timedelta()):
         number = next(numbers)
         fetch = Recorded(FakeListing(RECORDS, f"2024-01-{day:02}T00:00:00Z"), tmp_path / str(number))
-        service = ServiceTable(spark, Listing("log", fetch, 2), "id bigint, landed timestamp_ntz, text string", ["landed"])
+        service = ServiceTable(spark, Listing("log", fetch, 2), COLUMNS, ["landed"])
         target, checkpoint = warehouse.table("log"), warehouse.path("checkpoint")
         stored = sync_history(service, "landed", target, ["id"], checkpoint, {"start_no": number}, lag)
         ranges = {each.params["filter[landed]"] for each in fetch.requests() if each.params["page[limit]"] > 1}
