@@ -1,10 +1,11 @@
 """Passing rows in batches through a caller's function, such as a scoring service."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import islice
+from itertools import islice, pairwise
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +45,12 @@ def arrow_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
+def arrow_runs(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
+    """The stretches of an Arrow batch in which some columns keep their values."""
+    ends = {end for name in columns for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+    return (batch[start:end] for start, end in pairwise([0, *sorted(ends)]))
+
+
 def chunks(values: Iterable, size: int) -> Iterator[list]:
     """Consecutive lists of ``size`` values; the last may be shorter."""
     values = iter(values)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, groupby, pairwise
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrybook.functions.times import to_utc
+from ferrybook.operators.batch_apply import arrow_runs
 from ferrybook.operators.joins import attach, broadcast_if_small, exclude_keys
 from ferrybook.paths import hadoop_location
 from ferrybook.session import materialize, materialize_observed, tunable
@@ -168,13 +169,13 @@ def _glued(lines: DataFrame, piece_bytes: int) -> DataFrame:
     """
 
     def glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (run for batch in batches for run in _runs(batch, "object_key", "start"))
+        runs = (run for batch in batches for run in arrow_runs(batch, "object_key", "start"))
         for (_, start), own in groupby(runs, lambda run: (run["object_key"][0], run["start"][0].as_py())):
             position = start + (start > 0)
             for run in own:
                 sizes = pc.binary_length(run["line"]).to_numpy().astype(np.int64) + 1
                 numbered = run.append_column("piece", pa.array((np.cumsum(sizes) - sizes) // piece_bytes))
-                for piece in _runs(numbered, "piece"):
+                for piece in arrow_runs(numbered, "piece"):
                     content = pc.binary_join(pa.ListArray.from_arrays([0, len(piece)], piece["line"]), b"\n")
                     content = pc.binary_join_element_wise(content, b"", b"\n")
                     head = piece.select(["object_key", "modified_at", "size"])[:1]
@@ -183,9 +184,3 @@ def _glued(lines: DataFrame, piece_bytes: int) -> DataFrame:
 
     schema = "object_key string, modified_at timestamp_ntz, size bigint, piece_no bigint, content binary"
     return lines.withColumn("line", F.col("line").cast("binary")).mapInArrow(glue, schema)
-
-
-def _runs(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
-    """The stretches of a batch in which the columns keep their values."""
-    ends = np.unique(np.concatenate([pc.run_end_encode(batch[name]).run_ends for name in columns]))
-    return (batch[start:end] for start, end in pairwise([0, *ends.tolist()]))

@@ -96,6 +96,8 @@ def test_tasks_read_each_part_of_a_replay_about_once_even_for_a_hot_chain(spark,
             return file.read_row_group(group)
 
     monkeypatch.setattr(replay_module, "_Bucket", NotingBucket)
+    # Scaled down to the shape of a large store, which has more buckets than lanes and many row groups in each.
+    monkeypatch.setattr(replay_module, "_LANES_PER_CORE", 1)
     monkeypatch.setattr(replay_module, "BUCKET_BYTES", 200_000)
     monkeypatch.setattr(replay_module, "_GROUP_BYTES", 20_000)
     pages = spark.range(30_000).selectExpr("IF(id < 10000, 0, id DIV 4) AS scan", "IF(id < 10000, id, id % 4) AS n")
