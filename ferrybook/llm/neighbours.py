@@ -1,45 +1,51 @@
 """Approximate nearest neighbours by multiprobe hashing with Gaussian, that is 2-stable, projections.
 
 See Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004), and Lv et al.,
-"Multi-Probe LSH" (2007). The rows are dealt by id into shards of bounded size, and each shard holds all hash tables
-for its rows. So a crowded bucket is spread over all shards, and no vector is copied per table or per probe.
+"Multi-Probe LSH" (2007). Each row is hashed once and sent to the cells that hold its buckets, and a query goes only to
+the cells of the buckets that it probes. So the shuffle holds at most one copy of a row per table, and tables are few.
+A crowded bucket is cut into slices in several cells.
 """
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ferrybook.llm.arrays import ranges
+from ferrybook.llm.arrays import distinct, lists, owners_of, ranges, run_starts, unnest
+from ferrybook.llm.batches import batched, broadcast_model
 from ferrybook.llm.samples import bounded_sample
+from ferrybook.operators.batch_apply import arrow_runs
 from ferrybook.operators.fields import union_by_name
 from ferrybook.operators.joins import exclude_keys, keep_keys
-from ferrybook.session import configure, materialize
+from ferrybook.session import configure, materialize, shuffle_partitions
 
 Trial = tuple[np.ndarray, np.ndarray]
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _WIDENING = 1.15
+# A bucket is cut into slices if it would fill more than this share of a cell.
+_CROWDED = 0.25
 
 
 @dataclass(frozen=True)
 class Search:
     """How hard to search, and within which bounds."""
 
-    tables: int = 16
+    tables: int = 3
     functions: int = 12
     # The slot width and the number of probes are chosen to find this share of the true neighbours of a sample of rows.
     recall: float = 0.98
     sample_rows: int = 100
     max_probes: int = 2_000
-    # The most bytes of vectors and keys in one shard of rows, and in one block of queries.
+    # About how many bytes of vectors and keys a cell holds. Queries stream past them.
     block_bytes: int = 64 * 2**20
     seed: int = 0
 
@@ -134,19 +140,18 @@ def _lengths(rows: DataFrame) -> DataFrame:
 def _nearest_of_length(
     rows: DataFrame, queries: DataFrame, dimension: int, row_count: int, k: int, search: Search
 ) -> DataFrame:
-    spark = rows.sparkSession
     rows = materialize(rows.where(F.size("vector") == dimension).distinct())
     queries = materialize(queries.where(F.size("vector") == dimension).distinct())
-    per_block = max(search.block_bytes // (8 * dimension + 16 * search.tables), 1)
-    shards = max(math.ceil(row_count / per_block), spark.sparkContext.defaultParallelism)
+    per_cell = max(search.block_bytes // (8 * dimension + 16 * search.tables), 1)
 
     def answer(asked: DataFrame, index: HashTables | None) -> DataFrame:
-        blocks = math.ceil(asked.count() / per_block)
-        if not blocks:
-            return _best(spark.createDataFrame([], _FOUND), k)
-        held = rows.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)}).groupBy("shard", "block")
-        sent = asked.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)}).groupBy("shard", "block")
-        return _best(held.cogroup(sent).applyInArrow(lambda left, right: _search(left, right, index, k), _FOUND), k)
+        """Without an index there is a single bucket, which makes the search exact."""
+        if asked.isEmpty():
+            return _best(rows.sparkSession.createDataFrame([], _FOUND), k)
+        keyed = materialize(_with_keys(rows, index)) if index else rows.withColumn("keys", F.expr("array(0L)"))
+        cells = _Cells.of(keyed, row_count * (search.tables if index else 1), per_cell)
+        probe_keys = index.probe_keys if index else lambda _: np.zeros(1, np.uint64)
+        return _best(_searched(cells, keyed, asked, probe_keys, k), k)
 
     sample = materialize(bounded_sample(rows, search.sample_rows, "id"))
     tables = _tuned(HashTables.draw(dimension, search), _trials(sample, answer(sample, None), rows), search.recall)
@@ -164,16 +169,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & is_whole & is_finite & ((least != 0) | (greatest != 0)))
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _with_keys(rows: DataFrame, tables: HashTables) -> DataFrame:
+    def keys_of(vectors: pa.Array) -> pa.Array:
+        keys = tables.keys(_matrix(vectors)).view(np.int64)
+        return lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
 
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
+    return rows.withColumn("keys", batched(lambda: keys_of, "array<bigint>")("vector"))
 
 
 def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -213,38 +218,102 @@ def _probes_needed(tables: HashTables, query: np.ndarray, neighbours: np.ndarray
     return np.where(probes[turns] == keys, turns, tables.probes).min(axis=1) + 1
 
 
-def _search(shard: pa.Table, queries: pa.Table, tables: HashTables | None, k: int) -> pa.Table:
-    """Each query's nearest candidates in one shard. Without hash tables, every row is a candidate."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(queries):
-        ids, vectors, points = shard["id"].to_numpy(), _matrix(shard), _matrix(queries)
-        wanted = k + len(ids) - len(np.unique(ids))
-        candidates = _candidates(vectors, points, tables)
-        for query_id, point, is_candidate in zip(queries["id"].to_numpy(), points, candidates):
-            rows = np.flatnonzero(is_candidate & (ids != query_id))
-            scores = _distances(vectors[rows], point)
+@dataclass(frozen=True)
+class _Cells:
+    """The cell of a bucket follows from its key. The slices of a ``crowded`` one lie in the cells after that."""
+
+    count: int
+    crowded: np.ndarray
+    slices: np.ndarray
+
+    @classmethod
+    def of(cls, keyed: DataFrame, entries: int, per_cell: int) -> "_Cells":
+        """Only the crowded buckets are collected, of which there can be no more than a few per cell."""
+        count = max(math.ceil(entries / per_cell), shuffle_partitions(keyed.sparkSession))
+        slices = F.ceil(F.count("*") / max(_CROWDED * entries / count, 1)).alias("slices")
+        buckets = keyed.select(F.explode("keys").alias("key")).groupBy("key").agg(slices)
+        crowded = buckets.where("slices > 1").toArrow().sort_by("key")
+        return cls(count, crowded["key"].to_numpy(), np.minimum(crowded["slices"].to_numpy(), count))
+
+    def slices_of(self, keys: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.crowded, keys)
+        return np.where(np.append(self.crowded, 0)[places] == keys, np.append(self.slices, 1)[places], 1)
+
+    def addressed(
+        self, vectors: pa.RecordBatch, owners: np.ndarray | int, keys: np.ndarray, slices: np.ndarray
+    ) -> pa.RecordBatch:
+        """Each vector once for every ``cell`` in which it has a slice of a bucket, with the ``keys`` of those."""
+        places = owners * self.count + (keys % self.count + slices) % self.count
+        order = np.argsort(places)
+        starts = np.flatnonzero(run_starts(places[order]))
+        rows, cells = np.divmod(places[order[starts]], self.count)
+        copies = vectors.select(["id", "vector"]).take(rows).append_column("cell", pa.array(cells))
+        return copies.append_column("keys", lists(keys[order], np.append(starts, len(order))))
+
+
+def _searched(
+    layout: _Cells, keyed: DataFrame, queries: DataFrame, probe_keys: Callable[[np.ndarray], np.ndarray], k: int
+) -> DataFrame:
+    """Each query's nearest candidates in every cell that it probes."""
+    shared = broadcast_model(keyed.sparkSession, layout)
+
+    def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = shared()
+        for batch in batches:
+            flat, offsets = unnest(batch["keys"])
+            keys, owners = flat.to_numpy(), owners_of(offsets)
+            yield cells.addressed(batch, owners, keys, batch["salt"].to_numpy()[owners] % cells.slices_of(keys))
+
+    def send_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = shared()
+        for batch in batches:
+            for row, point in enumerate(_matrix(batch["vector"])):
+                slices = cells.slices_of(keys := probe_keys(point).view(np.int64))
+                yield cells.addressed(batch, row, np.repeat(keys, slices), ranges(np.zeros_like(slices), slices))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in arrow_runs(batch, "cell", "asks"))
+        for _, own in groupby(runs, lambda run: run["cell"][0]):
+            cell = None
+            for asks, side in groupby(own, lambda run: run["asks"][0].as_py()):
+                if not asks:
+                    cell = _Cell(pa.concat_batches(list(side)))
+                elif cell:
+                    yield from (cell.nearest(asked, k) for asked in side)
+
+    schema = keyed.select("id", "vector", F.expr("0L AS cell"), "keys").schema.toNullable()
+    filed = keyed.withColumn("salt", F.xxhash64("id", "vector")).mapInArrow(file_rows, schema)
+    sent = queries.mapInArrow(send_queries, StructType([*queries.schema.toNullable(), *schema[2:]]))
+    both = filed.withColumn("asks", F.lit(False)).union(sent.withColumn("asks", F.lit(True)))
+    return both.repartition(layout.count, "cell").sortWithinPartitions("cell", "asks").mapInArrow(search, _FOUND)
+
+
+class _Cell:
+    """The rows of one cell, by the keys of their buckets there."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self._ids, self._vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
+        self._repeated_ids = len(self._ids) - len(np.unique(self._ids))
+        keys, offsets = unnest(rows["keys"])
+        order = np.argsort(keys.to_numpy())
+        self._keys, self._rows = keys.to_numpy()[order], owners_of(offsets)[order]
+
+    def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Rerank the different rows in each query's buckets by their exact distance."""
+        found, wanted = [], k + self._repeated_ids
+        keys, offsets = unnest(queries["keys"])
+        probed = np.split(keys.to_numpy(), offsets[1:-1])
+        for query_id, point, probes in zip(queries["id"].to_numpy(), _matrix(queries["vector"]), probed):
+            starts, ends = np.searchsorted(self._keys, probes), np.searchsorted(self._keys, probes, "right")
+            rows = distinct(self._rows[ranges(starts, ends - starts)])
+            rows = rows[self._ids[rows] != query_id]
+            scores = _distances(self._vectors[rows], point)
             if len(rows) > wanted:
                 near = scores <= np.partition(scores, wanted - 1)[wanted - 1]
                 rows, scores = rows[near], scores[near]
-            best = np.lexsort((ids[rows], scores))[:wanted]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-
-def _candidates(vectors: np.ndarray, points: np.ndarray, tables: HashTables | None) -> Iterator[np.ndarray]:
-    """For each point, whether each vector lies in any bucket that the point probes."""
-    if tables is None:
-        yield from (np.ones(len(vectors), bool) for _ in points)
-        return
-    keys = np.concatenate([tables.keys(part) for part in np.array_split(vectors, len(vectors) // 4096 + 1)]).ravel()
-    entries = np.argsort(keys)
-    keys, rows = keys[entries], entries // len(tables.salts)
-    for point in points:
-        probes = tables.probe_keys(point)
-        starts, ends = np.searchsorted(keys, probes), np.searchsorted(keys, probes, "right")
-        is_candidate = np.zeros(len(vectors), bool)
-        is_candidate[rows[ranges(starts, ends - starts)]] = True
-        yield is_candidate
+            best = np.lexsort((self._ids[rows], scores))[:wanted]
+            found.append((np.full(len(best), query_id), self._ids[rows[best]], scores[best]))
+        return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -4,9 +4,10 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from ferrybook.llm import neighbours
 from ferrybook.llm.neighbours import HashTables, Search, nearest_neighbours, perturbation_sets
 from ferrybook.llm.queries import multiprobe_neighbours, read_table
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, shuffled_rows
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -50,6 +51,16 @@ def test_recall_on_clusters_with_a_third_of_the_rows_alike(frame, block_bytes):
     assert _recall(found, rows, range(0, 900, 20)) >= 0.9
 
 
+def test_rows_travel_once_per_table_and_queries_only_to_their_buckets(spark, monkeypatch):
+    searches, best = [], neighbours._best
+    monkeypatch.setattr(neighbours, "_best", lambda found, k: searches.append(found) or best(found, k))
+    embedding = "array(float(id DIV 20 * 100), float(id % 20 + 1)) AS embedding"
+    rows = spark.range(4_000).selectExpr("id AS vec_id", embedding)
+    found = nearest_neighbours(rows, rows.where("vec_id % 4 = 0"), search=Search(max_probes=12, block_bytes=12_000))
+    assert _recall(found.where("query_id % 200 = 0"), rows, range(0, 4_000, 200)) >= 0.9
+    assert 4_000 < shuffled_rows(searches[1]) <= 3 * 4_000 + 12 * 1_000
+
+
 def test_recall_on_the_standard_embeddings(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = read_table(spark, folder, "embeddings")
