@@ -42,7 +42,11 @@ _NUMBERED = """TABLE(
     WITH _placed AS (SELECT struct({order}) AS _place, struct({columns}) AS _row FROM {rows}),
     _pivots AS (
         SELECT sort_array(collect_list(_place))
-        FROM (SELECT _place FROM _placed ORDER BY xxhash64(_place) LIMIT {pivots})
+        FROM (
+            SELECT _place FROM _placed
+            WHERE pmod(xxhash64(_place), (SELECT count(*) DIV {pivots} + 1 FROM _placed)) = 0
+            ORDER BY xxhash64(_place) LIMIT {pivots}
+        )
     ),
     _stretched AS (
         SELECT _place, _row,

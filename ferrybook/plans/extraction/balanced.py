@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from ferrybook.functions.documents import declared_fields, field, item_count
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.operators.fields import union_by_name
-from ferrybook.operators.joins import attach
+from ferrybook.operators.joins import attach, broadcast_if_small
 from ferrybook.operators.ordering import number_rows
 from ferrybook.operators.waves import service_waves
 from ferrybook.plans.extraction.changing import IncompleteExtractError
@@ -57,7 +57,7 @@ def extract_balanced(listing: Listing, columns: str, time_field: str, slice_size
 
     filled = totals.where("announced > 0").join(plan.read(), "statement")
     numbered = number_rows(filled, ["start"], "slice_no").select("statement", "slice_no")
-    labels = totals.join(numbered, "statement", "left").fillna(0, "slice_no")
+    labels, _ = broadcast_if_small(totals.join(numbered, "statement", "left").fillna(0, "slice_no"))
     records = resource.records(attach(pages, labels, ["statement"], "inner"))
     values = [value.alias(name) for name, value in declared_fields("record", columns).items()]
     return records.select(*values, "slice_no", "announced")
