@@ -139,10 +139,10 @@ class Table:
         """
         layout = self.create(rows.schema).partition_columns()
         gathered = _gathered(_placed(rows, self._key_ranges(self._stored())), layout)
-        _, written = observed(gathered, self._stage, rows=F.count("*"))
-        if written["rows"] or allow_empty:
+        _, written = observed(gathered, self._stage, count=F.count("*"))
+        if written["count"] or allow_empty:
             self._publish(None, self._unstaged_partitions() if layout else [])
-        return written["rows"]
+        return written["count"]
 
     def merge(
         self,
