@@ -3,6 +3,8 @@
 Adaptive execution can only split a hot key's partition when both sides come straight from a shuffle,
 and an aggregate that is already partitioned by the key does not. Null-safe equality partitions by other
 expressions than the aggregate did, so the small side is shuffled afresh and the hot key can be split.
+
+These joins leave the plan to Spark. ``KeySet`` measures the keys first, to spare a large table the shuffle.
 """
 
 from collections.abc import Sequence

@@ -58,6 +58,13 @@ class KeySet:
         bloom, keys = screen
         return bloom.impossible(rows, keys).union(self._looked_up(bloom.possible(rows, keys), found=False))
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows that ``keep`` gives, without a shuffle. Use it ahead of a join with the batch itself."""
+        if self._distinct[1] is None:
+            return self._joined(rows, "left_semi")
+        screen = self._screen(rows)
+        return screen[0].possible(rows, screen[1]) if screen else rows
+
     @cached_property
     def _distinct(self) -> tuple[DataFrame, int | None]:
         """The different keys, and their number if they are too many to broadcast.

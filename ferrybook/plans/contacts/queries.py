@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferrybook.functions import text
-from ferrybook.operators import fields, joins
+from ferrybook.operators import fields
+from ferrybook.operators.key_set import KeySet
 from ferrybook.operators.sketches import profile_columns
 from ferrybook.plans.contacts import feed
 from ferrybook.plans.contacts.files import sync_files
@@ -153,4 +154,4 @@ def replace_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exclude_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts that the change feed never touches."""
     contacts = Dataset(spark, sf_dir)["contacts"].select(*FEED_COLUMNS)
-    return joins.exclude_keys(contacts, read_updates(spark, sf_dir), feed.KEY)
+    return KeySet.of(read_updates(spark, sf_dir), feed.KEY).exclude(contacts)

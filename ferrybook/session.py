@@ -27,7 +27,7 @@ TUNABLES = {
     "broadcastBytes": 64 * 2**20,
     # The most that a Bloom filter over keys beyond that size may take in its own broadcast.
     "bloomFilterBytes": 256 * 2**20,
-    # The size of the pieces in which the files of a folder are read side by side.
+    # The size of the pieces in which the files of a folder are parsed side by side.
     "pieceBytes": 4 * 2**20,
     # The rows in one partition of a table that is laid out by its merge key.
     "rowsPerKeyRange": 20_000_000,

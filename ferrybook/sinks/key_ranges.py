@@ -37,8 +37,8 @@ class KeyRanges:
     def of(cls, rows: DataFrame, key: str) -> "KeyRanges":
         """Ranges that hold about equally many of the rows, and no more than ``rowsPerKeyRange`` each."""
         whole = cls(key, rows.schema[key].dataType)
-        count = max(math.ceil(rows.count() / tunable(rows.sparkSession, "rowsPerKeyRange")), _LEAST_RANGES)
-        return whole.split_at(whole._quantiles(rows, count))
+        needed = 1 if seems_small(rows) else math.ceil(rows.count() / tunable(rows.sparkSession, "rowsPerKeyRange"))
+        return whole.split_at(whole._quantiles(rows, max(needed, _LEAST_RANGES)))
 
     @classmethod
     def for_new_table(cls, schema: StructType, keys: Sequence[str]) -> "KeyRanges | None":

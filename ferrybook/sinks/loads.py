@@ -11,7 +11,6 @@ from ferrybook.operators.fields import conform, require_columns
 from ferrybook.operators.joins import Key, attach, broadcast_if_small, exclude_keys
 from ferrybook.operators.key_set import KeySet
 from ferrybook.operators.latest import lacks_key, last_batch_per_key
-from ferrybook.session import materialize
 from ferrybook.sinks.gathered import GatheredTable
 from ferrybook.sinks.table import Table
 
@@ -64,8 +63,9 @@ def update(
     Assignments see the stored row's columns by name and the change as the struct ``change``. Changes
     with a null or unknown key are ignored, so nothing is ever inserted.
     """
-    changes, _ = broadcast_if_small(materialize(changes))
-    stored = target.read_around(changes.select(*keys))
+    changed = KeySet.storing(changes, keys)
+    changes, _ = broadcast_if_small(changed.batch)
+    stored = changed.narrow(target.read_around(changes.select(*keys)))
     require_columns(stored, assignments)
     matched = attach(stored, changes.select(*keys, F.struct("*").alias("change")), keys, "inner")
     updated = KeySet.storing(_fitted(target, matched.withColumns(dict(assignments))), keys)
@@ -81,7 +81,10 @@ def refresh(target: Table, rows: DataFrame, allow_empty: bool = False) -> int:
 
 def append_new(target: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key the table doesn't hold yet, so that a rerun stores nothing twice."""
-    target.append(exclude_keys(rows, target.read(), keys, match_null=True) if target.exists() else rows)
+    if target.exists():
+        offered = KeySet.storing(rows, keys, match_null=True)
+        rows = exclude_keys(offered.batch, offered.narrow(target.read()), keys, match_null=True)
+    target.append(rows)
 
 
 def _fitted(target: Target, batch: DataFrame) -> DataFrame:

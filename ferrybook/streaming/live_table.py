@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrybook.operators.joins import exclude_keys, keep_keys
+from ferrybook.operators.key_set import KeySet
 from ferrybook.sinks.table import Table
 
 SLICES_PER_MERGE = 16
@@ -45,14 +45,13 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows, pending slices included."""
-        pending = self._pending_rows()
-        untouched = exclude_keys(self._table.read(), pending, self._keys, match_null=True)
-        return untouched.unionByName(self._combined(pending, pending))
+        pending = self._keys_in(self._pending_rows())
+        return pending.exclude(self._table.read()).unionByName(self._combined(pending, pending.batch))
 
     def lookup(self, wanted: DataFrame, before_slice: int) -> DataFrame:
         """The rows that the keys in ``wanted`` had before a slice, even if that slice is being repeated."""
-        pending = keep_keys(self._pending_rows(before_slice - 1), wanted, self._keys, match_null=True)
-        return self._combined(wanted, pending)
+        keys = self._keys_in(wanted)
+        return self._combined(keys, keys.keep(self._pending_rows(before_slice - 1)))
 
     def settle(self) -> DataFrame:
         """Merge all pending slices and return the table. Call this only after the stream has ended well."""
@@ -63,14 +62,16 @@ class LiveTable:
 
     def _merge_through(self, slice_no: int) -> None:
         if slice_no > self._merged_through:
-            pending = self._pending_rows(slice_no)
-            self._table.merge(self._combined(pending, pending), self._keys, pending, match_null=True, progress=slice_no)
+            pending = self._keys_in(self._pending_rows(slice_no))
+            self._table.merge(self._combined(pending, pending.batch), self._keys, pending, progress=slice_no)
             self._merged_through = slice_no
         self._pending.drop_partitions(each for each in self._pending.partitions() if int(each["slice_no"]) <= slice_no)
 
-    def _combined(self, wanted: DataFrame, pending: DataFrame) -> DataFrame:
-        stored = self._table.read_around(wanted.select(*self._keys))
-        return self._combine(keep_keys(stored, wanted, self._keys, match_null=True).unionByName(pending))
+    def _keys_in(self, rows: DataFrame) -> KeySet:
+        return KeySet.of(rows, self._keys, match_null=True)
+
+    def _combined(self, wanted: KeySet, pending: DataFrame) -> DataFrame:
+        return self._combine(wanted.keep(self._table.read_around(wanted.batch)).unionByName(pending))
 
     def _pending_rows(self, through: int | None = None) -> DataFrame:
         unmerged = self._pending.read().where(F.col("slice_no") > self._merged_through)

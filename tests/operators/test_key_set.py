@@ -41,6 +41,7 @@ def test_every_route_gives_the_rows_of_the_plain_joins(spark, route, match_null)
     key_set = KeySet.of(batch, keys, match_null)
     assert rows_of(key_set.keep(rows)) == rows_of(keep_keys(rows, batch, keys, match_null))
     assert rows_of(key_set.exclude(rows)) == rows_of(exclude_keys(rows, batch, keys, match_null))
+    assert rows_of(key_set.keep(rows)) <= rows_of(key_set.narrow(rows)) <= rows_of(rows)
     assert key_set.exclude(rows).columns == rows.columns
     assert ("_bloom_word" in executed_plan(key_set.exclude(rows))) == ("filter" in route)
 
@@ -67,6 +68,7 @@ def test_only_the_matches_and_a_few_others_are_shuffled(spark):
     key_set = KeySet.of(batch, ["k"])
     for result in (key_set.exclude(rows), key_set.keep(rows)):
         assert 4_000 + 2_000 <= shuffled_rows(result.groupBy().count()) < 4_000 + 2_000 + 0.003 * 200_000
+    assert shuffled_rows(key_set.narrow(rows)) == 0 and key_set.narrow(rows).count() < 2_000 + 0.003 * 200_000
     assert shuffled_rows(exclude_keys(rows, batch, ["k"]).groupBy().count()) > 200_000
 
 
