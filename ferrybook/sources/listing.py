@@ -1,14 +1,14 @@
-"""A paged listing whose requests may carry one range filter, and whose answers announce how many records match.
+"""A paged listing whose requests may carry one filter, and whose answers announce how many records match.
 
 A request has ``page[offset]``, ``page[limit]`` and at most one ``filter[<field>]``. That is ``<start>..<end>``, with
-the end excluded and an open side left empty, or ``null`` for the records without a value. An answer is the JSON object
-``{"data": [<record>, ...], "meta": {"count": <all that match>, "now": <the service's time>}}``. The caller's transport
-translates both where a service spells them differently.
+the end excluded and an open side left empty; a JSON list of texts; or ``null`` for the records without a value. An
+answer is ``{"data": [<record>, ...], "meta": {"count": <all that match>, "now": <the service's time>}}``. The caller's
+transport translates both where a service spells them differently.
 """
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -57,6 +57,30 @@ class Span:
         return Span(self.field, None if None in starts else min(starts), None if None in ends else max(ends))
 
 
+@dataclass(frozen=True)
+class Choice:
+    """Some values of a text field."""
+
+    field: str
+    values: Sequence[str]
+
+    def statement(self) -> str:
+        return json.dumps(sorted(set(self.values)), ensure_ascii=False)
+
+    def is_empty(self) -> bool:
+        return not self.values
+
+    def narrowed(self, other: "Choice") -> "Choice":
+        return Choice(self.field, [value for value in self.values if value in other.values])
+
+    def widened(self, other: "Choice") -> "Choice":
+        return Choice(self.field, [*self.values, *other.values])
+
+
+# What a request asks for; None is every record.
+Wanted = Span | Choice | None
+
+
 class Page(NamedTuple):
     """The records of one answer, how many it announced in all, and the service's time if it told it."""
 
@@ -69,7 +93,7 @@ class Page(NamedTuple):
 class Stretch:
     """Consecutive pages of one request, for one task. The last has no ``end``, and goes on while any are left."""
 
-    span: Span | None
+    wanted: Wanted
     offset: int
     end: int | None
 
@@ -82,10 +106,10 @@ class Listing:
     fetch: Transport
     page_size: int = 100
 
-    def page(self, span: Span | None, offset: int = 0, limit: int | None = None) -> Page:
+    def page(self, wanted: Wanted, offset: int = 0, limit: int | None = None) -> Page:
         params = {OFFSET: offset, LIMIT: limit or self.page_size}
-        if span:
-            params[filter_parameter(span.field)] = span.statement()
+        if wanted:
+            params[filter_parameter(wanted.field)] = wanted.statement()
         response = call(self.fetch, Request("GET", self.path, params=params))
         try:
             answer = json.loads(response.body if response.status == 200 else "", parse_float=Decimal)
@@ -94,22 +118,22 @@ class Listing:
         except (ValueError, TypeError, KeyError, AttributeError) as error:
             raise ListingError(f"{self.path} answered {params} with {response.describe()[:200]}") from error
 
-    def count(self, span: Span | None) -> int:
+    def count(self, wanted: Wanted) -> int:
         """How many records the service announces, for the price of a page of one."""
-        return 0 if span and span.is_empty() else self.page(span, limit=1).announced
+        return 0 if wanted and wanted.is_empty() else self.page(wanted, limit=1).announced
 
-    def stretches(self, span: Span | None, tasks_for: Callable[[int], int]) -> list[Stretch]:
+    def stretches(self, wanted: Wanted, tasks_for: Callable[[int], int]) -> list[Stretch]:
         """All pages of a request, dealt evenly to as many tasks as ``tasks_for`` gives for its number of records."""
-        pages = math.ceil((count := self.count(span)) / self.page_size)
+        pages = math.ceil((count := self.count(wanted)) / self.page_size)
         tasks = min(tasks_for(count), pages)
         offsets = [pages * task // tasks * self.page_size for task in range(tasks)]
-        return [Stretch(span, offset, end) for offset, end in zip(offsets, [*offsets[1:], None])]
+        return [Stretch(wanted, offset, end) for offset, end in zip(offsets, [*offsets[1:], None])]
 
     def pages(self, stretch: Stretch) -> Iterator[Page]:
         """Each page follows on the records that have come, so a service may send fewer than it is asked for."""
         offset, end = stretch.offset, stretch.end or math.inf
         while offset < end:
-            page = self.page(stretch.span, offset, min(self.page_size, end - offset))
+            page = self.page(stretch.wanted, offset, min(self.page_size, end - offset))
             if not page.records and offset < page.announced:
                 raise ListingError(f"{self.path} ended after {offset} of {page.announced} announced records")
             yield page._replace(records=page.records[: min(len(page.records), end - offset)])

@@ -5,7 +5,7 @@ It asks once how many records match, and the executors then read even stretches
 applies every condition itself, so a service that filters loosely does no harm.
 
 Nothing is landed: each action requests its pages again. Offsets shift if a listing changes while it is read; use
-``plans.extraction.changing`` for such a one.
+``plans.extraction.ranges`` for such a one.
 """
 
 import math
@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import datasource as source
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType, TimestampNTZType
 
 from ferrybook.operators.batch_apply import chunks
 from ferrybook.paths import file_system, new_file, qualified
 from ferrybook.session import configure, scratch_path, tunable
-from ferrybook.sources.listing import Bound, Listing, ListingError, Span, Stretch, typed_records
+from ferrybook.sources.listing import Bound, Choice, Listing, ListingError, Span, Stretch, Wanted, typed_records
 
 ANNOUNCED = "announced"
 
@@ -37,15 +37,16 @@ _RECORDS_PER_TRANSFER = 5_000
 class ServiceTable:
     """The records of a listing, with the ``columns`` of a DDL string and the count that their answer ``announced``.
 
-    ``filterable`` names the integer, date or ``timestamp_ntz`` columns that the service can take a range of.
+    ``filterable`` names the columns that the service can filter: integers, dates and ``timestamp_ntz`` by a range, and
+    texts by a list of values.
     """
 
     def __init__(self, spark: SparkSession, listing: Listing, columns: str, filterable: Sequence[str] = ()) -> None:
         self._spark, self._columns = configure(spark), f"{columns}, {ANNOUNCED} bigint"
         self._types = {column.name: column.dataType for column in StructType.fromDDL(columns)}
         for name in filterable:
-            if not isinstance(self._types.get(name), IntegralType | DateType | TimestampNTZType):
-                raise ValueError(f"{name!r} is no integer, date or timestamp_ntz column of {listing.path}")
+            if not isinstance(self._types.get(name), IntegralType | DateType | TimestampNTZType | StringType):
+                raise ValueError(f"{name!r} is no integer, date, timestamp_ntz or text column of {listing.path}")
         limits = tunable(spark, "rowsPerServiceTask"), tunable(spark, "serviceTasks")
         schema = to_arrow_schema(StructType.fromDDL(columns))
         self._service = _Service(listing, schema, tuple(filterable), spark.sparkContext.defaultParallelism, *limits)
@@ -55,10 +56,10 @@ class ServiceTable:
     def read(self) -> DataFrame:
         """The table for one query. Its comparisons of a filterable column travel with the requests.
 
-        If it compares several, the range with the fewest records does. Take a new ``read`` for each query: one that
-        serves several gives the right rows too, but from the least range that covers them all.
+        If it compares several, the filter with the fewest records does. Take a new ``read`` for each query: one that
+        serves several gives the right rows too, but from the least filter that covers them all.
         """
-        notes = qualified(self._spark, scratch_path(self._spark, "ranges"))
+        notes = qualified(self._spark, scratch_path(self._spark, "filters"))
         table = self._spark.read.schema(self._columns).load(format=self._format, notes=notes)
         # With a condition on every scan, Spark always consults the source, and never reuses an earlier query's filter.
         return table.where(F.col(ANNOUNCED) >= 0)
@@ -90,8 +91,8 @@ class _Service:
     rows_per_task: int
     most_tasks: int
 
-    def partitions(self, span: Span | None) -> list[source.InputPartition]:
-        return [source.InputPartition(stretch) for stretch in self.listing.stretches(span, self._tasks) or [None]]
+    def partitions(self, wanted: Wanted) -> list[source.InputPartition]:
+        return [source.InputPartition(stretch) for stretch in self.listing.stretches(wanted, self._tasks) or [None]]
 
     def read(self, stretch: Stretch | None) -> Iterator[pa.RecordBatch]:
         pages = self.listing.pages(stretch) if stretch else ()
@@ -123,21 +124,21 @@ def _data_source(format_name: str, service: _Service) -> type[source.DataSource]
 class _TableReader(source.DataSourceReader):
     """Spark lets all scans of one loaded table share the reader that was planned last.
 
-    So each planning notes its range in a folder, and the reader covers all ranges noted so far.
+    So each planning notes its filter in a folder, and the reader covers all filters noted so far.
     """
 
     def __init__(self, service: _Service, notes: str) -> None:
         self._service, self._notes = service, notes
-        self._span: Span | None = None
+        self._wanted: Wanted = None
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
-        spans = [span for field in self._service.filterable if (span := _span_of(field, filters))]
-        own = min(spans, key=self._service.listing.count) if len(spans) > 1 else next(iter(spans), None)
-        self._span = reduce(_covering, _noted_with(own, self._notes))
+        possible = [wanted for field in self._service.filterable if (wanted := _wanted_of(field, filters))]
+        own = min(possible, key=self._service.listing.count) if len(possible) > 1 else next(iter(possible), None)
+        self._wanted = reduce(_covering, _noted_with(own, self._notes))
         return filters
 
     def partitions(self) -> Sequence[source.InputPartition]:
-        return self._service.partitions(self._span)
+        return self._service.partitions(self._wanted)
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
         return self._service.read(partition.value)
@@ -166,25 +167,29 @@ class _HistoryReader(source.DataSourceStreamReader):
         return self._service.read(partition.value)
 
 
-def _span_of(field: str, filters: Sequence[source.Filter]) -> Span | None:
-    """The least span that holds every value of the field which passes all filters; None if none compares it."""
-    spans = []
-    for condition in filters:
-        if getattr(condition, "attribute", None) == (field,):
-            match condition:
-                case source.GreaterThanOrEqual(value=value):
-                    spans.append(Span(field, start=value))
-                case source.GreaterThan(value=value):
-                    spans.append(Span(field, start=_next_after(value)))
-                case source.LessThan(value=value):
-                    spans.append(Span(field, end=value))
-                case source.LessThanOrEqual(value=value):
-                    spans.append(Span(field, end=_next_after(value)))
-                case source.EqualTo(value=value):
-                    spans.append(Span(field, value, _next_after(value)))
-                case source.In(value=values) if values and None not in values:
-                    spans.append(Span(field, min(values), _next_after(max(values))))
-    return reduce(Span.narrowed, spans) if spans else None
+def _wanted_of(field: str, filters: Sequence[source.Filter]) -> Wanted:
+    """The least filter that holds every value of the field which passes all conditions; None if none compares it."""
+    own = (condition for condition in filters if getattr(condition, "attribute", None) == (field,))
+    translated = [wanted for condition in own if (wanted := _translated(field, condition))]
+    return reduce(lambda one, other: one.narrowed(other), translated) if translated else None
+
+
+def _translated(field: str, condition: source.Filter) -> Wanted:
+    match condition:
+        case source.EqualTo(value=value):
+            return _translated(field, source.In((field,), (value,)))
+        case source.In(value=listed) if values := [value for value in listed if value is not None]:
+            is_text = isinstance(values[0], str)
+            return Choice(field, values) if is_text else Span(field, min(values), _next_after(max(values)))
+        case source.GreaterThanOrEqual(value=int() | date() as value):
+            return Span(field, start=value)
+        case source.GreaterThan(value=int() | date() as value):
+            return Span(field, start=_next_after(value))
+        case source.LessThan(value=int() | date() as value):
+            return Span(field, end=value)
+        case source.LessThanOrEqual(value=int() | date() as value):
+            return Span(field, end=_next_after(value))
+    return None
 
 
 def _next_after(value: Bound) -> Bound:
@@ -194,15 +199,15 @@ def _next_after(value: Bound) -> Bound:
     return None if value == value.max else value + value.resolution
 
 
-def _covering(one: Span | None, other: Span | None) -> Span | None:
+def _covering(one: Wanted, other: Wanted) -> Wanted:
     return one.widened(other) if one and other and one.field == other.field else None
 
 
-def _noted_with(span: Span | None, folder: str) -> list[Span | None]:
-    """Add a span to those in a folder, and return them all."""
+def _noted_with(wanted: Wanted, folder: str) -> list[Wanted]:
+    """Add a filter to those in a folder, and return them all."""
     with new_file(f"{folder}/{uuid.uuid4().hex}.parquet") as stream:
-        parquet.write_table(pa.Table.from_pylist([vars(span or Span(""))]), stream)
+        parquet.write_table(pa.Table.from_pylist([vars(wanted) if wanted else {"field": None}]), stream)
     system, path = file_system(folder)
     files = [info.path for info in system.get_file_info(FileSelector(path)) if info.extension == "parquet"]
-    notes = [parquet.ParquetFile(file, filesystem=system).read().to_pylist()[0] for file in files]
-    return [Span(**note) if note["field"] else None for note in notes]
+    notes = [parquet.ParquetFile(file, filesystem=system).read(use_threads=False).to_pylist()[0] for file in files]
+    return [note["field"] and (Choice if "values" in note else Span)(**note) for note in notes]

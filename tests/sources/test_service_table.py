@@ -6,23 +6,30 @@ import pyarrow as pa
 import pytest
 
 from ferrybook import Response
+from ferrybook.functions.times import in_range
+from ferrybook.operators.filters import FieldFilter
 from ferrybook.sources.listing import Listing, ListingError, Span, typed_records
 from ferrybook.sources.service_table import ServiceTable
 from tests.support import FakeListing, Recorded, at, bag, make_frame, rows_of
 
-COLUMNS = "id bigint, seen timestamp_ntz, day date, name string"
+COLUMNS = "id bigint, seen timestamp_ntz, day date, name string, team string"
 ROWS = [
     (n, None if n % 10 == 3 else at("2024-01-01") + timedelta(hours=n), date(2024, 1, 1 + n % 28), f"name {n % 4}")
+    + (["a,b", "é", None][n % 3],)
     for n in range(120)
 ]
-RECORDS = [{"id": n, "seen": seen and seen.isoformat(), "day": str(day), "name": name} for n, seen, day, name in ROWS]
+RECORDS = [
+    {"id": n, "seen": seen and seen.isoformat(), "day": str(day), "name": name, "team": team}
+    for n, seen, day, name, team in ROWS
+]
 
 
 @pytest.fixture
 def service(spark, tmp_path):
     session, fetch = spark.newSession(), Recorded(FakeListing(RECORDS), tmp_path)
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-    return ServiceTable(session, Listing("people", fetch, page_size=7), COLUMNS, ["seen", "id", "day"]), fetch, session
+    table = ServiceTable(session, Listing("people", fetch, page_size=7), COLUMNS, ["seen", "id", "day", "team"])
+    return table, fetch, session
 
 
 def filters_in(fetch) -> set:
@@ -41,8 +48,9 @@ def filters_in(fetch) -> set:
         ),
         ("id IN (5, 9) AND day < '2024-01-20'", {"filter[id]": "5..10"}),
         ("id > 4 AND day = '2024-01-06'", {"filter[day]": "2024-01-06..2024-01-07"}),
+        ("team IN ('é', 'a,b', 'x', NULL) AND team IN ('é', 'a,b', 'y')", {"filter[team]": '["a,b", "é"]'}),
         ("seen < '2024-01-02' OR seen IS NULL", {}),
-        ("id <> 7 AND name >= 'name 2' AND hour(seen) = 2", {}),
+        ("id <> 7 AND name >= 'name 2' AND team IS NULL AND hour(seen) = 2", {}),
     ],
 )
 def test_a_query_sends_what_the_service_can_filter_and_gives_the_rows_of_a_plain_table(service, condition, sent):
@@ -52,6 +60,24 @@ def test_a_query_sends_what_the_service_can_filter_and_gives_the_rows_of_a_plain
     assert filters_in(fetch) == {tuple(sent.items())}
 
 
+@pytest.mark.parametrize(
+    ("condition", "sent"),
+    [
+        (FieldFilter("team", "=", "é").condition, ("filter[team]", '["é"]')),
+        (FieldFilter("id", "between", ["2", "30"]).condition, ("filter[id]", "2..31")),
+        (
+            lambda rows: in_range(rows["seen"], "2024-01-02T05:30+05:30", "2024-01-03") & (rows["team"] > "b"),
+            ("filter[seen]", "2024-01-02T00:00:00..2024-01-03T00:00:00"),
+        ),
+    ],
+)
+def test_the_filters_that_callers_give_as_data_travel_too(service, condition, sent):
+    table, fetch, session = service
+    remote, plain = table.read().drop("announced"), make_frame(session, COLUMNS, *ROWS)
+    assert rows_of(remote.where(condition(remote))) == rows_of(plain.where(condition(plain))) != bag()
+    assert filters_in(fetch) == {(sent,)}
+
+
 def test_every_page_is_requested_once_by_no_more_tasks_than_allowed(service):
     table, fetch, _ = service
     rows = table.read().selectExpr("id", "announced", "spark_partition_id() AS task").collect()
@@ -75,12 +101,12 @@ def test_a_range_that_nothing_can_be_in_is_not_requested(service):
     assert table.read().where("id >= 9 AND id < 3").collect() == [] and fetch.requests() == []
 
 
-def test_a_refused_page_fails_the_query_and_only_ranges_can_be_filters(spark):
+def test_a_refused_page_fails_the_query_and_unknown_columns_cannot_be_filters(spark):
     listing = Listing("people", FakeListing(RECORDS, refuses=lambda request: request.params["page[offset]"] == 100))
     with pytest.raises(Exception, match="HTTP 503 Try again later"):
         ServiceTable(spark, listing, COLUMNS).read().collect()
-    with pytest.raises(ValueError, match="'name' is no integer"):
-        ServiceTable(spark, listing, COLUMNS, ["name"])
+    with pytest.raises(ValueError, match="'other' is no integer"):
+        ServiceTable(spark, listing, COLUMNS, ["other"])
 
 
 @pytest.mark.parametrize("tasks", [1, 4, 500])

@@ -191,6 +191,8 @@ class FakeListing:
     def _passes(value: Any, statement: str) -> bool:
         if value is None or statement == "null":
             return value is None and statement == "null"
+        if statement.startswith("["):
+            return value in json.loads(statement)
         read, (start, end) = int if isinstance(value, int) else at, statement.split("..")
         return (not start or read(start) <= read(value)) and (not end or read(value) < read(end))
 
