@@ -30,7 +30,11 @@ _WORDS_PER_MERGE = 5_000
 
 @dataclass(frozen=True)
 class Codec:
-    """A broadcast vocabulary, and the name of the lexicon file that Spark hands to each executor."""
+    """A broadcast vocabulary, and the name of the lexicon file that Spark hands to each executor.
+
+    Its functions judge each row by its own value, so repeated rows give repeated results, an empty table gives an empty
+    one, and no other column matters.
+    """
 
     vocabulary: Callable[[], Vocabulary]
     lexicon: str

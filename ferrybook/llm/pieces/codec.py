@@ -39,8 +39,10 @@ class LibraryMismatchError(RuntimeError):
 
 @dataclass(frozen=True)
 class PieceCodec:
-    """A broadcast model. Its functions judge each row by its own value, so repeated rows give repeated results, an
-    empty table gives an empty one, and no other column matters.
+    """A broadcast model, and how much of its work the library checks.
+
+    Its functions judge each row by its own value, so repeated rows give repeated results, an empty table gives an empty
+    one, and no other column matters.
     """
 
     model: Callable[[], PieceModel]

@@ -107,6 +107,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(frame):
     assert rows_of(drop_near_duplicates(docs)) == bag(rows[0], *rows[3:])
 
 
+def test_an_id_with_two_texts_links_the_groups_of_both(frame):
+    one, other = "a b c d e f g", "p q r s t u"
+    groups = JaccardJoin(frame(DOCS, (1, one), (5, one), (5, other), (7, other), (9, "alone"))).groups()
+    assert rows_of(groups) == bag((1, 3, 1), (5, 3, 1), (5, 2, 1), (7, 2, 1), (9, 1, 9))
+
+
 def test_no_documents_give_no_groups(frame):
     assert drop_near_duplicates(frame(DOCS)).isEmpty()
 

@@ -60,6 +60,14 @@ def test_the_files_of_a_shard_hold_its_slots_in_order(frame, tmp_path):
         assert [slot for file in files for slot in parquet.read_table(file)["slot"].to_pylist()] == list(range(334))
 
 
+def test_null_empty_and_long_texts_have_their_sizes_and_checksums(spark, frame, tmp_path):
+    texts = [None, "", "é" * 2_000_000]
+    docs = frame("doc_id bigint, text string", *enumerate(texts)).selectExpr("*", "string(NULL) AS source", "0 AS size")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = rows_of(stratified_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
+    assert placed == bag((0, 1, 0), (1, 1, 0), (2, 4_000_001, zlib.crc32(texts[2].encode())))
+
+
 def test_the_standard_documents_are_all_placed(spark, data_root):
     folder = str(data_root / "sf0.01")
     placed = stratified_shards(spark, folder).collect()
