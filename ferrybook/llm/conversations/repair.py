@@ -2,6 +2,7 @@
 
 No task gathers the rows of a conversation. They are numbered in slices if they are many, and only one letter per
 row goes into the search, in blocks of bounded size that are solved side by side and then combined as a tree.
+Texts take part as digests, and are shuffled only to be put into the repaired turns.
 """
 
 import hashlib
@@ -28,6 +29,7 @@ ROWS_PER_BLOCK = 512
 PARTS_PER_MERGE = 32
 
 _WHITE_SPACE = " \t\n\v\f\r"
+_START_CHARACTERS = 48
 _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_PAIRS = ("su", "ua", "au")
 _FAULTS = ("blank", "duplicate", "truncated")
@@ -42,8 +44,10 @@ _ROWS_PER_TRANSFER = 10_000
 class ConversationRepair:
     """The cheapest repair of each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Rows follow each other by ``turn``, nulls first, and on a tie by role and text. A null role or text is empty, rows
-    with a null ``conv_id`` form one conversation, and other columns are ignored. A role counts by its first letter.
+    Rows follow each other by ``turn``, nulls first, and on a tie by role, the text's start and its digest. A null role
+    or text is empty, rows with a null ``conv_id`` form one conversation, and other columns are ignored. A role counts
+    by its first letter. ``turns`` is read more than once, so it should be a stored table.
+
     Only the first fault of a row counts: it is *blank* if its text is all white space, a *duplicate* if an earlier
     row has its role and text, as repeated rows do, and *truncated* unless it ends in ``.``, ``!`` or ``?``.
 
@@ -53,7 +57,8 @@ class ConversationRepair:
 
     def __init__(self, turns: DataFrame, costs: Costs = Costs()) -> None:
         configure(turns.sparkSession)
-        self._rows, seen = materialize_observed(_placed(turns), last_place=F.max("place"))
+        self._turns = _described(turns)
+        self._rows, seen = materialize_observed(_placed(self._turns.drop("text")), last_place=F.max("place"))
         parts, last_part = _solved_blocks(_with_faults(self._rows), costs), (seen["last_place"] or 0) // ROWS_PER_BLOCK
         while last_part:
             parts, last_part = _combined(parts), last_part // PARTS_PER_MERGE
@@ -73,9 +78,10 @@ class ConversationRepair:
         """The repaired conversations: ``conv_id``, ``turn`` from 0, ``role``, ``text`` and the ``edit`` behind it."""
         plans = self._plans.select("conversation", "audit")
         edits = _per_row(plans, _edits, "place bigint, turn bigint, edit string, due_role string")
-        sources = self._rows.select("conversation", "place", "role", "text")
-        inserted, stayed = edits.where(F.isnull("place")), edits.join(sources, ["conversation", "place"])
-        return stayed.unionByName(inserted, allowMissingColumns=True).select(
+        inserted = edits.where(F.isnull("place"))
+        stayed = edits.join(self._rows.drop("turn"), ["conversation", "place"])
+        texts = self._turns.groupBy("content", "conversation").agg(F.first("text").alias("text"))
+        return stayed.join(texts, ["content", "conversation"]).unionByName(inserted, allowMissingColumns=True).select(
             "conversation.conv_id",
             "turn",
             F.when(F.col("edit") == weights.KEEP, F.col("role")).otherwise(F.col("due_role")).alias("role"),
@@ -101,29 +107,33 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return _per_row(ordered.selectExpr("conv_id", "binary(concat(role, ':', text))"), digests, "sha256 string")
 
 
-def _placed(turns: DataFrame) -> DataFrame:
-    """The rows with their ``place`` from 0, the turn and initial of the row ``before``, and whether they are last."""
+def _described(turns: DataFrame) -> DataFrame:
+    """The rows with all that the search needs to know of their role and whole text."""
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").cast("bigint"),
         readable("role").alias("role"),
         readable("text").alias("text"),
-    ).withColumn("initial", F.substring("role", 1, 1))
-    ordered = OrderedGroups.of(rows, ["conversation"], ["turn", "role", "text"])
-    neighbours = {"before": previous(F.struct("turn", "initial")), "goes_on": following(F.lit(True))}
-    return ordered.with_running(place=rows_before(), **neighbours).rows
-
-
-def _with_faults(placed: DataFrame) -> DataFrame:
-    """Each row's first ``fault``, in place of its text."""
-    rows = materialize(
-        placed.withColumns(
-            {
-                "content": F.unhex(F.sha2("text", 256)),
-                "ending": F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)),
-            }
-        ).drop("text")
     )
+    return rows.withColumns(
+        {
+            "initial": F.substring("role", 1, 1),
+            "start": F.substring("text", 1, _START_CHARACTERS),
+            "content": F.unhex(F.sha2("text", 256)),
+            "ending": F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)),
+        }
+    )
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """The rows with their ``place`` from 0, the turn and initial of the row ``before``, and whether any follows."""
+    ordered = OrderedGroups.of(rows, ["conversation"], ["turn", "role", "start", "content"])
+    neighbours = {"before": previous(F.struct("turn", "initial")), "goes_on": following(F.lit(True))}
+    return ordered.with_running(place=rows_before(), **neighbours).rows.drop("start")
+
+
+def _with_faults(rows: DataFrame) -> DataFrame:
+    """Add each row's first ``fault``."""
     same = ["conversation", "role", "content"]
     repeated = rows.groupBy(*same).agg(F.min("place").alias("first_place"), F.count("*").alias("copies"))
     fault = (
