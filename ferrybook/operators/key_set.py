@@ -29,8 +29,8 @@ class KeySet:
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[Key], match_null: bool, count: int, size: int) -> None:
-        self.batch, self.count = batch, count
-        self._keys, self._match_null, self._size = _named(keys), match_null, size
+        self.batch, self.match_null, self.count = batch, match_null, count
+        self._keys, self._size = _named(keys), size
         self._filters: dict[str, BloomFilter | None] = {}
 
     @classmethod
@@ -73,7 +73,7 @@ class KeySet:
         """
         limit = tunable(self.batch.sparkSession, "broadcastBytes")
         keys = self._keys_of(self.batch)
-        keys = keys if self._match_null else keys.dropna()
+        keys = keys if self.match_null else keys.dropna()
         if self._size <= limit:
             return F.broadcast(keys.distinct()), None
         size = broadcast_size(keys, keys.columns)

@@ -44,14 +44,16 @@ class GatheredTable:
         """At least the current rows whose key occurs in ``keys``."""
         return self._current(self._table.read_around(keys))
 
-    def merge(self, rows: DataFrame, on: Sequence[Key], deleting: KeySet, progress: int | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, on: Sequence[Key], deleting: KeySet, match_null: bool, progress: int | None
+    ) -> None:
         """Replace the rows that have the keys in ``deleting``, which are those of ``rows``."""
         if progress is not None or [key for key in on if isinstance(key, str)] != self._keys:
             raise ValueError(f"{self.name} gathers loads on {self._keys} only, and without a progress of their own")
         # Pending rows hide others only by their key. Rows without one are replaced when their batch comes again.
-        if len(on) > len(self._keys) and not deleting.keep(self._keyless()).isEmpty():
+        if match_null and not deleting.keep(self._keyless()).isEmpty():
             self.settle()
-            self._table.merge(rows, on, deleting)
+            self._table.merge(rows, on, deleting, match_null)
             return
         self._pending.put_partition(rows, {_LOAD: max(self._unsettled_loads(), default=self._table.progress()) + 1})
         if self._unsettled().count() > self._settle_share * self._table.read().count():

@@ -94,7 +94,7 @@ def _fitted(target: Target, batch: DataFrame) -> DataFrame:
 def _merge(target: Target, batch: DataFrame, on: Sequence[Key], replaced: KeySet, progress: int | None = None) -> int:
     logger.info("Loading %d rows into %s", replaced.count, target.name)
     if replaced.count or not target.exists():
-        target.merge(batch, on, replaced, progress=progress)
+        target.merge(batch, on, replaced, replaced.match_null, progress)
     elif progress is not None:
         target.mark_progress(progress)
     return replaced.count
