@@ -1,7 +1,8 @@
 """The corpus operators on the standard tables.
 
 These are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each named ``<table>.parquet``.
+text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
+text), each named ``<table>.parquet``.
 """
 
 import os
@@ -166,8 +167,9 @@ def repair_summary(turns: DataFrame, expected: DataFrame) -> DataFrame:
     A conversation without turns has zeros, an empty audit and the digest of an empty text.
     """
     repair = ConversationRepair(turns)
-    parts = [expected.select("conv_id"), repair.report(), transcript_digests(repair.turns())]
-    counts = [F.zeroifnull(F.max(name)).alias(name) for name in parts[1].columns[1:-1]]
+    report = repair.report()
+    parts = [expected.select("conv_id"), report, transcript_digests(repair.turns())]
+    counts = [F.zeroifnull(F.max(name)).alias(name) for name in report.drop("conv_id", "audit").columns]
     return union_by_name(parts).groupBy("conv_id").agg(
         *counts,
         F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
