@@ -42,7 +42,8 @@ def extract_balanced(listing: Listing, columns: str, time_field: str, slice_size
     """Read every record, and return the ``columns`` of a DDL string with its ``slice_no`` and ``announced`` count.
 
     Undated records are slice 0, and the other slices that hold any count from 1 in the order of time. A slice exceeds
-    ``slice_size`` only if all its records have one time. All pages are requested side by side, also those of one slice.
+    ``slice_size`` only if all its records have one time. All pages are requested side by side, also those of one slice,
+    so the listing's page size must be one that the service fills.
 
     The slices are stored as ``<landing>_slices`` before any page is read, and each page is landed once. If a page
     stays without an answer, nothing is returned; run it again with the same landing table, and it goes on from there.

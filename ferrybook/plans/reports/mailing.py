@@ -98,7 +98,7 @@ def _assembled(lines: DataFrame, recipients: DataFrame, mailing: Mailing, run_id
     labels = spark.range(0, 1, 1, 1).select(*map(F.lit, mailing.labels)).toDF(*columns.names)
     header = labels.select(mailing.text_format.line(labels.schema)).first()[0]
 
-    file_name = idempotency_key(F.lit(run_id), key).alias("file_name")
+    file_name = idempotency_key(F.lit(run_id), F.lit(mailing.subject), key).alias("file_name")
     text = F.concat(mailing.text_format.line(columns), F.lit("\n")).alias("text")
     bodies = keep_keys(lines, recipients, [key]).select(file_name, F.struct(*mailing.order).alias("place"), text)
     bodies = materialize(bodies)

@@ -22,8 +22,8 @@ def upsert_with_ledger(target: Table, rows: DataFrame, keys: Sequence[str], batc
     ``rows_after`` it. They follow from the batches and the stored rows that these replace, so the result is never
     audited. Batches that the ledger already lists are skipped.
 
-    The entries are written first, and count only once the target carries their load's number. So a stop at any point
-    leaves the table and its ledger in step.
+    The entries are written first, and count only once the target's ``progress`` is their load's number. So a stop at
+    any point leaves the table and its ledger in step, provided that no other job sets that number.
     """
     ledger, load_no = target.sibling("ledger"), target.progress() + 1
     if ledger.exists():

@@ -28,7 +28,7 @@ from ferrybook.session import materialize, materialize_observed, tunable
 # What Spark and this library leave beside their output: markers, logs, checksums and unfinished files.
 _BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS\Z|\.[^/]+\.(?:crc|part)\Z|_(?:temporary|spark_metadata)(?:/|\Z))")
 _PASSED_OVER = re.compile(r"(?:^|/)(?:\.[^/]*|_[^/=]*)\Z")
-_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)$"
+_COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -94,7 +94,8 @@ class Folder:
         """The files that hold any line, as ``text`` pieces that give each file when joined by ``piece_no``.
 
         A file starts with its piece 0, and every piece but its last ends in LF. The text is not shuffled. The pieces
-        are stored, because splits depend on the size of the cluster and could differ between two reads.
+        are stored, because splits depend on the size of the cluster and could differ between two reads. The one
+        loss is the byte order mark of a compressed file.
         """
         is_compressed = F.col("object_key").rlike(_COMPRESSED)
         glued = _glued(self.lines(), tunable(self._spark, "pieceBytes"))
@@ -109,8 +110,9 @@ class Folder:
         files, _ = broadcast_if_small(materialize(files.selectExpr("object_key", "last_no", "size - bytes AS unread")))
 
         # Against the file's size, a byte order mark leaves three bytes unread, and an added LF is one too many.
+        # A text that still starts with a mark had two.
         text = F.make_valid_utf8(F.col("content").cast("string"))
-        was_marked = (F.col("piece_no") == 0) & ((F.col("unread") > 0) | text.startswith(_BYTE_ORDER_MARK))
+        was_marked = (F.col("piece_no") == 0) & (F.col("unread").isin(2, 3) | text.startswith(_BYTE_ORDER_MARK))
         was_open = F.expr("piece_no = last_no AND unread IN (-1, 2)")
         trimmed = F.substr("content", F.lit(1), F.length("content") - was_open.cast("int"))
         restored = attach(pieces, files, ["object_key"]).withColumn("content", trimmed)
