@@ -25,7 +25,7 @@ from ferrybook.llm.samples import bounded_sample
 from ferrybook.operators.batch_apply import arrow_runs
 from ferrybook.operators.fields import union_by_name
 from ferrybook.operators.joins import exclude_keys, keep_keys
-from ferrybook.session import configure, materialize, shuffle_partitions
+from ferrybook.session import configure, materialize
 
 Trial = tuple[np.ndarray, np.ndarray]
 
@@ -183,7 +183,7 @@ def _with_keys(rows: DataFrame, tables: HashTables) -> DataFrame:
 
 def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     differences = vectors - query
-    return np.sqrt(np.square(differences, out=differences).sum(axis=1))
+    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
 def _trials(sample: DataFrame, nearest: DataFrame, rows: DataFrame) -> list[Trial]:
@@ -229,7 +229,7 @@ class _Cells:
     @classmethod
     def of(cls, keyed: DataFrame, entries: int, per_cell: int) -> "_Cells":
         """Only the crowded buckets are collected, of which there can be no more than a few per cell."""
-        count = max(math.ceil(entries / per_cell), shuffle_partitions(keyed.sparkSession))
+        count = max(math.ceil(entries / per_cell), 2 * keyed.sparkSession.sparkContext.defaultParallelism)
         slices = F.ceil(F.count("*") / max(_CROWDED * entries / count, 1)).alias("slices")
         buckets = keyed.select(F.explode("keys").alias("key")).groupBy("key").agg(slices)
         crowded = buckets.where("slices > 1").toArrow().sort_by("key")
