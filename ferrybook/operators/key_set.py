@@ -60,14 +60,14 @@ class KeySet:
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the rows that ``keep`` gives, without a shuffle. Use it ahead of a join with the batch itself."""
-        if self._distinct[1] is None:
+        if self._listed[1] is None:
             return self._joined(rows, "left_semi")
         screen = self._screen(rows)
         return screen[0].possible(rows, screen[1]) if screen else rows
 
     @cached_property
-    def _distinct(self) -> tuple[DataFrame, int | None]:
-        """The different keys, and their number if they are too many to broadcast.
+    def _listed(self) -> tuple[DataFrame, int | None]:
+        """The keys, marked for broadcast; or else the different keys and their number.
 
         A large batch may repeat a few keys, so it is measured again without the repeats.
         """
@@ -75,14 +75,14 @@ class KeySet:
         keys = self._keys_of(self.batch)
         keys = keys if self.match_null else keys.dropna()
         if self._size <= limit:
-            return F.broadcast(keys.distinct()), None
+            return F.broadcast(keys), None
         size = broadcast_size(keys, keys.columns)
         stored, measured = materialize_observed(keys.distinct(), count=F.count("*"), size=size)
         return (F.broadcast(stored), None) if measured["size"] <= limit else (stored, measured["count"])
 
     def _screen(self, rows: DataFrame) -> tuple[BloomFilter, list[Column]] | None:
         """A filter of the keys, and what to test against it. Both sides are hashed in the type that they compare in."""
-        stored, count = self._distinct
+        stored, count = self._listed
         if count is None:
             return None
         common = self._keys_of(rows).union(stored).schema
@@ -102,7 +102,7 @@ class KeySet:
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         same_key = [key.eqNullSafe(F.col(name)) for name, key in self._keys.items()]
-        return rows.join(self._distinct[0].withColumn(_FOUND, F.lit(True)), same_key, how)
+        return rows.join(self._listed[0].withColumn(_FOUND, F.lit(True)), same_key, how)
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[key.alias(name) for name, key in self._keys.items()])

@@ -120,7 +120,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def observed(rows: DataFrame, action: Callable[[DataFrame], T], **metrics: Column) -> tuple[T, dict[str, Any]]:
     """Run an action that consumes all rows, and get some aggregates of them from the same job.
 
-    They are exact even if tasks are repeated, provided that the action doesn't shuffle the rows itself.
+    They are exact even if tasks are repeated, provided that the action doesn't shuffle the rows itself. It must act on
+    the frame that it is given: Spark reports nothing for one that is only reached through a view.
     """
     observation, named = Observation(), [metric.alias(name) for name, metric in metrics.items()]
     result = action(rows.observe(observation, *named))

@@ -30,4 +30,4 @@ def sync_history(
     constants = {name: F.lit(value) for name, value in (stamps or {}).items()}
     records = service.stream(arrival, lag).withColumns(constants)
     target.create_keyed(records.schema.toNullable().toDDL(), keys[0])
-    return upsert_stream(records, target, keys, [arrival], checkpoint)
+    return upsert_stream(records, target, keys, [arrival], checkpoint, read_once=True)

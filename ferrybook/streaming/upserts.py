@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ferrybook.functions.documents import declared_fields, field
 from ferrybook.operators.fields import conform
 from ferrybook.operators.latest import lacks_key, last_row_per_key
-from ferrybook.session import concurrently
+from ferrybook.session import concurrently, materialize
 from ferrybook.sinks.table import Table
 from ferrybook.sources.pages import Endpoint
 from ferrybook.streaming.live_table import LiveTable
@@ -16,16 +16,23 @@ from ferrybook.streaming.slices import process_available
 
 
 def upsert_stream(
-    updates: DataFrame, target: Table, keys: Sequence[str], order: Sequence[str], checkpoint: str
+    updates: DataFrame,
+    target: Table,
+    keys: Sequence[str],
+    order: Sequence[str],
+    checkpoint: str,
+    read_once: bool = False,
 ) -> DataFrame:
     """Keep the row of each key that is greatest in ``order`` (nulls lowest), and return the target.
 
-    Rows without a key go to ``<target>_rejects``.
+    Rows without a key go to ``<target>_rejects``. ``read_once`` stores each slice first, for a source such as a service
+    that should not be read twice.
     """
     newest = partial(last_row_per_key, keys=keys, order=order)
     live, rejects, schema = LiveTable(target, keys, newest), target.sibling("rejects"), target.read().schema
 
     def handle(rows: DataFrame, slice_no: int) -> None:
+        rows = materialize(rows) if read_once else rows
         concurrently(
             rows.sparkSession,
             partial(rejects.put_partition, rows.where(lacks_key(keys)), {"slice_no": slice_no}),

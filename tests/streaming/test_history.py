@@ -25,7 +25,9 @@ def start(spark, warehouse, tmp_path):
         service = ServiceTable(spark, Listing("log", fetch, 2), COLUMNS, ["landed"])
         target, checkpoint = warehouse.table("log"), warehouse.path("checkpoint")
         stored = sync_history(service, "landed", target, ["id"], checkpoint, {"start_no": number}, lag)
-        ranges = {each.params["filter[landed]"] for each in fetch.requests() if each.params["page[limit]"] > 1}
+        pages = [request.params for request in fetch.requests() if request.params["page[limit]"] > 1]
+        assert all(pages.count(page) == 1 for page in pages)
+        ranges = {page["filter[landed]"] for page in pages}
         return rows_of(stored, "id", "text", "start_no"), {text.replace("T00:00:00", "") for text in ranges}
 
     return started
