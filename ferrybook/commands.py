@@ -31,6 +31,7 @@ from ferrybook.plans.surveys.catalog import sync_catalog
 from ferrybook.plans.webinars import refresh
 from ferrybook.plans.webinars.sync import sync_webinar_tables
 from ferrybook.sinks import loads
+from ferrybook.sinks.gathered import GatheredTable
 from ferrybook.sinks.ledger import upsert_with_ledger
 from ferrybook.sinks.outcomes import OutcomeLog, report_counts
 from ferrybook.sinks.snapshots import SnapshotHistory
@@ -81,10 +82,22 @@ def bill_run(spark: SparkSession, schedules: str, invoices: str, actions: str, t
 
 
 def sync_files(
-    spark: SparkSession, location: str, target: str, key: str, delimiter: str = ",", prefix: str = "", profile: str = ""
+    spark: SparkSession,
+    location: str,
+    target: str,
+    key: str,
+    delimiter: str = ",",
+    prefix: str = "",
+    profile: str = "",
+    gather: bool = False,
 ) -> None:
-    """Upsert delimited files into a table, file after file."""
-    files.sync_files(location, delimiter, Table(spark, target), key, prefix, _profile(profile))
+    """Upsert delimited files into a table, file after file; or gather them beside it until they are worth a merge."""
+    files.sync_files(location, delimiter, _target(spark, target, key, gather), key, prefix, _profile(profile))
+
+
+def settle(spark: SparkSession, target: str, key: str) -> None:
+    """Merge the loads that were gathered beside a table into it."""
+    GatheredTable(Table(spark, target), [key]).settle()
 
 
 def lay_out(spark: SparkSession, source: str, target: str, key: str) -> None:
@@ -150,10 +163,12 @@ def sync_billing(
     xml: bool = False,
     profile: str = "",
     runs: Sequence[str] = (),
+    gather: bool = False,
 ) -> None:
     """Upsert the landed JSON or XML results of a billing query, of some or all runs, into a table."""
     source = endpoints.soap_query(endpoint, tuple(fields)) if xml else replace(endpoints.INVOICE_QUERY, name=endpoint)
-    sync_billing_object(_landed(spark, pages, runs), source, Table(spark, target), key, fields, _profile(profile))
+    table = _target(spark, target, key, gather)
+    sync_billing_object(_landed(spark, pages, runs), source, table, key, fields, _profile(profile))
 
 
 def sync_webinars(
@@ -390,6 +405,10 @@ def expire_snapshots(spark: SparkSession, history: str, source: str, snapshot_ty
     SnapshotHistory(Table(spark, history)).expire(source, snapshot_type, start, end)
 
 
+def _target(spark: SparkSession, name: str, key: str, gather: bool) -> loads.Target:
+    return GatheredTable(Table(spark, name), [key]) if gather else Table(spark, name)
+
+
 def _landed(spark: SparkSession, pages: str, runs: Sequence[str]) -> DataFrame:
     return spark.table(pages).where(F.col("run_id").isin(*map(int, runs))) if runs else spark.table(pages)
 

@@ -20,6 +20,7 @@ FILLING_A_TABLE = {
     f" && deliver-plan --plan {{db}}.plan {DRY_RUN}:billing_system": None,
     "bill-run --schedules {src}.bill_runs --invoices {src}.invoices --actions {db}.result": None,
     f"sync-files --location {{tmp}} --prefix in {BY_ID} --profile quote": "id int, name string",
+    f"sync-files --location {{tmp}} --prefix in {BY_ID} --gather && settle {BY_ID}": "id int, name string",
     "copy --table {db}.result --location {tmp} --prefix in --delimiter , --csv": "id int, name string",
     f"sync-resource --pages {{src}}.api_pages --resource prospects {BY_ID} --fields id user --links user": (
         "id bigint, owner int"
