@@ -181,8 +181,9 @@ def _with_keys(rows: DataFrame, tables: HashTables) -> DataFrame:
     return rows.withColumn("keys", batched(lambda: keys_of, "array<bigint>")("vector"))
 
 
-def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    differences = vectors - query
+def _distances(vectors: np.ndarray, rows: Sequence[int], query: np.ndarray) -> np.ndarray:
+    differences = vectors.take(rows, axis=0)
+    differences -= query
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
@@ -199,8 +200,8 @@ def _tuned(tables: HashTables, trials: Sequence[Trial], recall: float) -> HashTa
 
     The more rows there are, the nearer their neighbours lie, so the share of rows that a query visits shrinks.
     """
-    radii = [radius for query, nearest in trials if (radius := _distances(nearest, query).max())]
-    width = np.median(radii or [0])
+    radii = [_distances(nearest, range(len(nearest)), query).max() for query, nearest in trials]
+    width = np.median(list(filter(None, radii)) or [0])
     while 0 < width < math.inf:
         tables = replace(tables, width=float(width))
         needed = np.concatenate([_probes_needed(tables, *trial) for trial in trials])
@@ -285,7 +286,8 @@ def _searched(
     filed = keyed.withColumn("salt", F.xxhash64("id", "vector")).mapInArrow(file_rows, schema)
     sent = queries.mapInArrow(send_queries, StructType([*queries.schema.toNullable(), *schema[2:]]))
     both = filed.withColumn("asks", F.lit(False)).union(sent.withColumn("asks", F.lit(True)))
-    return both.repartition(layout.count, "cell").sortWithinPartitions("cell", "asks").mapInArrow(search, _FOUND)
+    dealt = both.repartitionById(layout.count, F.col("cell").cast("int"))
+    return dealt.sortWithinPartitions("cell", "asks").mapInArrow(search, _FOUND)
 
 
 class _Cell:
@@ -307,7 +309,7 @@ class _Cell:
             starts, ends = np.searchsorted(self._keys, probes), np.searchsorted(self._keys, probes, "right")
             rows = distinct(self._rows[ranges(starts, ends - starts)])
             rows = rows[self._ids[rows] != query_id]
-            scores = _distances(self._vectors[rows], point)
+            scores = _distances(self._vectors, rows, point)
             if len(rows) > wanted:
                 near = scores <= np.partition(scores, wanted - 1)[wanted - 1]
                 rows, scores = rows[near], scores[near]
