@@ -33,16 +33,20 @@ def each_page_once(pages: DataFrame) -> DataFrame:
     """Drop copies of pages. They are found from the ids alone, so only the bodies of repeated pages are shuffled.
 
     A few pages are simply all shuffled, which takes one job less and spreads their parsing over all cores. Either way,
-    a page without an id is nobody's copy.
+    pages without an id are copies only if they agree in every column.
     """
     if seems_small(pages):
-        own_id = F.when(F.isnull("page_id"), F.monotonically_increasing_id())
-        return pages.withColumn("_own_id", own_id).dropDuplicates(["endpoint", "page_id", "_own_id"]).drop("_own_id")
+        return _without_copies(pages)
     repeated, count = broadcast_if_small(pages.groupBy("page_id").count().where("count > 1").drop("count"))
     if not count:
         return pages
-    copied = keep_keys(pages, repeated, ["page_id"]).dropDuplicates(["endpoint", "page_id"])
-    return exclude_keys(pages, repeated, ["page_id"]).union(copied)
+    copied = _without_copies(keep_keys(pages, repeated, ["page_id"], match_null=True))
+    return exclude_keys(pages, repeated, ["page_id"], match_null=True).union(copied)
+
+
+def _without_copies(pages: DataFrame) -> DataFrame:
+    identified = pages.withColumn("_content", F.when(F.isnull("page_id"), F.struct("*")))
+    return identified.dropDuplicates(["endpoint", "page_id", "_content"]).drop("_content")
 
 
 def last_copy(records: DataFrame, keys: Sequence[str]) -> DataFrame:

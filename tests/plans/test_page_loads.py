@@ -235,7 +235,8 @@ def test_only_the_bodies_of_repeated_pages_are_shuffled(spark):
 
 
 @pytest.mark.parametrize("limit", ["0", "1000000"], ids=["many pages", "few pages"])
-def test_pages_without_an_id_are_no_copies_of_each_other(spark, frame, limit):
-    pages = landed(frame, "api_pages", *[("e", body, {"page_id": n}) for n, body in zip([1, 1, None, None], "aabc")])
+def test_pages_without_an_id_are_copies_only_if_they_are_equal(spark, frame, limit):
+    bodies = zip([1, 1, None, None, None], "aabcc")
+    pages = landed(frame, "api_pages", *[("e", body, {"page_id": page_id}) for page_id, body in bodies])
     with temporarily(spark, {"spark.ferrybook.broadcastBytes": limit}):
         assert rows_of(each_page_once(pages), "body") == bag(*"abc")
