@@ -18,6 +18,7 @@ BITS_PER_KEY = 16
 # With this many, a third get through. A filter that would have even fewer is not worth its broadcast.
 LEAST_BITS_PER_KEY = 4
 
+_PASSES = "_bloom_passes"
 _WORDS = [f"_bloom_word_{number}" for number in range(8)]
 _BITS = [f"shiftleft(1L, int(shiftright(_bloom_hash, {6 * number}) & 63))" for number in range(len(_WORDS))]
 _BLOCK_BITS = 64 * len(_WORDS)
@@ -36,28 +37,38 @@ class BloomFilter:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[Column | str], count: int) -> "BloomFilter | None":
-        """A filter for about ``count`` different keys, or None if no useful one fits into ``bloomFilterBytes``."""
-        allowed = tunable(rows.sparkSession, "bloomFilterBytes") // _BLOCK_BYTES
+    def of(cls, rows: DataFrame, keys: Sequence[Column | str], count: int, spent: int = 0) -> "BloomFilter | None":
+        """A filter for about ``count`` different keys, or None if no useful one fits into ``bloomFilterBytes``.
+
+        Filters that are used together with it have already ``spent`` some of these bytes.
+        """
+        allowed = (tunable(rows.sparkSession, "bloomFilterBytes") - spent) // _BLOCK_BYTES
         size = min(math.ceil(max(count, 1) * BITS_PER_KEY / _BLOCK_BITS), allowed)
         if size * _BLOCK_BITS < max(count, 1) * LEAST_BITS_PER_KEY:
             return None
         words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in zip(_WORDS, _BITS)]
         return cls(materialize(_hashed(rows, keys, size).groupBy("_bloom_block").agg(*words)), size)
 
+    @property
+    def bytes(self) -> int:
+        """The most that its broadcast takes."""
+        return self.size * _BLOCK_BYTES
+
     def possible(self, rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
         """All rows whose key was put in, and a few others. Nothing is shuffled."""
-        return self._tested(rows, keys, "IS TRUE")
+        return self.marked(rows, keys, _PASSES).where(_PASSES).drop(_PASSES)
 
     def impossible(self, rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
         """The rows that ``possible`` leaves out."""
-        return self._tested(rows, keys, "IS NOT TRUE")
+        return self.marked(rows, keys, _PASSES).where(~F.col(_PASSES)).drop(_PASSES)
 
-    def _tested(self, rows: DataFrame, keys: Sequence[Column | str], outcome: str) -> DataFrame:
+    def marked(self, rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+        """All rows, with a column that tells whether ``possible`` keeps them."""
         blocks = F.broadcast(self.blocks.withColumnRenamed("_bloom_block", "_bloom_found"))
         placed = _hashed(rows, keys, self.size).join(blocks, F.expr("_bloom_block = _bloom_found"), "left")
         all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in zip(_WORDS, _BITS))
-        return placed.where(f"({all_set}) {outcome}").drop("_bloom_block", "_bloom_hash", "_bloom_found", *_WORDS)
+        marked = placed.withColumn(name, F.expr(f"({all_set}) IS TRUE"))
+        return marked.drop("_bloom_block", "_bloom_hash", "_bloom_found", *_WORDS)
 
 
 def _hashed(rows: DataFrame, keys: Sequence[Column | str], size: int) -> DataFrame:

@@ -5,6 +5,8 @@ The keys are measured, and their size alone chooses the plan; the rows are the s
 - Few keys are broadcast, and no stored row is shuffled.
 - More keys are broadcast as a Bloom filter. Only the stored rows that pass it are shuffled into the exact join, and
   all others go straight through. This reads the stored rows twice, but moves hardly more than the batch.
+- A merge goes further, and makes the filter exact from the stored keys alone. It then reads the whole rows only once,
+  and shuffles none of them.
 - Keys beyond any useful filter are joined by shuffling both sides.
 """
 
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.operators.bloom import BloomFilter
+from ferrybook.operators.cascade import FilterCascade
 from ferrybook.operators.joins import Key, broadcast_size
 from ferrybook.session import materialize_observed, tunable
 
@@ -58,6 +61,19 @@ class KeySet:
         bloom, keys = screen
         return bloom.impossible(rows, keys).union(self._looked_up(bloom.possible(rows, keys), found=False))
 
+    def exclude_in_place(self, rows: DataFrame) -> DataFrame:
+        """The rows of ``exclude``, from one scan that leaves them in their partitions if the filters' limit allows.
+
+        Their keys may be read at once, so ``rows`` must not change until the result has been used.
+        """
+        if screen := self._screen(rows):
+            bloom, keys = screen
+            candidates = rows.select(*keys).toDF(*self._keys)
+            members = self._listed[0].select(*[F.col(key.name).cast(key.dataType) for key in candidates.schema])
+            if cascade := FilterCascade.of(bloom, members, candidates):
+                return cascade.exclude(rows, keys)
+        return self.exclude(rows)
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the rows that ``keep`` gives, without a shuffle. Use it ahead of a join with the batch itself."""
         if self._listed[1] is None:

@@ -41,6 +41,8 @@ def test_every_route_gives_the_rows_of_the_plain_joins(spark, route, match_null)
     key_set = KeySet.of(batch, keys, match_null)
     assert rows_of(key_set.keep(rows)) == rows_of(keep_keys(rows, batch, keys, match_null))
     assert rows_of(key_set.exclude(rows)) == rows_of(exclude_keys(rows, batch, keys, match_null))
+    in_place = key_set.exclude_in_place(rows)
+    assert rows_of(in_place) == rows_of(key_set.exclude(rows)) and in_place.columns == rows.columns
     assert rows_of(key_set.keep(rows)) <= rows_of(key_set.narrow(rows)) <= rows_of(rows)
     assert key_set.exclude(rows).columns == rows.columns
     assert ("_bloom_word" in executed_plan(key_set.exclude(rows))) == ("filter" in route)
@@ -59,7 +61,8 @@ def test_every_route_gives_the_rows_of_the_plain_joins(spark, route, match_null)
 def test_keys_that_are_equal_in_another_type_or_form_are_found(spark, stored_type, stored, batch_type, sent):
     one = session_for(spark, **ROUTES["filter"]).range(1)
     rows, batch = one.select(F.lit(stored).cast(stored_type)), one.select(F.lit(sent).cast(batch_type))
-    assert KeySet.of(batch.toDF("k"), ["k"]).exclude(rows.toDF("k")).isEmpty()
+    key_set = KeySet.of(batch.toDF("k"), ["k"])
+    assert key_set.exclude(rows.toDF("k")).isEmpty() and key_set.exclude_in_place(rows.toDF("k")).isEmpty()
 
 
 def test_only_the_matches_and_a_few_others_are_shuffled(spark):
@@ -72,6 +75,37 @@ def test_only_the_matches_and_a_few_others_are_shuffled(spark):
     assert shuffled_rows(exclude_keys(rows, batch, ["k"]).groupBy().count()) > 200_000
 
 
+@pytest.mark.parametrize(("limit", "filters"), [(100_000, 1), (5_000, 2), (0, 3)])
+def test_a_cascade_is_exact_at_every_depth_and_shuffles_no_row(spark, limit, filters):
+    session = session_for(spark, broadcastBytes=limit)
+    rows = session.range(900_000).selectExpr("IF(id % 3 = 0, 20, id) AS k", "id AS v")
+    kept = KeySet.of(session.range(0, 1_000_000, 20).toDF("k"), ["k"]).exclude_in_place(rows)
+    totals = ["count(*)", "sum(v)", "count_if(k % 20 = 0)"]
+    assert kept.selectExpr(*totals).first() == rows.where("k % 20 <> 0").selectExpr(*totals).first()
+    few = kept.where("v < 9")
+    assert shuffled_rows(few) == 0 and executed_plan(few).count("Range (") == 1
+    assert executed_plan(few).count("BroadcastHashJoin [_bloom_block") == filters
+
+
+def test_a_cascade_tells_apart_keys_that_differ_in_the_place_of_a_null(spark):
+    numbers = session_for(spark, **ROUTES["filter"]).range(50)
+    batch, others = numbers.selectExpr("id AS a", "bigint(NULL) AS b"), numbers.selectExpr("NULL", "id")
+    kept = KeySet.of(batch, ["a", "b"], match_null=True).exclude_in_place(batch.union(others))
+    assert rows_of(kept) == rows_of(others) and shuffled_rows(kept) == 0
+
+
+def test_without_room_for_a_second_filter_the_possible_matches_are_shuffled(spark):
+    session = session_for(spark, broadcastBytes=0, bloomFilterBytes=2_000)
+    kept = KeySet.of(session.range(0, 20_000, 20), ["id"]).exclude_in_place(session.range(20_000))
+    assert 0 < shuffled_rows(kept) < 3_000
+    assert rows_of(kept) == bag(*[(n,) for n in range(20_000) if n % 20])
+
+
+def test_a_cascade_over_no_rows_gives_none(spark):
+    session = session_for(spark, **ROUTES["filter"])
+    assert KeySet.of(session.range(9), ["id"]).exclude_in_place(session.range(9).limit(0)).isEmpty()
+
+
 def test_a_hot_stored_key_is_still_split(spark):
     session = session_for(spark, **ROUTES["filter"])
     for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
