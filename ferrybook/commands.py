@@ -131,9 +131,10 @@ def fetch_billing(
     fields: Sequence[str],
     profile: str = "",
     rest: bool = False,
+    gather: bool = False,
 ) -> None:
     """Send a query to the billing system's SOAP or REST service for each new run_id, and upsert the whole results."""
-    fetch, table = pkgutil.resolve_name(transport), Table(spark, target)
+    fetch, table = pkgutil.resolve_name(transport), _target(spark, target, key, gather)
     fetch_and_sync_billing(query, spark.table(runs), fetch, table, key, fields, _profile(profile), rest=rest)
 
 

@@ -130,7 +130,7 @@ def unnotified_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The invoices of accounts that no billing email has reached, found as for more accounts than can be broadcast."""
     data = Dataset(spark, sf_dir)
     with temporarily(spark, {"spark.ferrybook.broadcastBytes": "0"}):
-        return KeySet.of(data["notifications"].where("NOT failed"), ["account_id"]).exclude(data["invoices"])
+        return KeySet.of(data["notifications"].where("NOT failed"), ["account_id"]).exclude_in_place(data["invoices"])
 
 
 def sync_billing_soap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,14 +140,10 @@ def sync_billing_soap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sync_billing_object(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A narrow invoice table, partitioned by status, after the landed results were upserted with their text intact.
-
-    Only the partitions that an invoice leaves or enters are rewritten.
-    """
+    """A narrow invoice table after the landed results were upserted with their text intact."""
     data = Dataset(spark, sf_dir)
     stored = data["invoices"].select("invoice_id", "memo", "status")
-    target = Warehouse.scratch(spark).table("invoice_memos").create(stored.schema, ["status"])
-    target.append(stored)
+    target = Warehouse.scratch(spark).table("invoice_memos").lay_out(stored, "invoice_id")
     return sync.sync_billing_object(data["api_pages"], INVOICE_QUERY, target, "invoice_id", ["Id", "Memo", "Status"])
 
 

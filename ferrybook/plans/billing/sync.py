@@ -32,7 +32,7 @@ def sync_billing_object(
     "no results" placeholder. Such runs go to ``<target>_rejected_runs`` and bad pages to ``<target>_rejects``.
     ``progress`` is published together with the rows.
     """
-    columns = target.read().schema
+    columns = target.schema()
     if len(fields) > len(columns):
         raise ValueError(f"{target.name} has fewer columns than the fields {list(fields)}")
     values = {column.name: _value(name, column, profile) for name, column in zip(fields, columns)}

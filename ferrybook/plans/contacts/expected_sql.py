@@ -19,6 +19,13 @@ UPSERT_BY_KEY = f"SELECT {FEED_COLUMNS}, update_id FROM contact_updates UNION AL
 
 UPSERT_LARGE_BATCH = UPSERT_BY_KEY
 
+GATHERED_CONTACTS_VIEW = f"""
+SELECT {FEED_COLUMNS}, update_id FROM (
+    SELECT *, CASE WHEN landed_at < '2024-12-01' THEN 1 WHEN landed_at < '2025-01-01' THEN 2 ELSE 3 END AS load_no
+    FROM contact_updates
+    UNION ALL BY NAME SELECT {FEED_COLUMNS}, 0 AS load_no FROM contacts)
+{last_batch("contact_id", "load_no DESC")}"""
+
 JDBC_WRITE = f"SELECT {FEED_COLUMNS} FROM ({UPSERT_BY_KEY})"
 
 UPDATE_BY_KEY = f"""

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ferrybook.functions.text import INTACT, TextProfile, apply_profile
 from ferrybook.operators.joins import attach
@@ -21,7 +22,7 @@ def sync_files(
     gets the file's name. A file with a value that doesn't fit its column is left out whole and listed in
     ``<target>_rejected_files``.
     """
-    columns = target.read().drop(*FILE_COLUMNS).schema
+    columns = StructType([column for column in target.schema() if column.name.lower() not in FILE_COLUMNS])
     texts = read_by_position(open_files(target.spark, location, prefix), delimiter, columns.names)
     cleaned = texts.withColumns({name: apply_profile(F.col(name), profile) for name in columns.names})
     rows = materialize(parse_columns(cleaned, columns))

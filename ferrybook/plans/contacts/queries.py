@@ -13,6 +13,7 @@ from ferrybook.plans.contacts.files import sync_files
 from ferrybook.plans.contacts.identity import identity_clusters
 from ferrybook.session import temporarily
 from ferrybook.sinks.database import append_rows, upsert_rows
+from ferrybook.sinks.gathered import GatheredTable
 from ferrybook.sinks.ledger import LEDGER_COUNTS
 from ferrybook.sinks.loads import refresh, upsert
 from ferrybook.sinks.snapshots import SnapshotHistory
@@ -58,6 +59,18 @@ def upsert_large_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
         return upsert_by_key(spark, sf_dir)
 
 
+def gathered_contacts_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The contacts as SQL sees them after the change feed came in three loads: until December 2024, in it, and later.
+
+    The large first load is merged, and the others stay beside the table as long as they are small.
+    """
+    target = GatheredTable(working_copy(spark, sf_dir, *FEED_COLUMNS, update_id="bigint"), feed.KEY)
+    month, december = F.trunc("landed_at", "month"), F.lit("2024-12-01").cast("date")
+    for is_due in (month < december, month == december, month > december):
+        upsert(target, read_updates(spark, sf_dir).where(is_due), feed.KEY)
+    return spark.table(target.view)
+
+
 def jdbc_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts in a relational database, after the change feed was upserted there in one transaction."""
     database, table = scratch_database(spark)
@@ -154,4 +167,4 @@ def replace_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exclude_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts that the change feed never touches."""
     contacts = Dataset(spark, sf_dir)["contacts"].select(*FEED_COLUMNS)
-    return KeySet.of(read_updates(spark, sf_dir), feed.KEY).exclude(contacts)
+    return KeySet.of(read_updates(spark, sf_dir), feed.KEY).exclude_in_place(contacts)

@@ -19,7 +19,7 @@ from ferrybook.plans.billing.sync import sync_billing_object
 from ferrybook.plans.prospects.sync import sync_resource_table
 from ferrybook.service import Transport
 from ferrybook.session import materialize
-from ferrybook.sinks.table import Table
+from ferrybook.sinks.loads import Target
 from ferrybook.sources.endpoints import soap_query
 from ferrybook.sources.fetching import follow_chains
 from ferrybook.sources.pages import Endpoint
@@ -32,7 +32,7 @@ def fetch_and_sync_resource(
     resource: str,
     runs: DataFrame,
     fetch: Transport,
-    target: Table,
+    target: Target,
     key: str,
     fields: Sequence[str],
     links: Sequence[str] = (),
@@ -54,7 +54,7 @@ def fetch_and_sync_billing(
     query: str,
     runs: DataFrame,
     fetch: Transport,
-    target: Table,
+    target: Target,
     key: str,
     fields: Sequence[str],
     profile: TextProfile = INTACT,
@@ -75,17 +75,17 @@ def fetch_and_sync_billing(
     return sync_billing_object(whole, endpoint, target, key, fields, profile, progress=call_no)
 
 
-def finished_runs(target: Table) -> DataFrame:
+def finished_runs(target: Target) -> DataFrame:
     """The runs that completed calls have dealt with: ``status``, ``reason``, ``records`` and ``call_no``."""
     return target.sibling("runs").read().where(F.col("call_no") <= target.progress())
 
 
-def _next_call(target: Table) -> int:
+def _next_call(target: Target) -> int:
     return max(target.progress(), 0) + 1
 
 
 def _fetch_new_runs(
-    runs: DataFrame, endpoint: Endpoint, paging: Paging, fetch: Transport, target: Table, params: Mapping[str, Any]
+    runs: DataFrame, endpoint: Endpoint, paging: Paging, fetch: Transport, target: Target, params: Mapping[str, Any]
 ) -> DataFrame:
     if target.sibling("runs").exists():
         runs = exclude_keys(runs, finished_runs(target), ["run_id"])
@@ -97,7 +97,7 @@ def _fetch_new_runs(
 
 
 def _note_runs(
-    pages: DataFrame, endpoint: Endpoint, target: Table, call_no: int, may_end: Column, is_placeholder: Column
+    pages: DataFrame, endpoint: Endpoint, target: Target, call_no: int, may_end: Column, is_placeholder: Column
 ) -> DataFrame:
     """Note how each run ended, and return the answered pages of those to load.
 

@@ -11,6 +11,7 @@ from ferrybook.functions.times import parse_wall_time
 from ferrybook.operators.filters import FieldFilter
 from ferrybook.operators.joins import seems_small
 from ferrybook.session import materialize
+from ferrybook.sinks.gathered import settle_gathered
 from ferrybook.sinks.table import Table
 from ferrybook.sources.endpoints import RESPONSES
 from ferrybook.sources.pages import READING_ORDER, last_copy
@@ -86,6 +87,7 @@ def sync_answers(
         responses = response_filter.apply(responses)
     if target.exists() or not seems_small(responses):
         responses = materialize(responses)
+    settle_gathered(target)
     target.merge(answer_rows(responses), RESPONSE_KEY, deleting=responses)
     return target.read()
 

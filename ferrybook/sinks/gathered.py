@@ -1,34 +1,58 @@
 """A large keyed table that takes small, scattered batches without being rewritten for each.
 
 The keys of a small batch can still lie in every range of a table, and merging it would then rewrite them all. Here a
-load only writes its own rows, as a partition of ``<table>_pending``. The pending loads are merged together once they
+load only writes its own rows, as a partition of ``<table>_gathered``. The pending loads are merged together once they
 amount to a set share of the table, so in the long run a row that is loaded causes a bounded number of rows written.
+
+Thousands of loads may be pending by then. Like the digits of a counter, every few of them are folded into one
+partition, and every few of those again. So the partitions, and the rewrites of a pending row, grow logarithmically.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ferrybook.operators.fields import quoted
 from ferrybook.operators.joins import Key
 from ferrybook.operators.key_set import KeySet
 from ferrybook.operators.latest import lacks_key, last_batch_per_key
 from ferrybook.sinks.table import Table
 
-_LOAD = "pending_no"
+LOADS_PER_FOLD = 16
+# The table's counter for the last load that was merged into it.
+SETTLED = "settled"
+
+_SIBLING = "gathered"
+_VIEW_COMMENT = "The table with its gathered loads"
+_LOAD, _PROGRESS = "pending_no", "pending_progress"
 
 
 class GatheredTable:
     """A target for ``upsert``, ``upsert_batches``, ``update`` and the syncs, in place of an existing ``Table``.
 
-    Every load must use the same ``keys``. Read the rows with ``read``: the catalog table itself lags by the pending
-    loads until they are settled. Its ``progress`` is the last load settled, so loads cannot publish one of their own.
+    All pending loads must have the same ``keys``. The catalog table itself lags by them until they are settled, so get
+    the rows from ``read``, or in SQL from the ``view``, which is ``<table>_current``. Only ``read`` is also right while
+    loads are being folded or settled, and after a stop in the midst of that.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], settle_share: float = 0.1) -> None:
-        self.spark, self.name = table.spark, table.name
-        self._table, self._keys, self._settle_share = table, list(keys), settle_share
-        self._pending = table.sibling("pending").create(table.read().withColumn(_LOAD, F.lit(0)).schema, [_LOAD])
+    def __init__(
+        self, table: Table, keys: Sequence[str], settle_share: float = 0.1, loads_per_fold: int = LOADS_PER_FOLD
+    ) -> None:
+        if loads_per_fold < 2:
+            raise ValueError("A fold takes at least two loads")
+        self.spark, self.name, self.view = table.spark, table.name, f"{table.name}_current"
+        self._table, self._keys = table, list(keys)
+        self._settle_share, self._loads_per_fold = settle_share, loads_per_fold
+        labelled = table.read().withColumns({_LOAD: F.lit(0), _PROGRESS: F.lit(0).cast("bigint")})
+        self._pending = table.sibling(_SIBLING).create(labelled.schema, [_LOAD, _PROGRESS])
+        if (noted := self._pending.noted("keys")) != json.dumps(self._keys):
+            if self._pending.partitions():
+                raise ValueError(f"{self.name} has pending loads on {noted}; settle them first")
+            self._create_view()
+            self._pending.note("keys", json.dumps(self._keys))
 
     def exists(self) -> bool:
         return True
@@ -44,43 +68,106 @@ class GatheredTable:
         """At least the current rows whose key occurs in ``keys``."""
         return self._current(self._table.read_around(keys))
 
+    def schema(self) -> StructType:
+        return self._table.schema()
+
+    def progress(self) -> int:
+        """The greatest number that came with a load, whether that is pending or settled; -1 without one."""
+        return max([self._table.progress(), *(int(each[_PROGRESS]) for each in self._pending.partitions())])
+
+    def mark_progress(self, progress: int) -> None:
+        self._table.mark_progress(progress)
+
     def merge(
         self, rows: DataFrame, on: Sequence[Key], deleting: KeySet, match_null: bool, progress: int | None
     ) -> None:
-        """Replace the rows that have the keys in ``deleting``, which are those of ``rows``."""
-        if progress is not None or [key for key in on if isinstance(key, str)] != self._keys:
-            raise ValueError(f"{self.name} gathers loads on {self._keys} only, and without a progress of their own")
+        """Replace the rows that have the keys in ``deleting``, which are those of ``rows``.
+
+        ``progress`` is part of the name of the load's partition, so the two appear together.
+        """
+        if [key for key in on if isinstance(key, str)] != self._keys:
+            raise ValueError(f"{self.name} gathers loads on {self._keys} only")
         # Pending rows hide others only by their key. Rows without one are replaced when their batch comes again.
-        if match_null and not deleting.keep(self._keyless()).isEmpty():
+        if match_null and self._replaces_keyless_rows(deleting):
             self.settle()
-            self._table.merge(rows, on, deleting, match_null)
+            self._table.merge(rows, on, deleting, match_null, progress)
             return
-        self._pending.put_partition(rows, {_LOAD: max(self._unsettled_loads(), default=self._table.progress()) + 1})
-        if self._unsettled().count() > self._settle_share * self._table.read().count():
+        number = max(self._unsettled_loads(), default=self._table.progress(SETTLED)) + 1
+        self._pending.put_partition(rows, {_LOAD: number, _PROGRESS: -1 if progress is None else progress})
+        if self._is_worth_settling():
             self.settle()
+        else:
+            self._fold(number)
 
     def settle(self) -> None:
         """Merge the pending loads into the table. After a stop, each is still there exactly once."""
         if loads := self._unsettled_loads():
             pending = self._unsettled()
-            self._table.merge(self._survivors(pending), self._keys, pending, progress=max(loads))
-            self._pending.replace(pending.limit(0))
+            self._table.merge(self._survivors(pending), self._keys, pending, progress=max(loads), counter=SETTLED)
+        if self._pending.partitions():
+            self._table.mark_progress(self.progress())
+            self._pending.replace(self._pending.read().limit(0))
+        self._pending.note("table_rows", "0")
+
+    def _is_worth_settling(self) -> bool:
+        """Counting the table opens all its files, so that is done only when the last count says that it is time."""
+        pending = self._unsettled().count()
+        if pending <= self._settle_share * int(self._pending.noted("table_rows") or 0):
+            return False
+        stored = self._table.read().count()
+        self._pending.note("table_rows", str(stored))
+        return pending > self._settle_share * stored
+
+    def _fold(self, last: int) -> None:
+        """Replace the stretch of loads that ``last`` completes by what is left of them. No other load is rewritten."""
+        stretch = 1
+        while (last + 1) % (stretch * self._loads_per_fold) == 0:
+            stretch *= self._loads_per_fold
+        if stretch > 1:
+            folded = self._unsettled().where(F.col(_LOAD) > last - stretch)
+            labels = {_LOAD: F.lit(last), _PROGRESS: F.lit(self.progress()).cast("bigint")}
+            self._pending.merge(self._survivors(folded).withColumns(labels), [_LOAD], folded.select(_LOAD).distinct())
+
+    def _create_view(self) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.view) and catalog.getTable(self.view).description != _VIEW_COMMENT:
+            raise ValueError(f"{self.view} exists and is not the view of gathered loads")
+        columns, keys = (", ".join(map(quoted, names)) for names in (self.schema().names, self._keys))
+        later = f"(SELECT {keys}, max({_LOAD}) AS {_LOAD} FROM {self._pending.name} GROUP BY {keys}) AS later"
+        same_key = " AND ".join(f"own.{key} = later.{key}" for key in map(quoted, self._keys))
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.view} COMMENT '{_VIEW_COMMENT}' AS
+            SELECT {columns} FROM {self.name} AS own ANTI JOIN {self._pending.name} AS later ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM {self._pending.name} AS own
+            ANTI JOIN {later} ON {same_key} AND own.{_LOAD} < later.{_LOAD}"""
+        )
 
     def _unsettled_loads(self) -> list[int]:
-        settled = self._table.progress()
+        settled = self._table.progress(SETTLED)
         return [number for each in self._pending.partitions() if (number := int(each[_LOAD])) > settled]
 
     def _unsettled(self) -> DataFrame:
-        return self._pending.read().where(F.col(_LOAD) > self._table.progress())
+        return self._pending.read().where(F.col(_LOAD) > self._table.progress(SETTLED))
 
-    def _keyless(self) -> DataFrame:
-        return self._table.read().unionByName(self._unsettled().drop(_LOAD)).where(lacks_key(self._keys))
+    def _replaces_keyless_rows(self, deleting: KeySet) -> bool:
+        if deleting.batch.where(lacks_key(self._keys)).isEmpty():
+            return False
+        held = self._table.read().unionByName(self._unsettled().drop(_LOAD, _PROGRESS))
+        return not deleting.keep(held.where(lacks_key(self._keys))).isEmpty()
 
     def _survivors(self, pending: DataFrame) -> DataFrame:
-        return last_batch_per_key(pending, self._keys, [_LOAD]).drop(_LOAD)
+        return last_batch_per_key(pending, self._keys, [_LOAD]).drop(_LOAD, _PROGRESS)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         if not self._unsettled_loads():
             return stored
         pending = self._unsettled()
         return KeySet.of(pending, self._keys).exclude(stored).unionByName(self._survivors(pending))
+
+
+def settle_gathered(target: Table | GatheredTable) -> None:
+    """Bring a plain table up to date before it is loaded directly, or its pending loads would hide the newer rows."""
+    if isinstance(target, Table) and target.spark.catalog.tableExists((pending := target.sibling(_SIBLING)).name):
+        if keys := pending.noted("keys"):
+            GatheredTable(target, json.loads(keys)).settle()

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ferrybook.operators.joins import exclude_keys
 from ferrybook.operators.key_set import KeySet
 from ferrybook.operators.latest import lacks_key
-from ferrybook.sinks.loads import upsert_batches
-from ferrybook.sinks.table import Table
+from ferrybook.sinks.gathered import settle_gathered
+from ferrybook.sinks.loads import Target, upsert_batches
 
 LEDGER_COUNTS = ("rows_sent", "keyless_rows", "new_keys", "replaced_keys", "rows_deleted", "rows_after")
 
 
-def upsert_with_ledger(target: Table, rows: DataFrame, keys: Sequence[str], batch_column: str) -> DataFrame:
+def upsert_with_ledger(target: Target, rows: DataFrame, keys: Sequence[str], batch_column: str) -> DataFrame:
     """Upsert batches in the order of ``batch_column`` into an existing table, in one pass, and return its ledger.
 
     Each batch gets a row in ``<target>_ledger``: the ``rows_sent``, the ``keyless_rows`` among them, the ``new_keys``
@@ -25,6 +25,7 @@ def upsert_with_ledger(target: Table, rows: DataFrame, keys: Sequence[str], batc
     The entries are written first, and count only once the target's ``progress`` is their load's number. So a stop at
     any point leaves the table and its ledger in step, provided that no other job sets that number.
     """
+    settle_gathered(target)
     ledger, load_no = target.sibling("ledger"), target.progress() + 1
     if ledger.exists():
         rows = exclude_keys(rows, read_ledger(target), [batch_column], match_null=True)
@@ -36,7 +37,7 @@ def upsert_with_ledger(target: Table, rows: DataFrame, keys: Sequence[str], batc
     return read_ledger(target)
 
 
-def read_ledger(target: Table) -> DataFrame:
+def read_ledger(target: Target) -> DataFrame:
     """The entries of the batches that have reached the target, each with the ``load_no`` that applied it."""
     return target.sibling("ledger").read().where(F.col("load_no") <= target.progress())
 

@@ -1,4 +1,7 @@
-"""Keyed loads into stored tables. Each returns its number of rows; an empty batch is a logged no-op."""
+"""Keyed loads into stored tables. Each returns its number of rows; an empty batch is a logged no-op.
+
+Loads take effect in their order: one that is given a plain table first settles any that were gathered beside it.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -11,7 +14,7 @@ from ferrybook.operators.fields import conform, require_columns
 from ferrybook.operators.joins import Key, attach, broadcast_if_small, exclude_keys
 from ferrybook.operators.key_set import KeySet
 from ferrybook.operators.latest import lacks_key, last_batch_per_key
-from ferrybook.sinks.gathered import GatheredTable
+from ferrybook.sinks.gathered import GatheredTable, settle_gathered
 from ferrybook.sinks.table import Table
 
 logger = logging.getLogger(__name__)
@@ -25,6 +28,7 @@ def upsert(target: Target, batch: DataFrame, keys: Sequence[str]) -> int:
     Repeated keys in the batch all survive; reduce it with ``last_row_per_key`` first if they shouldn't.
     Null keys match nothing.
     """
+    settle_gathered(target)
     loaded = KeySet.storing(_fitted(target, batch), keys)
     return _merge(target, loaded.batch, keys, loaded)
 
@@ -43,7 +47,8 @@ def upsert_batches(
     target stores that column, a batch that comes again replaces its own rows with a null key, so a rerun
     changes nothing. ``rows`` is read more than once, so it should come from stored rows.
     """
-    fit = partial(conform, schema=target.read().schema if target.exists() else rows.schema)
+    settle_gathered(target)
+    fit = partial(conform, schema=target.schema() if target.exists() else rows.schema)
     survivors, fitted = fit(last_batch_per_key(rows, keys, [*order, batch_column])), fit(rows)
     if batch_column not in survivors.columns:
         return _merge(target, survivors, keys, KeySet.of(fitted, keys), progress)
@@ -63,6 +68,7 @@ def update(
     Assignments see the stored row's columns by name and the change as the struct ``change``. Changes
     with a null or unknown key are ignored, so nothing is ever inserted.
     """
+    settle_gathered(target)
     changed = KeySet.storing(changes, keys)
     changes, _ = broadcast_if_small(changed.batch)
     stored = changed.narrow(target.read_around(changes.select(*keys)))
@@ -74,6 +80,7 @@ def update(
 
 def refresh(target: Table, rows: DataFrame, allow_empty: bool = False) -> int:
     """Replace the whole content. No rows usually means a broken extract, so that needs ``allow_empty``."""
+    settle_gathered(target)
     count = target.refill(_fitted(target, rows), allow_empty)
     logger.info("%s %s with %d rows", "Refreshed" if count or allow_empty else "Did not refresh", target.name, count)
     return count
@@ -88,7 +95,7 @@ def append_new(target: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 
 def _fitted(target: Target, batch: DataFrame) -> DataFrame:
-    return conform(batch, target.read().schema) if target.exists() else batch
+    return conform(batch, target.schema()) if target.exists() else batch
 
 
 def _merge(target: Target, batch: DataFrame, on: Sequence[Key], replaced: KeySet, progress: int | None = None) -> int:

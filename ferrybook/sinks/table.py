@@ -31,7 +31,8 @@ Partition = Mapping[str, Any]
 
 _VERSIONS = "__versions"
 _READY = "ferrybook.ready"
-_PROGRESS = "ferrybook.progress"
+_NOTES = "ferrybook."
+_PROGRESS = "progress"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -77,14 +78,24 @@ class Table:
         added = set(map(posixpath.basename, stored.inputFiles())) - earlier_files
         return _visible(stored.where(F.col("_metadata.file_name").isin(added)))
 
-    def progress(self) -> int:
+    def schema(self) -> StructType:
+        return self.read().schema
+
+    def progress(self, counter: str = _PROGRESS) -> int:
         """The number last published together with the rows of a ``replace`` or ``merge``; -1 without one."""
-        properties = self._describe(self.name).get("table_properties", {}) if self.exists() else {}
-        return int(properties.get(_PROGRESS, -1))
+        return int(self.noted(counter) or -1)
 
-    def mark_progress(self, progress: int) -> None:
+    def mark_progress(self, progress: int, counter: str = _PROGRESS) -> None:
         """Set ``progress`` for a step that changed no row."""
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PROGRESS}' = '{progress:d}')")
+        self.note(counter, f"{progress:d}")
+
+    def note(self, name: str, value: str) -> None:
+        """Keep a value in the table's properties."""
+        self._alter(f"SET TBLPROPERTIES ('{_NOTES}{name}' = :value)", {"value": value})
+
+    def noted(self, name: str) -> str | None:
+        properties = self._describe(self.name).get("table_properties", {}) if self.exists() else {}
+        return properties.get(_NOTES + name)
 
     def partition_columns(self) -> list[str]:
         return self._describe(self.name).get("partition_columns", [])
@@ -151,6 +162,7 @@ class Table:
         deleting: DataFrame | KeySet | None = None,
         match_null: bool = False,
         progress: int | None = None,
+        counter: str = _PROGRESS,
     ) -> None:
         """Delete the stored rows whose key occurs in ``deleting`` (default: ``rows``) and insert ``rows``.
 
@@ -160,10 +172,12 @@ class Table:
         Of a partitioned table, only the partitions that lose or gain a row are rewritten. If it is laid out
         by one of the keys, no others are read either, and ranges that have grown too large are split. A new
         table is laid out by its first integer or text key. Both frames may be read more than once.
+
+        ``progress`` is published with the rows. Under another ``counter``, it leaves the table's usual one alone.
         """
         key_columns = [key for key in on if isinstance(key, str)]
         if not self.exists():
-            self._create_from(rows, progress, KeyRanges.for_new_table(rows.schema, key_columns))
+            self._create_from(rows, progress, KeyRanges.for_new_table(rows.schema, key_columns), counter)
             return
         if not isinstance(deleting, KeySet):
             deleting = KeySet.of(rows if deleting is None else deleting, on, match_null)
@@ -172,13 +186,13 @@ class Table:
         layout = [ranges.column] if ranges else self.partition_columns()
         rows = _placed(conform(rows, _visible(stored).schema, strict=True), ranges)
         if not layout:
-            self._stage(deleting.exclude(stored).union(rows))
-            self._publish(progress, emptied=[])
+            self._stage(deleting.exclude_in_place(stored).union(rows))
+            self._publish(progress, emptied=[], counter=counter)
             return
         if ranges and ranges.key in key_columns:
             starts = _distinct_values(deleting.batch, ranges.start())
             is_touched = F.col(ranges.column).isin(starts)
-            kept = deleting.exclude(stored.where(is_touched))
+            kept = deleting.exclude_in_place(stored.where(is_touched))
             if cuts := ranges.cuts_for(kept.union(rows).where(is_touched)):
                 kept, rows = (_placed(each, ranges.split_at(cuts)) for each in (kept, rows))
             touched = {(str(start),) for start in starts.union(cuts)}
@@ -186,13 +200,13 @@ class Table:
             label = F.struct(*[empty_to_null(F.col(name).cast("string")).alias(name) for name in layout])
             changed = deleting.keep(stored).union(rows)
             labels = dict(_distinct_values(changed, F.struct(F.to_json(label), label)))
-            kept = deleting.exclude(stored.where(F.to_json(label).isin(list(labels))))
+            kept = deleting.exclude_in_place(stored.where(F.to_json(label).isin(list(labels))))
             touched = set(map(tuple, labels.values()))
         self._stage(kept.union(_gathered(rows, layout)))
         staged = {tuple(partition.values()) for partition in self._partition_folders(self._staging).values()}
         if staged - touched:
             raise ValueError(f"Rows for {self.name} have keys that are not among those to delete")
-        self._publish(progress, [dict(zip(layout, values)) for values in touched - staged])
+        self._publish(progress, [dict(zip(layout, values)) for values in touched - staged], counter)
 
     def append(self, rows: DataFrame, commit_each_task: bool = False) -> None:
         """Add rows. They appear when the whole job has succeeded, or else task by task if so asked.
@@ -252,10 +266,12 @@ class Table:
         stored, staged = self._partition_folders(self.name), self._partition_folders(self._staging)
         return [stored[folder] for folder in stored.keys() - staged.keys()]
 
-    def _create_from(self, rows: DataFrame, progress: int | None, ranges: KeyRanges | None = None) -> None:
+    def _create_from(
+        self, rows: DataFrame, progress: int | None, ranges: KeyRanges | None = None, counter: str = _PROGRESS
+    ) -> None:
         """Write the first content, and only then make the table known, with all its partitions at once."""
         values = {"folder": self._new_folder(), "progress": str(-1 if progress is None else progress)}
-        placement = f"LOCATION :folder TBLPROPERTIES ('{_PROGRESS}' = :progress)"
+        placement = f"LOCATION :folder TBLPROPERTIES ('{_NOTES}{counter}' = :progress)"
         if not ranges:
             rows.write.parquet(values["folder"])
             self.spark.sql(f"CREATE TABLE {self.name} {_definition(rows.schema)} {placement}", args=values)
@@ -283,9 +299,9 @@ class Table:
         rows.sparkSession.catalog.refreshTable(self._staging)
         _in_order_of(self.spark.table(self.name), rows).write.insertInto(self._staging)
 
-    def _publish(self, progress: int | None, emptied: list[Partition]) -> None:
+    def _publish(self, progress: int | None, emptied: list[Partition], counter: str = _PROGRESS) -> None:
         self._may_be_unpublished = True
-        mark = json.dumps({"progress": progress, "emptied": emptied})
+        mark = json.dumps({"progress": progress, "emptied": emptied, "counter": counter})
         self.spark.sql(f"ALTER TABLE {self._staging} SET TBLPROPERTIES ('{_READY}' = :mark)", args={"mark": mark})
         self._finish_publishing()
 
@@ -297,7 +313,9 @@ class Table:
                 self.spark.sql(f"DROP TABLE {self._staging}")
         self._may_be_unpublished = False
 
-    def _switch_to(self, staged: Mapping[str, Any], progress: int | None, emptied: list[Partition]) -> None:
+    def _switch_to(
+        self, staged: Mapping[str, Any], progress: int | None, emptied: list[Partition], counter: str = _PROGRESS
+    ) -> None:
         """Point the table at the staged files. Every step can be repeated."""
         folder = staged["location"]
         if "partition_columns" not in staged:
@@ -312,7 +330,7 @@ class Table:
                     self._point(partition, f"{folder}/_emptied")
                     self._alter(f"DROP {_partition_clause(partition)}", partition)
         if progress is not None:
-            self.mark_progress(progress)
+            self.mark_progress(progress, counter)
 
     def _add_partitions(self, partitions: Mapping[str, Partition]) -> None:
         """Add partitions, given by their folders, in one statement."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrybook.operators.key_set import KeySet
+from ferrybook.sinks.gathered import settle_gathered
 from ferrybook.sinks.table import Table
 
 SLICES_PER_MERGE = 16
@@ -26,6 +27,7 @@ class LiveTable:
         combine: Callable[[DataFrame], DataFrame],
         slices_per_merge: int = SLICES_PER_MERGE,
     ) -> None:
+        settle_gathered(table)
         self._table = table
         self._pending = table.sibling("pending")
         self._keys = keys

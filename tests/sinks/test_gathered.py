@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ferrybook import Table
 from ferrybook.sinks import loads
-from ferrybook.sinks.gathered import GatheredTable
+from ferrybook.sinks.gathered import SETTLED, GatheredTable
+from ferrybook.sinks.ledger import LEDGER_COUNTS, upsert_with_ledger
 from tests.support import bag, rows_of, stopped_at
 
 ROWS = "k int, v string, run int"
@@ -24,10 +25,10 @@ def test_gathered_loads_give_the_rows_of_plain_upserts(warehouse, frame, settle_
         batch = [(generator.choice([None, *range(15, 22)]), str(n), run) for n in range(6)]
         keys = {key for key, _, _ in batch} - {None}
         expected = [row for row in expected if row[0] not in keys] + batch
-        target = GatheredTable(table, ["k"], settle_share)
+        target = GatheredTable(table, ["k"], settle_share, loads_per_fold=2)
         assert loads.upsert(target, frame(ROWS, *batch), ["k"]) == 6
-        assert rows_of(target.read()) == bag(*expected)
-    assert (table.progress() >= 0) == (settle_share < 1)
+        assert rows_of(target.read()) == rows_of(table.spark.table(target.view)) == bag(*expected)
+    assert (table.progress(SETTLED) >= 0) == (settle_share < 1)
     target.settle()
     assert rows_of(table.read()) == rows_of(target.read()) == bag(*expected)
 
@@ -64,3 +65,73 @@ def test_a_stop_while_settling_loses_and_doubles_nothing(warehouse, frame, step)
     assert rows_of(reopened.read()) == bag(*batch)
     loads.upsert(reopened, frame(ROWS, (2, "d", 2)), ["k"])
     assert rows_of(warehouse.table("t").read()) == bag(*batch, (2, "d", 2))
+
+
+@pytest.fixture
+def table(warehouse, frame) -> Table:
+    return warehouse.table("t").lay_out(frame(ROWS, (1, "stored", 0), (2, "stored", 0)), "k")
+
+
+@pytest.mark.parametrize(
+    ("load", "expected"),
+    [
+        (lambda table, rows: loads.upsert(table, rows, ["k"]), ["direct", "gathered"]),
+        (lambda table, rows: loads.upsert_batches(table, rows, ["k"], "run"), ["direct", "gathered"]),
+        (lambda table, rows: loads.update(table, rows, ["k"], {"v": F.upper("v")}), ["GATHERED", "gathered"]),
+        (loads.refresh, ["direct"]),
+    ],
+    ids=["upsert", "batches", "update", "refresh"],
+)
+def test_a_direct_load_is_not_hidden_by_earlier_gathered_ones(table, frame, load, expected):
+    target = GatheredTable(table, ["k"], 100)
+    loads.upsert(target, frame(ROWS, (1, "gathered", 1), (2, "gathered", 1)), ["k"])
+    load(table, frame(ROWS, (1, "direct", 2)))
+    assert rows_of(table.read(), "k", "v") == rows_of(target.read(), "k", "v") == bag(*enumerate(expected, start=1))
+
+
+def test_loads_are_folded_like_the_digits_of_a_counter(table, frame):
+    target, pending = GatheredTable(table, ["k"], 100, loads_per_fold=2), table.sibling("gathered")
+    files = {}
+    for run in range(1, 7):
+        loads.upsert(target, frame(ROWS, (1, "again", run), (None, "keyless", run)), ["k"])
+        files[run] = pending.files()
+        assert len(pending.partitions()) == run.bit_count()
+    assert files[4] < files[6]
+    keyless = [(None, "keyless", run) for run in range(1, 7)]
+    assert rows_of(target.read()) == bag((1, "again", 6), (2, "stored", 0), *keyless)
+
+
+def test_a_stop_while_folding_loses_and_doubles_nothing(warehouse, table, frame):
+    target = GatheredTable(table, ["k"], 100, loads_per_fold=2)
+    loads.upsert_batches(target, frame(ROWS, (1, "a", 1), (None, "b", 1)), ["k"], "run", progress=2**40)
+    with stopped_at(Table, "_point", lambda _, partition, folder: partition["pending_no"] == "1"):
+        loads.upsert(target, frame(ROWS, (2, "c", 2)), ["k"])
+    reopened = GatheredTable(warehouse.table("t"), ["k"])
+    assert rows_of(reopened.read()) == bag((1, "a", 1), (None, "b", 1), (2, "c", 2)) and reopened.progress() == 2**40
+
+
+def test_a_load_keeps_its_progress_and_settling_adds_none(table, frame):
+    target = GatheredTable(table, ["k"], 100)
+    loads.upsert_batches(target, frame(ROWS, (1, "a", 17)), ["k"], "run", progress=17)
+    loads.upsert(target, frame(ROWS, (2, "b", 0)), ["k"])
+    assert (target.progress(), table.progress()) == (17, -1)
+    target.settle()
+    assert (target.progress(), table.progress()) == (17, 17)
+
+
+def test_a_ledger_balances_across_gathered_and_direct_loads(table, frame):
+    batches = [(1, "a", 1), (1, "b", 1), (3, "c", 1), (1, "d", 2)]
+    upsert_with_ledger(GatheredTable(table, ["k"], 100), frame(ROWS, *batches[:3]), ["k"], "run")
+    assert table.read().count() == 2
+    ledger = upsert_with_ledger(table, frame(ROWS, *batches), ["k"], "run")
+    assert rows_of(ledger, "run", *LEDGER_COUNTS) == bag((1, 3, 0, 1, 1, 1, 4), (2, 1, 0, 0, 1, 2, 3))
+
+
+def test_other_keys_and_a_foreign_view_are_refused(spark, warehouse, table, frame):
+    loads.upsert(GatheredTable(table, ["k"], 100), frame(ROWS, (1, "a", 1)), ["k"])
+    with pytest.raises(ValueError, match="settle them first"):
+        GatheredTable(table, ["v"])
+    other = warehouse.table("other").create(ROWS)
+    spark.sql(f"CREATE VIEW {other.name}_current AS SELECT 1 AS k")
+    with pytest.raises(ValueError, match="is not the view"):
+        GatheredTable(other, ["k"])
