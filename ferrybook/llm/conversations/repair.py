@@ -2,7 +2,7 @@
 
 No task gathers the rows of a conversation. They are numbered in slices if they are many, and only one letter per
 row goes into the search, in blocks of bounded size that are solved side by side and then combined as a tree.
-Texts take part as digests, and are shuffled only to be put into the repaired turns.
+Texts take part as digests, and are shuffled only to break a tie or to be put into the repaired turns.
 """
 
 import hashlib
@@ -29,7 +29,6 @@ ROWS_PER_BLOCK = 512
 PARTS_PER_MERGE = 32
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_START_CHARACTERS = 48
 _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_PAIRS = ("su", "ua", "au")
 _FAULTS = ("blank", "duplicate", "truncated")
@@ -44,7 +43,7 @@ _ROWS_PER_TRANSFER = 10_000
 class ConversationRepair:
     """The cheapest repair of each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Rows follow each other by ``turn``, nulls first, and on a tie by role, the text's start and its digest. A null role
+    Rows follow each other by ``turn``, nulls first, and on a tie by the code points of role and text. A null role
     or text is empty, rows with a null ``conv_id`` form one conversation, and other columns are ignored. A role counts
     by its first letter. ``turns`` is read more than once, so it should be a stored table.
 
@@ -58,8 +57,8 @@ class ConversationRepair:
     def __init__(self, turns: DataFrame, costs: Costs = Costs()) -> None:
         configure(turns.sparkSession)
         self._turns = _described(turns)
-        self._rows, seen = materialize_observed(_placed(self._turns.drop("text")), last_place=F.max("place"))
-        parts, last_part = _solved_blocks(_with_faults(self._rows), costs), (seen["last_place"] or 0) // ROWS_PER_BLOCK
+        self._rows, last_place = _stored_in_order(self._turns)
+        parts, last_part = _solved_blocks(_with_faults(self._rows), costs), last_place // ROWS_PER_BLOCK
         while last_part:
             parts, last_part = _combined(parts), last_part // PARTS_PER_MERGE
         self._plans = materialize(parts.select("conversation", *_COUNTS, F.inline("edges")))
@@ -118,18 +117,37 @@ def _described(turns: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "initial": F.substring("role", 1, 1),
-            "start": F.substring("text", 1, _START_CHARACTERS),
             "content": F.unhex(F.sha2("text", 256)),
             "ending": F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)),
         }
     )
 
 
-def _placed(rows: DataFrame) -> DataFrame:
-    """The rows with their ``place`` from 0, the turn and initial of the row ``before``, and whether any follows."""
-    ordered = OrderedGroups.of(rows, ["conversation"], ["turn", "role", "start", "content"])
-    neighbours = {"before": previous(F.struct("turn", "initial")), "goes_on": following(F.lit(True))}
-    return ordered.with_running(place=rows_before(), **neighbours).rows.drop("start")
+def _stored_in_order(turns: DataFrame) -> tuple[DataFrame, int]:
+    """The placed rows without their texts, and the greatest place.
+
+    Only if different texts turn out to share a turn and a role are the rows placed again, with just those in the sort.
+    """
+    placed = _placed(turns.drop("text"), "content")
+    rows, seen = materialize_observed(placed, last_place=F.zeroifnull(F.max("place")), ties=F.count_if("is_tie"))
+    if seen["ties"]:
+        slot = F.struct("conversation", "turn", "role").alias("slot")
+        marked = attach(turns.select("*", slot), rows.where("is_tie").select(slot, "is_tie").distinct(), ["slot"])
+        tied_texts = marked.withColumn("text", F.when(F.col("is_tie"), F.col("text"))).drop("slot", "is_tie")
+        rows = materialize(_placed(tied_texts, "text").drop("text"))
+    return rows.drop("is_tie"), seen["last_place"]
+
+
+def _placed(rows: DataFrame, tie_breaker: str) -> DataFrame:
+    """The rows with their ``place`` from 0, the turn and initial of the row ``before``, and whether any follows.
+
+    ``is_tie`` tells that only the ``tie_breaker`` put a row after one with another text.
+    """
+    ordered = OrderedGroups.of(rows, ["conversation"], ["turn", "role", tie_breaker])
+    before = previous(F.struct("turn", "initial", "role", "content"))
+    placed = ordered.with_running(place=rows_before(), before=before, goes_on=following(F.lit(True))).rows
+    is_tie = F.expr("before.turn <=> turn AND before.role = role AND before.content <> content")
+    return placed.withColumns({"is_tie": is_tie, "before": F.col("before").dropFields("role", "content")})
 
 
 def _with_faults(rows: DataFrame) -> DataFrame:

@@ -94,6 +94,14 @@ def test_a_worked_example_with_a_long_text_and_a_lost_conversation(frame):
     }
 
 
+def test_rows_with_one_turn_and_role_are_ordered_by_their_whole_texts(frame):
+    texts = [f"{'The same long opening. ' * 500}{ending}." for ending in ("A", "B", "a", "é", "\uffff", "😀")]
+    rows = [(None, None, role, text) for role in ("user", "assistant") for text in texts]
+    repaired = ConversationRepair(frame(TURNS, *reversed(rows)))
+    _, expected = plain_repair([row[1:] for row in rows])
+    assert rows_of(repaired.turns(), "turn", "role", "text") == bag(*[(n, *said) for n, said in enumerate(expected)])
+
+
 def test_a_huge_conversation_is_repaired_in_slices_and_blocks(spark):
     turns = spark.range(60_000).where("id <> 41001").selectExpr(
         "7 AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "concat(id, '.') AS text"
