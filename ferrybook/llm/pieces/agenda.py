@@ -22,6 +22,9 @@ from ferrybook.llm.words import Words
 _PLACE_BITS = 32
 _PLACE = (1 << _PLACE_BITS) - 1
 
+# The table of characters that may join is square, so beyond this many they share its rows. That only leaves out cuts.
+MOST_JOINERS = 4_095
+
 
 class Agenda:
     """Cuts normalized texts into chunks, and merges a chunk into ids."""
@@ -40,10 +43,11 @@ class Agenda:
 
         adjacent = np.array([(ord(one), ord(other)) for piece in mergeable for one, other in pairwise(piece)], int)
         joiners, numbers = np.unique(adjacent.ravel(), return_inverse=True)
-        self._number_of = np.full(0x110000, len(joiners), np.int32)
-        self._number_of[joiners] = np.arange(len(joiners))
-        self._may_join = np.zeros((len(joiners) + 1,) * 2, bool)
-        self._may_join[numbers[::2], numbers[1::2]] = True
+        others = min(len(joiners), MOST_JOINERS)
+        self._number_of = np.full(0x110000, others, np.int32)
+        self._number_of[joiners] = np.arange(len(joiners)) % MOST_JOINERS
+        self._may_join = np.zeros((others + 1,) * 2, bool)
+        self._may_join[numbers[::2] % MOST_JOINERS, numbers[1::2] % MOST_JOINERS] = True
 
     def chunks(self, texts: pa.Array) -> Words:
         """The chunks of each text."""

@@ -137,3 +137,13 @@ def test_the_standard_documents_get_the_digests_of_the_library(spark, data_root,
         hashed = [hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), library.decode(ids))]
         assert digests.pop(doc.doc_id) == (doc.doc_id, len(ids), *hashed)
     assert not digests
+
+
+def test_a_model_with_a_huge_alphabet_is_encoded_in_bounded_memory():
+    generator, letters = random.Random(3), [chr(0x20000 + number) for number in range(50_000)]
+    pairs = sorted({letter + generator.choice(letters) for letter in letters})
+    serialized = _model([(piece, -generator.random(), Kind.NORMAL) for piece in ["▁", *letters, *pairs]])
+    texts = ["".join(generator.choices(pairs, k=2_000)), "".join(letters)]
+    model = PieceModel.parse(serialized)
+    assert Encoder(model)(pa.array(texts)).to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert Agenda(model)._may_join.nbytes <= 2**24
