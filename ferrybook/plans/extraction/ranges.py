@@ -54,7 +54,9 @@ def sync_time_range(
     if unfinished := exclude_keys(scans, pages.where("next_token IS NULL"), scans.columns).count():
         raise IncompleteExtractError(f"{unfinished} slices stopped at a request without answer")
     values = declared_fields("record", columns) | {name: F.lit(value) for name, value in (stamps or {}).items()}
-    records = Endpoint(listing.path, "data").records(pages).withColumn("_read", F.struct("page_id", "record_no"))
+    # The pages of a slice are landed together, so one task would otherwise parse all records of a busy slice.
+    spread = pages.hint("rebalance", "page_id")
+    records = Endpoint(listing.path, "data").records(spread).withColumn("_read", F.struct("page_id", "record_no"))
     versions = records.withColumns(values).select(*values, "_read").dropna(subset=key)
     upsert(target, last_row_per_key(versions, [key], [span.field, "_read"]).drop("_read"), [key])
     return target.read()

@@ -2,12 +2,16 @@ import json
 import secrets
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferrybook import Response
+from ferrybook.plans.extraction import ranges
 from ferrybook.plans.extraction.changing import IncompleteExtractError
 from ferrybook.plans.extraction.ranges import cut_evenly, sync_time_range
+from ferrybook.session import temporarily
 from ferrybook.sources.listing import Listing, Span
 from tests.support import Recorded, at, bag, rows_of
 
@@ -67,6 +71,16 @@ def test_a_broken_slice_loads_nothing_and_alone_goes_on_after_a_restart(sync, wa
     assert {request.params["page[after]"] for request in fetch.requests()} == {",21", ",49", ",56"}
 
 
+def test_the_pages_of_one_busy_slice_are_parsed_by_several_tasks(spark, sync, monkeypatch):
+    bulk_edit = [{"id": 2 * n, "updated": "2024-01-20T00:00:00", "v": "old"} for n in range(120)]
+    monkeypatch.setattr(ranges, "last_row_per_key", reduce := Mock(wraps=ranges.last_row_per_key))
+    # So few pages would be put back into one task for their small size.
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sync(LiveService(bulk_edit), None, BORDER, 1) == bag(*[(2 * n, "old", 1) for n in range(120)])
+        tasks = Counter(task for (task,) in reduce.call_args.args[0].select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < len(bulk_edit) / 2
+
+
 def test_slices_adjoin_and_stay_within_their_span():
     day, tick = timedelta(days=1), timedelta(microseconds=1)
     assert [part.statement() for part in cut_evenly(Span("t", end=BORDER), 2, day)] == [
