stream_push: stop shuffling new slices against an empty history

Symptom: stream_push wrote and read 87 MB of shuffle for a 10 MB table of 204,000 updates.
Evidence: 26 MB came from the anti-join with a slice's stored outcomes, which shuffled every slice after the first twice (to count and to send) although a new slice has no outcomes.
Fix: Look first whether the run has settled anything; if not, Spark gets an empty relation and plans no join. Nothing is broadcast, and a restarted slice still skips what is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 907 s, shuffle 0.95 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2253 -> 2210 s, shuffle 5.31 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 176 -> 168 MB; with hot keys, at 1 GB of input CPU 1008 -> 1013 s, shuffle 0.95 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -67,6 +67,9 @@ class Attempt:
         settled = self.log.history()
         if self.log.resend_failures:
             settled = settled.where(F.col("status").isin(OK, DELETED))
+        if settled.isEmpty():
+            # Spark plans by the size of all runs' outcomes, and would shuffle every request to exclude none.
+            settled = settled.limit(0)
         return exclude_keys(requests, settled, ["idempotency_key"])
 
     def record(self, outcomes: DataFrame) -> None:

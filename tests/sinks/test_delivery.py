@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from ferrybook import OutcomeLog, Response
 from ferrybook.operators.ordering import assign_batches
 from ferrybook.operators.waves import service_waves
+from ferrybook.session import temporarily
 from ferrybook.sinks.delivery import push_batches, push_each, push_in_order
 from ferrybook.sinks.outcomes import Outcome, idempotency_key, report_counts
-from tests.support import Recorded, bag, rows_of, values_of
+from tests.support import Recorded, bag, executed_plan, rows_of, values_of
 
 REQUESTS = "account string, step int, method string, path string, body string, idempotency_key string"
 
@@ -47,6 +48,25 @@ def test_another_run_in_the_same_table_sends_again(frame, log, tmp_path):
     assert len(send.requests()) == 4
 
 
+def test_requests_are_shuffled_against_outcomes_only_if_their_own_run_has_some(spark, frame, log):
+    requests = requests_for(frame, a=3)
+    push_each(requests, ["step"], refusing("a2"), log)
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fresh, resumed = (run.begin().unsent(requests) for run in (OutcomeLog(log.table, "run 2"), log))
+        assert "Exchange" not in executed_plan(fresh)
+        assert rows_of(fresh) == rows_of(requests)
+        assert values_of(resumed, "path") == ["a2"]
+
+
+def test_another_run_sends_all_rows_of_null_and_repeated_keys_and_reports_each_key_once(frame, log, tmp_path):
+    push_each(requests_for(frame, a=1), ["step"], refusing(), log)
+    requests = frame(REQUESTS, *[("a", 1, "POST", "a1", "{}", "a-1"), (None, None, "POST", "", None, None)] * 2)
+    send = Recorded(refusing(), tmp_path)
+    outcomes = push_each(requests, ["step"], send, OutcomeLog(log.table, "run 2"))
+    assert rows_of(outcomes, "step", "status") == bag((1, "ok"), (None, "ok"))
+    assert len(send.requests()) == 4
+
+
 def test_outcomes_of_finished_tasks_outlive_a_lost_worker(frame, log, warehouse, tmp_path):
     requests, stored = requests_for(frame, a=30), f"{warehouse.folder.removeprefix('file:')}/tables/outcomes"
 

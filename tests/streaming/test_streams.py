@@ -141,6 +141,27 @@ def test_an_update_whose_outcome_is_stored_is_never_sent_again(frame, warehouse,
     assert ["c@x.example" in request.body for request in resend.requests()] == [True]
 
 
+def test_odd_updates_are_sent_once_as_they_first_arrived(frame, warehouse, stream_of):
+    # The contacts are made up for the test.
+    columns, unnumbered = "id int, contact int, email string, full_name string", (None, 7, "n@x.example", None)
+    stream = stream_of(
+        frame(columns, (1, 5, "a@x.example", "A")),
+        frame(columns),
+        frame(columns, unnumbered, unnumbered, (1, 6, "changed", "A"), (2, None, None, "B")),
+        frame(columns, unnumbered, (3, 5, "", ""), (4, 5, "d@x.example", "L" * 81)),
+    )
+    outcomes = publish_stream(
+        stream, ["id", "contact"], dry_run.marketing_service, warehouse.table("t"), warehouse.path("checkpoint")
+    )
+    assert rows_of(outcomes, "id", "contact", "status", F.col("route") == "rejected") == bag(
+        (1, 5, "ok", False),
+        (None, 7, "ok", False),
+        (2, None, "failed", True),
+        (3, 5, "failed", True),
+        (4, 5, "failed", False),
+    )
+
+
 def test_published_updates_get_the_statuses_that_the_sql_gives(spark, data_root):
     outcomes = stream_push(spark, str(data_root / "sf0.01"))
     assert_matches_sql(outcomes.drop("route"), PUBLISHED_UPDATE_STATUSES, data_root / "sf0.01")
