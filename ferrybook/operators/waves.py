stream_push: add idempotency keys after the shuffle to the senders

Symptom: stream_push still wrote and read 61 MB of shuffle for a 10 MB table of 204,000 updates.
Evidence: Its largest shuffle, 28 MB to the sending tasks, carried a 32-character digest per row that hardly compresses and follows from the other columns.
Fix: push_batches can take the key as an expression, deals rows out by it and adds the column in the sending task, so it is computed twice. Batches, stored keys and restarts stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 907 s, shuffle 0.95 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2253 -> 2210 s, shuffle 5.31 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 176 -> 168 MB; with hot keys, at 1 GB of input CPU 1008 -> 1013 s, shuffle 0.95 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -21,7 +21,7 @@ class Wave(NamedTuple):
     tasks: int
 
 
-def service_waves(rows: DataFrame, group: Sequence[str]) -> Iterator[Wave]:
+def service_waves(rows: DataFrame, group: Sequence[Column | str]) -> Iterator[Wave]:
     """The rows as one or more waves to run in turn, with each ``group`` in one partition of one of them.
 
     A partition gets about ``rowsPerServiceTask`` rows. ``rows`` is read twice, so materialize it if it is costly.

@@ -50,9 +50,9 @@ def upsert_contacts(
         rows = assign_batches(rows, keys, batch_size)
     carried = rows.drop(*[column.name for column in properties]).columns
     contacts = rows.select(*carried, contact_body(F.col("email"), properties).alias("body"))
-    keyed = contacts.withColumn("idempotency_key", idempotency_key(F.lit(log.run_id), *keys, "body"))
+    request_key = idempotency_key(F.lit(log.run_id), *keys, "body")
     columns = ["email", "body", "idempotency_key"]
-    return push_batches(keyed, keys, batch_size, columns, partial(_send_contacts, send), log)
+    return push_batches(contacts, keys, batch_size, columns, partial(_send_contacts, send), log, request_key)
 
 
 def delete_contacts(contacts: DataFrame, send: Transport, log: OutcomeLog) -> DataFrame:

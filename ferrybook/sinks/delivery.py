@@ -12,7 +12,7 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -59,12 +59,16 @@ def push_batches(
     columns: Sequence[str],
     send_batch: Callable[[list[tuple]], Iterable[Outcome]],
     log: OutcomeLog,
+    request_key: Column | None = None,
 ) -> DataFrame:
     """Send rows with an ``idempotency_key`` in batches, side by side.
 
     ``send_batch`` gets the ``columns`` of one batch and gives one outcome per row. Rows that went through
     ``assign_batches`` keep their batches, also in a resumed run. Otherwise each task fills batches from
     the rows it has, which saves sorting the table.
+
+    The idempotency key can also come as ``request_key``, a deterministic expression. The sending tasks
+    then add it, so the shuffle carries no digests, which hardly compress.
     """
     assigned = "batch_no" in rows.columns
 
@@ -76,11 +80,12 @@ def push_batches(
         return chain.from_iterable(map(send_batch, batches))
 
     attempt = log.begin()
-    unsent = attempt.unsent(rows)
+    request_key = F.col("idempotency_key") if request_key is None else request_key
+    unsent = attempt.unsent(rows.withColumn("_request_key", request_key), "_request_key").drop("_request_key")
     if assigned:
-        _deliver(attempt, unsent, "batch_no", "slot", ["batch_no", *columns], work)
+        _deliver(attempt, unsent, "batch_no", "slot", ["batch_no", *columns], work, idempotency_key=request_key)
     else:
-        _deliver(attempt, unsent, "idempotency_key", None, columns, work)
+        _deliver(attempt, unsent, request_key, None, columns, work, idempotency_key=request_key)
     return attempt.outcomes(keys)
 
 
@@ -132,11 +137,21 @@ def _send(send: Transport, method: str, path: str, body: str | None, key: str) -
 
 
 def _deliver(
-    attempt: Attempt, rows: DataFrame, group: str, place: str | None, columns: Sequence[str], work: Work
+    attempt: Attempt,
+    rows: DataFrame,
+    group: Column | str,
+    place: str | None,
+    columns: Sequence[str],
+    work: Work,
+    **derived: Column,
 ) -> None:
-    """Send and record the rows, with each ``group`` in one task and, if there is a ``place``, in that order."""
+    """Send and record the rows, with each ``group`` in one task and, if there is a ``place``, in that order.
+
+    The ``derived`` columns are added after the shuffle.
+    """
     for wave, _ in service_waves(rows, [group]):
-        attempt.record(_with_outcomes(wave.sortWithinPartitions(group, place) if place else wave, columns, work))
+        placed = wave.sortWithinPartitions(group, place) if place else wave
+        attempt.record(_with_outcomes(placed.withColumns(derived), columns, work))
 
 
 def _with_outcomes(rows: DataFrame, columns: Sequence[str], work: Work) -> DataFrame:

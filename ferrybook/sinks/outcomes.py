@@ -60,8 +60,8 @@ class Attempt:
     started_ns: int
     resumed: bool
 
-    def unsent(self, requests: DataFrame) -> DataFrame:
-        """The requests, by ``idempotency_key``, that earlier attempts have not dealt with."""
+    def unsent(self, requests: DataFrame, key: str = "idempotency_key") -> DataFrame:
+        """The requests, by the idempotency key in their column ``key``, that earlier attempts have not dealt with."""
         if not self.resumed:
             return requests
         settled = self.log.history()
@@ -70,7 +70,7 @@ class Attempt:
         if settled.isEmpty():
             # Spark plans by the size of all runs' outcomes, and would shuffle every request to exclude none.
             settled = settled.limit(0)
-        return exclude_keys(requests, settled, ["idempotency_key"])
+        return exclude_keys(requests, settled.select(F.col("idempotency_key").alias(key)), [key])
 
     def record(self, outcomes: DataFrame) -> None:
         """Compute the outcomes, which is what sends the requests, and store them."""

@@ -9,8 +9,9 @@ from ferrybook.plans.crm.publish import CrmObject, publish_bulk
 from ferrybook.plans.marketing.publish import delete_contacts, upsert_contacts
 from ferrybook.plans.scoring.rules import LEAD_RESULTS, lead_points
 from ferrybook.plans.scoring.service import score_and_publish
+from ferrybook.sinks.outcomes import Attempt, idempotency_key
 from ferrybook.sources.stored_sql import StoredQuery
-from tests.support import Recorded, bag, rows_of, values_of
+from tests.support import Recorded, bag, executed_plan, rows_of, values_of
 
 NOTE = CrmObject("Note", "Code", protected=["memo"], lookups={"account__r": "number__c"})
 
@@ -86,6 +87,22 @@ def test_contacts_take_each_fallback_route(frame, log, tmp_path):
     assert len(send.requests()) == 1 + 2 + 3 + 1
 
 
+def test_contacts_get_their_idempotency_keys_after_the_shuffle(frame, log, monkeypatch):
+    plans, record = [], Attempt.record
+
+    def noting_the_plan(attempt, outcomes):
+        plans.append(executed_plan(outcomes))
+        record(attempt, outcomes)
+
+    monkeypatch.setattr(Attempt, "record", noting_the_plan)
+    # The contacts are made up for the test.
+    rows = frame("id int, email string, full_name string", (1, "a@x.example", "A"), (1, "", ""), (None, None, None))
+    outcomes = upsert_contacts(rows, ["id"], dry_run.marketing_service, log, consecutive=False)
+    [plan] = plans
+    assert "idempotency_key" not in plan[plan.index("Exchange") :]
+    assert values_of(outcomes, outcomes.idempotency_key == idempotency_key("run_id", "id", "body")) == [True] * 3
+
+
 def test_only_a_true_deleted_flag_settles_a_deletion(frame, log, tmp_path):
     members = frame("vid int, lists int, has_email boolean", (1, 1, True), (2, 2, True), (3, 1, False))
     send = Recorded(dry_run.marketing_deletions, tmp_path)

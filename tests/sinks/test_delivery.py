@@ -118,6 +118,23 @@ def test_outcomes_stay_with_their_rows_when_batches_straddle_arrow_transfers(spa
     )
 
 
+@pytest.mark.parametrize("rows_per_task", ["100", "5"])
+def test_a_key_given_as_an_expression_makes_the_same_batches_and_resumes_the_same_run(spark, frame, log, rows_per_task):
+    values = [(n, "text") for n in range(16)] + [(1, "text"), (1, ""), (None, "text"), (None, None), (None, None)]
+    rows, key = frame("id int, body string", *values).coalesce(1), idempotency_key("id", "body")
+    other = OutcomeLog(log.table, "run 2")
+
+    def echo(batch):
+        return [Outcome(str(batch), "ok")] * len(batch)
+
+    with temporarily(spark, {"spark.ferrybook.rowsPerServiceTask": rows_per_task}):
+        push_batches(rows.withColumn("idempotency_key", key), ["id"], 3, ["id", "body"], echo, log)
+        for run in (log, other):
+            push_batches(rows, ["id"], 3, ["id", "body"], echo, run, key)
+    assert rows_of(log.history(), "id", "body") == bag(*values)
+    assert rows_of(other.history(), "idempotency_key", "route") == rows_of(log.history(), "idempotency_key", "route")
+
+
 def test_a_limited_service_gets_its_rows_in_waves_of_few_short_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.ferrybook.serviceTasks", "2")
